@@ -1,0 +1,51 @@
+"""A Parquet table that takes upserts, for results that are kept up to date batch by batch."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from acclaim.sources.versions import VersionedFolder
+
+SNAPSHOT_EVERY = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """One row per key. An upsert writes only the changed rows, and readers take each key's newest row.
+
+    Every `SNAPSHOT_EVERY`-th version holds the whole table, so a reader never opens more versions than that.
+    """
+
+    spark: SparkSession
+    path: str
+    key: tuple[str, ...]
+
+    @property
+    def versions(self) -> VersionedFolder:
+        """The commits so far; their tags tell which batches are already in the table."""
+        return VersionedFolder(self.spark, self.path)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `keys`, only the rows whose key occurs there."""
+        paths = []
+        for version in self.versions.history():
+            paths.append(version.path)
+            if version.number % SNAPSHOT_EVERY == 0:
+                break
+        if not paths:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        rows = self.spark.read.parquet(*paths)
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+
+    def upsert(self, rows: DataFrame, tag: str) -> None:
+        """Insert or replace `rows`, which hold each key at most once. All of them take effect or none."""
+        latest = self.versions.latest()
+        number = latest.number + 1 if latest else 0
+        if latest and number % SNAPSHOT_EVERY == 0:
+            rows = rows.unionByName(self.read().join(rows, list(self.key), "left_anti"))
+        with self.versions.next_version(tag) as path:
+            rows.withColumn("_version", F.lit(number)).write.parquet(path)
