@@ -1,0 +1,71 @@
+"""One pass of an iterative learner: every partition computes vectors with NumPy, and Spark adds them up."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# No task, and not the application either, receives more than this many vectors per key.
+FAN_IN = 16
+
+_SCHEMA = "key bigint, part bigint, vector binary"
+
+Vectors = dict[int, np.ndarray]
+
+
+def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty Arrow column of equally long arrays as a matrix."""
+    whole = arrays.combine_chunks() if isinstance(arrays, pa.ChunkedArray) else arrays
+    return whole.flatten().to_numpy().reshape(len(whole), -1)
+
+
+@dataclass(frozen=True)
+class PartitionSums:
+    """Sums keyed vectors over the partitions of `rows`, always in partition order, so results repeat exactly."""
+
+    rows: DataFrame
+    dtype: type = np.float64
+
+    @cached_property
+    def _partitions(self) -> int:
+        return self.rows.rdd.getNumPartitions()
+
+    def __call__(self, compute: Callable[[Iterator[pa.RecordBatch], Any], Vectors], parameters: Any) -> Vectors:
+        """Run `compute(batches, parameters)` on each partition. The caller bounds `parameters`, which is broadcast."""
+        dtype = self.dtype
+        shared = self.rows.sparkSession.sparkContext.broadcast(parameters)
+
+        def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vectors = compute(batches, shared.value)
+            if vectors:
+                yield from _pack(vectors, TaskContext.get().partitionId(), dtype).to_batches()
+
+        def per_group(partials: pa.Table) -> pa.Table:
+            return _pack(_add_up(partials, dtype), partials["group"][0].as_py(), dtype)
+
+        partials, parts = self.rows.mapInArrow(per_partition, _SCHEMA), self._partitions
+        while parts > FAN_IN:
+            grouped = partials.withColumn("group", F.expr(f"part DIV {FAN_IN}")).groupBy("key", "group")
+            partials, parts = grouped.applyInArrow(per_group, _SCHEMA), -(-parts // FAN_IN)
+        try:
+            return _add_up(partials.toArrow(), dtype)
+        finally:
+            shared.destroy()
+
+
+def _pack(vectors: Vectors, part: int, dtype: type) -> pa.Table:
+    packed = [np.asarray(vector, dtype).tobytes() for vector in vectors.values()]
+    return pa.table({"key": list(vectors), "part": [part] * len(vectors), "vector": packed})
+
+
+def _add_up(partials: pa.Table, dtype: type) -> Vectors:
+    keys, sums = partials["key"].to_pylist(), {}
+    for row in np.argsort(partials["part"].to_numpy(), kind="stable"):
+        sums[keys[row]] = sums.get(keys[row], 0) + np.frombuffer(partials["vector"][row].as_buffer(), dtype)
+    return sums

@@ -13,7 +13,7 @@ from acclaim.operators.numbering import number_rows
 from acclaim.operators.sentiment import SentimentScorer
 from acclaim.operators.splitting import labelled_products, with_holdout
 from acclaim.operators.totals import of_products, product_totals
-from acclaim.runtime import checkpoint, shared_folder, spread, stage
+from acclaim.runtime import checkpoint, checkpoint_spread, shared_folder, spread, stage
 from acclaim.sources import files
 from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.tables import read_table, table_path
@@ -92,7 +92,7 @@ class Dataset:
 
     def model_inputs(self, names: Sequence[str]) -> DataFrame:
         """`feature_table` as classifiers take it, for labelled and unlabelled products alike."""
-        return _for_training(features.model_inputs(self.feature_table(names)))
+        return checkpoint_spread(features.model_inputs(self.feature_table(names)), "asin")
 
     def examples(self, names: Sequence[str]) -> DataFrame:
         """The labelled products with the named features, split into fit and hold-out examples."""
@@ -129,12 +129,5 @@ def _digest(parts: Sequence[str]) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
 
 
-def _for_training(rows: DataFrame) -> DataFrame:
-    """Checkpoint rows that will be passed over many times, with at least one partition per core."""
-    stored = checkpoint(rows)
-    widened = spread(stored, "asin")
-    return stored if widened is stored else checkpoint(widened)
-
-
 def _as_examples(inputs: DataFrame) -> DataFrame:
-    return _for_training(with_holdout(inputs.where("label IS NOT NULL").drop("split")))
+    return checkpoint_spread(with_holdout(inputs.where("label IS NOT NULL").drop("split")), "asin")

@@ -70,6 +70,13 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
 
 
+def checkpoint_spread(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint rows that will be passed over many times, with at least one partition per core."""
+    stored = checkpoint(rows)
+    widened = spread(stored, key)
+    return stored if widened is stored else checkpoint(widened)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare narrow rows for a join: broadcast up to `BROADCAST_ROWS` of them, shuffle-join beyond that."""
     stored = checkpoint(rows)
