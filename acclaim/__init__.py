@@ -1,8 +1 @@
 """Review analytics and product classification on Apache Spark."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few NumPy helpers that run inside tasks travel with the task, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,17 +8,19 @@ _DECIMAL = r"\A\s*([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]+))?
 _LONG_DIGITS = 19
 
 
-def whole_number(text: Column) -> Column:
-    """A decimal number cut towards zero. Null, malformed text and values beyond 64 bits give 0.
+def whole_number(column: str) -> Column:
+    """A column of decimal numbers cut towards zero. Null, malformed text and values beyond 64 bits give 0.
 
     The decimal point is moved within the text, as a double would round numbers of more than 15 digits.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
-    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
-    length = F.length(digits) - F.length(fraction) + shift
-    cut = F.when(length.between(1, _LONG_DIGITS), F.concat(sign, F.rpad(digits, length.cast("int"), "0")))
-    return F.coalesce(F.when(text.rlike(r"\A[0-9]+\z"), text).otherwise(cut).try_cast("bigint"), F.lit(0))
+    text = f"`{column}`"
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4))
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    length = f"(length({digits}) - length({fraction}) + if({exponent} = '', 0L, try_cast({exponent} AS int)))"
+    cut = rf"""CASE WHEN {text} IS NULL OR {text} RLIKE r'\A[0-9]+\z' THEN {text}
+                    ELSE {sign} || rpad(nullif({digits}, ''), int(least(greatest({length}, 0), {_LONG_DIGITS + 1})), '0')
+               END"""
+    return F.expr(f"coalesce(try_cast({cut} AS bigint), 0)")
 
 
 def rescale(value: str, low: str, high: str) -> Column:
@@ -30,16 +32,16 @@ def rescale(value: str, low: str, high: str) -> Column:
     )
 
 
-def stable_draw(key: Column | str, seed: int) -> Column:
+def stable_draw(key: str, seed: int) -> Column:
     """A uniform 32-bit number that depends only on seed and key, and that any system with MD5 can reproduce."""
-    return F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), key)), 1, 8), 16, 10).cast("bigint")
+    return F.expr(f"bigint(conv(left(md5('{seed:d}:' || `{key}`), 8), 16, 10))")
 
 
-def sigmoid(log_odds: Column) -> Column:
-    """The probability for given log odds. Extreme values saturate at 0 and 1."""
-    return 1 / (1 + F.exp(-log_odds))
+def sigmoid(log_odds: str) -> Column:
+    """The probability for log odds given as an SQL expression. Extreme values saturate at 0 and 1."""
+    return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
 def exceeds(score: str, threshold: float) -> Column:
     """1 where the column is strictly above the threshold, else 0; null stays null."""
-    return (F.col(score) > threshold).cast("int")
+    return F.expr(f"int(`{score}` > {float(threshold)!r}D)")

@@ -12,9 +12,11 @@ LONG_CLITICS = "'ll|'re|'ve|n't"
 _SEPARATOR = rf"--|\.{{2,}}|[,:](?![0-9])|[{PUNCTUATION}]"
 _ENDINGS = rf"(?U)(?=['n.])(?<=\S)({LONG_CLITICS})?({SHORT_CLITICS})?((?<!\.)\.)?(?!\S)"
 
-_PIECE_START = rf"(?:(?<![^\s,:{PUNCTUATION}])|(?<=\.\.))"
+# Most words follow the previous match and end in a space, so those cheap cases are tried first.
+_WORD_START = rf"\G|(?=\p{{L}})(?:(?<![^ \s,:{PUNCTUATION}])|(?<=\.\.))"
 _PIECE_END = rf"\.\.|\.?(?:\z|[\s{PUNCTUATION}]|[,:](?![0-9]))"
-_WORD = rf"(?U){_PIECE_START}(\p{{L}}+)(?: |(?=(?:{LONG_CLITICS})?(?:{SHORT_CLITICS})?(?:{_PIECE_END})))"
+_WORD_END = rf" |[.,!] |(?=(?:{LONG_CLITICS})?(?:{SHORT_CLITICS})?(?:{_PIECE_END}))"
+_WORD = rf"(?U)(?:{_WORD_START})(\p{{L}}+)(?:{_WORD_END})"
 
 
 def _lowered(text: Column | str) -> Column:

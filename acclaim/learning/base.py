@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.functions.numbers import exceeds
-from acclaim.learning.persistence import Storable
+from acclaim.learning.shipping import ship_package
+from acclaim.learning.storable import Storable
 from acclaim.learning.trials import with_trial
 from acclaim.runtime import local_table
 
@@ -21,24 +22,33 @@ ROW_KEY = ["trial", "asin"]
 class Model(Storable, ABC):
     """A fitted classifier for each trial."""
 
-    def transform(self, rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    # Whether scoring only adds columns to each row where it is, so that several models can be chained cheaply.
+    scores_in_place = True
+
+    def transform(self, rows: DataFrame, *tables) -> DataFrame:
         """Add `prediction`, and class 1's `probability` or a `margin`, scoring each row by its own trial's model."""
+        ship_package(rows.sparkSession)
         scored = self._transform(with_trial(rows), *tables)
         return scored if "trial" in rows.columns else scored.drop("trial")
 
+    def without_folds(self) -> "Model":
+        """The model for saving, with whatever large parts served only the folds left out."""
+        return self
+
     @abstractmethod
-    def _transform(self, rows: DataFrame, *tables: DataFrame) -> DataFrame: ...
+    def _transform(self, rows: DataFrame, *tables) -> DataFrame: ...
 
 
 class Learner(ABC):
     """The settings of a classifier."""
 
-    def fit(self, rows: DataFrame, *tables: DataFrame) -> Model:
+    def fit(self, rows: DataFrame, *tables) -> Model:
         """Train a model on the rows of each trial."""
+        ship_package(rows.sparkSession)
         return self._fit(with_trial(rows), *tables)
 
     @abstractmethod
-    def _fit(self, rows: DataFrame, *tables: DataFrame) -> Model: ...
+    def _fit(self, rows: DataFrame, *tables) -> Model: ...
 
 
 def require_both_classes(rows: DataFrame) -> None:

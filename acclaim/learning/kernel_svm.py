@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.learning import losses, newton
-from acclaim.learning.base import Learner, Model, feature_array, row_weight, with_margin
-from acclaim.learning.partials import as_matrix
+from acclaim.learning.base import Learner, Model, feature_array, with_margin
+from acclaim.learning.blocks import Layout, as_matrix
 from acclaim.operators.splitting import SEED
-from acclaim.runtime import cached
 
 # Newton's method needs a smooth loss. Each solution starts the search for the next, sharper hinge.
 HINGE_WIDTHS = (1.0, 0.3, 0.1)
@@ -58,15 +57,14 @@ class KernelSvm(Learner):
     def _fit(self, rows: DataFrame) -> KernelSvmModel:
         l2 = np.append(np.full(2 * self.frequencies, 1 / self.cost), 0)
         columns, zeros = np.arange(len(l2)), np.zeros(len(l2))
-        data = rows.select("trial", "label", row_weight(rows), feature_array(self.features).alias("features"))
-        with cached(data):
-            pooled = data.selectExpr("trial", "explode(features) AS value").groupBy("trial").agg(F.var_pop("value"))
-            gammas = {trial: 1 / (len(self.features) * spread) if spread else 1.0 for trial, spread in pooled.collect()}
-            design = _fourier_design(len(self.features), self.frequencies, self.seed, gammas)
-            solutions = [zeros] * len(gammas)
+        pooled = rows.select("trial", F.explode(feature_array(self.features))).groupBy("trial").agg(F.var_pop("col"))
+        gammas = {trial: 1 / (len(self.features) * spread) if spread else 1.0 for trial, spread in pooled.collect()}
+        design = _fourier_design(len(self.features), self.frequencies, self.seed, gammas)
+        solutions = [zeros] * len(gammas)
+        with newton.example_blocks(rows, self.features, Layout.of(rows)).cached() as blocks:
             for width in HINGE_WIDTHS:
                 problems = [newton.Problem(trial, columns, l2, zeros, start) for trial, start in zip(gammas, solutions)]
-                solutions = newton.minimise(data, design, partial(losses.smooth_hinge, width=width), problems, 1e-3)
+                solutions = newton.minimise(blocks, design, partial(losses.smooth_hinge, width=width), problems, 1e-3)
         weights = {trial: tuple(solution.tolist()) for trial, solution in zip(gammas, solutions)}
         return KernelSvmModel(self.features, self.frequencies, self.seed, gammas, weights)
 
@@ -76,7 +74,7 @@ def _fourier_design(features: int, frequencies: int, seed: int, gammas: dict[int
     directions = np.random.RandomState(seed).standard_normal((features, frequencies))
 
     def design(trial: int, x: np.ndarray) -> np.ndarray:
-        angles = x @ directions * np.sqrt(2 * gammas[trial])
+        angles = (x @ directions * np.sqrt(2 * gammas[trial])).astype(np.float32)
         scale = 1 / np.sqrt(frequencies)
         return np.column_stack([np.cos(angles) * scale, np.sin(angles) * scale, np.ones(len(x))])
 

@@ -1,7 +1,7 @@
 """MLlib's probabilistic classifiers as learners. Shallow trees and forests on numeric features are trained this way."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -15,7 +15,7 @@ from acclaim.operators.splitting import SEED
 from acclaim.runtime import in_parallel
 
 MIN_PARTITIONS = 4
-PARTITION_ROWS = 500_000
+PARTITION_ROWS = 100_000
 
 # Declares two classes, which saves MLlib a pass and holds even if a trial has seen only one.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -35,57 +35,62 @@ class MllibModel(Model):
 
         def own(output: str) -> Column:
             # Spark folds each model into its branch, so a row is scored by one model only.
-            return F.coalesce(*[F.expr(f"if(trial = {trial}, `_{output}_{trial}`, NULL)") for trial in self.models])
+            return F.expr(f"CASE trial {' '.join(f'WHEN {trial} THEN `_{output}_{trial}`' for trial in self.models)} END")
 
-        added = ["probability", "prediction"]
-        if any(name.startswith("_leaf_") for name in scored.columns):
-            scored, added = scored.withColumn("leaf", own("leaf").cast("int").cast("string")), ["leaf", *added]
-        return with_probability(scored, vector_to_array(own("probability"))[1]).select(*rows.columns, *added)
+        helpers = set(scored.columns) - set(rows.columns)
+        if any(name.startswith("_leaf_") for name in helpers):
+            scored = scored.withColumn("leaf", own("leaf").cast("int").cast("string"))
+        return with_probability(scored, vector_to_array(own("probability"))[1]).drop(*helpers)
 
 
 @dataclass(frozen=True)
 class Mllib(Learner):
-    """Fits `classifier` on the named features, the trials side by side.
+    """Fits `classifier` with the given `settings` on the named features, the trials side by side.
 
     MLlib's random draws depend on how rows are partitioned and ordered. Both are therefore derived from the keys
     and the row count, so that a rerun on a cluster of any size gives the same model.
     """
 
-    classifier: ProbabilisticClassifier
+    classifier: type[ProbabilisticClassifier]
+    settings: Mapping[str, object]
     features: tuple[str, ...]
 
     def _fit(self, rows: DataFrame) -> MllibModel:
-        sizes = sorted(rows.groupBy("trial").agg(F.count("*"), F.avg(row_weight(rows))).collect())
         vectors = rows.select(
-            "trial", "asin", "label", row_weight(rows), array_to_vector(feature_array(self.features)).alias("_features")
+            "trial",
+            "asin",
+            F.expr("double(label)").alias("label", metadata=_BINARY_LABEL),
+            row_weight(rows),
+            array_to_vector(feature_array(self.features)).alias("_features", metadata=self._vector_size),
         )
+        sizes = sorted(vectors.groupBy("trial").agg(F.expr("count(*)"), F.expr("max(weight)")).collect())
         models = in_parallel(rows.sparkSession, lambda size: self._fit_trial(vectors, *size), sizes)
         return MllibModel(self.features, {size.trial: model for size, model in zip(sizes, models)})
 
-    def _fit_trial(self, vectors: DataFrame, trial: int, count: int, mean_weight: float) -> PipelineModel:
+    @property
+    def _vector_size(self) -> dict:
+        return {"ml_attr": {"num_attrs": len(self.features)}}
+
+    def _fit_trial(self, vectors: DataFrame, trial: int, count: int, top_weight: float) -> PipelineModel:
         arranged = (
             vectors.where(f"trial = {trial}")
             .repartition(max(MIN_PARTITIONS, math.ceil(count / PARTITION_ROWS)), "asin")
             .sortWithinPartitions("asin")
-            .select(
-                "_features",
-                F.expr("double(label)").alias("label", metadata=_BINARY_LABEL),
-                F.expr(f"double(float(weight / {mean_weight!r}D)) AS weight"),
-            )
+            .selectExpr("_features", "label", f"double(float(weight / {top_weight!r}D)) AS weight")
         )
-        columns = {"featuresCol": "_features", "labelCol": "label", "weightCol": "weight", "predictionCol": ""}
+        columns = {"featuresCol": "_features", "weightCol": "weight", "predictionCol": ""}
         columns |= {"rawPredictionCol": "", "probabilityCol": f"_probability_{trial}"}
-        if isinstance(self.classifier, DecisionTreeClassifier):
+        if self.classifier is DecisionTreeClassifier:
             columns["leafCol"] = f"_leaf_{trial}"
-        return PipelineModel([self.classifier.copy().setParams(**columns).fit(arranged)])
+        return PipelineModel([self.classifier(**self.settings, **columns).fit(arranged)])
 
 
 def entropy_tree(features: Sequence[str], max_depth: int) -> Mllib:
     """A decision tree that splits by entropy."""
-    return Mllib(DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, seed=SEED), tuple(features))
+    return Mllib(DecisionTreeClassifier, {"impurity": "entropy", "maxDepth": max_depth, "seed": SEED}, tuple(features))
 
 
 def random_forest(features: Sequence[str], trees: int, max_depth: int) -> Mllib:
     """Gini trees on bootstrap samples; each node chooses among about the square root of the features."""
-    classifier = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, featureSubsetStrategy="sqrt", seed=SEED)
-    return Mllib(classifier, tuple(features))
+    settings = {"numTrees": trees, "maxDepth": max_depth, "featureSubsetStrategy": "sqrt", "seed": SEED}
+    return Mllib(RandomForestClassifier, settings, tuple(features))

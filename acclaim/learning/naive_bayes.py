@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from acclaim.functions.numbers import sigmoid
 from acclaim.learning.base import Learner, Model, feature_array, row_weight, with_parameters, with_probability
-from acclaim.learning.persistence import Storable
+from acclaim.learning.storable import Storable
 
 SMOOTHING = 1e-9
 
@@ -62,7 +62,7 @@ class GaussianNaiveBayesModel(Model):
             f"(pow(`{name}` - _mean_0[{i}], 2) * _scale_0[{i}] - pow(`{name}` - _mean_1[{i}], 2) * _scale_1[{i}])"
             for i, name in enumerate(self.features)
         ]
-        log_odds = F.expr(" + ".join(["_offset", *terms]))
+        log_odds = " + ".join(["_offset", *terms])
         return with_probability(with_parameters(rows, parameters, schema), sigmoid(log_odds)).drop("_offset", *arrays)
 
 

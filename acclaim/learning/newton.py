@@ -4,16 +4,16 @@ A pass over the rows sums loss, gradient and Hessian for every unfinished model.
 badly the features are scaled, and all folds and candidates of a search share them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from acclaim.learning.base import feature_array, row_weight
+from acclaim.learning.blocks import Arrays, Blocks, Key, Layout, Vectors
 from acclaim.learning.losses import Loss
-from acclaim.learning.partials import PartitionSums, Vectors, as_matrix
 
 MAX_PASSES = 200
 
@@ -32,14 +32,16 @@ class Problem:
     start: np.ndarray
 
 
+def example_blocks(rows: DataFrame, features: Sequence[str], layout: Layout) -> Blocks:
+    """The rows as `minimise` takes them."""
+    packed = rows.select("trial", "asin", "label", row_weight(rows), feature_array(features).alias("features"))
+    return Blocks.of_rows(packed, layout)
+
+
 def minimise(
-    rows: DataFrame, design: Design, loss: Loss, problems: Sequence[Problem], tolerance: float = 1e-9
+    blocks: Blocks, design: Design, loss: Loss, problems: Sequence[Problem], tolerance: float = 1e-9
 ) -> list[np.ndarray]:
-    """The solution of each problem on rows (trial, label, weight, features).
-
-    A problem is solved once a further step promises less than `tolerance` times its objective.
-    """
-    sums = PartitionSums(rows)
+    """The solution of each problem. One is solved once a further step promises less than `tolerance` of its objective."""
     descents = [_Descent(problem, tolerance) for problem in problems]
     for _ in range(MAX_PASSES):
         requests = {
@@ -49,27 +51,22 @@ def minimise(
         }
         if not requests:
             return [descent.proposal for descent in descents]
-        for index, derivatives in sums(partial(_derivatives, design=design, loss=loss), requests).items():
+        for index, derivatives in blocks.sum(partial(_derivatives, design=design, loss=loss), requests).items():
             descents[index].advance(derivatives)
     raise ArithmeticError(f"Newton's method did not converge in {MAX_PASSES} passes; are all features finite?")
 
 
-def _derivatives(batches: Iterator[pa.RecordBatch], requests: dict, design: Design, loss: Loss) -> Vectors:
-    sums = {}
-    for batch in batches:
-        trials, features = batch["trial"].to_numpy(), as_matrix(batch["features"])
-        for trial in {trial for trial, _, _ in requests.values()} & set(np.unique(trials)):
-            chosen = trials == trial
-            signs = 2.0 * batch["label"].to_numpy()[chosen] - 1
-            weights = batch["weight"].to_numpy()[chosen]
-            signed = design(trial, features[chosen]) * signs[:, None]
-            for index, (wanted, columns, coefficients) in requests.items():
-                if wanted == trial:
-                    x = signed[:, columns]
-                    value, slope, curvature = loss(x @ coefficients)
-                    scaled = x * np.sqrt(weights * curvature)[:, None]
-                    parts = [weights @ value], (weights * slope) @ x, (scaled.T @ scaled).ravel()
-                    sums[index] = sums.get(index, 0) + np.concatenate(parts)
+def _derivatives(key: Key, block: Arrays, requests: dict, design: Design, loss: Loss) -> Vectors:
+    own = {index: request for index, (trial, *request) in requests.items() if trial == key[0]}
+    if not own:
+        return {}
+    signed, weights, sums = design(key[0], block["features"]) * (2.0 * block["label"] - 1)[:, None], block["weight"], {}
+    for index, (columns, coefficients) in own.items():
+        x = signed.take(columns, axis=1)
+        value, slope, curvature = loss(x @ coefficients)
+        gradient = (weights * slope) @ x
+        x *= np.sqrt(weights * curvature)[:, None]
+        sums[index] = np.concatenate([[weights @ value], gradient, (x.T @ x).ravel()])
     return sums
 
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from acclaim.learning.storable import Storable
 from acclaim.runtime import in_parallel
 from acclaim.sources import files
 from acclaim.sources.versions import VersionedFolder
@@ -20,23 +21,19 @@ from acclaim.sources.versions import VersionedFolder
 DESCRIPTION = "model.json"
 
 
-class Storable:
-    """Marks a dataclass of plain values, arrays, DataFrames, MLlib pipelines and other such dataclasses."""
-
-
 def save_model(spark: SparkSession, model: Storable, path: str) -> None:
     """Save `model` under `path`. An earlier model there stays in force until this one is complete."""
     with VersionedFolder(spark, path).next_version() as folder:
         writers: list[Callable[[str], None]] = []
         description = _describe(spark, model, writers)
         in_parallel(spark, lambda part: writers[part](f"{folder}/part-{part}"), range(len(writers)))
-        files.write_text(spark, f"{folder}/{DESCRIPTION}", json.dumps(description, indent=1))
+        files.write_bytes(spark, f"{folder}/{DESCRIPTION}", json.dumps(description, indent=1).encode())
 
 
 def load_model(spark: SparkSession, path: str) -> Storable:
     """Load the model saved under `path`. A missing or half-written one raises FileNotFoundError."""
     folder = VersionedFolder(spark, path).current_path()
-    return _restore(spark, json.loads(files.read_text(spark, f"{folder}/{DESCRIPTION}")), folder)
+    return _restore(spark, json.loads(files.read_bytes(spark, f"{folder}/{DESCRIPTION}")), folder)
 
 
 def _describe(spark: SparkSession, value, writers: list):

@@ -1,6 +1,6 @@
-"""Decision trees and forests that are tables, grown level by level with joins, aggregations and windows.
+"""Decision trees and forests for the cases where MLlib's stop scaling.
 
-They take over where MLlib's trees stop scaling. MLlib stores a bin for every feature of every row, which rules out
-a whole vocabulary; it holds all nodes in one process, which rules out deep forests on large data; and it fits one
-model at a time, where a search wants all folds, depths and forest sizes from the same passes.
+MLlib stores a bin for every feature of every row, which rules out a whole vocabulary; it holds all nodes in one
+process, which rules out deep forests on large data; and it fits one model at a time, where a search wants all
+folds, depths and forest sizes from the same passes. `growth` explains how they are grown instead.
 """

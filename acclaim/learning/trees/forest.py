@@ -1,117 +1,100 @@
-"""The learner and model for trees that are tables."""
+"""The learner and the model."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.learning.base import ROW_KEY, Learner, Model, with_probability
-from acclaim.learning.trees.growth import Growth, TreeRule, descend
-from acclaim.learning.trees.inputs import DenseInput, SparseInput, TreeInput
-from acclaim.runtime import checkpoint, local_table
-
-# Leaf shares are added up as whole multiples of this unit, so that the order of the trees cannot matter.
-SHARE_UNIT = 2**48
-
-_LEVELS_PER_WALK = 10
+from acclaim.learning.blocks import Blocks
+from acclaim.learning.sparse import SparseFeatures
+from acclaim.learning.trees.growth import Growth, Wave
+from acclaim.learning.trees.inputs import Binning, LogarithmicBins, QuantileBins, TrainingSet
+from acclaim.learning.trees.rules import ForestRules, TreeRule
+from acclaim.learning.trees.scoring import Cut, Scoring
+from acclaim.learning.trials import MAIN
+from acclaim.runtime import union_all
 
 
 @dataclass(frozen=True)
-class Cut:
-    """A smaller forest within a larger one: some consecutive trees, cut off at a depth.
+class ForestModel(Model):
+    """The mean, over the trees of `cut`, of class 1's share in the leaf reached. A single tree also reports its `leaf`."""
 
-    Neither a node's split nor a tree's draws depend on what grows after them, so this is the very forest that
-    training with the smaller settings would give.
-    """
+    rules: ForestRules
+    binning: Binning
+    trials: tuple[int, ...]
+    waves: tuple[Wave, ...]
+    cut: Cut
 
-    trees: range
-    depth: int
+    scores_in_place = False
 
+    @classmethod
+    def grow(cls, rules: ForestRules, binning: Binning, data: TrainingSet) -> "ForestModel":
+        """Grow the trees of `rules` on rows that are binned already."""
+        waves = Growth(rules, binning.matrix, binning.width).grow(data)
+        return cls(rules, binning, tuple(data.layout.sizes), waves, Cut.first(len(rules.trees), int(rules.max_depths.max())))
 
-@dataclass(frozen=True)
-class ForestModel(Model):
-    """The mean over trees of class 1's share in the leaf reached. `features` is empty if they come as cells."""
+    def _transform(self, rows: DataFrame, *sparse: SparseFeatures) -> DataFrame:
+        leaf = ["string(leaf) AS leaf"] if len(self.cut.trees) == 1 else []
+        scores = self._score([self.cut], rows, *sparse).selectExpr(*ROW_KEY, *leaf, "probabilities[0] AS probability")
+        return with_probability(rows.join(scores, ROW_KEY), F.col("probability"))
 
-    features: tuple[str, ...]
-    roots: DataFrame
-    levels: tuple[DataFrame, ...]
+    def score_cuts(self, cuts: Sequence[Cut], rows: DataFrame, *sparse: SparseFeatures) -> DataFrame:
+        """Score labelled rows by all the cuts in a single walk; `candidate` is the cut's position."""
+        scores = self._score(cuts, rows, *sparse).join(rows.select(*ROW_KEY, "label"), ROW_KEY)
+        long = scores.selectExpr(*ROW_KEY, "label", "posexplode(probabilities) AS (candidate, probability)")
+        return with_probability(long, F.col("probability"))
 
-    def _transform(self, rows: DataFrame, *cells: DataFrame) -> DataFrame:
-        rows = checkpoint(rows)
-        leaves = self._walk(rows, *cells).groupBy(ROW_KEY).agg(
-            F.expr("string(min_by(node, tree)) AS leaf"),
-            F.expr(f"sum(element_at(shares, -1)) / (count(*) * {SHARE_UNIT}) AS _share"),
-        )
-        return with_probability(rows.join(leaves, ROW_KEY), F.col("_share")).drop("_share")
+    def without_folds(self) -> "ForestModel":
+        def main(nodes: DataFrame | None) -> DataFrame | None:
+            return None if nodes is None else nodes.where(f"key[0] = {MAIN}")
 
-    def cut(self, cut: Cut) -> "ForestModel":
-        """The smaller forest as a model of its own."""
-        kept = f"tree BETWEEN {cut.trees[0]} AND {cut.trees[-1]}"
-        levels = tuple(splits.where(kept) for splits in self.levels[: cut.depth])
-        return replace(self, roots=self.roots.where(kept), levels=levels)
+        waves = tuple(replace(wave, tops=main(wave.tops), subtrees=main(wave.subtrees)) for wave in self.waves)
+        return replace(self, trials=(MAIN,), waves=waves)
 
-    def score_cuts(self, cuts: Sequence[Cut], rows: DataFrame, *cells: DataFrame) -> DataFrame:
-        """Score labelled rows by all the cuts in a single walk; `candidate` is the cut's position."""
-        ends: dict[tuple[int, int, int], list[int]] = {}
-        for candidate, cut in enumerate(cuts):
-            depth = min(cut.depth, len(self.levels))
-            for tree in cut.trees:
-                ends.setdefault((tree, cut.trees[0], depth), [])
-            ends[cut.trees[-1], cut.trees[0], depth].append(candidate)
-        schema = "tree int, first_tree int, depth int, candidates array<int>"
-        uses = local_table(rows.sparkSession, [(*use, ending) for use, ending in ends.items()], schema)
-        so_far = "OVER (PARTITION BY asin, trial, first_tree, depth ORDER BY tree ROWS UNBOUNDED PRECEDING)"
-        means = (
-            self._walk(rows, *cells)
-            .join(F.broadcast(uses), "tree")
-            .selectExpr(*ROW_KEY, *uses.columns, "shares[depth] AS share")
-            .selectExpr("*", f"sum(share) {so_far} / ((tree - first_tree + 1) * {SHARE_UNIT}) AS mean")
-            .selectExpr(*ROW_KEY, "explode(candidates) AS candidate", "mean")
+    def _score(self, cuts: Sequence[Cut], rows: DataFrame, *sparse: SparseFeatures) -> DataFrame:
+        blocks = self.binning.scoring_blocks(rows.where(F.col("trial").isin(*self.trials)), self._tested, *sparse)
+        return Scoring(Growth(self.rules, self.binning.matrix, self.binning.width), cuts).score(blocks, self.waves)
+
+    def _tested(self) -> DataFrame:
+        nodes = union_all(table for wave in self.waves for table in (wave.tops, wave.subtrees) if table is not None)
+        return Blocks(nodes, 1).to_rows(
+            lambda _, arrays: pa.record_batch({"column": np.unique(arrays["column"])}), "column bigint"
         )
-        return with_probability(means.join(rows.select(*ROW_KEY, "label"), ROW_KEY), F.col("mean")).drop("mean")
-
-    def _walk(self, rows: DataFrame, *cells: DataFrame) -> DataFrame:
-        """Per row and tree: the leaf `node`, and the `shares` of class 1 on the way there, by depth from 0."""
-        data = self._input(rows, *cells)
-        share = f"bigint(rint(positives / size * {SHARE_UNIT}))"
-        walkers = data.rows.join(F.broadcast(self.roots), "trial")
-        walkers = walkers.selectExpr("*", "1L AS node", f"{share} AS share_0")
-        for depth, splits in enumerate(self.levels, 1):
-            walkers = descend(data, walkers, splits, "left").selectExpr("*", f"{share} AS share_{depth}")
-            if depth % _LEVELS_PER_WALK == 0 and depth < len(self.levels):
-                walkers = checkpoint(walkers)
-        shares = ", ".join(f"share_{depth}" for depth in range(len(self.levels) + 1))
-        return walkers.selectExpr(*ROW_KEY, "tree", "node", f"array({shares}) AS shares")
-
-    def _input(self, rows: DataFrame, cells: DataFrame | None = None) -> TreeInput:
-        if cells is None or not self.levels:
-            return DenseInput.for_scoring(rows, self.features)
-        tested = reduce(DataFrame.union, [splits.select("trial", "column") for splits in self.levels])
-        key = [name for name in ("trial", "column") if name in cells.columns]
-        return SparseInput.for_scoring(rows, cells.join(tested.select(key).distinct(), key))
 
 
 @dataclass(frozen=True)
 class Forest(Learner):
-    """Trees on the numeric `features`, or without any named, on a table of cells that is passed with the rows."""
+    """Trees on the numeric `features`, or without any named, on sparse features that are passed with the rows."""
 
-    growth: Growth
+    rules: ForestRules
     features: tuple[str, ...] = ()
 
     @classmethod
     def single_tree(cls, max_depth: int, criterion: str, features: Sequence[str] = ()) -> "Forest":
         """One tree that sees every row and feature."""
-        return cls(Growth([TreeRule(max_depth, criterion)], randomised=False), tuple(features))
+        return cls(ForestRules((TreeRule(max_depth, criterion),)), tuple(features))
 
     @classmethod
     def random(cls, trees: int, max_depth: int, features: Sequence[str] = ()) -> "Forest":
         """A random forest of Gini trees."""
-        return cls(Growth([TreeRule(max_depth)] * trees, randomised=True), tuple(features))
+        return cls.covering([Cut.first(trees, max_depth)], features)
 
-    def _fit(self, rows: DataFrame, cells: DataFrame | None = None) -> ForestModel:
-        if bool(self.features) == (cells is not None):
-            raise ValueError("A forest takes either named features or a table of cells.")
-        data = DenseInput.for_training(rows, self.features) if cells is None else SparseInput.for_training(rows, cells)
-        return ForestModel(self.features, *self.growth.grow(data))
+    @classmethod
+    def covering(cls, cuts: Sequence[Cut], features: Sequence[str] = ()) -> "Forest":
+        """The smallest random forest that holds all the cuts."""
+        depths = [1] * (max(max(cut.trees) for cut in cuts) + 1)
+        for cut in cuts:
+            for tree in cut.trees:
+                depths[tree] = max(depths[tree], cut.depth)
+        trees = tuple(TreeRule(depth, sample=tree) for tree, depth in enumerate(depths))
+        return cls(ForestRules(trees, subsets=True), tuple(features))
+
+    def _fit(self, rows: DataFrame, sparse: SparseFeatures | None = None) -> ForestModel:
+        if bool(self.features) == (sparse is not None):
+            raise ValueError("A forest takes either named features or sparse ones.")
+        binned = QuantileBins.learn(rows, self.features) if self.features else LogarithmicBins.learn(rows, sparse)
+        return ForestModel.grow(self.rules, *binned)

@@ -1,146 +1,213 @@
-"""Growing all trees of all trials together, one level per Spark query.
+"""Growing all trees of all trials together, in two phases (after Panda et al., 2009).
 
-A *member* is a row at the node it has reached in one tree. Roots are node 1 and node n has the children 2n and
-2n + 1; a row goes right if its value is at least the threshold. Bootstrap weights and feature subsets are hashes of
-the keys and all counts are integers, so the trees depend on neither partitioning nor task retries.
+The *tops* grow level by level. Every block counts histograms for the open nodes, Spark shuffles them by node and
+column, and only the best splits come back. No rows move, and shallow trees are finished this way.
+
+Further down, histograms would be as large as the rows they count. So once a node of a deep tree is small enough, its
+rows are shuffled to a task that grows the whole *subtree*. Subtrees stay in a table and are never collected.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from acclaim.learning.trees.inputs import TreeInput
-from acclaim.operators.splitting import SEED
-from acclaim.runtime import stage
-from acclaim.sources.files import scratch_folder
+from acclaim.learning.blocks import FAN_IN, Arrays, Block, Blocks, Key, Vectors, partitions_for, shared_value
+from acclaim.learning.storable import Storable
+from acclaim.learning.trees import nodes as N
+from acclaim.learning.trees.inputs import NODE_CELLS, TrainingSet
+from acclaim.learning.trees.matrices import Matrix
+from acclaim.learning.trees.rules import ForestRules
+from acclaim.runtime import checkpoint
 
-NODE = ["trial", "tree", "node"]
-SPLIT = ["gain", "column", "threshold", "left_size", "left_positives", "right_size", "right_positives"]
+# Trees up to this depth have no subtrees, and deeper ones have tops of at least `TOP_LEVELS` levels.
+SHALLOW_DEPTH = 5
+TOP_LEVELS = 2
+# Consecutive trees form a *grove*, whose histograms and subtrees travel together.
+GROVE_TREES = 8
+# Groves are grown in *waves* whose tops, which are broadcast, have at most this many nodes.
+WAVE_NODES = 2**22
 
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+Tops = dict[tuple[int, int], Arrays]
 
 
 @dataclass(frozen=True)
-class TreeRule:
-    """How one tree grows: to what depth, and by 'gini' or 'entropy'."""
-
-    max_depth: int
-    criterion: str = "gini"
+class Wave(Storable):
+    """Blocks of nodes: `tops` by (trial, grove), and `subtrees`, if any, by (trial, grove, place of their roots)."""
 
-    def __post_init__(self):
-        if self.criterion not in ("gini", "entropy") or not 1 <= self.max_depth <= 60:
-            raise ValueError(f"Trees grow by 'gini' or 'entropy' to a depth of 1 to 60, not as {self}")
+    tops: DataFrame
+    subtrees: DataFrame | None
+    subtree_partitions: int
 
 
 @dataclass(frozen=True)
 class Growth:
-    """Grows one tree per rule. If `randomised`, on bootstrap samples and with a fresh feature subset per node."""
-
-    rules: Sequence[TreeRule]
-    randomised: bool
-    seed: int = SEED
-
-    def grow(self, data: TreeInput) -> tuple[DataFrame, tuple[DataFrame, ...]]:
-        """The roots (trial, tree, size, positives), and for each level its splits (`NODE` and `SPLIT`)."""
-        roots, members = self.plant(data)
-        depths = [rule.max_depth for rule in self.rules]
-        levels = []
-        with scratch_folder(members.sparkSession, "tree-members") as scratch:
-            for depth in range(max(depths)):
-                members = members.where(f"positives > 0 AND positives < size AND {depth} < {_per_tree(depths)}")
-                if depth % data.levels_per_stage == 0 and 0 < depth < max(depths) - 1:
-                    members = stage(members, scratch)
-                splits = stage(self.best_splits(data, members))
-                if splits.isEmpty():
-                    break
-                levels.append(splits)
-                members = descend(data, members, splits, "inner")
-        return roots, tuple(levels)
-
-    def plant(self, data: TreeInput) -> tuple[DataFrame, DataFrame]:
-        """The roots, and their members with each one's `weight` and the root's `size` and `positives`."""
-        members = (
-            data.rows.selectExpr("*", f"explode(sequence(0, {len(self.rules) - 1})) AS tree")
-            .selectExpr("*", "1L AS node", f"{self._bootstrap_weight() if self.randomised else 1} AS weight")
-            .where("weight > 0")
-        )
-        totals = F.expr("sum(weight) AS size"), F.expr("sum(weight * label) AS positives")
-        roots = stage(members.groupBy("trial", "tree").agg(*totals))
-        return roots, members.join(F.broadcast(roots), ["trial", "tree"])
-
-    def best_splits(self, data: TreeInput, members: DataFrame, every_column: bool = False) -> DataFrame:
-        """The split that lowers each node's impurity most, if any does; with `every_column`, the best per column.
-
-        Ties go to the lowest column and threshold.
-        """
-        values = data.all_values(members).where("value IS NOT NULL")
-        if self.randomised and not every_column:
-            values = values.where(self._in_subset())
-        histogram = values.groupBy(*NODE, "size", "positives", "column", "value").agg(
-            F.expr("sum(weight) AS here"), F.expr("sum(weight * label) AS positives_here")
-        )
-        upwards = "OVER (PARTITION BY trial, tree, node, column ORDER BY value DESC ROWS UNBOUNDED PRECEDING)"
-        sides = histogram.selectExpr(
-            "*", f"sum(here) {upwards} AS right_size", f"sum(positives_here) {upwards} AS right_positives"
-        ).selectExpr(
-            "*", "value AS threshold", "size - right_size AS left_size", "positives - right_positives AS left_positives"
-        )
-        # Impurity is strictly concave, so a split helps exactly if the two sides' shares of class 1 differ.
-        useful = sides.where("try_divide(left_positives, left_size) != right_positives / right_size")
-        ranking = f"min(struct(-gain AS loss, {', '.join(SPLIT)})) AS best"
-        groups = [*NODE, "column"] if every_column else NODE
-        best = useful.selectExpr("*", f"{self._gain()} AS gain").groupBy(groups).agg(F.expr(ranking))
-        return best.selectExpr(*NODE, *[f"best.{name}" for name in SPLIT])
-
-    def _gain(self) -> str:
-        gini, entropy = (
-            f"{impurity('size', 'positives')}"
-            f" - ({impurity('left_size', 'left_positives')} + {impurity('right_size', 'right_positives')})"
-            for impurity in (_gini, _entropy)
-        )
-        return f"if({_per_tree([rule.criterion == 'gini' for rule in self.rules])}, {gini}, {entropy})"
-
-    def _bootstrap_weight(self) -> str:
-        """How often a row is drawn for a tree. Poisson(1) draws resample without knowing the number of rows."""
-        draw = f"(xxhash64({self.seed}, asin, tree) & {2**32 - 1})"
-        cases = " ".join(f"WHEN {draw} < {int(share * 2**32)} THEN {count}" for count, share in enumerate(_POISSON_CDF))
-        return f"CASE {cases} ELSE {len(_POISSON_CDF)} END"
-
-    def _in_subset(self) -> str:
-        """One column for certain and each other by chance, which makes sqrt(width) columns on average."""
-        certain = f"column = pmod(xxhash64({self.seed}, tree, node), width)"
-        return f"{certain} OR (hash({self.seed}, tree, node, column) & {2**31 - 1}) < {2**31} / (sqrt(width) + 1)"
-
-
-def descend(data: TreeInput, members: DataFrame, splits: DataFrame, how: str) -> DataFrame:
-    """Move members on to a child, with its `size` and `positives`. Those at a leaf stay in a left join."""
-    tested = data.value_of_column(members.join(splits, NODE, how))
-
-    def moved(name: str, left: str, right: str) -> str:
-        return f"CASE WHEN column IS NULL THEN {name} WHEN value >= threshold THEN {right} ELSE {left} END AS {name}"
-
-    return tested.selectExpr(
-        f"* EXCEPT (node, size, positives, value, {', '.join(SPLIT)})",
-        moved("node", "2 * node", "2 * node + 1"),
-        moved("size", "left_size", "right_size"),
-        moved("positives", "left_positives", "right_positives"),
-    )
-
-
-def _per_tree(values: Sequence) -> str:
-    return str(values[0]) if len(set(values)) == 1 else f"array({', '.join(map(str, values))})[tree]"
-
-
-def _gini(size: str, positives: str) -> str:
-    """A node's impurity times its size."""
-    return f"(2D * {positives} * ({size} - {positives}) / {size})"
-
-
-def _entropy(size: str, positives: str) -> str:
-    """A node's entropy in bits times its size."""
-    bits = [f"{count} * log2(greatest({count}, 1))" for count in (size, positives, f"({size} - {positives})")]
-    return f"({bits[0]} - ({bits[1]} + {bits[2]}))"
+    """Grows the trees of `rules` on blocks that `matrix` reads."""
+
+    rules: ForestRules
+    matrix: type[Matrix]
+    width: int
+
+    def grow(self, data: TrainingSet) -> tuple[Wave, ...]:
+        """All trees of all trials."""
+        depth, groves = int(self.rules.max_depths.max()), math.ceil(len(self.rules.trees) / GROVE_TREES)
+        top_nodes = min(2 ** (depth + 1), 2 ** (SHALLOW_DEPTH + 1) + 2 * depth * data.cells // NODE_CELLS)
+        step = max(1, WAVE_NODES // (top_nodes * GROVE_TREES * max(len(data.layout.sizes), 1)))
+        waves = []
+        with data.blocks.cached():
+            for first in range(0, groves, step):
+                tops = self._grow_tops(data, range(first, min(first + step, groves)))
+                table = Blocks.of_local(data.blocks.table.sparkSession, tops.items()).table
+                waves.append(Wave(table if step >= groves else checkpoint(table), *self._grow_subtrees(data, tops)))
+        return tuple(waves)
+
+    def read(self, arrays: Arrays) -> Matrix:
+        """A block's features."""
+        return self.matrix(arrays, self.rules, self.width)
+
+    def trees_of(self, grove: int) -> range:
+        """The numbers of a grove's trees."""
+        return range(grove * GROVE_TREES, min((grove + 1) * GROVE_TREES, len(self.rules.trees)))
+
+    def roots_subtree(self, top: Arrays) -> np.ndarray:
+        """Which nodes of a top are continued by a subtree."""
+        deep = self.rules.max_depths[N.tree_of(top["id"])] > SHALLOW_DEPTH
+        return N.can_split(top, self.rules) & deep & (N.depth_of(top["id"]) >= TOP_LEVELS) & (top["cells"] <= NODE_CELLS)
+
+    def parcels(self, matrix: Matrix, top: Arrays, arrivals: list[tuple[int, np.ndarray, np.ndarray, Arrays]]) -> Iterator:
+        """(place, rows) for the subtrees of a grove, from each tree's (number, rows, nodes reached, values to carry)."""
+        continued, parcels = self.roots_subtree(top), {}
+        for tree, rows, at, carried in arrivals:
+            order = np.flatnonzero(continued[at])
+            order = order[np.argsort(at[order], kind="stable")]
+            reached, starts = np.unique(at[order], return_index=True)
+            for node, members in zip(top["id"][reached], np.split(order, starts[1:])):
+                parcel = matrix.excerpt(rows[members], tree, N.depth_of(node)) | N.take(carried, members)
+                parcels.setdefault(N.place_of(node), []).append(parcel | {"tree": np.full(len(members), tree, np.int32)})
+        return ((place, N.concatenate(parts)) for place, parts in parcels.items())
+
+    def _grow_tops(self, data: TrainingSet, groves: range) -> Tops:
+        spark, tops = data.blocks.table.sparkSession, {}
+        trees = [tree for grove in groves for tree in self.trees_of(grove)]
+        for trial, totals in _with_slices(data, tops).sum(self._root_totals, trees).items():
+            roots = N.leaves(N.node_id(trees), dict(zip(N.MEASURES, totals.T)))
+            tops |= {(trial, grove): N.take(roots, np.array(trees) // GROVE_TREES == grove) for grove in groves}
+
+        buckets = math.ceil(data.layout.shards / min(len(groves), FAN_IN))
+        for depth in range(self.rules.max_depths.max()):
+            growing = {key: top for key, top in tops.items() if self._is_open(top, depth).any()}
+            if not growing:
+                break
+            with shared_value(spark, growing) as shared:
+                counted = _with_slices(data, growing).map(partial(self._count, shared, depth, buckets))
+                proposals = counted.regroup(3, data.layout.partitions, partial(self._propose, shared))
+                if buckets > FAN_IN:
+                    proposals = proposals.regroup(2, data.layout.partitions, _choose)
+                found: dict[Key, list[Arrays]] = {}
+                for key, splits in proposals.collect():
+                    found.setdefault(key[:2], []).append(splits)
+            tops |= {key: N.in_order(N.apply_splits(tops[key], N.best_of(splits))) for key, splits in found.items()}
+        return tops
+
+    def _is_open(self, top: Arrays, depth: int) -> np.ndarray:
+        return N.can_split(top, self.rules) & (N.depth_of(top["id"]) == depth) & ~self.roots_subtree(top)
+
+    def _sample(self, arrays: Arrays, tree: int) -> tuple[np.ndarray, Arrays]:
+        """The rows of a block that a tree learns from, and what each adds to the measures."""
+        weights = self.rules.weights(tree, arrays["hash"])
+        rows = np.flatnonzero(weights > 0)
+        size = weights[rows]
+        return rows, {"size": size, "positives": size * (arrays["label"][rows] == 1), "cells": arrays["cells"][rows]}
+
+    def _arrivals(self, matrix: Matrix, top: Arrays, grove: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, Arrays]]:
+        """For each tree of a grove: its number, its sample's rows, the nodes they have reached, and their measures."""
+        for tree in self.trees_of(grove):
+            rows, measures = self._sample(matrix.arrays, tree)
+            root = np.searchsorted(top["id"], N.node_id(tree))
+            yield tree, rows, matrix.walk(top, rows, np.full(len(rows), root)), measures
+
+    def _root_totals(self, key: Key, arrays: Arrays, trees: list[int]) -> Vectors:
+        if "part" in arrays and arrays["part"][0] > 0:
+            return {}
+        samples = (self._sample(arrays, tree)[1] for tree in trees)
+        return {key[0]: np.array([[sample[name].sum() for name in N.MEASURES] for sample in samples], float)}
+
+    def _count(self, tops: Broadcast, depth: int, buckets: int, key: Key, arrays: Arrays) -> Iterator[Block]:
+        matrix = self.read(arrays)
+        for (trial, grove), top in tops.value.items():
+            if trial != key[0]:
+                continue
+            is_open, parts = self._is_open(top, depth), []
+            for tree, rows, at, measures in self._arrivals(matrix, top, grove):
+                if len(members := np.flatnonzero(is_open[at])):
+                    first, last = at[members].min(), at[members].max()
+                    ids, measures = top["id"][first : last + 1], N.take(measures, members)
+                    part = matrix.histogram(ids, rows[members], at[members] - first, measures)
+                    parts.append(part | {"node": part["node"] + first})
+            if not parts:
+                continue
+            entries = N.concatenate(parts)
+            entries |= {name: entries[name].astype(np.int32) for name in ("node", "bin", *N.MEASURES)}
+            if "part" in arrays:
+                entries = N.take(entries, entries["column"] % arrays["parts"][0] == arrays["part"][0])
+            bucket_of = self.rules.draw(entries["node"], entries["column"]) % buckets
+            order = np.argsort(bucket_of)
+            filled, starts = np.unique(bucket_of[order], return_index=True)
+            for bucket, chosen in zip(filled, np.split(order, starts[1:])):
+                yield (trial, grove, bucket, key[1]), N.take(entries, chosen)
+
+    def _propose(self, tops: Broadcast, key: Key, parts: Iterator[Block]) -> Iterator[Block]:
+        histogram = N.combine(N.concatenate(entries for _, entries in parts))
+        yield key, N.best_splits(histogram, tops.value[key[:2]], self.rules)
+
+    def _grow_subtrees(self, data: TrainingSet, tops: Tops) -> tuple[DataFrame | None, int]:
+        tops = {key: top for key, top in tops.items() if self.roots_subtree(top).any()}
+        if not tops:
+            return None, 0
+        cells = sum(top["cells"][self.roots_subtree(top)].sum() for top in tops.values())
+        partitions = partitions_for(cells / (GROVE_TREES * NODE_CELLS))
+        with shared_value(data.blocks.table.sparkSession, tops) as shared:
+            subtrees = data.blocks.map(partial(self._dispatch, shared)).regroup(3, partitions, self._finish)
+            return checkpoint(subtrees.table), partitions
+
+    def _dispatch(self, tops: Broadcast, key: Key, arrays: Arrays) -> Iterator[Block]:
+        matrix = self.read(arrays)
+        for (trial, grove), top in tops.value.items():
+            if trial == key[0]:
+                for place, parcel in self.parcels(matrix, top, list(self._arrivals(matrix, top, grove))):
+                    del parcel["cells"]
+                    yield (trial, grove, place, key[1]), parcel
+
+    def _finish(self, key: Key, parcels: Iterator[Block]) -> Iterator[Block]:
+        """Grow the subtrees that a grove has at one place."""
+        arrays = N.concatenate(parcel for _, parcel in parcels)
+        matrix, (trees, at) = self.read(arrays), np.unique(arrays["tree"], return_inverse=True)
+        measures = {name: arrays[name].astype(float) for name in ("size", "positives")}
+        level = N.leaves(N.node_id(trees, key[2]), {name: np.bincount(at, values) for name, values in measures.items()})
+        rows, levels = np.arange(len(at)), []
+        while (growing := N.can_split(level, self.rules)[at]).any():
+            rows, at = rows[growing], at[growing]
+            histogram = matrix.histogram(level["id"], rows, at, N.take(measures, rows))
+            parents, level = N.apply_splits(level, N.best_splits(histogram, level, self.rules))
+            levels.append(parents)
+            is_split = parents["column"] >= 0
+            rows, at = rows[is_split[at]], at[is_split[at]]
+            goes_right = matrix.lookup(rows, parents["column"][at]) >= parents["threshold"][at]
+            at = 2 * (np.cumsum(is_split) - 1)[at] + goes_right
+        subtrees = N.in_order([*levels, level])
+        del subtrees["gain"]
+        yield key, subtrees | {name: subtrees[name].astype(np.int32) for name in measures}
+
+
+def _with_slices(data: TrainingSet, tops: Tops) -> Blocks:
+    if data.slices is None:
+        return data.blocks
+    return data.blocks.union(data.slices(np.unique(np.concatenate([[-1], *(top["column"] for top in tops.values())]))))
+
+
+def _choose(key: Key, proposals: Iterator[Block]) -> Iterator[Block]:
+    yield key, N.best_of(splits for _, splits in proposals)

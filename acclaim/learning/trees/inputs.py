@@ -1,157 +1,165 @@
-"""How trees see features: dense, as an array on each row, or sparse, as a table of cells (asin, column, value)."""
+"""From rows to the blocks that trees work on: features are replaced by the numbers of their bins."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from acclaim.learning.base import feature_array
-from acclaim.runtime import BROADCAST_ROWS, checkpoint, checkpoint_spread
+from acclaim.learning.blocks import Arrays, Blocks, Layout, as_arrays, as_matrix
+from acclaim.learning.storable import Storable
+from acclaim.learning.sparse import SparseFeatures, pack_shards
+from acclaim.learning.trees.matrices import DENSE_BINS, DenseMatrix, SparseMatrix
+from acclaim.operators.numbering import number_rows
+from acclaim.runtime import checkpoint
 
-BINS = 32
-CHUNK_CELLS = 1_024
+# No task gathers a node, or a single row, with more stored values than this.
+NODE_CELLS = 2**22
+# The quantiles of dense features are taken from about this many rows per trial.
+QUANTILE_ROWS = 2_048
 
-# Values within about 1/2000 of each other count as one when quantiles are taken.
-_LEVELS_PER_E_FOLD = 2_000
+_ROW_HASH = "xxhash64(asin, 'bootstrap') AS hash"
 
 
-def quantile_cuts(cells: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Up to `BINS` thresholds `cuts` for each `key`, half-way between neighbouring values.
+@dataclass(frozen=True)
+class TrainingSet:
+    """Blocks with `label`, `hash` and `cells` per row, and the largest number of `cells` in one trial.
 
-    Values are first counted on a fine logarithmic grid. That bounds the rows per key, and unlike a quantile
-    sketch it gives the same result for any row order. The lowest cut sets the smallest value apart from 0.
+    `slices`, if any row is too long for one block, gives such rows in parts for trees that test the given columns.
     """
-    levels = cells.groupBy(*key, F.expr("signum(value)"), F.expr(f"ceil(ln(abs(value)) * {_LEVELS_PER_E_FOLD})")).agg(
-        F.expr("count(*) AS size"), F.expr("min(value) AS low"), F.expr("max(value) AS high")
-    )
-    order = f"PARTITION BY {', '.join(key)} ORDER BY low"
-    whole = f"OVER ({order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    ranked = levels.selectExpr(
-        *key,
-        "size",
-        f"lag(size) OVER ({order}) AS size_before",
-        f"(low + coalesce(lag(high) OVER ({order}), least(low, 0))) / 2 AS cut",
-        f"sum(size) OVER ({order} ROWS UNBOUNDED PRECEDING) - size AS below",
-        f"sum(size) {whole} / {BINS} AS bin_size",
-        f"count(*) {whole} AS levels",
-    )
-    new_bin = "floor((below + size / 2) / bin_size) > floor((below - size_before / 2) / bin_size)"
-    chosen = ranked.where(f"levels <= {BINS} OR size_before IS NULL OR {new_bin}")
-    return chosen.groupBy(*key).agg(F.collect_list("cut").alias("cuts"))
-
-
-def _rounded_down(value: str, cuts: str) -> str:
-    return f"array_max(filter({cuts}, cut -> cut <= {value}))"
-
 
-@dataclass(frozen=True)
-class TreeInput(ABC):
-    """`rows` holds (trial, asin, label) and what is needed to reach their features; for training also `width`."""
+    blocks: Blocks
+    layout: Layout
+    cells: int
+    slices: Callable[[np.ndarray], Blocks] | None = None
 
-    rows: DataFrame
 
-    # While growing, a level adds joins to the lineage. It is cut after this many.
-    levels_per_stage = 1
-
-    @abstractmethod
-    def all_values(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows derived from `self.rows` for each feature they have, adding `column` and `value`."""
+class Binning(Storable, ABC):
+    """How features become bins. `matrix` is the class that reads the blocks, and `width` the number of columns."""
 
     @abstractmethod
-    def value_of_column(self, rows: DataFrame) -> DataFrame:
-        """Add the `value` that rows derived from `self.rows` have in their `column`; null if they have none."""
+    def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame], *sparse: SparseFeatures) -> Blocks:
+        """Blocks with each row's `asin`. `tested()` lists each `column` that the trees look at."""
 
 
 @dataclass(frozen=True)
-class DenseInput(TreeInput):
-    """A few numeric features, which travel with their row."""
+class QuantileBins(Binning):
+    """A few numeric features, each cut at up to `DENSE_BINS` - 1 quantiles of its trial."""
 
-    levels_per_stage = 4
+    features: tuple[str, ...]
+    cuts: dict[int, tuple[tuple[float, ...], ...]]
 
-    @classmethod
-    def for_scoring(cls, rows: DataFrame, features: Sequence[str]) -> "DenseInput":
-        """The features as they are."""
-        return cls(rows.select("trial", "asin", feature_array(features).alias("values")))
+    matrix = DenseMatrix
+
+    @property
+    def width(self) -> int:
+        return len(self.features)
 
     @classmethod
-    def for_training(cls, rows: DataFrame, features: Sequence[str]) -> "DenseInput":
-        """The features rounded down to their trial's quantile cuts."""
-        arrays = rows.select("trial", "asin", "label", feature_array(features).alias("values"))
-        cuts = quantile_cuts(arrays.selectExpr("trial", "posexplode(values) AS (column, value)"), ["trial", "column"])
-        per_trial = cuts.groupBy("trial").agg(F.expr("sort_array(collect_list(struct(column, cuts))).cuts AS cuts"))
-        binned = arrays.join(F.broadcast(per_trial), "trial").selectExpr(
-            "trial",
-            "asin",
-            "label",
-            f"{len(features)}L AS width",
-            f"zip_with(values, cuts, (value, own) -> {_rounded_down('value', 'own')}) AS values",
-        )
-        return cls(checkpoint(binned))
-
-    def all_values(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("* EXCEPT (values)", "posexplode(values) AS (column, value)")
-
-    def value_of_column(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "values[column] AS value")
+    def learn(cls, rows: DataFrame, features: Sequence[str]) -> tuple["QuantileBins", TrainingSet]:
+        """Find the cuts and bin all rows. The cuts come from rows chosen by hash, which a quantile sketch's would not."""
+        layout, rows = Layout.of(rows), rows.withColumn("values", feature_array(features))
+        spacing = max(max(layout.sizes.values(), default=0) / QUANTILE_ROWS, 1)
+        drawn = rows.where(f"pmod(xxhash64(asin, 'quantile'), {2**52}) < {2**52 / spacing}D")
+        sample = drawn.select("trial", "values").toArrow()
+        cuts = {}
+        for trial in layout.sizes:
+            values = sample["values"].filter(sample["trial"].to_numpy() == trial)
+            cuts[trial] = tuple(map(_quantile_cuts, as_matrix(values).T)) if len(values) else ((),) * len(features)
+        bins = cls(tuple(features), cuts)
+        chosen = rows.selectExpr("trial", "asin", "tinyint(label) AS label", _ROW_HASH, f"{bins.width} AS cells", "values")
+        return bins, TrainingSet(bins._blocks(chosen, layout), layout, max(layout.sizes.values(), default=0) * bins.width)
+
+    def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame]) -> Blocks:
+        return self._blocks(rows.select("trial", "asin", feature_array(self.features).alias("values")), Layout.of(rows))
+
+    def _blocks(self, rows: DataFrame, layout: Layout) -> Blocks:
+        cuts = self.cuts
+
+        def convert(trial: int, shard: pa.Table) -> Arrays:
+            arrays = as_arrays(shard.drop_columns("asin") if "label" in shard.column_names else shard)
+            columns = [np.searchsorted(own, values) for own, values in zip(cuts[trial], arrays.pop("values").T)]
+            return arrays | {"bins": np.column_stack(columns).astype(np.uint8)}
+
+        return Blocks.of_rows(rows, layout, convert)
+
+
+def _quantile_cuts(values: np.ndarray) -> tuple[float, ...]:
+    """Thresholds half-way between neighbouring values, such that the bins hold about equally many rows."""
+    levels, counts = np.unique(values, return_counts=True)
+    bins = np.arange(len(levels))
+    if len(levels) > DENSE_BINS:
+        counts = np.minimum(counts, len(values) / DENSE_BINS)
+        bins = ((np.cumsum(counts) - counts / 2) / counts.sum() * DENSE_BINS).astype(int)
+    return tuple(((levels[:-1] + levels[1:]) / 2)[np.diff(bins) > 0].tolist())
 
 
 @dataclass(frozen=True)
-class SparseInput(TreeInput):
-    """Any number of features, most of them absent. A feature that can be absent must not be negative.
-
-    A row's cells are packed into maps of about `CHUNK_CELLS`, so most rows have one chunk, and a product with a
-    vast vocabulary is spread over many. Cells without a `trial` column are shared by all trials.
-    """
+class LogarithmicBins(Binning):
+    """Any number of sparse, positive features on one grid of 32 bins per doubling, which takes no pass to learn."""
 
-    chunks: DataFrame
+    width: int
 
-    @classmethod
-    def for_scoring(cls, rows: DataFrame, cells: DataFrame) -> "SparseInput":
-        """The cells as they are."""
-        return cls._pack(rows.select("trial", "asin"), cells)
+    matrix = SparseMatrix
 
     @classmethod
-    def for_training(cls, rows: DataFrame, cells: DataFrame) -> "SparseInput":
-        """The cells, which must all belong to training rows, rounded down to their column's quantile cuts."""
-        scope = _scope(cells)
-        binned = cells.join(quantile_cuts(cells, [*scope, "column"]), [*scope, "column"]).selectExpr(
-            *scope, "asin", "column", f"{_rounded_down('value', 'cuts')} AS value"
-        )
-        widths = cells.groupBy(*scope).agg(F.expr("max(column) + 1 AS width"))
-        labelled = rows.select("trial", "asin", "label")
-        if scope:
-            return cls._pack(labelled.join(F.broadcast(widths), scope, "left"), binned)
-        return cls._pack(labelled.withColumn("width", widths.scalar()), binned)
-
-    @classmethod
-    def _pack(cls, rows: DataFrame, cells: DataFrame) -> "SparseInput":
-        key = ["asin", *_scope(cells)]
-        cells = checkpoint(cells.select(*key, "column", "value"))
-        counts = checkpoint(cells.groupBy(key).agg(F.expr(f"int(ceil(count(*) / {CHUNK_CELLS})) AS chunks")))
-        chunks = checkpoint(
-            cells.join(counts, key)
-            .groupBy(*key, F.expr("pmod(hash(column), chunks) AS chunk"))
-            .agg(F.expr("map_from_entries(collect_list(struct(column, value))) AS values"))
-        )
-        return cls(
-            checkpoint_spread(rows.join(counts, key, "left").fillna({"chunks": 1}), "asin"),
-            F.broadcast(chunks) if cells.count() <= BROADCAST_ROWS else chunks.hint("merge"),
-        )
-
-    def all_values(self, rows: DataFrame) -> DataFrame:
-        joined = rows.selectExpr("*", "explode(sequence(0, chunks - 1)) AS chunk").join(self.chunks, self._key)
-        return joined.selectExpr("* EXCEPT (chunk, values)", "explode(values) AS (column, value)")
-
-    def value_of_column(self, rows: DataFrame) -> DataFrame:
-        joined = rows.selectExpr("*", "pmod(hash(column), chunks) AS chunk").join(self.chunks, self._key, "left")
-        return joined.selectExpr("* EXCEPT (chunk, values)", "values[column] AS value")
-
-    @property
-    def _key(self) -> list[str]:
-        return ["asin", *_scope(self.chunks), "chunk"]
-
-
-def _scope(cells: DataFrame) -> list[str]:
-    return ["trial"] if "trial" in cells.columns else []
+    def learn(cls, rows: DataFrame, features: SparseFeatures) -> tuple["LogarithmicBins", TrainingSet]:
+        """Bin all rows. A product with a vast vocabulary is kept out of the blocks and handled in slices."""
+        layout, slices = features.layout(rows), None
+        rows = rows.selectExpr("trial", "asin", "tinyint(label) AS label", _ROW_HASH)
+        total = features.extent.total
+        if features.extent.longest > NODE_CELLS:
+            giants = _giants(features)
+            slices = _slicer(rows, features, giants, layout)
+            rows = rows.join(giants, features.key, "left_anti")
+            features = replace(features, cells=features.cells.join(giants, features.key, "left_anti"))
+        return cls(features.width), TrainingSet(features.blocks(rows, layout, _binned), layout, total, slices)
+
+    def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame], features: SparseFeatures) -> Blocks:
+        layout = features.layout(rows)
+        if features.extent.longest > NODE_CELLS:
+            giants = _giants(features)
+            needed = features.cells.join(giants, features.key, "left_semi").join(tested(), "column", "left_semi")
+            features = replace(features, cells=features.cells.join(giants, features.key, "left_anti").unionByName(needed))
+        return features.blocks(rows.select("trial", "asin"), layout, _binned)
+
+
+def _binned(arrays: Arrays) -> Arrays:
+    """A value's bin is its floating-point exponent and first five mantissa bits."""
+    values, columns = arrays.pop("values"), arrays["columns"]
+    if "label" in arrays:
+        del arrays["asin"]
+        arrays.setdefault("cells", arrays["lengths"] + 1)
+    narrow = columns.astype(np.int32) if columns.max(initial=0) < 2**31 else columns
+    return arrays | {"columns": narrow, "bins": (values.view(np.uint32) >> 18).astype(np.int16)}
+
+
+def _giants(features: SparseFeatures) -> DataFrame:
+    too_long = features.row_lengths.where(f"cells > {NODE_CELLS}")
+    return checkpoint(too_long.selectExpr("*", f"int(ceil(cells / {NODE_CELLS})) AS parts"))
+
+
+def _slicer(
+    rows: DataFrame, features: SparseFeatures, giants: DataFrame, layout: Layout
+) -> Callable[[np.ndarray], Blocks]:
+    """Deal the columns of each giant row out to `parts` shards of their own.
+
+    Every part also gets the row's values in the tested columns, so that it knows which nodes the row has reached.
+    """
+    key = features.key
+    parts = giants.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+    parts = checkpoint(number_rows(parts, "number", [], [*key, "part"]).selectExpr("*", "int(-1 - number) AS shard"))
+    members = rows.join(parts.drop("number"), key)
+    cells = checkpoint(features.cells.join(giants, key).selectExpr("* EXCEPT (cells, parts)", "column % parts AS home"))
+    shards = parts.select(*key, "part", "shard")
+
+    def slices(tested: np.ndarray) -> Blocks:
+        wanted = cells.sparkSession.createDataFrame(pa.table({"column": tested}))
+        copies = cells.join(wanted, "column", "left_semi").join(shards, key).where("part != home").drop("home")
+        own = cells.withColumnRenamed("home", "part").join(shards, [*key, "part"])
+        return pack_shards(members, own.unionByName(copies).drop("part"), layout.partitions, _binned)
+
+    return slices

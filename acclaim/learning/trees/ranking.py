@@ -4,59 +4,78 @@ Every trial runs its own elimination. The folds tell how many features to keep,
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import zip_longest
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.learning.base import with_parameters
-from acclaim.learning.trees.forest import Cut, ForestModel
-from acclaim.learning.trees.growth import Growth, TreeRule
-from acclaim.learning.trees.inputs import DenseInput
-from acclaim.learning.trials import MAIN, Trials, trial_sizes
+from acclaim.learning.blocks import Blocks
+from acclaim.learning.trees.forest import ForestModel
+from acclaim.learning.trees.growth import SHALLOW_DEPTH
+from acclaim.learning.trees.inputs import QuantileBins
+from acclaim.learning.trees.nodes import tree_of
+from acclaim.learning.trees.rules import ForestRules, TreeRule
+from acclaim.learning.trees.scoring import Cut
+from acclaim.learning.trials import MAIN, Trials
 from acclaim.operators.metrics import confusion_counts, fold_summary
-from acclaim.runtime import checkpoint, local_table
+from acclaim.runtime import in_parallel, local_table, union_all
+
+Columns = tuple[int, ...]
 
 
 @dataclass(frozen=True)
 class _Drop:
-    """In `trial`, model number `model` had `feature_count` features, of which `column` mattered least."""
+    """In `trial`, model number `candidate` had `feature_count` features, of which `column` mattered least."""
 
     trial: int
-    model: int
+    candidate: int
     feature_count: int
     column: int
     importance: float
 
 
-def rank_by_tree(trials: Trials, features: Sequence[str], rule: TreeRule) -> DataFrame:
-    """Rank features by their share of a tree's impurity reduction. See `_ranking` for the result.
+def rank_by_tree(trials: Trials, features: Sequence[str], max_depth: int, criterion: str) -> DataFrame:
+    """Rank features by their share of a shallow tree's impurity reduction. See `_ranking` for the result.
 
-    Dropping a feature that a tree does not use leaves the tree as it is, so it is regrown only after the others.
+    Dropping a feature that a tree does not use leaves the tree as it is. For the others, the trees of all further
+    steps are grown together, on the guess that the order of importance stays; a wrong guess costs another go.
     """
-    data = DenseInput.for_training(trials.train, features)
-    remaining = {trial: list(range(len(features))) for trial in trial_sizes(data.rows)}
-    drops, grown = [], []
-    while any(remaining.values()):
-        allowed = with_parameters(data.rows, remaining.items(), "trial int, allowed array<int>")
-        masked = F.expr("transform(values, (value, column) -> if(array_contains(allowed, column), value, NULL))")
-        roots, levels = Growth([rule], False).grow(DenseInput(allowed.withColumn("values", masked).drop("allowed")))
-        gains = {trial: np.zeros(len(features)) for trial in remaining}
-        for trial, column, gain in sorted(_union(levels).select("trial", "column", "gain").collect() if levels else []):
-            gains[trial][column] += gain
-        for trial, columns in remaining.items():
-            while columns:
-                drops.append(_drop_weakest(trial, len(grown), columns, gains[trial]))
-                if drops[-1].importance > 0:
-                    break
-        grown.append([table.withColumn("tree", F.lit(len(grown))) for table in (roots, *levels)])
-    roots, *levels = (_union([table for table in tables if table is not None]) for tables in zip_longest(*grown))
-    cuts = [Cut(range(tree, tree + 1), rule.max_depth) for tree in range(len(grown))]
-    return _ranking(trials, ForestModel(tuple(features), roots, tuple(levels)), cuts, drops)
+    if max_depth > SHALLOW_DEPTH:
+        raise ValueError(f"Features are ranked by trees of depth {SHALLOW_DEPTH} at most.")
+    binning, data = QuantileBins.learn(trials.train, features)
+    remaining = {trial: list(range(len(features))) for trial in data.layout.sizes}
+    wanted, known, models, drops = {tuple(range(len(features)))}, {}, [], []
+    with data.blocks.cached():
+        while wanted:
+            rules = ForestRules(tuple(TreeRule(max_depth, criterion, columns=columns) for columns in sorted(wanted)))
+            models.append((len(known), ForestModel.grow(rules, binning, data)))
+            gains = _gains(models[-1][1])
+            for tree, rule in enumerate(rules.trees):
+                known[rule.columns] = len(known), {trial: gain[tree] for trial, gain in gains.items()}
+            wanted = {guess for trial in remaining for guess in _eliminate(trial, remaining[trial], known, drops)} - set(known)
+
+    def score(numbered: tuple[int, ForestModel]) -> DataFrame:
+        first, model = numbered
+        cuts = [Cut((tree,), max_depth) for tree in range(len(model.rules.trees))]
+        return model.score_cuts(cuts, trials.folds.test).withColumn("candidate", F.expr(f"candidate + {first}"))
+
+    return _ranking(union_all(in_parallel(trials.rows.sparkSession, score, models)), features, drops)
+
+
+def _eliminate(trial: int, columns: list[int], known: dict, drops: list[_Drop]) -> Iterator[Columns]:
+    """Drop from `columns` as far as the `known` trees allow, then yield the sets that are likely to come next."""
+    gain = None
+    while columns:
+        supersets = [known[grown] for grown in sorted(known, key=len) if set(columns) <= set(grown)]
+        same = [found for found in supersets if set(np.flatnonzero(found[1][trial])) <= set(columns)]
+        if not same:
+            gain = supersets[0][1][trial]
+            break
+        drops.append(_drop_weakest(trial, same[0][0], columns, same[0][1][trial]))
+    by_merit = sorted(columns, key=lambda column: gain[column])
+    yield from (tuple(sorted(by_merit[dropped:])) for dropped in range(len(by_merit)))
 
 
 def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataFrame:
@@ -65,69 +84,55 @@ def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataF
     A stump's best split on one feature does not depend on the other features. One pass over the data finds all
     of these, and each forest of the elimination picks among them by fresh feature subsets.
     """
-    data = DenseInput.for_training(trials.train, features)
-    growth = Growth([TreeRule(1)] * trees, randomised=True)
-    roots, members = growth.plant(data)
-    splits = checkpoint(growth.best_splits(data, members, every_column=True))
-    gains = {trial: np.zeros((trees, len(features))) for trial in trial_sizes(roots)}
-    for trial, tree, column, gain in splits.select("trial", "tree", "column", "gain").collect():
-        gains[trial][tree, column] = gain
-
-    drops, picks = [], []
-    for trial, gain in gains.items():
-        columns, random = list(range(len(features))), np.random.RandomState(growth.seed)
-        for forest in range(len(features)):
-            uses = np.zeros(len(features))
-            for tree in range(trees):
-                subset = np.sort(random.choice(columns, round(math.sqrt(len(columns))), replace=False))
-                column = int(subset[gain[tree, subset].argmax()])
-                uses[column] += gain[tree, column] > 0
-                picks.append((trial, tree, column, forest * trees + tree))
-            drops.append(_drop_weakest(trial, forest, columns, uses))
-
-    picked = F.broadcast(local_table(roots.sparkSession, picks, "trial int, tree int, column int, stump int"))
-
-    def renumbered(table: DataFrame, key: list[str]) -> DataFrame:
-        return table.join(picked, key).withColumn("tree", F.col("stump")).select(table.columns)
-
-    stumps = renumbered(splits, ["trial", "tree", "column"])
-    model = ForestModel(tuple(features), renumbered(roots, ["trial", "tree"]), (F.broadcast(stumps),))
-    cuts = [Cut(range(forest * trees, (forest + 1) * trees), 1) for forest in range(len(features))]
-    return _ranking(trials, model, cuts, drops)
-
-
-def _union(tables: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
-
-
-def _drop_weakest(trial: int, model: int, columns: list[int], merits: np.ndarray) -> _Drop:
+    width = len(features)
+    rules = ForestRules(tuple(TreeRule(1, sample=tree, columns=(column,)) for tree in range(trees) for column in range(width)))
+    model = ForestModel.grow(rules, *QuantileBins.learn(trials.train, features))
+    drops, cuts = [], []
+    for trial, gains in _gains(model).items():
+        gain = gains.sum(axis=1).reshape(trees, width)
+        columns, random = list(range(width)), np.random.RandomState(rules.seed)
+        while columns:
+            subsets = [np.sort(random.choice(columns, round(math.sqrt(len(columns))), replace=False)) for _ in range(trees)]
+            picks = [int(subset[gain[tree, subset].argmax()]) for tree, subset in enumerate(subsets)]
+            uses = np.bincount(picks, gain[np.arange(trees), picks] > 0, width)
+            drops.append(_drop_weakest(trial, len(cuts), columns, uses))
+            cuts.append(Cut(tuple(tree * width + column for tree, column in enumerate(picks)), 1))
+    return _ranking(model.score_cuts(cuts, trials.folds.test), features, drops)
+
+
+def _gains(model: ForestModel) -> dict[int, np.ndarray]:
+    """Per trial, the impurity reduction by tree and column of a forest without subtrees."""
+    gains = {trial: np.zeros((len(model.rules.trees), model.binning.width)) for trial in model.trials}
+    for wave in model.waves:
+        for (trial, _), nodes in Blocks(wave.tops, 1).collect():
+            np.add.at(gains[trial], (tree_of(nodes["id"]), nodes["column"]), nodes["gain"])
+    return gains
+
+
+def _drop_weakest(trial: int, candidate: int, columns: list[int], merits: np.ndarray) -> _Drop:
     """Take the column with the least merit, the earliest on ties, out of `columns`."""
     shares = merits / merits.sum() if merits.any() else merits
     weakest = min(columns, key=lambda column: shares[column])
     columns.remove(weakest)
-    return _Drop(trial, model, len(columns) + 1, weakest, float(shares[weakest]))
+    return _Drop(trial, candidate, len(columns) + 1, weakest, float(shares[weakest]))
 
 
-def _ranking(trials: Trials, model: ForestModel, cuts: Sequence[Cut], drops: Sequence[_Drop]) -> DataFrame:
+def _ranking(scored: DataFrame, features: Sequence[str], drops: Sequence[_Drop]) -> DataFrame:
     """Per feature: the `feature_count` and `importance` it was dropped at, and the folds' `mean_f1` at that count.
 
     The count with the best F1, the smallest on ties, decides which features are `selected`. Those have `rank` 1,
     and the others count up from 2 in reverse order of elimination.
     """
-    steps = local_table(
-        trials.rows.sparkSession,
-        [(drop.trial, drop.model, model.features[drop.column], drop.feature_count, drop.importance) for drop in drops],
-        "trial int, candidate int, feature string, feature_count int, importance double",
-    )
-    counts = confusion_counts(model.score_cuts(cuts, trials.folds.test), "trial", "candidate")
-    scores = fold_summary(counts.join(steps, ["trial", "candidate"]), "feature_count")
-    ranked = checkpoint(steps.where(f"trial = {MAIN}").join(scores, "feature_count", "left"))
-    kept = ranked.selectExpr("min_by(feature_count, struct(-round(mean_f1, 12), feature_count))").scalar()
-    return ranked.withColumn("kept", kept).selectExpr(
-        "feature",
-        "feature_count",
-        "importance",
-        "mean_f1",
-        "feature_count <= kept AS selected",
-        "greatest(feature_count - kept + 1, 1) AS rank",
-    )
+    spark = scored.sparkSession
+    used = [(drop.trial, drop.candidate, drop.feature_count) for drop in drops]
+    steps = F.broadcast(local_table(spark, used, "trial int, candidate int, feature_count int"))
+    counts = confusion_counts(scored.join(steps, ["trial", "candidate"]), "trial", "feature_count")
+    scores = dict(fold_summary(counts, "feature_count").select("feature_count", "mean_f1").collect())
+    kept = min(scores, key=lambda count: (-round(scores[count], 12), count), default=1)
+    rows = [
+        (features[drop.column], count, drop.importance, scores.get(count), count <= kept, max(count - kept + 1, 1))
+        for drop in drops
+        if drop.trial == MAIN and (count := drop.feature_count)
+    ]
+    schema = "feature string, feature_count int, importance double, mean_f1 double, selected boolean, rank int"
+    return local_table(spark, rows, schema)

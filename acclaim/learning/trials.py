@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.operators.splitting import with_fit_folds, with_folds
-from acclaim.runtime import checkpoint_spread
+from acclaim.runtime import checkpoint
 
 # The trial that trains on all fit examples and tests on the hold-out. Folds are trials 0, 1, 2 and so on.
 MAIN = -1
@@ -47,7 +47,7 @@ class Trials:
     def _expand(cls, folded: DataFrame, folds: int) -> "Trials":
         trials = F.expr(f"explode(sequence({MAIN}, if(fold IS NULL, {MAIN}, {folds - 1})))")
         training = F.expr(f"if(trial = {MAIN}, subset = 'fit', trial != fold)")
-        return cls(checkpoint_spread(folded, "asin").withColumn("trial", trials).withColumn("training", training))
+        return cls(checkpoint(folded).withColumn("trial", trials).withColumn("training", training))
 
     @property
     def train(self) -> DataFrame:

@@ -1,14 +1,14 @@
 """Text cleaning as joins of a word table with a stop list and a noun dictionary."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from acclaim.functions.text import letter_words
-from acclaim.runtime import broadcast_if_small
+from acclaim.runtime import broadcast_if_small, checkpoint, side_by_side, union_all
 
 # Regular English plurals: the plural ending and what replaces it in the base form.
 PLURAL_ENDINGS = (
@@ -27,13 +27,47 @@ PLURAL_ENDINGS = (
 REVIEW_TEXT = {"review": "review_text"}
 BOTH_TEXTS = {"review": "review_text", "summary": "summary"}
 
+# A word list up to this long is applied inside an expression, before texts become rows. Longer ones are joined.
+INLINE_WORDS = 5_000
+
+
+def inline_rows(word_list: DataFrame) -> tuple[list[Row], bool]:
+    """As many rows with a letter-only `word` as fit inside an expression, and whether those are all."""
+    found = word_list.where(r"word RLIKE r'\A\p{L}+\z'").take(INLINE_WORDS + 1)
+    return found[:INLINE_WORDS], len(found) <= INLINE_WORDS
+
+
+def is_among(rows: Iterable[Row]) -> str:
+    """The SQL condition that `word` is one of the words from `inline_rows`."""
+    listed = ", ".join(sorted({f"'{row.word}'" for row in rows}))
+    return f"(word IN ({listed}))" if listed else "false"
+
+
+def text_rows(rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
+    """Repeat each row for each of its texts, adding the text's name as `text` and its value as `content`."""
+    named = ", ".join(f"struct('{name}' AS text, `{column}` AS content)" for name, column in texts.items())
+    return rows.selectExpr("*", f"inline(array({named}))")
+
+
+def to_words(rows: DataFrame, column: str, dropped: str) -> DataFrame:
+    """Replace a text by the array of its letter-only words, without each `word` that meets the condition `dropped`."""
+    words = rows.withColumn(column, letter_words(column))
+    return words.withColumn(column, F.expr(f"filter(`{column}`, word -> NOT {dropped})"))
+
 
 def drop_stop_words(rows: DataFrame, text: str, stop_words: DataFrame, key: str = "review_id") -> DataFrame:
     """(key, position, word) for the letter-only words of a text that are no stop words, numbered from 0."""
-    words = rows.select(key, F.posexplode(letter_words(text)).alias("place", "word"))
-    kept = words.join(broadcast_if_small(stop_words), "word", "left_anti")
-    position = F.row_number().over(Window.partitionBy(key).orderBy("place")) - 1
-    return kept.select(key, position.alias("position"), "word")
+    listed, complete = inline_rows(stop_words)
+    # An inner explode would make Spark split every text a second time, only to see whether it has words.
+    words = (
+        to_words(rows, text, is_among(listed))
+        .selectExpr(f"`{key}`", f"posexplode_outer(`{text}`) AS (position, word)")
+        .where("word IS NOT NULL")
+    )
+    if complete:
+        return words
+    position = F.row_number().over(Window.partitionBy(key).orderBy("position")) - 1
+    return words.join(broadcast_if_small(stop_words), "word", "left_anti").select(key, position.alias("position"), "word")
 
 
 @dataclass(frozen=True)
@@ -49,11 +83,10 @@ class TextCleaner:
 
     def keeping_stop_words(self) -> "TextCleaner":
         """The same cleaner with an empty stop list."""
-        return replace(self, stop_words=self.stop_words.where(F.lit(False)))
+        return replace(self, stop_words=self.stop_words.where("false"))
 
-    @cached_property
-    def dictionary(self) -> DataFrame:
-        """(word, lemma, stop) for every word that cleaning drops or changes.
+    def dictionary(self, *more_words: DataFrame) -> DataFrame:
+        """(word, lemma, stop) for every word that the lists name or imply, and for those in `more_words`.
 
         The plural rules are run backwards from the nouns, so the table's size is independent of the corpus.
         A word's lemma is its shortest listed candidate; on ties the word itself, then the first in order.
@@ -62,56 +95,86 @@ class TextCleaner:
             f"if(endswith(lemma, '{base}'), left(lemma, length(lemma) - {len(base)}) || '{ending}', NULL)"
             for ending, base in PLURAL_ENDINGS
         )
-        irregular = self.irregular_plurals.selectExpr("form AS word", "lemma")
-        regular = self.nouns.selectExpr(f"explode(array({plurals})) AS word", "lemma").where("word IS NOT NULL")
-        candidates = (
-            self.nouns.selectExpr("lemma AS word", "lemma")
-            .unionByName(regular.join(irregular, "word", "left_anti"))
-            .unionByName(irregular.join(self.nouns, "lemma", "left_semi"))
-            .unionByName(self.stop_words.select("word"), allowMissingColumns=True)
-        )
-        shortest = F.expr("min_by(lemma, struct(length(lemma), lemma != word, lemma)) FILTER (WHERE lemma IS NOT NULL)")
-        return broadcast_if_small(
-            candidates.groupBy("word")
-            .agg(F.coalesce(shortest, "word").alias("lemma"), F.expr("any(lemma IS NULL) AS stop"))
-            .where("stop OR lemma != word")
-        )
-
-    def lemmatise(self, words: DataFrame) -> DataFrame:
-        """Add the `lemma` of each `word`; it is null for stop words."""
-        lemma = F.expr("if(stop, NULL, coalesce(lemma, word))")
-        return words.join(self.dictionary, "word", "left").withColumn("lemma", lemma).drop("stop")
+        nouns = self.nouns.selectExpr("lemma", "lemma AS listed")
+        mentions = [
+            nouns.selectExpr(f"explode(array(lemma, {plurals})) AS word", "listed", "'rule' AS origin"),
+            self.irregular_plurals.join(nouns, "lemma", "left").selectExpr("form AS word", "listed", "'list' AS origin"),
+            self.stop_words.selectExpr("word", "string(NULL) AS listed", "'stop' AS origin"),
+            *[words.selectExpr("word", "string(NULL) AS listed", "'more' AS origin") for words in more_words],
+        ]
+        best = "min_by(listed, struct(listed IS NULL, length(listed), listed != word, listed))"
+        lemma = f"if(any(origin = 'list'), {best} FILTER (WHERE origin = 'list' OR listed = word), {best})"
+        by_word = union_all(mentions).where("word IS NOT NULL").repartition("word").groupBy("word")
+        return by_word.agg(F.expr(f"coalesce({lemma}, word) AS lemma"), F.expr("any(origin = 'stop') AS stop"))
 
     def lemmas(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
-        """One row per letter-only word of the texts: the other columns, `text`, `position`, `word` and `lemma`.
-
-        `text` is the text's key in `texts`. A text without words gives a row at position 0 with a null word,
-        so no input row is lost.
-        """
-        named = ", ".join(f"struct('{name}' AS text, `{column}` AS content)" for name, column in texts.items())
-        others = rows.drop(*texts.values()).columns
-        words = rows.select(*others, F.expr(f"inline(array({named}))")).select(
-            *others, "text", F.posexplode_outer(letter_words("content")).alias("position", "word")
+        """One row per word that cleaning keeps: the other columns, the name of its `text`, `word` and `lemma`."""
+        changes, stop = self._lookups
+        words = to_words(text_rows(rows, texts).drop(*texts.values()), "content", stop)
+        return (
+            words.selectExpr("* EXCEPT (content)", "explode_outer(content) AS word")
+            .join(changes, "word", "left")
+            .where("word IS NOT NULL AND stop IS NOT TRUE")
+            .selectExpr("* EXCEPT (lemma, stop)", "coalesce(lemma, word) AS lemma")
         )
-        return self.lemmatise(words.fillna({"position": 0}))
+
+    def count_words(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
+        """`clean` without the cleaned texts. Lemmas change no count, so a short stop list is all it takes."""
+        listed, complete = inline_rows(self.stop_words)
+        if not complete:
+            return self.clean(rows, texts, key).drop(*[f"{name}_clean" for name in texts])
+        for name, column in texts.items():
+            rows = to_words(rows, column, is_among(listed)).withColumn(f"{name}_words", F.size(column)).drop(column)
+        return rows
 
     def clean(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
         """Replace each text by NAME_clean, its lemmas joined by spaces, and NAME_words, their number.
 
-        `key` must be unique. The other columns ride along on one word of their row instead of being joined back.
+        `key` must be unique. Only the few words that the dictionary changes are gathered again by key. The others
+        ride along, with the rest of their row, on its first word, and the changes are then patched in.
         """
-        others = rows.drop(*texts.values()).columns
-        carried = F.when(F.col("position") == 0, F.struct(*others))
-        words = (
-            self.lemmas(rows, texts)
-            .where("lemma IS NOT NULL OR position = 0")
-            .select(key, "text", "position", "lemma", carried.alias("carried"))
+        changes, stop = self._lookups
+        others = [f"`{name}`" for name in rows.drop(*texts.values()).columns]
+        for column in texts.values():
+            rows = to_words(rows, column, stop)
+        sizes = ", ".join(f"size(`{column}`)" for column in texts.values())
+        words = " || ".join(f"`{column}`" for column in texts.values())
+        whole_row = f"struct({', '.join(others)}, _sizes, array_join(_words, ' ') AS _text)"
+        gathered = (
+            rows.selectExpr(*others, f"array({sizes}) AS _sizes", f"{words} AS _words")
+            .selectExpr("*", "posexplode_outer(_words) AS (_position, _word)")
+            .selectExpr(f"`{key}`", "_position", "_word AS word", f"if(_position > 0, NULL, {whole_row}) AS _row")
+            .join(changes, "word", "left")
+            .where("stop IS NOT NULL OR _row IS NOT NULL")
+            .groupBy(key)
+            .agg(
+                F.expr("first(_row) IGNORE NULLS AS _row"),
+                F.expr(
+                    """sort_array(collect_list(struct(_position, if(stop, NULL, lemma) AS lemma))
+                                  FILTER (WHERE stop IS NOT NULL)) AS _changes"""
+                ),
+            )
+        )
+        start = "coalesce(get(_changes, {})._position + 1, 0)".format
+        patched = f"""flatten(transform(_changes, (change, i) ->
+                          slice(_words, {start("i - 1")} + 1, change._position - {start("i - 1")}) || array(change.lemma)
+                      )) || slice(_words, {start("size(_changes) - 1")} + 1, size(_words))"""
+        results, offset = [], "1"
+        for index, name in enumerate(texts):
+            own = f"slice(_words, {offset}, _sizes[{index}])"
+            results += [f"array_join({own}, ' ') AS {name}_clean", f"size(array_compact({own})) AS {name}_words"]
+            offset += f" + _sizes[{index}]"
+        return (
+            gathered.selectExpr("_row.*", "split(_row._text, ' ') AS _words", "_changes")
+            .selectExpr(*others, "_sizes", f"{patched} AS _words")
+            .selectExpr(*others, *results)
+        )
+
+    @cached_property
+    def _lookups(self) -> list:
+        """The dictionary of the words that cleaning drops or changes, and a condition that spares it the stop words."""
+        return side_by_side(
+            self.nouns.sparkSession,
+            lambda: broadcast_if_small(checkpoint(self.dictionary().where("stop OR lemma != word"))),
+            lambda: is_among(inline_rows(self.stop_words)[0]),
         )
-        results = {}
-        for name in texts:
-            lemma = f"if(text = '{name}', lemma, NULL)"
-            results[f"{name}_clean"] = f"coalesce(listagg({lemma}, ' ') WITHIN GROUP (ORDER BY position), '')"
-            results[f"{name}_words"] = f"int(count({lemma}))"
-        aggregates = [F.expr(f"{result} AS {name}") for name, result in results.items()]
-        cleaned = words.groupBy(key).agg(F.first("carried", ignorenulls=True).alias("carried"), *aggregates)
-        return cleaned.select("carried.*", *results)

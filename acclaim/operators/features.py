@@ -59,6 +59,16 @@ ENSEMBLE_FEATURES = (
     "review_count",
     "review_span_scaled",
 )
+ACTIVITY_FEATURES = (
+    "review_rows",
+    "review_count",
+    "unique_reviewers",
+    "verified_count",
+    "verified_share",
+    "mean_votes",
+    "max_votes",
+    "image_share",
+)
 
 # Timing features and the names of their scaled versions.
 TIMING = {"first_review_time": "first_review_scaled", "review_span": "review_span_scaled"}
@@ -93,30 +103,28 @@ DEFINITIONS = {
 }
 
 
-def derive(totals: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The product key and the named features, computed from per-product totals."""
-    return totals.selectExpr(*PRODUCT_KEY, *[f"{DEFINITIONS.get(name, name)} AS {name}" for name in features])
-
+def derive(totals: DataFrame, features: Sequence[str], ranges: DataFrame | None = None) -> DataFrame:
+    """The product key and the named features, computed from per-product totals.
 
-def timing_ranges(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The lowest and highest first review time and review span."""
-    return value_ranges(derive(totals, list(TIMING)), list(TIMING), by)
+    Timing features are scaled to 0-10 by each split's own range, or by the one row of `ranges` from `timing_ranges`.
+    """
+    if not set(features) & set(TIMING.values()):
+        return totals.selectExpr(*PRODUCT_KEY, *[f"{DEFINITIONS.get(name, name)} AS {name}" for name in features])
+    unscaled, by = derive(totals, [name for name in dict.fromkeys([*features, *TIMING]) if name not in TIMING.values()]), []
+    if ranges is None:
+        unscaled, by = checkpoint(unscaled), ["split"]
+        ranges = value_ranges(unscaled, list(TIMING), by)
+    return apply_ranges(unscaled, ranges, TIMING, by).selectExpr(*PRODUCT_KEY, *features)
 
 
-def scale_timing(totals: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
-    """Add the timing features scaled to 0-10: by each split's own range, or by the one row of `ranges`."""
-    by = ["split"] if ranges is None else []
-    if ranges is None:
-        totals = checkpoint(totals)
-        ranges = timing_ranges(totals, by)
-    return apply_ranges(totals.withColumn("review_span", F.expr(DEFINITIONS["review_span"])), ranges, TIMING, by)
+def timing_ranges(totals: DataFrame) -> DataFrame:
+    """One row with the lowest and highest first review time and review span."""
+    return value_ranges(derive(totals, list(TIMING)), list(TIMING))
 
 
 def feature_table(totals: DataFrame, products: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per product that has reviews, with its label and features. Null features stay null."""
-    if set(features) & set(TIMING.values()):
-        totals = scale_timing(totals)
-    return derive(totals, features).join(products, PRODUCT_KEY).select(*PRODUCT_COLUMNS, *features)
+    return derive(totals, features).join(products, PRODUCT_KEY).selectExpr(*PRODUCT_COLUMNS, *features)
 
 
 def attach(table: DataFrame, additions: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Consecutive row numbers for groups of any size. A plain window would sort each group in a single task."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acclaim.runtime import checkpoint
+from acclaim.runtime import checkpoint, local_table
 
 
 def number_by_bucket(rows: DataFrame, name: str, by: Sequence[str], bucket: Column, order: Sequence[str]) -> DataFrame:
@@ -23,9 +24,18 @@ def number_by_bucket(rows: DataFrame, name: str, by: Sequence[str], bucket: Colu
 
 
 def number_rows(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """`number_by_bucket` for an order of unknown distribution: range partitioning finds even stretches.
+    """`number_by_bucket` for a few groups and an order of unknown distribution: a global sort finds even stretches.
 
-    Its bounds come from a random sample, so the stretches are checkpointed before anything relies on them.
+    Its bounds come from a random sample, so the stretches are checkpointed before anything relies on them. Their
+    offsets take one row per partition and group.
     """
-    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    return number_by_bucket(ranged, name, by, F.col("_range"), order).drop("_range")
+    keys = [*by, "_stretch"]
+    ordered = rows.orderBy(*by, *order)
+    placed = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _stretch", "monotonically_increasing_id() AS _id"))
+    stretches = placed.groupBy(keys).agg(F.expr("min(_id) AS _shift"), F.expr("count(*) AS _size"))
+    shifts, numbered = [], Counter()
+    for *group, stretch, first_id, size in sorted(stretches.collect(), key=lambda row: row["_stretch"]):
+        shifts.append((*group, stretch, numbered[tuple(group)] - first_id))
+        numbered[tuple(group)] += size
+    table = local_table(rows.sparkSession, shifts, stretches.drop("_size").schema.toDDL())
+    return placed.join(F.broadcast(table), keys).select(*rows.columns, F.expr(f"_id + _shift AS `{name}`"))

@@ -6,25 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.functions.numbers import rescale
-from acclaim.runtime import broadcast_if_small
+from acclaim.runtime import local_table
+
+# The ranges of up to this many groups are broadcast; more are joined by a shuffle.
+BROADCAST_GROUPS = 10_000
 
 
 def value_ranges(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """COLUMN_low and COLUMN_high for each column: one row per group, or a single row without `by`."""
     bounds = [
-        F.expr(f"double({extreme}(`{column}`)) AS `{column}_{bound}`")
+        f"double({extreme}(`{column}`)) AS `{column}_{bound}`"
         for column in columns
         for extreme, bound in (("min", "low"), ("max", "high"))
     ]
-    return rows.groupBy(*by).agg(*bounds)
+    return rows.groupBy(*by).agg(*map(F.expr, bounds)) if by else rows.selectExpr(*bounds)
 
 
 def apply_ranges(rows: DataFrame, ranges: DataFrame, columns: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Scale to 0-10. `columns` maps each input column to the column that receives its scaled value."""
-    if by:
-        bounded = rows.join(broadcast_if_small(ranges), list(by), "left")
+    found = ranges.take(BROADCAST_GROUPS + 1)
+    if not by:
+        bounds = [f"try_cast('{bound}' AS double) AS `{name}`" for name, bound in found[0].asDict().items()]
+        bounded = rows.selectExpr("*", *bounds)
+    elif len(found) <= BROADCAST_GROUPS:
+        bounded = rows.join(F.broadcast(local_table(rows.sparkSession, found, ranges.schema.toDDL())), list(by), "left")
     else:
-        bounds = ranges.first().asDict()
-        bounded = rows.withColumns({name: F.lit(bound).cast("double") for name, bound in bounds.items()})
+        bounded = rows.join(ranges, list(by), "left")
     scaled = {output: rescale(column, f"{column}_low", f"{column}_high") for column, output in columns.items()}
     return bounded.withColumns(scaled).drop(*ranges.drop(*by).columns)

@@ -4,28 +4,30 @@ Each word is paired with the three before it while its text is still one array,
 a few sums per review are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.functions.text import letter_words
-from acclaim.operators.cleaning import TextCleaner
-from acclaim.runtime import broadcast_if_small, in_parallel
+from acclaim.operators.cleaning import BOTH_TEXTS, TextCleaner, inline_rows, is_among, text_rows, to_words
+from acclaim.runtime import broadcast_if_small, checkpoint, side_by_side
 
 # The method's constants: a booster's effect and its decay over 1, 2 and 3 words, the factor of a negation,
-# and the normaliser of the compound score.
+# the word that negates only its direct successor, and the normaliser of the compound score.
 BOOST = 0.293
 BOOST_DECAY = (1.0, 0.95, 0.9)
 NEGATION = -0.74
+NEAR_NEGATOR = "least"
 NORMALISER = 15
 
 # Each score is rounded to a whole number of these steps per unit.
 SCORE_STEPS = {"compound": 10_000, "pos": 1_000, "neg": 1_000}
+SCORES = (*SCORE_STEPS, "flag")
+SCORE_COLUMNS = tuple(f"{text}_{score}" for text in BOTH_TEXTS for score in SCORES)
 
-INLINE_WORDS = 5_000
+_HAS_TONE = "valence IS NOT NULL OR shift != 0 OR reach > 0"
 
 
 @dataclass(frozen=True)
@@ -33,6 +35,7 @@ class SentimentScorer:
     """Scores texts as NAME_compound in [-1, 1], the shares NAME_pos and NAME_neg, and NAME_flag, 1 if positive.
 
     `lexicon` is a table (word, valence); `modifiers` is a table (word, kind) of boosters, dampeners and negators.
+    Neither may list a word twice.
     """
 
     cleaner: TextCleaner
@@ -41,121 +44,107 @@ class SentimentScorer:
 
     def clean_and_score(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
         """Replace each text by NAME_clean, NAME_words and the scores of the cleaned text. `key` must be unique."""
-        cleaned = self.cleaner.clean(rows, texts, key)
-        words = {name: F.expr(f"filter(split({name}_clean, ' '), word -> length(word) > 1)") for name in texts}
-        return _score(cleaned, words, self._tones_by_lemma)
+        cleaned, tones = side_by_side(
+            rows.sparkSession, lambda: self.cleaner.clean(rows, texts, key), lambda: self._tones_by_lemma
+        )
+        words = text_rows(cleaned.drop(*[f"{name}_words" for name in texts]), {name: f"{name}_clean" for name in texts})
+        words = words.withColumn("content", F.expr("if(content = '', array(), split(content, ' '))"))
+        return _score(words, texts, "length(word) > 1", tones)
 
     def score(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
         """`clean_and_score` without the cleaned texts, and much cheaper, as no text is rebuilt or shuffled.
 
         Words are looked up as written, in a lexicon extended to plurals. That takes the stop list inside an
-        expression; a list longer than `INLINE_WORDS` goes through the cleaned text instead.
+        expression; a list too long for that goes through the cleaned text instead.
         """
-        exceptions, tones = self._written_forms
-        if len(exceptions) > INLINE_WORDS:
+        (special, complete), tones = self._written_forms
+        if not complete:
             return self.clean_and_score(rows, texts, key).drop(*[f"{name}_clean" for name in texts])
-        stop = _is_among([row.word for row in exceptions if row.stop])
-        crosses = _is_among([row.word for row in exceptions if not row.stop])
-        counted = (
-            rows.withColumns({column: letter_words(column) for column in texts.values()})
-            .withColumns({column: F.expr(f"filter(`{column}`, word -> NOT {stop})") for column in texts.values()})
-            .withColumns({f"{name}_words": F.size(column) for name, column in texts.items()})
-        )
-        words = {
-            name: F.expr(f"filter(`{column}`, word -> (length(word) > 1) != {crosses})")
-            for name, column in texts.items()
-        }
-        return _score(counted, words, tones, drop=list(texts.values()))
+        stop = is_among(row for row in special if row.stop)
+        crosses = is_among(row for row in special if not row.stop)
+        words = to_words(text_rows(rows, texts).drop(*texts.values()), "content", stop)
+        return _score(words, texts, f"(length(word) > 1) != {crosses}", tones)
 
-    def _tones(self) -> DataFrame:
-        """(word, valence, shift, reach): a word's own value, and how it boosts and how far it negates later ones."""
-        entries = self.lexicon.unionByName(self.modifiers, allowMissingColumns=True)
+    def _tone_words(self) -> DataFrame:
+        near_negator = self.lexicon.sparkSession.sql(f"SELECT '{NEAR_NEGATOR}' AS word")
+        return self.lexicon.select("word").union(self.modifiers.select("word")).union(near_negator)
+
+    def _with_tones(self, words: DataFrame) -> DataFrame:
+        """Add each `lemma`'s own `valence`, and how it boosts (`shift`) and how far it negates (`reach`) later words."""
         return (
-            entries.groupBy("word")
-            .agg(F.max("valence").alias("listed"), F.max("kind").alias("kind"))
+            words.join(self.lexicon.selectExpr("word AS lemma", "valence AS listed"), "lemma", "left")
+            .join(self.modifiers.selectExpr("word AS lemma", "kind"), "lemma", "left")
             .selectExpr(
-                "word",
+                *words.columns,
                 "if(kind IN ('booster', 'dampener'), NULL, listed) AS valence",
                 """CASE WHEN listed IS NOT NULL THEN 0 WHEN kind = 'booster' THEN 1
                         WHEN kind = 'dampener' THEN -1 ELSE 0 END AS shift""",
-                """CASE WHEN listed IS NOT NULL THEN 0 WHEN kind = 'negator' THEN 3
-                        WHEN word = 'least' THEN 1 ELSE 0 END AS reach""",
+                f"""CASE WHEN listed IS NOT NULL THEN 0 WHEN kind = 'negator' THEN {len(BOOST_DECAY)}
+                         WHEN lemma = '{NEAR_NEGATOR}' THEN 1 ELSE 0 END AS reach""",
             )
         )
 
     @cached_property
     def _tones_by_lemma(self) -> DataFrame:
-        return broadcast_if_small(self._tones())
+        lemmas = self._tone_words().distinct().selectExpr("word", "word AS lemma")
+        return broadcast_if_small(checkpoint(self._with_tones(lemmas)))
 
     @cached_property
-    def _written_forms(self) -> tuple[list, DataFrame]:
-        """The words that need special treatment, and `_tones` keyed by words as they are written.
+    def _written_forms(self) -> list:
+        """The words that need special treatment, and the tones of words as they are written.
 
         Scoring skips stop words and one-letter lemmas, so special are the stop words and those words that
         lemmatising carries across the one-letter line.
         """
-        dictionary, tones = self.cleaner.dictionary, self._tones()
-        special = dictionary.where(r"(stop OR (length(word) > 1) != (length(lemma) > 1)) AND word RLIKE r'^\p{L}+$'")
-        inflected = dictionary.join(tones.withColumnRenamed("word", "lemma"), "lemma").select(tones.columns)
-        written = tones.join(dictionary, "word", "left_anti").unionByName(inflected)
-        steps = [special.limit(INLINE_WORDS + 1).collect, lambda: broadcast_if_small(written)]
-        return tuple(in_parallel(tones.sparkSession, lambda step: step(), steps))
-
-
-def _is_among(letter_only_words: Sequence[str]) -> str:
-    listed = ", ".join(f"'{word}'" for word in sorted(letter_only_words))
-    return f"(word IN ({listed}))" if listed else "false"
-
+        special = "stop OR (length(word) > 1) != (length(lemma) > 1)"
+        entries = self._with_tones(self.cleaner.dictionary(self._tone_words()))
+        stored = checkpoint(entries.where(f"{special} OR {_HAS_TONE}"))
+        return side_by_side(
+            stored.sparkSession, lambda: inline_rows(stored.where(special)), lambda: broadcast_if_small(stored)
+        )
 
-def _score(rows: DataFrame, words: Mapping[str, Column], tones: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
-    """Score the word arrays `words` of rows that are unique without the columns `drop`."""
-    others = rows.drop(*drop).columns
-    texts = F.array(*[F.struct(F.lit(name).alias("text"), array.alias("words")) for name, array in words.items()])
-    valued = _word_values(rows.select(*others, F.inline(texts)), tones)
 
+def _score(words: DataFrame, names: Collection[str], scored: str, tones: DataFrame) -> DataFrame:
+    """Score the arrays `content` of `text_rows`, looking only at each `word` that meets the condition `scored`."""
+    others = [f"`{name}`" for name in words.drop("text", "content").columns]
+    texts = words.selectExpr(*others, "text", "size(content) AS kept", f"filter(content, word -> {scored}) AS words")
     sums, scores = [], []
-    for name in words:
+    for name in names:
         here = f"text = '{name}'"
         sums += [
+            f"max(if({here}, kept, 0)) AS {name}_words",
             f"sum(if({here}, value, 0)) AS {name}_total",
             f"sum(if({here} AND value > 0, value + 1, 0)) AS {name}_positive",
             f"sum(if({here} AND value < 0, 1 - value, 0)) AS {name}_negative",
             f"max(if({here}, length, 0)) - count_if({here} AND value != 0) AS {name}_neutral",
         ]
-        mass = f"{name}_positive + {name}_negative + {name}_neutral"
+        mass = f"greatest({name}_positive + {name}_negative + {name}_neutral, 1)"
         exact = {
             "compound": f"{name}_total / sqrt({name}_total * {name}_total + {NORMALISER})",
-            "pos": f"coalesce(try_divide({name}_positive, {mass}), 0)",
-            "neg": f"coalesce(try_divide({name}_negative, {mass}), 0)",
+            "pos": f"{name}_positive / {mass}",
+            "neg": f"{name}_negative / {mass}",
         }
         steps = {score: f"bigint(rint({exact[score]} * {unit}))" for score, unit in SCORE_STEPS.items()}
-        scores += [f"{steps[score]} / {unit} AS {name}_{score}" for score, unit in SCORE_STEPS.items()]
+        scores += [f"{name}_words", *[f"{steps[score]} / {unit} AS {name}_{score}" for score, unit in SCORE_STEPS.items()]]
         scores.append(f"int({steps['compound']} > 0) AS {name}_flag")
-    return valued.groupBy(*others).agg(*map(F.expr, sums)).select(*others, *map(F.expr, scores))
+    return _word_values(texts, tones).groupBy(others).agg(*map(F.expr, sums)).selectExpr(*others, *scores)
 
 
 def _word_values(texts: DataFrame, tones: DataFrame) -> DataFrame:
     """One row per lexicon word in `words` with its `value` in context, and at least one row per text."""
     distances = range(1, len(BOOST_DECAY) + 1)
-    earlier = {
-        f"before_{distance}": F.expr(f"slice(array_repeat(string(NULL), {distance}) || words, 1, size(words))")
-        for distance in distances
-    }
-    contexts = F.arrays_zip(F.col("words").alias("word"), *[array.alias(name) for name, array in earlier.items()])
-    others = texts.drop("words").columns
+    earlier = [f"get(words, position - {distance}) AS before_{distance}" for distance in distances]
     hits = (
-        texts.withColumn("length", F.size("words"))
-        .select(*others, "length", F.posexplode_outer(contexts).alias("position", "context"))
-        .select(*others, "length", "position", "context.*")
+        texts.selectExpr("*", "posexplode_outer(words) AS (position, word)")
+        .selectExpr("* EXCEPT (words)", "size(words) AS length", *earlier)
         .join(tones.selectExpr("word", "valence AS value"), "word", "left")
         .where("value IS NOT NULL OR coalesce(position, 0) = 0")
     )
     modifiers = tones.where("shift != 0 OR reach > 0")
     for distance, decay in zip(distances, BOOST_DECAY):
+        before = modifiers.selectExpr(f"word AS before_{distance}", "shift", "reach")
         boosted = f"value + coalesce(shift, 0) * if(value < 0, -1, 1) * {BOOST * decay!r}D"
-        hits = (
-            hits.join(modifiers.selectExpr(f"word AS before_{distance}", "shift", "reach"), f"before_{distance}", "left")
-            .withColumn("value", F.expr(f"({boosted}) * if(reach >= {distance}, {NEGATION}D, 1)"))
-            .drop("shift", "reach")
-        )
-    return hits.fillna({"value": 0.0})
+        negated = f"({boosted}) * if(reach >= {distance}, {NEGATION}D, 1)"
+        hits = hits.join(before, f"before_{distance}", "left")
+        hits = hits.selectExpr("* EXCEPT (value, shift, reach)", f"coalesce({negated}, 0) AS value")
+    return hits

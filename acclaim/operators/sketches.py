@@ -30,4 +30,4 @@ def estimate_document_frequency(occurrences: DataFrame, documents: int) -> DataF
     """Per term of `occurrences` (asin, term): its exact count, an estimate of its documents, and the idf from that."""
     estimate = F.least(distinct_estimate("asin"), F.lit(documents)).alias("document_estimate")
     counted = occurrences.groupBy("term").agg(F.expr("count(*) AS occurrences"), estimate)
-    return counted.withColumn("idf", smoothed_idf(documents, F.col("document_estimate")))
+    return counted.withColumn("idf", smoothed_idf(documents, "document_estimate"))

@@ -28,43 +28,40 @@ def term_counts(reviews: DataFrame, products: DataFrame, cleaner: TextCleaner, t
     return counts.join(products.select(*PRODUCT_KEY), PRODUCT_KEY)
 
 
-def smoothed_idf(documents: Column | int, document_count: Column) -> Column:
+def smoothed_idf(documents: str | int, document_count: str) -> Column:
     """Inverse document frequency, as if one more document held every term. It is 1 for a term found everywhere."""
-    return F.log((1 + documents) / (1 + document_count)) + 1
+    return F.expr(f"ln((1 + {documents}) / (1 + {document_count})) + 1")
 
 
-def learn_vocabulary(counts: DataFrame, documents: DataFrame, by: Sequence[str]) -> DataFrame:
+def learn_vocabulary(counts: DataFrame, documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """(by, text, term, document_count, idf) for every term of the training `documents` (by, asin).
 
     A document without terms still counts towards the number of documents.
     """
     documents = documents.select(*by, "asin")
-    sizes = broadcast_if_small(documents.groupBy(*by).agg(F.expr("count(*) AS documents")))
-    return (
-        counts.select("asin", "text", "term")
-        .join(documents, "asin")
-        .groupBy(*by, "text", "term")
-        .agg(F.expr("count(*) AS document_count"))
-        .join(sizes, list(by))
-        .withColumn("idf", smoothed_idf(F.col("documents"), F.col("document_count")))
-        .drop("documents")
-    )
-
-
-def number_terms(vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
+    used = counts.select("asin", "text", "term").join(documents, "asin")
+    terms = used.groupBy(*by, "text", "term").agg(F.expr("count(*) AS document_count"))
+    if not by:
+        return terms.withColumn("idf", smoothed_idf(documents.count(), "document_count"))
+    sizes = broadcast_if_small(checkpoint(documents.groupBy(*by).agg(F.expr("count(*) AS documents"))))
+    return terms.join(sizes, list(by)).withColumn("idf", smoothed_idf("documents", "document_count")).drop("documents")
+
+
+def number_terms(vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add `term_index`, which counts from 0 through one text's terms after the other, in code point order."""
     return number_rows(vocabulary, "term_index", by, ["text", "term"])
 
 
 def weigh(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the counts of known terms and add their `weight`: count times idf, at unit length per document.
+    """Keep the stored counts of known terms and add their `weight`: count times idf, at unit length per document.
 
     Lengths are aggregated and joined back, as a window would hold a product's whole vocabulary in one task.
     """
     document = [*by, "asin", "text"]
-    raw = checkpoint(counts.join(vocabulary, [*by, "text", "term"]).withColumn("weight", F.expr("term_count * idf")))
-    lengths = raw.groupBy(document).agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    return raw.join(lengths, document).withColumn("weight", F.expr("weight / length")).drop("length")
+    known = counts.join(vocabulary, [*by, "text", "term"])
+    lengths = known.groupBy(document).agg(F.expr("sqrt(sum(pow(term_count * idf, 2))) AS length"))
+    weighted = known.join(broadcast_if_small(checkpoint(lengths)), document)
+    return weighted.selectExpr("* EXCEPT (length)", "term_count * idf / length AS weight")
 
 
 def class_term_profile(weights: DataFrame, labelled: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ ALL_TOTALS: Totals = {**ACTIVITY, **LENGTHS, **SENTIMENT}
 
 def with_votes(reviews: DataFrame) -> DataFrame:
     """Replace the raw `vote` and `image` by the number `votes` and the flag `has_image`."""
-    parsed = {"votes": whole_number(F.col("vote")), "has_image": F.col("image").isNotNull()}
+    parsed = {"votes": whole_number("vote"), "has_image": F.expr("image IS NOT NULL")}
     return reviews.withColumns(parsed).drop("vote", "image")
 
 

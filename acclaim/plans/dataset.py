@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acclaim.operators import features, tfidf
 from acclaim.operators.cleaning import BOTH_TEXTS, REVIEW_TEXT, TextCleaner
@@ -13,12 +14,14 @@ from acclaim.operators.numbering import number_rows
 from acclaim.operators.sentiment import SentimentScorer
 from acclaim.operators.splitting import labelled_products, with_holdout
 from acclaim.operators.totals import of_products, product_totals
-from acclaim.runtime import checkpoint, checkpoint_spread, shared_folder, spread, stage
+from acclaim.runtime import checkpoint, shared_folder, side_by_side, spread
 from acclaim.sources import files
 from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.tables import read_table, table_path
 from acclaim.sources.versions import read_published
 
+TRAIN = "train"
+
 _CLEANING_LISTS = ("stop_words", "noun_lemmas", "noun_exceptions")
 _SENTIMENT_LISTS = ("sentiment_lexicon", "sentiment_modifiers")
 
@@ -58,7 +61,7 @@ class Dataset:
         """Changes when reviews, products or word lists do, and so tells whether a stored result is still valid."""
         names = [*_CLEANING_LISTS, *_SENTIMENT_LISTS, *([] if self.json_category else ["reviews", "products"])]
         paths = [table_path(self.tables, name) for name in names] + [self.json_category]
-        return _digest([files.signature(self.spark, path) for path in paths if path])
+        return _digest([files.signature(self.spark, path) for path in paths if path and files.exists(self.spark, path)])
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -80,54 +83,69 @@ class Dataset:
         """Scores sentiment by this dataset's word lists."""
         return SentimentScorer(self.cleaner, *map(self.table, _SENTIMENT_LISTS))
 
-    def totals(self) -> DataFrame:
-        """All totals of every reviewed key, from one pass over the reviews."""
-        return product_totals(self.scorer.score(of_products(self.reviews), BOTH_TEXTS))
+    def totals(self, splits: Sequence[str] = ()) -> DataFrame:
+        """All totals of every reviewed key, from one pass over the reviews of the named splits or of all."""
+        return product_totals(self.scorer.score(of_products(in_splits(self.reviews, splits)), BOTH_TEXTS))
 
-    def feature_table(self, names: Sequence[str] = features.NUMERIC_FEATURES) -> DataFrame:
-        """The named features of every product that has reviews."""
+    def feature_table(self, names: Sequence[str] = features.NUMERIC_FEATURES, splits: Sequence[str] = ()) -> DataFrame:
+        """The named features of every product that has reviews, in the named splits or in all."""
         if self.stored_features:
-            return read_published(self.spark, self.stored_features).select(*features.PRODUCT_COLUMNS, *names)
-        return features.feature_table(self.totals(), self.products, names)
+            stored = read_published(self.spark, self.stored_features)
+            return in_splits(stored, splits).selectExpr(*features.PRODUCT_COLUMNS, *names)
+        return features.feature_table(self.totals(splits), in_splits(self.products, splits), names)
 
-    def model_inputs(self, names: Sequence[str]) -> DataFrame:
+    def model_inputs(self, names: Sequence[str], splits: Sequence[str] = ()) -> DataFrame:
         """`feature_table` as classifiers take it, for labelled and unlabelled products alike."""
-        return checkpoint_spread(features.model_inputs(self.feature_table(names)), "asin")
+        return checkpoint(features.model_inputs(self.feature_table(names, splits)))
 
     def examples(self, names: Sequence[str]) -> DataFrame:
         """The labelled products with the named features, split into fit and hold-out examples."""
-        return _as_examples(features.model_inputs(self.feature_table(names)))
+        return _as_examples(features.model_inputs(self.feature_table(names, [TRAIN])))
 
     def scaled_examples(self) -> DataFrame:
         """`examples` with all features, scaled to 0-10 by their training range."""
-        table = checkpoint(self.feature_table())
+        table = self.feature_table(splits=[TRAIN])
         return _as_examples(features.scaled_inputs(table, features.training_ranges(table)))
 
     def bare_examples(self) -> DataFrame:
         """`examples` without features, which takes no text processing."""
-        return _as_examples(labelled_products(self.products, self.table("reviews")))
+        return _as_examples(labelled_products(self.products, in_splits(self.table("reviews"), [TRAIN])))
+
+    def text_examples(self) -> list[DataFrame]:
+        """`bare_examples`, and the term counts of their reviews."""
+        return side_by_side(self.spark, self.bare_examples, lambda: self.term_counts([TRAIN]))
+
+    def mixed_examples(self) -> list[DataFrame]:
+        """`scaled_examples`, and the term counts of their reviews and summaries."""
+        return side_by_side(self.spark, self.scaled_examples, lambda: self.term_counts([TRAIN], BOTH_TEXTS))
 
-    def term_counts(self, where: str = "true", texts: Mapping[str, str] = REVIEW_TEXT) -> DataFrame:
-        """How often each term occurs per product, in the splits that meet the condition `where`."""
-        return checkpoint(tfidf.term_counts(self.reviews.where(where), self.products.where(where), self.cleaner, texts))
+    def term_counts(self, splits: Sequence[str] = (), texts: Mapping[str, str] = REVIEW_TEXT) -> DataFrame:
+        """How often each term occurs per product, in the named splits or in all."""
+        reviews, products = in_splits(self.reviews, splits), in_splits(self.products, splits)
+        return checkpoint(tfidf.term_counts(reviews, products, self.cleaner, texts))
 
     @cached_property
     def _json_tables(self) -> dict[str, DataFrame]:
         root, _, category = self.json_category.rstrip("/").rpartition("/")
         records, products = JsonFolders(self.spark, root or ".").load(category)
-        reviews = number_rows(stage(records), "review_id", ["category"], ["file_path", "record_no"])
+        reviews = number_rows(checkpoint(records), "review_id", [], ["file_path", "record_no"])
         return {
-            "reviews": stage(reviews.selectExpr("review_id", "* EXCEPT (review_id, category, file_path, record_no)")),
-            "products": stage(products.select(*features.PRODUCT_COLUMNS)),
+            "reviews": checkpoint(reviews.selectExpr("review_id", "* EXCEPT (review_id, category, file_path, record_no)")),
+            "products": checkpoint(products.select(*features.PRODUCT_COLUMNS)),
         }
 
 
 Source = str | Dataset
 
 
+def in_splits(rows: DataFrame, splits: Sequence[str]) -> DataFrame:
+    """The rows of the named splits; all rows if none is named."""
+    return rows.where(F.col("split").isin(*splits)) if splits else rows
+
+
 def _digest(parts: Sequence[str]) -> str:
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:16]
 
 
 def _as_examples(inputs: DataFrame) -> DataFrame:
-    return checkpoint_spread(with_holdout(inputs.where("label IS NOT NULL").drop("split")), "asin")
+    return checkpoint(with_holdout(inputs.where("label IS NOT NULL").drop("split")))

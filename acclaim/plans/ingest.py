@@ -6,9 +6,9 @@ from acclaim.operators import labels
 from acclaim.operators.coverage import folder_coverage, key_coverage
 from acclaim.operators.totals import PRODUCT_KEY
 from acclaim.plans.dataset import Dataset, Source
-from acclaim.runtime import fresh_folder, spread
+from acclaim.runtime import spread
 from acclaim.sources import json_records
-from acclaim.sources.json_folders import unpack
+from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.versions import publish
 
 
@@ -29,10 +29,10 @@ def source_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     return json_records.audit(_source_files(Dataset.of(spark, source)))
 
 
-def load_split(spark: SparkSession, source: Source) -> DataFrame:
-    """Unpack the raw files into their folders, load them from there, and report how reviews and products match."""
-    tree = unpack(_source_files(Dataset.of(spark, source)), fresh_folder(spark, "raw-files"))
-    return folder_coverage(tree.manifest(), *tree.load())
+def folder_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load the reviews and products of every category and split from a tree of raw files, and tell how they match."""
+    tree = JsonFolders(spark, root)
+    return folder_coverage(tree.folders(), *tree.load())
 
 
 def split_coverage(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,29 +6,19 @@ from pyspark.sql import functions as F
 from acclaim.functions.numbers import whole_number
 from acclaim.operators import features, sketches
 from acclaim.operators.cleaning import BOTH_TEXTS
-from acclaim.operators.features import ENSEMBLE_FEATURES, NUMERIC_FEATURES, TIMING, derive
-from acclaim.operators.totals import ACTIVITY, PRODUCT_KEY, of_products, product_totals, with_votes
+from acclaim.operators.features import ACTIVITY_FEATURES, ENSEMBLE_FEATURES, NUMERIC_FEATURES, TIMING, derive
+from acclaim.operators.totals import ACTIVITY, LENGTHS, PRODUCT_KEY, of_products, product_totals, with_votes
 from acclaim.plans.dataset import Dataset, Source
 from acclaim.runtime import checkpoint
 
-ACTIVITY_FEATURES = (
-    "review_rows",
-    "review_count",
-    "unique_reviewers",
-    "verified_count",
-    "verified_share",
-    "mean_votes",
-    "max_votes",
-    "image_share",
-)
 PREVIEW_ROWS = 4
 
 
 def parse_votes(spark: SparkSession, source: Source) -> DataFrame:
     """Read each review's votes as a number, with and without thousands separators, and flag pictures."""
     reviews = Dataset.of(spark, source).table("reviews")
-    parsed = with_votes(reviews.withColumn("votes_with_commas", whole_number(F.replace("vote", F.lit(",")))))
-    return parsed.select("review_id", "votes", "votes_with_commas", "has_image")
+    parsed = with_votes(reviews.selectExpr("*", "replace(vote, ',') AS without_commas"))
+    return parsed.select("review_id", "votes", whole_number("without_commas").alias("votes_with_commas"), "has_image")
 
 
 def product_activity(spark: SparkSession, source: Source) -> DataFrame:
@@ -43,17 +33,13 @@ def approx_unique_reviewers(spark: SparkSession, source: Source) -> DataFrame:
 
 def product_timing(spark: SparkSession, source: Source) -> DataFrame:
     """Find when each product was first reviewed and for how long, also scaled to 0-10 within its split."""
-    times = _activity(Dataset.of(spark, source)).select(*PRODUCT_KEY, "first_review_time", "last_review_time")
-    return derive(features.scale_timing(times), [*TIMING, *TIMING.values()])
+    return derive(_activity(Dataset.of(spark, source)), [*TIMING, *TIMING.values()])
 
 
 def product_text_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the mean number of words in each product's cleaned reviews and summaries."""
     data = Dataset.of(spark, source)
-    reviews = data.reviews.where("asin IS NOT NULL").select(*PRODUCT_KEY, *BOTH_TEXTS.values())
-    sums = [F.expr(f"count(lemma) FILTER (WHERE text = '{text}') AS {text}_word_sum") for text in BOTH_TEXTS]
-    review_rows = F.expr("count_if(text = 'review' AND position = 0) AS review_rows")
-    totals = data.cleaner.lemmas(reviews, BOTH_TEXTS).groupBy(*PRODUCT_KEY).agg(review_rows, *sums)
+    totals = product_totals(data.cleaner.count_words(of_products(data.reviews), BOTH_TEXTS), {**ACTIVITY, **LENGTHS})
     return derive(totals, ["mean_review_words", "mean_summary_words"])
 
 

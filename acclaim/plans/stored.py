@@ -46,7 +46,7 @@ def extended_features(spark: SparkSession, source: Source, output: str | None =
 
 def extend(table: DataFrame, scored: DataFrame) -> DataFrame:
     """Attach the extra features and joined texts to a feature table. Extending twice is the same as once."""
-    totals = features.scale_timing(product_totals(of_products(scored), {**ACTIVITY, **LENGTHS}))
+    totals = product_totals(of_products(scored), {**ACTIVITY, **LENGTHS})
     widened = features.attach(table, features.derive(totals, features.EXTRA_FEATURES))
     return features.attach(widened, join_parts(document_parts(scored)).drop("review_rows"))
 

@@ -10,15 +10,11 @@ from acclaim.operators import sketches, tfidf
 from acclaim.operators.cleaning import BOTH_TEXTS, REVIEW_TEXT, drop_stop_words
 from acclaim.operators.documents import documents_of
 from acclaim.operators.features import with_label
+from acclaim.operators.sentiment import SCORE_COLUMNS, SCORES
 from acclaim.operators.totals import PRODUCT_KEY
-from acclaim.plans.dataset import Dataset, Source
+from acclaim.plans.dataset import TRAIN, Dataset, Source, in_splits
 from acclaim.runtime import broadcast_if_small, checkpoint
 
-TRAIN = "split = 'train'"
-
-SCORES = ("compound", "pos", "neg", "flag")
-SCORE_COLUMNS = tuple(f"{text}_{score}" for text in BOTH_TEXTS for score in SCORES)
-
 
 def review_tokens(spark: SparkSession, source: Source) -> DataFrame:
     """Split every review into lower-case word and punctuation tokens."""
@@ -35,7 +31,7 @@ def content_words(spark: SparkSession, source: Source) -> DataFrame:
 def word_lemmas(spark: SparkSession, source: Source) -> DataFrame:
     """Show the noun base form and the frequency of every content word in reviews and summaries."""
     data = Dataset.of(spark, source)
-    words = data.cleaner.lemmas(data.reviews.select(*BOTH_TEXTS.values()), BOTH_TEXTS).where("lemma IS NOT NULL")
+    words = data.cleaner.lemmas(data.reviews.select(*BOTH_TEXTS.values()), BOTH_TEXTS)
     return words.groupBy("word", "lemma").agg(F.expr("count(*) AS occurrences"))
 
 
@@ -74,8 +70,8 @@ def product_documents(spark: SparkSession, source: Source) -> DataFrame:
 def tfidf_vocabulary(spark: SparkSession, source: Source) -> DataFrame:
     """Learn every term of the training products' reviews, with its document count and idf."""
     data = Dataset.of(spark, source)
-    vocabulary = checkpoint(_training_vocabulary(data, data.term_counts(TRAIN)))
-    return tfidf.number_terms(vocabulary, ["split"]).select("term", "term_index", "document_count", "idf")
+    vocabulary = _training_vocabulary(data, data.term_counts([TRAIN]))
+    return tfidf.number_terms(vocabulary).select("term", "term_index", "document_count", "idf")
 
 
 def tfidf_weights(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,21 +83,23 @@ def tfidf_weights(spark: SparkSession, source: Source) -> DataFrame:
 def class_term_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Show which terms set the classes apart, by document count and mean weight per class."""
     data = Dataset.of(spark, source)
-    return tfidf.class_term_profile(_weights(data, data.term_counts(TRAIN)), with_label(data.products.where(TRAIN)))
+    weights = _weights(data, data.term_counts([TRAIN]))
+    return tfidf.class_term_profile(weights, with_label(in_splits(data.products, [TRAIN])))
 
 
 def approx_document_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate every training term's document count and idf without shuffling each pair of term and product."""
     data = Dataset.of(spark, source)
-    products = data.products.where(TRAIN)
-    reviews = data.reviews.where(TRAIN).join(products, PRODUCT_KEY, "left_semi")
+    products = in_splits(data.products, [TRAIN])
+    reviews = in_splits(data.reviews, [TRAIN]).join(products, PRODUCT_KEY, "left_semi")
     occurrences = tfidf.term_occurrences(reviews, data.cleaner, REVIEW_TEXT)
     return sketches.estimate_document_frequency(occurrences, products.count())
 
 
 def _training_vocabulary(data: Dataset, counts: DataFrame) -> DataFrame:
-    return tfidf.learn_vocabulary(counts, data.products.where(TRAIN), by=["split"])
+    return tfidf.learn_vocabulary(counts, in_splits(data.products, [TRAIN]))
 
 
 def _weights(data: Dataset, counts: DataFrame) -> DataFrame:
-    return tfidf.weigh(counts, broadcast_if_small(_training_vocabulary(data, counts).select("text", "term", "idf")))
+    vocabulary = checkpoint(_training_vocabulary(data, counts).select("text", "term", "idf"))
+    return tfidf.weigh(counts, broadcast_if_small(vocabulary))

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 1_000_000
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 12
 
 _SETUP_LOCK = threading.Lock()
 
@@ -46,17 +47,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table: smaller on disk, and joins are planned from its real size."""
-    spark = rows.sparkSession
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else fresh_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while an iterative algorithm passes over them."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -67,20 +63,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def spread(stored: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a small stored table. A table with enough partitions is left as it is."""
     cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
-
-
-def checkpoint_spread(rows: DataFrame, key: str) -> DataFrame:
-    """Checkpoint rows that will be passed over many times, with at least one partition per core."""
-    stored = checkpoint(rows)
-    widened = spread(stored, key)
-    return stored if widened is stored else checkpoint(widened)
+    return stored if stored.select(key).rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Prepare narrow rows for a join: broadcast up to `BROADCAST_ROWS` of them, shuffle-join beyond that."""
-    stored = checkpoint(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
+def broadcast_if_small(stored: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Prepare a narrow stored table for a join: broadcast up to `BROADCAST_ROWS` rows, shuffle-join beyond that."""
+    size = stored.count() if row_count is None else row_count
+    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored.hint("merge")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -90,8 +79,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all the tables, with columns matched by name."""
+    return reduce(DataFrame.unionByName, tables)
+
+
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply `action` to each item from its own thread, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time and return their results."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -1,12 +1,7 @@
 """The few file operations Spark has no DataFrame call for, on whichever file system a path names."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
-from acclaim.runtime import fresh_folder
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,12 +20,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if it is missing."""
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders directly inside a folder, sorted; none if it is missing."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
 
 
 def signature(spark: SparkSession, path: str) -> str:
@@ -41,33 +36,21 @@ def signature(spark: SparkSession, path: str) -> str:
     return f"{path}:{changed}:{content.getFileCount()}:{content.getLength()}"
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if one exists."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared folder, removed again when the block ends."""
-    path = fresh_folder(spark, purpose)
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        system.delete(location, True)

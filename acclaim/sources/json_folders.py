@@ -1,20 +1,18 @@
 """A folder tree of raw JSON files, laid out as ROOT/CATEGORY/SPLIT/{review,product}_*.json."""
 
-import posixpath
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acclaim.runtime import local_table
 from acclaim.sources import files
-from acclaim.sources.json_records import accepted, describe_files, merge_product_records, triage
+from acclaim.sources.json_records import accepted, merge_product_records, triage
 
 MANIFEST = "manifest.parquet"
 
-_MANIFEST_SCHEMA = "file_path string, layout string, category string, split string"
+_MANIFEST_SCHEMA = "file_path string, layout string"
 
 
 def guess_layout(body: Column) -> Column:
@@ -28,7 +26,7 @@ def guess_layout(body: Column) -> Column:
 
 @dataclass(frozen=True)
 class JsonFolders:
-    """Reads the tree. An optional manifest table in the root declares the files' layouts; others are guessed."""
+    """Reads the tree. An optional table (file_path, layout) called `MANIFEST` declares layouts; others are guessed."""
 
     spark: SparkSession
     root: str
@@ -46,8 +44,13 @@ class JsonFolders:
         )
         return reviews, merge_product_records(products)
 
-    def manifest(self) -> DataFrame:
-        """(file_path, layout, category, split) of the declared files; no rows if the tree has no manifest."""
+    def folders(self) -> DataFrame:
+        """(category, split) of every folder in the tree."""
+        categories = [name for name in files.subfolders(self.spark, self.root) if name != MANIFEST]
+        pairs = [(name, split) for name in categories for split in files.subfolders(self.spark, f"{self.root}/{name}")]
+        return local_table(self.spark, pairs, "category string, split string")
+
+    def _manifest(self) -> DataFrame:
         path = f"{self.root}/{MANIFEST}"
         paths = [_literal(path)] if files.exists(self.spark, path) else []
         return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
@@ -57,7 +60,7 @@ class JsonFolders:
             _literal(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"{kind}_*"
         )
         found = texts.select(self._relative(F.col("_metadata.file_path")).alias("file_path"), F.expr("value AS body"))
-        declared = found.join(self.manifest().select("file_path", "layout"), "file_path", "left")
+        declared = found.join(self._manifest(), "file_path", "left")
         return declared.withColumn("layout", F.coalesce("layout", guess_layout(F.col("body"))))
 
     def _relative(self, uri: Column) -> Column:
@@ -69,24 +72,3 @@ class JsonFolders:
 def _literal(path: str) -> str:
     """Keep Spark from reading a path as a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def unpack(source_files: DataFrame, root: str) -> JsonFolders:
-    """Write a table of files (file_path, layout, body) out as a tree with a manifest. `root` must be new."""
-    spark = source_files.sparkSession
-    if files.exists(spark, root):
-        raise FileExistsError(f"{root} exists already")
-    target = files.qualified(spark, root)
-
-    def write_files(rows: Iterator[Row]) -> None:
-        system, folder = fs.FileSystem.from_uri(target)
-        for file_path, body in rows:
-            if {"", ".", ".."} & set(file_path.split("/")):
-                raise ValueError(f"{file_path!r} is not a plain path below the root of the tree")
-            system.create_dir(posixpath.dirname(f"{folder}/{file_path}"))
-            with system.open_output_stream(f"{folder}/{file_path}") as stream:
-                stream.write(body.encode())
-
-    source_files.select("file_path", "body").foreachPartition(write_files)
-    describe_files(source_files).select("file_path", "layout", "category", "split").write.parquet(f"{root}/{MANIFEST}")
-    return JsonFolders(spark, root)

@@ -126,13 +126,13 @@ def triage(files: DataFrame, kind: str) -> DataFrame:
 
     Written partitioned by `PARTITIONS`, a single pass fills the typed table and its quarantine together.
     """
-    quarantined = F.col("reason").isNotNull()
+    faulty = F.col("reason").isNotNull()
     records = parse_files(describe_files(files).where(F.col("kind") == kind))
-    return records.where(F.col("record_no").isNotNull() | quarantined).select(
+    return records.where(F.col("record_no").isNotNull() | faulty).select(
         *_columns(kind),
-        F.when(quarantined, "quarantined").otherwise("accepted").alias("status"),
+        F.when(faulty, "quarantined").otherwise("accepted").alias("status"),
         "reason",
-        F.when(quarantined, F.col("record")).alias("record"),
+        F.when(faulty, F.col("record")).alias("record"),
     )
 
 
@@ -141,6 +141,11 @@ def accepted(triaged: DataFrame, kind: str) -> DataFrame:
     return triaged.where("status = 'accepted'").select(*_columns(kind))
 
 
+def quarantined(triaged: DataFrame) -> DataFrame:
+    """The rejected records and unreadable files within the result of `triage`."""
+    return triaged.where("status = 'quarantined'").select(*ORIGIN, "reason", "record")
+
+
 def _columns(kind: str) -> list[str]:
     return [*ORIGIN, *(column for column, _ in FIELDS[kind].values())]
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from acclaim.runtime import in_parallel
 from acclaim.sources import files
 
 COMMIT_MARKER = "_COMMITTED"
@@ -39,7 +40,7 @@ class VersionedFolder:
 
     def history(self) -> Iterator[Version]:
         """The committed versions, newest first."""
-        for name in reversed(files.children(self.spark, self.path)):
+        for name in reversed(files.subfolders(self.spark, self.path)):
             match = _VERSION_NAME.fullmatch(name)
             if match and files.exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
                 yield Version(int(match["number"]), match["tag"], f"{self.path}/{name}")
@@ -60,6 +61,10 @@ class VersionedFolder:
         version = self.latest()
         return version is not None and version.tag == tag
 
+    def find(self, tag: str) -> Version | None:
+        """The newest committed version with this tag, if any."""
+        return next((version for version in self.history() if version.tag == tag), None)
+
     @contextmanager
     def next_version(self, tag: str = "run") -> Iterator[str]:
         """Yield a new path to write to, and commit it if the block ends without an error."""
@@ -68,7 +73,7 @@ class VersionedFolder:
         latest = self.latest()
         path = f"{self.path}/v{latest.number + 1 if latest else 0:08d}-{tag}-{uuid.uuid4().hex[:8]}"
         yield path
-        files.write_text(self.spark, f"{path}/{COMMIT_MARKER}", "")
+        files.write_bytes(self.spark, f"{path}/{COMMIT_MARKER}", b"")
 
 
 def publish(
@@ -82,6 +87,12 @@ def publish(
     return spark.read.load(target, file_format, rows.schema).select(rows.columns)
 
 
+def publish_all(folder: str, **tables: DataFrame) -> None:
+    """Publish several small or independent tables at the same time, each under its name in `folder`."""
+    spark = next(iter(tables.values())).sparkSession
+    in_parallel(spark, lambda name: publish(tables[name], f"{folder}/{name}"), tables)
+
+
 def read_published(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The current content of an output written by `publish`."""
     return spark.read.load(VersionedFolder(spark, path).current_path(), file_format)
