@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from typing import Any
 
@@ -29,6 +30,7 @@ MAX_PARTITIONS = 16_384
 FAN_IN = 16
 
 SCHEMA = "key array<bigint>, arrays binary"
+ARROW_SCHEMA = pa.schema({"key": pa.list_(pa.int64()), "arrays": pa.binary()})
 
 Key = tuple[int, ...]
 Arrays = dict[str, np.ndarray]
@@ -62,10 +64,19 @@ def partitions_for(tasks: float) -> int:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A DataFrame of `SCHEMA` and the number of its partitions."""
+    """A DataFrame of `SCHEMA` in so many `partitions`, and the `steps` that are still to be applied to each of them.
 
-    table: DataFrame
+    Consecutive steps run in one Python worker, with nothing packed in between.
+    """
+
+    source: DataFrame
     partitions: int
+    steps: tuple[Callable[[Iterator[Block]], Iterable[Block]], ...] = ()
+
+    @cached_property
+    def table(self) -> DataFrame:
+        """The blocks as a DataFrame of `SCHEMA`."""
+        return self.to_rows(as_batch, SCHEMA) if self.steps else self.source
 
     @classmethod
     def of_rows(
@@ -92,7 +103,7 @@ class Blocks:
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
         """Keep the blocks on the executors. A lost one is rebuilt from its rows."""
-        with cached(self.table):
+        with cached(self.source):
             yield self
 
     def union(self, other: "Blocks") -> "Blocks":
@@ -143,17 +154,22 @@ class Blocks:
 
     def collect(self) -> list[Block]:
         """All blocks in key order. Only for model parameters and statistics of a bounded size."""
-        return sorted(_read(self.table.toArrow().to_batches()), key=lambda block: block[0])
+        return sorted(read_blocks(self.table.toArrow().to_batches()), key=lambda block: block[0])
 
     def to_rows(self, unfold: Callable[[Key, Arrays], pa.RecordBatch], schema: str) -> DataFrame:
         """An ordinary table of the rows that `unfold(key, arrays)` makes of each block."""
-        return self.table.mapInArrow(lambda batches: (unfold(*block) for block in _read(batches)), schema)
+        steps = self.steps
 
-    def _map_partitions(self, action: Callable[[Iterator[Block]], Iterable[Block]]) -> "Blocks":
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (as_batch(*block) for block in action(_read(batches)))
+            blocks = read_blocks(batches)
+            for step in steps:
+                blocks = step(blocks)
+            return (unfold(*block) for block in blocks)
+
+        return self.source.mapInArrow(run, schema)
 
-        return Blocks(self.table.mapInArrow(run, SCHEMA), self.partitions)
+    def _map_partitions(self, step: Callable[[Iterator[Block]], Iterable[Block]]) -> "Blocks":
+        return Blocks(self.source, self.partitions, (*self.steps, step))
 
 
 @contextmanager
@@ -192,10 +208,11 @@ def as_strings(encoded: np.ndarray) -> pa.Array:
 
 def as_batch(key: Key, arrays: Arrays) -> pa.RecordBatch:
     """One block as a row of `SCHEMA`."""
-    return pa.record_batch({"key": pa.array([key], pa.list_(pa.int64())), "arrays": pa.array([_pack(arrays)])})
+    return pa.record_batch([[key], [_pack(arrays)]], schema=ARROW_SCHEMA)
 
 
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks in rows of `SCHEMA`."""
     for batch in batches:
         for key, packed in zip(batch["key"].to_pylist(), batch["arrays"]):
             yield tuple(key), _unpack(packed.as_py())

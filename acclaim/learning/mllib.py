@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from acclaim.learning.base import Learner, Model, feature_array, row_weight, with_probability
 from acclaim.operators.splitting import SEED
-from acclaim.runtime import in_parallel
+from acclaim.runtime import cached, in_parallel
 
 MIN_PARTITIONS = 4
 PARTITION_ROWS = 100_000
@@ -56,33 +56,25 @@ class Mllib(Learner):
     features: tuple[str, ...]
 
     def _fit(self, rows: DataFrame) -> MllibModel:
-        vectors = rows.select(
-            "trial",
-            "asin",
+        examples = rows.select("trial", "asin", "label", row_weight(rows), *self.features)
+        summary = sorted(examples.groupBy("trial").agg(F.expr("max(weight)"), F.expr("count(*) AS size")).collect())
+        partitions = max(MIN_PARTITIONS, math.ceil(summary[0].size / PARTITION_ROWS) if summary else 0)
+        with cached(examples.repartition(partitions, "asin").sortWithinPartitions("trial", "asin").drop("asin")) as arranged:
+            models = in_parallel(rows.sparkSession, lambda row: self._fit_trial(arranged, *row[:2]), summary)
+        return MllibModel(self.features, {row.trial: model for row, model in zip(summary, models)})
+
+    def _fit_trial(self, arranged: DataFrame, trial: int, top_weight: float) -> PipelineModel:
+        vector_size = {"ml_attr": {"num_attrs": len(self.features)}}
+        own = arranged.where(f"trial = {trial}").select(
+            array_to_vector(feature_array(self.features)).alias("_features", metadata=vector_size),
             F.expr("double(label)").alias("label", metadata=_BINARY_LABEL),
-            row_weight(rows),
-            array_to_vector(feature_array(self.features)).alias("_features", metadata=self._vector_size),
-        )
-        sizes = sorted(vectors.groupBy("trial").agg(F.expr("count(*)"), F.expr("max(weight)")).collect())
-        models = in_parallel(rows.sparkSession, lambda size: self._fit_trial(vectors, *size), sizes)
-        return MllibModel(self.features, {size.trial: model for size, model in zip(sizes, models)})
-
-    @property
-    def _vector_size(self) -> dict:
-        return {"ml_attr": {"num_attrs": len(self.features)}}
-
-    def _fit_trial(self, vectors: DataFrame, trial: int, count: int, top_weight: float) -> PipelineModel:
-        arranged = (
-            vectors.where(f"trial = {trial}")
-            .repartition(max(MIN_PARTITIONS, math.ceil(count / PARTITION_ROWS)), "asin")
-            .sortWithinPartitions("asin")
-            .selectExpr("_features", "label", f"double(float(weight / {top_weight!r}D)) AS weight")
+            F.expr(f"double(float(weight / {top_weight!r}D)) AS weight"),
         )
         columns = {"featuresCol": "_features", "weightCol": "weight", "predictionCol": ""}
         columns |= {"rawPredictionCol": "", "probabilityCol": f"_probability_{trial}"}
         if self.classifier is DecisionTreeClassifier:
             columns["leafCol"] = f"_leaf_{trial}"
-        return PipelineModel([self.classifier(**self.settings, **columns).fit(arranged)])
+        return PipelineModel([self.classifier(**self.settings, **columns).fit(own)])
 
 
 def entropy_tree(features: Sequence[str], max_depth: int) -> Mllib:

@@ -56,14 +56,17 @@ class GaussianNaiveBayesModel(Model):
             for trial, classes in self.moments.items()
             for index, subset in enumerate(subsets)
         ]
-        arrays = ("_mean_0", "_mean_1", "_scale_0", "_scale_1")
-        schema = "trial int, candidate int, _offset double, " + ", ".join(f"{name} array<double>" for name in arrays)
+        positions = range(len(self.features))
+        names = ["_offset", *(f"_{kind}{label}_{i}" for kind in ("mean", "scale") for label in (0, 1) for i in positions)]
+        schema = "trial int, candidate int, " + ", ".join(f"{name} double NOT NULL" for name in names)
         terms = [
-            f"(pow(`{name}` - _mean_0[{i}], 2) * _scale_0[{i}] - pow(`{name}` - _mean_1[{i}], 2) * _scale_1[{i}])"
+            f"(pow(`{name}` - _mean0_{i}, 2) * _scale0_{i} - pow(`{name}` - _mean1_{i}, 2) * _scale1_{i})"
             for i, name in enumerate(self.features)
         ]
         log_odds = " + ".join(["_offset", *terms])
-        return with_probability(with_parameters(rows, parameters, schema), sigmoid(log_odds)).drop("_offset", *arrays)
+        return with_probability(with_parameters(rows, parameters, schema), sigmoid(log_odds)).selectExpr(
+            f"* EXCEPT ({', '.join(names)})"
+        )
 
 
 def _log_odds_terms(classes: tuple[Moments, Moments], used: np.ndarray) -> tuple:
@@ -75,7 +78,7 @@ def _log_odds_terms(classes: tuple[Moments, Moments], used: np.ndarray) -> tuple
     variances += SMOOTHING * (overall[used].max() or 1)
     prior = math.log(shares[1] / shares[0]) if shares.all() else math.copysign(math.inf, shares[1] - shares[0])
     offset = prior + np.log(variances[0] / variances[1])[used].sum() / 2
-    return float(offset), *means.tolist(), *(used / (2 * variances)).tolist()
+    return float(offset), *means.ravel().tolist(), *(used / (2 * variances)).ravel().tolist()
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from acclaim.learning.base import ROW_KEY, Learner, Model, feature_array, with_probability
 from acclaim.learning.blocks import as_matrix, partitions_for
 from acclaim.learning.neighbours.boxes import KdTree, Neighbourhood
-from acclaim.learning.trials import MAIN
+from acclaim.learning.trials import MAIN, with_trial
 from acclaim.runtime import checkpoint
 
 BOX_POINTS = 16_384
@@ -62,7 +62,7 @@ class NeighboursModel(Model):
         With a `thoroughness` below 1, no neighbour is further away than the true one of its rank divided by it.
         """
         near, tree = Neighbourhood(self.count, self.power, thoroughness), KdTree(np.array(self.axes), np.array(self.cuts))
-        queries = rows.select(*ROW_KEY, feature_array(self.features).alias("features"))
+        queries = with_trial(rows).select(*ROW_KEY, feature_array(self.features).alias("features"))
         at_home = checkpoint(queries.withColumns({"radius": F.lit(math.inf), "box": _box_of(tree)}))
         first = checkpoint(self._visit(at_home, near))
         radius = F.expr(f"if(count(*) = {self.count}, max(distance), NULL) AS radius")

@@ -6,7 +6,7 @@ results. All trials and all candidates of a search share these passes.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +83,8 @@ class _Run:
     step: float
     passes_at_once: int
     passes_done: int = 0
-    finished: bool = False
-    history: list = field(default_factory=list)
+    stalled: bool = False
+    history: tuple = ()
 
     @property
     def next_passes(self) -> range:
@@ -95,11 +95,8 @@ class _Run:
         best = min((record[1] for record in self.history), default=math.inf)
         self.weights, self.passes_done = sums[4:] / rows, self.next_passes.stop
         f1 = 2 * true_positives / (2 * true_positives + rows - right + EPSILON)
-        self.history.append((self.passes_done, loss / rows, right / rows, f1))
-        if self.net.schedule != "fixed" and loss / rows > best * (1 - STALL):
-            self.finished = self.net.schedule == "constant" or self.step < self.net.step
-            self.step /= SLOWDOWN
-        self.finished |= self.passes_done == self.net.passes
+        self.history += ((self.passes_done, loss / rows, right / rows, f1),)
+        self.stalled = self.net.schedule != "fixed" and loss / rows > best * (1 - STALL)
 
 
 def fit_together(nets: Sequence[NeuralNet], rows: DataFrame) -> list[NeuralNetModel]:
@@ -114,18 +111,20 @@ def fit_together(nets: Sequence[NeuralNet], rows: DataFrame) -> list[NeuralNetMo
             at_once = 1 if net.schedule == "fixed" else math.ceil(LOCAL_STEPS / steps_per_pass)
             return _Run(net, trial, totals[trial] / size, net.architecture.initial_weights(net.seed), net.step, at_once)
 
-        runs = [[start(net, trial, size) for trial, size in layout.sizes.items()] for net in nets]
-        while active := [run for own in runs for run in own if not run.finished]:
-            for index, sums in blocks.sum(_descend_all, active).items():
-                active[index].advance(sums)
+        # Up to its first stall, an adaptive schedule is the constant one, so the two are trained only once.
+        twins = {net: replace(net, schedule="constant") for net in nets if net.schedule == "adaptive"}
+        distinct = dict.fromkeys(twins.get(net, net) for net in nets)
+        runs = _train(blocks, {net: [start(net, *sized) for sized in layout.sizes.items()] for net in distinct})
+        slower = {net: [replace(run, step=run.step / SLOWDOWN, stalled=False) for run in runs[twins[net]]] for net in twins}
+        runs |= _train(blocks, slower)
     return [
         NeuralNetModel(
             net.architecture,
-            {run.trial: tuple(run.centre.tolist()) for run in own},
-            {run.trial: run.weights for run in own},
-            {run.trial: tuple(run.history) for run in own},
+            {run.trial: tuple(run.centre.tolist()) for run in runs[net]},
+            {run.trial: run.weights for run in runs[net]},
+            {run.trial: run.history for run in runs[net]},
         )
-        for net, own in zip(nets, runs)
+        for net in nets
     ]
 
 
@@ -145,6 +144,13 @@ def score_together(models: Sequence[NeuralNetModel], rows: DataFrame) -> DataFra
     return with_probability(rows.select("*", scores.alias("candidate", "probability")), F.col("probability"))
 
 
+def _train(blocks: Blocks, runs: dict[NeuralNet, list[_Run]]) -> dict[NeuralNet, list[_Run]]:
+    while active := [run for own in runs.values() for run in own if run.next_passes and not run.stalled]:
+        for index, sums in blocks.sum(_descend_all, active).items():
+            active[index].advance(sums)
+    return runs
+
+
 def _descend_all(key: Key, block: Arrays, runs: Sequence[_Run]) -> Vectors:
     return {index: _descend(run, key[1], block) for index, run in enumerate(runs) if run.trial == key[0]}
 

@@ -1,79 +1,167 @@
 """Sparse features, such as term weights, as a table with one row per non-zero value."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import cached_property
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from acclaim.learning.blocks import BLOCK_ROWS, SCHEMA, Arrays, Blocks, Layout, as_arrays, as_batch, partitions_for
-from acclaim.learning.trials import trial_sizes
+from acclaim.learning import blocks as B
+from acclaim.learning.base import ROW_KEY
+from acclaim.learning.blocks import Arrays, Blocks, Layout
+from acclaim.learning.trials import trial_sizes, trial_suffix
+from acclaim.operators.numbering import number_rows
+from acclaim.runtime import checkpoint
 
-BLOCK_CELLS = 2**21
+BLOCK_CELLS = 2**20
+# A row with more cells is a *giant*, such as the terms of a product with a third of all reviews. No task gathers one.
+ROW_CELLS = 2**22
+
+Convert = Callable[[Arrays], Arrays]
 
 
 @dataclass(frozen=True)
 class SparseFeatures:
-    """`cells` holds (asin, column, value) with columns from 0 to below `width` and positive values.
+    """`cells` holds about `size` rows (asin, column, section, value), with columns below `width` and positive values.
 
-    If it also has a `trial` column, each trial has features of its own; otherwise all trials share them.
+    A product's values in the same `section` count as scaled to unit length together; section 0 stays as it is.
+    If `trials` are named, each has a value column of its own instead, which is null where it lacks the cell.
     """
 
     cells: DataFrame
     width: int
+    size: int
+    trials: tuple[int, ...] = ()
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False)
+
+    def of_rows(self, rows: DataFrame) -> DataFrame:
+        """(trial, asin, column, section, value) for the cells of `rows`, not scaled yet."""
+        cases = " ".join(f"WHEN {trial} THEN {name}" for trial, name in self._value_columns.items())
+        value = f"CASE trial {cases} END AS value" if cases else "value"
+        joined = self.cells.join(rows.select(*ROW_KEY), "asin")
+        return joined.selectExpr(*ROW_KEY, "column", "section", value).where("value IS NOT NULL")
+
+    def scaled(self, rows: DataFrame) -> DataFrame:
+        """(trial, asin, column, value) for the cells of `rows`, scaled by joins, so that rows may have any length."""
+        own, key = self.of_rows(rows), [*ROW_KEY, "section"]
+        lengths = own.groupBy(key).agg(F.expr("if(section = 0, 1, sqrt(sum(value * value))) AS length"))
+        return own.join(lengths, key).selectExpr(*ROW_KEY, "column", "value / length AS value")
 
-    @property
-    def key(self) -> list[str]:
-        """The columns that say which row a cell belongs to."""
-        return [name for name in ("trial", "asin") if name in self.cells.columns]
+    def layout(self, rows: DataFrame) -> Layout:
+        """How `blocks` cuts the rows."""
+        return Layout(trial_sizes(rows), self._shards, self._partitions)
 
-    @property
-    def row_lengths(self) -> DataFrame:
-        """The key and the number of `cells` of each row that has any."""
-        return self.cells.groupBy(self.key).agg(F.expr("count(*) AS cells"))
+    def blocks(self, rows: DataFrame, convert: Convert) -> Blocks:
+        """All rows but the giants, one block per trial and shard. The cells are shuffled once, for all calls.
+
+        `convert` gets the rows' columns, their `lengths`, and their scaled cells in order as `columns` and `values`.
+        """
+        with self._lock:
+            packed = self._packed
+        return _with_cells(self._sharded(rows), packed, self._partitions, self._value_columns, convert)
 
     @cached_property
-    def extent(self) -> Row:
-        """The `total` number of cells, and the number in the `longest` row."""
-        return self.row_lengths.selectExpr("coalesce(sum(cells), 0) AS total", "coalesce(max(cells), 0) AS longest").first()
+    def giants(self) -> DataFrame | None:
+        """(asin, cells) of the rows with more than `ROW_CELLS` cells, if there are any."""
+        if self.width <= ROW_CELLS:
+            return None
+        found = checkpoint(self.cells.groupBy("asin").agg(F.expr("count(*) AS cells")).where(f"cells > {ROW_CELLS}"))
+        return None if found.isEmpty() else found
+
+    def giant_parts(self, rows: DataFrame, convert: Convert, whole: bool) -> Callable[[DataFrame], Blocks]:
+        """A function that gives the giants among `rows` as blocks of one row, with each `column` of a given table.
+
+        With `whole`, a giant comes in `parts` such blocks, and number `part` also has the columns with that remainder.
+        """
+        parts = f"int(ceil(cells / {ROW_CELLS}))" if whole else "1"
+        members = rows.join(self.giants, "asin").selectExpr("*", f"{parts} AS parts")
+        members = number_rows(members.selectExpr("*", "explode(sequence(0, parts - 1)) AS part"), "shard", [*ROW_KEY, "part"])
+        members = checkpoint(members.withColumn("shard", F.expr(f"int(shard + {self._shards})")))
+        places = members.select(*ROW_KEY, "parts", "part", "shard")
+        cells = checkpoint(self.scaled(members.where("part = 0")).join(places.select(*ROW_KEY, "parts").distinct(), ROW_KEY))
+
+        def with_columns(needed: DataFrame) -> Blocks:
+            dealt = cells.join(needed, "column", "left_semi").join(places, [*ROW_KEY, "parts"])
+            if whole:
+                others = cells.join(needed, "column", "left_anti").withColumn("part", F.expr("int(column % parts)"))
+                dealt = dealt.unionByName(others.join(places, [*ROW_KEY, "parts", "part"]))
+            packed = _pack(dealt.selectExpr("shard", "asin", "column", "0 AS section", "value"), self._partitions)
+            return _with_cells(members, packed, self._partitions, {}, convert)
+
+        return with_columns
 
-    def layout(self, rows: DataFrame) -> Layout:
-        """Shards of at most about `BLOCK_CELLS` cells, and `BLOCK_ROWS` rows per trial."""
-        sizes = trial_sizes(rows)
-        needed = max(self.extent.total / BLOCK_CELLS, max(sizes.values(), default=0) / BLOCK_ROWS)
-        return Layout(sizes, max(partitions_for(needed), int(needed)), partitions_for(needed))
+    @property
+    def _value_columns(self) -> dict[int, str]:
+        return {trial: f"value{trial_suffix(trial)}" for trial in self.trials}
 
-    def blocks(self, rows: DataFrame, layout: Layout, convert: Callable[[Arrays], Arrays]) -> Blocks:
-        """The rows with their cells, one block per trial and shard. See `pack_shards`."""
-        shard = f"int(pmod(xxhash64(asin), {layout.shards})) AS shard"
-        return pack_shards(rows.selectExpr("*", shard), self.cells.selectExpr("*", shard), layout.partitions, convert)
+    @property
+    def _partitions(self) -> int:
+        return B.partitions_for(self.size / BLOCK_CELLS)
 
+    @property
+    def _shards(self) -> int:
+        return max(self._partitions, math.ceil(self.size / BLOCK_CELLS))
 
-def pack_shards(rows: DataFrame, cells: DataFrame, partitions: int, convert: Callable[[Arrays], Arrays]) -> Blocks:
-    """Bring rows and cells with the same `shard` together, in blocks with key (trial, shard).
+    def _sharded(self, table: DataFrame) -> DataFrame:
+        ordinary = table if self.giants is None else table.join(self.giants, "asin", "left_anti")
+        return ordinary.selectExpr("*", f"int(pmod(xxhash64(asin), {self._shards})) AS shard")
 
-    `convert` gets the rows' columns, their `lengths`, and their cells row by row as `columns` and `values`.
-    Shared cells are shuffled once for all trials, and cells without a row are dropped.
-    """
-    per_trial, own = "trial" in cells.columns, rows.drop("trial", "shard").columns
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = pa.Table.from_batches(batches)
-        all_rows, all_cells = shard.filter(shard["column"].is_null()), shard.filter(shard["column"].is_valid())
-        for trial in sorted(all_rows["trial"].unique().to_pylist()):
-            members = all_rows.filter(pc.equal(all_rows["trial"], trial)).select(own).sort_by("asin")
-            found = all_cells.filter(pc.equal(all_cells["trial"], trial)) if per_trial else all_cells
-            owners = pc.index_in(found["asin"], members["asin"]).fill_null(-1).to_numpy()
-            kept, columns = np.flatnonzero(owners >= 0), found["column"].to_numpy()
-            order = kept[np.argsort(owners[kept] * (columns.max(initial=0) + 1) + columns[kept])]
-            lengths = np.bincount(owners[kept], minlength=len(members)).astype(np.int32)
-            sorted_cells = {"lengths": lengths, "columns": columns[order], "values": found["value"].to_numpy()[order]}
-            yield as_batch((trial, shard["shard"][0].as_py()), convert(as_arrays(members) | sorted_cells))
-
-    typed = cells.selectExpr("* EXCEPT (column, value)", "bigint(column) AS column", "float(value) AS value")
-    shards = rows.unionByName(typed, allowMissingColumns=True).repartitionById(partitions, "shard").groupBy("shard")
-    return Blocks(shards.applyInArrow(pack, SCHEMA), partitions)
+    @cached_property
+    def _packed(self) -> DataFrame:
+        return checkpoint(_pack(self._sharded(self.cells), self._partitions))
+
+
+def _by_shard(table: DataFrame, partitions: int) -> GroupedData:
+    return table.repartitionById(partitions, "shard").groupBy("shard")
+
+
+def _pack(cells: DataFrame, partitions: int) -> DataFrame:
+    """Each shard's cells as one block, sorted by product and column."""
+    values = [f"float({name}) AS {name}" for name in cells.columns if name.startswith("value")]
+    narrow = cells.selectExpr("shard", "asin", "bigint(column) AS column", "tinyint(section) AS section", *values)
+
+    def pack_shard(shard: pa.Table) -> pa.Table:
+        keys = shard["asin"].combine_chunks().dictionary_encode()
+        owners, arrays = keys.indices.to_numpy(), B.as_arrays(shard.drop_columns(["shard", "asin"]))
+        order = np.argsort(owners * (arrays["column"].max() + 1) + arrays["column"])
+        products = B.as_arrays(pa.table({"asin": keys.dictionary, "lengths": np.bincount(owners)}))
+        block = B.as_batch((shard["shard"][0].as_py(),), products | {name: array[order] for name, array in arrays.items()})
+        return pa.Table.from_batches([block])
+
+    return _by_shard(narrow, partitions).applyInArrow(pack_shard, B.SCHEMA).selectExpr("*", "int(key[0]) AS shard")
+
+
+def _with_cells(rows: DataFrame, packed: DataFrame, partitions: int, value_columns: dict[int, str], convert: Convert) -> Blocks:
+    def attach(members: pa.Table, stored: pa.Table) -> pa.Table:
+        shard, made = next((arrays for _, arrays in B.read_blocks(stored.to_batches())), None), []
+        for trial in sorted(members["trial"].unique().to_pylist()):
+            own = members.filter(pc.equal(members["trial"], trial)).drop_columns(["trial", "shard"]).sort_by("asin")
+            cells = _cells_of(own["asin"], shard, value_columns.get(trial, "value"))
+            made.append(B.as_batch((trial, members["shard"][0].as_py()), convert(B.as_arrays(own) | cells)))
+        return pa.Table.from_batches(made, B.ARROW_SCHEMA)
+
+    return Blocks(_by_shard(rows, partitions).cogroup(_by_shard(packed, partitions)).applyInArrow(attach, B.SCHEMA), partitions)
+
+
+def _cells_of(keys: pa.ChunkedArray, shard: Arrays | None, value_column: str) -> Arrays:
+    """The scaled cells that some products have in a packed shard."""
+    if shard is None:
+        return {"lengths": np.zeros(len(keys), np.int32), "columns": np.zeros(0, int), "values": np.zeros(0, np.float32)}
+    found = pc.index_in(keys, B.as_strings(shard["asin"])).fill_null(-1).to_numpy()
+    stored_lengths = np.append(shard["lengths"], 0)
+    lengths, ends = stored_lengths[found], np.cumsum(stored_lengths)[found]
+    owners = np.repeat(np.arange(len(keys)), lengths)
+    cells = np.arange(len(owners)) + (ends - np.cumsum(lengths))[owners]
+    present = shard[value_column][cells] > 0
+    owners, cells = owners[present], cells[present]
+    values, sections = shard[value_column][cells], shard["section"][cells]
+    groups = owners * (sections.max(initial=0) + 1) + sections
+    scaled = np.where(sections > 0, values / np.sqrt(np.bincount(groups, values.astype(float) ** 2))[groups], values)
+    kept = np.bincount(owners, minlength=len(keys)).astype(np.int32)
+    return {"lengths": kept, "columns": shard["column"][cells], "values": scaled.astype(np.float32)}

@@ -1,4 +1,4 @@
-"""Term weights as classifier input, and pipelines that learn the vocabulary together with the classifier."""
+"""Term weights as classifier input, and a pipeline that learns the vocabulary together with the classifier."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -7,70 +7,78 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.learning.base import Learner, Model
-from acclaim.learning.storable import Storable
 from acclaim.learning.sparse import SparseFeatures
-from acclaim.learning.trials import MAIN
+from acclaim.learning.storable import Storable
+from acclaim.learning.trials import MAIN, trial_sizes, trial_suffix
 from acclaim.operators import tfidf
+from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.runtime import broadcast_if_small
 
 
 @dataclass(frozen=True)
 class TermWeighting(Storable):
-    """A learned vocabulary (text, term, idf, term_index), with a `trial` column if each trial has its own.
+    """A learned `vocabulary` (text, term, term_index, idf) of `size` terms.
 
+    If `trials` are named, each has an idf column of its own instead, which is null for the terms it has not seen.
     As features, the `numeric` columns of the rows come first and must not be negative; the terms follow.
-    `sizes` is the number of terms by trial, or under `MAIN` if all trials share them.
     """
 
     vocabulary: DataFrame
-    sizes: dict[int, int]
+    size: int
     numeric: tuple[str, ...] = ()
+    trials: tuple[int, ...] = ()
 
     @classmethod
-    def learn(cls, counts: DataFrame, documents: DataFrame, per_trial: bool, numeric: Sequence[str] = ()) -> "TermWeighting":
-        """Learn every term that the products in `documents` use according to `counts`."""
-        by = ["trial"] if per_trial else []
-        vocabulary = tfidf.number_terms(tfidf.learn_vocabulary(counts, documents, by).drop("document_count"), by)
-        sizes = dict(vocabulary.groupBy("trial").count().collect()) if by else {MAIN: vocabulary.count()}
-        return cls(vocabulary, sizes, tuple(numeric))
-
-    def weights(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        """The known terms of the products in `rows`, with `term_index` and `weight`."""
-        return tfidf.weigh(counts.join(self._products(rows), "asin"), self._lookup(), self._by)
-
-    def features(self, rows: DataFrame, counts: DataFrame) -> SparseFeatures:
-        """The numeric features and term weights of the products in `rows`."""
-        key, first_term = [*self._by, "asin"], len(self.numeric)
-        cells = self.weights(rows, counts).selectExpr(*key, f"term_index + {first_term} AS column", "weight AS value")
+    def learn(
+        cls, counts: DataFrame, rows: DataFrame, numeric: Sequence[str] = (), per_trial: bool = False
+    ) -> "TermWeighting":
+        """Learn every term that the products in `rows` use. With `per_trial`, no fold sees its test rows even in an idf."""
+        trials = tuple(trial_sizes(rows)) if per_trial else ()
+        if trials:
+            documents = rows.groupBy("asin").agg(F.expr("collect_list(trial) AS trials"))
+            subsets = {trial_suffix(trial): f"array_contains(trials, {trial})" for trial in trials}
+            terms = tfidf.learn_vocabulary(counts, documents, subsets)
+        else:
+            terms = tfidf.learn_vocabulary(counts, rows.select("asin").distinct())
+        vocabulary = tfidf.number_terms(terms.drop(*[name for name in terms.columns if name.startswith("document_count")]))
+        return cls(vocabulary, vocabulary.count(), tuple(numeric), trials)
+
+    def term_count(self, trial: int) -> int:
+        """The size of one trial's vocabulary."""
+        return self.vocabulary.where(f"idf{trial_suffix(trial)} IS NOT NULL").count() if trial in self.trials else self.size
+
+    def features(self, products: DataFrame, counts: DataFrame) -> SparseFeatures:
+        """The numeric features and term weights of `products`, which has each of them once."""
+        suffixes, first_term = list(map(trial_suffix, self.trials)) or [""], len(self.numeric)
+        cells = counts.join(products.select("asin"), "asin").join(self.lookup(), ["text", "term"]).selectExpr(
+            "asin",
+            f"term_index + {first_term} AS column",
+            f"array_position(array{tuple(BOTH_TEXTS)}, text) AS section",
+            *[f"term_count * idf{suffix} AS value{suffix}" for suffix in suffixes],
+        )
         if self.numeric:
             values = ", ".join(f"double(`{name}`)" for name in self.numeric)
-            numbers = self._products(rows, self.numeric).selectExpr(*key, f"posexplode(array({values})) AS (column, value)")
-            cells = cells.unionByName(numbers.where("value > 0"))
-        return SparseFeatures(cells, first_term + max(self.sizes.values(), default=0))
+            numbers = products.selectExpr("asin", f"posexplode(array({values})) AS (column, value)").where("value > 0")
+            cells = cells.union(numbers.selectExpr("asin", "column", "0", *["value"] * len(suffixes)))
+        size = counts.count() + products.count() * (first_term + 1)
+        return SparseFeatures(cells, first_term + self.size, size, self.trials)
 
     def with_term_counts(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        """Add how many of each product's distinct terms a shared vocabulary has: `known_terms` and `unknown_terms`."""
-        looked_up = counts.join(self._lookup(), ["text", "term"], "left").groupBy("asin")
+        """Add how many of each product's distinct terms are in the vocabulary: `known_terms` and `unknown_terms`."""
+        looked_up = counts.join(self.lookup(), ["text", "term"], "left").groupBy("asin")
         found = looked_up.agg(F.expr("count(idf) AS known_terms"), F.expr("count_if(idf IS NULL) AS unknown_terms"))
         return rows.join(found, "asin", "left").fillna(0, ["known_terms", "unknown_terms"])
 
     def without_folds(self) -> "TermWeighting":
-        """The main trial's vocabulary alone."""
-        if not self._by:
+        """The main trial's terms alone, under the same indexes."""
+        if not self.trials:
             return self
-        vocabulary = self.vocabulary.where(f"trial = {MAIN}").drop("trial")
-        return replace(self, vocabulary=vocabulary, sizes={MAIN: self.sizes.get(MAIN, 0)})
-
-    @property
-    def _by(self) -> list[str]:
-        return ["trial"] if "trial" in self.vocabulary.columns else []
-
-    def _products(self, rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        chosen = rows.select(*self._by, "asin", *columns)
-        return chosen if self._by else chosen.distinct()
+        main = self.vocabulary.selectExpr("text", "term", "term_index", f"idf{trial_suffix(MAIN)} AS idf")
+        return replace(self, vocabulary=main.where("idf IS NOT NULL"), trials=())
 
-    def _lookup(self) -> DataFrame:
-        return broadcast_if_small(self.vocabulary, sum(self.sizes.values()))
+    def lookup(self) -> DataFrame:
+        """The vocabulary, ready to be joined."""
+        return broadcast_if_small(self.vocabulary, self.size)
 
 
 @dataclass(frozen=True)
@@ -81,7 +89,7 @@ class TextModel(Model):
     classifier: Model
 
     def _transform(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        return self.classifier.transform(rows, self.weighting.features(rows, counts))
+        return self.classifier.transform(rows, self.weighting.features(_products(rows, self.weighting), counts))
 
     def without_folds(self) -> "TextModel":
         return TextModel(self.weighting.without_folds(), self.classifier.without_folds())
@@ -89,16 +97,15 @@ class TextModel(Model):
 
 @dataclass(frozen=True)
 class TextPipeline(Learner):
-    """Learns TF-IDF weights from the training rows' term counts, then a classifier on them and on `numeric` columns.
-
-    With `per_trial`, every trial learns its own vocabulary, so no fold sees its test rows even through an idf.
-    """
+    """Learns TF-IDF weights from the term counts of all rows, then `classifier` on the rows that have a label."""
 
     classifier: Learner
     numeric: tuple[str, ...] = ()
-    per_trial: bool = False
 
     def _fit(self, rows: DataFrame, counts: DataFrame) -> TextModel:
-        documents = rows if self.per_trial else rows.select("asin").distinct()
-        weighting = TermWeighting.learn(counts, documents, self.per_trial, self.numeric)
-        return TextModel(weighting, self.classifier.fit(rows, weighting.features(rows, counts)))
+        weighting, labelled = TermWeighting.learn(counts, rows, self.numeric), rows.where("label IS NOT NULL")
+        return TextModel(weighting, self.classifier.fit(labelled, weighting.features(_products(labelled, weighting), counts)))
+
+
+def _products(rows: DataFrame, weighting: TermWeighting) -> DataFrame:
+    return rows.select("asin", *weighting.numeric).distinct()

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acclaim.learning import sparse
 from acclaim.learning.base import ROW_KEY, Learner, Model, with_probability
 from acclaim.learning.blocks import Blocks
 from acclaim.learning.sparse import SparseFeatures
@@ -15,7 +16,7 @@ from acclaim.learning.trees.growth import Growth, Wave
 from acclaim.learning.trees.inputs import Binning, LogarithmicBins, QuantileBins, TrainingSet
 from acclaim.learning.trees.rules import ForestRules, TreeRule
 from acclaim.learning.trees.scoring import Cut, Scoring
-from acclaim.learning.trials import MAIN
+from acclaim.learning.trials import MAIN, with_trial
 from acclaim.runtime import union_all
 
 
@@ -23,8 +24,7 @@ from acclaim.runtime import union_all
 class ForestModel(Model):
     """The mean, over the trees of `cut`, of class 1's share in the leaf reached. A single tree also reports its `leaf`."""
 
-    rules: ForestRules
-    binning: Binning
+    growth: Growth
     trials: tuple[int, ...]
     waves: tuple[Wave, ...]
     cut: Cut
@@ -33,18 +33,20 @@ class ForestModel(Model):
 
     @classmethod
     def grow(cls, rules: ForestRules, binning: Binning, data: TrainingSet) -> "ForestModel":
-        """Grow the trees of `rules` on rows that are binned already."""
-        waves = Growth(rules, binning.matrix, binning.width).grow(data)
-        return cls(rules, binning, tuple(data.layout.sizes), waves, Cut.first(len(rules.trees), int(rules.max_depths.max())))
+        """Grow the trees of `rules` on binned rows. No node that holds a giant row is small enough for a subtree."""
+        growth = Growth(rules, binning, sparse.ROW_CELLS)
+        whole = Cut.first(len(rules.trees), int(rules.max_depths.max()))
+        return cls(growth, tuple(data.layout.sizes), growth.grow(data), whole)
 
-    def _transform(self, rows: DataFrame, *sparse: SparseFeatures) -> DataFrame:
+    def _transform(self, rows: DataFrame, *features: SparseFeatures) -> DataFrame:
         leaf = ["string(leaf) AS leaf"] if len(self.cut.trees) == 1 else []
-        scores = self._score([self.cut], rows, *sparse).selectExpr(*ROW_KEY, *leaf, "probabilities[0] AS probability")
+        scores = self._score([self.cut], rows, *features).selectExpr(*ROW_KEY, *leaf, "probabilities[0] AS probability")
         return with_probability(rows.join(scores, ROW_KEY), F.col("probability"))
 
-    def score_cuts(self, cuts: Sequence[Cut], rows: DataFrame, *sparse: SparseFeatures) -> DataFrame:
+    def score_cuts(self, cuts: Sequence[Cut], rows: DataFrame, *features: SparseFeatures) -> DataFrame:
         """Score labelled rows by all the cuts in a single walk; `candidate` is the cut's position."""
-        scores = self._score(cuts, rows, *sparse).join(rows.select(*ROW_KEY, "label"), ROW_KEY)
+        rows = with_trial(rows)
+        scores = self._score(cuts, rows, *features).join(rows.select(*ROW_KEY, "label"), ROW_KEY)
         long = scores.selectExpr(*ROW_KEY, "label", "posexplode(probabilities) AS (candidate, probability)")
         return with_probability(long, F.col("probability"))
 
@@ -55,9 +57,9 @@ class ForestModel(Model):
         waves = tuple(replace(wave, tops=main(wave.tops), subtrees=main(wave.subtrees)) for wave in self.waves)
         return replace(self, trials=(MAIN,), waves=waves)
 
-    def _score(self, cuts: Sequence[Cut], rows: DataFrame, *sparse: SparseFeatures) -> DataFrame:
-        blocks = self.binning.scoring_blocks(rows.where(F.col("trial").isin(*self.trials)), self._tested, *sparse)
-        return Scoring(Growth(self.rules, self.binning.matrix, self.binning.width), cuts).score(blocks, self.waves)
+    def _score(self, cuts: Sequence[Cut], rows: DataFrame, *features: SparseFeatures) -> DataFrame:
+        blocks = self.growth.binning.scoring_blocks(rows.where(F.col("trial").isin(*self.trials)), self._tested, *features)
+        return Scoring(self.growth, cuts).score(blocks, self.waves)
 
     def _tested(self) -> DataFrame:
         nodes = union_all(table for wave in self.waves for table in (wave.tops, wave.subtrees) if table is not None)
@@ -93,8 +95,8 @@ class Forest(Learner):
         trees = tuple(TreeRule(depth, sample=tree) for tree, depth in enumerate(depths))
         return cls(ForestRules(trees, subsets=True), tuple(features))
 
-    def _fit(self, rows: DataFrame, sparse: SparseFeatures | None = None) -> ForestModel:
-        if bool(self.features) == (sparse is not None):
+    def _fit(self, rows: DataFrame, features: SparseFeatures | None = None) -> ForestModel:
+        if bool(self.features) == (features is not None):
             raise ValueError("A forest takes either named features or sparse ones.")
-        binned = QuantileBins.learn(rows, self.features) if self.features else LogarithmicBins.learn(rows, sparse)
+        binned = QuantileBins.learn(rows, self.features) if self.features else LogarithmicBins.learn(rows, features)
         return ForestModel.grow(self.rules, *binned)

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from acclaim.learning.blocks import FAN_IN, Arrays, Block, Blocks, Key, Vectors, partitions_for, shared_value
 from acclaim.learning.storable import Storable
 from acclaim.learning.trees import nodes as N
-from acclaim.learning.trees.inputs import NODE_CELLS, TrainingSet
+from acclaim.learning.trees.inputs import Binning, TrainingSet
 from acclaim.learning.trees.matrices import Matrix
 from acclaim.learning.trees.rules import ForestRules
-from acclaim.runtime import checkpoint
+from acclaim.runtime import checkpoint, local_table
 
 # Trees up to this depth have no subtrees, and deeper ones have tops of at least `TOP_LEVELS` levels.
 SHALLOW_DEPTH = 5
@@ -45,17 +45,17 @@ class Wave(Storable):
 
 
 @dataclass(frozen=True)
-class Growth:
-    """Grows the trees of `rules` on blocks that `matrix` reads."""
+class Growth(Storable):
+    """Grows the trees of `rules`. A node roots a subtree only if its rows store at most `node_cells` values."""
 
     rules: ForestRules
-    matrix: type[Matrix]
-    width: int
+    binning: Binning
+    node_cells: int
 
     def grow(self, data: TrainingSet) -> tuple[Wave, ...]:
         """All trees of all trials."""
         depth, groves = int(self.rules.max_depths.max()), math.ceil(len(self.rules.trees) / GROVE_TREES)
-        top_nodes = min(2 ** (depth + 1), 2 ** (SHALLOW_DEPTH + 1) + 2 * depth * data.cells // NODE_CELLS)
+        top_nodes = min(2 ** (depth + 1), 2 ** (SHALLOW_DEPTH + 1) + 2 * depth * data.cells // self.node_cells)
         step = max(1, WAVE_NODES // (top_nodes * GROVE_TREES * max(len(data.layout.sizes), 1)))
         waves = []
         with data.blocks.cached():
@@ -67,7 +67,7 @@ class Growth:
 
     def read(self, arrays: Arrays) -> Matrix:
         """A block's features."""
-        return self.matrix(arrays, self.rules, self.width)
+        return self.binning.matrix(arrays, self.rules, self.binning.width)
 
     def trees_of(self, grove: int) -> range:
         """The numbers of a grove's trees."""
@@ -76,7 +76,7 @@ class Growth:
     def roots_subtree(self, top: Arrays) -> np.ndarray:
         """Which nodes of a top are continued by a subtree."""
         deep = self.rules.max_depths[N.tree_of(top["id"])] > SHALLOW_DEPTH
-        return N.can_split(top, self.rules) & deep & (N.depth_of(top["id"]) >= TOP_LEVELS) & (top["cells"] <= NODE_CELLS)
+        return N.can_split(top, self.rules) & deep & (N.depth_of(top["id"]) >= TOP_LEVELS) & (top["cells"] <= self.node_cells)
 
     def parcels(self, matrix: Matrix, top: Arrays, arrivals: list[tuple[int, np.ndarray, np.ndarray, Arrays]]) -> Iterator:
         """(place, rows) for the subtrees of a grove, from each tree's (number, rows, nodes reached, values to carry)."""
@@ -93,7 +93,7 @@ class Growth:
     def _grow_tops(self, data: TrainingSet, groves: range) -> Tops:
         spark, tops = data.blocks.table.sparkSession, {}
         trees = [tree for grove in groves for tree in self.trees_of(grove)]
-        for trial, totals in _with_slices(data, tops).sum(self._root_totals, trees).items():
+        for trial, totals in _with_giants(data, tops).sum(self._root_totals, trees).items():
             roots = N.leaves(N.node_id(trees), dict(zip(N.MEASURES, totals.T)))
             tops |= {(trial, grove): N.take(roots, np.array(trees) // GROVE_TREES == grove) for grove in groves}
 
@@ -103,7 +103,7 @@ class Growth:
             if not growing:
                 break
             with shared_value(spark, growing) as shared:
-                counted = _with_slices(data, growing).map(partial(self._count, shared, depth, buckets))
+                counted = _with_giants(data, growing).map(partial(self._count, shared, depth, buckets))
                 proposals = counted.regroup(3, data.layout.partitions, partial(self._propose, shared))
                 if buckets > FAN_IN:
                     proposals = proposals.regroup(2, data.layout.partitions, _choose)
@@ -169,7 +169,7 @@ class Growth:
         if not tops:
             return None, 0
         cells = sum(top["cells"][self.roots_subtree(top)].sum() for top in tops.values())
-        partitions = partitions_for(cells / (GROVE_TREES * NODE_CELLS))
+        partitions = partitions_for(cells / (GROVE_TREES * self.node_cells))
         with shared_value(data.blocks.table.sparkSession, tops) as shared:
             subtrees = data.blocks.map(partial(self._dispatch, shared)).regroup(3, partitions, self._finish)
             return checkpoint(subtrees.table), partitions
@@ -203,10 +203,11 @@ class Growth:
         yield key, subtrees | {name: subtrees[name].astype(np.int32) for name in measures}
 
 
-def _with_slices(data: TrainingSet, tops: Tops) -> Blocks:
-    if data.slices is None:
+def _with_giants(data: TrainingSet, tops: Tops) -> Blocks:
+    if data.giants is None:
         return data.blocks
-    return data.blocks.union(data.slices(np.unique(np.concatenate([[-1], *(top["column"] for top in tops.values())]))))
+    tested = {(column,) for top in tops.values() for column in top["column"].tolist()}
+    return data.blocks.union(data.giants(local_table(data.blocks.table.sparkSession, tested, "column bigint")))
 
 
 def _choose(key: Key, proposals: Iterator[Block]) -> Iterator[Block]:

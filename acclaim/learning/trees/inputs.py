@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +11,9 @@ from pyspark.sql import DataFrame
 from acclaim.learning.base import feature_array
 from acclaim.learning.blocks import Arrays, Blocks, Layout, as_arrays, as_matrix
 from acclaim.learning.storable import Storable
-from acclaim.learning.sparse import SparseFeatures, pack_shards
+from acclaim.learning.sparse import SparseFeatures
 from acclaim.learning.trees.matrices import DENSE_BINS, DenseMatrix, SparseMatrix
-from acclaim.operators.numbering import number_rows
-from acclaim.runtime import checkpoint
 
-# No task gathers a node, or a single row, with more stored values than this.
-NODE_CELLS = 2**22
 # The quantiles of dense features are taken from about this many rows per trial.
 QUANTILE_ROWS = 2_048
 
@@ -28,13 +24,13 @@ _ROW_HASH = "xxhash64(asin, 'bootstrap') AS hash"
 class TrainingSet:
     """Blocks with `label`, `hash` and `cells` per row, and the largest number of `cells` in one trial.
 
-    `slices`, if any row is too long for one block, gives such rows in parts for trees that test the given columns.
+    `giants`, if any row is too long for one block, gives such rows in parts that each hold the tested columns.
     """
 
     blocks: Blocks
     layout: Layout
     cells: int
-    slices: Callable[[np.ndarray], Blocks] | None = None
+    giants: Callable[[DataFrame], Blocks] | None = None
 
 
 class Binning(Storable, ABC):
@@ -107,24 +103,16 @@ class LogarithmicBins(Binning):
 
     @classmethod
     def learn(cls, rows: DataFrame, features: SparseFeatures) -> tuple["LogarithmicBins", TrainingSet]:
-        """Bin all rows. A product with a vast vocabulary is kept out of the blocks and handled in slices."""
-        layout, slices = features.layout(rows), None
+        """Bin all rows. A product with a vast vocabulary is kept out of the blocks and comes in parts."""
         rows = rows.selectExpr("trial", "asin", "tinyint(label) AS label", _ROW_HASH)
-        total = features.extent.total
-        if features.extent.longest > NODE_CELLS:
-            giants = _giants(features)
-            slices = _slicer(rows, features, giants, layout)
-            rows = rows.join(giants, features.key, "left_anti")
-            features = replace(features, cells=features.cells.join(giants, features.key, "left_anti"))
-        return cls(features.width), TrainingSet(features.blocks(rows, layout, _binned), layout, total, slices)
+        blocks = features.blocks(rows, _binned)
+        giants = None if features.giants is None else features.giant_parts(rows, _binned, whole=True)
+        return cls(features.width), TrainingSet(blocks, features.layout(rows), features.size, giants)
 
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame], features: SparseFeatures) -> Blocks:
-        layout = features.layout(rows)
-        if features.extent.longest > NODE_CELLS:
-            giants = _giants(features)
-            needed = features.cells.join(giants, features.key, "left_semi").join(tested(), "column", "left_semi")
-            features = replace(features, cells=features.cells.join(giants, features.key, "left_anti").unionByName(needed))
-        return features.blocks(rows.select("trial", "asin"), layout, _binned)
+        rows = rows.select("trial", "asin")
+        blocks = features.blocks(rows, _binned)
+        return blocks if features.giants is None else blocks.union(features.giant_parts(rows, _binned, whole=False)(tested()))
 
 
 def _binned(arrays: Arrays) -> Arrays:
@@ -135,31 +123,3 @@ def _binned(arrays: Arrays) -> Arrays:
         arrays.setdefault("cells", arrays["lengths"] + 1)
     narrow = columns.astype(np.int32) if columns.max(initial=0) < 2**31 else columns
     return arrays | {"columns": narrow, "bins": (values.view(np.uint32) >> 18).astype(np.int16)}
-
-
-def _giants(features: SparseFeatures) -> DataFrame:
-    too_long = features.row_lengths.where(f"cells > {NODE_CELLS}")
-    return checkpoint(too_long.selectExpr("*", f"int(ceil(cells / {NODE_CELLS})) AS parts"))
-
-
-def _slicer(
-    rows: DataFrame, features: SparseFeatures, giants: DataFrame, layout: Layout
-) -> Callable[[np.ndarray], Blocks]:
-    """Deal the columns of each giant row out to `parts` shards of their own.
-
-    Every part also gets the row's values in the tested columns, so that it knows which nodes the row has reached.
-    """
-    key = features.key
-    parts = giants.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-    parts = checkpoint(number_rows(parts, "number", [], [*key, "part"]).selectExpr("*", "int(-1 - number) AS shard"))
-    members = rows.join(parts.drop("number"), key)
-    cells = checkpoint(features.cells.join(giants, key).selectExpr("* EXCEPT (cells, parts)", "column % parts AS home"))
-    shards = parts.select(*key, "part", "shard")
-
-    def slices(tested: np.ndarray) -> Blocks:
-        wanted = cells.sparkSession.createDataFrame(pa.table({"column": tested}))
-        copies = cells.join(wanted, "column", "left_semi").join(shards, key).where("part != home").drop("home")
-        own = cells.withColumnRenamed("home", "part").join(shards, [*key, "part"])
-        return pack_shards(members, own.unionByName(copies).drop("part"), layout.partitions, _binned)
-
-    return slices

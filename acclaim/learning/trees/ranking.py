@@ -58,7 +58,7 @@ def rank_by_tree(trials: Trials, features: Sequence[str], max_depth: int, criter
 
     def score(numbered: tuple[int, ForestModel]) -> DataFrame:
         first, model = numbered
-        cuts = [Cut((tree,), max_depth) for tree in range(len(model.rules.trees))]
+        cuts = [Cut((tree,), max_depth) for tree in range(len(model.growth.rules.trees))]
         return model.score_cuts(cuts, trials.folds.test).withColumn("candidate", F.expr(f"candidate + {first}"))
 
     return _ranking(union_all(in_parallel(trials.rows.sparkSession, score, models)), features, drops)
@@ -79,7 +79,7 @@ def _eliminate(trial: int, columns: list[int], known: dict, drops: list[_Drop])
 
 
 def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataFrame:
-    """Rank features by the share of a forest's one-split trees that use them. See `_ranking` for the result.
+    """Rank features by their share of the impurity reduction in a forest of stumps. See `_ranking` for the result.
 
     A stump's best split on one feature does not depend on the other features. One pass over the data finds all
     of these, and each forest of the elimination picks among them by fresh feature subsets.
@@ -94,15 +94,15 @@ def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataF
         while columns:
             subsets = [np.sort(random.choice(columns, round(math.sqrt(len(columns))), replace=False)) for _ in range(trees)]
             picks = [int(subset[gain[tree, subset].argmax()]) for tree, subset in enumerate(subsets)]
-            uses = np.bincount(picks, gain[np.arange(trees), picks] > 0, width)
-            drops.append(_drop_weakest(trial, len(cuts), columns, uses))
+            merits = np.bincount(picks, gain[np.arange(trees), picks], width)
+            drops.append(_drop_weakest(trial, len(cuts), columns, merits))
             cuts.append(Cut(tuple(tree * width + column for tree, column in enumerate(picks)), 1))
     return _ranking(model.score_cuts(cuts, trials.folds.test), features, drops)
 
 
 def _gains(model: ForestModel) -> dict[int, np.ndarray]:
     """Per trial, the impurity reduction by tree and column of a forest without subtrees."""
-    gains = {trial: np.zeros((len(model.rules.trees), model.binning.width)) for trial in model.trials}
+    gains = {trial: np.zeros((len(model.growth.rules.trees), model.growth.binning.width)) for trial in model.trials}
     for wave in model.waves:
         for (trial, _), nodes in Blocks(wave.tops, 1).collect():
             np.add.at(gains[trial], (tree_of(nodes["id"]), nodes["column"]), nodes["gain"])

@@ -17,6 +17,11 @@ def with_trial(rows: DataFrame) -> DataFrame:
     return rows if "trial" in rows.columns else rows.withColumn("trial", F.lit(MAIN))
 
 
+def trial_suffix(trial: int) -> str:
+    """What ends the names of a trial's columns in a table that has such columns for every trial."""
+    return "_main" if trial == MAIN else f"_{trial}"
+
+
 def trial_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of rows in each trial that has any."""
     return dict(sorted(rows.groupBy("trial").count().collect()))

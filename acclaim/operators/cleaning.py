@@ -29,11 +29,13 @@ BOTH_TEXTS = {"review": "review_text", "summary": "summary"}
 
 # A word list up to this long is applied inside an expression, before texts become rows. Longer ones are joined.
 INLINE_WORDS = 5_000
+# The dictionary grows with the word lists only, not with the reviews.
+DICTIONARY_PARTITIONS = 4
 
 
 def inline_rows(word_list: DataFrame) -> tuple[list[Row], bool]:
     """As many rows with a letter-only `word` as fit inside an expression, and whether those are all."""
-    found = word_list.where(r"word RLIKE r'\A\p{L}+\z'").take(INLINE_WORDS + 1)
+    found = word_list.where(r"word RLIKE r'\A\p{L}+\z'").coalesce(1).take(INLINE_WORDS + 1)
     return found[:INLINE_WORDS], len(found) <= INLINE_WORDS
 
 
@@ -104,7 +106,7 @@ class TextCleaner:
         ]
         best = "min_by(listed, struct(listed IS NULL, length(listed), listed != word, listed))"
         lemma = f"if(any(origin = 'list'), {best} FILTER (WHERE origin = 'list' OR listed = word), {best})"
-        by_word = union_all(mentions).where("word IS NOT NULL").repartition("word").groupBy("word")
+        by_word = union_all(mentions).where("word IS NOT NULL").repartition(DICTIONARY_PARTITIONS, "word").groupBy("word")
         return by_word.agg(F.expr(f"coalesce({lemma}, word) AS lemma"), F.expr("any(origin = 'stop') AS stop"))
 
     def lemmas(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
@@ -139,7 +141,7 @@ class TextCleaner:
             rows = to_words(rows, column, stop)
         sizes = ", ".join(f"size(`{column}`)" for column in texts.values())
         words = " || ".join(f"`{column}`" for column in texts.values())
-        whole_row = f"struct({', '.join(others)}, _sizes, array_join(_words, ' ') AS _text)"
+        whole_row = f"struct(* EXCEPT (`{key}`, _words, _position, _word), array_join(_words, ' ') AS _text)"
         gathered = (
             rows.selectExpr(*others, f"array({sizes}) AS _sizes", f"{words} AS _words")
             .selectExpr("*", "posexplode_outer(_words) AS (_position, _word)")
@@ -148,7 +150,8 @@ class TextCleaner:
             .where("stop IS NOT NULL OR _row IS NOT NULL")
             .groupBy(key)
             .agg(
-                F.expr("first(_row) IGNORE NULLS AS _row"),
+                # first() would copy the row once for every change.
+                F.expr("collect_list(_row)[0] AS _row"),
                 F.expr(
                     """sort_array(collect_list(struct(_position, if(stop, NULL, lemma) AS lemma))
                                   FILTER (WHERE stop IS NOT NULL)) AS _changes"""
@@ -165,7 +168,7 @@ class TextCleaner:
             results += [f"array_join({own}, ' ') AS {name}_clean", f"size(array_compact({own})) AS {name}_words"]
             offset += f" + _sizes[{index}]"
         return (
-            gathered.selectExpr("_row.*", "split(_row._text, ' ') AS _words", "_changes")
+            gathered.selectExpr(f"`{key}`", "_row.*", "split(_row._text, ' ') AS _words", "_changes")
             .selectExpr(*others, "_sizes", f"{patched} AS _words")
             .selectExpr(*others, *results)
         )

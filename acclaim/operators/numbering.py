@@ -1,12 +1,11 @@
 """Consecutive row numbers for groups of any size. A plain window would sort each group in a single task."""
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acclaim.runtime import checkpoint, local_table
+from acclaim.runtime import checkpoint
 
 
 def number_by_bucket(rows: DataFrame, name: str, by: Sequence[str], bucket: Column, order: Sequence[str]) -> DataFrame:
@@ -23,19 +22,17 @@ def number_by_bucket(rows: DataFrame, name: str, by: Sequence[str], bucket: Colu
     return bucketed.join(offsets, keys).select(*rows.columns, number.alias(name))
 
 
-def number_rows(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """`number_by_bucket` for a few groups and an order of unknown distribution: a global sort finds even stretches.
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Add column `name`, which numbers all rows from 0 in an `order` of unknown distribution.
 
-    Its bounds come from a random sample, so the stretches are checkpointed before anything relies on them. Their
-    offsets take one row per partition and group.
+    A global sort cuts the order into even stretches. Its bounds come from a random sample, so the stretches are
+    checkpointed before anything relies on them. Only their sizes, one per partition, are collected.
     """
-    keys = [*by, "_stretch"]
-    ordered = rows.orderBy(*by, *order)
-    placed = checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _stretch", "monotonically_increasing_id() AS _id"))
-    stretches = placed.groupBy(keys).agg(F.expr("min(_id) AS _shift"), F.expr("count(*) AS _size"))
-    shifts, numbered = [], Counter()
-    for *group, stretch, first_id, size in sorted(stretches.collect(), key=lambda row: row["_stretch"]):
-        shifts.append((*group, stretch, numbered[tuple(group)] - first_id))
-        numbered[tuple(group)] += size
-    table = local_table(rows.sparkSession, shifts, stretches.drop("_size").schema.toDDL())
-    return placed.join(F.broadcast(table), keys).select(*rows.columns, F.expr(f"_id + _shift AS `{name}`"))
+    places = "spark_partition_id() AS _stretch", "monotonically_increasing_id() AS _id"
+    placed = checkpoint(rows.orderBy(*order).selectExpr("*", *places))
+    stretches = sorted(placed.groupBy("_stretch").agg(F.expr("min(_id)"), F.expr("count(*)")).collect())
+    shifts, numbered = [0] * (stretches[-1][0] + 1 if stretches else 1), 0
+    for stretch, first_id, size in stretches:
+        shifts[stretch], numbered = numbered - first_id, numbered + size
+    number = f"_id + array({', '.join(f'{shift}L' for shift in shifts)})[_stretch] AS `{name}`"
+    return placed.selectExpr("* EXCEPT (_stretch, _id)", number)

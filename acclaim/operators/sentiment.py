@@ -27,6 +27,8 @@ SCORE_STEPS = {"compound": 10_000, "pos": 1_000, "neg": 1_000}
 SCORES = (*SCORE_STEPS, "flag")
 SCORE_COLUMNS = tuple(f"{text}_{score}" for text in BOTH_TEXTS for score in SCORES)
 
+# Columns too long to group by travel in a struct of this name, on the first word of a text only.
+_CARRIED = "carried"
 _HAS_TONE = "valence IS NOT NULL OR shift != 0 OR reach > 0"
 
 
@@ -47,8 +49,13 @@ class SentimentScorer:
         cleaned, tones = side_by_side(
             rows.sparkSession, lambda: self.cleaner.clean(rows, texts, key), lambda: self._tones_by_lemma
         )
-        words = text_rows(cleaned.drop(*[f"{name}_words" for name in texts]), {name: f"{name}_clean" for name in texts})
-        words = words.withColumn("content", F.expr("if(content = '', array(), split(content, ' '))"))
+        kept = cleaned.drop(*[f"{name}_words" for name in texts])
+        words = text_rows(kept, {name: f"{name}_clean" for name in texts}).selectExpr(
+            f"`{key}`",
+            f"struct(* EXCEPT (`{key}`, text, content)) AS {_CARRIED}",
+            "text",
+            "if(content = '', array(), split(content, ' ')) AS content",
+        )
         return _score(words, texts, "length(word) > 1", tones)
 
     def score(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
@@ -106,9 +113,12 @@ class SentimentScorer:
 
 def _score(words: DataFrame, names: Collection[str], scored: str, tones: DataFrame) -> DataFrame:
     """Score the arrays `content` of `text_rows`, looking only at each `word` that meets the condition `scored`."""
-    others = [f"`{name}`" for name in words.drop("text", "content").columns]
-    texts = words.selectExpr(*others, "text", "size(content) AS kept", f"filter(content, word -> {scored}) AS words")
-    sums, scores = [], []
+    keys = [f"`{name}`" for name in words.drop("text", "content", _CARRIED).columns]
+    texts = words.selectExpr("* EXCEPT (content)", "size(content) AS kept", f"filter(content, word -> {scored}) AS words")
+    valued, sums, scores = _word_values(texts, tones), [], []
+    if _CARRIED in words.columns:
+        sums.append(f"collect_list({_CARRIED})[0] AS {_CARRIED}")
+        scores.append(f"{_CARRIED}.*")
     for name in names:
         here = f"text = '{name}'"
         sums += [
@@ -127,16 +137,18 @@ def _score(words: DataFrame, names: Collection[str], scored: str, tones: DataFra
         steps = {score: f"bigint(rint({exact[score]} * {unit}))" for score, unit in SCORE_STEPS.items()}
         scores += [f"{name}_words", *[f"{steps[score]} / {unit} AS {name}_{score}" for score, unit in SCORE_STEPS.items()]]
         scores.append(f"int({steps['compound']} > 0) AS {name}_flag")
-    return _word_values(texts, tones).groupBy(others).agg(*map(F.expr, sums)).selectExpr(*others, *scores)
+    return valued.groupBy(keys).agg(*map(F.expr, sums)).selectExpr(*keys, *scores)
 
 
 def _word_values(texts: DataFrame, tones: DataFrame) -> DataFrame:
     """One row per lexicon word in `words` with its `value` in context, and at least one row per text."""
     distances = range(1, len(BOOST_DECAY) + 1)
     earlier = [f"get(words, position - {distance}) AS before_{distance}" for distance in distances]
+    single = texts.selectExpr("*", "posexplode_outer(words) AS (position, word)")
+    if _CARRIED in texts.columns:
+        single = single.withColumn(_CARRIED, F.expr(f"if(position > 0, NULL, {_CARRIED})"))
     hits = (
-        texts.selectExpr("*", "posexplode_outer(words) AS (position, word)")
-        .selectExpr("* EXCEPT (words)", "size(words) AS length", *earlier)
+        single.selectExpr("* EXCEPT (words)", "size(words) AS length", *earlier)
         .join(tones.selectExpr("word", "valence AS value"), "word", "left")
         .where("value IS NOT NULL OR coalesce(position, 0) = 0")
     )

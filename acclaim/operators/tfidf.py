@@ -1,7 +1,6 @@
 """TF-IDF on long tables. A document is all the text of one product, but it is never put together in one row.
 
-`text` tells reviews from summaries; each has a vocabulary of its own. `by` names further columns that keep
-separate vocabularies apart, such as the trials of a cross-validation.
+`text` tells reviews from summaries; each has a vocabulary of its own.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,32 +32,30 @@ def smoothed_idf(documents: str | int, document_count: str) -> Column:
     return F.expr(f"ln((1 + {documents}) / (1 + {document_count})) + 1")
 
 
-def learn_vocabulary(counts: DataFrame, documents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """(by, text, term, document_count, idf) for every term of the training `documents` (by, asin).
+def learn_vocabulary(counts: DataFrame, documents: DataFrame, subsets: Mapping[str, str] | None = None) -> DataFrame:
+    """(text, term, document_count, idf) for every term of the products in `documents`, which may have no terms.
 
-    A document without terms still counts towards the number of documents.
+    `subsets` learns several vocabularies in one pass. It maps suffixes for the last two columns to conditions on the
+    documents, and an idf is null where its subset lacks the term.
     """
-    documents = documents.select(*by, "asin")
-    used = counts.select("asin", "text", "term").join(documents, "asin")
-    terms = used.groupBy(*by, "text", "term").agg(F.expr("count(*) AS document_count"))
-    if not by:
-        return terms.withColumn("idf", smoothed_idf(documents.count(), "document_count"))
-    sizes = broadcast_if_small(checkpoint(documents.groupBy(*by).agg(F.expr("count(*) AS documents"))))
-    return terms.join(sizes, list(by)).withColumn("idf", smoothed_idf("documents", "document_count")).drop("documents")
+    subsets = subsets or {"": "true"}
+    sizes = documents.selectExpr(*[f"count_if({condition})" for condition in subsets.values()]).first()
+    uses = [F.expr(f"count_if({condition}) AS document_count{suffix}") for suffix, condition in subsets.items()]
+    idfs = {f"idf{suffix}": smoothed_idf(size, f"nullif(document_count{suffix}, 0)") for suffix, size in zip(subsets, sizes)}
+    return counts.join(documents, "asin").groupBy("text", "term").agg(*uses).withColumns(idfs)
 
 
-def number_terms(vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def number_terms(vocabulary: DataFrame) -> DataFrame:
     """Add `term_index`, which counts from 0 through one text's terms after the other, in code point order."""
-    return number_rows(vocabulary, "term_index", by, ["text", "term"])
+    return number_rows(vocabulary, "term_index", ["text", "term"])
 
 
-def weigh(counts: DataFrame, vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Keep the stored counts of known terms and add their `weight`: count times idf, at unit length per document.
 
     Lengths are aggregated and joined back, as a window would hold a product's whole vocabulary in one task.
     """
-    document = [*by, "asin", "text"]
-    known = counts.join(vocabulary, [*by, "text", "term"])
+    known, document = counts.join(vocabulary, ["text", "term"]), ["asin", "text"]
     lengths = known.groupBy(document).agg(F.expr("sqrt(sum(pow(term_count * idf, 2))) AS length"))
     weighted = known.join(broadcast_if_small(checkpoint(lengths)), document)
     return weighted.selectExpr("* EXCEPT (length)", "term_count * idf / length AS weight")

@@ -21,7 +21,7 @@ Totals = Mapping[str, tuple[str, str]]
 
 ACTIVITY: Totals = {
     "review_rows": ("sum", "1"),
-    "review_count": ("sum", "int(reviewer_id IS NOT NULL)"),
+    "review_count": ("sum", "int(has_author)"),
     "verified_count": ("sum", "int(verified IS TRUE)"),
     "verified_known": ("sum", "int(verified IS NOT NULL)"),
     "vote_sum": ("sum", "double(votes)"),
@@ -47,8 +47,9 @@ def with_votes(reviews: DataFrame) -> DataFrame:
 
 
 def of_products(reviews: DataFrame) -> DataFrame:
-    """The reviews that name a product, ready to be totalled."""
-    return with_votes(reviews.where("asin IS NOT NULL"))
+    """The reviews that name a product, with only as much of their votes, images and authors as the totals need."""
+    named = reviews.where("asin IS NOT NULL")
+    return with_votes(named.selectExpr("* EXCEPT (reviewer_id)", "reviewer_id IS NOT NULL AS has_author"))
 
 
 def contributions(reviews: DataFrame, totals: Totals) -> DataFrame:
@@ -57,9 +58,14 @@ def contributions(reviews: DataFrame, totals: Totals) -> DataFrame:
 
 
 def product_totals(reviews: DataFrame, totals: Totals = ALL_TOTALS) -> DataFrame:
-    """The totals and `unique_reviewers` per split and asin. Spark skips whichever of them go unused."""
-    aggregates = [F.expr(f"{function}({value}) AS {name}") for name, (function, value) in totals.items()]
-    return reviews.groupBy(*PRODUCT_KEY).agg(*aggregates, F.expr("count(DISTINCT reviewer_id) AS unique_reviewers"))
+    """The totals per split and asin. Spark skips whichever of them go unused."""
+    return merge_totals(contributions(reviews, totals), totals)
+
+
+def with_unique_reviewers(totals: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add `unique_reviewers`. It is counted apart, so that only its three columns are shuffled by product and author."""
+    named = reviews.where("asin IS NOT NULL").groupBy(*PRODUCT_KEY)
+    return totals.join(named.agg(F.expr("count(DISTINCT reviewer_id) AS unique_reviewers")), PRODUCT_KEY, "left")
 
 
 def merge_totals(parts: DataFrame, totals: Totals) -> DataFrame:

@@ -97,7 +97,8 @@ def shallow_net_job(spark: SparkSession, source: Source, output: str | None = No
     scored = checkpoint(model.transform(trial.test))
     history = model.history_table(spark).drop("trial").coalesce(1)
     publish_all(data.workspace(output, "shallow_net"), history=history, **holdout_reports(scored))
-    return scored.select("asin", "label", *models.SHALLOW_NET_FEATURES, "probability", "prediction")
+    inputs = "int(review_majority) AS review_majority", "verified_share"
+    return scored.selectExpr("asin", "label", *inputs, "probability", "prediction")
 
 
 def soft_vote(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from acclaim.learning.base import Learner
 from acclaim.learning.mllib import entropy_tree, random_forest
 from acclaim.learning.naive_bayes import GaussianNaiveBayes
-from acclaim.learning.text_features import TextPipeline
 from acclaim.learning.trials import MAIN, Trials
 from acclaim.learning.voting import Panel, mean_probability
 from acclaim.operators import metrics
@@ -15,6 +14,7 @@ from acclaim.operators.features import NUMERIC_FEATURES
 from acclaim.plans import models
 from acclaim.plans.classifiers import score_holdout
 from acclaim.plans.dataset import Dataset, Source
+from acclaim.plans.text_classifiers import term_features
 from acclaim.runtime import checkpoint
 from acclaim.sources.versions import publish
 
@@ -58,7 +58,7 @@ def scaled_model_comparison(spark: SparkSession, source: Source, output: str | N
 def text_model_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Compare four classifiers on term weights, and a soft vote, by their per-class results on the hold-out."""
     members = {**models.TEXT_VOTE.members, "svm": models.TEXT_SVM}
-    scored = score_holdout(TextPipeline(Panel(members)), *Dataset.of(spark, source).text_examples())
+    scored = score_holdout(Panel(members), *term_features(Dataset.of(spark, source)))
     return metrics.class_report(_counts(scored, list(members), list(models.TEXT_VOTE.members)), "model")
 
 

@@ -13,8 +13,8 @@ from acclaim.operators.cleaning import BOTH_TEXTS, REVIEW_TEXT, TextCleaner
 from acclaim.operators.numbering import number_rows
 from acclaim.operators.sentiment import SentimentScorer
 from acclaim.operators.splitting import labelled_products, with_holdout
-from acclaim.operators.totals import of_products, product_totals
-from acclaim.runtime import checkpoint, shared_folder, side_by_side, spread
+from acclaim.operators.totals import of_products, product_totals, with_unique_reviewers
+from acclaim.runtime import checkpoint, shared_folder, side_by_side, spread, stage
 from acclaim.sources import files
 from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.tables import read_table, table_path
@@ -85,7 +85,8 @@ class Dataset:
 
     def totals(self, splits: Sequence[str] = ()) -> DataFrame:
         """All totals of every reviewed key, from one pass over the reviews of the named splits or of all."""
-        return product_totals(self.scorer.score(of_products(in_splits(self.reviews, splits)), BOTH_TEXTS))
+        scored = self.scorer.score(of_products(in_splits(self.reviews, splits)), BOTH_TEXTS)
+        return with_unique_reviewers(product_totals(scored), in_splits(self.table("reviews"), splits))
 
     def feature_table(self, names: Sequence[str] = features.NUMERIC_FEATURES, splits: Sequence[str] = ()) -> DataFrame:
         """The named features of every product that has reviews, in the named splits or in all."""
@@ -122,16 +123,16 @@ class Dataset:
     def term_counts(self, splits: Sequence[str] = (), texts: Mapping[str, str] = REVIEW_TEXT) -> DataFrame:
         """How often each term occurs per product, in the named splits or in all."""
         reviews, products = in_splits(self.reviews, splits), in_splits(self.products, splits)
-        return checkpoint(tfidf.term_counts(reviews, products, self.cleaner, texts))
+        return stage(tfidf.term_counts(reviews, products, self.cleaner, texts))
 
     @cached_property
     def _json_tables(self) -> dict[str, DataFrame]:
         root, _, category = self.json_category.rstrip("/").rpartition("/")
         records, products = JsonFolders(self.spark, root or ".").load(category)
-        reviews = number_rows(checkpoint(records), "review_id", [], ["file_path", "record_no"])
+        reviews = number_rows(stage(records), "review_id", ["file_path", "record_no"])
         return {
-            "reviews": checkpoint(reviews.selectExpr("review_id", "* EXCEPT (review_id, category, file_path, record_no)")),
-            "products": checkpoint(products.select(*features.PRODUCT_COLUMNS)),
+            "reviews": stage(reviews.selectExpr("review_id", "* EXCEPT (review_id, category, file_path, record_no)")),
+            "products": stage(products.select(*features.PRODUCT_COLUMNS)),
         }
 
 

@@ -7,7 +7,7 @@ from acclaim.functions.numbers import whole_number
 from acclaim.operators import features, sketches
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.features import ACTIVITY_FEATURES, ENSEMBLE_FEATURES, NUMERIC_FEATURES, TIMING, derive
-from acclaim.operators.totals import ACTIVITY, LENGTHS, PRODUCT_KEY, of_products, product_totals, with_votes
+from acclaim.operators.totals import ACTIVITY, LENGTHS, of_products, product_totals, with_unique_reviewers, with_votes
 from acclaim.plans.dataset import Dataset, Source
 from acclaim.runtime import checkpoint
 
@@ -88,4 +88,5 @@ def class_feature_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _activity(data: Dataset) -> DataFrame:
-    return product_totals(of_products(data.table("reviews")), ACTIVITY)
+    reviews = data.table("reviews")
+    return with_unique_reviewers(product_totals(of_products(reviews), ACTIVITY), reviews)

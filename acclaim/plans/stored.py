@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from acclaim.operators import features
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.documents import document_parts, join_parts
-from acclaim.operators.totals import ACTIVITY, LENGTHS, of_products, product_totals
+from acclaim.operators.totals import ACTIVITY, LENGTHS, of_products, product_totals, with_unique_reviewers
 from acclaim.plans.dataset import Dataset, Source
 from acclaim.runtime import in_parallel
 from acclaim.sources.versions import VersionedFolder, publish, read_published
@@ -40,7 +40,7 @@ def extended_features(spark: SparkSession, source: Source, output: str | None =
     if VersionedFolder(spark, base_path).is_at(data.fingerprint):
         base = read_published(spark, base_path)
     else:
-        base = _store_base_features(data, product_totals(of_products(scored)), output)
+        base = _store_base_features(data, with_unique_reviewers(product_totals(of_products(scored)), scored), output)
     return publish(extend(base, scored), data.workspace(output, EXTENDED_FEATURES), tag=data.fingerprint)
 
 

@@ -13,7 +13,7 @@ from acclaim.operators.features import with_label
 from acclaim.operators.sentiment import SCORE_COLUMNS, SCORES
 from acclaim.operators.totals import PRODUCT_KEY
 from acclaim.plans.dataset import TRAIN, Dataset, Source, in_splits
-from acclaim.runtime import broadcast_if_small, checkpoint
+from acclaim.runtime import broadcast_if_small, checkpoint, stage
 
 
 def review_tokens(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +64,7 @@ def product_documents(spark: SparkSession, source: Source) -> DataFrame:
     """Join each product's cleaned reviews into one text, and its cleaned summaries into another."""
     data = Dataset.of(spark, source)
     reviews = data.reviews.where("asin IS NOT NULL").select("review_id", *PRODUCT_KEY, *BOTH_TEXTS.values())
-    return documents_of(data.products, checkpoint(data.cleaner.clean(reviews, BOTH_TEXTS)))
+    return documents_of(data.products, stage(data.cleaner.clean(reviews, BOTH_TEXTS)))
 
 
 def tfidf_vocabulary(spark: SparkSession, source: Source) -> DataFrame:

@@ -37,8 +37,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/acclaim/{purpose}-{uuid.uuid4().hex}"
+    """A new path for intermediate results, in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/acclaim/scratch/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -47,6 +47,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: several times smaller, and later scans read only what they need."""
+    path = fresh_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while an iterative algorithm passes over them."""

@@ -13,7 +13,7 @@ from acclaim.operators import tfidf
 from acclaim.operators.cleaning import BOTH_TEXTS, REVIEW_TEXT, TextCleaner
 from acclaim.operators.features import ENSEMBLE_FEATURES, feature_table
 from acclaim.operators.sentiment import SentimentScorer
-from acclaim.operators.totals import ALL_TOTALS, PRODUCT_KEY, contributions, merge_totals, of_products
+from acclaim.operators.totals import ALL_TOTALS, PRODUCT_KEY, merge_totals, of_products, product_totals
 from acclaim.runtime import checkpoint, side_by_side
 from acclaim.sources.growing_tables import AppendTable, KeyedTable
 from acclaim.sources.versions import publish
@@ -43,7 +43,7 @@ class FeatureStore:
 
         def sum_up() -> DataFrame:
             scored = scorer.score(of_products(reviews), BOTH_TEXTS).withColumn("load", F.lit(latest.number + 1 if latest else 0))
-            return checkpoint(merge_totals(contributions(scored, _STORED_TOTALS), _STORED_TOTALS))
+            return checkpoint(product_totals(scored, _STORED_TOTALS))
 
         authors = AppendTable(self.spark, f"{self.folder}/authors")
         added, unseen = side_by_side(self.spark, sum_up, lambda: authors.append_unseen(pairs, name))

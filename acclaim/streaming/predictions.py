@@ -13,7 +13,7 @@ from acclaim.learning.storable import Storable
 from acclaim.operators import features
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.sentiment import SentimentScorer
-from acclaim.operators.totals import ALL_TOTALS, PRODUCT_KEY, contributions, merge_totals, of_products
+from acclaim.operators.totals import ALL_TOTALS, PRODUCT_KEY, merge_totals, of_products, product_totals
 from acclaim.runtime import checkpoint, local_table
 from acclaim.sources.growing_tables import KeyedTable
 from acclaim.streaming.base import Stream
@@ -74,5 +74,5 @@ class LivePredictions(Stream):
         if table.is_at(tag):
             return
         scored = self.scorer.score(of_products(reviews), BOTH_TEXTS)
-        added = merge_totals(contributions(scored, ALL_TOTALS), ALL_TOTALS).join(self.products, PRODUCT_KEY, "left_semi")
+        added = product_totals(scored).join(self.products, PRODUCT_KEY, "left_semi")
         table.upsert(classifier.predict(merge_totals(table.with_stored(checkpoint(added)), ALL_TOTALS)), tag)
