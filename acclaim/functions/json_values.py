@@ -1,4 +1,4 @@
-"""Strict JSON parsing that remembers the type each value was written with.
+"""Strict JSON parsing that remembers the type each value was written with. The functions map SQL text to SQL text.
 
 `from_json` is lenient where validation must not be: it ignores text after the first value, and it reads `"7"` and
 `7` alike. So every JSON string is given a leading mark before parsing, and all values are then read as strings:
@@ -6,48 +6,48 @@ a *marked value* that starts with the mark was text, and any other is the JSON s
 array or object. Fractions are marked as text too, which keeps `3.70` from being rewritten as `3.7`.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MARK = "~"
 
 _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
 _FRACTION = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,\]}])"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def mark_text(document: Column) -> Column:
+def mark_text(document: str) -> str:
     """Mark the strings (object keys included) and fractions of a JSON text. Invalid JSON stays invalid."""
-    return F.regexp_replace(document, f'"{_STRING_CONTENT}"|{_FRACTION}', f'"{MARK}$1$2"')
+    return f"""regexp_replace({document}, r'"{_STRING_CONTENT}"|{_FRACTION}', '"{MARK}$1$2"')"""
 
 
-def parse_whole(marked: Column, data_type: str) -> Column:
+def parse_whole(marked: str, data_type: str) -> str:
     """Parse marked JSON; null unless the entire text is one value of that type.
 
     The text is wrapped in an object with unmarked keys. Both come out, alone, only if it ended where it should.
     """
-    wrapped = F.concat(F.lit('{"value":'), marked, F.lit(',"end":null}'))
-    parsed = F.array(F.from_json(wrapped, f"map<string,{data_type}>", _STRICT))
-    complete = F.filter(parsed, lambda entries: F.map_keys(entries) == F.array(F.lit("value"), F.lit("end")))
-    return F.get(complete, 0)["value"]
+    parsed = f"""from_json('{{"value":' || {marked} || ',"end":null}}', 'map<string, {data_type}>', {_STRICT})"""
+    return f"get(filter(array({parsed}), wrapper -> map_keys(wrapper) = array('value', 'end')), 0)['value']"
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: str) -> str:
     """A marked value as text: a string's content, or the JSON spelling of anything else."""
-    spelling = F.regexp_replace(value, f'"{MARK}{_STRING_CONTENT}"', '"$1"')
-    return F.when(value.startswith(MARK), F.substr(value, F.lit(2))).otherwise(spelling)
+    spelling = f"""regexp_replace({value}, r'"{MARK}{_STRING_CONTENT}"', '"$1"')"""
+    return f"if(startswith({value}, '{MARK}'), substr({value}, 2), {spelling})"
 
 
-def as_integer(value: Column) -> Column:
+def as_integer(value: str) -> str:
     """A marked value as a 64-bit integer; null if it was anything else."""
-    return value.try_cast("bigint")
+    return f"try_cast({value} AS bigint)"
+
+
+def as_label(value: str) -> str:
+    """A marked value as the integer 0 or 1; null if it was anything else."""
+    return f"CASE {value} WHEN '0' THEN 0 WHEN '1' THEN 1 END"
 
 
-def as_boolean(value: Column) -> Column:
+def as_boolean(value: str) -> str:
     """A marked value as a boolean; null if it was anything else."""
-    return F.when(value.isin("true", "false"), value == "true")
+    return f"CASE {value} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
-def as_text_array(value: Column) -> Column:
+def as_text_array(value: str) -> str:
     """A marked value as an array of texts; null if it was no array."""
-    return F.when(value.startswith("["), F.transform(F.from_json(value, "array<string>"), as_text))
+    return f"if(startswith({value}, '['), transform(from_json({value}, 'array<string>'), x -> {as_text('x')}), NULL)"

@@ -48,6 +48,11 @@ class Layout:
     shards: int
     partitions: int
 
+    @property
+    def largest(self) -> int:
+        """The number of rows in the largest trial."""
+        return max(self.sizes.values(), default=0)
+
     @classmethod
     def of(cls, rows: DataFrame) -> "Layout":
         """Blocks of at most about `BLOCK_ROWS` rows, and at least two for each trial."""

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from acclaim.learning.storable import Storable
+
 DECIMALS = 9
 LEAF_POINTS = 96
 QUERY_CHUNK = 4_096
 
 
 @dataclass(frozen=True)
-class KdTree:
+class KdTree(Storable):
     """A complete tree of median cuts. Node n has the children 2n and 2n + 1, and the leaves are the boxes 0, 1, 2..."""
 
     axes: np.ndarray

@@ -19,6 +19,7 @@ from acclaim.learning.base import ROW_KEY, Learner, Model, feature_array, with_p
 from acclaim.learning.blocks import as_matrix, partitions_for
 from acclaim.learning.neighbours.boxes import KdTree, Neighbourhood
 from acclaim.learning.trials import MAIN, with_trial
+from acclaim.operators.splitting import keyed_sample
 from acclaim.runtime import checkpoint
 
 BOX_POINTS = 16_384
@@ -43,8 +44,7 @@ class NeighboursModel(Model):
     count: int
     power: int
     examples: DataFrame
-    axes: tuple[int, ...]
-    cuts: tuple[float, ...]
+    tree: KdTree
 
     scores_in_place = False
 
@@ -61,7 +61,7 @@ class NeighboursModel(Model):
 
         With a `thoroughness` below 1, no neighbour is further away than the true one of its rank divided by it.
         """
-        near, tree = Neighbourhood(self.count, self.power, thoroughness), KdTree(np.array(self.axes), np.array(self.cuts))
+        near, tree = Neighbourhood(self.count, self.power, thoroughness), self.tree
         queries = with_trial(rows).select(*ROW_KEY, feature_array(self.features).alias("features"))
         at_home = checkpoint(queries.withColumns({"radius": F.lit(math.inf), "box": _box_of(tree)}))
         first = checkpoint(self._visit(at_home, near))
@@ -73,7 +73,7 @@ class NeighboursModel(Model):
 
     def _visit(self, visits: DataFrame, near: Neighbourhood) -> DataFrame:
         """For each visit, the nearest examples of its box that lie within its radius."""
-        lanes = np.zeros(len(self.cuts), int)
+        lanes = np.zeros(len(self.tree.cuts), int)
         for box, count in visits.groupBy("box").count().collect():
             lanes[box] = math.ceil(count / LANE_QUERIES)
         tasks = pa.table({"box": np.arange(len(lanes)), "lanes": lanes, "first": np.cumsum(lanes) - lanes})
@@ -108,11 +108,12 @@ class NearestNeighbours(Learner):
             .where(f"copy <= {self.count}")
             .drop("copy")
         )
-        levels = min(max((examples.count() // BOX_POINTS).bit_length(), MIN_LEVELS), MAX_LEVELS)
-        sample = examples.orderBy(F.xxhash64("asin")).limit(SAMPLE_PER_BOX << levels).select("features").toArrow()
+        size = examples.count()
+        levels = min(max((size // BOX_POINTS).bit_length(), MIN_LEVELS), MAX_LEVELS)
+        sample = keyed_sample(examples, SAMPLE_PER_BOX << levels, size).select("features").toArrow()
         tree = KdTree.build(as_matrix(sample[0]) if len(sample) else np.zeros((0, len(self.features))), levels)
-        placed = examples.withColumn("box", _box_of(tree))
-        return NeighboursModel(self.features, self.count, self.power, checkpoint(placed), *(tuple(part.tolist()) for part in (tree.axes, tree.cuts)))
+        placed = checkpoint(examples.withColumn("box", _box_of(tree)))
+        return NeighboursModel(self.features, self.count, self.power, placed, tree)
 
 
 def votes_by_size(neighbours: DataFrame, largest: int) -> DataFrame:

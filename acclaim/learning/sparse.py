@@ -1,7 +1,7 @@
 """Sparse features, such as term weights, as a table with one row per non-zero value."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from threading import Lock
@@ -31,13 +31,14 @@ class SparseFeatures:
     """`cells` holds about `size` rows (asin, column, section, value), with columns below `width` and positive values.
 
     A product's values in the same `section` count as scaled to unit length together; section 0 stays as it is.
-    If `trials` are named, each has a value column of its own instead, which is null where it lacks the cell.
+    Where trials have different features, `trial_widths` says how many columns each of them uses, and each has a
+    value column of its own, which is null where it lacks the cell.
     """
 
     cells: DataFrame
     width: int
     size: int
-    trials: tuple[int, ...] = ()
+    trial_widths: Mapping[int, int] = field(default_factory=dict)
     _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
     def of_rows(self, rows: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ class SparseFeatures:
 
     @property
     def _value_columns(self) -> dict[int, str]:
-        return {trial: f"value{trial_suffix(trial)}" for trial in self.trials}
+        return {trial: f"value{trial_suffix(trial)}" for trial in self.trial_widths}
 
     @property
     def _partitions(self) -> int:

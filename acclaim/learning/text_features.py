@@ -12,45 +12,50 @@ from acclaim.learning.storable import Storable
 from acclaim.learning.trials import MAIN, trial_sizes, trial_suffix
 from acclaim.operators import tfidf
 from acclaim.operators.cleaning import BOTH_TEXTS
-from acclaim.runtime import broadcast_if_small
+from acclaim.operators.numbering import number_rows
+from acclaim.runtime import broadcast_if_small, checkpoint
 
 
 @dataclass(frozen=True)
 class TermWeighting(Storable):
     """A learned `vocabulary` (text, term, term_index, idf) of `size` terms.
 
-    If `trials` are named, each has an idf column of its own instead, which is null for the terms it has not seen.
+    If `trial_sizes` has entries, each of those trials knows that many of the terms, and has an idf column of its own
+    that is null for the others. The main trial's terms come first, so their indexes depend on no other trial.
     As features, the `numeric` columns of the rows come first and must not be negative; the terms follow.
     """
 
     vocabulary: DataFrame
     size: int
-    numeric: tuple[str, ...] = ()
-    trials: tuple[int, ...] = ()
+    numeric: tuple[str, ...]
+    trial_sizes: dict[int, int]
+
+    @classmethod
+    def learn(cls, counts: DataFrame, rows: DataFrame, numeric: Sequence[str] = ()) -> "TermWeighting":
+        """Learn every term that the products in `rows` use."""
+        terms = tfidf.learn_vocabulary(counts, rows.select("asin").distinct())
+        vocabulary = tfidf.number_terms(terms.drop("document_count"))
+        return cls(vocabulary, vocabulary.count(), tuple(numeric), {})
 
     @classmethod
-    def learn(
-        cls, counts: DataFrame, rows: DataFrame, numeric: Sequence[str] = (), per_trial: bool = False
-    ) -> "TermWeighting":
-        """Learn every term that the products in `rows` use. With `per_trial`, no fold sees its test rows even in an idf."""
-        trials = tuple(trial_sizes(rows)) if per_trial else ()
-        if trials:
-            documents = rows.groupBy("asin").agg(F.expr("collect_list(trial) AS trials"))
-            subsets = {trial_suffix(trial): f"array_contains(trials, {trial})" for trial in trials}
-            terms = tfidf.learn_vocabulary(counts, documents, subsets)
-        else:
-            terms = tfidf.learn_vocabulary(counts, rows.select("asin").distinct())
-        vocabulary = tfidf.number_terms(terms.drop(*[name for name in terms.columns if name.startswith("document_count")]))
-        return cls(vocabulary, vocabulary.count(), tuple(numeric), trials)
-
-    def term_count(self, trial: int) -> int:
-        """The size of one trial's vocabulary."""
-        return self.vocabulary.where(f"idf{trial_suffix(trial)} IS NOT NULL").count() if trial in self.trials else self.size
+    def learn_per_trial(cls, counts: DataFrame, rows: DataFrame, numeric: Sequence[str] = ()) -> "TermWeighting":
+        """Learn a vocabulary for each trial in one pass, so that no fold sees its test rows even through an idf."""
+        trials = sorted({MAIN, *trial_sizes(rows)})
+        documents = rows.groupBy("asin").agg(F.expr("collect_list(trial) AS trials"))
+        subsets = {trial_suffix(trial): f"array_contains(trials, {trial})" for trial in trials}
+        idfs = [f"idf{suffix}" for suffix in subsets]
+        terms = tfidf.learn_vocabulary(counts, broadcast_if_small(checkpoint(documents)), subsets)
+        terms = terms.selectExpr("text", "term", *idfs, f"idf{trial_suffix(MAIN)} IS NULL AS later")
+        vocabulary = number_rows(terms, "term_index", ["later", "text", "term"]).drop("later")
+        size, *known = vocabulary.selectExpr(*[f"count({name})" for name in ("*", *idfs)]).first()
+        return cls(vocabulary, size, tuple(numeric), dict(zip(trials, known)))
 
     def features(self, products: DataFrame, counts: DataFrame) -> SparseFeatures:
         """The numeric features and term weights of `products`, which has each of them once."""
-        suffixes, first_term = list(map(trial_suffix, self.trials)) or [""], len(self.numeric)
-        cells = counts.join(products.select("asin"), "asin").join(self.lookup(), ["text", "term"]).selectExpr(
+        suffixes, first_term = list(map(trial_suffix, self.trial_sizes)) or [""], len(self.numeric)
+        product_count = products.count()
+        own = counts.join(broadcast_if_small(products.select("asin"), product_count), "asin")
+        cells = own.join(self.lookup(), ["text", "term"]).selectExpr(
             "asin",
             f"term_index + {first_term} AS column",
             f"array_position(array{tuple(BOTH_TEXTS)}, text) AS section",
@@ -60,8 +65,9 @@ class TermWeighting(Storable):
             values = ", ".join(f"double(`{name}`)" for name in self.numeric)
             numbers = products.selectExpr("asin", f"posexplode(array({values})) AS (column, value)").where("value > 0")
             cells = cells.union(numbers.selectExpr("asin", "column", "0", *["value"] * len(suffixes)))
-        size = counts.count() + products.count() * (first_term + 1)
-        return SparseFeatures(cells, first_term + self.size, size, self.trials)
+        size = counts.count() + product_count * (first_term + 1)
+        widths = {trial: first_term + known for trial, known in self.trial_sizes.items()}
+        return SparseFeatures(cells, first_term + self.size, size, widths)
 
     def with_term_counts(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
         """Add how many of each product's distinct terms are in the vocabulary: `known_terms` and `unknown_terms`."""
@@ -71,10 +77,10 @@ class TermWeighting(Storable):
 
     def without_folds(self) -> "TermWeighting":
         """The main trial's terms alone, under the same indexes."""
-        if not self.trials:
+        if not self.trial_sizes:
             return self
         main = self.vocabulary.selectExpr("text", "term", "term_index", f"idf{trial_suffix(MAIN)} AS idf")
-        return replace(self, vocabulary=main.where("idf IS NOT NULL"), trials=())
+        return replace(self, vocabulary=main.where("idf IS NOT NULL"), trial_sizes={})
 
     def lookup(self) -> DataFrame:
         """The vocabulary, ready to be joined."""

@@ -65,9 +65,9 @@ class Growth(Storable):
                 waves.append(Wave(table if step >= groves else checkpoint(table), *self._grow_subtrees(data, tops)))
         return tuple(waves)
 
-    def read(self, arrays: Arrays) -> Matrix:
+    def read(self, key: Key, arrays: Arrays) -> Matrix:
         """A block's features."""
-        return self.binning.matrix(arrays, self.rules, self.binning.width)
+        return self.binning.matrix(key[0], arrays, self.rules)
 
     def trees_of(self, grove: int) -> range:
         """The numbers of a grove's trees."""
@@ -137,7 +137,7 @@ class Growth(Storable):
         return {key[0]: np.array([[sample[name].sum() for name in N.MEASURES] for sample in samples], float)}
 
     def _count(self, tops: Broadcast, depth: int, buckets: int, key: Key, arrays: Arrays) -> Iterator[Block]:
-        matrix = self.read(arrays)
+        matrix = self.read(key, arrays)
         for (trial, grove), top in tops.value.items():
             if trial != key[0]:
                 continue
@@ -175,7 +175,7 @@ class Growth(Storable):
             return checkpoint(subtrees.table), partitions
 
     def _dispatch(self, tops: Broadcast, key: Key, arrays: Arrays) -> Iterator[Block]:
-        matrix = self.read(arrays)
+        matrix = self.read(key, arrays)
         for (trial, grove), top in tops.value.items():
             if trial == key[0]:
                 for place, parcel in self.parcels(matrix, top, list(self._arrivals(matrix, top, grove))):
@@ -185,7 +185,7 @@ class Growth(Storable):
     def _finish(self, key: Key, parcels: Iterator[Block]) -> Iterator[Block]:
         """Grow the subtrees that a grove has at one place."""
         arrays = N.concatenate(parcel for _, parcel in parcels)
-        matrix, (trees, at) = self.read(arrays), np.unique(arrays["tree"], return_inverse=True)
+        matrix, (trees, at) = self.read(key, arrays), np.unique(arrays["tree"], return_inverse=True)
         measures = {name: arrays[name].astype(float) for name in ("size", "positives")}
         level = N.leaves(N.node_id(trees, key[2]), {name: np.bincount(at, values) for name, values in measures.items()})
         rows, levels = np.arange(len(at)), []

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 
 from acclaim.learning.base import feature_array
 from acclaim.learning.blocks import Arrays, Blocks, Layout, as_arrays, as_matrix
-from acclaim.learning.storable import Storable
 from acclaim.learning.sparse import SparseFeatures
-from acclaim.learning.trees.matrices import DENSE_BINS, DenseMatrix, SparseMatrix
+from acclaim.learning.storable import Storable
+from acclaim.learning.trees.matrices import DENSE_BINS, DenseMatrix, Matrix, SparseMatrix
+from acclaim.learning.trees.rules import ForestRules
+from acclaim.operators.splitting import keyed_sample
 
 # The quantiles of dense features are taken from about this many rows per trial.
 QUANTILE_ROWS = 2_048
@@ -34,7 +36,11 @@ class TrainingSet:
 
 
 class Binning(Storable, ABC):
-    """How features become bins. `matrix` is the class that reads the blocks, and `width` the number of columns."""
+    """How features become bins."""
+
+    @abstractmethod
+    def matrix(self, trial: int, arrays: Arrays, rules: ForestRules) -> Matrix:
+        """The features in one of a trial's blocks."""
 
     @abstractmethod
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame], *sparse: SparseFeatures) -> Blocks:
@@ -48,26 +54,26 @@ class QuantileBins(Binning):
     features: tuple[str, ...]
     cuts: dict[int, tuple[tuple[float, ...], ...]]
 
-    matrix = DenseMatrix
-
     @property
     def width(self) -> int:
+        """The number of columns."""
         return len(self.features)
 
+    def matrix(self, trial: int, arrays: Arrays, rules: ForestRules) -> Matrix:
+        return DenseMatrix(arrays, rules, self.width)
+
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> tuple["QuantileBins", TrainingSet]:
-        """Find the cuts and bin all rows. The cuts come from rows chosen by hash, which a quantile sketch's would not."""
+        """Find the cuts on a sample, as a quantile sketch's would depend on row order, and bin all rows."""
         layout, rows = Layout.of(rows), rows.withColumn("values", feature_array(features))
-        spacing = max(max(layout.sizes.values(), default=0) / QUANTILE_ROWS, 1)
-        drawn = rows.where(f"pmod(xxhash64(asin, 'quantile'), {2**52}) < {2**52 / spacing}D")
-        sample = drawn.select("trial", "values").toArrow()
+        sample = keyed_sample(rows, QUANTILE_ROWS, layout.largest).select("trial", "values").toArrow()
         cuts = {}
         for trial in layout.sizes:
             values = sample["values"].filter(sample["trial"].to_numpy() == trial)
             cuts[trial] = tuple(map(_quantile_cuts, as_matrix(values).T)) if len(values) else ((),) * len(features)
         bins = cls(tuple(features), cuts)
         chosen = rows.selectExpr("trial", "asin", "tinyint(label) AS label", _ROW_HASH, f"{bins.width} AS cells", "values")
-        return bins, TrainingSet(bins._blocks(chosen, layout), layout, max(layout.sizes.values(), default=0) * bins.width)
+        return bins, TrainingSet(bins._blocks(chosen, layout), layout, layout.largest * bins.width)
 
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame]) -> Blocks:
         return self._blocks(rows.select("trial", "asin", feature_array(self.features).alias("values")), Layout.of(rows))
@@ -97,17 +103,19 @@ def _quantile_cuts(values: np.ndarray) -> tuple[float, ...]:
 class LogarithmicBins(Binning):
     """Any number of sparse, positive features on one grid of 32 bins per doubling, which takes no pass to learn."""
 
-    width: int
+    widths: dict[int, int]
 
-    matrix = SparseMatrix
+    def matrix(self, trial: int, arrays: Arrays, rules: ForestRules) -> Matrix:
+        return SparseMatrix(arrays, rules, self.widths[trial])
 
     @classmethod
     def learn(cls, rows: DataFrame, features: SparseFeatures) -> tuple["LogarithmicBins", TrainingSet]:
         """Bin all rows. A product with a vast vocabulary is kept out of the blocks and comes in parts."""
         rows = rows.selectExpr("trial", "asin", "tinyint(label) AS label", _ROW_HASH)
-        blocks = features.blocks(rows, _binned)
+        blocks, layout = features.blocks(rows, _binned), features.layout(rows)
         giants = None if features.giants is None else features.giant_parts(rows, _binned, whole=True)
-        return cls(features.width), TrainingSet(blocks, features.layout(rows), features.size, giants)
+        widths = {trial: features.trial_widths.get(trial, features.width) for trial in layout.sizes}
+        return cls(widths), TrainingSet(blocks, layout, features.size, giants)
 
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame], features: SparseFeatures) -> Blocks:
         rows = rows.select("trial", "asin")

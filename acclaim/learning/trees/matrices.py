@@ -17,11 +17,12 @@ POOL_SUBSETS = 4
 
 _CIRCLE = 2**32
 _ARC_BITS = 16
+_COLUMN_BITS = 37
 
 
 @dataclass(frozen=True)
 class Matrix(ABC):
-    """`arrays` holds the features of a block's rows, in `width` columns."""
+    """`arrays` holds the features of a block's rows, and `width` is the number of columns to choose from."""
 
     arrays: Arrays
     rules: ForestRules
@@ -98,7 +99,7 @@ class SparseMatrix(Matrix):
     def lookup(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         if not len(self._keys):
             return np.zeros(len(rows), int)
-        wanted = rows * self.width + columns
+        wanted = (rows << _COLUMN_BITS) + columns
         found = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
         return np.where(self._keys[found] == wanted, self.arrays["bins"][found], 0)
 
@@ -157,4 +158,4 @@ class SparseMatrix(Matrix):
 
     @cached_property
     def _keys(self) -> np.ndarray:
-        return self._owners * self.width + self.arrays["columns"]
+        return (self._owners << _COLUMN_BITS) + self.arrays["columns"]

@@ -86,7 +86,7 @@ class Scoring:
         return {"sums": np.zeros((len(self.cuts), rows), np.int64), "leaf": np.zeros(rows, np.int64)}
 
     def _walk_tops(self, tops: Broadcast, is_last: bool, key: Key, arrays: Arrays) -> Iterator[Block]:
-        matrix, trial, shard = self.growth.read(arrays), key[0], key[-1]
+        matrix, trial, shard = self.growth.read(key, arrays), key[0], key[-1]
         rows = np.arange(len(arrays.get("lengths", arrays["bins"])))
         totals = {name: zeros + arrays.get(name, 0) for name, zeros in self._no_shares(len(rows)).items()}
         for grove, top in ((grove, top) for (own, grove), top in tops.value.items() if own == trial):
@@ -109,7 +109,7 @@ class Scoring:
             yield (trial, place), nodes
         for (*_, shard), parcel in blocks:
             roots = np.searchsorted(nodes["id"], N.node_id(parcel["tree"], place))
-            at = self.growth.read(parcel).walk(nodes, np.arange(len(roots)), roots)
+            at = self.growth.read(key, parcel).walk(nodes, np.arange(len(roots)), roots)
             rows, positions = np.unique(parcel["row"], return_inverse=True)
             totals = self._no_shares(len(rows))
             for tree in np.unique(parcel["tree"]).tolist():

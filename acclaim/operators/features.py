@@ -122,9 +122,11 @@ def timing_ranges(totals: DataFrame) -> DataFrame:
     return value_ranges(derive(totals, list(TIMING)), list(TIMING))
 
 
-def feature_table(totals: DataFrame, products: DataFrame, features: Sequence[str]) -> DataFrame:
+def feature_table(
+    totals: DataFrame, products: DataFrame, features: Sequence[str], ranges: DataFrame | None = None
+) -> DataFrame:
     """One row per product that has reviews, with its label and features. Null features stay null."""
-    return derive(totals, features).join(products, PRODUCT_KEY).selectExpr(*PRODUCT_COLUMNS, *features)
+    return derive(totals, features, ranges).join(products, PRODUCT_KEY).selectExpr(*PRODUCT_COLUMNS, *features)
 
 
 def attach(table: DataFrame, additions: DataFrame) -> DataFrame:

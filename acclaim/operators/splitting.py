@@ -29,6 +29,11 @@ def with_holdout(examples: DataFrame, share: float = HOLDOUT_SHARE, seed: int =
     return drawn.withColumn("subset", F.when(F.col("draw") / 2**_DRAW_BITS < share, "holdout").otherwise("fit"))
 
 
+def keyed_sample(rows: DataFrame, wanted: int, available: int) -> DataFrame:
+    """The rows of about `wanted` of the `available` products. Unlike `sample`, it picks the same ones in any order."""
+    return rows.where(f"pmod(xxhash64(asin, 'sample'), {max(available, 1)}) < {wanted}")
+
+
 def with_folds(examples: DataFrame, folds: int, name: str = "fold", within: Sequence[str] = ()) -> DataFrame:
     """Deal each label's examples out to `folds` folds in the order of their draw, apart for each group `within`."""
     bucket = F.shiftright("draw", _DRAW_BITS - _BUCKET_BITS)

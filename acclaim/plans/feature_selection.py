@@ -30,6 +30,11 @@ def tree_feature_ranking(spark: SparkSession, source: Source, output: str | None
     return ranking
 
 
+def scaled_tree_feature_ranking(spark: SparkSession, source: Source) -> DataFrame:
+    """Rank all scaled features by how much a depth-4 tree needs them, and select the best few over five folds."""
+    return rank_by_tree(Trials.tuning(Dataset.of(spark, source).scaled_examples(), 5), NUMERIC_FEATURES, 4, "entropy")
+
+
 def forest_feature_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the scaled features by how much a forest of 49 stumps needs them, and select the best few over five folds."""
     return rank_by_stumps(Trials.tuning(Dataset.of(spark, source).scaled_examples(), 5), NUMERIC_FEATURES, 49)

@@ -29,6 +29,11 @@ def source_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     return json_records.audit(_source_files(Dataset.of(spark, source)))
 
 
+def rejection_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell per category, split and kind of file why records and files are set aside, and how many."""
+    return json_records.rejections(_source_files(Dataset.of(spark, source)))
+
+
 def folder_report(spark: SparkSession, root: str) -> DataFrame:
     """Load the reviews and products of every category and split from a tree of raw files, and tell how they match."""
     tree = JsonFolders(spark, root)

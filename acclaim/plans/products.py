@@ -8,7 +8,7 @@ from acclaim.operators import features, sketches
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.features import ACTIVITY_FEATURES, ENSEMBLE_FEATURES, NUMERIC_FEATURES, TIMING, derive
 from acclaim.operators.totals import ACTIVITY, LENGTHS, of_products, product_totals, with_unique_reviewers, with_votes
-from acclaim.plans.dataset import Dataset, Source
+from acclaim.plans.dataset import Dataset, Source, in_splits
 from acclaim.runtime import checkpoint
 
 PREVIEW_ROWS = 4
@@ -55,9 +55,17 @@ def majority_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     return derive(Dataset.of(spark, source).totals(), [form.format(text) for form in forms for text in BOTH_TEXTS])
 
 
-def product_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn the reviews into the 16 features per product that the sentiment ensemble works on."""
-    return Dataset.of(spark, source).feature_table(ENSEMBLE_FEATURES)
+def product_features(spark: SparkSession, source: Source, scale_like: str = "") -> DataFrame:
+    """Turn the reviews into the 16 features per product that the sentiment ensemble works on.
+
+    Each split's timing features are scaled by its own range, unless `scale_like` names one split to scale all by.
+    """
+    data = Dataset.of(spark, source)
+    if not scale_like:
+        return data.feature_table(ENSEMBLE_FEATURES)
+    totals = checkpoint(data.totals())
+    ranges = features.timing_ranges(in_splits(totals, [scale_like]))
+    return features.feature_table(totals, data.products, ENSEMBLE_FEATURES, ranges)
 
 
 def feature_preview(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,25 +3,22 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acclaim.runtime import local_table
+from acclaim.operators.numbering import number_by_bucket
+from acclaim.runtime import in_parallel, local_table, stage
 from acclaim.sources import files
 from acclaim.sources.json_records import accepted, merge_product_records, triage
 
 MANIFEST = "manifest.parquet"
+# A larger file in the `lines` layout is read in pieces, by many tasks. The other layouts cannot be split.
+WHOLE_FILE_BYTES = 2**24
 
-_MANIFEST_SCHEMA = "file_path string, layout string"
-
-
-def guess_layout(body: Column) -> Column:
-    """A file's layout as its first characters suggest it."""
-    return (
-        F.when(body.rlike(r"\A\s*\[\s*(\{|\])"), "records")
-        .when(body.rlike(r'\A\s*\{\s*"(?:[^"\\]++|\\.)*+"\s*:\s*\{\s*("[0-9]+"|\})'), "columns")
-        .otherwise("lines")
-    )
+_GUESSED_LAYOUT = r"""CASE WHEN body RLIKE r'\A\s*\[\s*(\{|\])' THEN 'records'
+                           WHEN body RLIKE r'\A\s*\{\s*"(?:[^"\\]++|\\.)*+"\s*:\s*\{\s*("[0-9]+"|\})' THEN 'columns'
+                           ELSE 'lines' END"""
+_OPENING_BYTES = 4_096
 
 
 @dataclass(frozen=True)
@@ -39,8 +36,8 @@ class JsonFolders:
         folder = "/".join(filter(None, [self.root, category, split]))
         if not files.exists(self.spark, folder):
             raise FileNotFoundError(f"There is no folder {folder} to load reviews and products from")
-        reviews, products = (
-            accepted(triage(self._files(folder, kind), kind), kind) for kind in ("review", "product")
+        reviews, products = in_parallel(
+            self.spark, lambda kind: accepted(triage(self._files(folder, kind), kind), kind), ("review", "product")
         )
         return reviews, merge_product_records(products)
 
@@ -50,23 +47,38 @@ class JsonFolders:
         pairs = [(name, split) for name in categories for split in files.subfolders(self.spark, f"{self.root}/{name}")]
         return local_table(self.spark, pairs, "category string, split string")
 
-    def _manifest(self) -> DataFrame:
-        path = f"{self.root}/{MANIFEST}"
-        paths = [_literal(path)] if files.exists(self.spark, path) else []
-        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*paths)
-
     def _files(self, folder: str, kind: str) -> DataFrame:
-        texts = self.spark.read.text(
-            _literal(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"{kind}_*"
-        )
-        found = texts.select(self._relative(F.col("_metadata.file_path")).alias("file_path"), F.expr("value AS body"))
-        declared = found.join(self._manifest(), "file_path", "left")
-        return declared.withColumn("layout", F.coalesce("layout", guess_layout(F.col("body"))))
-
-    def _relative(self, uri: Column) -> Column:
+        """(file_path, layout, body, first_line) of whole files, and of each single line of the long ones."""
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"{kind}_*"}
+        listing = self.spark.read.load(_literal(folder), "binaryFile", **options)
+        large = listing.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select("_metadata.file_path", "path").collect()
+        openings = [(uri, files.read_bytes(self.spark, path, _OPENING_BYTES).decode(errors="replace")) for uri, path in large]
+        whole = self.spark.read.text(_literal(folder), wholetext=True, **options)
+        if not openings:
+            return self._with_layout(whole.selectExpr("_metadata.file_path AS uri", "value AS body"))
+
+        by_line = self._with_layout(local_table(self.spark, openings, "uri string, body string")).where("layout = 'lines'")
+        is_long = F.col("_metadata.file_path").isin([row.uri for row in by_line.select("uri").collect()])
+        lines = self.spark.read.text(_literal(folder), lineSep="\n", **options).where(is_long)
+        places = "_metadata.file_block_start AS piece", "monotonically_increasing_id() AS place"
+        pieces = stage(lines.selectExpr("_metadata.file_path AS uri", "value AS body", *places))
+        numbered = number_by_bucket(pieces, "first_line", ["uri"], F.col("piece"), ["place"]).drop("piece", "place")
+        others = whole.where(~is_long).selectExpr("_metadata.file_path AS uri", "value AS body", "0L AS first_line")
+        # The lines of one file would all meet in a join with the manifest, and their layout is known already.
+        return self._with_layout(others).unionByName(self._with_path(numbered).withColumn("layout", F.lit("lines")))
+
+    def _with_path(self, texts: DataFrame) -> DataFrame:
         depth = len(re.split("/+", files.qualified(self.spark, self.root).rstrip("/")))
-        below_root = F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
-        return F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
+        below_root = rf"regexp_replace(uri, r'\A(?:[^/]+/+){{{depth}}}', '')"
+        return texts.selectExpr("*", f"url_decode(replace({below_root}, '+', '%2B')) AS file_path")
+
+    def _with_layout(self, texts: DataFrame) -> DataFrame:
+        path = f"{self.root}/{MANIFEST}"
+        if not files.exists(self.spark, path):
+            return self._with_path(texts).withColumn("layout", F.expr(_GUESSED_LAYOUT))
+        manifest = self.spark.read.schema("file_path string, layout string").parquet(_literal(path))
+        declared = self._with_path(texts).join(manifest, "file_path", "left")
+        return declared.withColumn("layout", F.expr(f"coalesce(layout, {_GUESSED_LAYOUT})"))
 
 
 def _literal(path: str) -> str:

@@ -4,15 +4,21 @@ A file has one of three layouts: `lines` (one object per line), `records` (one a
 (one object `{field: {row number: value}}`). Parsing needs no shuffle and no state, so it also runs on streams.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from acclaim.functions.json_values import MARK, as_boolean, as_integer, as_text, as_text_array, mark_text, parse_whole
-
+from collections.abc import Collection
 
-def _as_label(value: Column) -> Column:
-    return F.when(value.isin("0", "1"), value).cast("int")
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from acclaim.functions.json_values import (
+    MARK,
+    as_boolean,
+    as_integer,
+    as_label,
+    as_text,
+    as_text_array,
+    mark_text,
+    parse_whole,
+)
 
 # The declared schema of each kind of file: JSON field, column name and type.
 FIELDS = {
@@ -28,97 +34,89 @@ FIELDS = {
     },
     "product": {
         "asin": ("asin", as_text),
-        "awesomeness": ("awesomeness", _as_label),
+        "awesomeness": ("awesomeness", as_label),
     },
 }
 ORIGIN = ("file_path", "record_no", "category", "split")
 PARTITIONS = ("status", "category", "split")
 
-_ALL_FIELDS = FIELDS["review"] | FIELDS["product"]
 _ROW_NUMBER = rf"\A{MARK}(0|[1-9][0-9]{{0,17}})\z"
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Add `category`, `split` and `kind`, which a path of the form CATEGORY/SPLIT/NAME.json spells out."""
-    segments = F.split("file_path", "/")
-    prefix = F.regexp_extract(F.element_at(segments, -1), rf"\A({'|'.join(FIELDS)})_", 1)
-    kind = F.when(prefix == "", "other").otherwise(prefix)
-    return files.withColumns({"category": F.get(segments, 0), "split": F.get(segments, 1), "kind": kind})
+    prefix = rf"regexp_extract(substring_index(file_path, '/', -1), r'\A({'|'.join(FIELDS)})_', 1)"
+    return files.selectExpr(
+        "*",
+        "get(split(file_path, '/'), 0) AS category",
+        "get(split(file_path, '/'), 1) AS split",
+        f"coalesce(nullif({prefix}, ''), 'other') AS kind",
+    )
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """One row per record of the files (file_path, layout, body), with the columns of both kinds of record.
+def parse_files(files: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """One row per record of the files from `describe_files`, with the columns of the given kinds of record.
 
     `reason` tells why a record is rejected, and is null if it is accepted. A file without records gives one
-    row with a null `record_no`, whose `reason` is set if the file is unreadable.
+    row with a null `record_no`, whose `reason` is set if the file is unreadable. Where a row of `files` is only
+    a piece of a `lines` file, a column `first_line` says at which line it starts.
     """
-    body, layout = F.col("body"), F.col("layout")
-    by_column = F.when(layout == "columns", parse_whole(mark_text(body), "map<string,map<string,string>>"))
-    entries = (
-        F.when(F.col("kind") == "other", None)
-        .when(layout == "lines", _line_entries(body))
-        .when(layout == "records", F.transform(parse_whole(mark_text(body), "array<string>"), _object_entry))
-        .otherwise(_column_entries(F.col("by_column")))
-    )
-    fault = (
-        F.when(F.col("kind") == "other", "file name starts with neither review_ nor product_")
-        .when(~layout.isin("lines", "records", "columns"), "unknown layout")
-        .when(F.col("entries").isNull(), "file is not valid JSON of its layout")
-    )
+    fields = {name: column for kind in kinds for name, column in FIELDS[kind].items()}
+    fault = """CASE WHEN kind = 'other' THEN 'file name starts with neither review_ nor product_'
+                    WHEN layout NOT IN ('lines', 'records', 'columns') THEN 'unknown layout'
+                    WHEN entries IS NULL THEN 'file is not valid JSON of its layout' END"""
+    picked = ", ".join(f"object['{MARK}{name}']" for name in fields)
     records = (
-        describe_files(files)
-        .withColumn("by_column", by_column)
-        .withColumn("entries", entries)
-        .withColumn("file_fault", fault)
-        .select("file_path", "category", "split", "kind", "file_fault", F.inline_outer("entries"))
-        .withColumn("object", parse_whole(F.col("json"), "map<string,string>"))
+        _with_entries(files, fields)
+        .selectExpr("file_path", "category", "split", "kind", f"{fault} AS file_fault", "entries")
+        .selectExpr("* EXCEPT (entries)", "inline_outer(entries)")
+        .selectExpr("*", f"{parse_whole('json', 'map<string, string>')} AS object")
+        .withColumn("cells", F.expr(f"if(object IS NULL, cells, array({picked}))"))
     )
-    picked = F.when(F.col("object").isNotNull(), F.array(*[F.col("object")[MARK + name] for name in _ALL_FIELDS]))
-    return _validate(records.withColumn("values", F.coalesce("values", picked)))
-
-
-def _object_entry(marked: Column, position: Column) -> Column:
-    unparsed = F.lit(None).cast("array<string>")
-    return F.struct(position.cast("bigint").alias("record_no"), marked.alias("json"), unparsed.alias("values"))
-
-
-def _line_entries(body: Column) -> Column:
-    entries = F.transform(F.split(body, "\n"), lambda line, position: _object_entry(mark_text(line), position))
-    return F.filter(entries, lambda entry: entry["json"].rlike(r"(?U)\S"))
-
 
-def _column_entries(by_column: Column) -> Column:
-    """Transpose {field: {row: value}}. Zipping whole maps is linear, where a lookup per row would be quadratic."""
-    row_numbers = F.array_distinct(F.flatten(F.transform(F.map_values(by_column), lambda cells: F.map_keys(cells))))
-    rows = F.map_from_entries(F.transform(row_numbers, lambda row: F.struct(row, F.array().cast("array<string>"))))
-    for name in _ALL_FIELDS:
-        cells = F.coalesce(by_column[MARK + name], F.create_map().cast("map<string,string>"))
-        rows = F.map_zip_with(rows, cells, lambda _, values, value: F.array_append(values, value))
-
-    def entry(row: Column) -> Column:
-        number = as_text(row["key"]).cast("bigint")
-        json = F.lit(None).cast("string")
-        return F.struct(number.alias("record_no"), json.alias("json"), row["value"].alias("values"))
+    written = {name: f"cells[{position}]" for position, name in enumerate(fields)}
+    typed = records.selectExpr("*", *[f"{convert(written[name])} AS {column}" for name, (column, convert) in fields.items()])
+    wrong_types = " ".join(
+        f"WHEN kind = '{kind}' AND {written[name]} IS NOT NULL AND {column} IS NULL THEN '{name} is invalid'"
+        for kind in kinds
+        for name, (column, convert) in FIELDS[kind].items()
+        if convert is not as_text
+    )
+    reason = f"""CASE WHEN record_no IS NULL THEN file_fault WHEN cells IS NULL THEN 'record is not a valid JSON object'
+                      WHEN asin IS NULL OR asin = '' THEN 'asin is missing or empty' {wrong_types} END"""
+    record = as_text("coalesce(json, to_json(cells))")
+    columns = ", ".join([*ORIGIN, "kind", *dict(fields.values()), f"{reason} AS reason", "json", "cells"])
+    # Spark would copy the parsing into every later filter, once per field it tests. Filters stop at a generator.
+    checked = typed.selectExpr(f"inline(array(struct({columns})))")
+    return checked.selectExpr("* EXCEPT (json, cells)", f"{record} AS record")
 
-    return F.when(F.forall(row_numbers, lambda row: row.rlike(_ROW_NUMBER)), F.transform(F.map_entries(rows), entry))
 
+def _with_entries(files: DataFrame, fields: Collection[str]) -> DataFrame:
+    """Add `entries`: per record its number, and either its marked `json` or the marked `cells` of the `fields`.
 
-def _validate(records: DataFrame) -> DataFrame:
-    written = {name: F.col("values")[position] for position, name in enumerate(_ALL_FIELDS)}
-    typed = {column: convert(written[name]) for name, (column, convert) in _ALL_FIELDS.items()}
-    reason = (
-        F.when(F.col("record_no").isNull(), F.col("file_fault"))
-        .when(F.col("values").isNull(), "record is not a valid JSON object")
-        .when(F.coalesce("asin", F.lit("")) == "", "asin is missing or empty")
-    )
-    for kind, fields in FIELDS.items():
-        for name, (column, convert) in fields.items():
-            if convert is not as_text:
-                invalid = (F.col("kind") == kind) & written[name].isNotNull() & F.col(column).isNull()
-                reason = reason.when(invalid, F.concat(F.lit(f"{name} is invalid: "), as_text(written[name])))
-    return records.withColumns(typed).select(
-        *ORIGIN, "kind", *typed, reason.alias("reason"), as_text(F.col("json")).alias("record")
-    )
+    The `columns` layout is transposed by zipping whole maps, which is linear, where a lookup per row is quadratic.
+    """
+    entry = "struct(bigint({}) AS record_no, string({}) AS json, cast({} AS array<string>) AS cells)".format
+    line_number = "i + first_line" if "first_line" in files.columns else "i"
+    lines = rf"transform(split(body, '\n'), (line, i) -> {entry(line_number, mark_text('line'), 'NULL')})"
+    elements = f"transform({parse_whole(mark_text('body'), 'array<string>')}, (item, i) -> {entry('i', 'item', 'NULL')})"
+
+    by_field = f"if(layout = 'columns', {parse_whole(mark_text('body'), 'map<string, map<string, string>>')}, NULL)"
+    numbers = "array_distinct(flatten(transform(map_values(by_field), cells -> map_keys(cells))))"
+    aligned = f"""transform(array({", ".join(f"'{MARK}{name}'" for name in fields)}), name -> map_values(
+        map_zip_with(map_from_arrays(numbers, numbers), coalesce(by_field[name], map()), (key, own, cell) -> cell)))"""
+    positions = range(len(fields))
+    zipped = f"arrays_zip({', '.join(f'aligned[{position}]' for position in positions)}, numbers)"
+    row = entry("substr(row.numbers, 2)", "NULL", f"array({', '.join(f'row.`{position}`' for position in positions)})")
+
+    entries = rf"""CASE WHEN kind = 'other' THEN NULL
+                        WHEN layout = 'lines' THEN filter({lines}, entry -> entry.json RLIKE r'(?U)\S')
+                        WHEN layout = 'records' THEN {elements}
+                        WHEN forall(numbers, number -> number RLIKE r'{_ROW_NUMBER}') THEN transform({zipped}, row -> {row})
+                   END"""
+    for name, value in {"by_field": by_field, "numbers": numbers, "aligned": aligned, "entries": entries}.items():
+        files = files.withColumn(name, F.expr(value))
+    return files
 
 
 def triage(files: DataFrame, kind: str) -> DataFrame:
@@ -126,13 +124,12 @@ def triage(files: DataFrame, kind: str) -> DataFrame:
 
     Written partitioned by `PARTITIONS`, a single pass fills the typed table and its quarantine together.
     """
-    faulty = F.col("reason").isNotNull()
-    records = parse_files(describe_files(files).where(F.col("kind") == kind))
-    return records.where(F.col("record_no").isNotNull() | faulty).select(
+    records = parse_files(describe_files(files).where(f"kind = '{kind}'"), [kind])
+    return records.where("record_no IS NOT NULL OR reason IS NOT NULL").selectExpr(
         *_columns(kind),
-        F.when(faulty, "quarantined").otherwise("accepted").alias("status"),
+        "if(reason IS NULL, 'accepted', 'quarantined') AS status",
         "reason",
-        F.when(faulty, F.col("record")).alias("record"),
+        "if(reason IS NULL, NULL, record) AS record",
     )
 
 
@@ -161,7 +158,7 @@ def merge_product_records(records: DataFrame) -> DataFrame:
 def audit(files: DataFrame) -> DataFrame:
     """Per file: its kind, whether it is readable, and how many records were accepted and rejected."""
     return (
-        parse_files(files)
+        parse_files(describe_files(files), FIELDS)
         .groupBy("file_path", "kind")
         .agg(
             F.expr("every(record_no IS NOT NULL OR reason IS NULL) AS readable"),
@@ -169,3 +166,17 @@ def audit(files: DataFrame) -> DataFrame:
             F.expr("count_if(record_no IS NOT NULL AND reason IS NOT NULL) AS rejected"),
         )
     )
+
+
+def rejections(files: DataFrame) -> DataFrame:
+    """Per folder, kind and reason: the number of affected files, of rejected records, and the first such file."""
+    return (
+        parse_files(describe_files(files), FIELDS)
+        .where("reason IS NOT NULL")
+        .groupBy("category", "split", "kind", "reason")
+        .agg(
+            F.expr("count(DISTINCT file_path) AS file_count"),
+            F.expr("count(record_no) AS record_count"),
+            F.expr("min(file_path) AS first_file"),
+        )
+    )

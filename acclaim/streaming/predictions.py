@@ -32,7 +32,7 @@ class TotalsClassifier(Storable):
         """Fit `learner` on the named features, from the totals of the training split. Distinct counts are not at hand."""
         totals = checkpoint(totals.select(*PRODUCT_KEY, *ALL_TOTALS))
         ranges = features.timing_ranges(totals)
-        table = features.derive(totals, names, ranges).join(products, PRODUCT_KEY)
+        table = features.feature_table(totals, products, names, ranges)
         model = learner.fit(features.model_inputs(table).where("label IS NOT NULL"))
         return cls(model, tuple(names), ranges.first().asDict())
 

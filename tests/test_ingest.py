@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from acclaim.plans import ingest
-from acclaim.sources import json_records
+from acclaim.sources import json_folders, json_records
 from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.versions import read_published
 from tests import brute_force, made_up
@@ -78,6 +78,21 @@ def test_audit_counts_like_a_plain_parser(spark, folder):
     assert not audit
 
 
+def test_rejections_are_summed_up_by_reason(spark, tmp_path):
+    summary = ingest.rejection_summary(spark, made_up.write_tables(tmp_path, {"source_files": FILES})).collect()
+    assert {row.reason: (row.file_count, row.record_count) for row in summary} == {
+        "record is not a valid JSON object": (2, 11),
+        "asin is missing or empty": (2, 2),
+        "unixReviewTime is invalid": (1, 3),
+        "verified is invalid": (1, 1),
+        "image is invalid": (1, 1),
+        "awesomeness is invalid": (1, 3),
+        "file is not valid JSON of its layout": (3, 0),
+        "unknown layout": (1, 0),
+        "file name starts with neither review_ nor product_": (1, 0),
+    }
+
+
 def test_products_are_merged_and_bad_labels_quarantined_also_on_a_rerun(spark, tmp_path):
     tables, output = made_up.write_tables(tmp_path, {"source_files": FILES}), str(tmp_path / "output")
     for _ in range(2):
@@ -88,10 +103,27 @@ def test_products_are_merged_and_bad_labels_quarantined_also_on_a_rerun(spark, t
     assert all(row.reason.startswith("awesomeness is invalid") for row in quarantine)
 
 
+def lay_out(root, files):
+    for path, _, body in files:
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text(body)
+
+
+def test_a_long_file_of_lines_is_read_in_pieces_with_the_same_record_numbers(spark, tmp_path, monkeypatch):
+    files = [("a b/train/review_1.json", "lines", "\n".join(LINES * 50)), *FILES[1:3], FILES[11]]
+    lay_out(tmp_path, files)
+    monkeypatch.setattr(json_folders, "WHOLE_FILE_BYTES", 20)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        loaded = JsonFolders(spark, str(tmp_path)).load()[0].toArrow()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = brute_force.review_rows(made_up.as_table("source_files", files).to_pylist())
+    assert_same_rows(loaded, pa.Table.from_pylist(expected, loaded.schema))
+
+
 def test_a_folder_tree_is_loaded_with_guessed_layouts(spark, tmp_path):
-    for path, _, body in [*FILES[:3], *FILES[7:]]:
-        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / path).write_text(body)
+    lay_out(tmp_path, [*FILES[:3], *FILES[7:]])
     assert sorted(map(tuple, ingest.folder_report(spark, str(tmp_path)).collect())) == [
         ("010", "a b%=", 1, 0, 0, 0, 1),
         ("Toys", "test1", 0, 0, 0, 0, 0),
