@@ -64,7 +64,7 @@ def parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--result", metavar="PATH", help="store the returned table here instead of showing its start")
+        command.add_argument("--result", metavar="PATH", help="store the returned table here instead of showing it")
     return root
 
 
@@ -88,13 +88,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.name == "source":
         command.add_argument("--tables", metavar="FOLDER", required=True, help="the Parquet input tables")
-        command.add_argument("--json-category", metavar="FOLDER", help="take reviews and products from raw JSON folders")
-        command.add_argument("--stored-features", metavar="PATH", help="reload this feature table instead of building it")
+        command.add_argument("--json-category", metavar="FOLDER", help="read reviews and products from raw JSON")
+        command.add_argument("--stored-features", metavar="PATH", help="reload this feature table, do not build it")
     elif parameter.default is parameter.empty:
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", required=True)
+        command.add_argument(flag, required=True)
+    elif parameter.default is None:
+        command.add_argument(flag, help="default: a folder below spark.checkpoint.dir")
     else:
-        kind = int if parameter.annotation is int else str
-        shown = "a folder below spark.checkpoint.dir" if parameter.default is None else parameter.default
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", type=kind, default=parameter.default, help=f"default: {shown}")
+        command.add_argument(flag, type=parameter.annotation, default=parameter.default, help="default: %(default)r")

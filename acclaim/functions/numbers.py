@@ -17,10 +17,9 @@ def whole_number(column: str) -> Column:
     sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4))
     digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
     length = f"(length({digits}) - length({fraction}) + if({exponent} = '', 0L, try_cast({exponent} AS int)))"
-    cut = rf"""CASE WHEN {text} IS NULL OR {text} RLIKE r'\A[0-9]+\z' THEN {text}
-                    ELSE {sign} || rpad(nullif({digits}, ''), int(least(greatest({length}, 0), {_LONG_DIGITS + 1})), '0')
-               END"""
-    return F.expr(f"coalesce(try_cast({cut} AS bigint), 0)")
+    cut = f"{sign} || rpad(nullif({digits}, ''), int(least(greatest({length}, 0), {_LONG_DIGITS + 1})), '0')"
+    plain = rf"{text} IS NULL OR {text} RLIKE r'\A[0-9]+\z'"
+    return F.expr(f"coalesce(try_cast(if({plain}, {text}, {cut}) AS bigint), 0)")
 
 
 def rescale(value: str, low: str, high: str) -> Column:

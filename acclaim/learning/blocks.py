@@ -83,11 +83,16 @@ class Blocks:
         """The blocks as a DataFrame of `SCHEMA`."""
         return self.to_rows(as_batch, SCHEMA) if self.steps else self.source
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the blocks belong to."""
+        return self.source.sparkSession
+
     @classmethod
     def of_rows(
         cls, rows: DataFrame, layout: Layout, convert: Callable[[int, pa.Table], Arrays] | None = None
     ) -> "Blocks":
-        """One block with key (trial, shard) per shard, made by `convert(trial, rows)` or holding its numeric columns."""
+        """A block with key (trial, shard) per shard: its numeric columns, or what `convert(trial, rows)` gives."""
         ship_package(rows.sparkSession)
         first, shards = min(layout.sizes, default=0), layout.shards
 
@@ -119,7 +124,9 @@ class Blocks:
         """Replace each block by those that `action(key, arrays)` yields."""
         return self._map_partitions(lambda blocks: (made for block in blocks for made in action(*block)))
 
-    def regroup(self, prefix: int, partitions: int, action: Callable[[Key, Iterator[Block]], Iterable[Block]]) -> "Blocks":
+    def regroup(
+        self, prefix: int, partitions: int, action: Callable[[Key, Iterator[Block]], Iterable[Block]]
+    ) -> "Blocks":
         """Shuffle together the blocks that share the first `prefix` numbers of their key.
 
         `action(shared numbers, blocks)` gets each group as a stream in key order and yields new blocks.
@@ -149,7 +156,7 @@ class Blocks:
             yield (lane[0], lane[1] // FAN_IN, lane[1]), {"sum": sum(arrays["sum"] for _, arrays in parts)}
 
         lanes = math.ceil(self.partitions / FAN_IN)
-        with shared_value(self.table.sparkSession, parameters) as shared:
+        with shared_value(self.spark, parameters) as shared:
             partials, remaining = self._map_partitions(per_partition), self.partitions
             while remaining > FAN_IN:
                 remaining = math.ceil(remaining / FAN_IN)
@@ -193,6 +200,11 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy().reshape(len(whole), -1)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one array per row."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def as_arrays(rows: pa.Table) -> Arrays:
     """Each column as an array: numbers as a vector, arrays as a matrix, and text encoded for `as_strings`."""
 

@@ -35,7 +35,8 @@ class MllibModel(Model):
 
         def own(output: str) -> Column:
             # Spark folds each model into its branch, so a row is scored by one model only.
-            return F.expr(f"CASE trial {' '.join(f'WHEN {trial} THEN `_{output}_{trial}`' for trial in self.models)} END")
+            branches = " ".join(f"WHEN {trial} THEN `_{output}_{trial}`" for trial in self.models)
+            return F.expr(f"CASE trial {branches} END")
 
         helpers = set(scored.columns) - set(rows.columns)
         if any(name.startswith("_leaf_") for name in helpers):
@@ -59,7 +60,8 @@ class Mllib(Learner):
         examples = rows.select("trial", "asin", "label", row_weight(rows), *self.features)
         summary = sorted(examples.groupBy("trial").agg(F.expr("max(weight)"), F.expr("count(*) AS size")).collect())
         partitions = max(MIN_PARTITIONS, math.ceil(summary[0].size / PARTITION_ROWS) if summary else 0)
-        with cached(examples.repartition(partitions, "asin").sortWithinPartitions("trial", "asin").drop("asin")) as arranged:
+        arranged = examples.repartition(partitions, "asin").sortWithinPartitions("trial", "asin").drop("asin")
+        with cached(arranged):
             models = in_parallel(rows.sparkSession, lambda row: self._fit_trial(arranged, *row[:2]), summary)
         return MllibModel(self.features, {row.trial: model for row, model in zip(summary, models)})
 

@@ -56,8 +56,8 @@ class GaussianNaiveBayesModel(Model):
             for trial, classes in self.moments.items()
             for index, subset in enumerate(subsets)
         ]
-        positions = range(len(self.features))
-        names = ["_offset", *(f"_{kind}{label}_{i}" for kind in ("mean", "scale") for label in (0, 1) for i in positions)]
+        kinds = ("_mean0", "_mean1", "_scale0", "_scale1")
+        names = ["_offset", *(f"{kind}_{i}" for kind in kinds for i in range(len(self.features)))]
         schema = "trial int, candidate int, " + ", ".join(f"{name} double NOT NULL" for name in names)
         terms = [
             f"(pow(`{name}` - _mean0_{i}, 2) * _scale0_{i} - pow(`{name}` - _mean1_{i}, 2) * _scale1_{i})"
@@ -123,7 +123,8 @@ class MomentRuleModel(Model):
             "prediction": prediction(1),
             "prediction_squared": prediction(2),
         }
-        return joined.withColumns({name: F.expr(result) for name, result in results.items()}).drop("_class_0", "_class_1")
+        scored = joined.withColumns({name: F.expr(result) for name, result in results.items()})
+        return scored.drop("_class_0", "_class_1")
 
 
 def _sample_moments(moments: Moments) -> tuple:

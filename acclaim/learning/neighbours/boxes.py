@@ -80,7 +80,8 @@ class Neighbourhood:
         tree = KdTree.build(points, (len(points) // LEAF_POINTS).bit_length())
         boxes = tree.box_of(points)
         order = np.argsort(boxes, kind="stable")
-        leaves = [(members, points[members].T.copy()) for members in np.split(order, np.flatnonzero(np.diff(boxes[order])) + 1)]
+        groups = np.split(order, np.flatnonzero(np.diff(boxes[order])) + 1)
+        leaves = [(members, points[members].T.copy()) for members in groups]
         nearby, found = np.argsort(tree.box_of(queries), kind="stable"), []
         for chunk in np.split(nearby, range(QUERY_CHUNK, len(queries), QUERY_CHUNK)):
             query, point, distance = self._scan(leaves, memberships, queries[chunk], wanted[chunk], radii[chunk])

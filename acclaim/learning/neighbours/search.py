@@ -121,14 +121,20 @@ def votes_by_size(neighbours: DataFrame, largest: int) -> DataFrame:
 
     Under 'distance' a vote counts 1 / distance, and if some neighbours are at distance 0, only those vote.
     """
-    sign = "2 * neighbour_label - 1"
-    votes = neighbours.selectExpr("*", f"explode(sequence(rank, {largest})) AS k").groupBy(*ROW_KEY, "k").agg(
-        F.expr(f"sum({sign}) > 0 AS uniform"),
-        F.expr(f"sum({sign}) FILTER (WHERE distance = 0) > 0 AS identical"),
-        F.expr("sum(try_divide(neighbour_label, distance)) > sum(try_divide(1 - neighbour_label, distance)) AS weighted"),
+    own = "PARTITION BY trial, asin ORDER BY distance, neighbour_asin"
+
+    def wins(weight: str) -> str:
+        votes = [f"sum({weight} * int(neighbour_label = {label}))" for label in (1, 0)]
+        return " > ".join(f"{side} OVER ({own} ROWS UNBOUNDED PRECEDING)" for side in votes)
+
+    verdicts = neighbours.selectExpr(
+        *ROW_KEY,
+        f"sequence(rank, lead(rank - 1, 1, {largest}) OVER ({own})) AS sizes",
+        f"int({wins('1')}) AS uniform",
+        f"int(coalesce({wins('if(distance = 0, 1, NULL)')}, {wins('try_divide(1, distance)')})) AS weighted",
     )
-    both = "stack(2, 'uniform', int(uniform), 'distance', int(coalesce(identical, weighted))) AS (weighting, prediction)"
-    return votes.selectExpr(*ROW_KEY, "k", both)
+    both = "stack(2, 'uniform', uniform, 'distance', weighted) AS (weighting, prediction)"
+    return verdicts.selectExpr("*", "explode(sizes) AS k").selectExpr(*ROW_KEY, "k", both)
 
 
 def _box_of(tree: KdTree) -> Column:

@@ -1 +1 @@
-"""Fully connected neural nets. MLlib's perceptron has neither rectified units nor a penalty, so these are trained here."""
+"""Fully connected neural nets with rectified units and a penalty, which MLlib's perceptron lacks."""

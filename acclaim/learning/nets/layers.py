@@ -44,7 +44,9 @@ class Architecture(Storable):
         """The net's output for each row."""
         return self._forward(self._layers(vector), inputs)[1]
 
-    def gradient(self, vector: np.ndarray, inputs: np.ndarray, labels: np.ndarray, l2: float) -> tuple[np.ndarray, np.ndarray]:
+    def gradient(
+        self, vector: np.ndarray, inputs: np.ndarray, labels: np.ndarray, l2: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of (summed cross-entropy + l2 / 2 * |weights|^2) per row of the batch, and the rows' outputs."""
         layers, gradient = self._layers(vector), np.empty_like(vector)
         outputs, probabilities = self._forward(layers, inputs)

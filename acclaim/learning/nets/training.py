@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acclaim.learning.base import Learner, Model, feature_array, with_probability
-from acclaim.learning.blocks import Arrays, Blocks, Key, Layout, Vectors, as_matrix
+from acclaim.learning.blocks import Arrays, Blocks, Key, Layout, Vectors, as_lists, as_matrix
 from acclaim.learning.nets.layers import Architecture
 from acclaim.operators.metrics import EPSILON
 from acclaim.operators.splitting import SEED
@@ -90,6 +90,9 @@ class _Run:
     def next_passes(self) -> range:
         return range(self.passes_done, min(self.passes_done + self.passes_at_once, self.net.passes))
 
+    def slowed_down(self) -> "_Run":
+        return replace(self, step=self.step / SLOWDOWN, stalled=False)
+
     def advance(self, sums: np.ndarray) -> None:
         rows, loss, right, true_positives = sums[:4].tolist()
         best = min((record[1] for record in self.history), default=math.inf)
@@ -115,7 +118,7 @@ def fit_together(nets: Sequence[NeuralNet], rows: DataFrame) -> list[NeuralNetMo
         twins = {net: replace(net, schedule="constant") for net in nets if net.schedule == "adaptive"}
         distinct = dict.fromkeys(twins.get(net, net) for net in nets)
         runs = _train(blocks, {net: [start(net, *sized) for sized in layout.sizes.items()] for net in distinct})
-        slower = {net: [replace(run, step=run.step / SLOWDOWN, stalled=False) for run in runs[twins[net]]] for net in twins}
+        slower = {net: [run.slowed_down() for run in runs[twin]] for net, twin in twins.items()}
         runs |= _train(blocks, slower)
     return [
         NeuralNetModel(
@@ -138,7 +141,7 @@ def score_together(models: Sequence[NeuralNetModel], rows: DataFrame) -> DataFra
             for trial, weights in model.weights.items():
                 centred = inputs[trials == trial] - model.centres[trial]
                 found[trials == trial, index] = model.architecture.probabilities(weights.astype(float), centred)
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * len(models), found.round(9).ravel())
+        return as_lists(found.round(9))
 
     scores = F.posexplode(probabilities("trial", feature_array(models[0].architecture.features)))
     return with_probability(rows.select("*", scores.alias("candidate", "probability")), F.col("probability"))
@@ -156,7 +159,7 @@ def _descend_all(key: Key, block: Arrays, runs: Sequence[_Run]) -> Vectors:
 
 
 def _descend(run: _Run, shard: int, block: Arrays) -> np.ndarray:
-    """The block's row count, loss, right and true positive predictions in the first pass, and its weights times rows."""
+    """Sums over a block: rows, the first pass's loss, right predictions and true positives, and the new weights."""
     net, vector, steps = run.net, run.weights.copy(), 0
     inputs, labels = (block["features"] - run.centre).astype(np.float32), block["label"].astype(np.float32)
     velocity, squares, seen = np.zeros_like(vector), np.zeros_like(vector), np.zeros(len(labels))

@@ -41,7 +41,7 @@ def example_blocks(rows: DataFrame, features: Sequence[str], layout: Layout) ->
 def minimise(
     blocks: Blocks, design: Design, loss: Loss, problems: Sequence[Problem], tolerance: float = 1e-9
 ) -> list[np.ndarray]:
-    """The solution of each problem. One is solved once a further step promises less than `tolerance` of its objective."""
+    """Each problem's solution: where a further step promises less than `tolerance` of its objective."""
     descents = [_Descent(problem, tolerance) for problem in problems]
     for _ in range(MAX_PASSES):
         requests = {

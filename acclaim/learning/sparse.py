@@ -12,9 +12,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from acclaim.learning import blocks as B
 from acclaim.learning.base import ROW_KEY
-from acclaim.learning.blocks import Arrays, Blocks, Layout
+from acclaim.learning.blocks import (
+    ARROW_SCHEMA,
+    SCHEMA,
+    Arrays,
+    Blocks,
+    Layout,
+    as_arrays,
+    as_batch,
+    as_strings,
+    partitions_for,
+    read_blocks,
+)
 from acclaim.learning.trials import trial_sizes, trial_suffix
 from acclaim.operators.numbering import number_rows
 from acclaim.runtime import checkpoint
@@ -82,10 +92,12 @@ class SparseFeatures:
         """
         parts = f"int(ceil(cells / {ROW_CELLS}))" if whole else "1"
         members = rows.join(self.giants, "asin").selectExpr("*", f"{parts} AS parts")
-        members = number_rows(members.selectExpr("*", "explode(sequence(0, parts - 1)) AS part"), "shard", [*ROW_KEY, "part"])
+        members = members.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        members = number_rows(members, "shard", [*ROW_KEY, "part"])
         members = checkpoint(members.withColumn("shard", F.expr(f"int(shard + {self._shards})")))
         places = members.select(*ROW_KEY, "parts", "part", "shard")
-        cells = checkpoint(self.scaled(members.where("part = 0")).join(places.select(*ROW_KEY, "parts").distinct(), ROW_KEY))
+        giant_rows = members.where("part = 0").select(*ROW_KEY, "parts")
+        cells = checkpoint(self.scaled(giant_rows).join(giant_rows, ROW_KEY))
 
         def with_columns(needed: DataFrame) -> Blocks:
             dealt = cells.join(needed, "column", "left_semi").join(places, [*ROW_KEY, "parts"])
@@ -103,7 +115,7 @@ class SparseFeatures:
 
     @property
     def _partitions(self) -> int:
-        return B.partitions_for(self.size / BLOCK_CELLS)
+        return partitions_for(self.size / BLOCK_CELLS)
 
     @property
     def _shards(self) -> int:
@@ -129,32 +141,39 @@ def _pack(cells: DataFrame, partitions: int) -> DataFrame:
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         keys = shard["asin"].combine_chunks().dictionary_encode()
-        owners, arrays = keys.indices.to_numpy(), B.as_arrays(shard.drop_columns(["shard", "asin"]))
+        owners, arrays = keys.indices.to_numpy(), as_arrays(shard.drop_columns(["shard", "asin"]))
         order = np.argsort(owners * (arrays["column"].max() + 1) + arrays["column"])
-        products = B.as_arrays(pa.table({"asin": keys.dictionary, "lengths": np.bincount(owners)}))
-        block = B.as_batch((shard["shard"][0].as_py(),), products | {name: array[order] for name, array in arrays.items()})
+        products = as_arrays(pa.table({"asin": keys.dictionary, "lengths": np.bincount(owners)}))
+        ordered = {name: array[order] for name, array in arrays.items()}
+        block = as_batch((shard["shard"][0].as_py(),), products | ordered)
         return pa.Table.from_batches([block])
 
-    return _by_shard(narrow, partitions).applyInArrow(pack_shard, B.SCHEMA).selectExpr("*", "int(key[0]) AS shard")
+    return _by_shard(narrow, partitions).applyInArrow(pack_shard, SCHEMA).selectExpr("*", "int(key[0]) AS shard")
 
 
-def _with_cells(rows: DataFrame, packed: DataFrame, partitions: int, value_columns: dict[int, str], convert: Convert) -> Blocks:
+def _with_cells(
+    rows: DataFrame, packed: DataFrame, partitions: int, value_columns: dict[int, str], convert: Convert
+) -> Blocks:
+    """Bring each shard's rows to its packed cells, and make a block of them per trial."""
+
     def attach(members: pa.Table, stored: pa.Table) -> pa.Table:
-        shard, made = next((arrays for _, arrays in B.read_blocks(stored.to_batches())), None), []
+        shard, made = next((arrays for _, arrays in read_blocks(stored.to_batches())), None), []
         for trial in sorted(members["trial"].unique().to_pylist()):
             own = members.filter(pc.equal(members["trial"], trial)).drop_columns(["trial", "shard"]).sort_by("asin")
             cells = _cells_of(own["asin"], shard, value_columns.get(trial, "value"))
-            made.append(B.as_batch((trial, members["shard"][0].as_py()), convert(B.as_arrays(own) | cells)))
-        return pa.Table.from_batches(made, B.ARROW_SCHEMA)
+            made.append(as_batch((trial, members["shard"][0].as_py()), convert(as_arrays(own) | cells)))
+        return pa.Table.from_batches(made, ARROW_SCHEMA)
 
-    return Blocks(_by_shard(rows, partitions).cogroup(_by_shard(packed, partitions)).applyInArrow(attach, B.SCHEMA), partitions)
+    together = _by_shard(rows, partitions).cogroup(_by_shard(packed, partitions))
+    return Blocks(together.applyInArrow(attach, SCHEMA), partitions)
 
 
 def _cells_of(keys: pa.ChunkedArray, shard: Arrays | None, value_column: str) -> Arrays:
     """The scaled cells that some products have in a packed shard."""
     if shard is None:
-        return {"lengths": np.zeros(len(keys), np.int32), "columns": np.zeros(0, int), "values": np.zeros(0, np.float32)}
-    found = pc.index_in(keys, B.as_strings(shard["asin"])).fill_null(-1).to_numpy()
+        no_cells = {"columns": np.zeros(0, int), "values": np.zeros(0, np.float32)}
+        return {"lengths": np.zeros(len(keys), np.int32), **no_cells}
+    found = pc.index_in(keys, as_strings(shard["asin"])).fill_null(-1).to_numpy()
     stored_lengths = np.append(shard["lengths"], 0)
     lengths, ends = stored_lengths[found], np.cumsum(stored_lengths)[found]
     owners = np.repeat(np.arange(len(keys)), lengths)

@@ -110,7 +110,8 @@ class TextPipeline(Learner):
 
     def _fit(self, rows: DataFrame, counts: DataFrame) -> TextModel:
         weighting, labelled = TermWeighting.learn(counts, rows, self.numeric), rows.where("label IS NOT NULL")
-        return TextModel(weighting, self.classifier.fit(labelled, weighting.features(_products(labelled, weighting), counts)))
+        features = weighting.features(_products(labelled, weighting), counts)
+        return TextModel(weighting, self.classifier.fit(labelled, features))
 
 
 def _products(rows: DataFrame, weighting: TermWeighting) -> DataFrame:

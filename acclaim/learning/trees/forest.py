@@ -22,7 +22,7 @@ from acclaim.runtime import union_all
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """The mean, over the trees of `cut`, of class 1's share in the leaf reached. A single tree also reports its `leaf`."""
+    """Class 1's mean share in the leaves reached in the trees of `cut`. A single tree also reports its `leaf`."""
 
     growth: Growth
     trials: tuple[int, ...]
@@ -58,7 +58,8 @@ class ForestModel(Model):
         return replace(self, trials=(MAIN,), waves=waves)
 
     def _score(self, cuts: Sequence[Cut], rows: DataFrame, *features: SparseFeatures) -> DataFrame:
-        blocks = self.growth.binning.scoring_blocks(rows.where(F.col("trial").isin(*self.trials)), self._tested, *features)
+        known = rows.where(F.col("trial").isin(*self.trials))
+        blocks = self.growth.binning.scoring_blocks(known, self._tested, *features)
         return Scoring(self.growth, cuts).score(blocks, self.waves)
 
     def _tested(self) -> DataFrame:

@@ -8,9 +8,11 @@ rows are shuffled to a task that grows the whole *subtree*. Subtrees stay in a t
 """
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,9 +20,25 @@ from pyspark.sql import DataFrame
 
 from acclaim.learning.blocks import FAN_IN, Arrays, Block, Blocks, Key, Vectors, partitions_for, shared_value
 from acclaim.learning.storable import Storable
-from acclaim.learning.trees import nodes as N
 from acclaim.learning.trees.inputs import Binning, TrainingSet
 from acclaim.learning.trees.matrices import Matrix
+from acclaim.learning.trees.nodes import (
+    MEASURES,
+    apply_splits,
+    best_of,
+    best_splits,
+    can_split,
+    combine,
+    concatenate,
+    depth_of,
+    in_order,
+    leaves,
+    node_id,
+    place_of,
+    positions_by_value,
+    take,
+    tree_of,
+)
 from acclaim.learning.trees.rules import ForestRules
 from acclaim.runtime import checkpoint, local_table
 
@@ -29,12 +47,27 @@ SHALLOW_DEPTH = 5
 TOP_LEVELS = 2
 # Consecutive trees form a *grove*, whose histograms and subtrees travel together.
 GROVE_TREES = 8
-# Groves are grown in *waves* whose tops, which are broadcast, have at most this many nodes.
+# Groves are grown in *waves*, so that the tops that are broadcast together have at most about this many nodes.
 WAVE_NODES = 2**22
 
+# The nodes of each top, by trial and grove.
 Tops = dict[tuple[int, int], Arrays]
 
 
+class Arrival(NamedTuple):
+    """Some `rows` of a block have reached the nodes at positions `at` in one `tree`, carrying `values`."""
+
+    tree: int
+    rows: np.ndarray
+    at: np.ndarray
+    values: Arrays
+
+    def where(self, wanted_nodes: np.ndarray) -> "Arrival":
+        """Those at the nodes that are marked in `wanted_nodes`."""
+        kept = np.flatnonzero(wanted_nodes[self.at])
+        return Arrival(self.tree, self.rows[kept], self.at[kept], take(self.values, kept))
+
+
 @dataclass(frozen=True)
 class Wave(Storable):
     """Blocks of nodes: `tops` by (trial, grove), and `subtrees`, if any, by (trial, grove, place of their roots)."""
@@ -54,15 +87,16 @@ class Growth(Storable):
 
     def grow(self, data: TrainingSet) -> tuple[Wave, ...]:
         """All trees of all trials."""
-        depth, groves = int(self.rules.max_depths.max()), math.ceil(len(self.rules.trees) / GROVE_TREES)
-        top_nodes = min(2 ** (depth + 1), 2 ** (SHALLOW_DEPTH + 1) + 2 * depth * data.cells // self.node_cells)
-        step = max(1, WAVE_NODES // (top_nodes * GROVE_TREES * max(len(data.layout.sizes), 1)))
-        waves = []
+        groves, waves = range(math.ceil(len(self.rules.trees) / GROVE_TREES)), []
+        per_wave = self._groves_per_wave(data)
         with data.blocks.cached():
-            for first in range(0, groves, step):
-                tops = self._grow_tops(data, range(first, min(first + step, groves)))
-                table = Blocks.of_local(data.blocks.table.sparkSession, tops.items()).table
-                waves.append(Wave(table if step >= groves else checkpoint(table), *self._grow_subtrees(data, tops)))
+            for first in groves[::per_wave]:
+                tops = self._plant(data, groves[first : first + per_wave])
+                for depth in range(self.rules.max_depths.max()):
+                    tops |= self._grow_level(data, tops, depth)
+                table = Blocks.of_local(data.blocks.spark, tops.items()).table
+                kept = table if per_wave >= len(groves) else checkpoint(table)
+                waves.append(Wave(kept, *self._grow_subtrees(data, tops)))
         return tuple(waves)
 
     def read(self, key: Key, arrays: Arrays) -> Matrix:
@@ -73,48 +107,66 @@ class Growth(Storable):
         """The numbers of a grove's trees."""
         return range(grove * GROVE_TREES, min((grove + 1) * GROVE_TREES, len(self.rules.trees)))
 
-    def roots_subtree(self, top: Arrays) -> np.ndarray:
-        """Which nodes of a top are continued by a subtree."""
-        deep = self.rules.max_depths[N.tree_of(top["id"])] > SHALLOW_DEPTH
-        return N.can_split(top, self.rules) & deep & (N.depth_of(top["id"]) >= TOP_LEVELS) & (top["cells"] <= self.node_cells)
-
-    def parcels(self, matrix: Matrix, top: Arrays, arrivals: list[tuple[int, np.ndarray, np.ndarray, Arrays]]) -> Iterator:
-        """(place, rows) for the subtrees of a grove, from each tree's (number, rows, nodes reached, values to carry)."""
-        continued, parcels = self.roots_subtree(top), {}
-        for tree, rows, at, carried in arrivals:
-            order = np.flatnonzero(continued[at])
-            order = order[np.argsort(at[order], kind="stable")]
-            reached, starts = np.unique(at[order], return_index=True)
-            for node, members in zip(top["id"][reached], np.split(order, starts[1:])):
-                parcel = matrix.excerpt(rows[members], tree, N.depth_of(node)) | N.take(carried, members)
-                parcels.setdefault(N.place_of(node), []).append(parcel | {"tree": np.full(len(members), tree, np.int32)})
-        return ((place, N.concatenate(parts)) for place, parts in parcels.items())
-
-    def _grow_tops(self, data: TrainingSet, groves: range) -> Tops:
-        spark, tops = data.blocks.table.sparkSession, {}
-        trees = [tree for grove in groves for tree in self.trees_of(grove)]
+    def parcels(self, matrix: Matrix, top: Arrays, arrivals: Iterable[Arrival]) -> dict[int, Arrays]:
+        """The rows to send to a grove's subtrees, by the place of their roots, each with its `tree` and values."""
+        continued, parts = self._roots_subtree(top), defaultdict(list)
+        for tree, rows, at, values in (arrival.where(continued) for arrival in arrivals):
+            for node, members in positions_by_value(top["id"][at]):
+                features = matrix.excerpt(rows[members], tree, depth_of(node))
+                trees = np.full(len(members), tree, np.int32)
+                parts[place_of(node)].append(features | take(values, members) | {"tree": trees})
+        return {place: concatenate(own) for place, own in parts.items()}
+
+    def _groves_per_wave(self, data: TrainingSet) -> int:
+        """Beyond its first levels, a top only splits nodes above `node_cells`, which bounds its size."""
+        depth = int(self.rules.max_depths.max())
+        top_nodes = min(2 ** (depth + 1), 2 ** (SHALLOW_DEPTH + 1) + 2 * depth * data.cells // self.node_cells)
+        return max(1, WAVE_NODES // (top_nodes * GROVE_TREES * max(len(data.layout.sizes), 1)))
+
+    def _roots_subtree(self, top: Arrays) -> np.ndarray:
+        in_deep_tree = self.rules.max_depths[tree_of(top["id"])] > SHALLOW_DEPTH
+        fits_a_task = (depth_of(top["id"]) >= TOP_LEVELS) & (top["cells"] <= self.node_cells)
+        return can_split(top, self.rules) & in_deep_tree & fits_a_task
+
+    def _is_open(self, top: Arrays, depth: int) -> np.ndarray:
+        return can_split(top, self.rules) & (depth_of(top["id"]) == depth) & ~self._roots_subtree(top)
+
+    # The Spark jobs.
+
+    def _plant(self, data: TrainingSet, groves: range) -> Tops:
+        trees, tops = np.concatenate([self.trees_of(grove) for grove in groves]), {}
         for trial, totals in _with_giants(data, tops).sum(self._root_totals, trees).items():
-            roots = N.leaves(N.node_id(trees), dict(zip(N.MEASURES, totals.T)))
-            tops |= {(trial, grove): N.take(roots, np.array(trees) // GROVE_TREES == grove) for grove in groves}
-
-        buckets = math.ceil(data.layout.shards / min(len(groves), FAN_IN))
-        for depth in range(self.rules.max_depths.max()):
-            growing = {key: top for key, top in tops.items() if self._is_open(top, depth).any()}
-            if not growing:
-                break
-            with shared_value(spark, growing) as shared:
-                counted = _with_giants(data, growing).map(partial(self._count, shared, depth, buckets))
-                proposals = counted.regroup(3, data.layout.partitions, partial(self._propose, shared))
-                if buckets > FAN_IN:
-                    proposals = proposals.regroup(2, data.layout.partitions, _choose)
-                found: dict[Key, list[Arrays]] = {}
-                for key, splits in proposals.collect():
-                    found.setdefault(key[:2], []).append(splits)
-            tops |= {key: N.in_order(N.apply_splits(tops[key], N.best_of(splits))) for key, splits in found.items()}
+            roots = leaves(node_id(trees), dict(zip(MEASURES, totals.T)))
+            tops |= {(trial, grove): take(roots, trees // GROVE_TREES == grove) for grove in groves}
         return tops
 
-    def _is_open(self, top: Arrays, depth: int) -> np.ndarray:
-        return N.can_split(top, self.rules) & (N.depth_of(top["id"]) == depth) & ~self.roots_subtree(top)
+    def _grow_level(self, data: TrainingSet, tops: Tops, depth: int) -> Tops:
+        """Split the open nodes at one depth, and return the tops that this changes."""
+        growing = {key: top for key, top in tops.items() if self._is_open(top, depth).any()}
+        if not growing:
+            return {}
+        groves = len({grove for _, grove in growing})
+        buckets, found = math.ceil(data.layout.shards / min(groves, FAN_IN)), defaultdict(list)
+        with shared_value(data.blocks.spark, growing) as shared:
+            histograms = _with_giants(data, growing).map(partial(self._count, shared, depth, buckets))
+            proposals = histograms.regroup(3, data.layout.partitions, partial(self._propose, shared))
+            if buckets > FAN_IN:
+                proposals = proposals.regroup(2, data.layout.partitions, _choose)
+            for key, splits in proposals.collect():
+                found[key[:2]].append(splits)
+        return {key: in_order(apply_splits(tops[key], best_of(splits))) for key, splits in found.items()}
+
+    def _grow_subtrees(self, data: TrainingSet, tops: Tops) -> tuple[DataFrame | None, int]:
+        tops = {key: top for key, top in tops.items() if self._roots_subtree(top).any()}
+        if not tops:
+            return None, 0
+        cells = sum(top["cells"][self._roots_subtree(top)].sum() for top in tops.values())
+        partitions = partitions_for(cells / (GROVE_TREES * self.node_cells))
+        with shared_value(data.blocks.spark, tops) as shared:
+            subtrees = data.blocks.map(partial(self._dispatch, shared)).regroup(3, partitions, self._finish)
+            return checkpoint(subtrees.table), partitions
+
+    # What their tasks do.
 
     def _sample(self, arrays: Arrays, tree: int) -> tuple[np.ndarray, Arrays]:
         """The rows of a block that a tree learns from, and what each adds to the measures."""
@@ -123,92 +175,82 @@ class Growth(Storable):
         size = weights[rows]
         return rows, {"size": size, "positives": size * (arrays["label"][rows] == 1), "cells": arrays["cells"][rows]}
 
-    def _arrivals(self, matrix: Matrix, top: Arrays, grove: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, Arrays]]:
-        """For each tree of a grove: its number, its sample's rows, the nodes they have reached, and their measures."""
+    def _arrivals(self, matrix: Matrix, top: Arrays, grove: int) -> Iterator[Arrival]:
         for tree in self.trees_of(grove):
             rows, measures = self._sample(matrix.arrays, tree)
-            root = np.searchsorted(top["id"], N.node_id(tree))
-            yield tree, rows, matrix.walk(top, rows, np.full(len(rows), root)), measures
+            root = np.searchsorted(top["id"], node_id(tree))
+            yield Arrival(tree, rows, matrix.walk(top, rows, np.full(len(rows), root)), measures)
 
-    def _root_totals(self, key: Key, arrays: Arrays, trees: list[int]) -> Vectors:
+    def _root_totals(self, key: Key, arrays: Arrays, trees: np.ndarray) -> Vectors:
         if "part" in arrays and arrays["part"][0] > 0:
             return {}
         samples = (self._sample(arrays, tree)[1] for tree in trees)
-        return {key[0]: np.array([[sample[name].sum() for name in N.MEASURES] for sample in samples], float)}
+        return {key[0]: np.array([[sample[name].sum() for name in MEASURES] for sample in samples], float)}
 
     def _count(self, tops: Broadcast, depth: int, buckets: int, key: Key, arrays: Arrays) -> Iterator[Block]:
-        matrix = self.read(key, arrays)
-        for (trial, grove), top in tops.value.items():
-            if trial != key[0]:
+        """A block's histograms, cut into buckets by node and column."""
+        (trial, shard), matrix = key, self.read(key, arrays)
+        for grove, top in tops_of(tops, trial):
+            is_open = self._is_open(top, depth)
+            arrivals = (arrival.where(is_open) for arrival in self._arrivals(matrix, top, grove))
+            if not (parts := [_histogram(matrix, top, arrival) for arrival in arrivals if len(arrival.rows)]):
                 continue
-            is_open, parts = self._is_open(top, depth), []
-            for tree, rows, at, measures in self._arrivals(matrix, top, grove):
-                if len(members := np.flatnonzero(is_open[at])):
-                    first, last = at[members].min(), at[members].max()
-                    ids, measures = top["id"][first : last + 1], N.take(measures, members)
-                    part = matrix.histogram(ids, rows[members], at[members] - first, measures)
-                    parts.append(part | {"node": part["node"] + first})
-            if not parts:
-                continue
-            entries = N.concatenate(parts)
-            entries |= {name: entries[name].astype(np.int32) for name in ("node", "bin", *N.MEASURES)}
+            entries = concatenate(parts)
             if "part" in arrays:
-                entries = N.take(entries, entries["column"] % arrays["parts"][0] == arrays["part"][0])
-            bucket_of = self.rules.draw(entries["node"], entries["column"]) % buckets
-            order = np.argsort(bucket_of)
-            filled, starts = np.unique(bucket_of[order], return_index=True)
-            for bucket, chosen in zip(filled, np.split(order, starts[1:])):
-                yield (trial, grove, bucket, key[1]), N.take(entries, chosen)
+                entries = take(entries, entries["column"] % arrays["parts"][0] == arrays["part"][0])
+            for bucket, chosen in positions_by_value(self.rules.draw(entries["node"], entries["column"]) % buckets):
+                yield (trial, grove, bucket, shard), take(entries, chosen)
 
     def _propose(self, tops: Broadcast, key: Key, parts: Iterator[Block]) -> Iterator[Block]:
-        histogram = N.combine(N.concatenate(entries for _, entries in parts))
-        yield key, N.best_splits(histogram, tops.value[key[:2]], self.rules)
-
-    def _grow_subtrees(self, data: TrainingSet, tops: Tops) -> tuple[DataFrame | None, int]:
-        tops = {key: top for key, top in tops.items() if self.roots_subtree(top).any()}
-        if not tops:
-            return None, 0
-        cells = sum(top["cells"][self.roots_subtree(top)].sum() for top in tops.values())
-        partitions = partitions_for(cells / (GROVE_TREES * self.node_cells))
-        with shared_value(data.blocks.table.sparkSession, tops) as shared:
-            subtrees = data.blocks.map(partial(self._dispatch, shared)).regroup(3, partitions, self._finish)
-            return checkpoint(subtrees.table), partitions
+        histogram = combine(concatenate(entries for _, entries in parts))
+        yield key, best_splits(histogram, tops.value[key[:2]], self.rules)
 
     def _dispatch(self, tops: Broadcast, key: Key, arrays: Arrays) -> Iterator[Block]:
-        matrix = self.read(key, arrays)
-        for (trial, grove), top in tops.value.items():
-            if trial == key[0]:
-                for place, parcel in self.parcels(matrix, top, list(self._arrivals(matrix, top, grove))):
-                    del parcel["cells"]
-                    yield (trial, grove, place, key[1]), parcel
+        (trial, shard), matrix = key, self.read(key, arrays)
+        for grove, top in tops_of(tops, trial):
+            for place, parcel in self.parcels(matrix, top, self._arrivals(matrix, top, grove)).items():
+                del parcel["cells"]
+                yield (trial, grove, place, shard), parcel
 
     def _finish(self, key: Key, parcels: Iterator[Block]) -> Iterator[Block]:
         """Grow the subtrees that a grove has at one place."""
-        arrays = N.concatenate(parcel for _, parcel in parcels)
-        matrix, (trees, at) = self.read(key, arrays), np.unique(arrays["tree"], return_inverse=True)
+        arrays = concatenate(parcel for _, parcel in parcels)
+        trees, at = np.unique(arrays["tree"], return_inverse=True)
         measures = {name: arrays[name].astype(float) for name in ("size", "positives")}
-        level = N.leaves(N.node_id(trees, key[2]), {name: np.bincount(at, values) for name, values in measures.items()})
-        rows, levels = np.arange(len(at)), []
-        while (growing := N.can_split(level, self.rules)[at]).any():
+        level = leaves(node_id(trees, key[2]), {name: np.bincount(at, values) for name, values in measures.items()})
+        matrix, rows, levels = self.read(key, arrays), np.arange(len(at)), []
+        while (growing := can_split(level, self.rules)[at]).any():
             rows, at = rows[growing], at[growing]
-            histogram = matrix.histogram(level["id"], rows, at, N.take(measures, rows))
-            parents, level = N.apply_splits(level, N.best_splits(histogram, level, self.rules))
+            histogram = matrix.histogram(level["id"], rows, at, take(measures, rows))
+            parents, level = apply_splits(level, best_splits(histogram, level, self.rules))
             levels.append(parents)
             is_split = parents["column"] >= 0
             rows, at = rows[is_split[at]], at[is_split[at]]
             goes_right = matrix.lookup(rows, parents["column"][at]) >= parents["threshold"][at]
             at = 2 * (np.cumsum(is_split) - 1)[at] + goes_right
-        subtrees = N.in_order([*levels, level])
+        subtrees = in_order([*levels, level])
         del subtrees["gain"]
         yield key, subtrees | {name: subtrees[name].astype(np.int32) for name in measures}
 
 
+def tops_of(tops: Broadcast, trial: int) -> list[tuple[int, Arrays]]:
+    """The groves of one trial with their tops."""
+    return [(grove, top) for (own, grove), top in tops.value.items() if own == trial]
+
+
 def _with_giants(data: TrainingSet, tops: Tops) -> Blocks:
     if data.giants is None:
         return data.blocks
     tested = {(column,) for top in tops.values() for column in top["column"].tolist()}
-    return data.blocks.union(data.giants(local_table(data.blocks.table.sparkSession, tested, "column bigint")))
+    return data.blocks.union(data.giants(local_table(data.blocks.spark, tested, "column bigint")))
+
+
+def _histogram(matrix: Matrix, top: Arrays, arrival: Arrival) -> Arrays:
+    first, last = arrival.at.min(), arrival.at.max()
+    entries = matrix.histogram(top["id"][first : last + 1], arrival.rows, arrival.at - first, arrival.values)
+    entries["node"] += first
+    return entries | {name: entries[name].astype(np.int32) for name in ("node", "bin", *MEASURES)}
 
 
 def _choose(key: Key, proposals: Iterator[Block]) -> Iterator[Block]:
-    yield key, N.best_of(splits for _, splits in proposals)
+    yield key, best_of(splits for _, splits in proposals)

@@ -19,7 +19,7 @@ from acclaim.operators.splitting import keyed_sample
 # The quantiles of dense features are taken from about this many rows per trial.
 QUANTILE_ROWS = 2_048
 
-_ROW_HASH = "xxhash64(asin, 'bootstrap') AS hash"
+_TRAINING_COLUMNS = ("trial", "asin", "tinyint(label) AS label", "xxhash64(asin, 'bootstrap') AS hash")
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class QuantileBins(Binning):
             values = sample["values"].filter(sample["trial"].to_numpy() == trial)
             cuts[trial] = tuple(map(_quantile_cuts, as_matrix(values).T)) if len(values) else ((),) * len(features)
         bins = cls(tuple(features), cuts)
-        chosen = rows.selectExpr("trial", "asin", "tinyint(label) AS label", _ROW_HASH, f"{bins.width} AS cells", "values")
+        chosen = rows.selectExpr(*_TRAINING_COLUMNS, f"{bins.width} AS cells", "values")
         return bins, TrainingSet(bins._blocks(chosen, layout), layout, layout.largest * bins.width)
 
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame]) -> Blocks:
@@ -111,7 +111,7 @@ class LogarithmicBins(Binning):
     @classmethod
     def learn(cls, rows: DataFrame, features: SparseFeatures) -> tuple["LogarithmicBins", TrainingSet]:
         """Bin all rows. A product with a vast vocabulary is kept out of the blocks and comes in parts."""
-        rows = rows.selectExpr("trial", "asin", "tinyint(label) AS label", _ROW_HASH)
+        rows = rows.selectExpr(*_TRAINING_COLUMNS)
         blocks, layout = features.blocks(rows, _binned), features.layout(rows)
         giants = None if features.giants is None else features.giant_parts(rows, _binned, whole=True)
         widths = {trial: features.trial_widths.get(trial, features.width) for trial in layout.sizes}
@@ -120,7 +120,9 @@ class LogarithmicBins(Binning):
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame], features: SparseFeatures) -> Blocks:
         rows = rows.select("trial", "asin")
         blocks = features.blocks(rows, _binned)
-        return blocks if features.giants is None else blocks.union(features.giant_parts(rows, _binned, whole=False)(tested()))
+        if features.giants is None:
+            return blocks
+        return blocks.union(features.giant_parts(rows, _binned, whole=False)(tested()))
 
 
 def _binned(arrays: Arrays) -> Arrays:

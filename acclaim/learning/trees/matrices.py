@@ -28,6 +28,10 @@ class Matrix(ABC):
     rules: ForestRules
     width: int
 
+    @abstractmethod
+    def __len__(self) -> int:
+        """The number of rows."""
+
     @abstractmethod
     def lookup(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The bin of each row in the column given for it."""
@@ -56,6 +60,9 @@ class Matrix(ABC):
 class DenseMatrix(Matrix):
     """`bins` has a row per example and a column per feature."""
 
+    def __len__(self) -> int:
+        return len(self.arrays["bins"])
+
     def lookup(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         return self.arrays["bins"].take(rows * self.width + columns)
 
@@ -69,7 +76,8 @@ class DenseMatrix(Matrix):
         if not allowed.all():
             filled = filled[allowed.take(filled // DENSE_BINS)]
         choice = filled // DENSE_BINS
-        return {"node": choice // count, "column": columns.take(choice), "bin": filled - choice * DENSE_BINS} | take(sums, filled)
+        entries = {"node": choice // count, "column": columns.take(choice), "bin": filled - choice * DENSE_BINS}
+        return entries | take(sums, filled)
 
     def excerpt(self, rows: np.ndarray, tree: int, depth: int) -> Arrays:
         return {"bins": self.arrays["bins"].take(rows, axis=0)}
@@ -96,6 +104,9 @@ class SparseMatrix(Matrix):
     while a whole tree touches only the small part of a large vocabulary that lies in its pools.
     """
 
+    def __len__(self) -> int:
+        return len(self.arrays["lengths"])
+
     def lookup(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         if not len(self._keys):
             return np.zeros(len(rows), int)
@@ -104,7 +115,7 @@ class SparseMatrix(Matrix):
         return np.where(self._keys[found] == wanted, self.arrays["bins"][found], 0)
 
     def histogram(self, ids: np.ndarray, rows: np.ndarray, at: np.ndarray, measures: Arrays) -> Arrays:
-        member_of = np.full(len(self.arrays["lengths"]), -1)
+        member_of = np.full(len(self), -1)
         member_of[rows] = np.arange(len(rows))
         if self.rules.subsets:
             subset, pool = self._arcs
@@ -120,7 +131,7 @@ class SparseMatrix(Matrix):
         return combine(entries | take(measures, members))
 
     def excerpt(self, rows: np.ndarray, tree: int, depth: int) -> Arrays:
-        chosen = np.zeros(len(self.arrays["lengths"]), bool)
+        chosen = np.zeros(len(self), bool)
         chosen[rows] = True
         cells = np.flatnonzero(np.repeat(chosen, self.arrays["lengths"]))
         if self.rules.subsets:
@@ -154,7 +165,7 @@ class SparseMatrix(Matrix):
 
     @cached_property
     def _owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.arrays["lengths"])), self.arrays["lengths"])
+        return np.repeat(np.arange(len(self)), self.arrays["lengths"])
 
     @cached_property
     def _keys(self) -> np.ndarray:

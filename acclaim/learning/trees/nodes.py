@@ -5,7 +5,7 @@ Nodes are sorted by `id`: the tree's number in the high bits and the node's plac
 leaf has column -1. Nodes, histogram entries and the right sides of splits all count the same `MEASURES`.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -49,6 +49,13 @@ def concatenate(tables: Iterable[Arrays]) -> Arrays:
     return {name: np.concatenate([table[name] for table in tables]) for name in tables[0]}
 
 
+def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct value with the ascending positions where it occurs."""
+    order = np.argsort(values, kind="stable")
+    starts = np.flatnonzero(_changes(values[order]))
+    return zip(values[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
 def in_order(tables: Iterable[Arrays]) -> Arrays:
     """Several sets of nodes as one."""
     nodes = concatenate(tables)
@@ -86,7 +93,7 @@ def best_splits(histogram: Arrays, nodes: Arrays, rules: ForestRules) -> Arrays:
     opens = _changes(histogram["node"]) | _changes(histogram["column"])
     ends = np.append(np.flatnonzero(opens)[1:], len(opens))[np.cumsum(opens) - 1] - 1
     right = {}
-    for name in filter(histogram.__contains__, MEASURES):
+    for name in histogram.keys() & MEASURES:
         running = np.cumsum(histogram[name])
         right[name] = running[ends] - running + histogram[name]
     size, positives = nodes["size"][histogram["node"]], nodes["positives"][histogram["node"]]
@@ -95,7 +102,8 @@ def best_splits(histogram: Arrays, nodes: Arrays, rules: ForestRules) -> Arrays:
     contrast = positives * right["size"] - right["positives"] * size
     gain = 2 * contrast**2 / (size * right["size"] * np.maximum(size - right["size"], 1))
     if rules.by_entropy.any():
-        sides = _entropy(right["size"], right["positives"]) + _entropy(size - right["size"], positives - right["positives"])
+        left = size - right["size"], positives - right["positives"]
+        sides = _entropy(*left) + _entropy(right["size"], right["positives"])
         by_entropy = rules.by_entropy[tree_of(nodes["id"])][histogram["node"]] & (contrast != 0)
         gain = np.where(by_entropy, _entropy(size, positives) - sides, gain)
 

@@ -4,8 +4,9 @@ Every trial runs its own elimination. The folds tell how many features to keep,
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,55 +28,71 @@ Columns = tuple[int, ...]
 
 @dataclass(frozen=True)
 class _Drop:
-    """In `trial`, model number `candidate` had `feature_count` features, of which `column` mattered least."""
+    """Model number `candidate` had `feature_count` features, of which `column` mattered least."""
 
-    trial: int
     candidate: int
     feature_count: int
     column: int
     importance: float
 
 
+@dataclass
+class _Elimination:
+    """The columns that one trial has left, and how it lost the others."""
+
+    columns: list[int]
+    drops: list[_Drop] = field(default_factory=list)
+
+    def drop_weakest(self, candidate: int, gains: np.ndarray) -> None:
+        """Drop the column with the least gain in a model, the earliest on ties."""
+        shares = gains / gains.sum() if gains.any() else gains
+        weakest = min(self.columns, key=lambda column: shares[column])
+        self.drops.append(_Drop(candidate, len(self.columns), weakest, float(shares[weakest])))
+        self.columns.remove(weakest)
+
+    def follow(self, grown: Sequence[Columns], gains: np.ndarray) -> list[Columns]:
+        """Go on as far as the trees `grown` so far allow, and return the column sets that are likely to come next.
+
+        A tree on more columns is also the tree on the remaining ones, provided that it uses none of the others.
+        """
+        while self.columns:
+            left = set(self.columns)
+            wider = [tree for tree, columns in enumerate(grown) if left <= set(columns)]
+            same = next((tree for tree in wider if left.issuperset(np.flatnonzero(gains[tree]))), None)
+            if same is None:
+                closest = gains[min(wider, key=lambda tree: len(grown[tree]))]
+                by_gain = sorted(self.columns, key=closest.__getitem__)
+                return [tuple(sorted(by_gain[dropped:])) for dropped in range(len(by_gain))]
+            self.drop_weakest(same, gains[same])
+        return []
+
+
 def rank_by_tree(trials: Trials, features: Sequence[str], max_depth: int, criterion: str) -> DataFrame:
     """Rank features by their share of a shallow tree's impurity reduction. See `_ranking` for the result.
 
-    Dropping a feature that a tree does not use leaves the tree as it is. For the others, the trees of all further
-    steps are grown together, on the guess that the order of importance stays; a wrong guess costs another go.
+    The trees of all further steps are grown together, on the guess that the order of importance stays as it is.
+    A wrong guess costs another go, but never changes the result.
     """
     if max_depth > SHALLOW_DEPTH:
         raise ValueError(f"Features are ranked by trees of depth {SHALLOW_DEPTH} at most.")
     binning, data = QuantileBins.learn(trials.train, features)
-    remaining = {trial: list(range(len(features))) for trial in data.layout.sizes}
-    wanted, known, models, drops = {tuple(range(len(features)))}, {}, [], []
+    eliminations = {trial: _Elimination(list(range(len(features)))) for trial in data.layout.sizes}
+    gains = dict.fromkeys(eliminations, np.zeros((0, len(features))))
+    wanted, grown, models = [tuple(range(len(features)))], [], {}
     with data.blocks.cached():
         while wanted:
-            rules = ForestRules(tuple(TreeRule(max_depth, criterion, columns=columns) for columns in sorted(wanted)))
-            models.append((len(known), ForestModel.grow(rules, binning, data)))
-            gains = _gains(models[-1][1])
-            for tree, rule in enumerate(rules.trees):
-                known[rule.columns] = len(known), {trial: gain[tree] for trial, gain in gains.items()}
-            wanted = {guess for trial in remaining for guess in _eliminate(trial, remaining[trial], known, drops)} - set(known)
-
-    def score(numbered: tuple[int, ForestModel]) -> DataFrame:
-        first, model = numbered
-        cuts = [Cut((tree,), max_depth) for tree in range(len(model.growth.rules.trees))]
-        return model.score_cuts(cuts, trials.folds.test).withColumn("candidate", F.expr(f"candidate + {first}"))
-
-    return _ranking(union_all(in_parallel(trials.rows.sparkSession, score, models)), features, drops)
-
-
-def _eliminate(trial: int, columns: list[int], known: dict, drops: list[_Drop]) -> Iterator[Columns]:
-    """Drop from `columns` as far as the `known` trees allow, then yield the sets that are likely to come next."""
-    gain = None
-    while columns:
-        supersets = [known[grown] for grown in sorted(known, key=len) if set(columns) <= set(grown)]
-        same = [found for found in supersets if set(np.flatnonzero(found[1][trial])) <= set(columns)]
-        if not same:
-            gain = supersets[0][1][trial]
-            break
-        drops.append(_drop_weakest(trial, same[0][0], columns, same[0][1][trial]))
-    by_merit = sorted(columns, key=lambda column: gain[column])
-    yield from (tuple(sorted(by_merit[dropped:])) for dropped in range(len(by_merit)))
+            rules = ForestRules(tuple(TreeRule(max_depth, criterion, columns=columns) for columns in wanted))
+            model = models[len(grown)] = ForestModel.grow(rules, binning, data)
+            grown += wanted
+            gains = {trial: np.vstack([gains[trial], new]) for trial, new in _gains(model, len(features)).items()}
+            guesses = {guess for trial, own in eliminations.items() for guess in own.follow(grown, gains[trial])}
+            wanted = sorted(guesses - set(grown))
+
+    def score(first: int) -> DataFrame:
+        cuts = [Cut((tree,), max_depth) for tree in models[first].cut.trees]
+        return models[first].score_cuts(cuts, trials.folds.test).withColumn("candidate", F.expr(f"candidate + {first}"))
+
+    return _ranking(union_all(in_parallel(trials.rows.sparkSession, score, models)), features, eliminations)
 
 
 def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataFrame:
@@ -85,54 +102,45 @@ def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataF
     of these, and each forest of the elimination picks among them by fresh feature subsets.
     """
     width = len(features)
-    rules = ForestRules(tuple(TreeRule(1, sample=tree, columns=(column,)) for tree in range(trees) for column in range(width)))
+    stumps = [TreeRule(1, sample=tree, columns=(column,)) for tree, column in product(range(trees), range(width))]
+    rules = ForestRules(tuple(stumps))
     model = ForestModel.grow(rules, *QuantileBins.learn(trials.train, features))
-    drops, cuts = [], []
-    for trial, gains in _gains(model).items():
-        gain = gains.sum(axis=1).reshape(trees, width)
-        columns, random = list(range(width)), np.random.RandomState(rules.seed)
-        while columns:
-            subsets = [np.sort(random.choice(columns, round(math.sqrt(len(columns))), replace=False)) for _ in range(trees)]
-            picks = [int(subset[gain[tree, subset].argmax()]) for tree, subset in enumerate(subsets)]
-            merits = np.bincount(picks, gain[np.arange(trees), picks], width)
-            drops.append(_drop_weakest(trial, len(cuts), columns, merits))
+    eliminations, cuts = {trial: _Elimination(list(range(width))) for trial in model.trials}, []
+    for trial, stump_gains in _gains(model, width).items():
+        gains, own = stump_gains.sum(axis=1).reshape(trees, width), eliminations[trial]
+        random = np.random.RandomState(rules.seed)
+        while own.columns:
+            size = round(math.sqrt(len(own.columns)))
+            subsets = [np.sort(random.choice(own.columns, size, replace=False)) for _ in range(trees)]
+            picks = [int(subset[gains[tree, subset].argmax()]) for tree, subset in enumerate(subsets)]
+            own.drop_weakest(len(cuts), np.bincount(picks, gains[np.arange(trees), picks], width))
             cuts.append(Cut(tuple(tree * width + column for tree, column in enumerate(picks)), 1))
-    return _ranking(model.score_cuts(cuts, trials.folds.test), features, drops)
+    return _ranking(model.score_cuts(cuts, trials.folds.test), features, eliminations)
 
 
-def _gains(model: ForestModel) -> dict[int, np.ndarray]:
+def _gains(model: ForestModel, width: int) -> dict[int, np.ndarray]:
     """Per trial, the impurity reduction by tree and column of a forest without subtrees."""
-    gains = {trial: np.zeros((len(model.growth.rules.trees), model.growth.binning.width)) for trial in model.trials}
+    gains = {trial: np.zeros((len(model.cut.trees), width)) for trial in model.trials}
     for wave in model.waves:
         for (trial, _), nodes in Blocks(wave.tops, 1).collect():
             np.add.at(gains[trial], (tree_of(nodes["id"]), nodes["column"]), nodes["gain"])
     return gains
 
 
-def _drop_weakest(trial: int, candidate: int, columns: list[int], merits: np.ndarray) -> _Drop:
-    """Take the column with the least merit, the earliest on ties, out of `columns`."""
-    shares = merits / merits.sum() if merits.any() else merits
-    weakest = min(columns, key=lambda column: shares[column])
-    columns.remove(weakest)
-    return _Drop(trial, candidate, len(columns) + 1, weakest, float(shares[weakest]))
-
-
-def _ranking(scored: DataFrame, features: Sequence[str], drops: Sequence[_Drop]) -> DataFrame:
+def _ranking(scored: DataFrame, features: Sequence[str], eliminations: dict[int, _Elimination]) -> DataFrame:
     """Per feature: the `feature_count` and `importance` it was dropped at, and the folds' `mean_f1` at that count.
 
     The count with the best F1, the smallest on ties, decides which features are `selected`. Those have `rank` 1,
     and the others count up from 2 in reverse order of elimination.
     """
     spark = scored.sparkSession
-    used = [(drop.trial, drop.candidate, drop.feature_count) for drop in drops]
+    used = [(trial, drop.candidate, drop.feature_count) for trial, own in eliminations.items() for drop in own.drops]
     steps = F.broadcast(local_table(spark, used, "trial int, candidate int, feature_count int"))
     counts = confusion_counts(scored.join(steps, ["trial", "candidate"]), "trial", "feature_count")
     scores = dict(fold_summary(counts, "feature_count").select("feature_count", "mean_f1").collect())
-    kept = min(scores, key=lambda count: (-round(scores[count], 12), count), default=1)
-    rows = [
-        (features[drop.column], count, drop.importance, scores.get(count), count <= kept, max(count - kept + 1, 1))
-        for drop in drops
-        if drop.trial == MAIN and (count := drop.feature_count)
-    ]
+    kept, rows = min(scores, key=lambda count: (-round(scores[count], 12), count), default=1), []
+    for drop in eliminations[MAIN].drops:
+        count, rank = drop.feature_count, max(drop.feature_count - kept + 1, 1)
+        rows.append((features[drop.column], count, drop.importance, scores.get(count), count <= kept, rank))
     schema = "feature string, feature_count int, importance double, mean_f1 double, selected boolean, rank int"
     return local_table(spark, rows, schema)

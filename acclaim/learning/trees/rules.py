@@ -20,7 +20,7 @@ _POISSON_CDF = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
 
 @dataclass(frozen=True)
 class TreeRule(Storable):
-    """One tree: its depth, its criterion, the number of its bootstrap sample if any, and the only columns it may use."""
+    """One tree's depth and criterion; optionally the number of its bootstrap sample and the columns it may use."""
 
     max_depth: int
     criterion: str = "gini"

@@ -9,16 +9,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from acclaim.learning.blocks import Arrays, Block, Blocks, Key, as_strings, shared_value
+from acclaim.learning.blocks import Arrays, Block, Blocks, Key, as_lists, as_strings, shared_value
 from acclaim.learning.storable import Storable
-from acclaim.learning.trees import nodes as N
-from acclaim.learning.trees.growth import Growth, Wave
+from acclaim.learning.trees.growth import Arrival, Growth, Wave, tops_of
+from acclaim.learning.trees.nodes import depth_of, node_id, place_of, positions_by_value
 from acclaim.runtime import checkpoint
 
 # Leaf shares are added up as whole multiples of this unit, so that the order of the trees cannot matter.
 SHARE_UNIT = 2**48
 
 _SCHEMA = "trial int, asin string, leaf bigint, probabilities array<double>"
+# Stands in a key for the grove, where a block is not a parcel but waits for the answers to its parcels.
 _HOME = -1
 
 
@@ -48,17 +49,17 @@ class Scoring:
 
     def score(self, blocks: Blocks, waves: Sequence[Wave]) -> DataFrame:
         """Per row: class 1's mean share under each cut, and the `leaf` it reaches in the first cut's first tree."""
-        for wave in waves:
-            with shared_value(blocks.table.sparkSession, dict(Blocks(wave.tops, 1).collect())) as tops:
-                blocks = blocks.map(partial(self._walk_tops, tops, wave is waves[-1]))
+        for number, wave in enumerate(waves, 1):
+            is_last = number == len(waves)
+            with shared_value(blocks.spark, dict(Blocks(wave.tops, 1).collect())) as tops:
+                blocks = blocks.map(partial(self._walk_tops, tops, is_last))
                 if wave.subtrees is not None:
                     both = blocks.union(Blocks(wave.subtrees, wave.subtree_partitions))
                     answers = both.regroup(3, max(blocks.partitions, wave.subtree_partitions), self._walk_subtrees)
                     blocks = answers.regroup(2, blocks.partitions, _gather)
-                if wave is waves[-1]:
-                    return checkpoint(blocks.to_rows(self._unfold, _SCHEMA))
-                blocks = Blocks(checkpoint(blocks.table), blocks.partitions)
-        raise ValueError("A forest needs at least one tree.")
+                so_far = checkpoint(blocks.to_rows(self._unfold, _SCHEMA) if is_last else blocks.table)
+                blocks = Blocks(so_far, blocks.partitions)
+        return so_far
 
     @cached_property
     def _uses(self) -> dict[int, dict[int, list[int]]]:
@@ -69,66 +70,67 @@ class Scoring:
                 uses.setdefault(tree, {}).setdefault(cut.depth, []).append(index)
         return uses
 
-    def _add_shares(self, totals: Arrays, nodes: Arrays, tree: int, root: int, rows, at: np.ndarray) -> None:
-        """Add to `totals` what the shares of `rows` have gained between the node `root` and the nodes `at`."""
-        root_depth = N.depth_of(nodes["id"][root])
+    def _add_shares(self, totals: Arrays, nodes: Arrays, root: int, arrival: Arrival) -> None:
+        """Add to `totals` what the rows' shares have gained on their way from the node at position `root`."""
+        tree, at = arrival.tree, arrival.at - root
+        rows = arrival.rows if len(arrival.rows) < len(totals["leaf"]) else slice(None)
+        ids = nodes["id"][root : np.searchsorted(nodes["id"], node_id(tree + 1, 0))]
+        root_depth = depth_of(ids[0])
         before = _shares(nodes, root) if root_depth else 0
-        own = nodes["id"][root : np.searchsorted(nodes["id"], N.node_id(tree + 1, 0))]
         for depth, cuts in self._uses[tree].items():
-            places = N.place_of(own) >> np.maximum(N.depth_of(own) - max(depth, root_depth), 0)
-            gained = (_shares(nodes, np.searchsorted(nodes["id"], N.node_id(tree, places))) - before)[at - root]
+            ancestors = place_of(ids) >> np.maximum(depth_of(ids) - max(depth, root_depth), 0)
+            gained = (_shares(nodes, root + np.searchsorted(ids, node_id(tree, ancestors))) - before)[at]
             for cut in cuts:
                 totals["sums"][cut, rows] += gained
             if cuts[0] == 0 and tree == self.cuts[0].trees[0]:
-                totals["leaf"][rows] = places[at - root]
+                totals["leaf"][rows] = ancestors[at]
 
     def _no_shares(self, rows: int) -> Arrays:
         return {"sums": np.zeros((len(self.cuts), rows), np.int64), "leaf": np.zeros(rows, np.int64)}
 
     def _walk_tops(self, tops: Broadcast, is_last: bool, key: Key, arrays: Arrays) -> Iterator[Block]:
-        matrix, trial, shard = self.growth.read(key, arrays), key[0], key[-1]
-        rows = np.arange(len(arrays.get("lengths", arrays["bins"])))
+        trial, shard, matrix = key[0], key[-1], self.growth.read(key, arrays)
+        rows = np.arange(len(matrix))
         totals = {name: zeros + arrays.get(name, 0) for name, zeros in self._no_shares(len(rows)).items()}
-        for grove, top in ((grove, top) for (own, grove), top in tops.value.items() if own == trial):
-            arrivals = []
-            for tree in filter(self._uses.__contains__, self.growth.trees_of(grove)):
-                root = np.searchsorted(top["id"], N.node_id(tree))
+        for grove, top in tops_of(tops, trial):
+            onward = []
+            for tree in sorted(self._uses.keys() & self.growth.trees_of(grove)):
+                root = np.searchsorted(top["id"], node_id(tree))
                 at = matrix.walk(top, rows, np.full(len(rows), root))
-                self._add_shares(totals, top, tree, root, slice(None), at)
-                onward = np.flatnonzero((N.depth_of(top["id"]) < max(self._uses[tree]))[at])
-                arrivals.append((tree, onward, at[onward], {"row": onward.astype(np.int32)}))
-            for place, parcel in self.growth.parcels(matrix, top, arrivals):
+                arrival = Arrival(tree, rows, at, {"row": rows.astype(np.int32)})
+                self._add_shares(totals, top, root, arrival)
+                onward.append(arrival.where(depth_of(top["id"]) < max(self._uses[tree])))
+            for place, parcel in self.growth.parcels(matrix, top, onward).items():
                 yield (trial, grove, place, shard), parcel
         yield (trial, _HOME, shard), ({"asin": arrays["asin"]} if is_last else arrays) | totals
 
     def _walk_subtrees(self, key: Key, blocks: Iterator[Block]) -> Iterator[Block]:
         """The subtrees have the shortest key and come first; the parcels of rows follow one at a time."""
         trial, grove, place = key
-        _, nodes = next(blocks)
         if grove == _HOME:
-            yield (trial, place), nodes
+            yield from (((trial, shard), home) for (*_, shard), home in blocks)
+            return
+        _, nodes = next(blocks)
         for (*_, shard), parcel in blocks:
-            roots = np.searchsorted(nodes["id"], N.node_id(parcel["tree"], place))
+            roots = np.searchsorted(nodes["id"], node_id(parcel["tree"], place))
             at = self.growth.read(key, parcel).walk(nodes, np.arange(len(roots)), roots)
             rows, positions = np.unique(parcel["row"], return_inverse=True)
             totals = self._no_shares(len(rows))
-            for tree in np.unique(parcel["tree"]).tolist():
-                members = np.flatnonzero(parcel["tree"] == tree)
-                self._add_shares(totals, nodes, tree, roots[members[0]], positions[members], at[members])
+            for tree, members in positions_by_value(parcel["tree"]):
+                self._add_shares(totals, nodes, roots[members[0]], Arrival(tree, positions[members], at[members], {}))
             yield (trial, shard, grove, place), totals | {"row": rows}
 
     def _unfold(self, key: Key, arrays: Arrays) -> pa.RecordBatch:
         means = arrays["sums"].T / (np.array([len(cut.trees) for cut in self.cuts]) * float(SHARE_UNIT))
-        offsets = np.arange(len(means) + 1, dtype=np.int32) * len(self.cuts)
-        columns = [np.full(len(means), key[0], np.int32), as_strings(arrays["asin"]), arrays["leaf"]]
-        probabilities = pa.ListArray.from_arrays(offsets, means.ravel())
-        return pa.record_batch([*columns, probabilities], ["trial", "asin", "leaf", "probabilities"])
+        keys = {"trial": np.full(len(means), key[0], np.int32), "asin": as_strings(arrays["asin"])}
+        return pa.record_batch(keys | {"leaf": arrays["leaf"], "probabilities": as_lists(means)})
 
 
-def _shares(nodes: Arrays, positions) -> np.ndarray:
+def _shares(nodes: Arrays, positions: np.ndarray | int) -> np.ndarray:
     """Class 1's share in units; one half where a tree's sample has no rows at all."""
     size = nodes["size"][positions]
-    return np.rint(np.where(size > 0, nodes["positives"][positions] / np.maximum(size, 1), 0.5) * SHARE_UNIT).astype(np.int64)
+    shares = np.where(size > 0, nodes["positives"][positions] / np.maximum(size, 1), 0.5)
+    return np.rint(shares * SHARE_UNIT).astype(np.int64)
 
 
 def _gather(key: Key, blocks: Iterator[Block]) -> Iterator[Block]:

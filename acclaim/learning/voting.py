@@ -19,7 +19,8 @@ class PanelModel(Model):
     def _transform(self, rows: DataFrame, *tables) -> DataFrame:
         def outputs(name: str, given: DataFrame, kept: list[str]) -> DataFrame:
             scored = self.members[name].transform(given, *tables)
-            added = [f"{output} AS {name}_{output}" for output in ("probability", "prediction") if output in scored.columns]
+            given_out = [output for output in ("probability", "prediction") if output in scored.columns]
+            added = [f"{output} AS {name}_{output}" for output in given_out]
             return scored.selectExpr(*[f"`{column}`" for column in kept], *added)
 
         by_key = [name for name, model in self.members.items() if tables or not model.scores_in_place]

@@ -32,6 +32,13 @@ INLINE_WORDS = 5_000
 # The dictionary grows with the word lists only, not with the reviews.
 DICTIONARY_PARTITIONS = 4
 
+# The words before each change followed by its lemma, and then the words after the last change.
+_PATCHED = """
+    flatten(transform(_changes, (change, i) ->
+        slice(_words, coalesce(get(_changes, i - 1)._position, -1) + 2,
+              change._position - coalesce(get(_changes, i - 1)._position, -1) - 1) || array(change.lemma)))
+    || slice(_words, coalesce(try_element_at(_changes, -1)._position, -1) + 2, size(_words))"""
+
 
 def inline_rows(word_list: DataFrame) -> tuple[list[Row], bool]:
     """As many rows with a letter-only `word` as fit inside an expression, and whether those are all."""
@@ -69,7 +76,8 @@ def drop_stop_words(rows: DataFrame, text: str, stop_words: DataFrame, key: str
     if complete:
         return words
     position = F.row_number().over(Window.partitionBy(key).orderBy("position")) - 1
-    return words.join(broadcast_if_small(stop_words), "word", "left_anti").select(key, position.alias("position"), "word")
+    kept = words.join(broadcast_if_small(stop_words), "word", "left_anti")
+    return kept.select(key, position.alias("position"), "word")
 
 
 @dataclass(frozen=True)
@@ -98,15 +106,17 @@ class TextCleaner:
             for ending, base in PLURAL_ENDINGS
         )
         nouns = self.nouns.selectExpr("lemma", "lemma AS listed")
+        irregular = self.irregular_plurals.join(nouns, "lemma", "left")
         mentions = [
             nouns.selectExpr(f"explode(array(lemma, {plurals})) AS word", "listed", "'rule' AS origin"),
-            self.irregular_plurals.join(nouns, "lemma", "left").selectExpr("form AS word", "listed", "'list' AS origin"),
+            irregular.selectExpr("form AS word", "listed", "'list' AS origin"),
             self.stop_words.selectExpr("word", "string(NULL) AS listed", "'stop' AS origin"),
             *[words.selectExpr("word", "string(NULL) AS listed", "'more' AS origin") for words in more_words],
         ]
         best = "min_by(listed, struct(listed IS NULL, length(listed), listed != word, listed))"
         lemma = f"if(any(origin = 'list'), {best} FILTER (WHERE origin = 'list' OR listed = word), {best})"
-        by_word = union_all(mentions).where("word IS NOT NULL").repartition(DICTIONARY_PARTITIONS, "word").groupBy("word")
+        named = union_all(mentions).where("word IS NOT NULL")
+        by_word = named.repartition(DICTIONARY_PARTITIONS, "word").groupBy("word")
         return by_word.agg(F.expr(f"coalesce({lemma}, word) AS lemma"), F.expr("any(origin = 'stop') AS stop"))
 
     def lemmas(self, rows: DataFrame, texts: Mapping[str, str]) -> DataFrame:
@@ -158,10 +168,6 @@ class TextCleaner:
                 ),
             )
         )
-        start = "coalesce(get(_changes, {})._position + 1, 0)".format
-        patched = f"""flatten(transform(_changes, (change, i) ->
-                          slice(_words, {start("i - 1")} + 1, change._position - {start("i - 1")}) || array(change.lemma)
-                      )) || slice(_words, {start("size(_changes) - 1")} + 1, size(_words))"""
         results, offset = [], "1"
         for index, name in enumerate(texts):
             own = f"slice(_words, {offset}, _sizes[{index}])"
@@ -169,7 +175,7 @@ class TextCleaner:
             offset += f" + _sizes[{index}]"
         return (
             gathered.selectExpr(f"`{key}`", "_row.*", "split(_row._text, ' ') AS _words", "_changes")
-            .selectExpr(*others, "_sizes", f"{patched} AS _words")
+            .selectExpr(*others, "_sizes", f"{_PATCHED} AS _words")
             .selectExpr(*others, *results)
         )
 

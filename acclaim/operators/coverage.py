@@ -13,7 +13,8 @@ def key_coverage(reviews: DataFrame, products: DataFrame, key: Sequence[str]) ->
     return reviewed.join(listed, list(key), "full").selectExpr(
         *key,
         "coalesce(count, 0) AS review_rows",
-        "CASE WHEN count IS NULL THEN 'no_reviews' WHEN labelled IS NULL THEN 'no_product' ELSE 'matched' END AS status",
+        """CASE WHEN count IS NULL THEN 'no_reviews' WHEN labelled IS NULL THEN 'no_product'
+                ELSE 'matched' END AS status""",
         "labelled IS TRUE AS labelled",
     )
 

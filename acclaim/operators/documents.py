@@ -1,6 +1,6 @@
 """One text per product. This is an export: the text classifiers count terms per review and never need it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.operators.totals import PRODUCT_KEY
@@ -17,14 +17,14 @@ def document_parts(stored: DataFrame) -> DataFrame:
     """
     reviews = stored.where("asin IS NOT NULL").select(*PRODUCT_KEY, "review_id", *JOINED.values())
     ranged = reviews.repartitionByRange(*PRODUCT_KEY, "review_id").withColumn("part", F.spark_partition_id())
-    texts = [F.expr(f"listagg({text}, ' ') WITHIN GROUP (ORDER BY review_id) AS {name}") for name, text in JOINED.items()]
+    texts = [_joined(text, "review_id").alias(name) for name, text in JOINED.items()]
     sizes = [F.expr("min(review_id) AS first_review_id"), F.expr("count(*) AS review_rows")]
     return ranged.groupBy(*PRODUCT_KEY, "part").agg(*sizes, *texts).drop("part")
 
 
 def join_parts(parts: DataFrame) -> DataFrame:
     """Whole texts from `document_parts`. A Spark string holds 2 GB; keep the parts for products beyond that."""
-    texts = [F.expr(f"listagg({name}, ' ') WITHIN GROUP (ORDER BY first_review_id) AS {name}") for name in JOINED]
+    texts = [_joined(name, "first_review_id").alias(name) for name in JOINED]
     return parts.groupBy(*PRODUCT_KEY).agg(F.expr("sum(review_rows) AS review_rows"), *texts)
 
 
@@ -33,3 +33,7 @@ def documents_of(products: DataFrame, stored: DataFrame) -> DataFrame:
     joined = products.join(join_parts(document_parts(stored)), PRODUCT_KEY, "left")
     filled = joined.fillna({"review_rows": 0, **dict.fromkeys(JOINED, "")})
     return filled.select(*products.columns, "review_rows", *JOINED)
+
+
+def _joined(text: str, order: str) -> Column:
+    return F.expr(f"listagg({text}, ' ') WITHIN GROUP (ORDER BY {order})")

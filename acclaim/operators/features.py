@@ -110,7 +110,8 @@ def derive(totals: DataFrame, features: Sequence[str], ranges: DataFrame | None
     """
     if not set(features) & set(TIMING.values()):
         return totals.selectExpr(*PRODUCT_KEY, *[f"{DEFINITIONS.get(name, name)} AS {name}" for name in features])
-    unscaled, by = derive(totals, [name for name in dict.fromkeys([*features, *TIMING]) if name not in TIMING.values()]), []
+    needed = [name for name in dict.fromkeys([*features, *TIMING]) if name not in TIMING.values()]
+    unscaled, by = derive(totals, needed), []
     if ranges is None:
         unscaled, by = checkpoint(unscaled), ["split"]
         ranges = value_ranges(unscaled, list(TIMING), by)

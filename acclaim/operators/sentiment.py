@@ -77,7 +77,7 @@ class SentimentScorer:
         return self.lexicon.select("word").union(self.modifiers.select("word")).union(near_negator)
 
     def _with_tones(self, words: DataFrame) -> DataFrame:
-        """Add each `lemma`'s own `valence`, and how it boosts (`shift`) and how far it negates (`reach`) later words."""
+        """Add each `lemma`'s `valence`, and how it boosts (`shift`) and how far it negates (`reach`) later words."""
         return (
             words.join(self.lexicon.selectExpr("word AS lemma", "valence AS listed"), "lemma", "left")
             .join(self.modifiers.selectExpr("word AS lemma", "kind"), "lemma", "left")
@@ -114,7 +114,9 @@ class SentimentScorer:
 def _score(words: DataFrame, names: Collection[str], scored: str, tones: DataFrame) -> DataFrame:
     """Score the arrays `content` of `text_rows`, looking only at each `word` that meets the condition `scored`."""
     keys = [f"`{name}`" for name in words.drop("text", "content", _CARRIED).columns]
-    texts = words.selectExpr("* EXCEPT (content)", "size(content) AS kept", f"filter(content, word -> {scored}) AS words")
+    texts = words.selectExpr(
+        "* EXCEPT (content)", "size(content) AS kept", f"filter(content, word -> {scored}) AS words"
+    )
     valued, sums, scores = _word_values(texts, tones), [], []
     if _CARRIED in words.columns:
         sums.append(f"collect_list({_CARRIED})[0] AS {_CARRIED}")
@@ -135,7 +137,8 @@ def _score(words: DataFrame, names: Collection[str], scored: str, tones: DataFra
             "neg": f"{name}_negative / {mass}",
         }
         steps = {score: f"bigint(rint({exact[score]} * {unit}))" for score, unit in SCORE_STEPS.items()}
-        scores += [f"{name}_words", *[f"{steps[score]} / {unit} AS {name}_{score}" for score, unit in SCORE_STEPS.items()]]
+        scores.append(f"{name}_words")
+        scores += [f"{steps[score]} / {unit} AS {name}_{score}" for score, unit in SCORE_STEPS.items()]
         scores.append(f"int({steps['compound']} > 0) AS {name}_flag")
     return valued.groupBy(keys).agg(*map(F.expr, sums)).selectExpr(*keys, *scores)
 

@@ -41,7 +41,9 @@ def learn_vocabulary(counts: DataFrame, documents: DataFrame, subsets: Mapping[s
     subsets = subsets or {"": "true"}
     sizes = documents.selectExpr(*[f"count_if({condition})" for condition in subsets.values()]).first()
     uses = [F.expr(f"count_if({condition}) AS document_count{suffix}") for suffix, condition in subsets.items()]
-    idfs = {f"idf{suffix}": smoothed_idf(size, f"nullif(document_count{suffix}, 0)") for suffix, size in zip(subsets, sizes)}
+    idfs = {
+        f"idf{suffix}": smoothed_idf(size, f"nullif(document_count{suffix}, 0)") for suffix, size in zip(subsets, sizes)
+    }
     return counts.join(documents, "asin").groupBy("text", "term").agg(*uses).withColumns(idfs)
 
 

@@ -63,7 +63,7 @@ def product_totals(reviews: DataFrame, totals: Totals = ALL_TOTALS) -> DataFrame
 
 
 def with_unique_reviewers(totals: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add `unique_reviewers`. It is counted apart, so that only its three columns are shuffled by product and author."""
+    """Add `unique_reviewers`. It is counted apart, so that only three columns are shuffled by product and author."""
     named = reviews.where("asin IS NOT NULL").groupBy(*PRODUCT_KEY)
     return totals.join(named.agg(F.expr("count(DISTINCT reviewer_id) AS unique_reviewers")), PRODUCT_KEY, "left")
 

@@ -105,13 +105,15 @@ def soft_vote(spark: SparkSession, source: Source) -> DataFrame:
     """Score the hold-out by the mean probability of a forest, a tree and softmax regression."""
     vote = models.numeric_vote(models.WIDE_FEATURES)
     scored = score_holdout(vote, Dataset.of(spark, source).examples(models.WIDE_FEATURES))
-    return scored.select("asin", "label", *[f"{name}_probability" for name in vote.members], "probability", "prediction")
+    members = [f"{name}_probability" for name in vote.members]
+    return scored.select("asin", "label", *members, "probability", "prediction")
 
 
 def adaboost_mixed(spark: SparkSession, source: Source) -> DataFrame:
     """Boost four different classifiers in turn, and show every example's weight, vote and margin at each stage."""
     weighted = _boosting_stages(spark, source).withColumn("weight", F.expr("if(subset = 'fit', weight, NULL)"))
-    return weighted.select("asin", "round", "label", "subset", "weight", "vote", "round_error", "alpha", "margin", "prediction")
+    stage = "weight", "vote", "round_error", "alpha", "margin", "prediction"
+    return weighted.select("asin", "round", "label", "subset", *stage)
 
 
 def boosting_curve(spark: SparkSession, source: Source) -> DataFrame:

@@ -37,10 +37,16 @@ def baseline_model_comparison(spark: SparkSession, source: Source) -> DataFrame:
 def fusion_model_comparison(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Compare four tuned classifiers and a soft vote, and store their per-class reports."""
     data, vote = Dataset.of(spark, source), models.numeric_vote(models.WIDE_FEATURES).members
-    shown = {"naive_bayes": models.NAIVE_BAYES, "tree": models.TREE, "forest": vote["forest"], "softmax": models.SOFTMAX}
+    shown = {
+        "naive_bayes": models.NAIVE_BAYES,
+        "tree": models.TREE,
+        "forest": vote["forest"],
+        "softmax": models.SOFTMAX,
+    }
     voters_only = {"wide_tree": vote["tree"], "wide_softmax": vote["softmax"]}
     scored = _score_trials(shown | voters_only, data.examples(models.WIDE_FEATURES))
-    return _summary(_counts(scored, list(shown), ["forest", *voters_only]), data.workspace(output, "fusion_class_report"))
+    counts = _counts(scored, list(shown), ["forest", *voters_only])
+    return _summary(counts, data.workspace(output, "fusion_class_report"))
 
 
 def scaled_model_comparison(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -72,7 +78,8 @@ def _counts(scored: DataFrame, shown: Sequence[str], voters: Sequence[str] = ())
     predictions = [f"'{name}', {name}_prediction" for name in shown]
     if voters:
         predictions.append(f"'vote', int({mean_probability(*voters)} > 0.5)")
-    long = scored.selectExpr("trial", "label", f"stack({len(predictions)}, {', '.join(predictions)}) AS (model, prediction)")
+    by_model = f"stack({len(predictions)}, {', '.join(predictions)}) AS (model, prediction)"
+    long = scored.selectExpr("trial", "label", by_model)
     return checkpoint(metrics.confusion_counts(long, "model", "trial"))
 
 

@@ -36,7 +36,8 @@ def train_test_error(spark: SparkSession, source: Source) -> DataFrame:
     panel = Panel({"tree": entropy_tree(features, 3), "naive_bayes": GaussianNaiveBayes(features)})
     trial = Trials.holdout(Dataset.of(spark, source).examples(features))
     errors = [metrics.error_rate(f"{name}_prediction").alias(f"{name}_error") for name in panel.members]
-    return panel.fit(trial.train).transform(trial.rows).groupBy("subset").agg(F.expr("count(*) AS example_count"), *errors)
+    scored = panel.fit(trial.train).transform(trial.rows)
+    return scored.groupBy("subset").agg(F.expr("count(*) AS example_count"), *errors)
 
 
 def cross_validate(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,7 @@ from acclaim.operators.features import NUMERIC_FEATURES
 from acclaim.plans.classifiers import SCORED, score_holdout
 from acclaim.plans.dataset import Dataset, Source
 from acclaim.plans.models import WIDE_FEATURES
-from acclaim.runtime import local_table
+from acclaim.runtime import checkpoint, local_table, spread
 from acclaim.sources.versions import publish
 
 
@@ -26,7 +26,8 @@ def tree_feature_ranking(spark: SparkSession, source: Source, output: str | None
     ranking = rank_by_tree(Trials.tuning(examples, 10), WIDE_FEATURES, 3, "entropy")
     selected = {row.feature for row in ranking.collect() if row.selected}
     tree = Forest.single_tree(3, "entropy", [name for name in WIDE_FEATURES if name in selected])
-    publish(score_holdout(tree, examples).select(*SCORED), data.workspace(output, "tree_feature_ranking/holdout_predictions"))
+    predictions = score_holdout(tree, examples).select(*SCORED)
+    publish(predictions, data.workspace(output, "tree_feature_ranking/holdout_predictions"))
     return ranking
 
 
@@ -36,7 +37,7 @@ def scaled_tree_feature_ranking(spark: SparkSession, source: Source) -> DataFram
 
 
 def forest_feature_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank the scaled features by how much a forest of 49 stumps needs them, and select the best few over five folds."""
+    """Rank the scaled features by how much a forest of 49 stumps needs them, and select the best over five folds."""
     return rank_by_stumps(Trials.tuning(Dataset.of(spark, source).scaled_examples(), 5), NUMERIC_FEATURES, 49)
 
 
@@ -63,14 +64,16 @@ def softmax_feature_elimination(spark: SparkSession, source: Source) -> DataFram
             return mean_scores(logistic.score_together(found, trial.test), len(subsets), "accuracy")
 
         attempts = eliminate_backwards(WIDE_FEATURES, score)
-    return local_table(spark, _fates(attempts), "feature string, removed_round int, score_with double, score_without double")
+    schema = "feature string, removed_round int, score_with double, score_without double"
+    return local_table(spark, _fates(attempts), schema)
 
 
 def _eliminate_for_naive_bayes(trials: Trials, measure: str) -> DataFrame:
-    """The class moments serve every subset, so the model is fitted once and each step is one pass over the test rows."""
+    """The class moments serve every subset, so there is one fit, and each step is one pass over the test rows."""
     model = GaussianNaiveBayes(WIDE_FEATURES).fit(trials.train)
+    test = checkpoint(spread(trials.test, "asin"))
     attempts = eliminate_backwards(
-        WIDE_FEATURES, lambda subsets: mean_scores(model.score_subsets(trials.test, subsets), len(subsets), measure)
+        WIDE_FEATURES, lambda subsets: mean_scores(model.score_subsets(test, subsets), len(subsets), measure)
     )
     schema = "round int, removed string, feature_count int, score double, accepted boolean"
     return local_table(trials.rows.sparkSession, map(astuple, attempts), schema)
@@ -82,5 +85,6 @@ def _fates(attempts: Sequence[Attempt]) -> list[tuple]:
     fates = dict.fromkeys(WIDE_FEATURES, (None, records[-1], None))
     for attempt in attempts[1:]:
         if attempt.accepted or attempt.step == len(records):
-            fates[attempt.removed] = attempt.step if attempt.accepted else None, records[attempt.step - 1], attempt.score
+            removed_at = attempt.step if attempt.accepted else None
+            fates[attempt.removed] = removed_at, records[attempt.step - 1], attempt.score
     return [(feature, *fate) for feature, fate in fates.items()]

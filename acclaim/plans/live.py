@@ -27,7 +27,8 @@ def live_review_scores(
     spark: SparkSession, source: Source, inbox: str, output: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Clean and score newly arrived reviews by the word lists of `source`, and append them to a table."""
-    return ReviewScoring(spark, inbox, output, Dataset.of(spark, source).scorer, files_per_batch=files_per_batch).catch_up()
+    scorer = Dataset.of(spark, source).scorer
+    return ReviewScoring(spark, inbox, output, scorer, files_per_batch=files_per_batch).catch_up()
 
 
 def live_predictions(
@@ -39,5 +40,7 @@ def live_predictions(
         totals = data.totals([TRAIN])
         classifier = TotalsClassifier.train(models.NAIVE_BAYES, models.NAIVE_BAYES_FEATURES, totals, data.products)
         save_model(spark, classifier, model_path)
-    stream = LivePredictions(spark, inbox, output, data.scorer, data.products, model_path, files_per_batch=files_per_batch)
+    stream = LivePredictions(
+        spark, inbox, output, data.scorer, data.products, model_path, files_per_batch=files_per_batch
+    )
     return stream.catch_up()

@@ -5,7 +5,8 @@ WITH classes AS (
     FROM confusion_matrix
     QUALIFY label = prediction
 ), measures AS (
-    SELECT label, support, coalesce(correct / nullif(predicted, 0), 0) AS p, coalesce(correct / nullif(support, 0), 0) AS r,
+    SELECT label, support, coalesce(correct / nullif(predicted, 0), 0) AS p,
+           coalesce(correct / nullif(support, 0), 0) AS r,
            coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
     FROM classes
 ), scopes AS (

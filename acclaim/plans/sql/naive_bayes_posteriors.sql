@@ -28,6 +28,7 @@ WITH cells AS (
 ), odds AS (
     SELECT *, exp(score - max(score) OVER (PARTITION BY training_set, asin)) AS relative FROM scores
 )
-SELECT training_set, asin, sum(class * relative) / sum(relative) AS probability, (probability > 0.5)::INTEGER AS prediction
+SELECT training_set, asin, sum(class * relative) / sum(relative) AS probability,
+       (probability > 0.5)::INTEGER AS prediction
 FROM odds
 GROUP BY training_set, asin

@@ -2,7 +2,8 @@ WITH spellings AS (
     SELECT vote AS spelling FROM reviews UNION SELECT replace(vote, ',', '') FROM reviews
 ), numbers AS (
     SELECT spelling,
-           regexp_extract(spelling, '^[\t-\r ]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\t-\r ]*$', 1) AS digits,
+           regexp_extract(spelling, '^[\t-\r ]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[\t-\r ]*$', 1)
+               AS digits,
            try_cast(trunc(try_cast(digits AS DECIMAL(38, 18))) AS BIGINT) AS number
     FROM spellings
 )

@@ -4,4 +4,7 @@ WITH words AS (
     UNION ALL
     SELECT asin, split, 'summary', unnest(string_split(joined_summaries, ' ')) FROM product_documents
 )
-SELECT asin, split, text, term, count(*) AS term_count FROM words WHERE length(term) > 1 GROUP BY asin, split, text, term
+SELECT asin, split, text, term, count(*) AS term_count
+FROM words
+WHERE length(term) > 1
+GROUP BY asin, split, text, term

@@ -17,6 +17,7 @@ SELECT review_id, text,
        flatten(list_transform(regexp_extract_all(content, '(?:[^ ,:]|[,:][0-9])+|[,:]'), lambda piece:
            CASE WHEN piece LIKE '..%' THEN [piece]
                 ELSE regexp_extract_all(
-                    regexp_replace(piece, '^(.+?)(''ll|''re|''ve|n''t)?(''s|''m|''d|'')?(\.)?$', '\1 \2 \3 \4'), '[^ ]+')
+                    regexp_replace(piece, '^(.+?)(''ll|''re|''ve|n''t)?(''s|''m|''d|'')?(\.)?$', '\1 \2 \3 \4'),
+                    '[^ ]+')
            END)) AS tokens
 FROM spaced

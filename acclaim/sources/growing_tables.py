@@ -63,9 +63,8 @@ class KeyedTable(VersionedFolder):
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Insert or replace `rows`, which hold each key at most once. All of them take effect or none."""
-        latest = self.latest()
-        number = latest.number + 1 if latest else 0
-        if latest and number % SNAPSHOT_EVERY == 0:
+        number = self.next_number()
+        if number and number % SNAPSHOT_EVERY == 0:
             both = rows.withColumn("_new", F.lit(True)).unionByName(self.read().withColumn("_new", F.lit(False)))
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_new")))
             rows = both.withColumn("_age", age).where("_age = 1").drop("_age", "_new")

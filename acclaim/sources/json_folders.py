@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ WHOLE_FILE_BYTES = 2**24
 _GUESSED_LAYOUT = r"""CASE WHEN body RLIKE r'\A\s*\[\s*(\{|\])' THEN 'records'
                            WHEN body RLIKE r'\A\s*\{\s*"(?:[^"\\]++|\\.)*+"\s*:\s*\{\s*("[0-9]+"|\})' THEN 'columns'
                            ELSE 'lines' END"""
-_OPENING_BYTES = 4_096
+# The guess looks no further than a file's first two keys.
+_START_BYTES = 1_024
 
 
 @dataclass(frozen=True)
@@ -49,23 +51,28 @@ class JsonFolders:
 
     def _files(self, folder: str, kind: str) -> DataFrame:
         """(file_path, layout, body, first_line) of whole files, and of each single line of the long ones."""
-        options = {"recursiveFileLookup": True, "pathGlobFilter": f"{kind}_*"}
-        listing = self.spark.read.load(_literal(folder), "binaryFile", **options)
-        large = listing.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select("_metadata.file_path", "path").collect()
-        openings = [(uri, files.read_bytes(self.spark, path, _OPENING_BYTES).decode(errors="replace")) for uri, path in large]
-        whole = self.spark.read.text(_literal(folder), wholetext=True, **options)
-        if not openings:
-            return self._with_layout(whole.selectExpr("_metadata.file_path AS uri", "value AS body"))
-
-        by_line = self._with_layout(local_table(self.spark, openings, "uri string, body string")).where("layout = 'lines'")
-        is_long = F.col("_metadata.file_path").isin([row.uri for row in by_line.select("uri").collect()])
-        lines = self.spark.read.text(_literal(folder), lineSep="\n", **options).where(is_long)
+        read = partial(self.spark.read.load, _literal(folder), recursiveFileLookup=True, pathGlobFilter=f"{kind}_*")
+        content = "_metadata.file_path AS uri", "value AS body"
+        long_files, whole = self._long_line_files(read("binaryFile")), read("text", wholetext=True)
+        if not long_files:
+            return self._with_layout(whole.selectExpr(*content))
+
+        is_long = F.col("_metadata.file_path").isin(long_files)
         places = "_metadata.file_block_start AS piece", "monotonically_increasing_id() AS place"
-        pieces = stage(lines.selectExpr("_metadata.file_path AS uri", "value AS body", *places))
-        numbered = number_by_bucket(pieces, "first_line", ["uri"], F.col("piece"), ["place"]).drop("piece", "place")
-        others = whole.where(~is_long).selectExpr("_metadata.file_path AS uri", "value AS body", "0L AS first_line")
-        # The lines of one file would all meet in a join with the manifest, and their layout is known already.
-        return self._with_layout(others).unionByName(self._with_path(numbered).withColumn("layout", F.lit("lines")))
+        lines = stage(read("text", wholetext=False, lineSep="\n").where(is_long).selectExpr(*content, *places))
+        numbered = number_by_bucket(lines, "first_line", ["uri"], F.col("piece"), ["place"]).drop("piece", "place")
+        others = self._with_layout(whole.where(~is_long).selectExpr(*content, "0L AS first_line"))
+        return others.unionByName(self._with_path(numbered).withColumn("layout", F.lit("lines")))
+
+    def _long_line_files(self, listing: DataFrame) -> list[str]:
+        """The URIs of the files to read in pieces. Only names are collected, which Spark's file index holds anyway."""
+        large = listing.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select("_metadata.file_path", "path")
+        if not (paths := dict(large.collect())):
+            return []
+        starts = in_parallel(self.spark, lambda path: files.read_bytes(self.spark, path, _START_BYTES), paths.values())
+        openings = [(uri, start.decode(errors="replace")) for uri, start in zip(paths, starts)]
+        layouts = self._with_layout(local_table(self.spark, openings, "uri string, body string"))
+        return [row.uri for row in layouts.where("layout = 'lines'").select("uri").collect()]
 
     def _with_path(self, texts: DataFrame) -> DataFrame:
         depth = len(re.split("/+", files.qualified(self.spark, self.root).rstrip("/")))

@@ -75,7 +75,8 @@ def parse_files(files: DataFrame, kinds: Collection[str]) -> DataFrame:
     )
 
     written = {name: f"cells[{position}]" for position, name in enumerate(fields)}
-    typed = records.selectExpr("*", *[f"{convert(written[name])} AS {column}" for name, (column, convert) in fields.items()])
+    converted = [f"{convert(written[name])} AS {column}" for name, (column, convert) in fields.items()]
+    typed = records.selectExpr("*", *converted)
     wrong_types = " ".join(
         f"WHEN kind = '{kind}' AND {written[name]} IS NOT NULL AND {column} IS NULL THEN '{name} is invalid'"
         for kind in kinds
@@ -99,7 +100,8 @@ def _with_entries(files: DataFrame, fields: Collection[str]) -> DataFrame:
     entry = "struct(bigint({}) AS record_no, string({}) AS json, cast({} AS array<string>) AS cells)".format
     line_number = "i + first_line" if "first_line" in files.columns else "i"
     lines = rf"transform(split(body, '\n'), (line, i) -> {entry(line_number, mark_text('line'), 'NULL')})"
-    elements = f"transform({parse_whole(mark_text('body'), 'array<string>')}, (item, i) -> {entry('i', 'item', 'NULL')})"
+    items = parse_whole(mark_text("body"), "array<string>")
+    elements = f"transform({items}, (item, i) -> {entry('i', 'item', 'NULL')})"
 
     by_field = f"if(layout = 'columns', {parse_whole(mark_text('body'), 'map<string, map<string, string>>')}, NULL)"
     numbers = "array_distinct(flatten(transform(map_values(by_field), cells -> map_keys(cells))))"
@@ -112,7 +114,8 @@ def _with_entries(files: DataFrame, fields: Collection[str]) -> DataFrame:
     entries = rf"""CASE WHEN kind = 'other' THEN NULL
                         WHEN layout = 'lines' THEN filter({lines}, entry -> entry.json RLIKE r'(?U)\S')
                         WHEN layout = 'records' THEN {elements}
-                        WHEN forall(numbers, number -> number RLIKE r'{_ROW_NUMBER}') THEN transform({zipped}, row -> {row})
+                        WHEN forall(numbers, number -> number RLIKE r'{_ROW_NUMBER}')
+                            THEN transform({zipped}, row -> {row})
                    END"""
     for name, value in {"by_field": by_field, "numbers": numbers, "aligned": aligned, "entries": entries}.items():
         files = files.withColumn(name, F.expr(value))

@@ -56,6 +56,11 @@ class VersionedFolder:
             raise FileNotFoundError(f"No completely written output under {self.path}")
         return version.path
 
+    def next_number(self) -> int:
+        """The number that the next version will get."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
+
     def is_at(self, tag: str) -> bool:
         """Whether the newest committed version carries this tag."""
         version = self.latest()
@@ -70,8 +75,7 @@ class VersionedFolder:
         """Yield a new path to write to, and commit it if the block ends without an error."""
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"A version tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        latest = self.latest()
-        path = f"{self.path}/v{latest.number + 1 if latest else 0:08d}-{tag}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.path}/v{self.next_number():08d}-{tag}-{uuid.uuid4().hex[:8]}"
         yield path
         files.write_bytes(self.spark, f"{path}/{COMMIT_MARKER}", b"")
 

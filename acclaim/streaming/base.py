@@ -25,8 +25,9 @@ class Stream(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start processing; `trigger` takes the arguments of Spark's `DataStreamWriter.trigger`."""
-        reader = self.spark.readStream.schema(SCHEMAS[self.input_table]).option("maxFilesPerTrigger", self.files_per_batch)
-        writer = self._writer(reader.parquet(self.inbox)).option("checkpointLocation", f"{self.output}/progress")
+        reader = self.spark.readStream.schema(SCHEMAS[self.input_table])
+        arrivals = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.inbox)
+        writer = self._writer(arrivals).option("checkpointLocation", f"{self.output}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:

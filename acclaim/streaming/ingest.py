@@ -30,4 +30,5 @@ class FileIngest(Stream):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         records = json_records.triage(arrivals, "review").hint("rebalance", *json_records.PARTITIONS)
-        return records.writeStream.format("parquet").partitionBy(*json_records.PARTITIONS).option("path", self._table_path)
+        writer = records.writeStream.format("parquet").partitionBy(*json_records.PARTITIONS)
+        return writer.option("path", self._table_path)

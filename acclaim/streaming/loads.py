@@ -38,11 +38,10 @@ class FeatureStore:
         totals = self._totals
         if totals.find(name):
             return
-        latest = totals.latest()
         pairs = reviews.select(*PRODUCT_KEY, "reviewer_id").dropna()
 
         def sum_up() -> DataFrame:
-            scored = scorer.score(of_products(reviews), BOTH_TEXTS).withColumn("load", F.lit(latest.number + 1 if latest else 0))
+            scored = scorer.score(of_products(reviews), BOTH_TEXTS).withColumn("load", F.lit(totals.next_number()))
             return checkpoint(product_totals(scored, _STORED_TOTALS))
 
         authors = AppendTable(self.spark, f"{self.folder}/authors")
@@ -79,7 +78,8 @@ class VocabularyStore:
         pairs = tfidf.term_counts(reviews, documents, cleaner, REVIEW_TEXT).select("asin", "term")
         unseen = AppendTable(self.spark, f"{self.folder}/uses").append_unseen(pairs, name)
         added = checkpoint(unseen.groupBy("term").agg(F.expr("count(*) AS added")))
-        before = terms.read().select("term", "document_count") if terms.latest() else added.selectExpr("term", "0L AS document_count")
+        stored = terms.read() if terms.latest() else added.withColumn("document_count", F.lit(0))
+        before = stored.select("term", "document_count")
         changed = added.join(before, "term", "left").selectExpr(
             "term", "added", "coalesce(document_count, 0) + added AS document_count", f"'{name}' AS load"
         )
@@ -89,7 +89,8 @@ class VocabularyStore:
         """(term, previous_count, document_count, idf) for that many documents; previous is before the latest load."""
         stored = self._terms.read()
         previous = F.expr(f"document_count - if(load = '{self._terms.latest().tag}', added, 0) AS previous_count")
-        return stored.select("term", previous, "document_count", tfidf.smoothed_idf(documents, "document_count").alias("idf"))
+        idf = tfidf.smoothed_idf(documents, "document_count").alias("idf")
+        return stored.select("term", previous, "document_count", idf)
 
     @property
     def _terms(self) -> KeyedTable:

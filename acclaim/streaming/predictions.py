@@ -28,8 +28,10 @@ class TotalsClassifier(Storable):
     ranges: dict[str, float | None]
 
     @classmethod
-    def train(cls, learner: Learner, names: Sequence[str], totals: DataFrame, products: DataFrame) -> "TotalsClassifier":
-        """Fit `learner` on the named features, from the totals of the training split. Distinct counts are not at hand."""
+    def train(
+        cls, learner: Learner, names: Sequence[str], totals: DataFrame, products: DataFrame
+    ) -> "TotalsClassifier":
+        """Fit `learner` on the training split's totals. Its features `names` cannot include a distinct count."""
         totals = checkpoint(totals.select(*PRODUCT_KEY, *ALL_TOTALS))
         ranges = features.timing_ranges(totals)
         table = features.feature_table(totals, products, names, ranges)

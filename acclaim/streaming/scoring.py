@@ -15,7 +15,7 @@ _KEPT = ("review_id", "split", "asin", "unix_review_time")
 
 @dataclass(frozen=True)
 class ReviewScoring(Stream):
-    """Appends every review, cleaned and scored, to a table. A batch that is delivered again is recognised and skipped."""
+    """Appends every review, cleaned and scored, to a table. A batch that is delivered again is skipped."""
 
     scorer: SentimentScorer
 

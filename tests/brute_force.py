@@ -116,7 +116,8 @@ def naive_bayes(x: np.ndarray, y: np.ndarray, queries: np.ndarray, weights: np.n
     for label in (0, 1):
         mean, variance = moments(y == label)
         variance += 1e-9 * (moments(y >= 0)[1].max() or 1)
-        scores.append(np.log(weights[y == label].sum()) - (np.log(variance) + (queries - mean) ** 2 / variance).sum(1) / 2)
+        misfit = (np.log(variance) + (queries - mean) ** 2 / variance).sum(1) / 2
+        scores.append(np.log(weights[y == label].sum()) - misfit)
     return sigmoid(scores[1] - scores[0])
 
 
@@ -175,7 +176,9 @@ def neighbour_vote(labels: np.ndarray, distances: np.ndarray, weighting: str) ->
 
 def _impurity(size: np.ndarray, positives: np.ndarray, criterion: str) -> np.ndarray:
     shares = np.array([positives, size - positives]) / size
-    return size * (1 - (shares**2).sum(0) if criterion == "gini" else -(shares * np.log2(shares + (shares == 0))).sum(0))
+    if criterion == "gini":
+        return size * (1 - (shares**2).sum(0))
+    return -size * (shares * np.log2(shares + (shares == 0))).sum(0)
 
 
 def tree_shares(x, y, queries, depth: int, criterion: str, gains: np.ndarray | None = None) -> np.ndarray:

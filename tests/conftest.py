@@ -9,6 +9,8 @@ from acclaim.plans.dataset import Dataset
 from acclaim.session import build_session
 from tests import made_up
 
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages"
+
 pytest.register_assert_rewrite("tests.comparing")
 
 
@@ -17,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     with build_session("local[*]", settings) as session:

@@ -20,7 +20,14 @@ WORD_LISTS = {
         (lemma,)
         for lemma in "album song box wolf city woman men man glass glasses mouse ax axis x gem flaw be Tune".split()
     ],
-    "noun_exceptions": [("mice", "mouse"), ("mice", "mouse"), ("axes", "axis"), ("axes", "ax"), ("songs", "unlisted"), ("q", "gem")],
+    "noun_exceptions": [
+        ("mice", "mouse"),
+        ("mice", "mouse"),
+        ("axes", "axis"),
+        ("axes", "ax"),
+        ("songs", "unlisted"),
+        ("q", "gem"),
+    ],
     "sentiment_lexicon": [
         ("good", 2.0),
         ("great", 3.0),
@@ -55,7 +62,8 @@ SPLITS = ("train",) * 7 + ("test1", "test2", "test3")
 
 def odd_tables() -> dict[str, list[tuple]]:
     draw = random.Random(7)
-    listed = [(f"{number:010d}" if number % 3 else f"B{number}é", SPLITS[number % 10], draw.randint(0, 1)) for number in range(150)]
+    asins = [f"{number:010d}" if number % 3 else f"B{number}é" for number in range(150)]
+    listed = [(asin, SPLITS[number % 10], draw.randint(0, 1)) for number, asin in enumerate(asins)]
     strays = [(None, "train", 0), ("unlisted", "train", 1), (listed[1][0], "test1", 0)]
 
     def text(label: int, longest: int) -> str | None:
@@ -107,12 +115,14 @@ def keys(count: int) -> np.ndarray:
 
 def examples(spark: SparkSession, x: np.ndarray, y: np.ndarray, **columns: np.ndarray) -> DataFrame:
     """Rows whose keys sort in the order of `x`."""
-    return spark.createDataFrame(pa.table({"asin": keys(len(y)), "label": y.astype("int32"), **dict(zip(names(x), x.T)), **columns}))
+    features = dict(zip(names(x), x.T))
+    return spark.createDataFrame(pa.table({"asin": keys(len(y)), "label": y.astype("int32"), **features, **columns}))
 
 
 def sparse_features(spark: SparkSession, x: np.ndarray, section: int = 0) -> SparseFeatures:
     rows, columns = np.nonzero(x)
-    cells = {"asin": keys(len(x))[rows], "column": columns, "section": np.full(len(rows), section), "value": x[rows, columns]}
+    places = {"asin": keys(len(x))[rows], "column": columns, "section": np.full(len(rows), section)}
+    cells = places | {"value": x[rows, columns]}
     return SparseFeatures(spark.createDataFrame(pa.table(cells)), x.shape[1], len(rows))
 
 

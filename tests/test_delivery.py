@@ -15,35 +15,40 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import by_key
 
 
-def rescored(spark, data, model_path, split, columns):
-    return delivery.score_with_saved_model(spark, data, model_path).where(f"split = '{split}'").select(columns).toArrow()
+def assert_reloaded_model_agrees(data, model_path, split, written):
+    rescored = delivery.score_with_saved_model(data.spark, data, model_path).where(f"split = '{split}'")
+    assert_same_rows(rescored.select(written.columns).toArrow(), written.toArrow())
 
 
 def test_the_sentiment_ensemble_attaches_predictions_by_key_and_can_be_reloaded(spark, odd, tmp_path):
     written = delivery.sentiment_ensemble_job(spark, odd, "test1", str(tmp_path))
-    assert_same_rows(rescored(spark, odd, f"{tmp_path}/sentiment_ensemble/model", "test1", written.columns), written.toArrow())
-    table, predictions = run_sql(statement("product_features"), odd.tables).to_pandas().sort_values("asin"), by_key(written)
+    assert_reloaded_model_agrees(odd, f"{tmp_path}/sentiment_ensemble/model", "test1", written)
+    table = run_sql(statement("product_features"), odd.tables).to_pandas().sort_values("asin")
+    predictions = by_key(written)
     x = table[list(ENSEMBLE_FEATURES)].fillna(0).to_numpy(float)
     labelled, scored = table.awesomeness.isin([0, 1]), predictions[predictions.has_reviews]
     exact = brute_force.linear_fit(x[labelled], table.awesomeness[labelled].to_numpy(), np.full(16, 0.5))
-    np.testing.assert_allclose(scored.softmax_probability, brute_force.sigmoid(x[table.split == "test1"] @ exact), atol=1e-6)
+    expected = brute_force.sigmoid(x[table.split == "test1"] @ exact)
+    np.testing.assert_allclose(scored.softmax_probability, expected, atol=1e-6)
     np.testing.assert_allclose(scored.probability, scored.filter(like="_probability").mean(axis=1))
     assert len(predictions) == 15 and predictions[~predictions.has_reviews].prediction.isna().tolist() == [True]
 
 
 def test_the_text_ensemble_scores_every_product_and_can_be_reloaded(spark, odd, tmp_path):
     written = delivery.tfidf_ensemble_job(spark, odd, output=str(tmp_path))
-    assert_same_rows(rescored(spark, odd, f"{tmp_path}/tfidf_ensemble/model", "test3", written.columns), written.toArrow())
+    assert_reloaded_model_agrees(odd, f"{tmp_path}/tfidf_ensemble/model", "test3", written)
     predictions = by_key(written)
     assert len(predictions) == 15 and predictions.notna().all(axis=None) and predictions.known_terms.min() == 0
 
 
 def test_a_saved_text_model_is_the_exact_minimiser_and_a_half_written_one_is_refused(spark, odd, tmp_path):
     scored, products = by_key(delivery.saved_model_scoring(spark, odd, str(tmp_path))), by_key(odd.products)
-    weights = run_sql(statement("tfidf_weights"), odd.tables).to_pandas().pivot(index="asin", columns="term", values="weight")
+    cells = run_sql(statement("tfidf_weights"), odd.tables).to_pandas()
+    weights = cells.pivot(index="asin", columns="term", values="weight")
     x = weights.reindex(products.asin).fillna(0).assign(_intercept=1).to_numpy()
     labelled, new = products.awesomeness.isin([0, 1]), x[products.split != "train"]
-    exact = brute_force.linear_fit(x[labelled], products.awesomeness[labelled].to_numpy(), np.append(np.ones(weights.shape[1]), 0))
+    penalty = np.append(np.ones(weights.shape[1]), 0)
+    exact = brute_force.linear_fit(x[labelled], products.awesomeness[labelled].to_numpy(), penalty)
     np.testing.assert_allclose(scored.probability, brute_force.sigmoid(new @ exact), atol=0.01)
     assert scored.known_terms.tolist() == ((new > 0).sum(axis=1) - 1).tolist()
     next(tmp_path.glob(f"text_classifier/*/{COMMIT_MARKER}")).unlink()
@@ -53,7 +58,7 @@ def test_a_saved_text_model_is_the_exact_minimiser_and_a_half_written_one_is_ref
 
 def test_retraining_uses_each_released_label_once_and_predicts_the_rest(spark, odd):
     tables = made_up.odd_tables()
-    labelled = {asin for asin, _, label in tables["products"] + tables["released_labels"] if label in (0, 1)} - {"unlisted"}
+    labelled = {asin for asin, _, label in tables["products"] + tables["released_labels"] if label in (0, 1)}
     predictions = by_key(delivery.retrain_with_released_labels(spark, odd))
     reviewed = set(run_sql(statement("product_features"), odd.tables)["asin"].to_pylist())
     assert set(predictions.training_count) == {len(labelled & reviewed)}

@@ -29,7 +29,8 @@ def test_tokens_and_letter_words_match_a_plain_tokeniser_on_random_text(spark):
 def test_whole_number_cuts_towards_zero_and_gives_zero_for_anything_else(spark):
     expected = {
         **{"3.7": 3, " 5 ": 5, "\t7\n": 7, "1e2": 100, "-1": -1, "-2.9": -2, "+4": 4, ".5e1": 5, "5.": 5, "007": 7},
-        **{"120e-1": 12, "9223372036854775807": 2**63 - 1, "-9223372036854775808.9": -(2**63), "0.99999999999999999999": 0},
+        **{"120e-1": 12, "0.99999999999999999999": 0},
+        **{"9223372036854775807": 2**63 - 1, "-9223372036854775808.9": -(2**63)},
         **dict.fromkeys([None, "", ".", "1,234", "NaN", "5d", "1e", "٣", " 5", "1 2", "0x1f", "-0.5", "0e5"], 0),
         **dict.fromkeys(["9223372036854775808", "1e19", "1e400", "1e99999999999", "1e-99999999999"], 0),
     }

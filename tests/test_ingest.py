@@ -48,7 +48,10 @@ FILES = [
         "Toys/train/product_1.json",
         "records",
         json.dumps(
-            [{"asin": asin, "awesomeness": label} for asin, label in zip("AABBCDDD", [1, None, 0, 1, None, "1", 1.0, True])]
+            [
+                {"asin": asin, "awesomeness": label}
+                for asin, label in zip("AABBCDDD", [1, None, 0, 1, None, "1", 1.0, True])
+            ]
         ),
     ),
 ]

@@ -96,7 +96,8 @@ def test_sparse_models_reach_the_exact_minimiser_whether_broadcast_or_joined(spa
     x = with_ones(counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1))
     exact = x @ brute_force.linear_fit(x, y, np.append(np.ones(80), float(hinge)), hinge)
     rows, features = examples(spark, counts[:, :0], y), sparse_features(spark, counts, section=1)
-    scored = by_key((SparseLinear.svm() if hinge else SparseLinear.logistic()).fit(rows, features).transform(rows, features))
+    learner = SparseLinear.svm() if hinge else SparseLinear.logistic()
+    scored = by_key(learner.fit(rows, features).transform(rows, features))
     if hinge:
         np.testing.assert_allclose(scored.margin, exact, atol=0.03)
     else:

@@ -22,7 +22,9 @@ def neighbours_of(spark, points, power, thoroughness=1.0):
     return by_key(model.neighbours(examples(spark, queries, np.zeros(len(queries))), thoroughness), "asin", "rank")
 
 
-@pytest.mark.parametrize(("power", "box_points", "lane_queries"), [(1, 16_384, 65_536), (2, 16_384, 65_536), (1, 40, 25)])
+@pytest.mark.parametrize(
+    ("power", "box_points", "lane_queries"), [(1, 16_384, 65_536), (2, 16_384, 65_536), (1, 40, 25)]
+)
 def test_neighbours_equal_those_from_comparing_all_pairs(spark, points, power, box_points, lane_queries, monkeypatch):
     monkeypatch.setattr(search, "BOX_POINTS", box_points)
     monkeypatch.setattr(search, "LANE_QUERIES", lane_queries)

@@ -14,6 +14,8 @@ def test_job_equals_its_statement_on_odd_rows(spark, odd, name):
     assert_same_rows(jobs()[name](spark, odd).toArrow(), run_sql(sql.statement(name), odd.tables))
 
 
-@pytest.mark.parametrize("name", ["review_tokens", "review_sentiment", "feature_matrix", "tfidf_weights", "cross_validate"])
+@pytest.mark.parametrize(
+    "name", ["review_tokens", "review_sentiment", "feature_matrix", "tfidf_weights", "cross_validate"]
+)
 def test_job_equals_its_statement_on_the_sample(spark, sample, name):
     assert_same_rows(jobs()[name](spark, sample).toArrow(), run_sql(sql.statement(name), sample.tables))

@@ -36,7 +36,8 @@ def test_a_keyed_table_holds_the_newest_row_of_each_key_across_snapshots(spark,
 
 def test_only_unseen_rows_are_appended_and_a_repeated_batch_adds_none(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    assert [table.append_unseen(spark.range(end), tag).count() for end, tag in ((3, "a"), (5, "b"), (5, "b"))] == [3, 2, 2]
+    added = [table.append_unseen(spark.range(end), tag).count() for end, tag in ((3, "a"), (5, "b"), (5, "b"))]
+    assert added == [3, 2, 2]
     assert table.read().count() == 5
 
 

@@ -1,5 +1,7 @@
 """Streams and loads end in the batch result, however the input is cut and wherever they are stopped."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,34 +34,37 @@ def batch_result(odd, name):
 
 def test_files_are_ingested_exactly_once(spark, sample_tables, tmp_path):
     path = f"{sample_tables}/source_files.parquet"
-    table = in_batches(lambda **folders: live.live_file_ingest(spark, **folders), path, tmp_path)
-    assert_same_rows(table, pa.Table.from_pylist(brute_force.review_rows(pq.read_table(path).to_pylist()), table.schema))
+    table = in_batches(partial(live.live_file_ingest, spark), path, tmp_path)
+    expected = brute_force.review_rows(pq.read_table(path).to_pylist())
+    assert_same_rows(table, pa.Table.from_pylist(expected, table.schema))
     quarantine = FileIngest(spark, f"{tmp_path}/inbox", f"{tmp_path}/output").quarantine()
     assert 0 < quarantine.count() == quarantine.where("reason IS NOT NULL").distinct().count()
 
 
 def test_reviews_are_scored_exactly_once(spark, odd, tmp_path):
-    table = in_batches(lambda **folders: live.live_review_scores(spark, odd, **folders), f"{odd.tables}/reviews.parquet", tmp_path)
+    table = in_batches(partial(live.live_review_scores, spark, odd), f"{odd.tables}/reviews.parquet", tmp_path)
     assert_same_rows(table, batch_result(odd, "scored_reviews_checkpoint").select(table.column_names))
 
 
 def test_activity_counts_every_review_and_author_once(spark, odd, tmp_path):
-    table = in_batches(lambda **folders: live.live_activity(spark, **folders), f"{odd.tables}/reviews.parquet", tmp_path)
+    table = in_batches(partial(live.live_activity, spark), f"{odd.tables}/reviews.parquet", tmp_path)
     expected = batch_result(odd, "product_activity").join(batch_result(odd, "product_timing"), ["split", "asin"])
     assert_same_rows(table, expected.select(table.column_names))
 
 
 def test_predictions_use_all_reviews_and_the_training_ranges(spark, odd, tmp_path):
-    table = in_batches(lambda **folders: live.live_predictions(spark, odd, **folders), f"{odd.tables}/reviews.parquet", tmp_path)
+    table = in_batches(partial(live.live_predictions, spark, odd), f"{odd.tables}/reviews.parquet", tmp_path)
     timing = batch_result(odd, "product_timing").to_pandas()
     features = batch_result(odd, "numeric_features").to_pandas().merge(timing[["split", "asin", "review_span"]])
     features = features.merge(batch_result(odd, "product_activity").to_pandas()[["split", "asin", "review_rows"]])
     for raw, scaled in (("first_review_time", "first_review_scaled"), ("review_span", "review_span_scaled")):
         low, high = timing[timing.split == "train"][raw].agg(["min", "max"])
         features[scaled] = 10 * (features[raw] - low) / (high - low)
-    x, labelled = features[list(models.NAIVE_BAYES_FEATURES)].fillna(0).to_numpy(float), features.awesomeness.isin([0, 1])
+    x = features[list(models.NAIVE_BAYES_FEATURES)].fillna(0).to_numpy(float)
+    labelled = features.awesomeness.isin([0, 1])
     features["probability"] = brute_force.naive_bayes(x[labelled], features.awesomeness[labelled].to_numpy(), x)
-    expected = features[features.split != "train"].assign(prediction=lambda rows: (rows.probability > 0.5).astype("int32"))
+    features["prediction"] = (features.probability > 0.5).astype("int32")
+    expected = features[features.split != "train"]
     assert_same_rows(table, pa.Table.from_pandas(expected[table.column_names], preserve_index=False))
     assert len(list(tmp_path.glob("output/model/v*"))) == 1
 

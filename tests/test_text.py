@@ -49,7 +49,8 @@ def test_a_very_long_text_is_processed_whole(spark, odd):
 
 
 @pytest.mark.parametrize(
-    "job", [text.content_words, text.word_lemmas, text.review_sentiment, text.tfidf_weights, products.product_text_lengths]
+    "job",
+    [text.content_words, text.word_lemmas, text.review_sentiment, text.tfidf_weights, products.product_text_lengths],
 )
 def test_word_lists_too_large_to_inline_or_broadcast_give_the_same_rows(spark, odd, job, monkeypatch):
     monkeypatch.setattr(cleaning, "INLINE_WORDS", 2)

@@ -97,7 +97,8 @@ def test_ranking_by_tree_equals_retraining_after_every_drop(spark, dense):
     for row in ranking[::-1].itertuples():
         gains = np.zeros(len(columns))
         brute_force.tree_shares(x[fit][:, columns], y[fit], x[:0, columns], 3, "entropy", gains)
-        assert (row.feature, row.importance) == (f"x{columns.pop(gains.argmin())}", pytest.approx(gains.min() / gains.sum()))
+        assert row.feature == f"x{columns.pop(gains.argmin())}"
+        assert row.importance == pytest.approx(gains.min() / gains.sum())
     assert ranking.selected.sum() == ranking.mean_f1.argmax() + 1
 
 
