@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from acclaim.learning.base import Learner, Model, feature_array, with_probability
 from acclaim.learning.blocks import Arrays, Blocks, Key, Layout, Vectors, as_lists, as_matrix
 from acclaim.learning.nets.layers import Architecture
+from acclaim.learning.nets.optimisers import OPTIMISERS
 from acclaim.operators.metrics import EPSILON
 from acclaim.operators.splitting import SEED
 from acclaim.runtime import local_table
 
-MOMENTUM = 0.9
-SQUARES_DECAY = 0.999
 # Training has stalled when the loss falls by less than this share between two averagings.
 STALL = 0.01
 # The adaptive schedule then divides its step size by this, once; the constant one stops.
@@ -65,7 +64,7 @@ class NeuralNet(Learner):
     seed: int = SEED
 
     def __post_init__(self):
-        if self.optimiser not in ("adam", "sgd") or self.schedule not in ("constant", "adaptive", "fixed"):
+        if self.optimiser not in OPTIMISERS or self.schedule not in ("constant", "adaptive", "fixed"):
             raise ValueError(f"Unknown optimiser or schedule: {self.optimiser!r}, {self.schedule!r}")
 
     def _fit(self, rows: DataFrame) -> NeuralNetModel:
@@ -160,24 +159,16 @@ def _descend_all(key: Key, block: Arrays, runs: Sequence[_Run]) -> Vectors:
 
 def _descend(run: _Run, shard: int, block: Arrays) -> np.ndarray:
     """Sums over a block: rows, the first pass's loss, right predictions and true positives, and the new weights."""
-    net, vector, steps = run.net, run.weights.copy(), 0
+    net, vector = run.net, run.weights.copy()
     inputs, labels = (block["features"] - run.centre).astype(np.float32), block["label"].astype(np.float32)
-    velocity, squares, seen = np.zeros_like(vector), np.zeros_like(vector), np.zeros(len(labels))
+    optimiser, seen = OPTIMISERS[net.optimiser](vector, run.step), np.zeros(len(labels))
     for epoch in run.next_passes:
         order = np.random.RandomState([net.seed, shard, epoch]).permutation(len(labels))
         for batch in np.array_split(order, math.ceil(len(order) / net.batch)):
             gradient, outputs = net.architecture.gradient(vector, inputs[batch], labels[batch], net.l2)
             if epoch == run.passes_done:
                 seen[batch] = outputs
-            steps += 1
-            velocity *= MOMENTUM
-            velocity += gradient
-            if net.optimiser == "adam":
-                squares += (1 - SQUARES_DECAY) * (gradient * gradient - squares)
-                unbiased = (1 - MOMENTUM) * math.sqrt(1 - SQUARES_DECAY**steps) / (1 - MOMENTUM**steps)
-                vector -= run.step * unbiased * velocity / (np.sqrt(squares) + 1e-8)
-            else:
-                vector -= run.step * velocity
+            optimiser.update(gradient)
     loss = -np.log(np.maximum(np.where(labels == 1, seen, 1 - seen), EPSILON)).sum()
     right = (seen > 0.5) == labels
     return np.concatenate([np.float32([len(labels), loss, right.sum(), labels @ right]), vector * len(labels)])

@@ -40,7 +40,7 @@ class Trials:
 
     @classmethod
     def cross_validation(cls, examples: DataFrame, folds: int) -> "Trials":
-        """The main trial and stratified folds of all examples, for judging a finished design."""
+        """The main trial and stratified folds of all examples, for assessing a finished design."""
         return cls._expand(with_folds(examples, folds), folds)
 
     @classmethod
@@ -61,7 +61,7 @@ class Trials:
 
     @property
     def test(self) -> DataFrame:
-        """The rows each trial is judged on."""
+        """The rows each trial is tested on."""
         return self.rows.where("NOT training")
 
     @property

@@ -1,4 +1,4 @@
-"""Labels that are released after the fact, to judge predictions and to train on."""
+"""Labels that are released after the fact, to grade predictions and to train on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,6 +1,6 @@
 """Per-product sums, counts and extremes of reviews.
 
-Every product feature except the number of distinct reviewers follows from these totals, and totals of separate
+Every product feature except the number of distinct authors follows from these totals, and totals of separate
 sets of reviews can be merged. Batch jobs, incremental updates and streams therefore share one definition of each
 feature. All are combined before the shuffle, so a product with a third of all reviews costs no more than another.
 """

@@ -25,7 +25,7 @@ def classification_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def probability_metrics(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge naive Bayes' probabilities on the fit and the hold-out examples."""
+    """Measure the quality of naive Bayes' probabilities on the fit and the hold-out examples."""
     trial = Trials.holdout(Dataset.of(spark, source).examples(models.NAIVE_BAYES_FEATURES))
     return metrics.probability_metrics(models.NAIVE_BAYES.fit(trial.train).transform(trial.rows), "subset")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from acclaim.functions.text import tokens
 from acclaim.operators import sketches, tfidf
 from acclaim.operators.cleaning import BOTH_TEXTS, REVIEW_TEXT, drop_stop_words
+from acclaim.operators.coverage import listed_reviews
 from acclaim.operators.documents import documents_of
 from acclaim.operators.features import with_label
 from acclaim.operators.sentiment import SCORE_COLUMNS, SCORES
@@ -91,7 +92,7 @@ def approx_document_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate every training term's document count and idf without shuffling each pair of term and product."""
     data = Dataset.of(spark, source)
     products = in_splits(data.products, [TRAIN])
-    reviews = in_splits(data.reviews, [TRAIN]).join(products, PRODUCT_KEY, "left_semi")
+    reviews = listed_reviews(in_splits(data.reviews, [TRAIN]), products)
     occurrences = tfidf.term_occurrences(reviews, data.cleaner, REVIEW_TEXT)
     return sketches.estimate_document_frequency(occurrences, products.count())
 

@@ -1,6 +1,9 @@
 import numpy as np
+import pytest
 
+from acclaim import runtime
 from acclaim.operators import scaling
+from acclaim.operators.coverage import listed_reviews
 from acclaim.plans import products, text
 from acclaim.plans.sql import statement
 from tests.comparing import assert_same_rows, run_sql
@@ -19,6 +22,13 @@ def test_too_many_splits_to_broadcast_are_scaled_alike(spark, odd, monkeypatch):
     assert_same_rows(products.product_timing(spark, odd).toArrow(), run_sql(statement("product_timing"), odd.tables))
 
 
+@pytest.mark.parametrize("broadcast_rows", [runtime.BROADCAST_ROWS, 0])
+def test_listed_reviews_are_those_of_a_plain_join(odd, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
+    expected = run_sql("SELECT review_id FROM reviews JOIN products USING (split, asin)", odd.tables)
+    assert_same_rows(listed_reviews(odd.reviews, odd.products).select("review_id").toArrow(), expected)
+
+
 def assert_close_counts(estimates, exact):
     error = (estimates - exact).abs()
     assert (error <= np.maximum(0.05 * exact, 1)).mean() >= 0.99 and (error <= np.maximum(0.15 * exact, 3)).all()

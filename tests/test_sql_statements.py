@@ -5,13 +5,20 @@ import pytest
 from acclaim.cli import jobs
 from acclaim.plans import sql
 from tests.comparing import assert_same_rows, run_sql
+from tests.running import results_of
 
 STATED = [name for name in jobs() if files(sql).joinpath(f"{name}.sql").is_file()]
 
 
+@pytest.fixture(scope="module")
+def result(odd):
+    with results_of(STATED, odd) as rows:
+        yield rows
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement_on_odd_rows(spark, odd, name):
-    assert_same_rows(jobs()[name](spark, odd).toArrow(), run_sql(sql.statement(name), odd.tables))
+def test_job_equals_its_statement_on_odd_rows(result, odd, name):
+    assert_same_rows(result(name), run_sql(sql.statement(name), odd.tables))
 
 
 @pytest.mark.parametrize(
