@@ -1,4 +1,4 @@
-"""A linear classifier over averaged embeddings of words and their character n-grams (after Joulin et al., 2017)."""
+"""A linear classifier over averaged embeddings of words, word pairs and character n-grams (Joulin et al., 2017)."""
 
 from dataclasses import dataclass
 
@@ -61,10 +61,12 @@ class SubwordModel:
         """The probability of label 1 for each text. One without words is judged by the biases alone."""
         words = Words.split(texts)
         rows, bounds = _subwords(words.vocabulary, self.training)
+        pairs = _word_pairs(words, self.training)
+        counts, means = np.maximum(sums(np.diff(bounds).take(words.ids) + 1, words.bounds), 1), []
         # Averaging and the output layer are both linear, so each distinct word is projected once.
-        counts = np.maximum(sums(np.diff(bounds).take(words.ids), words.bounds), 1)
-        per_word = [sums(logits.take(rows), bounds) for logits in self.output.T.astype(np.float32) @ self.embeddings.T]
-        means = [sums(logits.take(words.ids), words.bounds) / counts for logits in per_word]
+        for logits in self.output.T @ self.embeddings.T:
+            per_word = sums(logits.take(rows), bounds).take(words.ids) + logits.take(pairs)
+            means.append(sums(per_word, words.bounds) / counts)
         return _softmax(np.transpose(means) + self.bias)[:, 1]
 
 
@@ -73,8 +75,9 @@ def document_features(texts: pa.Array, training: Training) -> list[Features]:
     words = Words.split(texts)
     rows, bounds = _subwords(words.vocabulary, training)
     features = []
-    for ids in np.split(words.ids, words.bounds[1:-1]):
-        distinct, counts = np.unique(rows[ranges(bounds[ids], bounds[ids + 1] - bounds[ids])], return_counts=True)
+    for ids, pairs in np.split(np.array([words.ids, _word_pairs(words, training)]), words.bounds[1:-1], axis=1):
+        used = np.append(rows[ranges(bounds[ids], bounds[ids + 1] - bounds[ids])], pairs)
+        distinct, counts = np.unique(used, return_counts=True)
         features.append((distinct.astype(np.int32), (counts / max(counts.sum(), 1)).astype(np.float32)))
     return features
 
@@ -92,7 +95,19 @@ def _subwords(vocabulary: pa.Array, training: Training) -> tuple[np.ndarray, np.
     for length, count in zip(training.gram_lengths, counts):
         hashes[ranges(filled, count)] = gram_hashes(characters, length)[ranges(bounds_of(lengths)[:-1], count)]
         filled = filled + count
-    return ((hashes >> 32) * np.uint64(training.buckets) >> 32).view(np.int64), bounds
+    return _buckets(hashes, training), bounds
+
+
+def _word_pairs(words: Words, training: Training) -> np.ndarray:
+    """The bucket of each word together with the one before it. All doubled words share one, so stuttering is learned."""
+    hashes = words.hashes()
+    before = np.roll(hashes, 1)
+    before[words.bounds[:-1][words.lengths > 0]] = 0
+    return _buckets(mixed(hashes - before), training)
+
+
+def _buckets(hashes: np.ndarray, training: Training) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(training.buckets) >> 32).view(np.int64)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
