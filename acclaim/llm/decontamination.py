@@ -18,7 +18,7 @@ from acclaim.llm.alignment import MATCH, align
 from acclaim.llm.batches import map_slices, owners, ranges, run_bounds
 from acclaim.llm.documents import filled, id_and_text, row_key, with_keys
 from acclaim.llm.hashing import gram_hashes
-from acclaim.llm.words import TermStatistics, Words
+from acclaim.llm.words import HashedWords, TermStatistics
 from acclaim.runtime import stage, union_all
 
 # About this much of the benchmark is broadcast at a time.
@@ -85,9 +85,9 @@ class SeedIndex:
     """The seeds of some items, looked up by their first words."""
 
     def __init__(self, items: pa.Table, statistics: TermStatistics, matching: Matching):
-        words = Words.terms(items["text"].combine_chunks())
+        words = HashedWords.terms(items["text"].combine_chunks())
         self.matching, self.item_ids = matching, items["item_id"].to_pylist()
-        self.words, self.bounds = words.hashes(), words.bounds
+        self.words, self.bounds = words.hashes, words.bounds
         places, item = np.arange(len(self.words)), owners(self.bounds)
         bits = np.append(0, np.cumsum(statistics.surprise(self.words)))
         lengths = np.searchsorted(bits, bits[:-1] + matching.seed_bits) - places
@@ -99,9 +99,9 @@ class SeedIndex:
         order = np.argsort(heads)
         self.heads, self.places, self.lengths = heads[order], places[order], lengths[places[order]]
 
-    def leaks(self, words: Words) -> list[tuple]:
+    def leaks(self, words: HashedWords) -> list[tuple]:
         """Text, item id, score, similarity, start and stop of the best alignment of each leaking pair."""
-        hashes, best = words.hashes(), {}
+        hashes, best = words.hashes, {}
         for text, item, start, stop in self._passages(hashes, words.bounds):
             wanted = self.words[self.bounds[item] : self.bounds[item + 1]]
             found = align(wanted, hashes[start:stop])
@@ -153,7 +153,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         index = docs.sparkSession.sparkContext.broadcast(SeedIndex(chosen.toArrow(), statistics, matching))
 
         def search(batch: pa.RecordBatch) -> list:
-            texts, *found = list(zip(*index.value.leaks(Words.terms(batch["text"])))) or [()] * 6
+            texts, *found = list(zip(*index.value.leaks(HashedWords.terms(batch["text"])))) or [()] * 6
             rows = pa.array(texts, pa.int64())
             return [batch["key"].take(rows), batch["doc_id"].take(rows), *map(list, found)]
 

@@ -4,15 +4,46 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
+from acclaim.llm.batches import as_bytes
+
 # The golden-ratio increment and the two multipliers of the SplitMix64 generator.
 MULTIPLIER = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+SPELLED_BYTES = 23
+
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """One hash per string."""
-    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
+    data, bounds = as_bytes(strings)
+    hashes, long = spelling_hashes(spelled(data, bounds)), np.flatnonzero(np.diff(bounds) > SPELLED_BYTES)
+    hashes[long] = np.fromiter(map(xxh3_64_intdigest, strings.take(long).cast(pa.binary()).to_pylist()), np.uint64)
+    return hashes
+
+
+def spelled(data: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Three numbers for each string between `bounds`, which hold all of it if it has `SPELLED_BYTES` or fewer."""
+    eights = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    numbers = [eights[starts] & _FIRST_BYTES.take(lengths, mode="clip"), np.zeros(len(starts), np.uint64)]
+    numbers.append(np.minimum(lengths, SPELLED_BYTES + 1).view(np.uint64) << 56)
+    for number, offset in zip(numbers[1:], (8, 16)):
+        longer = np.flatnonzero(lengths > offset)
+        rest = np.minimum(lengths[longer], SPELLED_BYTES) - offset
+        number[longer] |= eights[starts[longer] + offset] & _FIRST_BYTES.take(rest, mode="clip")
+    return numbers
+
+
+def spelling_hashes(numbers: list[np.ndarray]) -> np.ndarray:
+    """One hash per string that has been `spelled`."""
+    hashes = np.zeros_like(numbers[0])
+    for number, multiplier in zip(numbers, (MULTIPLIER, *_MIXERS)):
+        hashes += number
+        hashes *= np.uint64(multiplier)
+        hashes ^= hashes >> 32
+        hashes *= np.uint64(MULTIPLIER)
+    return hashes ^ hashes >> 29
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from acclaim.llm.batches import bounds_of, ranges, run_bounds, sums
 from acclaim.llm.hashing import gram_hashes, mixed
-from acclaim.llm.words import Words
+from acclaim.llm.words import HashedWords, Words
 
 SLOTS = 1 << 20
 
@@ -45,11 +45,11 @@ class Similarity:
 
 def sketch(texts: pa.Array, similarity: Similarity) -> tuple[list[int], list[np.ndarray], list[bytes]]:
     """Per text: the size of its shingle set, its band keys and its parity bitmap. An empty set has no keys."""
-    words = Words.split(pc.ascii_lower(texts))
+    words = HashedWords.split(pc.ascii_lower(texts))
     bands, rows = similarity.bands, similarity.band_rows
     weights = mixed(np.arange(1, bands * rows + 1)) | 1
     sizes, keys, bitmaps = [], [], []
-    for hashes in np.split(words.hashes(), words.bounds[1:-1]):
+    for hashes in np.split(words.hashes, words.bounds[1:-1]):
         shingles = _distinct(mixed(gram_hashes(hashes, min(similarity.shingle_words, len(hashes)))))
         values = (signature(shingles, bands * rows) + np.uint64(1)) * weights
         sizes.append(len(shingles))

@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, ranges
+from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, owners, ranges, run_bounds
 from acclaim.llm.documents import id_and_text
-from acclaim.llm.hashing import string_hashes
 from acclaim.llm.tokenizing import encode_documents, tokenizer_path
-from acclaim.llm.words import TermStatistics, Words
+from acclaim.llm.words import HashedWords, TermStatistics
 
 _SEQUENCE_BITS = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -59,7 +58,7 @@ def pack_documents(
             packed = 0
             for doc_ids, texts in _portions(members, 2 * retrieval.shard_bytes):
                 ids, bounds = encode_documents(tokenizer, texts, end_id)
-                index = InvertedIndex(Words.terms(texts), statistics.value, retrieval)
+                index = InvertedIndex(HashedWords.terms(texts), statistics.value, retrieval)
                 order = fill_order(index, np.diff(bounds), window, packed % window)
                 docs_of, starts, lengths, places = _cut(order, np.diff(bounds), window, packed)
                 stream = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in order])
@@ -75,16 +74,16 @@ def pack_documents(
 class InvertedIndex:
     """The BM25 weights of a shard's documents, listed by term. A term of a single document retrieves nothing."""
 
-    def __init__(self, words: Words, statistics: TermStatistics, retrieval: Retrieval):
+    def __init__(self, words: HashedWords, statistics: TermStatistics, retrieval: Retrieval):
         terms, docs, counts = words.postings()
-        holders = np.bincount(terms, minlength=len(words.vocabulary))
-        shared = holders[terms] > 1
+        holders = np.diff(run_bounds(terms))
+        shared = np.repeat(holders > 1, holders)
         self.size, self.query_terms = len(words.lengths), retrieval.query_terms
         self.docs, counts = docs[shared], counts[shared]
         self.list_lengths = holders[holders > 1]
         self.list_starts = bounds_of(self.list_lengths)
-        self.terms = np.repeat(np.arange(len(self.list_lengths)), self.list_lengths)
-        idf = statistics.idf(string_hashes(words.vocabulary.filter(holders > 1)))
+        self.terms = owners(self.list_starts)
+        idf = statistics.idf(terms[shared][self.list_starts[:-1]])
         damping = retrieval.k1 * (1 - retrieval.b + retrieval.b * words.lengths / statistics.mean_length)
         self.weights = idf[self.terms] * counts * (retrieval.k1 + 1) / (counts + damping[self.docs])
         self.by_doc = np.sort(self.docs << 32 | np.arange(len(self.docs))) & 0xFFFFFFFF

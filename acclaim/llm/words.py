@@ -13,7 +13,8 @@ from acclaim.llm.batches import Slices, as_bytes, from_bytes, map_partitions, ow
 from acclaim.llm.documents import id_and_text
 from acclaim.llm.hashing import string_hashes
 
-COUNTERS = 1 << 18
+COUNTER_BITS = 18
+COUNTERS = 1 << COUNTER_BITS
 
 # Scripts written without spaces get a term per character; other characters outside ASCII must be part of a word.
 _BEYOND_ASCII = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\p{L}\p{M}\p{N}\x00-\x7f]"
@@ -43,8 +44,29 @@ class Words:
         blanks = np.flatnonzero(ids == coded.dictionary.index("").as_py())
         return cls(np.delete(ids, blanks), bounds - np.searchsorted(blanks, bounds), coded.dictionary)
 
+    @property
+    def lengths(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(self.bounds)
+
+
+@dataclass(frozen=True)
+class HashedWords:
+    """The words of several texts as 64-bit hashes, which take no vocabulary."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
     @classmethod
-    def terms(cls, texts: pa.Array) -> "Words":
+    def split(cls, texts: pa.Array) -> "HashedWords":
+        """Whatever stands between ASCII white space."""
+        parts = pc.ascii_split_whitespace(texts)
+        words, bounds = parts.flatten(), parts.offsets.to_numpy()
+        blanks = np.flatnonzero(pc.binary_length(words).to_numpy() == 0)
+        return cls(np.delete(string_hashes(words), blanks), bounds - np.searchsorted(blanks, bounds))
+
+    @classmethod
+    def terms(cls, texts: pa.Array) -> "HashedWords":
         """Runs of letters and digits, regardless of case."""
         return cls.split(plain(texts))
 
@@ -53,16 +75,13 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A hash for each word of each text."""
-        return string_hashes(self.vocabulary).take(self.ids)
-
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word, text and count of each distinct pair of them, ordered by word."""
-        pairs = np.sort(self.ids.astype(np.int64) << 32 | owners(self.bounds))
+        """Word, text and count of each distinct pair of them, ordered by word. A word is its hash's upper bits."""
+        text_bits = np.uint64((1 << len(self.bounds).bit_length()) - 1)
+        pairs = np.sort(self.hashes & ~text_bits | owners(self.bounds).view(np.uint64))
         bounds = run_bounds(pairs)
         distinct = pairs[bounds[:-1]]
-        return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(bounds)
+        return distinct & ~text_bits, (distinct & text_bits).view(np.int64), np.diff(bounds)
 
 
 @dataclass(frozen=True)
@@ -104,17 +123,16 @@ class TermStatistics:
 
 
 def _counters(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % COUNTERS).astype(np.int64)
+    return (hashes >> 64 - COUNTER_BITS).view(np.int64)
 
 
 def _count_terms(slices: Slices) -> Iterator[list]:
     """The counters that a partition touches. One more counter carries its bytes and its number of documents."""
     totals = np.zeros((2, COUNTERS + 1), np.int64)
     for batch in slices:
-        words = Words.terms(batch["text"])
-        counters = _counters(string_hashes(words.vocabulary))
-        for total, ids in zip(totals, (words.ids, words.postings()[0])):
-            np.add.at(total, counters, np.bincount(ids, minlength=len(counters)))
+        terms, _, counts = HashedWords.terms(batch["text"]).postings()
+        np.add.at(totals[0], _counters(terms), counts)
+        np.add.at(totals[1], _counters(terms), 1)
         totals[:, COUNTERS] += len(as_bytes(batch["text"])[0]), len(batch)
     touched = np.flatnonzero(totals[1])
     yield [touched, *totals[:, touched]]
