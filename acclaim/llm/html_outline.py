@@ -35,6 +35,7 @@ IMPLIED_ENDS = {
 }
 
 _BLOCKS = CONTAINERS | STRUCTURES | TEXT_BLOCKS
+_ROLELESS = STRUCTURES | {"div", "section", "center"}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -55,6 +56,7 @@ class Branch:
     layout: list[str] = field(default_factory=list)
     link_chars: int = 0
     children: dict[str, "Branch"] = field(default_factory=dict)
+    unnamed_children: int = 0
 
 
 class _Element(NamedTuple):
@@ -132,18 +134,21 @@ class _Reader:
         branch = self.branch
         if not branch.layout or branch.layout[-1] != element.label:
             branch.layout.append(element.label)
-        divides = tag in CONTAINERS or element.furniture or not branch.in_article and (element.named or tag in STRUCTURES)
-        self._push(tag, self._child(tag, element) if divides else branch)
+        lays_out = not branch.in_article and (element.named or tag in STRUCTURES)
+        self._push(tag, self._child(tag, element) if lays_out or element.furniture or tag in CONTAINERS else branch)
 
     def _child(self, tag: str, element: _Element) -> Branch:
-        parent = self.branch
-        if element.label not in parent.children:
+        """Siblings with the same label are one branch. Those without a name are told apart by their position."""
+        parent, label = self.branch, element.label
+        if not element.named and not parent.in_article and tag in _ROLELESS:
+            parent.unnamed_children += 1
+            label += f"[{parent.unnamed_children}]"
+        if label not in parent.children:
             page_header = tag == "header" and not parent.in_article
             furniture = tag != "main" and (parent.furniture or element.furniture or page_header)
             in_article = parent.in_article or tag in ("article", "main")
-            node = short_hash(element.label.encode(), parent.node)
-            parent.children[element.label] = Branch(node, furniture, in_article)
-        return parent.children[element.label]
+            parent.children[label] = Branch(short_hash(label.encode(), parent.node), furniture, in_article)
+        return parent.children[label]
 
     def _push(self, tag: str, branch: Branch, interrupted: list[str] | None = None) -> None:
         """Open an element. The text that an inline element has `interrupted` goes on after it."""

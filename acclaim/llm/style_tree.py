@@ -30,8 +30,8 @@ _BRANCHES = """page binary, node long, style long, furniture boolean, in_article
 class Pruning:
     """How importance is computed and how much of it a branch needs.
 
-    Presentation counts with weight `1 - attenuation ** styles`. On each page, a node's importance is scaled by its
-    share of text outside links and by what the markup declares: `furniture_weight` for menus, adverts, comments and
+    Presentation counts with weight `1 - attenuation ** styles`. On each page, a node's importance falls with its share
+    of link text, and is scaled by what the markup declares: `furniture_weight` for menus, adverts, comments and
     the like, and `outside_weight` outside any `<article>` or `<main>`. That is all there is to go by on a host with
     one page, and reader comments vary as much as articles do. With both weights at 1, the tree alone decides.
 
@@ -86,7 +86,7 @@ def _important_branches(branches: DataFrame, tree: DataFrame, pruning: Pruning)
     shared = tree.where("pages > 1").select("node", "importance")
     placed = salted_join(branches.drop("blocks", "style"), shared, ["node"], "left")
     declared = F.when(F.col("furniture"), pruning.furniture_weight).when(F.col("in_article"), 1.0)
-    unlinked = F.greatest(1 - F.col("link_chars") / F.col("chars"), F.lit(_FLOOR))
+    unlinked = F.greatest(1 - (F.col("link_chars") / F.col("chars")) ** 2, F.lit(_FLOOR))
     varying = F.greatest(F.round(F.coalesce("importance", F.lit(1.0)), 9), F.lit(_FLOOR))
     weighed = placed.withColumn("weight", declared.otherwise(pruning.outside_weight) * unlinked * varying)
     main = F.max(F.struct(F.col("weight") * F.col("chars"), "weight")).over(Window.partitionBy("page"))
