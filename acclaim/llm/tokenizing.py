@@ -17,12 +17,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from acclaim.llm.batches import as_bytes, bounds_of, from_bytes
+from acclaim.llm.batches import as_bytes, bounds_of, from_bytes, ranges
+from acclaim.llm.hashing import SPELLED_BYTES, spelled, spelling_hashes
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_CHUNKS = 700_000
-REMEMBERED_CHUNK_BYTES = 32
+REMEMBERED_CHUNKS = 1 << 21
+REMEMBERED_IDS = 1 << 24
 
 # How a byte-level vocabulary spells a space.
 _SPACE_SYMBOL = "Ġ"
@@ -74,14 +75,15 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
         and isinstance(model, BPE)
         and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(ByteLevel.alphabet())
-        and not any(_SPACE_SYMBOL in token[1:] for token in vocabulary)
+        and all(tokenizer.decode([own]).isspace() for token, own in vocabulary.items() if _SPACE_SYMBOL in token[1:])
         and not any(token.lstrip or token.rstrip or set(token.content) & set(" .,") for token in added)
     )
 
 
 class _ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.remembered = tokenizer, {}
+        self.tokenizer = tokenizer
+        self._forget()
         self.word_tokenizer = Tokenizer(tokenizer.model)
         self.word_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = tokenizer.get_vocab()
@@ -96,9 +98,12 @@ class _ChunkEncoder:
     def encode(self, texts: pa.Array) -> Encoded:
         data, bounds = as_bytes(texts)
         cuts = self._cuts(data, bounds)
-        chunks = pc.dictionary_encode(from_bytes(data, cuts))
-        encoded, places = as_bytes(self._look_up(chunks.dictionary).take(chunks.indices))
-        return encoded.view(TOKEN), places[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
+        starts, counts = self._look_up(data, cuts)
+        return self.ids.take(ranges(starts, counts)), bounds_of(counts)[np.searchsorted(cuts, bounds)]
+
+    def _forget(self) -> None:
+        """A row of `table` has the bytes of a short chunk, then the start and count of its `ids` in one number."""
+        self.table, self.ids = np.zeros((REMEMBERED_CHUNKS, 4), np.uint64), np.zeros(0, TOKEN)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Between texts, before the space in front of a word, and between a letter and a full stop or comma."""
@@ -110,25 +115,30 @@ class _ChunkEncoder:
         cut[bounds] = True
         return np.flatnonzero(cut)
 
-    def _look_up(self, chunks: pa.Array) -> pa.Array:
-        """The ids of each distinct chunk, as bytes."""
-        known = pa.array(list(map(self.remembered.get, chunks.to_numpy(zero_copy_only=False))), pa.binary())
-        if not known.null_count:
-            return known
-        new = chunks.filter(known.is_null())
-        encoded = self._encode_chunks(new.cast(pa.string()))
-        if len(self.remembered) < REMEMBERED_CHUNKS:
-            short = pc.less_equal(pc.binary_length(new), REMEMBERED_CHUNK_BYTES)
-            self.remembered.update(zip(*(side.filter(short).to_numpy(zero_copy_only=False) for side in (new, encoded))))
-        return pc.replace_with_mask(known, known.is_null(), encoded)
-
-    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        """Plain words need no pattern: several are encoded as one string, and their ids parted at the spaces."""
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each chunk's ids are in `ids`. Unknown chunks are encoded, and take over their row of the table."""
+        if len(self.ids) > REMEMBERED_IDS:
+            self._forget()
+        spelling = spelled(data, cuts)
+        rows = (spelling_hashes(spelling) & REMEMBERED_CHUNKS - 1).view(np.int64)
+        entries = self.table.take(rows, axis=0)
+        unknown = np.flatnonzero(np.logical_or.reduce([own != stored for own, stored in zip(spelling, entries.T)]))
+        distinct = pc.dictionary_encode(from_bytes(data, cuts, pa.string()).take(unknown))
+        places = self._learn(distinct.dictionary)[distinct.indices.to_numpy()]
+        entries[unknown] = np.column_stack([*(own[unknown] for own in spelling), places.view(np.uint64)])
+        short = unknown[cuts[unknown + 1] - cuts[unknown] <= SPELLED_BYTES]
+        self.table[rows[short]] = entries[short]
+        places = entries[:, -1].view(np.int64)
+        return places >> 32, places & 0xFFFFFFFF
+
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Append the ids of the chunks. Plain words need no pattern, so several of them are encoded as one string."""
         is_word = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         data, bounds = as_bytes(chunks.filter(is_word))
         strings = from_bytes(data, np.append(bounds[:-1:_WORDS_PER_STRING], bounds[-1]), pa.string())
-        ids, _ = _encode_each(self.word_tokenizer, strings)
-        words = from_bytes(ids, np.append(np.flatnonzero(self.begins_word[ids]), len(ids)))
-        others = from_bytes(*_encode_each(self.tokenizer, chunks.filter(~is_word)))
-        places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1
-        return pa.concat_arrays([words, others]).take(places)
+        of_words, _ = _encode_each(self.word_tokenizer, strings)
+        of_others, other_bounds = _encode_each(self.tokenizer, chunks.filter(~is_word))
+        bounds = len(self.ids) + np.append(np.flatnonzero(self.begins_word[of_words]), len(of_words) + other_bounds)
+        self.ids = np.concatenate([self.ids, of_words, of_others])
+        order = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        return (bounds[:-1] << 32 | np.diff(bounds))[order]
