@@ -3,19 +3,20 @@
 `from_json` is lenient where validation must not be: it ignores text after the first value, and it reads `"7"` and
 `7` alike. So every JSON string is given a leading mark before parsing, and all values are then read as strings:
 a *marked value* that starts with the mark was text, and any other is the JSON spelling of an integer, boolean,
-array or object. Fractions are marked as text too, which keeps `3.70` from being rewritten as `3.7`.
+array or object. The numbers that the parser would respell, such as `3.70` and `-0`, are quoted with a trailing mark.
 """
 
 MARK = "~"
 
 _STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
-_FRACTION = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*[,\]}])"
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_FRAGILE_NUMBER = rf"(?<![0-9])({_FRACTION}|-0)(?=\s*[,\]}}])"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def mark_text(document: str) -> str:
-    """Mark the strings (object keys included) and fractions of a JSON text. Invalid JSON stays invalid."""
-    return f"""regexp_replace({document}, r'"{_STRING_CONTENT}"|{_FRACTION}', '"{MARK}$1$2"')"""
+    """Mark the strings (object keys included) and fragile numbers of a JSON text. Invalid JSON stays invalid."""
+    return f"""regexp_replace({document}, r'"{_STRING_CONTENT}"|{_FRAGILE_NUMBER}', '"$2{MARK}$1"')"""
 
 
 def parse_whole(marked: str, data_type: str) -> str:
@@ -29,18 +30,18 @@ def parse_whole(marked: str, data_type: str) -> str:
 
 def as_text(value: str) -> str:
     """A marked value as text: a string's content, or the JSON spelling of anything else."""
-    spelling = f"""regexp_replace({value}, r'"{MARK}{_STRING_CONTENT}"', '"$1"')"""
-    return f"if(startswith({value}, '{MARK}'), substr({value}, 2), {spelling})"
+    marks = rf'("){MARK}{_STRING_CONTENT}"|"([^"{MARK}]++){MARK}"|{MARK}\z'
+    return f"if(startswith({value}, '{MARK}'), substr({value}, 2), regexp_replace({value}, r'{marks}', '$1$2$1$3'))"
 
 
 def as_integer(value: str) -> str:
     """A marked value as a 64-bit integer; null if it was anything else."""
-    return f"try_cast({value} AS bigint)"
+    return f"if({value} = '-0{MARK}', 0L, try_cast({value} AS bigint))"
 
 
 def as_label(value: str) -> str:
     """A marked value as the integer 0 or 1; null if it was anything else."""
-    return f"CASE {value} WHEN '0' THEN 0 WHEN '1' THEN 1 END"
+    return f"CASE {value} WHEN '0' THEN 0 WHEN '-0{MARK}' THEN 0 WHEN '1' THEN 1 END"
 
 
 def as_boolean(value: str) -> str:
