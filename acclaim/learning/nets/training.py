@@ -1,7 +1,7 @@
 """Training by iterative parameter averaging (McDonald, Hall and Mann, 2010).
 
-The weights are broadcast, every block improves them by mini-batch descent on its own rows, and Spark averages the
-results. All trials and all candidates of a search share these passes.
+The weights are broadcast, every block improves them by one pass of mini-batch descent over its own rows, and Spark
+averages the results. All trials and all candidates of a search share these passes.
 """
 
 import math
@@ -21,11 +21,11 @@ from acclaim.operators.metrics import EPSILON
 from acclaim.operators.splitting import SEED
 from acclaim.runtime import local_table
 
-# Training has stalled when the loss falls by less than this share between two averagings.
+# Training has stalled when the loss falls by less than this share from one pass to the next.
 STALL = 0.01
 # The adaptive schedule then divides its step size by this, once; the constant one stops.
 SLOWDOWN = 5
-# Small blocks are passed over repeatedly, so that at least this many steps lie between two averagings.
+# A pass over a block takes at least this many steps, if need be with smaller batches.
 LOCAL_STEPS = 12
 
 
@@ -42,7 +42,7 @@ class NeuralNetModel(Model):
         return score_together([self], rows).drop("candidate")
 
     def history_table(self, spark: SparkSession) -> DataFrame:
-        """Loss, accuracy and F1 on the training rows, as they were met during each pass that ended in an averaging."""
+        """Loss, accuracy and F1 on the training rows, as they were met during each pass."""
         rows = [(trial, *record) for trial, records in self.history.items() for record in records]
         return local_table(spark, rows, "trial int, epoch int, loss double, accuracy double, f1 double")
 
@@ -80,14 +80,13 @@ class _Run:
     centre: np.ndarray
     weights: np.ndarray
     step: float
-    passes_at_once: int
     passes_done: int = 0
     stalled: bool = False
     history: tuple = ()
 
     @property
-    def next_passes(self) -> range:
-        return range(self.passes_done, min(self.passes_done + self.passes_at_once, self.net.passes))
+    def goes_on(self) -> bool:
+        return self.passes_done < self.net.passes and not self.stalled
 
     def slowed_down(self) -> "_Run":
         return replace(self, step=self.step / SLOWDOWN, stalled=False)
@@ -95,7 +94,7 @@ class _Run:
     def advance(self, sums: np.ndarray) -> None:
         rows, loss, right, true_positives = sums[:4].tolist()
         best = min((record[1] for record in self.history), default=math.inf)
-        self.weights, self.passes_done = sums[4:] / rows, self.next_passes.stop
+        self.weights, self.passes_done = sums[4:] / rows, self.passes_done + 1
         f1 = 2 * true_positives / (2 * true_positives + rows - right + EPSILON)
         self.history += ((self.passes_done, loss / rows, right / rows, f1),)
         self.stalled = self.net.schedule != "fixed" and loss / rows > best * (1 - STALL)
@@ -109,9 +108,7 @@ def fit_together(nets: Sequence[NeuralNet], rows: DataFrame) -> list[NeuralNetMo
         totals = blocks.sum(lambda key, block, _: {key[0]: block["features"].sum(axis=0)}, None)
 
         def start(net: NeuralNet, trial: int, size: int) -> _Run:
-            steps_per_pass = math.ceil(size / layout.shards / net.batch)
-            at_once = 1 if net.schedule == "fixed" else math.ceil(LOCAL_STEPS / steps_per_pass)
-            return _Run(net, trial, totals[trial] / size, net.architecture.initial_weights(net.seed), net.step, at_once)
+            return _Run(net, trial, totals[trial] / size, net.architecture.initial_weights(net.seed), net.step)
 
         # Up to its first stall, an adaptive schedule is the constant one, so the two are trained only once.
         twins = {net: replace(net, schedule="constant") for net in nets if net.schedule == "adaptive"}
@@ -147,7 +144,7 @@ def score_together(models: Sequence[NeuralNetModel], rows: DataFrame) -> DataFra
 
 
 def _train(blocks: Blocks, runs: dict[NeuralNet, list[_Run]]) -> dict[NeuralNet, list[_Run]]:
-    while active := [run for own in runs.values() for run in own if run.next_passes and not run.stalled]:
+    while active := [run for own in runs.values() for run in own if run.goes_on]:
         for index, sums in blocks.sum(_descend_all, active).items():
             active[index].advance(sums)
     return runs
@@ -158,17 +155,14 @@ def _descend_all(key: Key, block: Arrays, runs: Sequence[_Run]) -> Vectors:
 
 
 def _descend(run: _Run, shard: int, block: Arrays) -> np.ndarray:
-    """Sums over a block: rows, the first pass's loss, right predictions and true positives, and the new weights."""
+    """Sums over a block: rows, the pass's loss, right predictions and true positives, and the new weights."""
     net, vector = run.net, run.weights.copy()
     inputs, labels = (block["features"] - run.centre).astype(np.float32), block["label"].astype(np.float32)
     optimiser, seen = OPTIMISERS[net.optimiser](vector, run.step), np.zeros(len(labels))
-    for epoch in run.next_passes:
-        order = np.random.RandomState([net.seed, shard, epoch]).permutation(len(labels))
-        for batch in np.array_split(order, math.ceil(len(order) / net.batch)):
-            gradient, outputs = net.architecture.gradient(vector, inputs[batch], labels[batch], net.l2)
-            if epoch == run.passes_done:
-                seen[batch] = outputs
-            optimiser.update(gradient)
+    order = np.random.RandomState([net.seed, shard, run.passes_done]).permutation(len(labels))
+    for batch in np.array_split(order, min(max(math.ceil(len(order) / net.batch), LOCAL_STEPS), len(order))):
+        gradient, seen[batch] = net.architecture.gradient(vector, inputs[batch], labels[batch], net.l2)
+        optimiser.update(gradient)
     loss = -np.log(np.maximum(np.where(labels == 1, seen, 1 - seen), EPSILON)).sum()
     right = (seen > 0.5) == labels
     return np.concatenate([np.float32([len(labels), loss, right.sum(), labels @ right]), vector * len(labels)])
