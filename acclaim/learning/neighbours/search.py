@@ -27,17 +27,25 @@ MIN_LEVELS, MAX_LEVELS = 3, 16
 SAMPLE_PER_BOX = 32
 # A box that more rows ask about is searched by several tasks, each with a copy of its examples.
 LANE_QUERIES = 65_536
+# A box with more examples is searched in parts, each by tasks of its own.
+PART_POINTS = 65_536
 MAX_TRIALS = 63
 
 _FOUND = "trial int, asin string, neighbour_asin string, neighbour_label int, distance double"
 _VISIT = "trial int, asin string, features array<double>, radius double, box int"
+_SHARES = {
+    "uniform": "avg(neighbour_label)",
+    "distance": """coalesce(avg(if(distance = 0, neighbour_label, NULL)),
+                            round(sum(try_divide(neighbour_label, distance)) / sum(try_divide(1, distance)), 12))""",
+}
 
 
 @dataclass(frozen=True)
 class NeighboursModel(Model):
     """Votes by the nearest training examples, and adds `nearest_asin` and `farthest_distance`.
 
-    `examples` holds (asin, label, features, box), and in the bits of `trials` which trials train on each.
+    `examples` holds (asin, label, features, box), and in the bits of `trials` which trials train on each. `parts`
+    says for each box in how many parts it is searched, and `weighting` is as in `votes_by_size`.
     """
 
     features: tuple[str, ...]
@@ -45,6 +53,8 @@ class NeighboursModel(Model):
     power: int
     examples: DataFrame
     tree: KdTree
+    parts: np.ndarray
+    weighting: str = "uniform"
 
     scores_in_place = False
 
@@ -52,7 +62,7 @@ class NeighboursModel(Model):
         votes = self.neighbours(rows).groupBy(ROW_KEY).agg(
             F.expr("min_by(neighbour_asin, rank) AS nearest_asin"),
             F.expr("max(distance) AS farthest_distance"),
-            F.expr("avg(neighbour_label) AS probability"),
+            F.expr(f"{_SHARES[self.weighting]} AS probability"),
         )
         return with_probability(rows.join(votes, ROW_KEY), F.col("probability"))
 
@@ -64,28 +74,35 @@ class NeighboursModel(Model):
         near, tree = Neighbourhood(self.count, self.power, thoroughness), self.tree
         queries = with_trial(rows).select(*ROW_KEY, feature_array(self.features).alias("features"))
         at_home = checkpoint(queries.withColumns({"radius": F.lit(math.inf), "box": _box_of(tree)}))
-        first = checkpoint(self._visit(at_home, near))
+        first = checkpoint(self._nearest(self._visit(at_home, near)).drop("rank"))
         radius = F.expr(f"if(count(*) = {self.count}, max(distance), NULL) AS radius")
         bounded = at_home.drop("radius").join(first.groupBy(ROW_KEY).agg(radius), ROW_KEY, "left")
         elsewhere = checkpoint(bounded.mapInArrow(partial(_other_boxes, tree, near), _VISIT))
+        return self._nearest(first.union(self._visit(elsewhere, near)))
+
+    def _nearest(self, found: DataFrame) -> DataFrame:
+        """Merge the answers from several boxes or parts."""
         rank = "row_number() OVER (PARTITION BY trial, asin ORDER BY distance, neighbour_asin) AS rank"
-        return first.union(self._visit(elsewhere, near)).selectExpr("*", rank).where(f"rank <= {self.count}")
+        return found.selectExpr("*", rank).where(f"rank <= {self.count}")
 
     def _visit(self, visits: DataFrame, near: Neighbourhood) -> DataFrame:
-        """For each visit, the nearest examples of its box that lie within its radius."""
-        lanes = np.zeros(len(self.tree.cuts), int)
-        for box, count in visits.groupBy("box").count().collect():
-            lanes[box] = math.ceil(count / LANE_QUERIES)
-        tasks = pa.table({"box": np.arange(len(lanes)), "lanes": lanes, "first": np.cumsum(lanes) - lanes})
-        tasks = F.broadcast(visits.sparkSession.createDataFrame(tasks).where("lanes > 0"))
-        one_lane = "int(first + pmod(xxhash64(trial, asin), lanes)) AS task"
-        every_lane = "explode(sequence(int(first), int(first + lanes - 1))) AS task"
+        """For each visit and part of its box, the nearest examples within its radius. A task has one lane and part."""
+        lanes = _pieces_per_box(visits, self.tree, LANE_QUERIES)
+        needed = lanes * self.parts
+        grid = {"box": np.arange(len(lanes)), "lanes": lanes, "parts": self.parts, "first": np.cumsum(needed) - needed}
+        tasks = F.broadcast(visits.sparkSession.createDataFrame(pa.table(grid)).where("lanes * parts > 0"))
+
+        def every(name: str, count: str, task: str) -> str:
+            return f"explode(transform(sequence(0, {count} - 1), {name} -> int(first + {task}))) AS task"
+
+        every_part = every("part", "parts", "pmod(xxhash64(trial, asin), lanes) * parts + part")
+        every_lane = every("lane", "lanes", "lane * parts + pmod(xxhash64(asin), parts)")
         renamed = "asin AS neighbour_asin", "label AS neighbour_label", "features AS point", "trials"
         sides = (
-            visits.join(tasks, "box").selectExpr(*ROW_KEY, "features", "radius", one_lane),
+            visits.join(tasks, "box").selectExpr(*ROW_KEY, "features", "radius", every_part),
             self.examples.join(tasks, "box").selectExpr(*renamed, every_lane),
         )
-        asking, stored = (side.repartitionById(partitions_for(lanes.sum()), "task").groupBy("task") for side in sides)
+        asking, stored = (side.repartitionById(partitions_for(needed.sum()), "task").groupBy("task") for side in sides)
         return asking.cogroup(stored).applyInArrow(lambda left, right: _search_box(near, left, right), _FOUND)
 
 
@@ -113,7 +130,8 @@ class NearestNeighbours(Learner):
         sample = keyed_sample(examples, SAMPLE_PER_BOX << levels, size).select("features").toArrow()
         tree = KdTree.build(as_matrix(sample[0]) if len(sample) else np.zeros((0, len(self.features))), levels)
         placed = checkpoint(examples.withColumn("box", _box_of(tree)))
-        return NeighboursModel(self.features, self.count, self.power, placed, tree)
+        parts = _pieces_per_box(placed, tree, PART_POINTS)
+        return NeighboursModel(self.features, self.count, self.power, placed, tree, parts)
 
 
 def votes_by_size(neighbours: DataFrame, largest: int) -> DataFrame:
@@ -137,6 +155,12 @@ def votes_by_size(neighbours: DataFrame, largest: int) -> DataFrame:
     return verdicts.selectExpr("*", "explode(sizes) AS k").selectExpr(*ROW_KEY, "k", both)
 
 
+def _pieces_per_box(rows: DataFrame, tree: KdTree, piece_rows: int) -> np.ndarray:
+    counts, pieces = rows.groupBy("box").count().toArrow(), np.zeros(len(tree.cuts), int)
+    pieces[counts["box"].to_numpy()] = -(-counts["count"].to_numpy() // piece_rows)
+    return pieces
+
+
 def _box_of(tree: KdTree) -> Column:
     @F.arrow_udf("int")
     def box_of(features: pa.Array) -> pa.Array:

@@ -28,6 +28,7 @@ def neighbours_of(spark, points, power, thoroughness=1.0):
 def test_neighbours_equal_those_from_comparing_all_pairs(spark, points, power, box_points, lane_queries, monkeypatch):
     monkeypatch.setattr(search, "BOX_POINTS", box_points)
     monkeypatch.setattr(search, "LANE_QUERIES", lane_queries)
+    monkeypatch.setattr(search, "PART_POINTS", lane_queries // 2)
     x, y, queries = points
     found, (positions, distances) = neighbours_of(spark, points, power), brute_force.nearest(x, queries, 9, power)
     assert found.neighbour_asin.tolist() == keys(len(x))[positions].ravel().tolist()
