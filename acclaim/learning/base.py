@@ -1,7 +1,8 @@
 """What all learners and models have in common.
 
 Rows carry the key `asin`, a `label` of 0 or 1, feature columns and optionally `trial`. Learners for sparse
-features take those as a further table. The learners that boosting uses also honour a `weight` column.
+features take those as a further table. A `weight` column is either honoured or refused, never ignored. Rows of a
+trial without training rows are not scored.
 """
 
 from abc import ABC, abstractmethod
@@ -42,8 +43,12 @@ class Model(Storable, ABC):
 class Learner(ABC):
     """The settings of a classifier."""
 
+    takes_weights = False
+
     def fit(self, rows: DataFrame, *tables) -> Model:
         """Train a model on the rows of each trial."""
+        if "weight" in rows.columns and not self.takes_weights:
+            raise ValueError(f"{type(self).__name__} cannot train with row weights.")
         ship_package(rows.sparkSession)
         return self._fit(with_trial(rows), *tables)
 

@@ -55,8 +55,12 @@ class Layout:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Layout":
+        """The layout for these rows."""
+        return cls.for_sizes(trial_sizes(rows))
+
+    @classmethod
+    def for_sizes(cls, sizes: dict[int, int]) -> "Layout":
         """Blocks of at most about `BLOCK_ROWS` rows, and at least two for each trial."""
-        sizes = trial_sizes(rows)
         largest = max(sizes.values(), default=0)
         shards = max(2, math.ceil(MIN_BLOCKS / max(len(sizes), 1)), math.ceil(largest / BLOCK_ROWS))
         return cls(sizes, shards, partitions_for(sum(sizes.values()) / BLOCK_ROWS))

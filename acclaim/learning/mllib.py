@@ -29,6 +29,9 @@ class MllibModel(Model):
     models: dict[int, PipelineModel]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
+        if not self.models:
+            nothing = rows.limit(0).withColumn("leaf", F.lit(None).cast("string"))
+            return with_probability(nothing, F.lit(None).cast("double"))
         scored = rows.withColumn("_features", array_to_vector(feature_array(self.features)))
         for model in self.models.values():
             scored = model.transform(scored)
@@ -56,6 +59,8 @@ class Mllib(Learner):
     settings: Mapping[str, object]
     features: tuple[str, ...]
 
+    takes_weights = True
+
     def _fit(self, rows: DataFrame) -> MllibModel:
         examples = rows.select("trial", "asin", "label", row_weight(rows), *self.features)
         summary = sorted(examples.groupBy("trial").agg(F.expr("max(weight)"), F.expr("count(*) AS size")).collect())

@@ -87,6 +87,8 @@ class GaussianNaiveBayes(Learner):
 
     features: tuple[str, ...]
 
+    takes_weights = True
+
     def _fit(self, rows: DataFrame) -> GaussianNaiveBayesModel:
         return GaussianNaiveBayesModel(self.features, class_moments(rows, self.features))
 

@@ -76,6 +76,8 @@ class Forest(Learner):
     rules: ForestRules
     features: tuple[str, ...] = ()
 
+    takes_weights = True
+
     @classmethod
     def single_tree(cls, max_depth: int, criterion: str, features: Sequence[str] = ()) -> "Forest":
         """One tree that sees every row and feature."""

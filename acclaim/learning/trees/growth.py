@@ -1,7 +1,7 @@
 """Growing all trees of all trials together, in two phases (after Panda et al., 2009).
 
-The *tops* grow level by level. Every block counts histograms for the open nodes, Spark shuffles them by node and
-column, and only the best splits come back. No rows move, and shallow trees are finished this way.
+The *tops* grow level by level. Every block counts histograms for the open nodes, Spark adds them up by node, column
+and bin, and only the best splits come back. No rows move, and shallow trees are finished this way.
 
 Further down, histograms would be as large as the rows they count. So once a node of a deep tree is small enough, its
 rows are shuffled to a task that grows the whole *subtree*. Subtrees stay in a table and are never collected.
@@ -9,26 +9,27 @@ rows are shuffled to a task that grows the whole *subtree*. Subtrees stay in a t
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from acclaim.learning.blocks import FAN_IN, Arrays, Block, Blocks, Key, Vectors, partitions_for, shared_value
+from acclaim.learning.blocks import Arrays, Block, Blocks, Key, Vectors, as_arrays, partitions_for, shared_value
 from acclaim.learning.storable import Storable
 from acclaim.learning.trees.inputs import Binning, TrainingSet
 from acclaim.learning.trees.matrices import Matrix
 from acclaim.learning.trees.nodes import (
     MEASURES,
     apply_splits,
-    best_of,
     best_splits,
     can_split,
-    combine,
     concatenate,
     depth_of,
     in_order,
@@ -49,6 +50,12 @@ TOP_LEVELS = 2
 GROVE_TREES = 8
 # Groves are grown in *waves*, so that the tops that are broadcast together have at most about this many nodes.
 WAVE_NODES = 2**22
+# A wave holds one grove of one trial at least. Should even that outgrow this size, training stops.
+MAX_WAVE_BYTES = 2**31
+
+# The columns of a histogram entry and of a proposed split. All are whole numbers, except the gain.
+_ENTRY = ("trial", "grove", "node", "column", "bin", *MEASURES)
+_SPLIT = ("trial", "grove", "node", "column", "threshold", *MEASURES, "gain")
 
 # The nodes of each top, by trial and grove.
 Tops = dict[tuple[int, int], Arrays]
@@ -87,10 +94,11 @@ class Growth(Storable):
 
     def grow(self, data: TrainingSet) -> tuple[Wave, ...]:
         """All trees of all trials."""
-        groves, waves = range(math.ceil(len(self.rules.trees) / GROVE_TREES)), []
+        numbers = range(math.ceil(len(self.rules.trees) / GROVE_TREES))
+        groves, waves = [(trial, grove) for grove in numbers for trial in data.layout.sizes], []
         per_wave = self._groves_per_wave(data)
         with data.blocks.cached():
-            for first in groves[::per_wave]:
+            for first in range(0, max(len(groves), 1), per_wave):
                 tops = self._plant(data, groves[first : first + per_wave])
                 for depth in range(self.rules.max_depths.max()):
                     tops |= self._grow_level(data, tops, depth)
@@ -112,7 +120,7 @@ class Growth(Storable):
         continued, parts = self._roots_subtree(top), defaultdict(list)
         for tree, rows, at, values in (arrival.where(continued) for arrival in arrivals):
             for node, members in positions_by_value(top["id"][at]):
-                features = matrix.excerpt(rows[members], tree, depth_of(node))
+                features = matrix.excerpt(rows[members])
                 trees = np.full(len(members), tree, np.int32)
                 parts[place_of(node)].append(features | take(values, members) | {"tree": trees})
         return {place: concatenate(own) for place, own in parts.items()}
@@ -121,7 +129,7 @@ class Growth(Storable):
         """Beyond its first levels, a top only splits nodes above `node_cells`, which bounds its size."""
         depth = int(self.rules.max_depths.max())
         top_nodes = min(2 ** (depth + 1), 2 ** (SHALLOW_DEPTH + 1) + 2 * depth * data.cells // self.node_cells)
-        return max(1, WAVE_NODES // (top_nodes * GROVE_TREES * max(len(data.layout.sizes), 1)))
+        return max(1, WAVE_NODES // (top_nodes * GROVE_TREES))
 
     def _roots_subtree(self, top: Arrays) -> np.ndarray:
         in_deep_tree = self.rules.max_depths[tree_of(top["id"])] > SHALLOW_DEPTH
@@ -133,28 +141,33 @@ class Growth(Storable):
 
     # The Spark jobs.
 
-    def _plant(self, data: TrainingSet, groves: range) -> Tops:
-        trees, tops = np.concatenate([self.trees_of(grove) for grove in groves]), {}
-        for trial, totals in _with_giants(data, tops).sum(self._root_totals, trees).items():
-            roots = leaves(node_id(trees), dict(zip(MEASURES, totals.T)))
-            tops |= {(trial, grove): take(roots, trees // GROVE_TREES == grove) for grove in groves}
-        return tops
+    def _plant(self, data: TrainingSet, groves: Sequence[tuple[int, int]]) -> Tops:
+        totals = _with_giants(data, {}).sum(self._root_totals, groves)
+        return {
+            (trial, grove): leaves(node_id(self.trees_of(grove)), dict(zip(MEASURES, totals[number].T)))
+            for number, (trial, grove) in enumerate(groves)
+        }
 
     def _grow_level(self, data: TrainingSet, tops: Tops, depth: int) -> Tops:
         """Split the open nodes at one depth, and return the tops that this changes."""
         growing = {key: top for key, top in tops.items() if self._is_open(top, depth).any()}
         if not growing:
             return {}
-        groves = len({grove for _, grove in growing})
-        buckets, found = math.ceil(data.layout.shards / min(groves, FAN_IN)), defaultdict(list)
-        with shared_value(data.blocks.spark, growing) as shared:
-            histograms = _with_giants(data, growing).map(partial(self._count, shared, depth, buckets))
-            proposals = histograms.regroup(3, data.layout.partitions, partial(self._propose, shared))
-            if buckets > FAN_IN:
-                proposals = proposals.regroup(2, data.layout.partitions, _choose)
-            for key, splits in proposals.collect():
-                found[key[:2]].append(splits)
-        return {key: in_order(apply_splits(tops[key], best_of(splits))) for key, splits in found.items()}
+        with shared_tops(data.blocks.spark, growing) as shared:
+            entries = _with_giants(data, growing).to_rows(partial(self._count, shared, depth), _declared(_ENTRY))
+            # The histograms of a grove are dealt to as many lanes as there are blocks that count them.
+            lanes = math.ceil(data.layout.shards / min(len(growing), GROVE_TREES))
+            dealt = entries.withColumn("lane", F.expr(f"pmod(xxhash64(node, column), {lanes})"))
+            dealt = dealt.repartition(data.layout.partitions, "trial", "grove", "lane")
+            summed = dealt.groupBy(dealt.drop(*MEASURES).columns).agg(*[F.sum(name).alias(name) for name in MEASURES])
+            proposals = summed.groupBy("trial", "grove", "lane").applyInArrow(
+                lambda histogram: self._propose(shared, histogram), _declared(_SPLIT)
+            )
+            best = F.max_by(F.struct(*_SPLIT), F.struct("gain", -F.col("column"))).alias("best")
+            chosen = proposals.groupBy("trial", "grove", "node").agg(best).select("best.*").toArrow()
+        splits = as_arrays(chosen.sort_by("node"))
+        own = {key: take(splits, (splits["trial"] == key[0]) & (splits["grove"] == key[1])) for key in growing}
+        return {key: in_order(apply_splits(top, own[key])) for key, top in growing.items()}
 
     def _grow_subtrees(self, data: TrainingSet, tops: Tops) -> tuple[DataFrame | None, int]:
         tops = {key: top for key, top in tops.items() if self._roots_subtree(top).any()}
@@ -162,7 +175,7 @@ class Growth(Storable):
             return None, 0
         cells = sum(top["cells"][self._roots_subtree(top)].sum() for top in tops.values())
         partitions = partitions_for(cells / (GROVE_TREES * self.node_cells))
-        with shared_value(data.blocks.spark, tops) as shared:
+        with shared_tops(data.blocks.spark, tops) as shared:
             subtrees = data.blocks.map(partial(self._dispatch, shared)).regroup(3, partitions, self._finish)
             return checkpoint(subtrees.table), partitions
 
@@ -170,7 +183,7 @@ class Growth(Storable):
 
     def _sample(self, arrays: Arrays, tree: int) -> tuple[np.ndarray, Arrays]:
         """The rows of a block that a tree learns from, and what each adds to the measures."""
-        weights = self.rules.weights(tree, arrays["hash"])
+        weights = self.rules.weights(tree, arrays["hash"]) * arrays.get("weight", 1)
         rows = np.flatnonzero(weights > 0)
         size = weights[rows]
         return rows, {"size": size, "positives": size * (arrays["label"][rows] == 1), "cells": arrays["cells"][rows]}
@@ -181,29 +194,34 @@ class Growth(Storable):
             root = np.searchsorted(top["id"], node_id(tree))
             yield Arrival(tree, rows, matrix.walk(top, rows, np.full(len(rows), root)), measures)
 
-    def _root_totals(self, key: Key, arrays: Arrays, trees: np.ndarray) -> Vectors:
+    def _root_totals(self, key: Key, arrays: Arrays, groves: Sequence[tuple[int, int]]) -> Vectors:
+        def totals(grove: int) -> np.ndarray:
+            samples = (self._sample(arrays, tree)[1] for tree in self.trees_of(grove))
+            return np.array([[sample[name].sum() for name in MEASURES] for sample in samples], float)
+
         if "part" in arrays and arrays["part"][0] > 0:
             return {}
-        samples = (self._sample(arrays, tree)[1] for tree in trees)
-        return {key[0]: np.array([[sample[name].sum() for name in MEASURES] for sample in samples], float)}
+        return {number: totals(grove) for number, (trial, grove) in enumerate(groves) if trial == key[0]}
 
-    def _count(self, tops: Broadcast, depth: int, buckets: int, key: Key, arrays: Arrays) -> Iterator[Block]:
-        """A block's histograms, cut into buckets by node and column."""
-        (trial, shard), matrix = key, self.read(key, arrays)
+    def _count(self, tops: Broadcast, depth: int, key: Key, arrays: Arrays) -> pa.RecordBatch:
+        """A block's histograms, as one row per node, column and bin."""
+        trial, matrix = key[0], self.read(key, arrays)
+        parts = [dict.fromkeys(_ENTRY, np.zeros(0, np.int64))]
         for grove, top in tops_of(tops, trial):
             is_open = self._is_open(top, depth)
             arrivals = (arrival.where(is_open) for arrival in self._arrivals(matrix, top, grove))
-            if not (parts := [_histogram(matrix, top, arrival) for arrival in arrivals if len(arrival.rows)]):
-                continue
-            entries = concatenate(parts)
-            if "part" in arrays:
-                entries = take(entries, entries["column"] % arrays["parts"][0] == arrays["part"][0])
-            for bucket, chosen in positions_by_value(self.rules.draw(entries["node"], entries["column"]) % buckets):
-                yield (trial, grove, bucket, shard), take(entries, chosen)
-
-    def _propose(self, tops: Broadcast, key: Key, parts: Iterator[Block]) -> Iterator[Block]:
-        histogram = combine(concatenate(entries for _, entries in parts))
-        yield key, best_splits(histogram, tops.value[key[:2]], self.rules)
+            parts += [_owned(_histogram(matrix, top, own), trial, grove) for own in arrivals if len(own.rows)]
+        entries = concatenate(parts)
+        if "part" in arrays:
+            entries = take(entries, entries["column"] % arrays["parts"][0] == arrays["part"][0])
+        return _as_batch(entries, _ENTRY)
+
+    def _propose(self, tops: Broadcast, entries: pa.Table) -> pa.Table:
+        """The best split of each node among the columns of one lane."""
+        histogram = as_arrays(entries.sort_by([(name, "ascending") for name in ("node", "column", "bin")]))
+        key = int(histogram["trial"][0]), int(histogram["grove"][0])
+        splits = best_splits(histogram, tops.value[key], self.rules)
+        return pa.Table.from_batches([_as_batch(_owned(splits, *key), _SPLIT)])
 
     def _dispatch(self, tops: Broadcast, key: Key, arrays: Arrays) -> Iterator[Block]:
         (trial, shard), matrix = key, self.read(key, arrays)
@@ -230,7 +248,16 @@ class Growth(Storable):
             at = 2 * (np.cumsum(is_split) - 1)[at] + goes_right
         subtrees = in_order([*levels, level])
         del subtrees["gain"]
-        yield key, subtrees | {name: subtrees[name].astype(np.int32) for name in measures}
+        narrowest = np.min_scalar_type(int(subtrees["size"].max()))
+        yield key, subtrees | {name: subtrees[name].astype(narrowest) for name in measures}
+
+
+def shared_tops(spark: SparkSession, tops: Tops) -> AbstractContextManager[Broadcast]:
+    """Broadcast the tops of a wave for one pass, after a check of their size."""
+    size = sum(array.nbytes for top in tops.values() for array in top.values())
+    if size > MAX_WAVE_BYTES:
+        raise ValueError(f"The upper levels of the trees take {size} bytes, too many to broadcast. Lower their depth.")
+    return shared_value(spark, tops)
 
 
 def tops_of(tops: Broadcast, trial: int) -> list[tuple[int, Arrays]]:
@@ -248,9 +275,16 @@ def _with_giants(data: TrainingSet, tops: Tops) -> Blocks:
 def _histogram(matrix: Matrix, top: Arrays, arrival: Arrival) -> Arrays:
     first, last = arrival.at.min(), arrival.at.max()
     entries = matrix.histogram(top["id"][first : last + 1], arrival.rows, arrival.at - first, arrival.values)
-    entries["node"] += first
-    return entries | {name: entries[name].astype(np.int32) for name in ("node", "bin", *MEASURES)}
+    return entries | {"node": entries["node"] + first}
+
+
+def _owned(table: Arrays, trial: int, grove: int) -> Arrays:
+    return table | {"trial": np.full(len(table["node"]), trial), "grove": np.full(len(table["node"]), grove)}
+
+
+def _declared(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} {'double' if name == 'gain' else 'bigint'}" for name in names)
 
 
-def _choose(key: Key, proposals: Iterator[Block]) -> Iterator[Block]:
-    yield key, best_of(splits for _, splits in proposals)
+def _as_batch(table: Arrays, names: Sequence[str]) -> pa.RecordBatch:
+    return pa.record_batch({name: table[name].astype(float if name == "gain" else np.int64) for name in names})

@@ -7,24 +7,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from acclaim.learning.base import feature_array
-from acclaim.learning.blocks import Arrays, Blocks, Layout, as_arrays, as_matrix
+from acclaim.learning.base import feature_array, with_parameters
+from acclaim.learning.blocks import Arrays, Blocks, Layout, as_arrays
 from acclaim.learning.sparse import SparseFeatures
 from acclaim.learning.storable import Storable
 from acclaim.learning.trees.matrices import DENSE_BINS, DenseMatrix, Matrix, SparseMatrix
 from acclaim.learning.trees.rules import ForestRules
-from acclaim.operators.splitting import keyed_sample
 
-# The quantiles of dense features are taken from about this many rows per trial.
-QUANTILE_ROWS = 2_048
-
-_TRAINING_COLUMNS = ("trial", "asin", "tinyint(label) AS label", "xxhash64(asin, 'bootstrap') AS hash")
+# Dense features are counted on a grid with this many steps per doubling before their quantiles are taken.
+GRID_STEPS = 64
+# Row weights become whole multiples of this share of the largest, so that their sums do not depend on their order.
+WEIGHT_UNITS = 2**20
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Blocks with `label`, `hash` and `cells` per row, and the largest number of `cells` in one trial.
+    """Blocks with `label`, `hash`, `cells` and any `weight` per row, and the most `cells` in one trial.
 
     `giants`, if any row is too long for one block, gives such rows in parts that each hold the tested columns.
     """
@@ -64,15 +64,17 @@ class QuantileBins(Binning):
 
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> tuple["QuantileBins", TrainingSet]:
-        """Find the cuts on a sample, as a quantile sketch's would depend on row order, and bin all rows."""
-        layout, rows = Layout.of(rows), rows.withColumn("values", feature_array(features))
-        sample = keyed_sample(rows, QUANTILE_ROWS, layout.largest).select("trial", "values").toArrow()
-        cuts = {}
-        for trial in layout.sizes:
-            values = sample["values"].filter(sample["trial"].to_numpy() == trial)
-            cuts[trial] = tuple(map(_quantile_cuts, as_matrix(values).T)) if len(values) else ((),) * len(features)
+        """Find the cuts from a histogram of all rows, and bin them."""
+        rows = rows.withColumn("values", feature_array(features))
+        lows = F.array(*[F.min(F.col("values")[column]) for column in range(len(features))])
+        summary = sorted(rows.groupBy("trial").agg(F.count("*"), lows).collect())
+        layout = Layout.for_sizes({trial: size for trial, size, _ in summary})
+        with_lows = with_parameters(rows, [(trial, own) for trial, _, own in summary], "trial int, _lows array<double>")
+        found = {(trial, column): tuple(own) for trial, column, own in _quantile_cuts(_levels(with_lows)).collect()}
+        columns = range(len(features))
+        cuts = {trial: tuple(found.get((trial, column), ()) for column in columns) for trial in layout.sizes}
         bins = cls(tuple(features), cuts)
-        chosen = rows.selectExpr(*_TRAINING_COLUMNS, f"{bins.width} AS cells", "values")
+        chosen = _training_rows(rows, f"{bins.width} AS cells", "values")
         return bins, TrainingSet(bins._blocks(chosen, layout), layout, layout.largest * bins.width)
 
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame]) -> Blocks:
@@ -89,14 +91,40 @@ class QuantileBins(Binning):
         return Blocks.of_rows(rows, layout, convert)
 
 
-def _quantile_cuts(values: np.ndarray) -> tuple[float, ...]:
-    """Thresholds half-way between neighbouring values, such that the bins hold about equally many rows."""
-    levels, counts = np.unique(values, return_counts=True)
-    bins = np.arange(len(levels))
-    if len(levels) > DENSE_BINS:
-        counts = np.minimum(counts, len(values) / DENSE_BINS)
-        bins = ((np.cumsum(counts) - counts / 2) / counts.sum() * DENSE_BINS).astype(int)
-    return tuple(((levels[:-1] + levels[1:]) / 2)[np.diff(bins) > 0].tolist())
+def _training_rows(rows: DataFrame, *extras: str) -> DataFrame:
+    columns = "trial", "asin", "tinyint(label) AS label", "xxhash64(asin, 'bootstrap') AS hash", *extras
+    if "weight" not in rows.columns:
+        return rows.selectExpr(*columns)
+    largest = with_parameters(rows, rows.groupBy("trial").agg(F.max("weight")).collect(), "trial int, _largest double")
+    return largest.selectExpr(*columns, f"int(ceil(weight / _largest * {WEIGHT_UNITS})) AS weight")
+
+
+def _levels(rows: DataFrame) -> DataFrame:
+    """Per trial, column and grid cell: how many values fall into it, and the lowest and highest of them.
+
+    The grid is logarithmic both from zero and from the column's lowest value. It has a bounded number of cells and is
+    the same in any row order, unlike a quantile sketch, and a value of a single row still gets its cell.
+    """
+
+    def step(value: str) -> str:
+        return f"signum({value}) * coalesce(rint((log2(abs({value})) + 1100) * {GRID_STEPS}), 0)"
+
+    values = rows.selectExpr("trial", "_lows", "posexplode(values) AS (column, value)")
+    cells = values.groupBy("trial", "column", F.expr(f"{step('value')} + {step('value - _lows[column]')}"))
+    return cells.agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+
+
+def _quantile_cuts(levels: DataFrame) -> DataFrame:
+    """Per trial and column, thresholds half-way between neighbouring levels such that the bins are about as full.
+
+    A level counts as one bin's worth at most, which leaves the other bins to the rarer values.
+    """
+    whole, ordered = "(PARTITION BY trial, column)", "(PARTITION BY trial, column ORDER BY low)"
+    capped = levels.selectExpr("*", f"least(size * {DENSE_BINS}, sum(size) OVER {whole}) AS share")
+    quantile = f"floor((sum(share) OVER {ordered} - share / 2) / sum(share) OVER {whole} * {DENSE_BINS})"
+    binned = capped.selectExpr("*", f"if(count(*) OVER {whole} > {DENSE_BINS}, {quantile}, rank() OVER {ordered}) AS bin")
+    cuts = binned.selectExpr("*", f"if(lead(bin) OVER {ordered} > bin, (high + lead(low) OVER {ordered}) / 2, NULL) AS cut")
+    return cuts.groupBy("trial", "column").agg(F.sort_array(F.collect_list("cut")))
 
 
 @dataclass(frozen=True)
@@ -111,7 +139,7 @@ class LogarithmicBins(Binning):
     @classmethod
     def learn(cls, rows: DataFrame, features: SparseFeatures) -> tuple["LogarithmicBins", TrainingSet]:
         """Bin all rows. A product with a vast vocabulary is kept out of the blocks and comes in parts."""
-        rows = rows.selectExpr(*_TRAINING_COLUMNS)
+        rows = _training_rows(rows)
         blocks, layout = features.blocks(rows, _binned), features.layout(rows)
         giants = None if features.giants is None else features.giant_parts(rows, _binned, whole=True)
         widths = {trial: features.trial_widths.get(trial, features.width) for trial in layout.sizes}

@@ -8,15 +8,12 @@ from functools import cached_property
 import numpy as np
 
 from acclaim.learning.blocks import Arrays
-from acclaim.learning.trees.nodes import combine, depth_of, place_of, take, tree_of
+from acclaim.learning.trees.nodes import combine, place_of, take, tree_of
 from acclaim.learning.trees.rules import ForestRules
 
 DENSE_BINS = 32
-# A level of a tree on sparse features has a pool of this many subsets' worth of columns.
-POOL_SUBSETS = 4
 
-_CIRCLE = 2**32
-_ARC_BITS = 16
+_DRAWS = 2**32
 _COLUMN_BITS = 37
 
 
@@ -44,8 +41,8 @@ class Matrix(ABC):
         """
 
     @abstractmethod
-    def excerpt(self, rows: np.ndarray, tree: int, depth: int) -> Arrays:
-        """As much of the ascending `rows` as a tree can use from `depth` on. Excerpts can be concatenated."""
+    def excerpt(self, rows: np.ndarray) -> Arrays:
+        """The features of the ascending `rows`. Excerpts can be concatenated."""
 
     def walk(self, nodes: Arrays, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The positions of the leaves that `rows` reach from the nodes at positions `at`."""
@@ -79,7 +76,7 @@ class DenseMatrix(Matrix):
         entries = {"node": choice // count, "column": columns.take(choice), "bin": filled - choice * DENSE_BINS}
         return entries | take(sums, filled)
 
-    def excerpt(self, rows: np.ndarray, tree: int, depth: int) -> Arrays:
+    def excerpt(self, rows: np.ndarray) -> Arrays:
         return {"bins": self.arrays["bins"].take(rows, axis=0)}
 
     def _choices(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,9 +96,8 @@ class DenseMatrix(Matrix):
 class SparseMatrix(Matrix):
     """`columns` and `bins` list the non-zero values row by row, and `lengths` says how many each row has.
 
-    For subsets, every tree scatters the columns over a circle. Each of its levels draws an arc as its pool, and each
-    node a shorter arc within the pool. A node's subset is thus uniformly random and independent of its ancestors',
-    while a whole tree touches only the small part of a large vocabulary that lies in its pools.
+    Whether a column is in a node's subset follows from a hash of the tree, the node and the column, so every node
+    draws afresh although no subset is ever listed.
     """
 
     def __len__(self) -> int:
@@ -117,47 +113,23 @@ class SparseMatrix(Matrix):
     def histogram(self, ids: np.ndarray, rows: np.ndarray, at: np.ndarray, measures: Arrays) -> Arrays:
         member_of = np.full(len(self), -1)
         member_of[rows] = np.arange(len(rows))
+        eligible = np.repeat(member_of >= 0, self.arrays["lengths"])
         if self.rules.subsets:
-            subset, pool = self._arcs
-            offsets = self._spots(tree_of(ids[at[0]])) - self._pool_start(depth_of(ids[at[0]]))
-            cells = np.flatnonzero(offsets < pool)
-            cells = cells[member_of[self._owners[cells]] >= 0]
-            starts = self.rules.draw(ids).astype(np.int64)[at[member_of[self._owners[cells]]]]
-            cells = cells[(offsets[cells] + starts) % pool < subset]
-        else:
-            cells = np.flatnonzero(member_of[self._owners] >= 0)
+            multipliers = np.zeros(len(self), np.uint32)
+            multipliers[rows] = (self.rules.draw(ids) | 1)[at]
+            draws = self._column_hashes * np.repeat(multipliers, self.arrays["lengths"])
+            eligible &= draws <= round((_DRAWS - 1) / math.sqrt(max(self.width, 1)))
+        cells = np.flatnonzero(eligible)
         members = member_of[self._owners[cells]]
         entries = {"node": at[members], "column": self.arrays["columns"][cells], "bin": self.arrays["bins"][cells]}
         return combine(entries | take(measures, members))
 
-    def excerpt(self, rows: np.ndarray, tree: int, depth: int) -> Arrays:
+    def excerpt(self, rows: np.ndarray) -> Arrays:
         chosen = np.zeros(len(self), bool)
         chosen[rows] = True
-        cells = np.flatnonzero(np.repeat(chosen, self.arrays["lengths"]))
-        if self.rules.subsets:
-            starts = self._pool_start(np.arange(depth, self.rules.trees[tree].max_depth)) >> _ARC_BITS
-            pooled = np.zeros(_CIRCLE >> _ARC_BITS, bool)
-            pooled.put(starts[:, None] + np.arange((self._arcs[1] >> _ARC_BITS) + 2), True, mode="wrap")
-            cells = cells[pooled.take(self._spots(tree)[cells] >> _ARC_BITS)]
-        lengths = np.bincount(self._owners[cells], minlength=len(chosen))[rows].astype(np.int32)
-        return {"lengths": lengths, "columns": self.arrays["columns"][cells], "bins": self.arrays["bins"][cells]}
-
-    @property
-    def _arcs(self) -> tuple[int, int]:
-        """The lengths of a subset's arc and of a pool's."""
-        subset = round(_CIRCLE / math.sqrt(max(self.width, 1)))
-        return subset, min(POOL_SUBSETS * subset, _CIRCLE)
-
-    def _pool_start(self, depth) -> np.ndarray:
-        return self.rules.draw(-1, depth)
-
-    def _spots(self, tree: int) -> np.ndarray:
-        """Where each cell's column lies on the circle of `tree`, or of its row's own tree if rows name one."""
-        return self._own_spots if "tree" in self.arrays else self._column_hashes * (self.rules.draw(-2, tree) | 1)
-
-    @cached_property
-    def _own_spots(self) -> np.ndarray:
-        return self._column_hashes * np.repeat(self.rules.draw(-2, self.arrays["tree"]) | 1, self.arrays["lengths"])
+        cells = np.repeat(chosen, self.arrays["lengths"])
+        stored = {name: self.arrays[name][cells] for name in ("columns", "bins")}
+        return stored | {"lengths": self.arrays["lengths"][rows]}
 
     @cached_property
     def _column_hashes(self) -> np.ndarray:

@@ -114,13 +114,6 @@ def best_splits(histogram: Arrays, nodes: Arrays, rules: ForestRules) -> Arrays:
     return chosen | {"threshold": (below + histogram["bin"][best] + 1) // 2} | take(right, best)
 
 
-def best_of(proposals: Iterable[Arrays]) -> Arrays:
-    """Each node's best split, among those that were found on separate sets of columns."""
-    splits = concatenate(proposals)
-    splits = take(splits, np.lexsort((splits["column"], splits["node"])))
-    return take(splits, _first_maxima(splits["node"], splits["gain"]))
-
-
 def apply_splits(nodes: Arrays, splits: Arrays) -> tuple[Arrays, Arrays]:
     """The nodes with their splits filled in, and the new children."""
     parents, split = splits["node"], dict(nodes)

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from acclaim.learning.blocks import Arrays, Block, Blocks, Key, as_lists, as_strings, shared_value
+from acclaim.learning.blocks import Arrays, Block, Blocks, Key, as_lists, as_strings
 from acclaim.learning.storable import Storable
-from acclaim.learning.trees.growth import Arrival, Growth, Wave, tops_of
+from acclaim.learning.trees.growth import Arrival, Growth, Wave, shared_tops, tops_of
 from acclaim.learning.trees.nodes import depth_of, node_id, place_of, positions_by_value
 from acclaim.runtime import checkpoint
 
@@ -51,7 +51,7 @@ class Scoring:
         """Per row: class 1's mean share under each cut, and the `leaf` it reaches in the first cut's first tree."""
         for number, wave in enumerate(waves, 1):
             is_last = number == len(waves)
-            with shared_value(blocks.spark, dict(Blocks(wave.tops, 1).collect())) as tops:
+            with shared_tops(blocks.spark, dict(Blocks(wave.tops, 1).collect())) as tops:
                 blocks = blocks.map(partial(self._walk_tops, tops, is_last))
                 if wave.subtrees is not None:
                     both = blocks.union(Blocks(wave.subtrees, wave.subtree_partitions))

@@ -40,6 +40,8 @@ class Panel(Learner):
 
     members: Mapping[str, Learner]
 
+    takes_weights = True
+
     def _fit(self, rows: DataFrame, *tables) -> PanelModel:
         models = in_parallel(rows.sparkSession, lambda learner: learner.fit(rows, *tables), self.members.values())
         return PanelModel(dict(zip(self.members, models)))

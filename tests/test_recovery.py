@@ -3,6 +3,7 @@
 import pytest
 
 from acclaim.learning.blocks import Blocks
+from acclaim.learning.trees.growth import Growth
 from acclaim.plans import classifiers, searches, text
 from tests.comparing import assert_same_rows
 
@@ -17,13 +18,12 @@ def lose_executor(spark):
 
 @pytest.mark.parametrize("job", [text.tfidf_vocabulary, classifiers.softmax_regression, searches.tree_depth_search])
 def test_losses_before_every_pass_and_before_the_result_change_nothing(spark, sample, job, monkeypatch):
-    expected, collect = job(spark, sample).toArrow(), Blocks.collect
+    def after_a_loss(step):
+        return lambda *arguments: lose_executor(spark) or step(*arguments)
 
-    def lose_then_collect(blocks):
-        lose_executor(spark)
-        return collect(blocks)
-
-    monkeypatch.setattr(Blocks, "collect", lose_then_collect)
+    expected = job(spark, sample).toArrow()
+    monkeypatch.setattr(Blocks, "collect", after_a_loss(Blocks.collect))
+    monkeypatch.setattr(Growth, "_grow_level", after_a_loss(Growth._grow_level))
     result = job(spark, sample)
     lose_executor(spark)
     assert_same_rows(result.toArrow(), expected)

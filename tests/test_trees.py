@@ -5,9 +5,12 @@ from acclaim.learning import blocks, sparse
 from acclaim.learning.persistence import load_model, save_model
 from acclaim.learning.trees import growth
 from acclaim.learning.trees.forest import Forest
+from acclaim.learning.trees.inputs import QuantileBins
+from acclaim.learning.trees.matrices import SparseMatrix
+from acclaim.learning.trees.nodes import node_id
 from acclaim.learning.trees.ranking import rank_by_stumps, rank_by_tree
 from acclaim.learning.trees.scoring import Cut
-from acclaim.learning.trials import Trials
+from acclaim.learning.trials import MAIN, Trials, with_trial
 from acclaim.operators.splitting import with_holdout
 from tests import brute_force
 from tests.made_up import by_key, examples, names, sparse_features
@@ -52,6 +55,38 @@ def test_a_sparse_tree_equals_the_exhaustive_tree_and_names_its_leaves(spark, wi
     np.testing.assert_allclose(scored.probability, scored.groupby("leaf").label.transform("mean"), atol=1e-12)
 
 
+def test_thresholds_come_from_all_rows_and_keep_rare_values(spark):
+    flag, narrow = "double(id % 5000 = 7) AS flag", "1e9 + id % 1000 AS narrow"
+    rows = spark.range(200_000).selectExpr("string(id) AS asin", flag, narrow, "int(flag) AS label")
+    scored = Forest.single_tree(1, "gini", ("narrow", "flag")).fit(rows).transform(rows)
+    assert scored.selectExpr("sum(prediction)", "sum(prediction * label)").first() == (40, 40)
+    (cuts,) = QuantileBins.learn(with_trial(rows), ["narrow"])[0].cuts[MAIN]
+    np.testing.assert_allclose(np.array(cuts) - 1e9, np.arange(1, 32) * 1000 / 32, atol=10)
+
+
+def test_the_subsets_of_sparse_nodes_overlap_only_by_chance():
+    width, nodes = 10_000, np.arange(16)
+    full_rows = {"lengths": np.full(16, width), "columns": np.tile(np.arange(width), 16), "bins": np.ones(16 * width, int)}
+    matrix = SparseMatrix(full_rows, Forest.random(2, 5).rules, width)
+    seen = [matrix.histogram(node_id(tree, 16 + nodes), nodes, nodes, {"size": np.ones(16)}) for tree in (0, 1)]
+    assert np.bincount(seen[0]["node"]) == pytest.approx(100, abs=35)
+    assert len(set(seen[0]["column"])) == pytest.approx(width * (1 - 0.99**16), rel=0.08)
+    assert len({*seen[0]["column"], *seen[1]["column"]}) == pytest.approx(width * (1 - 0.99**32), rel=0.08)
+
+
+def test_a_row_weight_counts_like_so_many_copies(spark, dense):
+    (x, y), copies = dense, np.random.default_rng(3).choice([0, 1, 2, 4], 900)
+    weighted = probabilities(Forest.single_tree(7, "gini", names(x)), examples(spark, x, y, weight=copies / 1000))
+    expected = brute_force.tree_shares(np.repeat(x, copies, axis=0), np.repeat(y, copies), x, 7, "gini")[:, -1]
+    np.testing.assert_allclose(weighted[copies > 0], expected[copies > 0], atol=1e-12)
+
+
+def test_tops_too_large_to_broadcast_stop_the_training(spark, dense, monkeypatch):
+    monkeypatch.setattr(growth, "MAX_WAVE_BYTES", 10)
+    with pytest.raises(ValueError, match="too many to broadcast"):
+        Forest.single_tree(2, "gini", names(dense[0])).fit(examples(spark, *dense))
+
+
 def test_a_cut_is_the_forest_that_smaller_settings_give(spark, dense):
     x, y = dense
     rows = examples(spark, x, y)
