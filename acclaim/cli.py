@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from acclaim.plans import (
+    categories,
     classifiers,
     comparisons,
     delivery,
@@ -27,6 +28,7 @@ from acclaim.sources.versions import publish
 
 _MODULES = (
     delivery,
+    categories,
     ingest,
     text,
     products,

@@ -1,4 +1,4 @@
-"""The learners on numeric features as `pyspark.ml` stages, for use in `Pipeline` and `CrossValidator`."""
+"""The learners as `pyspark.ml` stages, for use in `Pipeline` and `CrossValidator`."""
 
 from collections.abc import Iterable
 from dataclasses import replace
@@ -40,7 +40,7 @@ class ClassifierModel(ml.Model, MLReadable, MLWritable):
 
 
 class Classifier(ml.Estimator):
-    """Fits a learner on rows with the columns `asin`, `label` and its features."""
+    """Fits a learner on rows with the columns `asin`, `label` and its features, or the texts of a `TextPipeline`."""
 
     learner = Param(Params._dummy(), "learner", "the learner, with all its settings")
 

@@ -27,6 +27,7 @@ from acclaim.learning.blocks import (
 )
 from acclaim.learning.trials import trial_sizes, trial_suffix
 from acclaim.operators.numbering import number_rows
+from acclaim.operators.skew import lookup
 from acclaim.runtime import checkpoint
 
 BLOCK_CELLS = 2**20
@@ -55,14 +56,14 @@ class SparseFeatures:
         """(trial, asin, column, section, value) for the cells of `rows`, not scaled yet."""
         cases = " ".join(f"WHEN {trial} THEN {name}" for trial, name in self._value_columns.items())
         value = f"CASE trial {cases} END AS value" if cases else "value"
-        joined = self.cells.join(rows.select(*ROW_KEY), "asin")
+        joined = lookup(self.cells, rows.select(*ROW_KEY), ["asin"])
         return joined.selectExpr(*ROW_KEY, "column", "section", value).where("value IS NOT NULL")
 
     def scaled(self, rows: DataFrame) -> DataFrame:
         """(trial, asin, column, value) for the cells of `rows`, scaled by joins, so that rows may have any length."""
         own, key = self.of_rows(rows), [*ROW_KEY, "section"]
         lengths = own.groupBy(key).agg(F.expr("if(section = 0, 1, sqrt(sum(value * value))) AS length"))
-        return own.join(lengths, key).selectExpr(*ROW_KEY, "column", "value / length AS value")
+        return lookup(own, checkpoint(lengths), key).selectExpr(*ROW_KEY, "column", "value / length AS value")
 
     def layout(self, rows: DataFrame) -> Layout:
         """How `blocks` cuts the rows."""
@@ -97,10 +98,10 @@ class SparseFeatures:
         members = checkpoint(members.withColumn("shard", F.expr(f"int(shard + {self._shards})")))
         places = members.select(*ROW_KEY, "parts", "part", "shard")
         giant_rows = members.where("part = 0").select(*ROW_KEY, "parts")
-        cells = checkpoint(self.scaled(giant_rows).join(giant_rows, ROW_KEY))
+        cells = checkpoint(lookup(self.scaled(giant_rows), giant_rows, ROW_KEY))
 
         def with_columns(needed: DataFrame) -> Blocks:
-            dealt = cells.join(needed, "column", "left_semi").join(places, [*ROW_KEY, "parts"])
+            dealt = lookup(cells.join(needed, "column", "left_semi"), places, [*ROW_KEY, "parts"])
             if whole:
                 others = cells.join(needed, "column", "left_anti").withColumn("part", F.expr("int(column % parts)"))
                 dealt = dealt.unionByName(others.join(places, [*ROW_KEY, "parts", "part"]))
@@ -122,7 +123,7 @@ class SparseFeatures:
         return max(self._partitions, math.ceil(self.size / BLOCK_CELLS))
 
     def _sharded(self, table: DataFrame) -> DataFrame:
-        ordinary = table if self.giants is None else table.join(self.giants, "asin", "left_anti")
+        ordinary = table if self.giants is None else lookup(table, self.giants, ["asin"], "left_anti")
         return ordinary.selectExpr("*", f"int(pmod(xxhash64(asin), {self._shards})) AS shard")
 
     @cached_property

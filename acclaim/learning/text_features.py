@@ -1,7 +1,7 @@
 """Term weights as classifier input, and a pipeline that learns the vocabulary together with the classifier."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from acclaim.learning.trials import MAIN, trial_sizes, trial_suffix
 from acclaim.operators import tfidf
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.numbering import number_rows
-from acclaim.runtime import broadcast_if_small, checkpoint
+from acclaim.operators.skew import lookup
+from acclaim.runtime import checkpoint, stage
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class TermWeighting(Storable):
         documents = rows.groupBy("asin").agg(F.expr("collect_list(trial) AS trials"))
         subsets = {trial_suffix(trial): f"array_contains(trials, {trial})" for trial in trials}
         idfs = [f"idf{suffix}" for suffix in subsets]
-        terms = tfidf.learn_vocabulary(counts, broadcast_if_small(checkpoint(documents)), subsets)
+        terms = tfidf.learn_vocabulary(counts, checkpoint(documents), subsets)
         terms = terms.selectExpr("text", "term", *idfs, f"idf{trial_suffix(MAIN)} IS NULL AS later")
         vocabulary = number_rows(terms, "term_index", ["later", "text", "term"]).drop("later")
         size, *known = vocabulary.selectExpr(*[f"count({name})" for name in ("*", *idfs)]).first()
@@ -53,9 +54,8 @@ class TermWeighting(Storable):
     def features(self, products: DataFrame, counts: DataFrame) -> SparseFeatures:
         """The numeric features and term weights of `products`, which has each of them once."""
         suffixes, first_term = list(map(trial_suffix, self.trial_sizes)) or [""], len(self.numeric)
-        product_count = products.count()
-        own = counts.join(broadcast_if_small(products.select("asin"), product_count), "asin")
-        cells = own.join(self.lookup(), ["text", "term"]).selectExpr(
+        own = lookup(counts, products.select("asin"), ["asin"])
+        cells = lookup(own, self.vocabulary, ["text", "term"]).selectExpr(
             "asin",
             f"term_index + {first_term} AS column",
             f"array_position(array{tuple(BOTH_TEXTS)}, text) AS section",
@@ -65,15 +65,17 @@ class TermWeighting(Storable):
             values = ", ".join(f"double(`{name}`)" for name in self.numeric)
             numbers = products.selectExpr("asin", f"posexplode(array({values})) AS (column, value)").where("value > 0")
             cells = cells.union(numbers.selectExpr("asin", "column", "0", *["value"] * len(suffixes)))
-        size = counts.count() + product_count * (first_term + 1)
+        size = counts.count() + products.count() * (first_term + 1)
         widths = {trial: first_term + known for trial, known in self.trial_sizes.items()}
         return SparseFeatures(cells, first_term + self.size, size, widths)
 
     def with_term_counts(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        """Add how many of each product's distinct terms are in the vocabulary: `known_terms` and `unknown_terms`."""
-        looked_up = counts.join(self.lookup(), ["text", "term"], "left").groupBy("asin")
-        found = looked_up.agg(F.expr("count(idf) AS known_terms"), F.expr("count_if(idf IS NULL) AS unknown_terms"))
-        return rows.join(found, "asin", "left").fillna(0, ["known_terms", "unknown_terms"])
+        """Add each product's distinct `known_terms`, also per text as TEXT_terms, and its `unknown_terms`."""
+        tallies = {"known_terms": "idf IS NOT NULL", "unknown_terms": "idf IS NULL"}
+        tallies |= {f"{text}_terms": f"idf IS NOT NULL AND text = '{text}'" for text in BOTH_TEXTS}
+        looked_up = lookup(counts, self.vocabulary, ["text", "term"], "left").groupBy("asin")
+        found = looked_up.agg(*[F.expr(f"count_if({condition}) AS {name}") for name, condition in tallies.items()])
+        return rows.join(found, "asin", "left").fillna(0, list(tallies))
 
     def without_folds(self) -> "TermWeighting":
         """The main trial's terms alone, under the same indexes."""
@@ -82,37 +84,57 @@ class TermWeighting(Storable):
         main = self.vocabulary.selectExpr("text", "term", "term_index", f"idf{trial_suffix(MAIN)} AS idf")
         return replace(self, vocabulary=main.where("idf IS NOT NULL"), trial_sizes={})
 
-    def lookup(self) -> DataFrame:
-        """The vocabulary, ready to be joined."""
-        return broadcast_if_small(self.vocabulary, self.size)
-
 
 @dataclass(frozen=True)
 class TextModel(Model):
-    """A vocabulary and the classifier that was trained on it. It scores rows from their term counts."""
+    """A vocabulary and the classifier that was trained on it. It scores rows from their term counts or `columns`."""
 
     weighting: TermWeighting
     classifier: Model
+    columns: dict[str, str] = field(default_factory=dict)
+
+    scores_in_place = False
 
-    def _transform(self, rows: DataFrame, counts: DataFrame) -> DataFrame:
-        return self.classifier.transform(rows, self.weighting.features(_products(rows, self.weighting), counts))
+    def features(self, rows: DataFrame, counts: DataFrame | None = None) -> SparseFeatures:
+        """What the classifier sees of the rows."""
+        return self.weighting.features(_products(rows, self.weighting), _counts(rows, counts, self.columns))
+
+    def _transform(self, rows: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        return self.classifier.transform(rows, self.features(rows, counts))
 
     def without_folds(self) -> "TextModel":
-        return TextModel(self.weighting.without_folds(), self.classifier.without_folds())
+        return replace(self, weighting=self.weighting.without_folds(), classifier=self.classifier.without_folds())
 
 
 @dataclass(frozen=True)
 class TextPipeline(Learner):
-    """Learns TF-IDF weights from the term counts of all rows, then `classifier` on the rows that have a label."""
+    """Learns each trial's TF-IDF weights from all its rows, then any `classifier` of sparse features on the labelled.
+
+    The terms come from a table of term counts that is passed with the rows. Or else `columns` names the rows' own
+    cleaned text, as in `{"review": "joined_reviews"}`, which lets the chain be a stage of a `pyspark.ml` pipeline.
+    """
 
     classifier: Learner
     numeric: tuple[str, ...] = ()
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    takes_weights = True
 
-    def _fit(self, rows: DataFrame, counts: DataFrame) -> TextModel:
-        weighting, labelled = TermWeighting.learn(counts, rows, self.numeric), rows.where("label IS NOT NULL")
+    def _fit(self, rows: DataFrame, counts: DataFrame | None = None) -> TextModel:
+        counts, labelled = _counts(rows, counts, self.columns), rows.where("label IS NOT NULL")
+        learn = TermWeighting.learn if rows.where(f"trial != {MAIN}").isEmpty() else TermWeighting.learn_per_trial
+        weighting = learn(counts, rows, self.numeric)
         features = weighting.features(_products(labelled, weighting), counts)
-        return TextModel(weighting, self.classifier.fit(labelled, features))
+        return TextModel(weighting, self.classifier.fit(labelled, features), dict(self.columns))
 
 
 def _products(rows: DataFrame, weighting: TermWeighting) -> DataFrame:
     return rows.select("asin", *weighting.numeric).distinct()
+
+
+def _counts(rows: DataFrame, given: DataFrame | None, columns: Mapping[str, str]) -> DataFrame:
+    if given is not None:
+        return given
+    if not columns or not columns.keys() <= BOTH_TEXTS.keys():
+        raise ValueError(f"Pass term counts, or name the columns that hold any of the texts {list(BOTH_TEXTS)}.")
+    return stage(tfidf.cleaned_term_counts(rows.dropDuplicates(["asin"]), columns))

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim import runtime
+from acclaim.operators.skew import lookup
 from acclaim.operators.totals import PRODUCT_KEY
-
-# A product with more than one part in this many of all reviews is joined in several lanes.
-LANES = 10_000
+from acclaim.runtime import checkpoint
 
 
 def key_coverage(reviews: DataFrame, products: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,18 +41,10 @@ def folder_coverage(folders: DataFrame, reviews: DataFrame, products: DataFrame)
 
 
 def listed_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """The reviews whose product is listed. They are not shuffled if the unlisted keys are few enough to broadcast.
-
-    Otherwise the join is salted for the popular products, of which there are fewer than `LANES`.
-    """
+    """The reviews whose product is listed. They are not shuffled if the unlisted keys are few enough to broadcast."""
     named = reviews.where("asin IS NOT NULL")
-    sizes = named.groupBy(PRODUCT_KEY).count()
-    unlisted = runtime.checkpoint(sizes.join(products, PRODUCT_KEY, "left_anti"))
-    if unlisted.count() <= runtime.BROADCAST_ROWS:
-        return named.join(F.broadcast(unlisted), PRODUCT_KEY, "left_anti")
-    lanes = f"ceil(count / {named.count()} * {LANES})"
-    popular = F.broadcast(sizes.selectExpr(*PRODUCT_KEY, f"{lanes} AS lanes").where("lanes > 1"))
-    lane = F.expr("pmod(xxhash64(review_id), coalesce(lanes, 1))")
-    salted = named.join(popular, PRODUCT_KEY, "left").withColumn("lane", lane)
-    every_lane = unlisted.selectExpr(*PRODUCT_KEY, f"explode(sequence(0, {lanes} - 1)) AS lane")
-    return salted.join(every_lane, [*PRODUCT_KEY, "lane"], "left_anti").drop("lanes", "lane")
+    # An anti join would be pushed below the aggregation, where a popular key has all its rows.
+    listing = products.selectExpr(*PRODUCT_KEY, "true AS listed")
+    matched = named.select(PRODUCT_KEY).distinct().join(listing, PRODUCT_KEY, "left")
+    unlisted = checkpoint(matched.where("listed IS NULL").select(PRODUCT_KEY))
+    return lookup(named, unlisted, PRODUCT_KEY, "left_anti")

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acclaim.operators.skew import lookup
 from acclaim.operators.totals import PRODUCT_KEY
+from acclaim.runtime import checkpoint
 
 # Each joined text and the cleaned column it is made of.
 JOINED = {"joined_reviews": "review_clean", "joined_summaries": "summary_clean"}
+# The reviews of a product with more are sorted and joined by many tasks.
+POPULAR_REVIEWS = 100_000
 
 
 def document_parts(stored: DataFrame) -> DataFrame:
@@ -22,15 +26,23 @@ def document_parts(stored: DataFrame) -> DataFrame:
     return ranged.groupBy(*PRODUCT_KEY, "part").agg(*sizes, *texts).drop("part")
 
 
-def join_parts(parts: DataFrame) -> DataFrame:
-    """Whole texts from `document_parts`. A Spark string holds 2 GB; keep the parts for products beyond that."""
+def whole_documents(stored: DataFrame) -> DataFrame:
+    """Each product's whole texts. A Spark string holds 2 GB; use `document_parts` for products beyond that.
+
+    Only popular products are joined in parts first. All other text is shuffled once.
+    """
+    reviews = stored.where("asin IS NOT NULL").select(*PRODUCT_KEY, "review_id", *JOINED.values())
+    popular = checkpoint(reviews.groupBy(*PRODUCT_KEY).count().where(f"count > {POPULAR_REVIEWS}").drop("count"))
+    as_part = "review_id AS first_review_id", "1L AS review_rows", *[f"{text} AS {name}" for name, text in JOINED.items()]
+    parts = lookup(reviews, popular, PRODUCT_KEY, "anti").selectExpr(*PRODUCT_KEY, *as_part)
+    parts = parts.unionByName(document_parts(lookup(reviews, popular, PRODUCT_KEY, "semi")))
     texts = [_joined(name, "first_review_id").alias(name) for name in JOINED]
     return parts.groupBy(*PRODUCT_KEY).agg(F.expr("sum(review_rows) AS review_rows"), *texts)
 
 
 def documents_of(products: DataFrame, stored: DataFrame) -> DataFrame:
     """Every product with `review_rows` and its joined texts; without reviews these are 0 and empty."""
-    joined = products.join(join_parts(document_parts(stored)), PRODUCT_KEY, "left")
+    joined = products.join(whole_documents(stored), PRODUCT_KEY, "left")
     filled = joined.fillna({"review_rows": 0, **dict.fromkeys(JOINED, "")})
     return filled.select(*products.columns, "review_rows", *JOINED)
 

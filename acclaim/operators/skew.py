@@ -1,10 +1,12 @@
-"""Shuffle joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acclaim.runtime import fits_broadcast
+
 # At most this many keys are salted. Any other key has less than one part in this many of all rows.
 HOT_KEYS = 10_000
 # A key is not spread more thinly than this many rows per salt.
@@ -13,6 +15,13 @@ _SAMPLED_SHARE = 1 / 32
 _SALTS_PER_PARTITION = 4
 
 
+def lookup(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows` to a narrow stored table: by a broadcast if it fits one, and by a `salted_join` otherwise."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, keys, how)` for an inner, left, semi or anti join with few rows of `table` per key.
 

@@ -1,6 +1,7 @@
 """TF-IDF on long tables. A document is all the text of one product, but it is never put together in one row.
 
-`text` tells reviews from summaries; each has a vocabulary of its own.
+`text` tells reviews from summaries; each has a vocabulary of its own. Term counts are skewed both ways, towards popular
+products and common terms, so every join of them is a `lookup`.
 """
 
 from collections.abc import Mapping
@@ -9,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.operators.cleaning import TextCleaner
+from acclaim.operators.coverage import listed_reviews
 from acclaim.operators.numbering import number_rows
+from acclaim.operators.skew import lookup
 from acclaim.operators.totals import PRODUCT_KEY
-from acclaim.runtime import broadcast_if_small, checkpoint
+from acclaim.runtime import checkpoint, stage
 
 
 def term_occurrences(reviews: DataFrame, cleaner: TextCleaner, texts: Mapping[str, str]) -> DataFrame:
@@ -21,10 +24,19 @@ def term_occurrences(reviews: DataFrame, cleaner: TextCleaner, texts: Mapping[st
 
 
 def term_counts(reviews: DataFrame, products: DataFrame, cleaner: TextCleaner, texts: Mapping[str, str]) -> DataFrame:
-    """(split, asin, text, term, term_count) for the listed products. Terms are counted before anything is joined."""
-    occurrences = term_occurrences(reviews, cleaner, texts)
-    counts = occurrences.groupBy(occurrences.columns).agg(F.expr("count(*) AS term_count"))
-    return counts.join(products.select(*PRODUCT_KEY), PRODUCT_KEY)
+    """(split, asin, text, term, term_count) for the listed products."""
+    return _counted(term_occurrences(listed_reviews(reviews, products), cleaner, texts))
+
+
+def cleaned_term_counts(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """(asin, text, term, term_count) from a row per product, whose named `columns` hold text that is clean already."""
+    texts = ", ".join(f"'{text}', `{column}`" for text, column in columns.items())
+    stacked = documents.selectExpr("asin", f"stack({len(columns)}, {texts}) AS (text, words)")
+    return _counted(stacked.selectExpr("asin", "text", "explode(split(words, ' ')) AS term").where("length(term) > 1"))
+
+
+def _counted(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy(occurrences.columns).agg(F.expr("count(*) AS term_count"))
 
 
 def smoothed_idf(documents: str | int, document_count: str) -> Column:
@@ -44,7 +56,7 @@ def learn_vocabulary(counts: DataFrame, documents: DataFrame, subsets: Mapping[s
     idfs = {
         f"idf{suffix}": smoothed_idf(size, f"nullif(document_count{suffix}, 0)") for suffix, size in zip(subsets, sizes)
     }
-    return counts.join(documents, "asin").groupBy("text", "term").agg(*uses).withColumns(idfs)
+    return lookup(counts, documents, ["asin"]).groupBy("text", "term").agg(*uses).withColumns(idfs)
 
 
 def number_terms(vocabulary: DataFrame) -> DataFrame:
@@ -57,9 +69,9 @@ def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Lengths are aggregated and joined back, as a window would hold a product's whole vocabulary in one task.
     """
-    known, document = counts.join(vocabulary, ["text", "term"]), ["asin", "text"]
+    known, document = stage(lookup(counts, vocabulary, ["text", "term"])), ["asin", "text"]
     lengths = known.groupBy(document).agg(F.expr("sqrt(sum(pow(term_count * idf, 2))) AS length"))
-    weighted = known.join(broadcast_if_small(checkpoint(lengths)), document)
+    weighted = lookup(known, checkpoint(lengths), document)
     return weighted.selectExpr("* EXCEPT (length)", "term_count * idf / length AS weight")
 
 
@@ -74,4 +86,4 @@ def class_term_profile(weights: DataFrame, labelled: DataFrame) -> DataFrame:
         F.expr(f"try_divide(sum(if(label = {label}, weight, 0)), {sizes.get(label, 0)}) AS mean_weight_{label}")
         for label in (0, 1)
     ]
-    return weights.join(labelled.select("asin", "label"), "asin").groupBy("term").agg(*documents, *means)
+    return lookup(weights, labelled.select("asin", "label"), ["asin"]).groupBy("term").agg(*documents, *means)

@@ -1,11 +1,15 @@
 """Jobs that train one classifier on numeric features of the fit examples and score the hold-out."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acclaim.learning.base import Learner
+from acclaim.learning.boosting import AdaBoost
 from acclaim.learning.naive_bayes import MomentRule
 from acclaim.learning.trials import Trials
+from acclaim.learning.voting import Panel
 from acclaim.operators import metrics
 from acclaim.operators.splitting import with_fit_folds, with_folds
 from acclaim.plans import models
@@ -126,6 +130,22 @@ def boosting_curve(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def weighted_classifiers(spark: SparkSession, source: Source) -> DataFrame:
+    """Train each classifier of the boosting under the row weights that its first stage leaves, and score all examples."""
+    trial, members = Trials.holdout(Dataset.of(spark, source).examples(models.WIDE_FEATURES)), models.BOOSTING.members
+    first_stage = AdaBoost(dict(islice(members.items(), 1))).fit(trial.train).stages(trial.rows)
+    boosted = F.expr("if(training, exp(if(vote = label, -alpha, alpha)), NULL) AS weight")
+    rows = checkpoint(first_stage.select(*trial.rows.columns, boosted))
+    # There are two distinct weights, so their mean is the same in any row order.
+    sizes = sorted(rows.where("training").groupBy("weight").count().collect())
+    mean = sum(weight * size for weight, size in sizes) / sum(size for _, size in sizes) if sizes else 1
+    weighted = Trials(rows.withColumn("weight", F.col("weight") / mean))
+    outputs = ", ".join(f"'{name}', {name}_probability, {name}_prediction" for name in members)
+    scored = Panel(members).fit(weighted.train).transform(weighted.rows)
+    by_model = scored.selectExpr("*", f"stack({len(members)}, {outputs}) AS (model, probability, prediction)")
+    return by_model.select("model", "asin", "label", "subset", "weight", "probability", "prediction")
+
+
 def score_holdout(learner: Learner, examples: DataFrame, *tables) -> DataFrame:
     """Train on the fit examples and score the hold-out examples."""
     trial = Trials.holdout(examples)

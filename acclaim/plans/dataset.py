@@ -14,16 +14,16 @@ from acclaim.operators.numbering import number_rows
 from acclaim.operators.sentiment import SentimentScorer
 from acclaim.operators.splitting import labelled_products, with_holdout
 from acclaim.operators.totals import of_products, product_totals, with_unique_reviewers
-from acclaim.runtime import checkpoint, shared_folder, side_by_side, spread, stage
+from acclaim.runtime import checkpoint, local_table, shared_folder, side_by_side, spread, stage
 from acclaim.sources import files
 from acclaim.sources.json_folders import JsonFolders
-from acclaim.sources.tables import read_table, table_path
+from acclaim.sources.tables import SCHEMAS, read_table, table_path
 from acclaim.sources.versions import read_published
 
 TRAIN = "train"
-
-_CLEANING_LISTS = ("stop_words", "noun_lemmas", "noun_exceptions")
-_SENTIMENT_LISTS = ("sentiment_lexicon", "sentiment_modifiers")
+CLEANING_LISTS = ("stop_words", "noun_lemmas", "noun_exceptions")
+SENTIMENT_LISTS = ("sentiment_lexicon", "sentiment_modifiers")
+WORD_LISTS = (*CLEANING_LISTS, *SENTIMENT_LISTS)
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Dataset:
 
     `tables` is a folder of Parquet tables. With `json_category`, a folder that holds one folder of raw JSON files
     per split, reviews and products come from there and `tables` supplies the rest. With `stored_features`, the
-    path of a stored extended feature table, the experiments reload it instead of processing the reviews again.
+    path of a stored table of all features, the experiments reload it instead of processing the reviews again.
     """
 
     spark: SparkSession
@@ -56,12 +56,21 @@ class Dataset:
         default = f"{shared_folder(self.spark)}/acclaim/outputs-{_digest([self.tables, self.json_category or ''])}"
         return f"{output or default}/{name}"
 
-    @cached_property
-    def fingerprint(self) -> str:
-        """Changes when reviews, products or word lists do, and so tells whether a stored result is still valid."""
-        names = [*_CLEANING_LISTS, *_SENTIMENT_LISTS, *([] if self.json_category else ["reviews", "products"])]
-        paths = [table_path(self.tables, name) for name in names] + [self.json_category]
-        return _digest([files.signature(self.spark, path) for path in paths if path and files.exists(self.spark, path)])
+    def listing(self, *names: str) -> DataFrame:
+        """The files of the named tables, with their sizes and times."""
+        raw = ("reviews", "products") if self.json_category else ()
+        return files.listing(self.spark, {self.json_category if name in raw else self._path(name) for name in names})
+
+    def fingerprint(self, *names: str) -> str:
+        """Changes when any file of the named tables does, and so tells whether a result made of them is still valid."""
+        return files.signature(self.listing(*names))
+
+    def reviews_in(self, listing: DataFrame) -> DataFrame:
+        """The reviews in some files of their table. Raw JSON folders can only be read as a whole."""
+        if self.json_category:
+            return self.reviews
+        reader = self.spark.read.schema(SCHEMAS["reviews"]).option("basePath", self._path("reviews"))
+        return spread(reader.parquet(*[files.literal(row.path) for row in listing.collect()]), "review_id")
 
     @cached_property
     def reviews(self) -> DataFrame:
@@ -76,12 +85,12 @@ class Dataset:
     @cached_property
     def cleaner(self) -> TextCleaner:
         """Cleans text by this dataset's word lists."""
-        return TextCleaner(*map(self.table, _CLEANING_LISTS))
+        return TextCleaner(*map(self.table, CLEANING_LISTS))
 
     @cached_property
     def scorer(self) -> SentimentScorer:
         """Scores sentiment by this dataset's word lists."""
-        return SentimentScorer(self.cleaner, *map(self.table, _SENTIMENT_LISTS))
+        return SentimentScorer(self.cleaner, *map(self.table, SENTIMENT_LISTS))
 
     def totals(self, splits: Sequence[str] = ()) -> DataFrame:
         """All totals of every reviewed key, from one pass over the reviews of the named splits or of all."""
@@ -105,8 +114,13 @@ class Dataset:
 
     def scaled_examples(self) -> DataFrame:
         """`examples` with all features, scaled to 0-10 by their training range."""
-        table = self.feature_table(splits=[TRAIN])
-        return _as_examples(features.scaled_inputs(table, features.training_ranges(table)))
+        return _as_examples(features.scaled_inputs(self._training_features, self.training_ranges))
+
+    @cached_property
+    def training_ranges(self) -> DataFrame:
+        """One row with the range of every feature among the labelled training products."""
+        ranges = features.training_ranges(self._training_features)
+        return local_table(self.spark, ranges.collect(), ranges.schema.toDDL())
 
     def bare_examples(self) -> DataFrame:
         """`examples` without features, which takes no text processing."""
@@ -125,6 +139,13 @@ class Dataset:
         reviews, products = in_splits(self.reviews, splits), in_splits(self.products, splits)
         return stage(tfidf.term_counts(reviews, products, self.cleaner, texts))
 
+    def _path(self, name: str) -> str:
+        return table_path(self.tables, name)
+
+    @cached_property
+    def _training_features(self) -> DataFrame:
+        return self.feature_table(splits=[TRAIN])
+
     @cached_property
     def _json_tables(self) -> dict[str, DataFrame]:
         root, _, category = self.json_category.rstrip("/").rpartition("/")

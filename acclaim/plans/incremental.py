@@ -1,9 +1,16 @@
-"""Jobs that build a stored table from the reviews before a cutoff, then bring it up to date with the others."""
+"""Jobs that build a stored table from the reviews before a cutoff, then bring it up to date with the others.
+
+A store belongs to its word lists and cutoff, and knows which review files it holds. A later run reads only the files
+that have been added since. It starts over only if a word list or one of those files has changed.
+"""
+
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acclaim.plans.dataset import TRAIN, Dataset, Source, in_splits
-from acclaim.streaming.loads import FeatureStore, VocabularyStore
+from acclaim.plans.dataset import CLEANING_LISTS, TRAIN, WORD_LISTS, Dataset, Source, in_splits
+from acclaim.sources.deliveries import Deliveries
+from acclaim.streaming.loads import FeatureStore, Load, VocabularyStore
 
 START_OF_2018 = 1_514_764_800
 
@@ -11,14 +18,16 @@ START_OF_2018 = 1_514_764_800
 def incremental_feature_upsert(
     spark: SparkSession, source: Source, output: str | None = None, cutoff: int = START_OF_2018
 ) -> DataFrame:
-    """Update the stored product features with newer reviews. `origin` tells which loads a product had reviews in."""
+    """Update the stored product features with newer reviews. `origin` tells if a product has old, new or both."""
     data = Dataset.of(spark, source)
-    store = FeatureStore(spark, data.workspace(output, f"feature_store/{data.fingerprint}-{cutoff}"))
-    for name, reviews in _loads(data.reviews, cutoff).items():
-        store.apply(name, reviews, data.scorer)
-        table = store.publish_features(data.products)
-    origin = "CASE WHEN last_load = 0 THEN 'first' WHEN first_load > 0 THEN 'update' ELSE 'both' END AS origin"
-    return table.selectExpr("* EXCEPT (first_load, last_load)", origin)
+    deliveries = _deliveries(data, data.workspace(output, "feature_store"), WORD_LISTS, cutoff)
+    store = FeatureStore(spark, deliveries.folder)
+    for load in _pending(data, deliveries, store, cutoff):
+        store.apply(load, data.scorer)
+        if load.name == "first":
+            store.publish_features(data.products)
+    origin = "CASE WHEN all_early THEN 'first' WHEN any_early THEN 'both' ELSE 'update' END AS origin"
+    return store.publish_features(data.products).selectExpr("* EXCEPT (all_early, any_early)", origin)
 
 
 def incremental_vocabulary(
@@ -26,14 +35,26 @@ def incremental_vocabulary(
 ) -> DataFrame:
     """Update the stored vocabulary with newer reviews, and show each term's document count before and after."""
     data = Dataset.of(spark, source)
-    store = VocabularyStore(spark, data.workspace(output, f"vocabulary_store/{data.fingerprint}-{cutoff}"))
-    documents = in_splits(data.products, [TRAIN])
-    for name, reviews in _loads(in_splits(data.reviews, [TRAIN]), cutoff).items():
-        store.apply(name, reviews, documents, data.cleaner)
-    return store.read(documents.count())
-
-
-def _loads(reviews: DataFrame, cutoff: int) -> dict[str, DataFrame]:
-    """Reviews without a time count as new."""
-    early = f"unix_review_time < {cutoff:d}"
-    return {"first": reviews.where(early), "update": reviews.where(f"NOT {early} OR unix_review_time IS NULL")}
+    deliveries = _deliveries(data, data.workspace(output, "vocabulary_store"), CLEANING_LISTS, cutoff)
+    store = VocabularyStore(spark, deliveries.folder)
+    for load in _pending(data, deliveries, store, cutoff, [TRAIN]):
+        store.apply(load, data.cleaner)
+    return store.vocabulary(in_splits(data.products, [TRAIN]))
+
+
+def _deliveries(data: Dataset, folder: str, lists: Sequence[str], cutoff: int) -> Deliveries:
+    """Raw JSON folders are numbered as a whole, so any change to them calls for a new store."""
+    fixed = [*lists, "reviews"] if data.json_category else lists
+    return Deliveries.register(f"{folder}/{data.fingerprint(*fixed)}-{cutoff}", data.listing("reviews"))
+
+
+def _pending(
+    data: Dataset, deliveries: Deliveries, store: FeatureStore | VocabularyStore, cutoff: int, splits: Sequence[str] = ()
+) -> Iterator[Load]:
+    """The loads that the store lacks. Each delivery makes two; reviews without a time count as new."""
+    before = f"unix_review_time < {cutoff:d}"
+    for number, listing in enumerate(deliveries.listings):
+        for kind, condition in (("first", before), ("update", f"NOT {before} OR unix_review_time IS NULL")):
+            name = f"{kind}.{number}" if number else kind
+            if not store.holds(name):
+                yield Load(name, in_splits(data.reviews_in(listing), splits).where(condition), early=kind == "first")

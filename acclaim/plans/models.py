@@ -12,6 +12,7 @@ from acclaim.learning.nets.layers import Architecture
 from acclaim.learning.nets.training import NeuralNet
 from acclaim.learning.sparse_linear import SparseLinear
 from acclaim.learning.trees.forest import Forest
+from acclaim.learning.trees.rules import MAX_DEPTH
 from acclaim.learning.voting import SoftVote
 from acclaim.operators.features import NUMERIC_FEATURES
 
@@ -66,6 +67,7 @@ TEXT_LOGISTIC = SparseLinear.logistic()
 TEXT_SVM = SparseLinear.svm()
 TEXT_TREE = Forest.single_tree(3, "entropy")
 TEXT_FOREST = Forest.random(trees=48, max_depth=2)
+MIXED_FOREST = Forest.random(trees=100, max_depth=MAX_DEPTH)
 TEXT_VOTE = SoftVote({"forest": TEXT_FOREST, "tree": TEXT_TREE, "logistic": TEXT_LOGISTIC})
 
 TREE = entropy_tree(TREE_FEATURES, 5)

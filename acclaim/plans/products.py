@@ -8,7 +8,7 @@ from acclaim.operators import features, sketches
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.features import ACTIVITY_FEATURES, ENSEMBLE_FEATURES, NUMERIC_FEATURES, TIMING, derive
 from acclaim.operators.totals import ACTIVITY, LENGTHS, of_products, product_totals, with_unique_reviewers, with_votes
-from acclaim.plans.dataset import Dataset, Source, in_splits
+from acclaim.plans.dataset import TRAIN, Dataset, Source, in_splits
 from acclaim.runtime import checkpoint
 
 PREVIEW_ROWS = 4
@@ -92,7 +92,7 @@ def scaled_features(spark: SparkSession, source: Source) -> DataFrame:
 
 def class_feature_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the two classes by size, and by the mean and variance of every feature."""
-    return features.class_profile(Dataset.of(spark, source).feature_table())
+    return features.class_profile(Dataset.of(spark, source).feature_table(splits=[TRAIN]))
 
 
 def _activity(data: Dataset) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that store expensive stages, so that later runs start from them.
 
-Each stored version is tagged with the fingerprint of its input, and is reused only while that still matches.
+Each stored version is tagged with the fingerprint of the tables it was made of, and is reused only while that matches.
 """
 
 from urllib.parse import quote
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from acclaim.operators import features
 from acclaim.operators.cleaning import BOTH_TEXTS
-from acclaim.operators.documents import document_parts, join_parts
+from acclaim.operators.documents import whole_documents
 from acclaim.operators.totals import ACTIVITY, LENGTHS, of_products, product_totals, with_unique_reviewers
-from acclaim.plans.dataset import Dataset, Source
+from acclaim.plans.dataset import WORD_LISTS, Dataset, Source
 from acclaim.runtime import in_parallel
 from acclaim.sources.versions import VersionedFolder, publish, read_published
 
 SCORED_REVIEWS = "scored_reviews"
 BASE_FEATURES = "base_features"
+NUMERIC_FEATURES = "numeric_features"
 EXTENDED_FEATURES = "extended_features"
 
+_SCORE_INPUTS = ("reviews", *WORD_LISTS)
+_FEATURE_INPUTS = ("products", *_SCORE_INPUTS)
+
 
 def scored_reviews_checkpoint(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Clean and score every review once, and store the result split by split for later runs to reuse."""
@@ -29,31 +33,40 @@ def scored_reviews_checkpoint(spark: SparkSession, source: Source, output: str |
 def base_feature_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build and store the first 16 product features. `read_published` reloads them without touching a review."""
     data = Dataset.of(spark, source)
-    return _store_base_features(data, data.totals(), output)
+    return _store_base_features(data, data.fingerprint(*_FEATURE_INPUTS), data.totals(), output)
 
 
 def extended_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Widen the stored features by seven more and by each product's joined texts, and store the result."""
+    """Widen the stored features by seven more and by each product's joined texts, and store the result.
+
+    The numbers are stored first and on their own, as `numeric_features`, so the experiments never wait for the texts.
+    """
     data = Dataset.of(spark, source)
-    scored = stored_scores(data, output)
+    tag, scored = data.fingerprint(*_FEATURE_INPUTS), stored_scores(data, output)
     base_path = data.workspace(output, BASE_FEATURES)
-    if VersionedFolder(spark, base_path).is_at(data.fingerprint):
+    if VersionedFolder(spark, base_path).is_at(tag):
         base = read_published(spark, base_path)
     else:
-        base = _store_base_features(data, with_unique_reviewers(product_totals(of_products(scored)), scored), output)
-    return publish(extend(base, scored), data.workspace(output, EXTENDED_FEATURES), tag=data.fingerprint)
+        totals = with_unique_reviewers(product_totals(of_products(scored)), scored)
+        base = _store_base_features(data, tag, totals, output)
+    numeric = publish(with_extra_features(base, scored), data.workspace(output, NUMERIC_FEATURES), tag=tag)
+    return publish(with_joined_texts(numeric, scored), data.workspace(output, EXTENDED_FEATURES), tag=tag)
 
 
-def extend(table: DataFrame, scored: DataFrame) -> DataFrame:
-    """Attach the extra features and joined texts to a feature table. Extending twice is the same as once."""
+def with_extra_features(table: DataFrame, scored: DataFrame) -> DataFrame:
+    """Attach the seven extra features to a feature table. Doing so twice is the same as once."""
     totals = product_totals(of_products(scored), {**ACTIVITY, **LENGTHS})
-    widened = features.attach(table, features.derive(totals, features.EXTRA_FEATURES))
-    return features.attach(widened, join_parts(document_parts(scored)).drop("review_rows"))
+    return features.attach(table, features.derive(totals, features.EXTRA_FEATURES))
+
+
+def with_joined_texts(table: DataFrame, scored: DataFrame) -> DataFrame:
+    """Attach the joined texts to a feature table. Doing so twice is the same as once."""
+    return features.attach(table, whole_documents(scored).drop("review_rows"))
 
 
 def stored_scores(data: Dataset, output: str | None) -> DataFrame:
     """The cleaned and scored reviews as stored. Only splits without a finished, up-to-date version are scored."""
-    spark = data.spark
+    spark, tag = data.spark, data.fingerprint(*_SCORE_INPUTS)
     splits = [row.split for row in data.table("reviews").select("split").distinct().collect()]
     if not splits:
         return data.scorer.clean_and_score(data.reviews, BOTH_TEXTS)
@@ -64,12 +77,12 @@ def stored_scores(data: Dataset, output: str | None) -> DataFrame:
     pending = {
         folder.path: data.scorer.clean_and_score(data.reviews.where(F.col("split") == split), BOTH_TEXTS)
         for split, folder in folders.items()
-        if not folder.is_at(data.fingerprint)
+        if not folder.is_at(tag)
     }
-    in_parallel(spark, lambda path: publish(pending[path], path, tag=data.fingerprint), pending)
+    in_parallel(spark, lambda path: publish(pending[path], path, tag=tag), pending)
     return spark.read.parquet(*[folder.current_path() for folder in folders.values()])
 
 
-def _store_base_features(data: Dataset, totals: DataFrame, output: str | None) -> DataFrame:
+def _store_base_features(data: Dataset, tag: str, totals: DataFrame, output: str | None) -> DataFrame:
     table = features.feature_table(totals, data.products, features.BASE_FEATURES)
-    return publish(table, data.workspace(output, BASE_FEATURES), tag=data.fingerprint)
+    return publish(table, data.workspace(output, BASE_FEATURES), tag=tag)

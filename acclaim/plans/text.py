@@ -14,7 +14,7 @@ from acclaim.operators.features import with_label
 from acclaim.operators.sentiment import SCORE_COLUMNS, SCORES
 from acclaim.operators.totals import PRODUCT_KEY
 from acclaim.plans.dataset import TRAIN, Dataset, Source, in_splits
-from acclaim.runtime import broadcast_if_small, checkpoint, in_parallel, stage
+from acclaim.runtime import checkpoint, in_parallel, stage
 
 
 def review_tokens(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,9 +98,9 @@ def approx_document_frequency(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _training_vocabulary(data: Dataset, counts: DataFrame) -> DataFrame:
-    return tfidf.learn_vocabulary(counts, in_splits(data.products, [TRAIN]))
+    return tfidf.learn_vocabulary(counts, in_splits(data.products, [TRAIN]).select("asin"))
 
 
 def _weights(data: Dataset, counts: DataFrame) -> DataFrame:
     vocabulary = checkpoint(_training_vocabulary(data, counts).select("text", "term", "idf"))
-    return tfidf.weigh(counts, broadcast_if_small(vocabulary))
+    return tfidf.weigh(counts, vocabulary)

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 1_000_000
+BROADCAST_TEXT_BYTES = 64 << 20
 CONCURRENT_JOBS = 12
 
 _SETUP_LOCK = threading.Lock()
@@ -73,10 +74,16 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
     return stored if stored.select(key).rdd.getNumPartitions() >= cores else stored.repartition(cores, key)
 
 
-def broadcast_if_small(stored: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Prepare a narrow stored table for a join: broadcast up to `BROADCAST_ROWS` rows, shuffle-join beyond that."""
-    size = stored.count() if row_count is None else row_count
-    return F.broadcast(stored) if size <= BROADCAST_ROWS else stored.hint("merge")
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a narrow stored table has at most `BROADCAST_ROWS` rows and `BROADCAST_TEXT_BYTES` of strings."""
+    lengths = [F.sum(F.octet_length(stored[name])) for name, kind in stored.dtypes if kind in ("string", "binary")]
+    rows, *sizes = stored.agg(F.count("*"), *lengths).first()
+    return rows <= BROADCAST_ROWS and sum(size or 0 for size in sizes) <= BROADCAST_TEXT_BYTES
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Prepare a narrow stored table for a join: broadcast it if it fits, and shuffle-join it otherwise."""
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """The few file operations Spark has no DataFrame call for, on whichever file system a path names."""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,12 +31,20 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location) if status.isDirectory())
 
 
-def signature(spark: SparkSession, path: str) -> str:
-    """A description of a file or folder that changes when it is rewritten or added to."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    changed = system.getFileStatus(location).getModificationTime()
-    return f"{path}:{changed}:{content.getFileCount()}:{content.getLength()}"
+def literal(path: str) -> str:
+    """Keep Spark from reading a path as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def listing(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """`path`, `length` and time of change of every data file at or below the paths. No file is opened."""
+    found = spark.read.load([literal(path) for path in paths], "binaryFile", recursiveFileLookup=True)
+    return found.selectExpr("path", "length", "unix_millis(modificationTime) AS changed")
+
+
+def signature(rows: DataFrame) -> str:
+    """A short name for a set of distinct rows, such as a `listing`, that changes when any of them does."""
+    return rows.selectExpr("count(*) || '.' || hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

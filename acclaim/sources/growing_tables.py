@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from acclaim.operators.skew import lookup
+from acclaim.runtime import checkpoint
 from acclaim.sources.versions import VersionedFolder
 
 SNAPSHOT_EVERY = 16
@@ -24,11 +26,17 @@ class AppendTable(VersionedFolder):
         with self.next_version(tag) as path:
             rows.write.parquet(path)
 
-    def append_unseen(self, rows: DataFrame, tag: str) -> DataFrame:
+    def matching(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows so far whose `key` occurs in `rows`. For a small batch, they are found without a shuffle."""
+        return lookup(self.read(), checkpoint(rows.select(key).distinct()), [key], "left_semi")
+
+    def append_unseen(self, rows: DataFrame, tag: str, key: str) -> DataFrame:
         """Add the distinct rows that the table lacks, and return them. For a known tag, return what it added."""
         if self.find(tag) is None:
-            distinct = rows.distinct()
-            self.append(distinct.join(self.read(), rows.columns, "left_anti") if self.latest() else distinct, tag)
+            unseen = rows.distinct()
+            if self.latest():
+                unseen = unseen.join(self.matching(rows, key), rows.columns, "left_anti")
+            self.append(unseen, tag)
         return self.spark.read.schema(rows.schema).parquet(self.find(tag).path)
 
 

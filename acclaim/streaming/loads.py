@@ -13,19 +13,30 @@ from acclaim.operators import tfidf
 from acclaim.operators.cleaning import BOTH_TEXTS, REVIEW_TEXT, TextCleaner
 from acclaim.operators.features import ENSEMBLE_FEATURES, feature_table
 from acclaim.operators.sentiment import SentimentScorer
+from acclaim.operators.skew import lookup
 from acclaim.operators.totals import ALL_TOTALS, PRODUCT_KEY, merge_totals, of_products, product_totals
-from acclaim.runtime import checkpoint, side_by_side
+from acclaim.runtime import checkpoint, side_by_side, stage
+from acclaim.sources.files import signature
 from acclaim.sources.growing_tables import AppendTable, KeyedTable
 from acclaim.sources.versions import publish
 
 _STORED_TOTALS = {
     **ALL_TOTALS,
     "unique_reviewers": ("sum", "0"),
-    "first_load": ("min", "load"),
-    "last_load": ("max", "load"),
+    "all_early": ("min", "early"),
+    "any_early": ("max", "early"),
 }
 
 
+@dataclass(frozen=True)
+class Load:
+    """Named `reviews` that no other load has. They lie either all before the cutoff, which is `early`, or all after."""
+
+    name: str
+    reviews: DataFrame
+    early: bool
+
+
 @dataclass(frozen=True)
 class FeatureStore:
     """Per-product totals under `folder`, and the feature table that follows from them."""
@@ -33,29 +44,33 @@ class FeatureStore:
     spark: SparkSession
     folder: str
 
-    def apply(self, name: str, reviews: DataFrame, scorer: SentimentScorer) -> None:
+    def holds(self, name: str) -> bool:
+        """Whether the load of that name is in."""
+        return self._totals.find(name) is not None
+
+    def apply(self, load: Load, scorer: SentimentScorer) -> None:
         """Upsert the products that a load of new reviews touches, unless a load of that name is in already."""
-        totals = self._totals
-        if totals.find(name):
+        name, reviews, totals = load.name, load.reviews, self._totals
+        if self.holds(name):
             return
         pairs = reviews.select(*PRODUCT_KEY, "reviewer_id").dropna()
 
         def sum_up() -> DataFrame:
-            scored = scorer.score(of_products(reviews), BOTH_TEXTS).withColumn("load", F.lit(totals.next_number()))
+            scored = scorer.score(of_products(reviews), BOTH_TEXTS).withColumn("early", F.lit(load.early))
             return checkpoint(product_totals(scored, _STORED_TOTALS))
 
         authors = AppendTable(self.spark, f"{self.folder}/authors")
-        added, unseen = side_by_side(self.spark, sum_up, lambda: authors.append_unseen(pairs, name))
+        added, unseen = side_by_side(self.spark, sum_up, lambda: authors.append_unseen(pairs, name, "asin"))
         new_authors = unseen.selectExpr(*PRODUCT_KEY, "1L AS unique_reviewers")
         parts = totals.with_stored(added).unionByName(new_authors, allowMissingColumns=True)
         totals.upsert(merge_totals(parts, _STORED_TOTALS), name)
 
     def publish_features(self, products: DataFrame) -> DataFrame:
-        """Store and return the features, with the numbers of the first and last load that held reviews of each product.
+        """Store and return the features, and whether all or any of each product's reviews are early.
 
         The whole table is derived again from the totals, because a new extreme time rescales every product.
         """
-        table = feature_table(self._totals.read(), products, [*ENSEMBLE_FEATURES, "first_load", "last_load"])
+        table = feature_table(self._totals.read(), products, [*ENSEMBLE_FEATURES, "all_early", "any_early"])
         return publish(table, f"{self.folder}/features")
 
     @property
@@ -65,33 +80,45 @@ class FeatureStore:
 
 @dataclass(frozen=True)
 class VocabularyStore:
-    """The terms of the training products' reviews under `folder`, with their document counts."""
+    """Which products use which terms under `folder`, and the document counts that follow for a list of products."""
 
     spark: SparkSession
     folder: str
 
-    def apply(self, name: str, reviews: DataFrame, documents: DataFrame, cleaner: TextCleaner) -> None:
-        """Upsert the terms that a load adds to the products `documents`, unless a load of that name is in already."""
-        terms = self._terms
-        if terms.find(name):
+    def holds(self, name: str) -> bool:
+        """Whether the load of that name is in."""
+        return self._uses.find(name) is not None
+
+    def apply(self, load: Load, cleaner: TextCleaner) -> None:
+        """Store the pairs of product and term that a load is the `first` to hold, or the first `early` one."""
+        uses, pair = self._uses, ["asin", "term"]
+        if self.holds(load.name):
             return
-        pairs = tfidf.term_counts(reviews, documents, cleaner, REVIEW_TEXT).select("asin", "term")
-        unseen = AppendTable(self.spark, f"{self.folder}/uses").append_unseen(pairs, name)
-        added = checkpoint(unseen.groupBy("term").agg(F.expr("count(*) AS added")))
-        stored = terms.read() if terms.latest() else added.withColumn("document_count", F.lit(0))
-        before = stored.select("term", "document_count")
-        changed = added.join(before, "term", "left").selectExpr(
-            "term", "added", "coalesce(document_count, 0) + added AS document_count", f"'{name}' AS load"
-        )
-        terms.upsert(changed, name)
-
-    def read(self, documents: int) -> DataFrame:
-        """(term, previous_count, document_count, idf) for that many documents; previous is before the latest load."""
-        stored = self._terms.read()
-        previous = F.expr(f"document_count - if(load = '{self._terms.latest().tag}', added, 0) AS previous_count")
-        idf = tfidf.smoothed_idf(documents, "document_count").alias("idf")
-        return stored.select("term", previous, "document_count", idf)
+        pairs = tfidf.term_occurrences(load.reviews, cleaner, REVIEW_TEXT).select(pair).distinct()
+        if uses.latest():
+            pairs = stage(pairs)
+            known = uses.matching(pairs, "asin").groupBy(pair).agg(F.max("early").alias("was_early"))
+            pairs = pairs.join(known, pair, "left")
+        else:
+            pairs = pairs.withColumn("was_early", F.lit(None).cast("boolean"))
+        flagged = pairs.withColumns({"first": F.expr("was_early IS NULL"), "early": F.lit(load.early)})
+        uses.append(flagged.where("first OR early > was_early").drop("was_early"), load.name)
+
+    def vocabulary(self, documents: DataFrame) -> DataFrame:
+        """(term, previous_count, document_count, idf) among the products `documents`; previous counts early reviews.
+
+        The counts are upserted load by load. For a changed list of products they are made anew from the stored pairs.
+        """
+        listed = documents.select("asin")
+        terms = KeyedTable(self.spark, f"{self.folder}/terms-{signature(listed)}", ("term",))
+        for load in reversed(list(self._uses.history())):
+            if not terms.find(load.tag):
+                pairs = lookup(self.spark.read.parquet(load.path), listed, ["asin"], "left_semi")
+                counts = F.count_if("early").alias("previous_count"), F.count_if("first").alias("document_count")
+                added = checkpoint(pairs.groupBy("term").agg(*counts))
+                terms.upsert(terms.with_stored(added).groupBy("term").sum().toDF(*added.columns), load.tag)
+        return terms.read().withColumn("idf", tfidf.smoothed_idf(listed.count(), "document_count"))
 
     @property
-    def _terms(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/terms", ("term",))
+    def _uses(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.folder}/uses")

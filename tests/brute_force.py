@@ -121,17 +121,18 @@ def naive_bayes(x: np.ndarray, y: np.ndarray, queries: np.ndarray, weights: np.n
     return sigmoid(scores[1] - scores[0])
 
 
-def linear_fit(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, hinge: bool = False) -> np.ndarray:
+def linear_fit(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, hinge: bool = False, weights=1.0) -> np.ndarray:
     """The minimiser of summed cross-entropy, or squared hinge loss, plus sum(penalty * w^2) / 2."""
     signed, w = x * (2 * y - 1)[:, None], np.zeros(x.shape[1])
 
     def objective(w: np.ndarray) -> float:
         losses = np.maximum(1 - signed @ w, 0) ** 2 if hinge else np.logaddexp(0, -signed @ w)
-        return losses.sum() + penalty @ w**2 / 2
+        return (weights * losses).sum() + penalty @ w**2 / 2
 
     for _ in range(60):
         pull = 2 * np.maximum(1 - signed @ w, 0) if hinge else sigmoid(-signed @ w)
         curvature = 2.0 * (pull > 0) if hinge else pull * (1 - pull)
+        pull, curvature = weights * pull, weights * curvature
         step = np.linalg.solve(signed.T * curvature @ signed + np.diag(penalty), pull @ signed - penalty * w)
         while objective(w + step) > objective(w):
             step /= 2

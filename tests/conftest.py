@@ -38,7 +38,7 @@ def sample(spark: SparkSession, sample_tables: str, tmp_path_factory: pytest.Tem
     """The sample with its features stored once, as the experiments would reload them."""
     output = str(tmp_path_factory.mktemp("sample"))
     stored.extended_features(spark, sample_tables, output)
-    return Dataset(spark, sample_tables, stored_features=f"{output}/{stored.EXTENDED_FEATURES}")
+    return Dataset(spark, sample_tables, stored_features=f"{output}/{stored.NUMERIC_FEATURES}")
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,7 @@ import pytest
 
 from acclaim import cli
 from acclaim.operators.features import ENSEMBLE_FEATURES
-from acclaim.plans import delivery
+from acclaim.plans import categories, delivery, text_classifiers
 from acclaim.plans.dataset import Dataset
 from acclaim.plans.sql import statement
 from acclaim.sources.json_records import FIELDS
@@ -56,6 +56,41 @@ def test_a_saved_text_model_is_the_exact_minimiser_and_a_half_written_one_is_ref
         delivery.score_with_saved_model(spark, odd, f"{tmp_path}/text_classifier")
 
 
+def test_the_mixed_model_scores_new_products_with_the_training_rows_absent(spark, odd, tmp_path):
+    tables, scored = made_up.odd_tables(), delivery.mixed_model_scoring(spark, odd)
+    tables |= {name: [row for row in tables[name] if row[1] != "train"] for name in ("reviews", "products")}
+    text_classifiers.mixed_forest_job(spark, odd, str(tmp_path))
+    new_only = made_up.write_tables(tmp_path / "new", tables)
+    rescored = delivery.score_with_saved_model(spark, new_only, f"{tmp_path}/mixed_forest/model")
+    assert_same_rows(rescored.select(scored.columns).toArrow(), scored.toArrow())
+    values = run_sql(statement("scaled_features"), odd.tables).to_pandas().query("split != 'train'")
+    outside = (~values.value.between(-1e-9, 10 + 1e-9)).groupby(values.asin).sum()
+    rows = by_key(scored).set_index("asin")
+    assert rows.out_of_range[rows.has_reviews].to_dict() == outside.to_dict() and outside.any()
+    assert rows[~rows.has_reviews].drop(columns=["split", "has_reviews"]).isna().all(axis=None)
+
+
+def test_each_category_gets_the_ensemble_that_it_would_get_alone(spark, odd, tmp_path):
+    def files(category, kind, rows):
+        records = [(row.split, {name: row[column] for name, (column, _) in FIELDS[kind].items()}) for row in rows]
+        for split in {split for split, _ in records}:
+            own = [record for folder, record in records if folder == split]
+            yield f"{category}/{split}/{kind}_1.json", "records", json.dumps(own)
+
+    raw, labels = [], {"Music": "awesomeness", "Opposite": "1 - awesomeness", "One class": "1"}
+    for category, label in labels.items():
+        products = odd.products.selectExpr("asin", "split", f"{label} AS awesomeness").collect()
+        raw += [*files(category, "review", odd.reviews.collect()), *files(category, "product", products)]
+    folder, output = made_up.write_tables(tmp_path, made_up.WORD_LISTS | {"source_files": raw}), f"{tmp_path}/output"
+    found, alone = categories.category_ensembles_job(spark, folder, output), delivery.sentiment_ensemble_job(spark, odd)
+    music = found.where("category = 'Music' AND split = 'test2'").selectExpr("*", "review_rows > 0 AS has_reviews")
+    assert_same_rows(music.select(alone.columns).toArrow(), alone.toArrow())
+    assert_reloaded_model_agrees(odd, f"{output}/category_ensembles/models/category-Music", "test2", alone)
+    assert dict(found.dropna().groupBy("category").count().collect()) == {"Music": 42, "Opposite": 42}
+    assert found.count() == 3 * 45
+    assert [row.category for row in read_published(spark, f"{output}/category_ensembles/untrained").collect()] == ["One class"]
+
+
 def test_retraining_uses_each_released_label_once_and_predicts_the_rest(spark, odd):
     tables = made_up.odd_tables()
     labelled = {asin for asin, _, label in tables["products"] + tables["released_labels"] if label in (0, 1)}

@@ -6,6 +6,8 @@ from pyspark.ml.tuning import CrossValidator
 
 from acclaim.learning.estimators import Classifier
 from acclaim.learning.naive_bayes import GaussianNaiveBayes
+from acclaim.learning.text_features import TextPipeline
+from acclaim.learning.trees.forest import Forest
 from tests.made_up import by_key, examples
 
 
@@ -22,3 +24,12 @@ def test_a_learner_is_tuned_and_saved_inside_an_mllib_pipeline(spark, tmp_path):
     search.fit(rows).bestModel.save(f"{tmp_path}/best")
     scored = by_key(PipelineModel.load(f"{tmp_path}/best").transform(rows))
     assert (scored.prediction == scored.label).mean() > 0.95
+
+
+def test_text_weighting_and_a_classifier_are_one_stage_that_can_be_saved(spark, tmp_path):
+    rows = spark.range(40).selectExpr("string(id) AS asin", "int(id % 2) AS label", "if(label = 1, 'GEM', 'flaw') AS raw")
+    chain = Classifier(TextPipeline(Forest.single_tree(1, "gini"), columns={"review": "clean"}))
+    cleaning = SQLTransformer(statement="SELECT *, lower(raw) || ' song w' || asin AS clean FROM __THIS__")
+    Pipeline(stages=[cleaning, chain]).fit(rows.where("int(asin) < 30")).save(f"{tmp_path}/chain")
+    scored = by_key(PipelineModel.load(f"{tmp_path}/chain").transform(rows.where("int(asin) >= 30")))
+    assert len(scored) == 10 and (scored.prediction == scored.label).all()

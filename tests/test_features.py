@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from acclaim import runtime
-from acclaim.operators import scaling
+from acclaim.operators import documents, scaling
 from acclaim.operators.coverage import listed_reviews
 from acclaim.plans import products, text
 from acclaim.plans.sql import statement
@@ -29,6 +29,11 @@ def test_listed_reviews_are_those_of_a_plain_join(odd, broadcast_rows, monkeypat
     assert_same_rows(listed_reviews(odd.reviews, odd.products).select("review_id").toArrow(), expected)
 
 
+def test_popular_products_are_joined_in_parts_to_the_same_texts(spark, odd, monkeypatch):
+    monkeypatch.setattr(documents, "POPULAR_REVIEWS", 4)
+    assert_same_rows(text.product_documents(spark, odd).toArrow(), run_sql(statement("product_documents"), odd.tables))
+
+
 def assert_close_counts(estimates, exact):
     error = (estimates - exact).abs()
     assert (error <= np.maximum(0.05 * exact, 1)).mean() >= 0.99 and (error <= np.maximum(0.15 * exact, 3)).all()

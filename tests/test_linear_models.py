@@ -1,12 +1,13 @@
 import numpy as np
 import pytest
 
-from acclaim.learning import blocks, sparse
+from acclaim.learning import blocks, sparse, sparse_linear
 from acclaim.learning.kernel_svm import KernelSvm
 from acclaim.learning.logistic import LogisticRegression
+from acclaim.learning.mllib import entropy_tree
 from acclaim.learning.naive_bayes import GaussianNaiveBayes, MomentRule
 from acclaim.learning.sparse_linear import SparseLinear
-from acclaim.learning.trials import MAIN
+from acclaim.learning.trials import MAIN, with_trial
 from tests import brute_force
 from tests.made_up import by_key, examples, names, sparse_features
 
@@ -86,9 +87,31 @@ def test_the_kernel_machine_agrees_with_the_exact_one_on_a_ring(spark):
     assert (scored.prediction == (brute_force.kernel_svm(x, y, x) > 0)).mean() > 0.95
 
 
-@pytest.mark.parametrize(("hinge", "row_cells"), [(False, sparse.ROW_CELLS), (True, sparse.ROW_CELLS), (False, 10)])
-def test_sparse_models_reach_the_exact_minimiser_whether_broadcast_or_joined(spark, hinge, row_cells, monkeypatch):
-    monkeypatch.setattr(sparse, "ROW_CELLS", row_cells)
+def test_without_training_rows_nothing_is_scored_and_unusable_weights_are_refused(spark, dense):
+    x, y = np.abs(dense[0]), dense[1]
+    rows, features = examples(spark, x, y), sparse_features(spark, x)
+    assert entropy_tree(names(x), 3).fit(rows.limit(0)).transform(rows).select("leaf", "prediction").count() == 0
+    assert SparseLinear.logistic().fit(rows.limit(0), features).transform(rows, features).count() == 0
+    with pytest.raises(ValueError, match="row weights"):
+        KernelSvm(names(x)).fit(examples(spark, x, y, weight=np.ones(len(y))))
+
+
+def test_a_step_shuffles_coefficients_but_no_cells(spark, dense, monkeypatch):
+    monkeypatch.setattr(sparse_linear, "HEAD_COLUMNS", 2)
+    rows, features = with_trial(examples(spark, *dense)), sparse_features(spark, np.abs(dense[0]))
+    with sparse_linear._cell_blocks(rows, features).cached() as cells:
+        cells.table.count()
+        step = sparse_linear._with_tail(cells, MAIN, spark.sql("SELECT 0L AS shard, 2L AS column, 1D AS coefficient"))
+        above_cells = step.table._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    assert "FlatMapCoGroups" in above_cells and "Exchange" not in above_cells
+
+
+@pytest.mark.parametrize("hinge", [False, True])
+@pytest.mark.parametrize("vast", [False, True])
+def test_sparse_models_reach_the_exact_minimiser_also_with_a_tail_and_giants(spark, hinge, vast, monkeypatch):
+    if vast:
+        monkeypatch.setattr(sparse, "ROW_CELLS", 30)
+        monkeypatch.setattr(sparse_linear, "HEAD_COLUMNS", 3)
     random = np.random.default_rng(3)
     counts = random.poisson(1 / np.arange(1, 81), size=(300, 80)).astype(float)
     counts[:5], counts[5] = 0, 1

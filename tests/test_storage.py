@@ -1,7 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 
 from acclaim.operators.cleaning import TextCleaner
+from acclaim.operators.features import NUMERIC_FEATURES
 from acclaim.operators.numbering import number_rows
+from acclaim.operators.sentiment import SentimentScorer
 from acclaim.plans import stored
 from acclaim.runtime import local_table
 from acclaim.sources import growing_tables
@@ -36,7 +39,7 @@ def test_a_keyed_table_holds_the_newest_row_of_each_key_across_snapshots(spark,
 
 def test_only_unseen_rows_are_appended_and_a_repeated_batch_adds_none(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
-    added = [table.append_unseen(spark.range(end), tag).count() for end, tag in ((3, "a"), (5, "b"), (5, "b"))]
+    added = [table.append_unseen(spark.range(end), tag, "id").count() for end, tag in ((3, "a"), (5, "b"), (5, "b"))]
     assert added == [3, 2, 2]
     assert table.read().count() == 5
 
@@ -58,7 +61,9 @@ def test_finished_splits_are_reused_and_unfinished_ones_redone(spark, odd, tmp_p
     assert [len(list(tmp_path.glob(f"*/split-{split}/v*"))) for split in ("train", "test1")] == [1, 2]
     monkeypatch.delattr(TextCleaner, "clean")
     extended = stored.extended_features(spark, odd, str(tmp_path))
-    assert_same_rows(stored.extend(extended, stored.stored_scores(odd, str(tmp_path))).toArrow(), extended.toArrow())
+    scores = stored.stored_scores(odd, str(tmp_path))
+    again = stored.with_joined_texts(stored.with_extra_features(extended, scores), scores)
+    assert_same_rows(again.toArrow(), extended.toArrow())
 
 
 def test_stored_scores_are_not_reused_for_changed_reviews(spark, tmp_path):
@@ -67,3 +72,24 @@ def test_stored_scores_are_not_reused_for_changed_reviews(spark, tmp_path):
         reviews = [row for row in tables["reviews"] if row[1] == "train"][:count]
         folder = made_up.write_tables(tmp_path, tables | {"reviews": reviews})
         assert stored.scored_reviews_checkpoint(spark, folder).count() == count
+
+
+def test_a_nested_rewrite_of_equal_size_is_noticed_and_a_label_change_rescores_nothing(spark, tmp_path, monkeypatch):
+    nested, sizes = tmp_path / "reviews.parquet" / "day=1" / "a.parquet", set()
+    nested.parent.mkdir(parents=True)
+    folder = made_up.write_tables(tmp_path, made_up.WORD_LISTS | {"products": [("A", "train", 0)]})
+    for verified in (True, False):
+        pq.write_table(made_up.as_table("reviews", [(1, "train", "A", "U", 0, None, verified, "good", "", None)]), nested)
+        sizes.add(nested.stat().st_size)
+        assert stored.scored_reviews_checkpoint(spark, folder).first().verified == verified
+    assert len(sizes) == 1
+    made_up.write_tables(tmp_path, {"products": [("A", "train", 1)]})
+    monkeypatch.delattr(SentimentScorer, "clean_and_score")
+    assert stored.extended_features(spark, folder).first().awesomeness == 1
+
+
+def test_the_numeric_features_are_stored_even_if_joining_the_texts_fails(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "whole_documents", None)
+    with pytest.raises(TypeError):
+        stored.extended_features(spark, odd, str(tmp_path))
+    assert set(NUMERIC_FEATURES) <= set(read_published(spark, f"{tmp_path}/{stored.NUMERIC_FEATURES}").columns)

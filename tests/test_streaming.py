@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from acclaim.plans import incremental, live, models
+from acclaim.plans.dataset import Dataset
 from acclaim.plans.sql import statement
 from acclaim.sources.growing_tables import KeyedTable
 from acclaim.streaming.ingest import FileIngest
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -83,3 +84,29 @@ def test_an_interrupted_update_is_finished_and_a_repeated_one_changes_nothing(sp
         job(spark, odd, str(tmp_path))
     for _ in range(2):
         assert_same_rows(job(spark, odd, str(tmp_path)).toArrow(), batch_result(odd, job.__name__))
+
+
+@pytest.mark.parametrize("job", [incremental.incremental_feature_upsert, incremental.incremental_vocabulary])
+def test_an_added_file_is_read_alone_and_a_changed_one_starts_a_new_store(spark, odd, tmp_path, monkeypatch, job):
+    tables, opened, reviews_in = made_up.odd_tables(), set(), Dataset.reviews_in
+    reviews, files = made_up.as_table("reviews", tables.pop("reviews")), tmp_path / "reviews.parquet"
+    folder = made_up.write_tables(tmp_path, tables | {"products": tables["products"][:100]})
+
+    def spy(data, listing):
+        rows = reviews_in(data, listing)
+        opened.update(path.rpartition("/")[2] for path in rows.inputFiles())
+        return rows
+
+    def run_after_writing(name, rows):
+        opened.clear()
+        pq.write_table(rows, files / name)
+        return job(spark, folder, f"{tmp_path}/output").toArrow()
+
+    files.mkdir()
+    monkeypatch.setattr(Dataset, "reviews_in", spy)
+    run_after_writing("old.parquet", reviews[:500])
+    made_up.write_tables(tmp_path, {"products": tables["products"]})
+    assert_same_rows(run_after_writing("new.parquet", reviews[500:]), batch_result(odd, job.__name__))
+    assert opened == {"new.parquet"}
+    run_after_writing("old.parquet", reviews[:3])
+    assert opened == {"old.parquet", "new.parquet"}
