@@ -1,6 +1,6 @@
 """Consecutive row numbers for groups of any size. A plain window would sort each group in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,12 +14,23 @@ def number_by_bucket(rows: DataFrame, name: str, by: Sequence[str], bucket: Colu
     `bucket` must cut that order into many consecutive stretches. Each stretch is numbered by its own task and
     shifted by the sizes of the stretches before it. `rows` is read twice and its group keys must not be null.
     """
-    keys = [*by, "_bucket"]
-    bucketed = rows.withColumn("_bucket", bucket)
-    running = F.sum("count").over(Window.partitionBy(*by).orderBy("_bucket"))
-    offsets = bucketed.groupBy(keys).count().select(*keys, (running - F.col("count")).alias("_offset"))
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(keys).orderBy(*order)) - 1
-    return bucketed.join(offsets, keys).select(*rows.columns, number.alias(name))
+    return totals_before(rows.withColumn("_bucket", bucket), {name: "1"}, by, "_bucket", order).drop("_bucket")
+
+
+def totals_before(
+    rows: DataFrame, amounts: Mapping[str, str], by: Sequence[str], bucket: str, order: Sequence[str]
+) -> DataFrame:
+    """Like `number_by_bucket`, but add for each named SQL amount its sum over the earlier rows of the group."""
+    keys = [*by, bucket]
+    across = Window.partitionBy(*by).orderBy(bucket)
+    within = Window.partitionBy(keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = rows.groupBy(keys).agg(*[F.sum(F.expr(amount)).alias(name) for name, amount in amounts.items()])
+    offsets = sums.select(*keys, *[(F.sum(name).over(across) - F.col(name)).alias(name) for name in amounts])
+    totals = [
+        (F.col(name) + F.sum(F.expr(amount)).over(within) - F.expr(amount)).alias(name)
+        for name, amount in amounts.items()
+    ]
+    return rows.join(offsets, keys).select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

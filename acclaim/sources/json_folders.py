@@ -1,19 +1,20 @@
 """A folder tree of raw JSON files, laid out as ROOT/CATEGORY/SPLIT/{review,product}_*.json."""
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acclaim.operators.numbering import number_by_bucket
-from acclaim.runtime import in_parallel, local_table, stage
+from acclaim.runtime import in_parallel, local_table, stage, union_all
 from acclaim.sources import files
 from acclaim.sources.json_records import accepted, merge_product_records, triage
+from acclaim.sources.long_files import in_chunks, without_files
 
 MANIFEST = "manifest.parquet"
-# A larger file in the `lines` layout is read in pieces, by many tasks. The other layouts cannot be split.
+# A larger file is read in pieces, by many tasks.
 WHOLE_FILE_BYTES = 2**24
 
 _GUESSED_LAYOUT = r"""CASE WHEN body RLIKE r'\A\s*\[\s*(\{|\])' THEN 'records'
@@ -38,9 +39,7 @@ class JsonFolders:
         folder = "/".join(filter(None, [self.root, category, split]))
         if not files.exists(self.spark, folder):
             raise FileNotFoundError(f"There is no folder {folder} to load reviews and products from")
-        reviews, products = in_parallel(
-            self.spark, lambda kind: accepted(triage(self._files(folder, kind), kind), kind), ("review", "product")
-        )
+        reviews, products = in_parallel(self.spark, lambda kind: self._records(folder, kind), ("review", "product"))
         return reviews, merge_product_records(products)
 
     def folders(self) -> DataFrame:
@@ -49,30 +48,36 @@ class JsonFolders:
         pairs = [(name, split) for name in categories for split in files.subfolders(self.spark, f"{self.root}/{name}")]
         return local_table(self.spark, pairs, "category string, split string")
 
-    def _files(self, folder: str, kind: str) -> DataFrame:
-        """(file_path, layout, body, first_line) of whole files, and of each single line of the long ones."""
-        read = partial(self.spark.read.load, _literal(folder), recursiveFileLookup=True, pathGlobFilter=f"{kind}_*")
-        content = "_metadata.file_path AS uri", "value AS body"
-        long_files, whole = self._long_line_files(read("binaryFile")), read("text", wholetext=True)
-        if not long_files:
-            return self._with_layout(whole.selectExpr(*content))
-
-        is_long = F.col("_metadata.file_path").isin(long_files)
-        places = "_metadata.file_block_start AS piece", "monotonically_increasing_id() AS place"
-        lines = stage(read("text", wholetext=False, lineSep="\n").where(is_long).selectExpr(*content, *places))
-        numbered = number_by_bucket(lines, "first_line", ["uri"], F.col("piece"), ["place"]).drop("piece", "place")
-        others = self._with_layout(whole.where(~is_long).selectExpr(*content, "0L AS first_line"))
-        return others.unionByName(self._with_path(numbered).withColumn("layout", F.lit("lines")))
-
-    def _long_line_files(self, listing: DataFrame) -> list[str]:
-        """The URIs of the files to read in pieces. Only names are collected, which Spark's file index holds anyway."""
-        large = listing.where(f"_metadata.file_size > {WHOLE_FILE_BYTES}").select("_metadata.file_path", "path")
-        if not (paths := dict(large.collect())):
-            return []
+    def _records(self, folder: str, kind: str) -> DataFrame:
+        """The accepted records of one kind: from short files whole, and from long ones in pieces."""
+        path, options = files.literal(folder), {"recursiveFileLookup": True, "pathGlobFilter": f"{kind}_*"}
+        is_short = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+        whole = self.spark.read.text(path, wholetext=True, **options).where(is_short)
+        parts = [triage(self._with_layout(whole.selectExpr("_metadata.file_path AS uri", "value AS body")), kind)]
+        for layout, paths in self._by_layout(self.spark.read.load(path, "binaryFile", **options).where(~is_short)).items():
+            if layout == "lines":
+                lines = number_by_bucket(self._cut(paths, layout, "\n"), "first_line", ["uri"], F.col("piece"), ["place"])
+                parts.append(triage(self._with_path(lines), kind))
+            elif layout in ("records", "columns"):
+                records = stage(triage(self._with_path(in_chunks(self._cut(paths, layout, ","))), kind))
+                parts.append(without_files(records, records.where("record_no IS NULL"), "file_path"))
+        return accepted(union_all(parts), kind)
+
+    def _by_layout(self, listing: DataFrame) -> dict[str, list[str]]:
+        """The paths of the long files. Only names are collected, which Spark's file index holds anyway."""
+        paths, found = dict(listing.select("_metadata.file_path", "path").collect()), defaultdict(list)
         starts = in_parallel(self.spark, lambda path: files.read_bytes(self.spark, path, _START_BYTES), paths.values())
         openings = [(uri, start.decode(errors="replace")) for uri, start in zip(paths, starts)]
         layouts = self._with_layout(local_table(self.spark, openings, "uri string, body string"))
-        return [row.uri for row in layouts.where("layout = 'lines'").select("uri").collect()]
+        for uri, layout in layouts.select("uri", "layout").collect():
+            found[layout].append(files.literal(paths[uri]))
+        return found
+
+    def _cut(self, paths: list[str], layout: str, separator: str) -> DataFrame:
+        """What stands between the separators in long files, stored, with the `piece` and `place` that order it."""
+        file = "_metadata.file_path AS uri", "_metadata.file_size", f"'{layout}' AS layout"
+        places = "_metadata.file_block_start AS piece", "monotonically_increasing_id() AS place"
+        return stage(self.spark.read.text(paths, lineSep=separator).selectExpr(*file, *places, "value AS body"))
 
     def _with_path(self, texts: DataFrame) -> DataFrame:
         depth = len(re.split("/+", files.qualified(self.spark, self.root).rstrip("/")))
@@ -83,11 +88,6 @@ class JsonFolders:
         path = f"{self.root}/{MANIFEST}"
         if not files.exists(self.spark, path):
             return self._with_path(texts).withColumn("layout", F.expr(_GUESSED_LAYOUT))
-        manifest = self.spark.read.schema("file_path string, layout string").parquet(_literal(path))
+        manifest = self.spark.read.schema("file_path string, layout string").parquet(files.literal(path))
         declared = self._with_path(texts).join(manifest, "file_path", "left")
         return declared.withColumn("layout", F.expr(f"coalesce(layout, {_GUESSED_LAYOUT})"))
-
-
-def _literal(path: str) -> str:
-    """Keep Spark from reading a path as a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -59,7 +59,7 @@ def parse_files(files: DataFrame, kinds: Collection[str]) -> DataFrame:
 
     `reason` tells why a record is rejected, and is null if it is accepted. A file without records gives one
     row with a null `record_no`, whose `reason` is set if the file is unreadable. Where a row of `files` is only
-    a piece of a `lines` file, a column `first_line` says at which line it starts.
+    a piece of a file, a column `first_line` says at which line or array element it starts.
     """
     fields = {name: column for kind in kinds for name, column in FIELDS[kind].items()}
     fault = """CASE WHEN kind = 'other' THEN 'file name starts with neither review_ nor product_'
@@ -101,7 +101,7 @@ def _with_entries(files: DataFrame, fields: Collection[str]) -> DataFrame:
     line_number = "i + first_line" if "first_line" in files.columns else "i"
     lines = rf"transform(split(body, '\n'), (line, i) -> {entry(line_number, mark_text('line'), 'NULL')})"
     items = parse_whole(mark_text("body"), "array<string>")
-    elements = f"transform({items}, (item, i) -> {entry('i', 'item', 'NULL')})"
+    elements = f"transform({items}, (item, i) -> {entry(line_number, 'item', 'NULL')})"
 
     by_field = f"if(layout = 'columns', {parse_whole(mark_text('body'), 'map<string, map<string, string>>')}, NULL)"
     numbers = "array_distinct(flatten(transform(map_values(by_field), cells -> map_keys(cells))))"

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from acclaim.plans import ingest
-from acclaim.sources import json_folders, json_records
+from acclaim.sources import json_folders, json_records, long_files
 from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.versions import read_published
 from tests import brute_force, made_up
@@ -71,6 +71,13 @@ def test_reviews_are_those_a_plain_parser_accepts(spark, folder):
     assert_same_rows(loaded, pa.Table.from_pylist(brute_force.review_rows(files_in(folder)), loaded.schema))
 
 
+def test_numbers_keep_their_spelling_also_when_nested(spark, tmp_path):
+    line = '{"asin": "A", "vote": -0, "unixReviewTime": -0, "summary": {"k": [1.50, "2~", -0]}, "reviewText": "1~"}'
+    folder = made_up.write_tables(tmp_path, {"source_files": [("Toys/train/review_1.json", "lines", line)]})
+    row = ingest.ingest_review_files(spark, folder).first()
+    assert (row.vote, row.unix_review_time, row.summary, row.review_text) == ("-0", 0, '{"k":[1.50,"2~",-0]}', "1~")
+
+
 def test_audit_counts_like_a_plain_parser(spark, folder):
     audit = {row.file_path: row for row in ingest.source_file_audit(spark, folder).collect()}
     for file in files_in(folder):
@@ -112,10 +119,25 @@ def lay_out(root, files):
         (root / path).write_text(body)
 
 
-def test_a_long_file_of_lines_is_read_in_pieces_with_the_same_record_numbers(spark, tmp_path, monkeypatch):
-    files = [("a b/train/review_1.json", "lines", "\n".join(LINES * 50)), *FILES[1:3], FILES[11]]
+def long_values():
+    """Files that are one JSON value, with commas, brackets and quotes in their texts; whole, and broken in many ways."""
+    texts = ['a, "b], {c', "\\", '\\",', ",,", "é}]"]
+    records = [{"asin": f"A{row}", "reviewText": texts[row % 5], "image": ["x", "y"][: row % 3]} for row in range(300)]
+    columns = {name: {str(7 * row): record[name] for row, record in enumerate(records)} for name in records[0]}
+    array, table = json.dumps([*records, 5, [1, 2], {}], indent=1), json.dumps({"vote": {}, **columns, "extra": {"1": 2}})
+    arrays = [array, array[:-9], f"{array},", f"{array},[]", f"{array[:-1]}, ]", array.replace('"A250"', "A"), "[" + " " * 30 + "]"]
+    tables = [table, table[:-1], f"{table} x", table.replace('"14"', '"x"'), table.replace('"A9"', '"A9" 1'), array]
+    tables.append(table.replace('"vote": {}', '"vote": null'))
+    bodies = [("records", body) for body in arrays] + [("columns", body) for body in tables]
+    return [(f"Long/train/review_{number}.json", *body) for number, body in enumerate(bodies)]
+
+
+def test_long_files_are_read_in_pieces_with_the_same_records(spark, tmp_path, monkeypatch):
+    files = [("a b/train/review_1.json", "lines", "\n".join(LINES * 50)), *FILES[1:3], FILES[11], *long_values()]
     lay_out(tmp_path, files)
+    pq.write_table(made_up.as_table("source_files", files).drop_columns("body"), tmp_path / json_folders.MANIFEST)
     monkeypatch.setattr(json_folders, "WHOLE_FILE_BYTES", 20)
+    monkeypatch.setattr(long_files, "CHUNK_RECORDS", 64)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
     try:
         loaded = JsonFolders(spark, str(tmp_path)).load()[0].toArrow()
