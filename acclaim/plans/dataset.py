@@ -66,8 +66,8 @@ class Dataset:
         return files.signature(self.listing(*names))
 
     def reviews_in(self, listing: DataFrame) -> DataFrame:
-        """The reviews in some files of their table. Raw JSON folders can only be read as a whole."""
-        if self.json_category:
+        """The reviews in some files of their table. Raw JSON folders, like a single file, are read as a whole."""
+        if self.json_category or not files.is_folder(self.spark, self._path("reviews")):
             return self.reviews
         reader = self.spark.read.schema(SCHEMAS["reviews"]).option("basePath", self._path("reviews"))
         return spread(reader.parquet(*[files.literal(row.path) for row in listing.collect()]), "review_id")
