@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
 from acclaim.runtime import fits_broadcast
 
@@ -32,11 +33,23 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     hot = _hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
-    salts = F.coalesce("_salts", F.lit(1))
-    content = F.xxhash64(*(rows[name] for name in rows.columns))
-    dealt = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(content, salts))
-    copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+    copied = table.join(hot, list(keys), "left").withColumn("_salt", every_salt).drop("_salts")
+    return _dealt(rows, hot, keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_salt(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add column `name`, which parts the rows of each frequent key and is 0 for all others."""
+    hot = _hot_keys(rows, keys)
+    return rows.withColumn(name, F.lit(0).cast("long")) if hot is None else _dealt(rows, hot, keys, name)
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """A salt follows from a row's values and its partition, which parts even equal rows and is the same on a retry."""
+    plain = [field.name for field in rows.schema if isinstance(field.dataType, NumericType | StringType | BinaryType)]
+    placed = rows.withColumn(name, F.xxhash64(F.spark_partition_id(), *(rows[column] for column in plain)))
+    salt = F.pmod(name, F.coalesce("_salts", F.lit(1)))
+    return placed.join(hot, list(keys), "left").withColumn(name, salt).drop("_salts")
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
