@@ -17,15 +17,19 @@ from acclaim.runtime import stage
 # A group is cut into blocks of about this many members and bytes. A task compares two blocks at most.
 BLOCK_MEMBERS = 512
 BLOCK_BYTES = 4 << 20
+# A group with more blocks of strays is sifted before they are held against its other blocks.
+STRAY_BLOCKS = 2
 MEMBER_COLUMNS = ("group", "node", "rank", "size", "payload")
 
 # Given one member and an array of others, by their places in a block, which of the others it is linked to.
 Test = Callable[[int, np.ndarray], np.ndarray]
+# Given some whole groups and the components found so far, the members that might still link two components.
+Sieve = Callable[[DataFrame, DataFrame], DataFrame]
 
 _OUTCOME = "group long, node long, root long, settled boolean"
 
 
-def linked_components(members: DataFrame, tester: Callable[[np.ndarray, list[bytes]], Test]) -> DataFrame:
+def linked_components(members: DataFrame, tester: Callable[..., Test], sieve: Sieve | None = None) -> DataFrame:
     """The components `(node, root)` of all links between two members of one `group`. Unlinked nodes have no row.
 
     `members` has a row per `group` and `node`, with the node's `size` and `payload`, from which `tester` makes the
@@ -33,15 +37,20 @@ def linked_components(members: DataFrame, tester: Callable[[np.ndarray, list[byt
 
     Every block of a group is given the group's pivot, the member of the highest rank. Members that reach the pivot
     within their block are connected, so they need no test against each other: a huge group of near copies takes
-    linear work. Only the others, the strays, are then held against all blocks. No link that matters is left out.
+    linear work. Only the others, the strays, are then held against all blocks. Where they are many, `sieve` first
+    takes out the members that provably gain nothing by it. No link that matters is left out.
     """
     blocks = F.ceil(F.sum(_share())).alias("blocks")
-    pivot = F.max_by("node", F.col("rank")).alias("pivot")
+    pivot = F.max_by("node", "rank").alias("pivot")
     large = stage(members.groupBy("group").agg(blocks, pivot).where("blocks > 1"))
     if large.isEmpty():
         outcomes = _compare(members.withColumns({"cell": F.lit(0), "leads": F.lit(False)}), F.lit(False), tester)
     else:
-        outcomes = _compare_in_blocks(members, large, tester)
+        outcomes = _compare_in_blocks(members, large, tester, sieve)
+    return _components(outcomes)
+
+
+def _components(outcomes: DataFrame) -> DataFrame:
     return connected_components(outcomes.where("node != root").select("node", "root").distinct())
 
 
@@ -58,7 +67,7 @@ def _all_below(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _compare_in_blocks(members: DataFrame, large: DataFrame, tester: Callable) -> DataFrame:
+def _compare_in_blocks(members: DataFrame, large: DataFrame, tester: Callable, sieve: Sieve | None) -> DataFrame:
     placed = salted_join(members, large, ["group"], "left").fillna({"blocks": 1})
     placed = placed.withColumn("leads", F.expr("node <=> pivot"))
     cells = F.when(F.col("leads"), _all_below("blocks")).otherwise(F.array(_block("blocks")))
@@ -66,15 +75,26 @@ def _compare_in_blocks(members: DataFrame, large: DataFrame, tester: Callable) -
 
     unsettled = within.where("NOT settled").select("group", "node", "settled")
     crowd = stage(placed.where("blocks > 1").join(unsettled, ["group", "node"], "left").fillna({"settled": True}))
-    strays = crowd.where("NOT settled").groupBy("group").agg(F.ceil(F.sum(_share())).alias("stray_blocks"))
+    crowd = _with_stray_blocks(crowd)
+    unruly = F.col("stray_blocks") > STRAY_BLOCKS
+    if sieve and not crowd.where(unruly).isEmpty():
+        sifted = stage(sieve(crowd.where(unruly).drop("stray_blocks"), _components(within)))
+        crowd = crowd.where(~unruly).unionByName(_with_stray_blocks(sifted))
+
     # Cell (i, j) holds block i of the strays and block j of all members.
     as_member = F.transform(_all_below("stray_blocks"), lambda i: i * F.col("blocks") + _block("blocks"))
     as_stray = F.transform(_all_below("blocks"), lambda j: _block("stray_blocks") * F.col("blocks") + j)
     cells = F.when(F.col("settled"), as_member).otherwise(F.array_union(as_member, as_stray))
-    crossed = salted_join(crowd, strays, ["group"]).withColumn("cell", F.explode(cells))
+    crossed = crowd.withColumn("cell", F.explode(cells))
     return within.unionByName(_compare(crossed, F.col("settled"), tester))
 
 
+def _with_stray_blocks(crowd: DataFrame) -> DataFrame:
+    """The stored members of the groups that have strays, with the number of blocks that those fill."""
+    strays = crowd.where("NOT settled").groupBy("group").agg(F.ceil(F.sum(_share())).alias("stray_blocks"))
+    return salted_join(crowd, stage(strays), ["group"])
+
+
 def _compare(placed: DataFrame, connected: Column, tester: Callable) -> DataFrame:
     """Each member's smallest connected node within its cell. Members that are `connected` are so without a test."""
     columns = *MEMBER_COLUMNS, "cell", "leads", connected.alias("connected")

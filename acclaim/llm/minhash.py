@@ -1,6 +1,7 @@
 """Circulant MinHash (Li and Li, 2022), and the two tests that judge the pairs its bands bring together."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -43,14 +44,19 @@ class Similarity:
         return 100 * (sizes - differing) >= self.percent * (sizes + differing)
 
 
+def shingle_sets(texts: pa.Array, similarity: Similarity) -> Iterator[np.ndarray]:
+    """The hashes of each text's distinct shingles."""
+    words = HashedWords.split(pc.ascii_lower(texts))
+    for hashes in np.split(words.hashes, words.bounds[1:-1]):
+        yield _distinct(mixed(gram_hashes(hashes, min(similarity.shingle_words, len(hashes)))))
+
+
 def sketch(texts: pa.Array, similarity: Similarity) -> tuple[list[int], list[np.ndarray], list[bytes]]:
     """Per text: the size of its shingle set, its band keys and its parity bitmap. An empty set has no keys."""
-    words = HashedWords.split(pc.ascii_lower(texts))
     bands, rows = similarity.bands, similarity.band_rows
     weights = mixed(np.arange(1, bands * rows + 1)) | 1
     sizes, keys, bitmaps = [], [], []
-    for hashes in np.split(words.hashes, words.bounds[1:-1]):
-        shingles = _distinct(mixed(gram_hashes(hashes, min(similarity.shingle_words, len(hashes)))))
+    for shingles in shingle_sets(texts, similarity):
         values = (signature(shingles, bands * rows) + np.uint64(1)) * weights
         sizes.append(len(shingles))
         keys.append(values.reshape(bands, rows).sum(axis=1).view(np.int64) if len(shingles) else [])

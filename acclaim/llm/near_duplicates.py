@@ -2,12 +2,15 @@
 
 1. Each distinct text is sketched once, so exact copies cost nothing further.
 2. Texts that share a band are held against each other by their parity bitmaps. That discards unlike pairs without
-   their texts, and leaves small groups of suspects.
+   their texts, and leaves groups of suspects. Where a template fills a bucket with texts that are not near copies,
+   those with too many shingles of their own are ruled out by counting, not pair by pair.
 3. The texts of the suspects are fetched, and every link is confirmed on the full sets.
 """
 
+from collections.abc import Callable
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from acclaim.llm.batches import map_slices
 from acclaim.llm.documents import boxed, digest, id_and_text, row_key, with_keys
 from acclaim.llm.linking import MEMBER_COLUMNS, linked_components
-from acclaim.llm.minhash import BitmapTest, JaccardTest, Similarity, sketch
+from acclaim.llm.minhash import BitmapTest, JaccardTest, Similarity, shingle_sets, sketch
 from acclaim.operators.skew import salted_join
 from acclaim.runtime import side_by_side, stage
 
@@ -66,8 +69,11 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     candidates = _candidates(texts)
     buckets = candidates.withColumns({"group": F.explode("buckets"), "payload": F.col("bitmap")})
-    suspects = linked_components(buckets.select(*MEMBER_COLUMNS), partial(BitmapTest, similarity))
-    confirmed = linked_components(_with_texts(suspects, candidates, keyed), partial(JaccardTest, similarity))
+    fetch = partial(_with_texts, keyed, candidates)
+    sieve = partial(_contenders, fetch, similarity)
+    suspects = linked_components(buckets.select(*MEMBER_COLUMNS), partial(BitmapTest, similarity), sieve)
+    members = fetch(suspects).withColumns({"group": F.col("root"), "payload": F.col("text").cast("binary")})
+    confirmed = linked_components(stage(members.select(*MEMBER_COLUMNS)), partial(JaccardTest, similarity))
     groups = texts.join(confirmed, "node", "left").select("digest", "size", F.coalesce("root", "node").alias("group"))
     return stage(salted_join(rows, groups, ["digest"]).drop("digest"))
 
@@ -91,9 +97,29 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return stage(texts.select("node", "key", "size", "bitmap").join(buckets, "node"))
 
 
-def _with_texts(suspects: DataFrame, candidates: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The suspects as members of their groups, with their texts as payload."""
-    wanted = stage(suspects.join(candidates.select("node", "key", "size", "rank"), "node"))
-    found = with_keys(keyed, keyed["key"], wanted.select("key")).select("key", "text").dropDuplicates(["key"])
-    members = found.join(wanted, "key").withColumns({"group": F.col("root"), "payload": F.col("text").cast("binary")})
-    return stage(members.select(*MEMBER_COLUMNS))
+def _with_texts(keyed: DataFrame, candidates: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add to some distinct nodes their `text`, `size` and `rank`."""
+    wanted = stage(nodes.join(candidates.select("node", "key", "size", "rank"), "node"))
+    found = with_keys(keyed.select("key", "text"), F.col("key"), wanted.select("key"))
+    return found.dropDuplicates(["key"]).join(wanted, "key")
+
+
+def _contenders(fetch: Callable, similarity: Similarity, members: DataFrame, known: DataFrame) -> DataFrame:
+    """The members that share enough shingles with other `known` components to be a near copy of a text in one.
+
+    Such a pair has no more in common than either shares with all other components together, and the partner is no
+    smaller than the smallest member of the group.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> list:
+        return [batch["node"], batch["root"], [own.view(np.int64) for own in shingle_sets(batch["text"], similarity)]]
+
+    nodes = members.select("node").distinct().join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sets = stage(map_slices(fetch(nodes), list_shingles, "node long, root long, shingles array<long>"))
+    uses = sets.select("node", "root", F.explode("shingles").alias("shingle"))
+    shared = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("shared")).where("shared")
+    common = salted_join(uses.drop("root"), shared, ["shingle"], "semi").groupBy("node").agg(F.count("*").alias("common"))
+    smallest = members.groupBy("group").agg(F.min("size").alias("smallest"))
+    bounded = salted_join(stage(members.join(common, "node")), smallest, ["group"])
+    union = F.col("size") + F.greatest(F.col("smallest") - F.col("common"), F.lit(0))
+    return bounded.where(100 * F.col("common") >= similarity.percent * union).select(members.columns)

@@ -39,6 +39,21 @@ def test_no_link_is_lost_when_buckets_and_groups_are_cut_into_blocks(spark, monk
     assert found == bag(brute_force.near_duplicates(copies(), 85))
 
 
+def test_texts_that_only_share_a_template_are_not_compared_across_blocks(spark, monkeypatch):
+    rows, compared, compare = [(seed, f"{prose(0, 100)} {prose(1 + seed, 20)}") for seed in range(300)], [], linking._compare
+
+    def counting(placed, *arguments):
+        compared.append(placed.count())
+        return compare(placed, *arguments)
+
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 10)
+    monkeypatch.setattr(linking, "_compare", counting)
+    twins = [(1000 + doc_id, f"{text} more") for doc_id, text in rows[:100]]
+    found = near_duplicates(documents(spark, rows + twins), Similarity(85))
+    assert bag(found.select("doc_id", "component_id")) == bag((doc_id, doc_id % 1000) for doc_id, _ in rows + twins)
+    assert compared[0] > 3000 and compared[1] == 0
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, unnamed = prose(1, 200), prose(2, 200)
     group = [(5, text), (3, edited(text, 1, 1)), (None, text), (9, text), (None, unnamed), (None, unnamed)]
