@@ -19,6 +19,7 @@ from acclaim.llm.batches import map_slices, owners, ranges, run_bounds
 from acclaim.llm.documents import filled, id_and_text, row_key, with_keys
 from acclaim.llm.hashing import gram_hashes
 from acclaim.llm.words import HashedWords, TermStatistics
+from acclaim.operators.skew import salted_join
 from acclaim.runtime import stage, union_all
 
 # About this much of the benchmark is broadcast at a time.
@@ -63,26 +64,23 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     closest = F.min(F.struct(-F.col("similarity"), "item_id", "similarity")).alias("closest")
     items = F.count_distinct(F.struct("item_id")).alias("items")
     found = _leaks(docs, benchmark, matching).groupBy("key").agg(items, closest)
-    return (
-        docs.select(row_key(docs).alias("key"), docs["doc_id"].cast("long").alias("doc_id"))
-        .join(found, "key", "left")
-        .select(
-            "doc_id",
-            F.col("items").isNotNull().alias("contaminated"),
-            F.coalesce("items", F.lit(0)).alias("n_items"),
-            "closest.item_id",
-            F.coalesce("closest.similarity", F.lit(0.0)).alias("similarity"),
-        )
+    rows = stage(docs.select(row_key(docs).alias("key"), docs["doc_id"].cast("long").alias("doc_id")))
+    return salted_join(rows, found, ["key"], "left").select(
+        "doc_id",
+        F.col("items").isNotNull().alias("contaminated"),
+        F.coalesce("items", F.lit(0)).alias("n_items"),
+        "closest.item_id",
+        F.coalesce("closest.similarity", F.lit(0.0)).alias("similarity"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """`docs` with all its columns and without the rows in which `find_leaks` finds an item."""
-    return with_keys(docs, row_key(docs), _leaks(docs, benchmark, matching).select("key"), "anti")
+    return with_keys(docs, row_key(docs), _leaks(docs, benchmark, matching).select("key").distinct(), "anti")
 
 
 class SeedIndex:
-    """The seeds of some items, looked up by their first words."""
+    """The distinct seeds of each of some items, looked up by their first words."""
 
     def __init__(self, items: pa.Table, statistics: TermStatistics, matching: Matching):
         words = HashedWords.terms(items["text"].combine_chunks())
@@ -95,9 +93,12 @@ class SeedIndex:
         lengths = np.minimum(lengths, np.minimum(words.lengths[item], matching.longest_seed))
         lengths = np.maximum(lengths, matching.shortest_seed)
         places = places[places + lengths <= self.bounds[1:][item]]
+        seeds = np.zeros(len(places), np.uint64)
+        for length in np.unique(lengths[places]).tolist():
+            seeds[lengths[places] == length] = gram_hashes(self.words, length)[places[lengths[places] == length]]
         heads = gram_hashes(self.words, matching.shortest_seed)[places]
-        order = np.argsort(heads)
-        self.heads, self.places, self.lengths = heads[order], places[order], lengths[places[order]]
+        distinct = np.unique([heads, seeds, item[places].view(np.uint64)], return_index=True, axis=1)[1]
+        self.heads, self.places, self.lengths = heads[distinct], places[distinct], lengths[places[distinct]]
 
     def leaks(self, words: HashedWords) -> list[tuple]:
         """Text, item id, score, similarity, start and stop of the best alignment of each leaking pair."""
@@ -129,9 +130,8 @@ class SeedIndex:
         """Text, item, start and stop of the stretches around the hits, with room for a copy twice as long."""
         at, places = self._hits(hashes, bounds)
         texts, items = np.searchsorted(bounds, at, "right") - 1, np.searchsorted(self.bounds, places, "right") - 1
-        slack = self.matching.longest_seed
-        starts = np.maximum(at - 2 * (places - self.bounds[items]) - slack, bounds[texts])
-        stops = np.minimum(at + 2 * (self.bounds[items + 1] - places) + slack, bounds[texts + 1])
+        reach = 2 * np.diff(self.bounds)[items]
+        starts, stops = np.maximum(at - reach, bounds[texts]), np.minimum(at + reach, bounds[texts + 1])
         order = np.lexsort((starts, items))
         texts, items, starts, stops = texts[order], items[order], starts[order], stops[order]
         reached = np.maximum.accumulate(items << 32 | stops)

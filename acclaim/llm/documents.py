@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.runtime import broadcast_if_small
+from acclaim.operators.skew import lookup
 
 _DIGEST_BYTES = 16
 
 
 def filled(text: Column) -> Column:
     """The text with null as empty and with broken UTF-8 replaced."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -30,12 +30,11 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def with_keys(rows: DataFrame, key: Column, stored_keys: DataFrame, how: str = "semi") -> DataFrame:
-    """The rows whose key is in the one column of `stored_keys`, or with `how="anti"` those whose key is not.
+    """The rows whose key is among the distinct `stored_keys`, or with `how="anti"` those whose key is not.
 
     Few enough keys are broadcast, which saves shuffling the texts.
     """
-    wanted = broadcast_if_small(stored_keys.toDF("wanted"))
-    return rows.join(wanted, key == wanted["wanted"], how)
+    return lookup(rows.select(key.alias("key"), boxed(rows)), stored_keys.toDF("key"), ["key"], how).select("row.*")
 
 
 def boxed(docs: DataFrame) -> Column:

@@ -24,6 +24,8 @@ FURNITURE_WORDS = frozenset(
     complementary widget related share social newsletter subscribe ad ads advert adverts advertisement sponsor
     sponsored promo cookie cookies consent notice popup modal comment comments""".split()
 )
+# Names like "has-sidebar" or "tag-cookies" say what is near an element or what it is about, not what it is.
+INDIRECT_NAMES = ("has-", "with-", "no-", "tag-", "category-")
 # For a start tag, the open elements whose end it implies.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -172,8 +174,7 @@ def _describe(tag: str, attributes: str) -> _Element:
     """An element's label is its tag and the words of its class, id and role. Numbers differ from page to page."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    # A name like "has-sidebar" describes the layout around an element, not the element.
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(("has-", "with-", "no-"))))
+    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(INDIRECT_NAMES)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
     return _Element(".".join([tag, *words, *["hidden"] * hidden]), bool(words), furniture)

@@ -24,14 +24,15 @@ MAX_TEMPLATE_CHARS = 2_000_000
 class Scanning:
     """A match needs `containment` of a template's distinct shingles of `shingle_words` words, close together.
 
-    A window has `window_shingles` shingles and overlaps the next by all but one word of a shingle. A band is a single
-    MinHash value, since a short notice may share just one shingle with its window. There are enough bands to miss a
-    verbatim notice of that one shingle with a probability below `miss_rate`; longer templates get more chances.
+    A window has `window_shingles` shingles, and the next begins `stride` shingles later. A band is a single MinHash
+    value, since a short notice may share just one shingle with a window. There are enough bands for one window to miss
+    even that with a probability below `miss_rate`; overlapping windows and longer templates get more chances.
     """
 
     containment: float = 0.8
     shingle_words: int = 3
     window_shingles: int = 4
+    stride: int = 2
     miss_rate: float = 1e-4
 
     @property
@@ -102,7 +103,7 @@ def _banded(texts: DataFrame, kept: list[str], scanning: Scanning) -> DataFrame:
     Nothing here takes a lambda, so from the scan to the join Spark compiles one loop that stores none of these rows.
     """
     last = F.size("words") - scanning.shingle_words
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(scanning.window_shingles)))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(scanning.stride)))
     windows = texts.withColumn("start", F.explode(starts))
 
     def shingle(slot: int) -> Column:

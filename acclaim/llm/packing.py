@@ -19,6 +19,7 @@ from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, o
 from acclaim.llm.documents import id_and_text
 from acclaim.llm.tokenizing import encode_documents, tokenizer_path
 from acclaim.llm.words import HashedWords, TermStatistics
+from acclaim.operators.skew import with_salt
 
 _SEQUENCE_BITS = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -42,7 +43,8 @@ def pack_documents(
     A seed document opens a window and its best unused neighbours fill it. The one that overflows is cut, and its
     rest is the seed of the next window, so only the last sequence of a shard is short. A row is a piece: `length`
     ids from `start` of a document with `doc_tokens` ids, at `offset` in `sequence_id`; `ids` holds them as
-    little-endian uint32. Sequence ids are consecutive within a shard and do not depend on the table's layout.
+    little-endian uint32. Sequence ids are consecutive within a shard. They depend on the table's layout only if one
+    row occurs hundreds of times.
 
     A null or empty text is `end_id` alone, and a long text runs through consecutive sequences. Every row is packed,
     also with a null or repeated id. Equal scores go to the smaller id. An empty table gives no rows.
@@ -67,7 +69,8 @@ def pack_documents(
                 yield [doc_ids.take(docs_of), starts, lengths, np.diff(bounds)[docs_of], *where, pieces]
                 packed += len(ids)
 
-    dealt = id_and_text(docs).select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"), "*")
+    hashed = with_salt(id_and_text(docs).withColumn("hash", F.xxhash64("doc_id", "text")), ["hash"], "salt")
+    dealt = hashed.select(F.pmod(F.xxhash64("hash", "salt"), F.lit(shards)).alias("shard"), "doc_id", "text")
     return map_partitions(dealt.repartition("shard").sortWithinPartitions(*dealt.columns), pack, _PIECES)
 
 
@@ -129,7 +132,7 @@ def _weight(text_bytes: int, documents: int) -> int:
 
 
 def _portions(rows: Iterator[tuple], most_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The ids and texts of a shard: one portion, unless giant or wholly identical rows have overfilled it."""
+    """The ids and texts of a shard: one portion, unless giant or repeated rows have overfilled it."""
     doc_ids, texts, held = [], [], 0
     for _, doc_id, text in rows:
         if held >= most_bytes:

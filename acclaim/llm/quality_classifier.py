@@ -20,7 +20,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
     labels is an example of both. A null text is an empty one. Without examples, the model scores everything 0.5.
     """
     texts = id_and_text(docs)
-    usable = labels.select("doc_id", "label").where("label IN (0, 1)").distinct().join(texts, "doc_id", "semi")
+    known = texts.select("doc_id").distinct()
+    usable = labels.select("doc_id", "label").where("label IN (0, 1)").distinct().join(known, "doc_id")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(training.sample_rows)
     examples = texts.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int")).distinct()
     sample = examples.orderBy(F.xxhash64("text"), "label").limit(training.sample_rows)

@@ -74,7 +74,7 @@ def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A polynomial hash of every `length` consecutive bytes, from prefix sums."""
     powers, inverses = _powers(1 << len(data).bit_length())
     prefixes = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * powers[1 : len(data) + 1], out=prefixes[1:])
+    np.cumsum((data + 1) * powers[1 : len(data) + 1], out=prefixes[1:])
     return (prefixes[length:] - prefixes[:-length]) * inverses[: len(data) - length + 1]
 
 

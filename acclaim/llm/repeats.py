@@ -63,7 +63,7 @@ def _with_spans(docs: DataFrame, window: int, *columns: Column | str) -> DataFra
     pieces = docs.select(key, filled(docs["text"]).cast("binary").alias("data"))
     anchor_lengths = sorted({max(1, window // 3), max(1, window * 7 // 8), window})
     spans = _maximal(_repeated_spans(pieces, window, anchor_lengths))
-    return docs.select(key, *columns).join(spans, "key", "left")
+    return salted_join(docs.select(key, *columns), spans, ["key"], "left")
 
 
 def _repeated_spans(pieces: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:
@@ -108,7 +108,7 @@ def _maximal(spans: DataFrame) -> DataFrame:
     """Per key, the ordered array of its spans, with those that touch or overlap merged."""
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
+    opened = spans.distinct().withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
     numbered = opened.withColumn("number", F.count_if("opens").over(in_order))
     span = F.struct(F.min("start").alias("start"), F.max("stop").alias("stop"))
     merged = numbered.groupBy("key", "number").agg(span.alias("span"))

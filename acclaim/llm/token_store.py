@@ -44,8 +44,9 @@ def write_tokens(docs: DataFrame, path: str, end_id: int, tokenizer: str | None
             yield [[value] for value in (batch["part"][0].as_py(), start, len(ids), *index, words.tobytes())]
             start += len(ids)
 
-    order = F.asc_nulls_last("doc_id"), "digest"
-    texts = id_and_text(docs).withColumn("digest", digest(F.col("text")))
+    # The order among wholly equal rows makes no difference, so they may be parted by where they come from.
+    order = F.asc_nulls_last("doc_id"), "digest", "origin"
+    texts = id_and_text(docs).withColumns({"digest": digest(F.col("text")), "origin": F.spark_partition_id()})
     ordered = texts.orderBy(*order).select(F.spark_partition_id().alias("part"), "doc_id", "text")
     map_partitions(ordered, encode, _SEGMENTS).write.options(**_WRITER_OPTIONS).parquet(f"{path}/segments")
 
