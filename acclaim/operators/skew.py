@@ -23,14 +23,16 @@ def lookup(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "
     return salted_join(rows, stored, keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
     """`rows.join(table, keys, how)` for an inner, left, semi or anti join with few rows of `table` per key.
 
     The rows of each frequent key are dealt over many tasks, and its rows of `table` are copied to each of them.
     Frequent keys are found in a sample, which decides where rows go but never which rows come out. That reads the
-    key columns of `rows` once more, so they should be stored.
+    key columns of `rows` once more; if they are costly, pass as `counted` a stored table with keys as frequent.
     """
-    hot = _hot_keys(rows, keys)
+    hot = _hot_keys(rows if counted is None else counted, keys)
     if hot is None:
         return rows.join(table, list(keys), how)
     every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
