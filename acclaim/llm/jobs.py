@@ -77,7 +77,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its learned quality. The labels of a quarter of the documents are held out to judge the model."""
     docs, held_out = read_corpus_table(spark, folder), _held_out(4, 2)
-    labels = read_corpus_table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
     predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
     scored = score_quality(docs, train_quality_model(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -66,9 +66,11 @@ def find_licenses(
     wanted = known.select("template", "license", "family", _shingles("words", scanning).alias("wanted"))
     matched = F.size(F.array_intersect("wanted", _shingles("passage", scanning)))
     counted = passages.join(F.broadcast(wanted), "template").withColumn("size", F.size("wanted"))
-    best = counted.groupBy("doc_id", "text_hash", "template", "license", "family", "size").agg(F.max(matched).alias("matched"))
-    verified = best.withColumn("containment", F.expr("matched / size")).where(F.col("containment") >= scanning.containment)
+    per_template = counted.groupBy("doc_id", "text_hash", "template", "license", "family", "size")
+    best = per_template.agg(F.max(matched).alias("matched")).withColumn("containment", F.expr("matched / size"))
+    verified = best.where(F.col("containment") >= scanning.containment)
 
+    # Within a family, each shingle found speaks for a template and each one missing against it.
     rivals = Window.partitionBy("doc_id", "text_hash", "family").orderBy(F.expr("size - 2 * matched"))
     winners = verified.withColumn("place", F.rank().over(rivals)).where("family IS NULL OR place = 1")
     found = winners.groupBy("doc_id", "text_hash", "license").agg(F.max("containment").alias("containment"))

@@ -24,7 +24,7 @@ from acclaim.runtime import side_by_side, stage
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """A row per row of `docs`: `n_shingles`, the smallest id it is connected to, `component_id`, and if that is its own.
+    """A row per row of `docs`: `n_shingles`, the smallest connected id as `component_id`, and whether it is `kept`.
 
     Words are what stands between ASCII white space, with A-Z lowered. A text shorter than a shingle is one shingle.
     A null, empty or blank text has none and is linked with nothing. Long texts are compared whole. Links join texts,
@@ -118,7 +118,8 @@ def _contenders(fetch: Callable, similarity: Similarity, members: DataFrame, kno
     sets = stage(map_slices(fetch(nodes), list_shingles, "node long, root long, shingles array<long>"))
     uses = sets.select("node", "root", F.explode("shingles").alias("shingle"))
     shared = uses.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("shared")).where("shared")
-    common = salted_join(uses.drop("root"), shared, ["shingle"], "semi").groupBy("node").agg(F.count("*").alias("common"))
+    open_uses = salted_join(uses.drop("root"), shared, ["shingle"], "semi")
+    common = open_uses.groupBy("node").agg(F.count("*").alias("common"))
     smallest = members.groupBy("group").agg(F.min("size").alias("smallest"))
     bounded = salted_join(stage(members.join(common, "node")), smallest, ["group"])
     union = F.col("size") + F.greatest(F.col("smallest") - F.col("common"), F.lit(0))

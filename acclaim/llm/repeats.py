@@ -27,7 +27,10 @@ from acclaim.runtime import stage, union_all
 # The most distinct runs that are sorted together in one task.
 BUCKET_RUNS = 4096
 
+# `copies` runs in a row, each `size` bytes long and with the same `digest`, cover a piece from `start` up to `stop`.
 _RUNS = "key binary, start int, stop int, size int, copies int, anchor long, digest binary"
+# A distinct run, whether it is `known` to be repeated whole, and whether its bucket is `deferred` to a further pass.
+_FETCHED = "anchor long, digest binary, known boolean, deferred boolean, data binary"
 
 
 def find_repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -42,8 +45,8 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     plain = id_and_text(docs)
     marked = _with_spans(plain, window, "doc_id", plain["text"].cast("binary").alias("data"))
     kept = F.coalesce(_without_spans(marked, F.col("data"), as_text=False), "data")
-    spans = F.coalesce("spans", F.array())
-    return marked.select("doc_id", F.length("data").cast("long").alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
+    size, spans = F.length("data").cast("long"), F.coalesce("spans", F.array())
+    return marked.select("doc_id", size.alias("n_bytes"), spans.alias("spans"), kept.alias("kept"))
 
 
 def remove_repeats(docs: DataFrame, window: int) -> DataFrame:
@@ -86,10 +89,10 @@ def _fetch(kinds: DataFrame, pieces: DataFrame) -> DataFrame:
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     flags = F.expr("copies > 1").alias("known"), (F.col("kinds") > BUCKET_RUNS).alias("deferred")
     run = F.struct("source.start", "source.size", "anchor", "digest", *flags)
-    wanted = salted_join(kinds, mixed, ["anchor"]).groupBy("source.key").agg(F.collect_list(run).alias("runs"))
-    wanted = stage(wanted)
+    contested = salted_join(kinds, mixed, ["anchor"])
+    wanted = stage(contested.groupBy("source.key").agg(F.collect_list(run).alias("runs")))
     sources = with_keys(pieces, pieces["key"], wanted.select("key")).dropDuplicates(["key"]).join(wanted, "key")
-    return stage(map_slices(sources, _cut_runs, "anchor long, digest binary, known boolean, deferred boolean, data binary"))
+    return stage(map_slices(sources, _cut_runs, _FETCHED))
 
 
 def _repeated_parts(fetched: DataFrame, window: int, anchor_lengths: list[int]) -> DataFrame:

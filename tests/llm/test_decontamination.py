@@ -35,7 +35,7 @@ def leaking():
         f"{prose(8, 30_000)} {ITEMS[0][1]}",
         *[ITEMS[0][1]] * 20,
     ]
-    rows = [(number, f"{prose(number, 50)} {passage} {prose(50 + number, 20)}") for number, passage in enumerate(passages)]
+    rows = [(seed, f"{prose(seed, 50)} {passage} {prose(50 + seed, 20)}") for seed, passage in enumerate(passages)]
     return [*rows, rows[0], (None, ITEMS[1][1])]
 
 

@@ -33,7 +33,8 @@ def test_whole_texts_decide_even_against_a_much_larger_sample(spark):
     model = train_language_model(documents(spark, taught * 2 + useless, LABELLED))
     assert sorted(model) == ["aa", "bb"]
     mostly_later = f"{prose(4, 500, LANGUAGES['aa'])} {prose(5, 5000, LANGUAGES['bb'])}"
-    rows = [(1, prose(6, 20, LANGUAGES["aa"]).upper()), (2, prose(7, 20, LANGUAGES["bb"])), (3, mostly_later), *odd_rows()]
+    rows = [(1, prose(6, 20, LANGUAGES["aa"]).upper()), (2, prose(7, 20, LANGUAGES["bb"])), (3, mostly_later)]
+    rows += odd_rows()
     found = identify_languages(documents(spark, rows), model).collect()
     assert bag(row[:1] for row in found) == bag(row[:1] for row in rows) and all(0 <= row.score <= 1 for row in found)
     assert {(1, "aa"), (2, "bb"), (3, "bb")} <= {row[:2] for row in found}

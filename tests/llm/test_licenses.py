@@ -30,7 +30,8 @@ def test_containment_is_exact_and_needs_the_wording_in_one_place(spark):
 
     wording = prose(1, 100)
     rows = [(changes, f"{prose(2, 333)} {edited(wording, changes, changes)} {prose(3, 50)}") for changes in range(14)]
-    shares = [(doc_id, "own", len(shingles(wording) & shingles(text)) / len(shingles(wording))) for doc_id, text in rows]
+    wanted = shingles(wording)
+    shares = [(doc_id, "own", len(wanted & shingles(text)) / len(wanted)) for doc_id, text in rows]
     words = wording.split()
     scattered = (99, " ".join([*words[:50], prose(4, 2000), *words[50:]]))
     found = find_licenses(documents(spark, [*rows, scattered]), [Template("own", wording)])

@@ -40,7 +40,8 @@ def test_no_link_is_lost_when_buckets_and_groups_are_cut_into_blocks(spark, monk
 
 
 def test_texts_that_only_share_a_template_are_not_compared_across_blocks(spark, monkeypatch):
-    rows, compared, compare = [(seed, f"{prose(0, 100)} {prose(1 + seed, 20)}") for seed in range(300)], [], linking._compare
+    rows = [(seed, f"{prose(0, 100)} {prose(1 + seed, 20)}") for seed in range(300)]
+    compared, compare = [], linking._compare
 
     def counting(placed, *arguments):
         compared.append(placed.count())
@@ -72,7 +73,7 @@ def test_components_of_chains_and_stars_span_tasks(spark):
     links = [*zip(chain, chain[1:]), *((1000 + leaf, 2500) for leaf in range(3000) if leaf != 1500), (9000, 9001)]
     with many_partitions(spark):
         found = bag(connected_components(local_table(spark, [(max(link), min(link)) for link in links], EDGES)))
-    assert found == bag((node, first) for first, size in ((0, 200), (1000, 3000), (9000, 2)) for node in range(first, first + size))
+    assert found == bag((node, own[0]) for own in (range(200), range(1000, 4000), (9000, 9001)) for node in own)
 
 
 def test_all_values_of_a_signature_come_from_shifts_of_one_permutation():
@@ -93,7 +94,8 @@ def test_pairs_at_the_threshold_share_bands_as_often_as_planned():
 @pytest.mark.parametrize(("percent", "false_passes"), [(30, 0.15), (85, 0.02)])
 def test_bitmaps_never_rule_out_near_copies_and_rarely_pass_others(percent, false_passes):
     draw = np.random.default_rng(0)
-    sets = [set(range(start, start + size)) for start, size in zip(draw.integers(0, 30, 200), draw.integers(1, 300, 200))]
+    starts, sizes = draw.integers(0, 30, 200), draw.integers(1, 300, 200)
+    sets = [set(range(start, start + size)) for start, size in zip(starts, sizes)]
     bitmaps = [parity_bitmap(mixed(np.array(list(own)))) for own in sets]
     test = BitmapTest(Similarity(percent), np.array([len(own) for own in sets]), bitmaps)
     passed = np.array([test(member, np.arange(len(sets))) for member in range(len(sets))])

@@ -25,7 +25,7 @@ MENU = " | ".join(prose(2, 120).split())
 
 
 def test_counts_equal_their_sql_statement(spark):
-    texts = ["a b c a b c d", "a a a a", "a a a", "x\nx\n \n \nx \nx", "a b\nc a b c", "#1 & <b>é</b>", "a b", "c a b c"]
+    texts = ["a b c a b c d", "a a a a", "a a a", "x\nx\n \n \nx \nx", "a b\nc a b c", "a b", "c a b c", "#1 & <é>"]
     docs = documents(spark, [*enumerate([*texts, f"{BODY} {BODY}", prose(3, 49), prose(3, 50)]), *odd_rows()])
     with duckdb.connect() as database:
         database.register("documents", docs.select("doc_id", "text").toArrow())
@@ -34,7 +34,8 @@ def test_counts_equal_their_sql_statement(spark):
 
 
 def test_each_rule_removes_its_lines_and_heavy_losses_reject(spark):
-    texts = [f"{line}\n{BODY}" for line in LINES] + [f"{BODY}\n{MENU}", f"We say it twice.\n{BODY}\nWe say it twice.", None]
+    texts = [f"{line}\n{BODY}" for line in LINES]
+    texts += [f"{BODY}\n{MENU}", f"We say it twice.\n{BODY}\nWe say it twice.", None]
     *single, menu, twice, null = sorted(assess_documents(documents(spark, enumerate(texts))).collect())
     for row, failures in zip(single, LINES.values()):
         assert (row.n_punctuation_lines, row.n_navigation_lines, row.n_boilerplate_lines) == failures
@@ -75,7 +76,8 @@ def test_training_is_bounded_and_ignores_row_order_and_unusable_labels(spark):
     labels, training = [(number, number % 2) for number in range(60)], Training(buckets=1 << 12, sample_rows=40)
 
     def trained(rows, labels):
-        return train_quality_model(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, label int"), training)
+        table = documents(spark, labels, "doc_id long, label int")
+        return train_quality_model(documents(spark, rows), table, training)
 
     model = trained(rows, labels)
     other = trained(rows[::-1] + rows[:9], [*labels[::-1], *labels[:9], (None, 1), (70, None), (71, 5), (999, 0)])
