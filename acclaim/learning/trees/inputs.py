@@ -122,8 +122,10 @@ def _quantile_cuts(levels: DataFrame) -> DataFrame:
     whole, ordered = "(PARTITION BY trial, column)", "(PARTITION BY trial, column ORDER BY low)"
     capped = levels.selectExpr("*", f"least(size * {DENSE_BINS}, sum(size) OVER {whole}) AS share")
     quantile = f"floor((sum(share) OVER {ordered} - share / 2) / sum(share) OVER {whole} * {DENSE_BINS})"
-    binned = capped.selectExpr("*", f"if(count(*) OVER {whole} > {DENSE_BINS}, {quantile}, rank() OVER {ordered}) AS bin")
-    cuts = binned.selectExpr("*", f"if(lead(bin) OVER {ordered} > bin, (high + lead(low) OVER {ordered}) / 2, NULL) AS cut")
+    many = f"count(*) OVER {whole} > {DENSE_BINS}"
+    binned = capped.selectExpr("*", f"if({many}, {quantile}, rank() OVER {ordered}) AS bin")
+    half_way = f"(high + lead(low) OVER {ordered}) / 2"
+    cuts = binned.selectExpr("*", f"if(lead(bin) OVER {ordered} > bin, {half_way}, NULL) AS cut")
     return cuts.groupBy("trial", "column").agg(F.sort_array(F.collect_list("cut")))
 
 

@@ -33,7 +33,8 @@ def whole_documents(stored: DataFrame) -> DataFrame:
     """
     reviews = stored.where("asin IS NOT NULL").select(*PRODUCT_KEY, "review_id", *JOINED.values())
     popular = checkpoint(reviews.groupBy(*PRODUCT_KEY).count().where(f"count > {POPULAR_REVIEWS}").drop("count"))
-    as_part = "review_id AS first_review_id", "1L AS review_rows", *[f"{text} AS {name}" for name, text in JOINED.items()]
+    renamed = [f"{text} AS {name}" for name, text in JOINED.items()]
+    as_part = "review_id AS first_review_id", "1L AS review_rows", *renamed
     parts = lookup(reviews, popular, PRODUCT_KEY, "anti").selectExpr(*PRODUCT_KEY, *as_part)
     parts = parts.unionByName(document_parts(lookup(reviews, popular, PRODUCT_KEY, "semi")))
     texts = [_joined(name, "first_review_id").alias(name) for name in JOINED]

@@ -37,8 +37,8 @@ def category_ensembles_job(spark: SparkSession, source: Source, output: str | No
     inputs = _inputs(data, reviews, products)
     reviewed = inputs.where("review_rows > 0")
     training = "label IS NOT NULL AND review_rows > 0"
-    sizes = F.expr(f"count_if({training}) AS training_count"), F.expr(f"count_if({training} AND label = 1) AS positives")
-    categories = checkpoint(inputs.groupBy("category").agg(*sizes))
+    sizes = f"count_if({training}) AS training_count", f"count_if({training} AND label = 1) AS positives"
+    categories = checkpoint(inputs.groupBy("category").agg(*map(F.expr, sizes)))
     trainable, unscored = F.expr("positives BETWEEN 1 AND training_count - 1"), local_table(spark, [], _SCORES)
 
     def train_and_score(category: str) -> DataFrame:

@@ -131,7 +131,7 @@ def boosting_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weighted_classifiers(spark: SparkSession, source: Source) -> DataFrame:
-    """Train each classifier of the boosting under the row weights that its first stage leaves, and score all examples."""
+    """Train each boosted classifier under the row weights that the first stage leaves, and score all examples."""
     trial, members = Trials.holdout(Dataset.of(spark, source).examples(models.WIDE_FEATURES)), models.BOOSTING.members
     first_stage = AdaBoost(dict(islice(members.items(), 1))).fit(trial.train).stages(trial.rows)
     boosted = F.expr("if(training, exp(if(vote = label, -alpha, alpha)), NULL) AS weight")

@@ -49,7 +49,11 @@ def _deliveries(data: Dataset, folder: str, lists: Sequence[str], cutoff: int) -
 
 
 def _pending(
-    data: Dataset, deliveries: Deliveries, store: FeatureStore | VocabularyStore, cutoff: int, splits: Sequence[str] = ()
+    data: Dataset,
+    deliveries: Deliveries,
+    store: FeatureStore | VocabularyStore,
+    cutoff: int,
+    splits: Sequence[str] = (),
 ) -> Iterator[Load]:
     """The loads that the store lacks. Each delivery makes two; reviews without a time count as new."""
     before = f"unix_review_time < {cutoff:d}"

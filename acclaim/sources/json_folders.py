@@ -54,9 +54,11 @@ class JsonFolders:
         is_short = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
         whole = self.spark.read.text(path, wholetext=True, **options).where(is_short)
         parts = [triage(self._with_layout(whole.selectExpr("_metadata.file_path AS uri", "value AS body")), kind)]
-        for layout, paths in self._by_layout(self.spark.read.load(path, "binaryFile", **options).where(~is_short)).items():
+        long_files = self.spark.read.load(path, "binaryFile", **options).where(~is_short)
+        for layout, paths in self._by_layout(long_files).items():
             if layout == "lines":
-                lines = number_by_bucket(self._cut(paths, layout, "\n"), "first_line", ["uri"], F.col("piece"), ["place"])
+                lines = self._cut(paths, layout, "\n")
+                lines = number_by_bucket(lines, "first_line", ["uri"], F.col("piece"), ["place"])
                 parts.append(triage(self._with_path(lines), kind))
             elif layout in ("records", "columns"):
                 records = stage(triage(self._with_path(in_chunks(self._cut(paths, layout, ","))), kind))

@@ -39,7 +39,8 @@ def in_chunks(fragments: DataFrame) -> DataFrame:
     arrays = elements.agg(F.expr(f"'[' || {cells} || ']' AS body"), F.expr("min(entry) AS first_line"))
 
     names = entries.where("layout = 'columns' AND opened < 2").select("uri", "field", "name")
-    fields = filled.where("layout = 'columns'").groupBy("uri", "layout", chunk, "field").agg(F.expr(f"{cells} AS cells"))
+    by_field = filled.where("layout = 'columns'").groupBy("uri", "layout", chunk, "field")
+    fields = by_field.agg(F.expr(f"{cells} AS cells"))
     members = "listagg(name || ':{' || cells || '}', ',') WITHIN GROUP (ORDER BY field)"
     named = lookup(stage(fields), names, ["uri", "field"]).groupBy("uri", "layout", "chunk")
     objects = named.agg(F.expr(f"'{{' || {members} || '}}' AS body"), F.expr("0L AS first_line"))
@@ -57,7 +58,8 @@ def _entries(fragments: DataFrame) -> DataFrame:
     def running(rows: DataFrame, **amounts: str) -> DataFrame:
         return stage(totals_before(rows, amounts, ["uri"], "piece", ["place"]))
 
-    quoted = running(fragments.selectExpr("*", f"""regexp_count({_UNESCAPED}, '"') AS quotes"""), quotes_before="quotes")
+    quotes = f"""regexp_count({_UNESCAPED}, '"') AS quotes"""
+    quoted = running(fragments.selectExpr("*", quotes), quotes_before="quotes")
     outside = f"""regexp_replace(repeat('"', int(quotes_before % 2)) || {_UNESCAPED}, '"[^"]*+"?', '')"""
     change = rf"regexp_count({outside}, r'[\[{{]') - regexp_count({outside}, r'[\]}}]') AS change"
     nested = running(quoted.selectExpr("*", change), depth="change")

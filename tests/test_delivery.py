@@ -88,7 +88,8 @@ def test_each_category_gets_the_ensemble_that_it_would_get_alone(spark, odd, tmp
     assert_reloaded_model_agrees(odd, f"{output}/category_ensembles/models/category-Music", "test2", alone)
     assert dict(found.dropna().groupBy("category").count().collect()) == {"Music": 42, "Opposite": 42}
     assert found.count() == 3 * 45
-    assert [row.category for row in read_published(spark, f"{output}/category_ensembles/untrained").collect()] == ["One class"]
+    untrained = read_published(spark, f"{output}/category_ensembles/untrained")
+    assert [row.category for row in untrained.collect()] == ["One class"]
 
 
 def test_retraining_uses_each_released_label_once_and_predicts_the_rest(spark, odd):

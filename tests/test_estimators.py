@@ -27,7 +27,8 @@ def test_a_learner_is_tuned_and_saved_inside_an_mllib_pipeline(spark, tmp_path):
 
 
 def test_text_weighting_and_a_classifier_are_one_stage_that_can_be_saved(spark, tmp_path):
-    rows = spark.range(40).selectExpr("string(id) AS asin", "int(id % 2) AS label", "if(label = 1, 'GEM', 'flaw') AS raw")
+    raw = "if(label = 1, 'GEM', 'flaw') AS raw"
+    rows = spark.range(40).selectExpr("string(id) AS asin", "int(id % 2) AS label", raw)
     chain = Classifier(TextPipeline(Forest.single_tree(1, "gini"), columns={"review": "clean"}))
     cleaning = SQLTransformer(statement="SELECT *, lower(raw) || ' song w' || asin AS clean FROM __THIS__")
     Pipeline(stages=[cleaning, chain]).fit(rows.where("int(asin) < 30")).save(f"{tmp_path}/chain")

@@ -120,12 +120,14 @@ def lay_out(root, files):
 
 
 def long_values():
-    """Files that are one JSON value, with commas, brackets and quotes in their texts; whole, and broken in many ways."""
+    """Made-up files of one JSON value with commas, brackets and quotes in its texts; whole, and variously broken."""
     texts = ['a, "b], {c', "\\", '\\",', ",,", "é}]"]
     records = [{"asin": f"A{row}", "reviewText": texts[row % 5], "image": ["x", "y"][: row % 3]} for row in range(300)]
     columns = {name: {str(7 * row): record[name] for row, record in enumerate(records)} for name in records[0]}
-    array, table = json.dumps([*records, 5, [1, 2], {}], indent=1), json.dumps({"vote": {}, **columns, "extra": {"1": 2}})
-    arrays = [array, array[:-9], f"{array},", f"{array},[]", f"{array[:-1]}, ]", array.replace('"A250"', "A"), "[" + " " * 30 + "]"]
+    array = json.dumps([*records, 5, [1, 2], {}], indent=1)
+    table = json.dumps({"vote": {}, **columns, "extra": {"1": 2}})
+    arrays = [array, array[:-9], f"{array},", f"{array},[]", f"{array[:-1]}, ]", array.replace('"A250"', "A")]
+    arrays.append("[" + " " * 30 + "]")
     tables = [table, table[:-1], f"{table} x", table.replace('"14"', '"x"'), table.replace('"A9"', '"A9" 1'), array]
     tables.append(table.replace('"vote": {}', '"vote": null'))
     bodies = [("records", body) for body in arrays] + [("columns", body) for body in tables]

@@ -61,4 +61,5 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
 
 def test_few_rows_with_long_strings_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_TEXT_BYTES", 100)
-    assert [runtime.fits_broadcast(spark.range(2).selectExpr(f"repeat('x', {size})")) for size in (50, 51)] == [True, False]
+    tables = [spark.range(2).selectExpr(f"repeat('x', {size})") for size in (50, 51)]
+    assert [runtime.fits_broadcast(table) for table in tables] == [True, False]

@@ -79,7 +79,8 @@ def test_a_nested_rewrite_of_equal_size_is_noticed_and_a_label_change_rescores_n
     nested.parent.mkdir(parents=True)
     folder = made_up.write_tables(tmp_path, made_up.WORD_LISTS | {"products": [("A", "train", 0)]})
     for verified in (True, False):
-        pq.write_table(made_up.as_table("reviews", [(1, "train", "A", "U", 0, None, verified, "good", "", None)]), nested)
+        review = 1, "train", "A", "U", 0, None, verified, "good", "", None
+        pq.write_table(made_up.as_table("reviews", [review]), nested)
         sizes.add(nested.stat().st_size)
         assert stored.scored_reviews_checkpoint(spark, folder).first().verified == verified
     assert len(sizes) == 1

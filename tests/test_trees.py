@@ -66,7 +66,8 @@ def test_thresholds_come_from_all_rows_and_keep_rare_values(spark):
 
 def test_the_subsets_of_sparse_nodes_overlap_only_by_chance():
     width, nodes = 10_000, np.arange(16)
-    full_rows = {"lengths": np.full(16, width), "columns": np.tile(np.arange(width), 16), "bins": np.ones(16 * width, int)}
+    columns = np.tile(np.arange(width), 16)
+    full_rows = {"lengths": np.full(16, width), "columns": columns, "bins": np.ones_like(columns)}
     matrix = SparseMatrix(full_rows, Forest.random(2, 5).rules, width)
     seen = [matrix.histogram(node_id(tree, 16 + nodes), nodes, nodes, {"size": np.ones(16)}) for tree in (0, 1)]
     assert np.bincount(seen[0]["node"]) == pytest.approx(100, abs=35)

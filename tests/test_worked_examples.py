@@ -23,7 +23,8 @@ SCORES = [(1, 0.9)] * 3 + [(0, 0.8)] + [(1, 0.5)] * 2 + [(0, 0.1)] * 4
 
 @pytest.fixture
 def scored(spark):
-    return local_table(spark, SCORES, "label int, probability double").selectExpr("*", "int(probability > 0.5) AS prediction")
+    rows = local_table(spark, SCORES, "label int, probability double")
+    return rows.selectExpr("*", "int(probability > 0.5) AS prediction")
 
 
 def test_every_feature_of_a_product(spark, tmp_path):
