@@ -99,7 +99,7 @@ def _subwords(vocabulary: pa.Array, training: Training) -> tuple[np.ndarray, np.
 
 
 def _word_pairs(words: Words, training: Training) -> np.ndarray:
-    """The bucket of each word together with the one before it. All doubled words share one, so stuttering is learned."""
+    """The bucket of each word with the one before it. All doubled words share one, so stuttering can be learned."""
     hashes = string_hashes(words.vocabulary).take(words.ids)
     before = np.roll(hashes, 1)
     before[words.bounds[:-1][words.lengths > 0]] = 0

@@ -11,7 +11,8 @@ TREE_ALONE = Pruning(furniture_weight=1, outside_weight=1)
 # Pages that are alone on their host, some of them deliberately broken, and their main texts.
 LONE_PAGES = {
     """<title>Tab</title><style>p{}</style><header><h1>Site</h1></header><nav>Menu</nav>
-    <div class="cookie-bar">Yes?</div><div class="page has-sidebar"><main><article><header><h1>Head &amp; line</h1></header>
+    <div class="cookie-bar">Yes?</div><div class="page has-sidebar"><main><article>
+    <header><h1>Head &amp; line</h1></header>
     <p>One <b>bold</b>ly\n  said<span class="ad"><span>Buy</span> now</span>, <a href="/x" title="a > b">linked</a>.
     <script>if (a < b) write("</p>")</script><p>Two<br>lines &#233; 1 < 2<!-- <p>gone</p> --><ul><li>a<li>b</ul>
     <table><tr><td>c<td>d</table><form><label>Name</label></form><p hidden>Secret</p><footer>Tags</footer></article>
