@@ -1,4 +1,4 @@
-"""Running NumPy and Arrow code over the rows of a table, a few megabytes at a time."""
+"""Running NumPy and Arrow code over the rows of a table, a megabyte at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -13,32 +13,38 @@ from pyspark.sql.types import StructType
 
 from acclaim.learning.shipping import ship_package
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _VARIABLE_TYPES = (pa.string(), pa.binary(), pa.large_string(), pa.large_binary())
 
 Slices = Iterator[pa.RecordBatch]
 
 
-def map_partitions(rows: DataFrame, work: Callable[[Slices], Iterable[Sequence]], schema: str) -> DataFrame:
+def map_partitions(
+    rows: DataFrame, work: Callable[[Slices], Iterable[Sequence]], schema: str, slice_bytes: int | None = None
+) -> DataFrame:
     """Give `work` each partition in non-empty slices. It yields lists of columns in the order of `schema`.
 
-    A slice holds `SLICE_BYTES` of text and one more row at most.
+    A slice holds `slice_bytes` of text, by default `SLICE_BYTES`, and one more row at most.
     """
     ship_package(rows.sparkSession)
-    declared, slice_bytes = StructType.fromDDL(schema), SLICE_BYTES
+    declared, slice_bytes = StructType.fromDDL(schema), slice_bytes or SLICE_BYTES
     fields = to_arrow_schema(declared)
 
     def run(batches: Slices) -> Slices:
-        for columns in work(_slices(batches, slice_bytes)):
+        for columns in work(in_slices(batches, slice_bytes)):
             yield pa.record_batch(list(columns), schema=fields)
+        # The worker lives on, and would keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)
 
 
-def map_slices(rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int | None = None
+) -> DataFrame:
     """Like `map_partitions`, for work that turns one slice into one list of columns."""
-    return map_partitions(rows, lambda slices: map(work, slices), schema)
+    return map_partitions(rows, lambda slices: map(work, slices), schema, slice_bytes)
 
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[..., Sequence], schema: str) -> DataFrame:
@@ -66,7 +72,7 @@ def sliced_function(spark: SparkSession, work: Callable[..., Sequence], schema:
 
     def run(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])
-        results = [pa.record_batch(list(work(part)), schema=fields) for part in _slices([batch], slice_bytes)]
+        results = [pa.record_batch(list(work(part)), schema=fields) for part in in_slices([batch], slice_bytes)]
         return pa.concat_batches(results).to_struct_array()
 
     # Marked so that a filter on the result is not pushed below it, which would compute everything twice.
@@ -118,7 +124,8 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _slices(batches: Slices, slice_bytes: int) -> Slices:
+def in_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Slices:
+    """Cut batches after about every `slice_bytes` of strings, without copying them."""
     for batch in batches:
         sizes = np.full(len(batch), 8 * batch.num_columns)
         for column in batch.columns:

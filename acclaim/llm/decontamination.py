@@ -7,6 +7,7 @@ and each block is joined to all documents in one scan, which shuffles no text.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +26,7 @@ from acclaim.runtime import stage, union_all
 # About this much of the benchmark is broadcast at a time.
 BLOCK_BYTES = 16 << 20
 
-_SIEVE_BITS = 24
+_SIEVE_BITS = 23
 _LEAKS = "key binary, doc_id long, item_id long, score long, similarity double, start long, stop long"
 
 
@@ -112,12 +113,17 @@ class SeedIndex:
                 best[text, item] = found.score, similarity, shift + found.start, shift + found.stop
         return [(text, self.item_ids[item], *found) for (text, item), found in best.items()]
 
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """Marks the upper bits of the seeds' heads, which spares most n-grams the search."""
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[self.heads >> 64 - _SIEVE_BITS] = True
+        return sieve
+
     def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Join texts and seeds: where each occurrence of a seed begins among their words, and among the items'."""
         grams = gram_hashes(hashes, self.matching.shortest_seed)
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[self.heads >> 64 - _SIEVE_BITS] = True
-        at = np.flatnonzero(sieve[grams >> 64 - _SIEVE_BITS])
+        at = np.flatnonzero(self._sieve[grams >> 64 - _SIEVE_BITS])
         first, end = (np.searchsorted(self.heads, grams[at], side) for side in ("left", "right"))
         at, seeds = np.repeat(at, end - first), ranges(first, end - first)
         whole = at + self.lengths[seeds] <= bounds[np.searchsorted(bounds, at, "right")]

@@ -17,6 +17,8 @@ from acclaim.llm.words import plain
 UNDETERMINED = "und"
 # Texts are parsed in lanes of this many bytes, all side by side. Each lane begins a new phrase.
 LANE_BYTES = 256
+# So much text is parsed with each language's table, which is then dropped to make room for the next.
+PARSED_BYTES = 4 << 20
 
 LanguageModel = dict[str, SuffixAutomaton]
 
@@ -62,7 +64,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batch: pa.RecordBatch) -> list:
         return [batch["doc_id"], *_judge(batch["text"], shared.value)]
 
-    return map_slices(id_and_text(docs), identify, "doc_id long, lang_pred string, score double")
+    return map_slices(id_and_text(docs), identify, "doc_id long, lang_pred string, score double", PARSED_BYTES)
 
 
 def _judge(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:

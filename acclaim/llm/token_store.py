@@ -2,7 +2,7 @@
 
 A store is a folder with two Parquet tables, so Spark commits it on any file system and any Arrow reader opens it.
 
-- `segments`: a row per few megabytes of documents. `words` and `block_offsets` are the output of `simple8b.encode`,
+- `segments`: a row per megabyte of documents. `words` and `block_offsets` are the output of `simple8b.encode`,
   `doc_ids` and `lengths` say whose ids they are, and `part` and `start` place the segment in its file.
 - `parts`: a row per file, with `part_start`, the number of ids in all earlier files. It is written last.
 """
@@ -24,7 +24,7 @@ _SEGMENTS = """part int, start long, n_tokens long, doc_ids array<long>, lengths
                block_offsets array<int>, words binary"""
 _PARTS = "part int, part_start long"
 # The words are packed already, and a reader holds a whole row group of them in memory.
-_WRITER_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "4"}
+_WRITER_OPTIONS = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.block.row.count.limit": "16"}
 
 
 def write_tokens(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None) -> None:

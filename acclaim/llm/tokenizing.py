@@ -17,13 +17,13 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from acclaim.llm.batches import as_bytes, bounds_of, from_bytes, ranges
+from acclaim.llm.batches import as_bytes, bounds_of, from_bytes, in_slices, ranges
 from acclaim.llm.hashing import SPELLED_BYTES, spelled, spelling_hashes
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_CHUNKS = 1 << 21
-REMEMBERED_IDS = 1 << 24
+REMEMBERED_CHUNKS = 1 << 20
+REMEMBERED_IDS = 1 << 23
 
 # How a byte-level vocabulary spells a space.
 _SPACE_SYMBOL = "Ġ"
@@ -44,8 +44,12 @@ def tokenizer_path(path: str | None = None) -> str:
 
 def encode_documents(path: str, texts: pa.Array, end_id: int) -> Encoded:
     """The ids of the texts end to end, each followed by `end_id` and no other special token, and their bounds."""
-    ids, bounds = _encoder(path)(texts)
-    return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    ids, lengths = [], []
+    for part in in_slices([pa.record_batch({"text": texts})]):
+        own, bounds = _encoder(path)(part["text"])
+        ids.append(np.insert(own.astype(TOKEN), bounds[1:], end_id))
+        lengths.append(np.diff(bounds) + 1)
+    return np.concatenate(ids), bounds_of(np.concatenate(lengths))
 
 
 @lru_cache(maxsize=1)
@@ -83,7 +87,6 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
 class _ChunkEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self._forget()
         self.word_tokenizer = Tokenizer(tokenizer.model)
         self.word_tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         vocabulary = tokenizer.get_vocab()
@@ -94,6 +97,7 @@ class _ChunkEncoder:
         self.follows_cut[_WIDE_SPACE_BYTES] = False
         for token in tokenizer.get_added_tokens_decoder().values():
             self.follows_cut[token.content.encode()[0]] = False
+        self._forget()
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, bounds = as_bytes(texts)
@@ -103,7 +107,8 @@ class _ChunkEncoder:
 
     def _forget(self) -> None:
         """A row of `table` has the bytes of a short chunk, then the start and count of its `ids` in one number."""
-        self.table, self.ids = np.zeros((REMEMBERED_CHUNKS, 4), np.uint64), np.zeros(0, TOKEN)
+        self.table = np.zeros((REMEMBERED_CHUNKS, 4), np.uint64)
+        self.ids = np.zeros(0, np.min_scalar_type(len(self.begins_word)))
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Between texts, before the space in front of a word, and between a letter and a full stop or comma."""
@@ -139,6 +144,6 @@ class _ChunkEncoder:
         of_words, _ = _encode_each(self.word_tokenizer, strings)
         of_others, other_bounds = _encode_each(self.tokenizer, chunks.filter(~is_word))
         bounds = len(self.ids) + np.append(np.flatnonzero(self.begins_word[of_words]), len(of_words) + other_bounds)
-        self.ids = np.concatenate([self.ids, of_words, of_others])
+        self.ids = np.append(self.ids, np.append(of_words, of_others).astype(self.ids.dtype))
         order = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
         return (bounds[:-1] << 32 | np.diff(bounds))[order]
