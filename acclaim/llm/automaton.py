@@ -1,4 +1,4 @@
-"""Cross-parsing texts with the suffix automaton of a reference text (Ziv and Merhav, 1993)."""
+"""Cross-parsing texts with the suffix automaton of a sample text (Ziv and Merhav, 1993)."""
 
 import numpy as np
 
@@ -7,11 +7,11 @@ PADDING = 0xFF
 
 
 class SuffixAutomaton:
-    """The smallest automaton whose paths from state 0 spell exactly the substrings of `reference`."""
+    """The smallest automaton whose paths from state 0 spell exactly the substrings of `sample`."""
 
-    def __init__(self, reference: bytes):
+    def __init__(self, sample: bytes):
         edges, links, lengths, last = [{}], [-1], [0], 0
-        for byte in reference:
+        for byte in sample:
             state, last = last, len(edges)
             edges.append({})
             links.append(0)
@@ -31,14 +31,14 @@ class SuffixAutomaton:
                 while state >= 0 and edges[state][byte] == target:
                     edges[state][byte] = clone
                     state = links[state]
-        self.size, self.states, self.alphabet = len(reference), len(edges), sorted(edges[0])
+        self.size, self.states, self.alphabet = len(sample), len(edges), sorted(edges[0])
         listed = [(state, byte, target) for state, out in enumerate(edges) for byte, target in out.items()]
         self.edges = np.array(listed, np.int32).reshape(-1, 3)
 
     def count_phrases(self, steps: np.ndarray) -> np.ndarray:
         """Into how many longest matches each column of bytes falls. All columns advance together, a row at a time.
 
-        A byte that the reference lacks is a phrase of its own.
+        A byte that the sample lacks is a phrase of its own.
         """
         table, columns, outside = self._transitions()
         entries, phrases = np.full(steps.shape[1], outside, np.int32), np.zeros(steps.shape[1], np.int32)

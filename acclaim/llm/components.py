@@ -15,7 +15,7 @@ EDGES = "node long, root long"
 def connected_components(edges: DataFrame) -> DataFrame:
     """A row `(node, root)` for each end of an edge, where `root` is the smallest node that it is connected to.
 
-    Each edge must lead from its `node` to a smaller `root`. Rounds alternate two steps until the edges form stars
+    Each edge must lead from its `node` to a smaller `root`. Two steps alternate until the edges form stars
     (after Kiveris et al., 2014): every edge moves up to its root's own smallest neighbour, and every task then merges
     the edges that it holds. Edges are dealt by their larger end, so the centre of a huge star gathers nothing.
     """

@@ -45,10 +45,10 @@ def train_language_model(labelled: DataFrame, sampling: Sampling = Sampling()) -
     slots = hashed.groupBy("lang", F.pmod("hash", F.lit(sampling.passages)))
     sample = slots.agg(F.min_by("passage", "hash").alias("passage"))
     joined = F.concat_ws(" ", F.sort_array(F.collect_list("passage"))).alias("text")
-    references = sample.groupBy("lang").agg(joined).orderBy("lang").limit(sampling.max_languages + 1).collect()
-    if len(references) > sampling.max_languages:
+    samples = sample.groupBy("lang").agg(joined).orderBy("lang").limit(sampling.max_languages + 1).collect()
+    if len(samples) > sampling.max_languages:
         raise ValueError(f"There are more than {sampling.max_languages} languages; raise Sampling.max_languages.")
-    return {lang: SuffixAutomaton(_symbols(pa.array([text]))[0].tobytes()) for lang, text in references}
+    return {lang: SuffixAutomaton(_symbols(pa.array([text]))[0].tobytes()) for lang, text in samples}
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -80,7 +80,7 @@ def _judge(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray
 
 
 def _phrase_bits(automaton: SuffixAutomaton) -> float:
-    """What it takes to name a phrase: a place in the reference, or one of the 256 bytes."""
+    """What it takes to name a phrase: a place in the sample, or one of the 256 bytes."""
     return np.log2(automaton.size + 256)
 
 

@@ -67,11 +67,11 @@ def alignment_score(item, passage) -> int:
     return best
 
 
-def phrases(text: bytes, reference: bytes) -> int:
+def phrases(text: bytes, sample: bytes) -> int:
     count = start = 0
     while start < len(text):
         stop = start + 1
-        while stop < len(text) and text[start : stop + 1] in reference:
+        while stop < len(text) and text[start : stop + 1] in sample:
             stop += 1
         count, start = count + 1, stop
     return count

@@ -16,10 +16,10 @@ LABELLED = "doc_id long, text string, lang string"
 
 @given(st.text("abc", max_size=80), st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4))
 @settings(deadline=None, database=None)
-def test_the_automaton_parses_like_searching_for_longest_matches(reference, texts):
+def test_the_automaton_parses_like_searching_for_longest_matches(sample, texts):
     steps = np.array([list(text.encode().ljust(30, bytes([PADDING]))) for text in texts], np.uint8).T
-    expected = [brute_force.phrases(text.encode(), reference.encode()) for text in texts]
-    assert SuffixAutomaton(reference.encode()).count_phrases(steps).tolist() == expected
+    expected = [brute_force.phrases(text.encode(), sample.encode()) for text in texts]
+    assert SuffixAutomaton(sample.encode()).count_phrases(steps).tolist() == expected
 
 
 def test_held_out_documents_are_identified(spark, sample_tables):
