@@ -32,7 +32,7 @@ PART_POINTS = 65_536
 MAX_TRIALS = 63
 
 _FOUND = "trial int, asin string, neighbour_asin string, neighbour_label int, distance double"
-_VISIT = "trial int, asin string, features array<double>, radius double, box int"
+_VISITS = "trial int, asin string, features array<double>, radius double, boxes array<int>"
 _SHARES = {
     "uniform": "avg(neighbour_label)",
     "distance": """coalesce(avg(if(distance = 0, neighbour_label, NULL)),
@@ -77,7 +77,8 @@ class NeighboursModel(Model):
         first = checkpoint(self._nearest(self._visit(at_home, near)).drop("rank"))
         radius = F.expr(f"if(count(*) = {self.count}, max(distance), NULL) AS radius")
         bounded = at_home.drop("radius").join(first.groupBy(ROW_KEY).agg(radius), ROW_KEY, "left")
-        elsewhere = checkpoint(bounded.mapInArrow(partial(_other_boxes, tree, near), _VISIT))
+        onward = checkpoint(bounded.mapInArrow(partial(_other_boxes, tree, near), _VISITS))
+        elsewhere = onward.withColumn("box", F.explode("boxes"))
         return self._nearest(first.union(self._visit(elsewhere, near)))
 
     def _nearest(self, found: DataFrame) -> DataFrame:
@@ -172,10 +173,13 @@ def _box_of(tree: KdTree) -> Column:
 def _other_boxes(tree: KdTree, near: Neighbourhood, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         radii, homes = batch["radius"].fill_null(math.inf).to_numpy(), batch["box"].to_numpy()
-        rows = batch.select([*ROW_KEY, "features"]).append_column("radius", pa.array(radii))
-        for box, members in tree.boxes_near(as_matrix(batch["features"]), radii * near.thoroughness, near.power):
-            if len(members := members[homes[members] != box]):
-                yield rows.take(members).append_column("box", pa.array(np.full(len(members), box, np.int32)))
+        boxes, members = zip(*tree.boxes_near(as_matrix(batch["features"]), radii * near.thoroughness, near.power))
+        boxes, members = np.repeat(np.int32(boxes), list(map(len, members))), np.concatenate(members)
+        away = np.flatnonzero(homes[members] != boxes)
+        away = away[np.argsort(members[away])]
+        lists = pa.ListArray.from_arrays(np.searchsorted(members[away], np.arange(len(batch) + 1)), boxes[away])
+        rows = batch.select([*ROW_KEY, "features"])
+        yield rows.append_column("radius", pa.array(radii)).append_column("boxes", lists)
 
 
 def _search_box(near: Neighbourhood, visits: pa.Table, examples: pa.Table) -> pa.Table:
