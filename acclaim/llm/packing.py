@@ -22,6 +22,7 @@ from acclaim.llm.words import HashedWords, TermStatistics
 from acclaim.operators.skew import with_salt
 
 _SEQUENCE_BITS = 32
+_SHARDS_PER_TASK = 32
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -71,7 +72,9 @@ def pack_documents(
 
     hashed = with_salt(id_and_text(docs).withColumn("hash", F.xxhash64("doc_id", "text")), ["hash"], "salt")
     dealt = hashed.select(F.pmod(F.xxhash64("hash", "salt"), F.lit(shards)).alias("shard"), "doc_id", "text")
-    return map_partitions(dealt.repartition("shard").sortWithinPartitions(*dealt.columns), pack, _PIECES)
+    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
+    evenly = dealt.repartitionById(min(tasks, shards), F.col("shard").cast("int"))
+    return map_partitions(evenly.sortWithinPartitions(*dealt.columns), pack, _PIECES)
 
 
 class InvertedIndex:
