@@ -8,6 +8,8 @@ pages, so a host of any size is never gathered in one task.
 
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +26,7 @@ _FLOOR = 0.01
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _BRANCHES = """page binary, node long, style long, furniture boolean, in_article boolean, chars long, link_chars long,
                blocks array<struct<block long, chars long>>"""
+_TEXTS = "page binary, page_id long, url string, texts array<struct<node long, text string>>"
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,11 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     sited = _sited(pages)
     branches = stage(map_slices(sited.select("page", "host", "html"), _list_branches, _BRANCHES))
     important = _important_branches(branches, site_style_tree(branches, pruning.attenuation), pruning)
-    return map_slices(sited.join(important, "page", "left"), _main_texts, "page_id long, url string, text string")
+    # Reading the pages again takes less disk than storing their blocks, and no markup is ever shuffled.
+    blocks = map_slices(sited, partial(_list_texts, pruning.furniture_weight > 0), _TEXTS)
+    kept = F.filter("texts", lambda part: F.array_contains("nodes", part["node"]))["text"]
+    judged = salted_join(blocks, important, ["page"], "left", counted=branches)
+    return judged.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
 
 
 def site_style_tree(branches: DataFrame, attenuation: float) -> DataFrame:
@@ -71,7 +78,9 @@ def site_style_tree(branches: DataFrame, attenuation: float) -> DataFrame:
     blocks = branches.select("node", F.inline("blocks")).groupBy("node", "block")
     texts = blocks.agg(F.count("*").alias("uses"), F.sum("chars").alias("chars"))
     contents = texts.groupBy("node").agg(_mean_log_uses("chars").alias("block_log"))
-    presentation, content = (1 - F.coalesce(F.try_divide(log, F.ln("pages")), F.lit(0.0)) for log in ("style_log", "block_log"))
+    presentation, content = (
+        1 - F.coalesce(F.try_divide(mean_log, F.ln("pages")), F.lit(0.0)) for mean_log in ("style_log", "block_log")
+    )
     importance = 1 - (1 - content) * (1 - presentation * (1 - F.pow(F.lit(attenuation), "styles")))
     measures = presentation.alias("presentation"), content.alias("content"), importance.alias("importance")
     return layouts.join(contents, "node").select("node", "pages", *measures)
@@ -113,9 +122,11 @@ def _list_branches(batch: pa.RecordBatch) -> list:
     return [list(column) for column in zip(*rows)] or [[]] * 8
 
 
-def _main_texts(batch: pa.RecordBatch) -> list:
+def _list_texts(with_furniture: bool, batch: pa.RecordBatch) -> list:
+    """Per page, its stretches of consecutive blocks in one branch."""
     texts = []
-    for host, html, nodes in zip(*batch.select(["host", "html", "nodes"]).to_pydict().values()):
-        important = set(nodes or ())
-        texts.append("\n".join(text for branch, text in read_page(html, host) if branch.node in important))
-    return [batch["page_id"], batch["url"], texts]
+    for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        blocks = (block for block in read_page(html, host) if with_furniture or not block[0].furniture)
+        stretches = groupby(blocks, lambda block: block[0].node)
+        texts.append([(node, "\n".join(text for _, text in own)) for node, own in stretches])
+    return [batch["page"], batch["page_id"], batch["url"], texts]
