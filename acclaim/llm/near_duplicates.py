@@ -90,10 +90,16 @@ def _distinct_texts(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
-    """The texts that share a band, with those `buckets`. The original of many edited copies gets the highest `rank`."""
-    bands = texts.select("node", F.explode("bands").alias("bucket"))
-    shared = salted_join(bands, bands.groupBy("bucket").count().where("count > 1"), ["bucket"])
-    buckets = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("rank"))
+    """The texts that share a band, with their `buckets`. The original of many edited copies gets the highest `rank`.
+
+    Near copies meet in many bands. So that they are not compared in each, buckets are merged if they have the same
+    smallest member and sizes of the same order of magnitude.
+    """
+    bands = texts.select("node", F.explode("bands").alias("band"))
+    bucket = F.xxhash64(F.min("node"), F.floor(F.log10(F.count("*"))))
+    collisions = bands.groupBy("band").agg(F.count("*").alias("texts"), bucket.alias("bucket"))
+    shared = salted_join(bands, collisions.where("texts > 1"), ["band"])
+    buckets = shared.groupBy("node").agg(F.collect_set("bucket").alias("buckets"), F.sum("texts").alias("rank"))
     return stage(texts.select("node", "key", "size", "bitmap").join(buckets, "node"))
 
 

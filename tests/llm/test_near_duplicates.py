@@ -52,7 +52,7 @@ def test_texts_that_only_share_a_template_are_not_compared_across_blocks(spark,
     twins = [(1000 + doc_id, f"{text} more") for doc_id, text in rows[:100]]
     found = near_duplicates(documents(spark, rows + twins), Similarity(85))
     assert bag(found.select("doc_id", "component_id")) == bag((doc_id, doc_id % 1000) for doc_id, _ in rows + twins)
-    assert compared[0] > 3000 and compared[1] == 0
+    assert compared[0] >= len(rows + twins) and compared[1] == 0
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
