@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 from acclaim.learning.shipping import ship_package
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _VARIABLE_TYPES = (pa.string(), pa.binary(), pa.large_string(), pa.large_binary())
 
 Slices = Iterator[pa.RecordBatch]
@@ -27,7 +29,7 @@ def map_partitions(
 
     A slice holds `slice_bytes` of text, by default `SLICE_BYTES`, and one more row at most.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     declared, slice_bytes = StructType.fromDDL(schema), slice_bytes or SLICE_BYTES
     fields = to_arrow_schema(declared)
 
@@ -66,7 +68,7 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[..., Sequenc
 
 def sliced_function(spark: SparkSession, work: Callable[..., Sequence], schema: str) -> Callable[..., Column]:
     """Like `map_slices`, as a function from columns to a struct. The other columns of a table stay in the JVM."""
-    ship_package(spark)
+    _prepare(spark)
     declared, slice_bytes = StructType.fromDDL(schema), SLICE_BYTES
     fields = to_arrow_schema(declared)
 
@@ -133,3 +135,10 @@ def in_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES)
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for first, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // slice_bytes)):
             yield batch.slice(first, end - first)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code. Unless the session has its own limit, also keep batches of text small on both sides of Arrow."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
