@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, owners, ranges, run_bounds
 from acclaim.llm.documents import id_and_text
-from acclaim.llm.tokenizing import encode_documents, tokenizer_path
+from acclaim.llm.tokenizing import TOKEN, encode_documents, tokenizer_path
 from acclaim.llm.words import HashedWords, TermStatistics
 from acclaim.operators.skew import with_salt
 
@@ -77,6 +77,14 @@ def pack_documents(
     return map_partitions(evenly.sortWithinPartitions(*dealt.columns), pack, _PIECES)
 
 
+def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
+    """A row per sequence of `pack_documents`: its pieces' `lengths` in order, and its `ids` padded to `window`."""
+    lengths = F.sort_array(F.collect_list(F.struct("offset", "length")))["length"]
+    padding = F.lit(np.array(pad_id, TOKEN).tobytes())
+    ids = F.rpad(F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)"), window * TOKEN.itemsize, padding)
+    return pieces.groupBy("sequence_id").agg(lengths.alias("lengths"), ids.alias("ids"))
+
+
 class InvertedIndex:
     """The BM25 weights of a shard's documents, listed by term. A term of a single document retrieves nothing."""
 

@@ -6,6 +6,7 @@ of encoding each text whole.
 """
 
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache, partial
 from itertools import chain
@@ -63,7 +64,7 @@ def _encoder(path: str) -> Callable[[pa.Array], Encoded]:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(lists), TOKEN), bounds_of([len(ids) for ids in lists])
 
 
@@ -80,7 +81,7 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
         and vocabulary.keys() >= set(ByteLevel.alphabet())
         and all(tokenizer.decode([own]).isspace() for token, own in vocabulary.items() if _SPACE_SYMBOL in token[1:])
-        and not any(token.lstrip or token.rstrip or set(token.content) & set(" .,") for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word or " " in token.content for token in added)
     )
 
 
@@ -95,8 +96,12 @@ class _ChunkEncoder:
         # A space starts a chunk before these bytes, none of which can begin white space or an added token.
         self.follows_cut = np.arange(256) > ord(" ")
         self.follows_cut[_WIDE_SPACE_BYTES] = False
+        # These marks start a chunk after a letter.
+        marks = set(string.punctuation + "\n")
         for token in tokenizer.get_added_tokens_decoder().values():
             self.follows_cut[token.content.encode()[0]] = False
+            marks -= set(token.content)
+        self.is_mark = bytes(chr(byte) in marks for byte in range(256))
         self._forget()
 
     def encode(self, texts: pa.Array) -> Encoded:
@@ -111,11 +116,11 @@ class _ChunkEncoder:
         self.ids = np.zeros(0, np.min_scalar_type(len(self.begins_word)))
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Between texts, before the space in front of a word, and between a letter and a full stop or comma."""
+        """Between texts, before the space in front of a word, and between a letter and a mark."""
         cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         cut[spaces] = self.follows_cut.take(data[1:].take(spaces))
-        before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        before_marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(self.is_mark), bool))
         cut[before_marks + 1] = _ASCII_LETTERS.take(data.take(before_marks))
         cut[bounds] = True
         return np.flatnonzero(cut)
