@@ -29,3 +29,10 @@ def test_sentiment_means_skip_the_distinct_count_of_authors(spark, sample_tables
 def test_content_words_need_no_join_and_no_window(spark, sample_tables, capsys):
     plan = plan_of(text.content_words(spark, sample_tables), capsys)
     assert not re.search("Join|Window", plan) and plan.count("regexp_extract_all") == 1
+
+
+def test_the_class_profile_scores_the_training_split_only(spark, sample_tables, monkeypatch):
+    asked, totals = [], Dataset.totals
+    monkeypatch.setattr(Dataset, "totals", lambda data, splits: asked.append(splits) or totals(data, splits))
+    products.class_feature_profile(spark, sample_tables)
+    assert asked == [["train"]]
