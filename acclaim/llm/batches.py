@@ -34,9 +34,10 @@ def map_partitions(
     fields = to_arrow_schema(declared)
 
     def run(batches: Slices) -> Slices:
+        # The worker outlives the task. Arrow shares NumPy's heap, so that what both have freed can be given back.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(in_slices(batches, slice_bytes)):
             yield pa.record_batch(list(columns), schema=fields)
-        # The worker lives on, and would keep the memory of its largest batch.
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, declared)

@@ -34,6 +34,7 @@ _PLAIN_WORD = r"^ [A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 _ASCII_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _WORDS_PER_STRING = 32
+_STRINGS_PER_CALL = 64
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -64,7 +65,8 @@ def _encoder(path: str) -> Callable[[pa.Array], Encoded]:
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
-    lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+    portions = (texts.slice(first, _STRINGS_PER_CALL).to_pylist() for first in range(0, len(texts), _STRINGS_PER_CALL))
+    lists = [own.ids for portion in portions for own in tokenizer.encode_batch_fast(portion, add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(lists), TOKEN), bounds_of([len(ids) for ids in lists])
 
 
@@ -102,7 +104,9 @@ class _ChunkEncoder:
             self.follows_cut[token.content.encode()[0]] = False
             marks -= set(token.content)
         self.is_mark = bytes(chr(byte) in marks for byte in range(256))
-        self._forget()
+        # A row of the table has the bytes of a short chunk, and then the start and count of its ids in one number.
+        self.table = np.zeros((REMEMBERED_CHUNKS, 4), np.uint64)
+        self.ids, self.used = np.zeros(0, np.min_scalar_type(len(self.begins_word))), 0
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, bounds = as_bytes(texts)
@@ -110,10 +114,10 @@ class _ChunkEncoder:
         starts, counts = self._look_up(data, cuts)
         return self.ids.take(ranges(starts, counts)), bounds_of(counts)[np.searchsorted(cuts, bounds)]
 
-    def _forget(self) -> None:
-        """A row of `table` has the bytes of a short chunk, then the start and count of its `ids` in one number."""
-        self.table = np.zeros((REMEMBERED_CHUNKS, 4), np.uint64)
-        self.ids = np.zeros(0, np.min_scalar_type(len(self.begins_word)))
+    def _forget(self, room: int) -> None:
+        """Start over, with room for at least that many ids. No text has more ids than bytes."""
+        self.table[:], self.used = 0, 0
+        self.ids.resize(max(room, REMEMBERED_IDS), refcheck=False)
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Between texts, before the space in front of a word, and between a letter and a mark."""
@@ -127,8 +131,8 @@ class _ChunkEncoder:
 
     def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each chunk's ids are in `ids`. Unknown chunks are encoded, and take over their row of the table."""
-        if len(self.ids) > REMEMBERED_IDS:
-            self._forget()
+        if self.used + len(data) > len(self.ids):
+            self._forget(len(data))
         spelling = spelled(data, cuts)
         rows = (spelling_hashes(spelling) & REMEMBERED_CHUNKS - 1).view(np.int64)
         entries = self.table.take(rows, axis=0)
@@ -148,7 +152,7 @@ class _ChunkEncoder:
         strings = from_bytes(data, np.append(bounds[:-1:_WORDS_PER_STRING], bounds[-1]), pa.string())
         of_words, _ = _encode_each(self.word_tokenizer, strings)
         of_others, other_bounds = _encode_each(self.tokenizer, chunks.filter(~is_word))
-        bounds = len(self.ids) + np.append(np.flatnonzero(self.begins_word[of_words]), len(of_words) + other_bounds)
-        self.ids = np.append(self.ids, np.append(of_words, of_others).astype(self.ids.dtype))
+        bounds = self.used + np.append(np.flatnonzero(self.begins_word[of_words]), len(of_words) + other_bounds)
+        self.ids[self.used : bounds[-1]], self.used = np.append(of_words, of_others), bounds[-1]
         order = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
         return (bounds[:-1] << 32 | np.diff(bounds))[order]

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.llm.batches import Slices, as_bytes, from_bytes, map_partitions, owners, run_bounds
+from acclaim.llm.batches import Slices, as_bytes, bounds_of, from_bytes, in_slices, map_partitions, owners, run_bounds
 from acclaim.llm.documents import id_and_text
 from acclaim.llm.hashing import string_hashes
 
@@ -67,8 +67,10 @@ class HashedWords:
 
     @classmethod
     def terms(cls, texts: pa.Array) -> "HashedWords":
-        """Runs of letters and digits, regardless of case."""
-        return cls.split(plain(texts))
+        """Runs of letters and digits, regardless of case. Many texts are taken a slice at a time."""
+        parts = [cls.split(plain(part[0])) for part in in_slices([pa.record_batch({"text": texts})])]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(part.hashes for part in parts)])
+        return cls(hashes, bounds_of([length for part in parts for length in part.lengths.tolist()]))
 
     @property
     def lengths(self) -> np.ndarray:
