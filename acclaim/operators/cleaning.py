@@ -1,13 +1,14 @@
-"""Text cleaning as joins of a word table with a stop list and a noun dictionary."""
+"""Text cleaning by a stop list and a noun dictionary: within each row, or by joins where the lists are too large."""
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from acclaim.functions.text import letter_words
+from acclaim.operators.word_maps import WordMap, word_map
 from acclaim.runtime import broadcast_if_small, checkpoint, side_by_side, union_all
 
 # Regular English plurals: the plural ending and what replaces it in the base form.
@@ -32,6 +33,8 @@ INLINE_WORDS = 5_000
 # The dictionary grows with the word lists only, not with the reviews.
 DICTIONARY_PARTITIONS = 4
 
+# Stands in for a stop word until it is removed. No word holds a space.
+_DROPPED = " "
 # The words before each change followed by its lemma, and then the words after the last change.
 _PATCHED = """
     flatten(transform(_changes, (change, i) ->
@@ -142,8 +145,27 @@ class TextCleaner:
     def clean(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
         """Replace each text by NAME_clean, its lemmas joined by spaces, and NAME_words, their number.
 
-        `key` must be unique. Only the few words that the dictionary changes are gathered again by key. The others
-        ride along, with the rest of their row, on its first word, and the changes are then patched in.
+        `key` must be unique. Nothing is shuffled as long as the dictionary fits a `word_map`.
+        """
+        lemma_of = self._lemma_map
+        if lemma_of is None:
+            return self._clean_by_join(rows, texts, key)
+
+        def base_words(text: Column) -> Column:
+            lemmas = F.transform(letter_words(text), lambda word: F.coalesce(lemma_of(word), word))
+            return F.array_remove(lemmas, _DROPPED)
+
+        results = []
+        for index, name in enumerate(texts):
+            results += [f"array_join(_words[{index}], ' ') AS {name}_clean", f"size(_words[{index}]) AS {name}_words"]
+        words = rows.withColumn("_words", F.transform(F.array(*texts.values()), base_words)).drop(*texts.values())
+        return words.selectExpr("* EXCEPT (_words)", *results)
+
+    def _clean_by_join(self, rows: DataFrame, texts: Mapping[str, str], key: str) -> DataFrame:
+        """`clean` for a dictionary of any size.
+
+        Only the few words that the dictionary changes are gathered again by key. The others ride along, with the rest
+        of their row, on its first word, and the changes are then patched in.
         """
         changes, stop = self._lookups
         others = [f"`{name}`" for name in rows.drop(*texts.values()).columns]
@@ -179,11 +201,19 @@ class TextCleaner:
             .selectExpr(*others, *results)
         )
 
+    def _changes(self) -> DataFrame:
+        """The dictionary of the words that cleaning drops or changes."""
+        return self.dictionary().where("stop OR lemma != word")
+
+    @cached_property
+    def _lemma_map(self) -> WordMap | None:
+        return word_map(self._changes(), f"if(stop, '{_DROPPED}', lemma)")
+
     @cached_property
     def _lookups(self) -> list:
-        """The dictionary of the words that cleaning drops or changes, and a condition that spares it the stop words."""
+        """The `_changes`, ready for a join, and a condition that spares that join the stop words."""
         return side_by_side(
             self.nouns.sparkSession,
-            lambda: broadcast_if_small(checkpoint(self.dictionary().where("stop OR lemma != word"))),
+            lambda: broadcast_if_small(checkpoint(self._changes())),
             lambda: is_among(inline_rows(self.stop_words)[0]),
         )

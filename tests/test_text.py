@@ -1,9 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from acclaim import runtime
-from acclaim.operators import cleaning
+from acclaim.operators import cleaning, word_maps
 from acclaim.operators.cleaning import REVIEW_TEXT
 from acclaim.plans import products, text
 from acclaim.plans.dataset import Dataset
@@ -48,11 +49,31 @@ def test_a_very_long_text_is_processed_whole(spark, odd):
     assert cleaned.review_compound == odd.scorer.score(rows, REVIEW_TEXT).first().review_compound == 0.6124
 
 
+def test_a_word_map_finds_any_spelling_and_is_refused_beyond_its_bounds(spark, monkeypatch):
+    listed = {"": 0.1, "é音😀": -2.5, 'a"\\b': 1e-300, **{f"word{number}": number / 7 for number in range(99)}}
+    entries = local_table(spark, listed.items(), "word string, valence double")
+    asked = local_table(spark, [(word,) for word in (*listed, "Word1", None)], "word string")
+    for known, expected in ((entries, listed), (entries.limit(0), {})):
+        found = asked.select("word", word_maps.word_map(known, "valence")(F.col("word"))).collect()
+        assert dict(found) == {word: expected.get(word) for word, _ in found}
+    monkeypatch.setattr(word_maps, "MAP_BYTES", 100)
+    assert word_maps.word_map(entries, "valence") is None
+
+
 @pytest.mark.parametrize(
     "job",
-    [text.content_words, text.word_lemmas, text.review_sentiment, text.tfidf_weights, products.product_text_lengths],
+    [
+        text.content_words,
+        text.word_lemmas,
+        text.clean_text,
+        text.review_sentiment,
+        text.sentiment_with_stop_words,
+        text.tfidf_weights,
+        products.product_text_lengths,
+    ],
 )
 def test_word_lists_too_large_to_inline_or_broadcast_give_the_same_rows(spark, odd, job, monkeypatch):
     monkeypatch.setattr(cleaning, "INLINE_WORDS", 2)
+    monkeypatch.setattr(word_maps, "MAP_ENTRIES", 2)
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 2)
     assert_same_rows(job(spark, Dataset(spark, odd.tables)).toArrow(), run_sql(statement(job.__name__), odd.tables))
