@@ -1,17 +1,19 @@
-"""Lexicon sentiment after Hutto and Gilbert (2014), as dictionary joins followed by one aggregation.
+"""Lexicon sentiment after Hutto and Gilbert (2014), in Spark's built-in functions.
 
-Each word is paired with the three before it while its text is still one array, so no window is needed, and only
-a few sums per review are shuffled.
+A text is scored within its row, as an array of words, so nothing is shuffled. Only word lists too large for a
+`word_map` are joined with a row per word instead, which gives the same scores.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.operators.cleaning import BOTH_TEXTS, TextCleaner, inline_rows, is_among, text_rows, to_words
+from acclaim.functions.text import letter_words
+from acclaim.operators.cleaning import BOTH_TEXTS, TextCleaner, inline_rows, is_among, text_rows
+from acclaim.operators.word_maps import WordMap, word_map
 from acclaim.runtime import broadcast_if_small, checkpoint, side_by_side
 
 # The method's constants: a booster's effect and its decay over 1, 2 and 3 words, the factor of a negation,
@@ -27,9 +29,12 @@ SCORE_STEPS = {"compound": 10_000, "pos": 1_000, "neg": 1_000}
 SCORES = (*SCORE_STEPS, "flag")
 SCORE_COLUMNS = tuple(f"{text}_{score}" for text in BOTH_TEXTS for score in SCORES)
 
+_DISTANCES = range(1, len(BOOST_DECAY) + 1)
 # Columns too long to group by travel in a struct of this name, on the first word of a text only.
 _CARRIED = "carried"
 _HAS_TONE = "valence IS NOT NULL OR shift != 0 OR reach > 0"
+# What the `value` of a word adds to each of the sums that the scores are made of.
+_SUMMANDS = {"total": "value", "positive": "if(value > 0, value + 1, 0)", "negative": "if(value < 0, 1 - value, 0)"}
 
 
 @dataclass(frozen=True)
@@ -46,31 +51,28 @@ class SentimentScorer:
 
     def clean_and_score(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
         """Replace each text by NAME_clean, NAME_words and the scores of the cleaned text. `key` must be unique."""
-        cleaned, tones = side_by_side(
-            rows.sparkSession, lambda: self.cleaner.clean(rows, texts, key), lambda: self._tones_by_lemma
+        cleaned, tone_of = side_by_side(
+            rows.sparkSession, lambda: self.cleaner.clean(rows, texts, key), lambda: self._map_by_lemma
         )
-        kept = cleaned.drop(*[f"{name}_words" for name in texts])
-        words = text_rows(kept, {name: f"{name}_clean" for name in texts}).selectExpr(
-            f"`{key}`",
-            f"struct(* EXCEPT (`{key}`, text, content)) AS {_CARRIED}",
-            "text",
-            "if(content = '', array(), split(content, ' ')) AS content",
-        )
-        return _score(words, texts, "length(word) > 1", tones)
+        kept, columns = cleaned.drop(*[f"{name}_words" for name in texts]), {name: f"{name}_clean" for name in texts}
+        if tone_of is None:
+            return _score_by_join(kept, columns, key, self._table_by_lemma)
+        return _score_in_row(_with_words(kept, columns, _cleaned_words), texts, "length(word) > 1", tone_of)
 
     def score(self, rows: DataFrame, texts: Mapping[str, str], key: str = "review_id") -> DataFrame:
-        """`clean_and_score` without the cleaned texts, and much cheaper, as no text is rebuilt or shuffled.
+        """`clean_and_score` without the cleaned texts, and cheaper, as no text is rebuilt.
 
-        Words are looked up as written, in a lexicon extended to plurals. That takes the stop list inside an
-        expression; a list too long for that goes through the cleaned text instead.
+        Words are looked up as written, in a lexicon extended to plurals. That takes the word lists inside an
+        expression; lists too long for that go through the cleaned text instead.
         """
-        (special, complete), tones = self._written_forms
-        if not complete:
+        (special, complete), tone_of = self._written_forms
+        if not complete or tone_of is None:
             return self.clean_and_score(rows, texts, key).drop(*[f"{name}_clean" for name in texts])
         stop = is_among(row for row in special if row.stop)
         crosses = is_among(row for row in special if not row.stop)
-        words = to_words(text_rows(rows, texts).drop(*texts.values()), "content", stop)
-        return _score(words, texts, f"(length(word) > 1) != {crosses}", tones)
+        words = _with_words(rows, texts, letter_words).drop(*texts.values())
+        kept = words.withColumn("_words", F.expr(f"transform(_words, own -> filter(own, word -> NOT {stop}))"))
+        return _score_in_row(kept, texts, f"(length(word) > 1) != {crosses}", tone_of)
 
     def _tone_words(self) -> DataFrame:
         near_negator = self.lexicon.sparkSession.sql(f"SELECT '{NEAR_NEGATOR}' AS word")
@@ -91,10 +93,16 @@ class SentimentScorer:
             )
         )
 
+    def _lemma_tones(self) -> DataFrame:
+        return self._with_tones(self._tone_words().distinct().selectExpr("word", "word AS lemma"))
+
     @cached_property
-    def _tones_by_lemma(self) -> DataFrame:
-        lemmas = self._tone_words().distinct().selectExpr("word", "word AS lemma")
-        return broadcast_if_small(checkpoint(self._with_tones(lemmas)))
+    def _table_by_lemma(self) -> DataFrame:
+        return broadcast_if_small(checkpoint(self._lemma_tones()))
+
+    @cached_property
+    def _map_by_lemma(self) -> WordMap | None:
+        return _tone_map(self._lemma_tones())
 
     @cached_property
     def _written_forms(self) -> list:
@@ -103,33 +111,36 @@ class SentimentScorer:
         Scoring skips stop words and one-letter lemmas, so special are the stop words and those words that
         lemmatising carries across the one-letter line.
         """
-        special = "stop OR (length(word) > 1) != (length(lemma) > 1)"
-        entries = self._with_tones(self.cleaner.dictionary(self._tone_words()))
-        stored = checkpoint(entries.where(f"{special} OR {_HAS_TONE}"))
+        entries = self.cleaner.dictionary(self._tone_words())
+        special = entries.where("stop OR (length(word) > 1) != (length(lemma) > 1)")
         return side_by_side(
-            stored.sparkSession, lambda: inline_rows(stored.where(special)), lambda: broadcast_if_small(stored)
+            entries.sparkSession, lambda: inline_rows(special), lambda: _tone_map(self._with_tones(entries))
         )
 
 
-def _score(words: DataFrame, names: Collection[str], scored: str, tones: DataFrame) -> DataFrame:
-    """Score the arrays `content` of `text_rows`, looking only at each `word` that meets the condition `scored`."""
-    keys = [f"`{name}`" for name in words.drop("text", "content", _CARRIED).columns]
-    texts = words.selectExpr(
-        "* EXCEPT (content)", "size(content) AS kept", f"filter(content, word -> {scored}) AS words"
-    )
-    valued, sums, scores = _word_values(texts, tones), [], []
-    if _CARRIED in words.columns:
-        sums.append(f"collect_list({_CARRIED})[0] AS {_CARRIED}")
-        scores.append(f"{_CARRIED}.*")
+def _tone_map(entries: DataFrame) -> WordMap | None:
+    return word_map(entries.where(_HAS_TONE), "struct(valence, shift, reach)")
+
+
+def _cleaned_words(text: Column | str) -> Column:
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _with_words(rows: DataFrame, texts: Mapping[str, str], split: Callable[[Column], Column]) -> DataFrame:
+    """Add `_words`, which holds an array of words for each of the texts."""
+    return rows.withColumn("_words", F.transform(F.array(*texts.values()), split))
+
+
+def _modified(value: str, shift: str, reach: str, distance: int) -> str:
+    """A word's value after the word at this distance before it has boosted and negated it."""
+    boosted = f"{value} + coalesce({shift}, 0) * if({value} < 0, -1, 1) * {BOOST * BOOST_DECAY[distance - 1]!r}D"
+    return f"(({boosted}) * if({reach} >= {distance}, {NEGATION}D, 1))"
+
+
+def _scores(names: Collection[str]) -> list[str]:
+    """The result columns of each text, from its `_SUMMANDS` and its numbers of kept and of neutral words."""
+    scores = []
     for name in names:
-        here = f"text = '{name}'"
-        sums += [
-            f"max(if({here}, kept, 0)) AS {name}_words",
-            f"sum(if({here}, value, 0)) AS {name}_total",
-            f"sum(if({here} AND value > 0, value + 1, 0)) AS {name}_positive",
-            f"sum(if({here} AND value < 0, 1 - value, 0)) AS {name}_negative",
-            f"max(if({here}, length, 0)) - count_if({here} AND value != 0) AS {name}_neutral",
-        ]
         mass = f"greatest({name}_positive + {name}_negative + {name}_neutral, 1)"
         exact = {
             "compound": f"{name}_total / sqrt({name}_total * {name}_total + {NORMALISER})",
@@ -140,26 +151,77 @@ def _score(words: DataFrame, names: Collection[str], scored: str, tones: DataFra
         scores.append(f"{name}_words")
         scores += [f"{steps[score]} / {unit} AS {name}_{score}" for score, unit in SCORE_STEPS.items()]
         scores.append(f"int({steps['compound']} > 0) AS {name}_flag")
-    return valued.groupBy(keys).agg(*map(F.expr, sums)).selectExpr(*keys, *scores)
+    return scores
+
+
+def _score_in_row(words: DataFrame, names: Collection[str], scored: str, tone_of: WordMap) -> DataFrame:
+    """Replace the `_words` of the named texts by their scores, looking only at each `word` that is `scored`."""
+    others, value, sums = [f"`{name}`" for name in words.drop("_words").columns], "tone.valence", []
+    for distance in _DISTANCES:
+        before = f"get(tones, place - {distance})"
+        value = _modified(value, f"{before}.shift", f"{before}.reach", distance)
+    values = f"array_remove(transform(tones, (tone, place) -> if(tone.valence IS NULL, 0D, {value})), 0D)"
+    for index, name in enumerate(names):
+        sums += [
+            f"_kept[{index}] AS {name}_words",
+            f"size(_tones[{index}]) - size(_values[{index}]) AS {name}_neutral",
+            *[
+                f"aggregate(_values[{index}], 0D, (so_far, value) -> so_far + {summand}) AS {name}_{kind}"
+                for kind, summand in _SUMMANDS.items()
+            ],
+        ]
+    return (
+        words.selectExpr(
+            *others,
+            "transform(_words, own -> size(own)) AS _kept",
+            f"transform(_words, own -> filter(own, word -> {scored})) AS _scored",
+        )
+        .withColumn("_tones", F.transform("_scored", lambda own: F.transform(own, tone_of)))
+        .withColumn("_values", F.expr(f"transform(_tones, tones -> {values})"))
+        .selectExpr(*others, *sums)
+        .selectExpr(*others, *_scores(names))
+    )
+
+
+def _score_by_join(cleaned: DataFrame, texts: Mapping[str, str], key: str, tones: DataFrame) -> DataFrame:
+    """Add the scores of cleaned texts by a lexicon of any size: a row per word, joins, and one aggregation by key."""
+    words = text_rows(cleaned, texts).withColumn("content", _cleaned_words("content"))
+    words = words.selectExpr(
+        f"`{key}`",
+        f"struct(* EXCEPT (`{key}`, text, content)) AS {_CARRIED}",
+        "text",
+        "size(content) AS kept",
+        "filter(content, word -> length(word) > 1) AS words",
+    )
+    sums = [f"collect_list({_CARRIED})[0] AS {_CARRIED}"]
+    for name in texts:
+        here = f"text = '{name}'"
+        sums += [
+            f"max(if({here}, kept, 0)) AS {name}_words",
+            f"max(if({here}, length, 0)) - count_if({here} AND value != 0) AS {name}_neutral",
+            *[f"sum(if({here}, {summand}, 0)) AS {name}_{kind}" for kind, summand in _SUMMANDS.items()],
+        ]
+    summed = _word_values(words, tones).groupBy(f"`{key}`").agg(*map(F.expr, sums))
+    return summed.selectExpr(f"`{key}`", f"{_CARRIED}.*", *_scores(texts))
 
 
 def _word_values(texts: DataFrame, tones: DataFrame) -> DataFrame:
-    """One row per lexicon word in `words` with its `value` in context, and at least one row per text."""
-    distances = range(1, len(BOOST_DECAY) + 1)
-    earlier = [f"get(words, position - {distance}) AS before_{distance}" for distance in distances]
-    single = texts.selectExpr("*", "posexplode_outer(words) AS (position, word)")
-    if _CARRIED in texts.columns:
-        single = single.withColumn(_CARRIED, F.expr(f"if(position > 0, NULL, {_CARRIED})"))
+    """One row per lexicon word in `words` with its `value` in context, and at least one row per text.
+
+    Each word is paired with those before it while its text is still one array, so no window is needed.
+    """
+    earlier = [f"get(words, position - {distance}) AS before_{distance}" for distance in _DISTANCES]
     hits = (
-        single.selectExpr("* EXCEPT (words)", "size(words) AS length", *earlier)
+        texts.selectExpr("*", "posexplode_outer(words) AS (position, word)")
+        .withColumn(_CARRIED, F.expr(f"if(position > 0, NULL, {_CARRIED})"))
+        .selectExpr("* EXCEPT (words)", "size(words) AS length", *earlier)
         .join(tones.selectExpr("word", "valence AS value"), "word", "left")
         .where("value IS NOT NULL OR coalesce(position, 0) = 0")
     )
     modifiers = tones.where("shift != 0 OR reach > 0")
-    for distance, decay in zip(distances, BOOST_DECAY):
+    for distance in _DISTANCES:
         before = modifiers.selectExpr(f"word AS before_{distance}", "shift", "reach")
-        boosted = f"value + coalesce(shift, 0) * if(value < 0, -1, 1) * {BOOST * decay!r}D"
-        negated = f"({boosted}) * if(reach >= {distance}, {NEGATION}D, 1)"
+        value = _modified("value", "shift", "reach", distance)
         hits = hits.join(before, f"before_{distance}", "left")
-        hits = hits.selectExpr("* EXCEPT (value, shift, reach)", f"coalesce({negated}, 0) AS value")
+        hits = hits.selectExpr("* EXCEPT (value, shift, reach)", f"coalesce({value}, 0) AS value")
     return hits

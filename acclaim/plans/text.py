@@ -14,7 +14,7 @@ from acclaim.operators.features import with_label
 from acclaim.operators.sentiment import SCORE_COLUMNS, SCORES
 from acclaim.operators.totals import PRODUCT_KEY
 from acclaim.plans.dataset import TRAIN, Dataset, Source, in_splits
-from acclaim.runtime import checkpoint, in_parallel, stage
+from acclaim.runtime import checkpoint, stage
 
 
 def review_tokens(spark: SparkSession, source: Source) -> DataFrame:
@@ -53,10 +53,10 @@ def review_sentiment(spark: SparkSession, source: Source) -> DataFrame:
 def sentiment_with_stop_words(spark: SparkSession, source: Source) -> DataFrame:
     """Score reviews with their stop words, so that 'not good' is negative, and mark the verdicts this changes."""
     data = Dataset.of(spark, source)
-    reviews = data.reviews.select("review_id", "review_text")
-    scorers = data.scorer, replace(data.scorer, cleaner=data.cleaner.keeping_stop_words())
-    usual, kept = in_parallel(spark, lambda scorer: scorer.score(reviews, REVIEW_TEXT), scorers)
-    return kept.join(usual.selectExpr("review_id", "review_flag AS usual_flag"), "review_id").selectExpr(
+    reviews = data.reviews.selectExpr("review_id", "review_text", "review_text AS usual_text")
+    usual = data.scorer.score(reviews, {"usual": "usual_text"}).select("review_id", "review_text", "usual_flag")
+    keeping = replace(data.scorer, cleaner=data.cleaner.keeping_stop_words())
+    return keeping.score(usual, REVIEW_TEXT).selectExpr(
         "review_id", *[f"review_{score} AS {score}" for score in SCORES], "review_flag != usual_flag AS flag_changed"
     )
 

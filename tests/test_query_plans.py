@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from acclaim.plans import products, text
 from acclaim.plans.dataset import Dataset
 
@@ -18,6 +20,13 @@ def test_totals_stay_in_the_jvm_and_push_the_split_down(spark, sample_tables, ca
     assert plan.count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("job", [text.clean_text, text.review_sentiment, text.sentiment_with_stop_words])
+def test_reviews_are_cleaned_and_scored_in_one_scan_without_a_shuffle(spark, odd, job, capsys, monkeypatch):
+    monkeypatch.setattr("acclaim.plans.dataset.spread", lambda rows, key: rows)
+    plan = plan_of(job(spark, odd.tables), capsys)
+    assert not re.search("Exchange|Join|Generate|Python|from_json", plan) and plan.count("ReadSchema") == 1
+
+
 def test_activity_reads_no_text(spark, sample_tables, capsys):
     assert "review_text" not in plan_of(products.product_activity(spark, sample_tables), capsys)
 
