@@ -38,6 +38,7 @@ IMPLIED_ENDS = {
 
 _BLOCKS = CONTAINERS | STRUCTURES | TEXT_BLOCKS
 _ROLELESS = STRUCTURES | {"div", "section", "center"}
+_FRAMING = _ROLELESS | {"form", "article"}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -73,27 +74,43 @@ def short_hash(content: bytes, seed: int = 0) -> int:
 
 
 def read_page(html: str, host: str) -> list[tuple[Branch, str]]:
-    """The blocks of text in page order, each with the branch that it stands in directly."""
-    reader, parts = _Reader(host), _MARKUP.split(html)
-    reader.text(parts[0])
-    for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
-        if tag:
-            tag = tag.lower()
-            if tag[0] == "/":
-                reader.end(tag[1:])
-            else:
-                reader.start(tag, attributes)
-        if text:
-            reader.text(text)
-    reader.end_block()
-    return reader.blocks
+    """The blocks of text in page order, each with the branch that it stands in directly.
+
+    Some sites frame their article in a form, or in an element with a name like "content-sidebar". What encloses the
+    first `<h1>` of an `<article>` is therefore no furniture, if most of the page's text would be lost with it.
+    """
+    parts = _MARKUP.split(html)
+    page = _Reader(host).read(parts)
+    if page.around_headline:
+        framed = _Reader(host, page.around_headline).read(parts)
+        if framed.content_chars() > 2 * page.content_chars():
+            return framed.blocks
+    return page.blocks
 
 
 class _Reader:
-    def __init__(self, host: str):
+    def __init__(self, host: str, frames: frozenset[int] = frozenset()):
         self.branch = Branch(short_hash(host.encode()))
         self.stack, self.open_tags = [], Counter()
         self.blocks, self.pending, self.in_link = [], [], False
+        self.frames, self.around_headline = frames, None
+
+    def read(self, parts: list[str]) -> "_Reader":
+        self.text(parts[0])
+        for tag, attributes, text in zip(parts[2::4], parts[3::4], parts[4::4]):
+            if tag:
+                tag = tag.lower()
+                if tag[0] == "/":
+                    self.end(tag[1:])
+                else:
+                    self.start(tag, attributes)
+            if text:
+                self.text(text)
+        self.end_block()
+        return self
+
+    def content_chars(self) -> int:
+        return sum(len(text) for branch, text in self.blocks if not branch.furniture)
 
     def text(self, text: str) -> None:
         self.pending.append(unescape(text))
@@ -138,6 +155,8 @@ class _Reader:
             branch.layout.append(element.label)
         lays_out = not branch.in_article and (element.named or tag in STRUCTURES)
         self._push(tag, self._child(tag, element) if lays_out or element.furniture or tag in CONTAINERS else branch)
+        if tag == "h1" and self.open_tags["article"] and self.around_headline is None:
+            self.around_headline = frozenset(outer.node for _, outer, _ in self.stack if outer.furniture)
 
     def _child(self, tag: str, element: _Element) -> Branch:
         """Siblings with the same label are one branch. Those without a name are told apart by their position."""
@@ -146,10 +165,11 @@ class _Reader:
             parent.unnamed_children += 1
             label += f"[{parent.unnamed_children}]"
         if label not in parent.children:
+            node = short_hash(label.encode(), parent.node)
+            declared = element.furniture and not (node in self.frames and tag in _FRAMING)
             page_header = tag == "header" and not parent.in_article
-            furniture = tag != "main" and (parent.furniture or element.furniture or page_header)
-            in_article = parent.in_article or tag in ("article", "main")
-            parent.children[label] = Branch(short_hash(label.encode(), parent.node), furniture, in_article)
+            furniture = tag != "main" and (parent.furniture or declared or page_header)
+            parent.children[label] = Branch(node, furniture, parent.in_article or tag in ("article", "main"))
         return parent.children[label]
 
     def _push(self, tag: str, branch: Branch, interrupted: list[str] | None = None) -> None:

@@ -22,6 +22,15 @@ LONE_PAGES = {
     '<DIV><A HREF="/">Home</A> <a href="/b">Blog</a></DIV><div><P>Plain text without any hints.</div>': (
         "Plain text without any hints."
     ),
+    "<form><nav>Menu</nav><article><h1>Framed</h1><p>by a form.<form>Reply</form></article><footer>End</footer>": (
+        "Framed\nby a form."
+    ),
+    """<div class="content-sidebar"><article class="post comments-open"><h1>Framed</h1><p>by names.</article>
+    <div class="sidebar">More</div><div id="comments"><article><h1>Re</h1>No.</article></div></div>""": (
+        "Framed\nby names."
+    ),
+    '<div class="related"><article><h1>Teaser</h1></article></div><div><p>The story itself.</div>': "The story itself.",
+    '<div class="masthead"><h1>Site</h1></div><aside><article><h1>Teaser</h1></article></aside>': "",
     "no markup at all": "no markup at all",
     '</div></p><p>cut off <a href="': "cut off",
     "<p>kept<script>never closed": "kept",
