@@ -2,9 +2,12 @@
 
 import numpy as np
 
-# Fills up short lanes. No UTF-8 text holds this byte.
+# Ends a text and fills up its last lane. No UTF-8 text holds this byte.
 PADDING = 0xFF
 
+# Parses that begin at different places have nearly always fallen into step after this many bytes.
+_LEAD_BYTES = 64
+
 
 class SuffixAutomaton:
     """The smallest automaton whose paths from state 0 spell exactly the substrings of `sample`."""
@@ -36,15 +39,36 @@ class SuffixAutomaton:
         self.edges = np.array(listed, np.int32).reshape(-1, 3)
 
     def count_phrases(self, steps: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes falls. All columns advance together, a row at a time.
+        """How many longest matches begin in each column of bytes. A column is a *lane* that continues the one before.
 
-        A byte that the sample lacks is a phrase of its own.
+        A byte that the sample lacks is a phrase of its own. All lanes advance together, a row at a time, from a state
+        guessed from the last bytes before them. Those guessed wrongly are parsed again in order, so counts are exact.
         """
         table, columns, outside = self._transitions()
-        entries, phrases = np.full(steps.shape[1], outside, np.int32), np.zeros(steps.shape[1], np.int32)
-        for row in steps:
-            entries = table.take((entries >> 1) + columns.take(row))
-            phrases += entries & 1
+        lanes, cells = steps.shape[1], memoryview(table)
+
+        def parse_all(entries: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            counts = np.zeros_like(entries)
+            for row in rows:
+                entries = table.take((entries >> 1) + columns.take(row))
+                counts += entries & 1
+            return entries & ~1, counts
+
+        def parse_one(entry: int, lane: int) -> tuple[int, int]:
+            count = 0
+            for column in columns.take(steps[:, lane]).tolist():
+                entry = cells[(entry >> 1) + column]
+                count += entry & 1
+            return entry & ~1, count
+
+        starts = np.full(lanes, outside, np.int32)
+        starts[1:] = parse_all(starts[1:], steps[-_LEAD_BYTES:, :-1])[0]
+        ends, phrases = parse_all(starts, steps)
+        for lane in (np.flatnonzero(starts[1:] != ends[:-1]) + 1).tolist():
+            while lane < lanes and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], phrases[lane] = parse_one(int(starts[lane]), lane)
+                lane += 1
         return phrases
 
     def _transitions(self) -> tuple[np.ndarray, np.ndarray, int]:

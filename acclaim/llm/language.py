@@ -15,7 +15,7 @@ from acclaim.llm.documents import filled, id_and_text
 from acclaim.llm.words import plain
 
 UNDETERMINED = "und"
-# Texts are parsed in lanes of this many bytes, all side by side. Each lane begins a new phrase.
+# Texts are parsed in lanes of this many bytes, all side by side. Phrases run on from one lane into the next.
 LANE_BYTES = 256
 # So much text is parsed with each language's table, which is then dropped to make room for the next.
 PARSED_BYTES = 4 << 20
@@ -93,8 +93,8 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lanes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts cut into padded lanes, one per column, and the bounds between the lanes of different texts."""
-    lanes = bounds_of(-(-np.diff(bounds) // LANE_BYTES))
+    """The texts cut into lanes, one per column, and the bounds between their lanes. Padding follows every text."""
+    lanes = bounds_of(np.diff(bounds) // LANE_BYTES + 1)
     text = owners(lanes)
     starts = bounds[text] + LANE_BYTES * (np.arange(lanes[-1]) - lanes[text])
     rows = sliding_window_view(np.append(data, np.zeros(LANE_BYTES, np.uint8)), LANE_BYTES)[starts]

@@ -17,11 +17,34 @@ LABELLED = "doc_id long, text string, lang string"
 @given(st.text("abc", max_size=80), st.lists(st.text("abcd", max_size=30), min_size=1, max_size=4))
 @settings(deadline=None, database=None)
 def test_the_automaton_parses_like_searching_for_longest_matches(sample, texts):
-    steps = np.array([list(text.encode().ljust(30, bytes([PADDING]))) for text in texts], np.uint8).T
+    steps = np.array([list(text.encode().ljust(31, bytes([PADDING]))) for text in texts], np.uint8).T
     expected = [brute_force.phrases(text.encode(), sample.encode()) for text in texts]
     assert SuffixAutomaton(sample.encode()).count_phrases(steps).tolist() == expected
 
 
+@given(st.text("ab", max_size=40), st.text("abc", min_size=1, max_size=9), st.integers(1, 40), st.integers(1, 7))
+@settings(deadline=None, database=None)
+def test_phrases_run_on_through_lanes_of_any_width(sample, period, repeats, width):
+    text = (period * repeats).encode()
+    padded = text + bytes([PADDING]) * (width - len(text) % width)
+    steps = np.frombuffer(padded, np.uint8).reshape(-1, width).T
+    assert SuffixAutomaton(sample.encode()).count_phrases(steps).sum() == brute_force.phrases(text, sample.encode())
+
+
+def test_scores_follow_from_the_exact_parses_of_whole_texts(spark):
+    samples = {name: prose(1, 400, own).replace(".", "").encode() for name, own in LANGUAGES.items()}
+    texts = [prose(2, 2000, own).replace(".", "") for own in LANGUAGES.values()]
+    texts += [("ta" * 3000)[:size] for size in (254, 255, 256, 511, 6000)]
+    model = {name: SuffixAutomaton(sample) for name, sample in samples.items()}
+    found = sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
+    for row, text in zip(found, texts, strict=True):
+        (best, winner), (second, _) = sorted(
+            (brute_force.phrases(f"{text} ".encode(), sample) * np.log2(len(sample) + 256), name)
+            for name, sample in samples.items()
+        )
+        assert (row.lang_pred, row.score) == (winner, pytest.approx(1 - best / second))
+
+
 def test_held_out_documents_are_identified(spark, sample_tables):
     found = jobs.document_languages(spark, sample_tables).join(jobs.read_corpus_table(spark, sample_tables), "doc_id")
     assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
