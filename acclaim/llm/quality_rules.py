@@ -64,6 +64,9 @@ class LineRules:
     separator for every `words_per_separator` words. It is *boilerplate* if it has the wording of a notice within
     `notice_words` words, or repeats an earlier line of `repeated_line_words` words or more.
 
+    Plain text is often wrapped in mid-sentence. A line of `min_wrap_chars` to `max_wrap_chars` characters therefore
+    shares the sentence end of the next line, for up to `wrapped_lines` such lines in a row.
+
     A document fails outright with fewer than `min_words` words, or if more than `max_repeat_percent` of them lie in
     three-word windows that it holds twice. Otherwise it is kept unless its failing lines hold more than
     `max_loss_percent` of its visible characters.
@@ -73,6 +76,9 @@ class LineRules:
     words_per_separator: int = 5
     notice_words: int = 30
     repeated_line_words: int = 4
+    min_wrap_chars: int = 50
+    max_wrap_chars: int = 100
+    wrapped_lines: int = 4
     min_words: int = 50
     max_repeat_percent: int = 50
     max_loss_percent: int = 40
@@ -106,7 +112,7 @@ def _verdicts(texts: pa.Array, rules: LineRules) -> list:
     chars = pc.utf8_length(lines).to_numpy() - _count_bytes(lines, WHITE_SPACE)
     symbols = _count_bytes(lines, SYMBOLS)
     repeated = _repeats_earlier_line(lines, bounds) & (words.lengths > 0)
-    failures = _line_failures(lines, words.lengths, symbols, repeated, rules)
+    failures = _line_failures(lines, bounds, words.lengths, symbols, repeated, rules)
     removed = np.logical_or.reduce(failures)
 
     n_words, word_chars, lost = (sums(values, bounds) for values in (words.lengths, chars, chars * removed))
@@ -120,11 +126,11 @@ def _verdicts(texts: pa.Array, rules: LineRules) -> list:
 
 
 def _line_failures(
-    lines: pa.Array, words: np.ndarray, symbols: np.ndarray, repeated: np.ndarray, rules: LineRules
+    lines: pa.Array, bounds: np.ndarray, words: np.ndarray, symbols: np.ndarray, repeated: np.ndarray, rules: LineRules
 ) -> list[np.ndarray]:
     """Which lines fail on punctuation, which are navigation, and which are boilerplate."""
     marks = symbols + _count_bytes(lines, b"!")
-    punctuation = ~_matches(lines, SENTENCE_END) | (marks - 2 > rules.symbols_per_word * words)
+    punctuation = ~_reach_sentence_end(lines, bounds, rules) | (marks - 2 > rules.symbols_per_word * words)
     separators = sum(pc.count_substring(lines, separator).to_numpy() for separator in MENU_SEPARATORS)
     short = pc.if_else(words <= rules.notice_words, lines, "")
     link = _matches(short, rf"(?i)^\W*({'|'.join(MENU_ENTRIES)})\W*$")
@@ -133,6 +139,16 @@ def _line_failures(
     return [failed & (words > 0) for failed in (punctuation, navigation, boilerplate)]
 
 
+def _reach_sentence_end(lines: pa.Array, bounds: np.ndarray, rules: LineRules) -> np.ndarray:
+    """The lines in which a sentence ends, and the wrapped lines that lead up to one within their text."""
+    widths, reached = pc.utf8_length(lines).to_numpy(), _matches(lines, SENTENCE_END)
+    wrapped = (widths >= rules.min_wrap_chars) & (widths <= rules.max_wrap_chars)
+    wrapped[bounds[1:] - 1] = False
+    for _ in range(rules.wrapped_lines):
+        reached = reached | (wrapped & np.roll(reached, -1))
+    return reached
+
+
 def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
 

@@ -1,3 +1,5 @@
+import textwrap
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -45,6 +47,20 @@ def test_each_rule_removes_its_lines_and_heavy_losses_reject(spark):
     assert null.base_failed and not null.kept
 
 
+def test_wrapped_sentences_stay_whole_but_lend_no_end_to_word_lists_or_other_texts(spark):
+    def unpunctuated(seed, words):
+        return prose(seed, words).replace(".", "")
+
+    sentences = textwrap.fill(" ".join(f"{unpunctuated(seed, 35)}." for seed in range(6)), 72)
+    word_list = textwrap.fill(f"{unpunctuated(7, 400)}.", 72)
+    cut_off = f"{BODY}\n{unpunctuated(8, 30)[:70]}"
+    docs = documents(spark, enumerate([cut_off, sentences, word_list])).coalesce(1)
+    shortened, whole, rejected = sorted(assess_documents(docs).collect())
+    assert shortened.kept and shortened.cleaned_text == BODY
+    assert whole.kept and whole.cleaned_text is None
+    assert not rejected.kept and not rejected.base_failed
+
+
 def test_cleaning_keeps_the_other_columns_and_judges_each_text_once(spark, capsys):
     rows = [(1, f"Home\n{BODY}", 0), (2, MENU, 0), (None, BODY, None), (3, None, 0), (4, BODY, 7), (4, BODY, 7)]
     docs = documents(spark, rows, "doc_id long, text string, n_chars long")
