@@ -1,39 +1,38 @@
 """Packing documents into training sequences next to documents on the same subject, found by BM25.
 
-The corpus is dealt into shards of a few megabytes by a hash of each row, so neither a large source nor a group of
-copies makes a large shard. Each shard has its own inverted index, weighted with the statistics of the whole corpus.
+The corpus is indexed in shards of a few megabytes, dealt by a hash of each row, so neither a large source nor a group
+of copies makes a large shard. Every seed searches all shards, so the work grows with the square of the corpus. Which
+document goes where is decided in the calling process, which holds a few numbers per document.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, owners, ranges, run_bounds
+from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, owners, ranges
 from acclaim.llm.documents import id_and_text
+from acclaim.llm.retrieval import CorpusIndex, InvertedIndex, Retrieval, dump_arrays, load_arrays, narrow
 from acclaim.llm.tokenizing import TOKEN, encode_documents, tokenizer_path
 from acclaim.llm.words import HashedWords, TermStatistics
 from acclaim.operators.skew import with_salt
+from acclaim.runtime import local_table, stage
 
-_SEQUENCE_BITS = 32
-_SHARDS_PER_TASK = 32
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-
-
-@dataclass(frozen=True)
-class Retrieval:
-    """BM25's two constants, the number of a seed's weightiest terms that form its query, and the size of a shard."""
+# Chains of windows grow side by side, so that one pass over the index serves many seeds.
+MOST_CHAINS = 1024
+CHAIN_WINDOWS = 24
+# Neighbours fetched per seed and pass. A seed that runs out of them searches again.
+FETCHED = 512
 
-    k1: float = 1.2
-    b: float = 0.75
-    query_terms: int = 64
-    shard_bytes: int = 4 << 20
+_PORTION_BITS = 32
+_SHARDS = "shard long, doc_ids array<long>, lengths array<long>, ids binary, index binary"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def pack_documents(
@@ -41,40 +40,37 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the ids of all documents, each followed by `end_id`, into pieces that fill sequences of `window` tokens.
 
-    A seed document opens a window and its best unused neighbours fill it. The one that overflows is cut, and its
-    rest is the seed of the next window, so only the last sequence of a shard is short. A row is a piece: `length`
+    A seed document opens a window and its best unused neighbours in the whole corpus fill it. The one that overflows
+    is cut, and its rest is the seed of the next window. Many such chains take turns. When no document is left, their
+    unfinished windows are laid end to end, so only the very last sequence is short. A row is a piece: `length`
     ids from `start` of a document with `doc_tokens` ids, at `offset` in `sequence_id`; `ids` holds them as
-    little-endian uint32. Sequence ids are consecutive within a shard. They depend on the table's layout only if one
-    row occurs hundreds of times.
+    little-endian uint32. Sequence ids count from 0. They depend on the table's layout only if one row occurs hundreds
+    of times.
 
-    A null or empty text is `end_id` alone, and a long text runs through consecutive sequences. Every row is packed,
+    A null or empty text is `end_id` alone, and a long text runs through several sequences. Every row is packed,
     also with a null or repeated id. Equal scores go to the smaller id. An empty table gives no rows.
     """
-    tokenizer = tokenizer_path(tokenizer)
-    counted = TermStatistics.count(docs)
-    statistics = docs.sparkSession.sparkContext.broadcast(counted)
-    shards = max(1, math.ceil(_weight(counted.text_bytes, counted.documents) / retrieval.shard_bytes))
+    spark = docs.sparkSession
+    stored = stage(_index_shards(docs, end_id, tokenizer_path(tokenizer), retrieval))
+    listed = stored.select("shard", "doc_ids", "lengths").toArrow().sort_by("shard")
+    if not len(listed):
+        return local_table(spark, [], _PIECES)
+    by_id = pc.array_sort_indices(pc.list_flatten(listed["doc_ids"]), null_placement="at_start").to_numpy()
+    ranks = np.split(np.argsort(by_id), np.cumsum(pc.list_value_length(listed["doc_ids"]).to_numpy())[:-1])
+    numbers = spark.sparkContext.broadcast(dict(zip(listed["shard"].to_pylist(), ranks)))
+    lengths = pc.list_flatten(listed["lengths"]).to_numpy()[by_id]
+    chains = fill_chains(CorpusIndex(stored, numbers), lengths, window)
+    layout = spark.sparkContext.broadcast(_lay_out(chains, lengths, window))
 
     def pack(slices: Slices) -> Iterator[list]:
-        rows = (row for batch in slices for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for shard, members in groupby(rows, itemgetter(0)):
-            packed = 0
-            for doc_ids, texts in _portions(members, 2 * retrieval.shard_bytes):
-                ids, bounds = encode_documents(tokenizer, texts, end_id)
-                index = InvertedIndex(HashedWords.terms(texts), statistics.value, retrieval)
-                order = fill_order(index, np.diff(bounds), window, packed % window)
-                docs_of, starts, lengths, places = _cut(order, np.diff(bounds), window, packed)
-                stream = np.concatenate([ids[bounds[doc] : bounds[doc + 1]] for doc in order])
-                where = (shard << _SEQUENCE_BITS) + places // window, places % window
-                pieces = from_bytes(stream, bounds_of(lengths))
-                yield [doc_ids.take(docs_of), starts, lengths, np.diff(bounds)[docs_of], *where, pieces]
-                packed += len(ids)
+        for shard, doc_ids, ids in (row for batch in slices for row in zip(*batch.columns)):
+            places, sizes = (own[numbers.value[shard.as_py()]] for own in layout.value)
+            docs_of, starts, cut, places = _cut(places, sizes, window)
+            pieces = from_bytes(next(load_arrays(ids.as_py())).astype(TOKEN), bounds_of(cut))
+            where = places // window, places % window
+            yield [doc_ids.values.take(docs_of), starts, cut, sizes.sum(axis=1)[docs_of], *where, pieces]
 
-    hashed = with_salt(id_and_text(docs).withColumn("hash", F.xxhash64("doc_id", "text")), ["hash"], "salt")
-    dealt = hashed.select(F.pmod(F.xxhash64("hash", "salt"), F.lit(shards)).alias("shard"), "doc_id", "text")
-    tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shards // _SHARDS_PER_TASK)
-    evenly = dealt.repartitionById(min(tasks, shards), F.col("shard").cast("int"))
-    return map_partitions(evenly.sortWithinPartitions(*dealt.columns), pack, _PIECES)
+    return map_partitions(stored.select("shard", "doc_ids", "ids"), pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -85,56 +81,70 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     return pieces.groupBy("sequence_id").agg(lengths.alias("lengths"), ids.alias("ids"))
 
 
-class InvertedIndex:
-    """The BM25 weights of a shard's documents, listed by term. A term of a single document retrieves nothing."""
-
-    def __init__(self, words: HashedWords, statistics: TermStatistics, retrieval: Retrieval):
-        terms, docs, counts = words.postings()
-        holders = np.diff(run_bounds(terms))
-        shared = np.repeat(holders > 1, holders)
-        self.size, self.query_terms = len(words.lengths), retrieval.query_terms
-        self.docs, counts = docs[shared], counts[shared]
-        self.list_lengths = holders[holders > 1]
-        self.list_starts = bounds_of(self.list_lengths)
-        self.terms = owners(self.list_starts)
-        idf = statistics.idf(terms[shared][self.list_starts[:-1]])
-        damping = retrieval.k1 * (1 - retrieval.b + retrieval.b * words.lengths / statistics.mean_length)
-        self.weights = idf[self.terms] * counts * (retrieval.k1 + 1) / (counts + damping[self.docs])
-        self.by_doc = np.sort(self.docs << 32 | np.arange(len(self.docs))) & 0xFFFFFFFF
-        self.doc_bounds = bounds_of(np.bincount(self.docs, minlength=self.size))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every document of the shard for the query made of one of them."""
-        own = self.by_doc[self.doc_bounds[seed] : self.doc_bounds[seed + 1]]
-        if len(own) > self.query_terms:
-            weights = self.weights[own]
-            own = own[weights >= np.partition(weights, -self.query_terms)[-self.query_terms]]
-        terms = self.terms[own]
-        postings = ranges(self.list_starts[terms], self.list_lengths[terms])
-        return np.bincount(self.docs[postings], self.weights[postings], self.size)
-
-
-def fill_order(index: InvertedIndex, lengths: np.ndarray, window: int, filled: int = 0) -> np.ndarray:
-    """The order in which documents of these lengths enter the windows, the first of which has `filled` tokens."""
-    lengths, order, used = lengths.tolist(), [], np.zeros(index.size)
-    doc, scores = 0, None
-    for _ in lengths:
-        order.append(doc)
-        used[doc] = -np.inf
-        if scores is None or filled == 0 or filled + lengths[doc] > window:
-            scores = index.scores(doc) + used
-        filled = (filled + lengths[doc]) % window
-        scores[doc] = -np.inf
-        doc = int(scores.argmax())
-    return np.array(order)
-
-
-def _cut(order: np.ndarray, lengths: np.ndarray, window: int, packed: int) -> tuple[np.ndarray, ...]:
-    """Document, start, length and place in the shard of each piece, after `packed` earlier tokens."""
-    bounds = packed + bounds_of(lengths[order])
-    cuts = np.union1d(bounds, np.arange(packed + -packed % window, bounds[-1], window))
-    ranks = np.searchsorted(bounds, cuts[:-1], side="right") - 1
-    return order[ranks], cuts[:-1] - bounds[ranks], np.diff(cuts), cuts[:-1]
+def fill_chains(index: CorpusIndex, lengths: np.ndarray, window: int) -> list[list[int]]:
+    """Per chain, the order in which documents of these lengths enter its windows."""
+    count = min(max(1, min(len(lengths), lengths.sum() // window) // CHAIN_WINDOWS), MOST_CHAINS)
+    seeds, unused = np.arange(count) * len(lengths) // count, np.ones(len(lengths), bool)
+    chains, filled = [[seed] for seed in seeds.tolist()], lengths[seeds] % window
+    unused[seeds] = False
+    while unused.any():
+        for chain, found in enumerate(index.neighbours(seeds, unused, FETCHED)):
+            for doc in found[unused[found]].tolist():
+                chains[chain].append(doc)
+                unused[doc] = False
+                opens = filled[chain] == 0 or filled[chain] + lengths[doc] > window
+                filled[chain] = (filled[chain] + lengths[doc]) % window
+                if opens:
+                    seeds[chain] = doc
+                    break
+    return chains
+
+
+def _index_shards(docs: DataFrame, end_id: int, tokenizer: str, retrieval: Retrieval) -> DataFrame:
+    """A row per shard, with its documents' token ids and its inverted index."""
+    counted = TermStatistics.count(docs)
+    statistics = docs.sparkSession.sparkContext.broadcast(counted)
+    shards = max(1, math.ceil(_weight(counted.text_bytes, counted.documents) / retrieval.shard_bytes))
+    # Postings give up a hash's low bits for the document. All shards must give up the same, or their terms differ.
+    low_bits = np.uint64((1 << (2 * retrieval.shard_bytes // _weight(0, 1) + 2).bit_length()) - 1)
+
+    def index(slices: Slices) -> Iterator[list]:
+        rows = (row for batch in slices for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for shard, members in groupby(rows, itemgetter(0)):
+            portions = _portions(members, 2 * retrieval.shard_bytes)
+            for key, (doc_ids, texts) in enumerate(portions, shard << _PORTION_BITS):
+                ids, bounds = encode_documents(tokenizer, texts, end_id)
+                words = HashedWords.terms(texts)
+                made = InvertedIndex(HashedWords(words.hashes & ~low_bits, words.bounds), statistics.value, retrieval)
+                yield [[key], [doc_ids.to_pylist()], [np.diff(bounds)], [dump_arrays(narrow(ids))], [made.dump()]]
+
+    hashed = with_salt(id_and_text(docs).withColumn("hash", F.xxhash64("doc_id", "text")), ["hash"], "salt")
+    dealt = hashed.select(F.pmod(F.xxhash64("hash", "salt"), F.lit(shards)).alias("shard"), "doc_id", "text")
+    # A task per shard makes a file per shard, so no reader or writer holds many of these large rows.
+    evenly = dealt.repartitionById(shards, F.col("shard").cast("int"))
+    return map_partitions(evenly.sortWithinPartitions(*dealt.columns), index, _SHARDS)
+
+
+def _lay_out(chains: list[list[int]], lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place and size of each document's two parts: that in its chain's full windows, and that in the unfinished one."""
+    places, sizes = np.zeros((2, len(lengths), 2), np.int64)
+    for chain in chains:
+        bounds = bounds_of(lengths[chain])
+        sizes[chain, 0] = np.diff(np.minimum(bounds, bounds[-1] // window * window))
+    sizes[:, 1] = lengths - sizes[:, 0]
+    order = np.concatenate(chains)
+    places[order] = bounds_of(sizes[order].T.ravel())[:-1].reshape(2, -1).T
+    return places, sizes
+
+
+def _cut(places: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Document, start, length and place of each piece of some documents, in the order of their ids."""
+    firsts, ends = places.ravel(), (places + sizes).ravel()
+    counts = np.where(ends > firsts, (ends - 1) // window - firsts // window + 1, 0)
+    parts, edges = owners(bounds_of(counts)), ranges(firsts // window, counts) * window
+    cuts = np.maximum(edges, firsts[parts])
+    starts = (sizes.cumsum(axis=1) - sizes).ravel()[parts] + cuts - firsts[parts]
+    return parts // 2, starts, np.minimum(edges + window, ends[parts]) - cuts, cuts
 
 
 def _weight(text_bytes: int, documents: int) -> int:
