@@ -62,3 +62,9 @@ def test_chains_take_turns_and_their_unfinished_windows_are_joined(spark, monkey
     monkeypatch.setattr(packing, "MOST_CHAINS", 3)
     texts = [prose(number, 10 + number, "abc") for number in range(90)]
     assert packed(spark, texts, 64, Retrieval(shard_bytes=6000)) == plain_chains(texts, 64, [0, 30, 60])
+
+
+def test_the_lightest_terms_of_a_long_seed_count(spark):
+    heavy, light = " ".join(f"heavy{number}" for number in range(70)), "pale faint"
+    texts = [f"{heavy} {heavy} {light}", "nothing shared", light, heavy]
+    assert list(dict.fromkeys(packed(spark, texts, 2048))) == [0, 3, 2, 1]
