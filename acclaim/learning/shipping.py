@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from acclaim.runtime import fresh_folder
+from acclaim.scratch import fresh_folder
 from acclaim.sources import files
 
 _LOCK = threading.Lock()

@@ -29,6 +29,7 @@ from acclaim.learning.trials import trial_sizes, trial_suffix
 from acclaim.operators.numbering import number_rows
 from acclaim.operators.skew import lookup
 from acclaim.runtime import checkpoint
+from acclaim.sizes import part_of
 
 BLOCK_CELLS = 2**20
 # A row with more cells is a *giant*, such as the terms of a product with a third of all reviews. No task gathers one.
@@ -56,7 +57,7 @@ class SparseFeatures:
         """(trial, asin, column, section, value) for the cells of `rows`, not scaled yet."""
         cases = " ".join(f"WHEN {trial} THEN {name}" for trial, name in self._value_columns.items())
         value = f"CASE trial {cases} END AS value" if cases else "value"
-        joined = lookup(self.cells, rows.select(*ROW_KEY), ["asin"])
+        joined = lookup(self.cells, part_of(rows, rows.select(*ROW_KEY)), ["asin"])
         return joined.selectExpr(*ROW_KEY, "column", "section", value).where("value IS NOT NULL")
 
     def scaled(self, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.numbering import number_rows
 from acclaim.operators.skew import lookup
 from acclaim.runtime import checkpoint, stage
+from acclaim.sizes import part_of, size_bound, size_of
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class TermWeighting(Storable):
         """Learn every term that the products in `rows` use."""
         terms = tfidf.learn_vocabulary(counts, rows.select("asin").distinct())
         vocabulary = tfidf.number_terms(terms.drop("document_count"))
-        return cls(vocabulary, vocabulary.count(), tuple(numeric), {})
+        return cls(vocabulary, size_of(vocabulary).rows, tuple(numeric), {})
 
     @classmethod
     def learn_per_trial(cls, counts: DataFrame, rows: DataFrame, numeric: Sequence[str] = ()) -> "TermWeighting":
@@ -54,8 +55,8 @@ class TermWeighting(Storable):
     def features(self, products: DataFrame, counts: DataFrame) -> SparseFeatures:
         """The numeric features and term weights of `products`, which has each of them once."""
         suffixes, first_term = list(map(trial_suffix, self.trial_sizes)) or [""], len(self.numeric)
-        own = lookup(counts, products.select("asin"), ["asin"])
-        cells = lookup(own, self.vocabulary, ["text", "term"]).selectExpr(
+        keys = part_of(products, products.select("asin"))
+        cells = lookup(lookup(counts, keys, ["asin"]), self.vocabulary, ["text", "term"]).selectExpr(
             "asin",
             f"term_index + {first_term} AS column",
             f"array_position(array{tuple(BOTH_TEXTS)}, text) AS section",
@@ -65,7 +66,7 @@ class TermWeighting(Storable):
             values = ", ".join(f"double(`{name}`)" for name in self.numeric)
             numbers = products.selectExpr("asin", f"posexplode(array({values})) AS (column, value)").where("value > 0")
             cells = cells.union(numbers.selectExpr("asin", "column", "0", *["value"] * len(suffixes)))
-        size = counts.count() + products.count() * (first_term + 1)
+        size = size_bound(counts).rows + size_bound(keys).rows * (first_term + 1)
         widths = {trial: first_term + known for trial, known in self.trial_sizes.items()}
         return SparseFeatures(cells, first_term + self.size, size, widths)
 
@@ -82,7 +83,7 @@ class TermWeighting(Storable):
         if not self.trial_sizes:
             return self
         main = self.vocabulary.selectExpr("text", "term", "term_index", f"idf{trial_suffix(MAIN)} AS idf")
-        return replace(self, vocabulary=main.where("idf IS NOT NULL"), trial_sizes={})
+        return replace(self, vocabulary=part_of(self.vocabulary, main.where("idf IS NOT NULL")), trial_sizes={})
 
 
 @dataclass(frozen=True)
@@ -121,7 +122,7 @@ class TextPipeline(Learner):
     takes_weights = True
 
     def _fit(self, rows: DataFrame, counts: DataFrame | None = None) -> TextModel:
-        counts, labelled = _counts(rows, counts, self.columns), rows.where("label IS NOT NULL")
+        counts, labelled = _counts(rows, counts, self.columns), part_of(rows, rows.where("label IS NOT NULL"))
         learn = TermWeighting.learn if rows.where(f"trial != {MAIN}").isEmpty() else TermWeighting.learn_per_trial
         weighting = learn(counts, rows, self.numeric)
         features = weighting.features(_products(labelled, weighting), counts)
@@ -129,7 +130,7 @@ class TextPipeline(Learner):
 
 
 def _products(rows: DataFrame, weighting: TermWeighting) -> DataFrame:
-    return rows.select("asin", *weighting.numeric).distinct()
+    return part_of(rows, rows.select("asin", *weighting.numeric).distinct())
 
 
 def _counts(rows: DataFrame, given: DataFrame | None, columns: Mapping[str, str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acclaim.operators.splitting import with_fit_folds, with_folds
 from acclaim.runtime import checkpoint
+from acclaim.sizes import part_of
 
 # The trial that trains on all fit examples and tests on the hold-out. Folds are trials 0, 1, 2 and so on.
 MAIN = -1
@@ -14,7 +15,7 @@ MAIN = -1
 
 def with_trial(rows: DataFrame) -> DataFrame:
     """Rows that name no trial belong to the main one."""
-    return rows if "trial" in rows.columns else rows.withColumn("trial", F.lit(MAIN))
+    return rows if "trial" in rows.columns else part_of(rows, rows.withColumn("trial", F.lit(MAIN)))
 
 
 def trial_suffix(trial: int) -> str:
@@ -36,7 +37,7 @@ class Trials:
     @classmethod
     def holdout(cls, examples: DataFrame) -> "Trials":
         """The main trial alone."""
-        return cls(with_trial(examples).withColumn("training", F.expr("subset = 'fit'")))
+        return cls(part_of(examples, with_trial(examples).withColumn("training", F.expr("subset = 'fit'"))))
 
     @classmethod
     def cross_validation(cls, examples: DataFrame, folds: int) -> "Trials":
@@ -57,12 +58,12 @@ class Trials:
     @property
     def train(self) -> DataFrame:
         """The rows each trial learns from."""
-        return self.rows.where("training")
+        return part_of(self.rows, self.rows.where("training"))
 
     @property
     def test(self) -> DataFrame:
         """The rows each trial is tested on."""
-        return self.rows.where("NOT training")
+        return part_of(self.rows, self.rows.where("NOT training"))
 
     @property
     def main(self) -> "Trials":

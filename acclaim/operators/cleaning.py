@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from acclaim.functions.text import letter_words
 from acclaim.operators.word_maps import WordMap, word_map
 from acclaim.runtime import broadcast_if_small, checkpoint, side_by_side, union_all
+from acclaim.scratch import lasting
 
 # Regular English plurals: the plural ending and what replaces it in the base form.
 PLURAL_ENDINGS = (
@@ -210,6 +211,7 @@ class TextCleaner:
         return word_map(self._changes(), f"if(stop, '{_DROPPED}', lemma)")
 
     @cached_property
+    @lasting()
     def _lookups(self) -> list:
         """The `_changes`, ready for a join, and a condition that spares that join the stop words."""
         return side_by_side(

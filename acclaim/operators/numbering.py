@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acclaim.runtime import checkpoint
+from acclaim.sizes import size_of, with_size
 
 
 def number_by_bucket(rows: DataFrame, name: str, by: Sequence[str], bucket: Column, order: Sequence[str]) -> DataFrame:
@@ -46,4 +47,4 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     for stretch, first_id, size in stretches:
         shifts[stretch], numbered = numbered - first_id, numbered + size
     number = f"_id + array({', '.join(f'{shift}L' for shift in shifts)})[_stretch] AS `{name}`"
-    return placed.selectExpr("* EXCEPT (_stretch, _id)", number)
+    return with_size(placed.selectExpr("* EXCEPT (_stretch, _id)", number), size_of(placed))

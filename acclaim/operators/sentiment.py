@@ -15,6 +15,7 @@ from acclaim.functions.text import letter_words
 from acclaim.operators.cleaning import BOTH_TEXTS, TextCleaner, inline_rows, is_among, text_rows
 from acclaim.operators.word_maps import WordMap, word_map
 from acclaim.runtime import broadcast_if_small, checkpoint, side_by_side
+from acclaim.scratch import lasting
 
 # The method's constants: a booster's effect and its decay over 1, 2 and 3 words, the factor of a negation,
 # the word that negates only its direct successor, and the normaliser of the compound score.
@@ -97,6 +98,7 @@ class SentimentScorer:
         return self._with_tones(self._tone_words().distinct().selectExpr("word", "word AS lemma"))
 
     @cached_property
+    @lasting()
     def _table_by_lemma(self) -> DataFrame:
         return broadcast_if_small(checkpoint(self._lemma_tones()))
 

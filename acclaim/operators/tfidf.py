@@ -14,7 +14,8 @@ from acclaim.operators.coverage import listed_reviews
 from acclaim.operators.numbering import number_rows
 from acclaim.operators.skew import lookup
 from acclaim.operators.totals import PRODUCT_KEY
-from acclaim.runtime import checkpoint, stage
+from acclaim.runtime import checkpoint, fits_broadcast, stage
+from acclaim.sizes import size_of
 
 
 def term_occurrences(reviews: DataFrame, cleaner: TextCleaner, texts: Mapping[str, str]) -> DataFrame:
@@ -50,8 +51,10 @@ def learn_vocabulary(counts: DataFrame, documents: DataFrame, subsets: Mapping[s
     `subsets` learns several vocabularies in one pass. It maps suffixes for the last two columns to conditions on the
     documents, and an idf is null where its subset lacks the term.
     """
-    subsets = subsets or {"": "true"}
-    sizes = documents.selectExpr(*[f"count_if({condition})" for condition in subsets.values()]).first()
+    if subsets:
+        sizes = documents.selectExpr(*[f"count_if({condition})" for condition in subsets.values()]).first()
+    else:
+        subsets, sizes = {"": "true"}, [size_of(documents).rows]
     uses = [F.expr(f"count_if({condition}) AS document_count{suffix}") for suffix, condition in subsets.items()]
     idfs = {
         f"idf{suffix}": smoothed_idf(size, f"nullif(document_count{suffix}, 0)") for suffix, size in zip(subsets, sizes)
@@ -67,9 +70,12 @@ def number_terms(vocabulary: DataFrame) -> DataFrame:
 def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Keep the stored counts of known terms and add their `weight`: count times idf, at unit length per document.
 
-    Lengths are aggregated and joined back, as a window would hold a product's whole vocabulary in one task.
+    Lengths are aggregated and joined back, as a window would hold a product's whole vocabulary in one task. The
+    known terms are thus read twice, and are stored in between only if finding them takes a shuffle.
     """
-    known, document = stage(lookup(counts, vocabulary, ["text", "term"])), ["asin", "text"]
+    known, document = lookup(counts, vocabulary, ["text", "term"]), ["asin", "text"]
+    if not fits_broadcast(vocabulary):
+        known = stage(known)
     lengths = known.groupBy(document).agg(F.expr("sqrt(sum(pow(term_count * idf, 2))) AS length"))
     weighted = lookup(known, checkpoint(lengths), document)
     return weighted.selectExpr("* EXCEPT (length)", "term_count * idf / length AS weight")

@@ -14,7 +14,9 @@ from acclaim.operators.numbering import number_rows
 from acclaim.operators.sentiment import SentimentScorer
 from acclaim.operators.splitting import labelled_products, with_holdout
 from acclaim.operators.totals import of_products, product_totals, with_unique_reviewers
-from acclaim.runtime import checkpoint, local_table, shared_folder, side_by_side, spread, stage
+from acclaim.runtime import checkpoint, local_table, side_by_side, spread, stage
+from acclaim.scratch import lasting, scratch_scope, shared_folder
+from acclaim.sizes import part_of
 from acclaim.sources import files
 from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.tables import SCHEMAS, read_table, table_path
@@ -25,6 +27,8 @@ CLEANING_LISTS = ("stop_words", "noun_lemmas", "noun_exceptions")
 SENTIMENT_LISTS = ("sentiment_lexicon", "sentiment_modifiers")
 WORD_LISTS = (*CLEANING_LISTS, *SENTIMENT_LISTS)
 
+_FILE_OF_ROW = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -65,6 +69,15 @@ class Dataset:
         """Changes when any file of the named tables does, and so tells whether a result made of them is still valid."""
         return files.signature(self.listing(*names))
 
+    def split_fingerprints(self, *names: str) -> dict[str, str]:
+        """For each split of the reviews, a `fingerprint` of the named tables and of the files that hold the split."""
+        reviews, common = self.table("reviews"), self.fingerprint(*names)
+        if self.json_category:
+            sources = reviews.select("split", F.lit(self.fingerprint("reviews")))
+        else:
+            sources = reviews.select("split", *_FILE_OF_ROW)
+        return {split: f"{own}-{common}" for split, own in files.signatures(sources.distinct(), "split").items()}
+
     def reviews_in(self, listing: DataFrame) -> DataFrame:
         """The reviews in some files of their table. Raw JSON folders, like a single file, are read as a whole."""
         if self.json_category or not files.is_folder(self.spark, self._path("reviews")):
@@ -143,18 +156,22 @@ class Dataset:
         return table_path(self.tables, name)
 
     @cached_property
+    @lasting()
     def _training_features(self) -> DataFrame:
         return self.feature_table(splits=[TRAIN])
 
     @cached_property
+    @lasting()
     def _json_tables(self) -> dict[str, DataFrame]:
         root, _, category = self.json_category.rstrip("/").rpartition("/")
-        records, products = JsonFolders(self.spark, root or ".").load(category)
-        reviews = number_rows(stage(records), "review_id", ["file_path", "record_no"])
-        return {
-            "reviews": stage(reviews.selectExpr("review_id", "* EXCEPT (review_id, category, file_path, record_no)")),
-            "products": stage(products.select(*features.PRODUCT_COLUMNS)),
-        }
+        with scratch_scope() as scope:
+            records, products = JsonFolders(self.spark, root or ".").load(category)
+            numbered = number_rows(stage(records), "review_id", ["file_path", "record_no"])
+            tables = {
+                "reviews": numbered.selectExpr("review_id", "* EXCEPT (review_id, category, file_path, record_no)"),
+                "products": products.select(*features.PRODUCT_COLUMNS),
+            }
+            return {name: scope.keep(stage(rows)) for name, rows in tables.items()}
 
 
 Source = str | Dataset
@@ -162,7 +179,7 @@ Source = str | Dataset
 
 def in_splits(rows: DataFrame, splits: Sequence[str]) -> DataFrame:
     """The rows of the named splits; all rows if none is named."""
-    return rows.where(F.col("split").isin(*splits)) if splits else rows
+    return part_of(rows, rows.where(F.col("split").isin(*splits))) if splits else rows
 
 
 def _digest(parts: Sequence[str]) -> str:

@@ -1,11 +1,11 @@
 """How jobs keep intermediate results, decide what to broadcast and run independent work side by side."""
 
-import tempfile
 import threading
-import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -15,57 +15,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from acclaim.scratch import adopt, fresh_folder, release, scratch_scope, shared_folder
+from acclaim.sizes import observed, size_bound, size_of, with_size
+
 BROADCAST_ROWS = 1_000_000
 BROADCAST_TEXT_BYTES = 64 << 20
 CONCURRENT_JOBS = 12
 
-_SETUP_LOCK = threading.Lock()
+_CACHE_LOCK = threading.Lock()
+_CACHE_USERS: Counter[int] = Counter()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach, as named by `spark.checkpoint.dir`.
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them in the shared folder, where losing an executor cannot lose them.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Their size is taken on the way, and they stay for as long as `acclaim.scratch` describes.
     """
-    context = spark.sparkContext
-    with _SETUP_LOCK:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
-                raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="acclaim-"))
-        return (configured or context.getCheckpointDir()).rstrip("/")
+    shared_folder(rows.sparkSession)
+    watched, size = observed(rows)
+    stored = watched.checkpoint()
+    return adopt(with_size(stored, size()), stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path for intermediate results, in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/acclaim/scratch/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table: several times smaller, and later scans read only what they need."""
+    path, (watched, size) = fresh_folder(rows.sparkSession, "stage"), observed(rows)
+    watched.write.parquet(path, partitionBy=partition_by)
+    return adopt(with_size(rows.sparkSession.read.schema(rows.schema).parquet(path), size()), path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, where losing an executor cannot lose them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def run_stages(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass `rows` through the steps, staging each result.
 
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as a Parquet table: several times smaller, and later scans read only what they need."""
-    path = fresh_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    Once a result is stored, the one before it and all that its step has staged are deleted. `rows` are left alone.
+    """
+    for number, step in enumerate(steps):
+        with scratch_scope() as scope:
+            previous, rows = rows, scope.keep(stage(step(rows)))
+        if number:
+            release(previous)
+    return rows
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors while an iterative algorithm passes over them."""
+    """Keep `rows` on the executors while an iterative algorithm passes over them.
+
+    Algorithms that run side by side on equal rows share one copy, which goes when the last of them is done.
+    """
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    plan = rows.semanticHash()
+    with _CACHE_LOCK:
+        _CACHE_USERS[plan] += 1
+        rows.persist()
     try:
         yield rows
     finally:
-        rows.unpersist()
+        with _CACHE_LOCK:
+            _CACHE_USERS[plan] -= 1
+            if not _CACHE_USERS[plan]:
+                del _CACHE_USERS[plan]
+                rows.unpersist()
 
 
 def spread(stored: DataFrame, key: str) -> DataFrame:
@@ -76,9 +88,8 @@ def spread(stored: DataFrame, key: str) -> DataFrame:
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a narrow stored table has at most `BROADCAST_ROWS` rows and `BROADCAST_TEXT_BYTES` of strings."""
-    lengths = [F.sum(F.octet_length(stored[name])) for name, kind in stored.dtypes if kind in ("string", "binary")]
-    rows, *sizes = stored.agg(F.count("*"), *lengths).first()
-    return rows <= BROADCAST_ROWS and sum(size or 0 for size in sizes) <= BROADCAST_TEXT_BYTES
+    sizes = (measure(stored) for measure in (size_bound, size_of))
+    return any(size.rows <= BROADCAST_ROWS and size.text_bytes <= BROADCAST_TEXT_BYTES for size in sizes)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def in_parallel(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Apply `action` to each item from its own thread, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -4,6 +4,9 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SIGNATURE = "count(*) || '.' || hex(coalesce(bit_xor(xxhash64(*)), 0))"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -48,9 +51,20 @@ def listing(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return found.selectExpr("path", "length", "unix_millis(modificationTime) AS changed")
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files at or below a path."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def signature(rows: DataFrame) -> str:
     """A short name for a set of distinct rows, such as a `listing`, that changes when any of them does."""
-    return rows.selectExpr("count(*) || '.' || hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+    return rows.selectExpr(_SIGNATURE).first()[0]
+
+
+def signatures(rows: DataFrame, by: str) -> dict[str, str]:
+    """The `signature` of the rows of each of the few values of a column."""
+    return dict(rows.groupBy(by).agg(F.expr(_SIGNATURE)).collect())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -63,11 +77,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_bytes(spark: SparkSession, path: str, count: int | None = None) -> bytes:
-    """The content of a small file, or the first `count` bytes of any."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all that is in it. Only for those that this process has made for its own use."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

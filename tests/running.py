@@ -1,11 +1,13 @@
-"""Running independent jobs at the same time, as most of a small job's time is spent waiting."""
+"""Running independent jobs at the same time, as most of a small job's time is spent waiting, and counting jobs."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from acclaim.cli import jobs
 from acclaim.plans.dataset import Dataset
@@ -24,3 +26,15 @@ def results_of(names: Iterable[str], data: Dataset) -> Iterator[Callable[[str],
         yield cache(lambda name: run(name) if started[name].cancel() else started[name].result())
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yield a function that tells, after the block, how many Spark jobs it has started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
