@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from acclaim.operators.numbering import number_by_bucket
 from acclaim.runtime import in_parallel, local_table, stage, union_all
+from acclaim.scratch import scratch_scope
 from acclaim.sources import files
 from acclaim.sources.json_records import accepted, merge_product_records, triage
 from acclaim.sources.long_files import in_chunks, without_files
+from acclaim.sources.openings import read_openings
 
 MANIFEST = "manifest.parquet"
 # A larger file is read in pieces, by many tasks.
@@ -21,7 +23,7 @@ _GUESSED_LAYOUT = r"""CASE WHEN body RLIKE r'\A\s*\[\s*(\{|\])' THEN 'records'
                            WHEN body RLIKE r'\A\s*\{\s*"(?:[^"\\]++|\\.)*+"\s*:\s*\{\s*("[0-9]+"|\})' THEN 'columns'
                            ELSE 'lines' END"""
 # The guess looks no further than a file's first two keys.
-_START_BYTES = 1_024
+_START_CHARS = 1_024
 
 
 @dataclass(frozen=True)
@@ -61,18 +63,22 @@ class JsonFolders:
                 lines = number_by_bucket(lines, "first_line", ["uri"], F.col("piece"), ["place"])
                 parts.append(triage(self._with_path(lines), kind))
             elif layout in ("records", "columns"):
-                records = stage(triage(self._with_path(in_chunks(self._cut(paths, layout, ","))), kind))
+                with scratch_scope() as scope:
+                    chunks = self._with_path(in_chunks(self._cut(paths, layout, ",")))
+                    records = scope.keep(stage(triage(chunks, kind)))
                 parts.append(without_files(records, records.where("record_no IS NULL"), "file_path"))
         return accepted(union_all(parts), kind)
 
     def _by_layout(self, listing: DataFrame) -> dict[str, list[str]]:
         """The paths of the long files. Only names are collected, which Spark's file index holds anyway."""
-        paths, found = dict(listing.select("_metadata.file_path", "path").collect()), defaultdict(list)
-        starts = in_parallel(self.spark, lambda path: files.read_bytes(self.spark, path, _START_BYTES), paths.values())
-        openings = [(uri, start.decode(errors="replace")) for uri, start in zip(paths, starts)]
-        layouts = self._with_layout(local_table(self.spark, openings, "uri string, body string"))
-        for uri, layout in layouts.select("uri", "layout").collect():
-            found[layout].append(files.literal(paths[uri]))
+        listed = self._with_declared_layout(listing.selectExpr("_metadata.file_path AS uri", "path")).collect()
+        guessed, found = {}, defaultdict(list)
+        if undeclared := [file.path for file in listed if file.layout is None]:
+            openings = read_openings(self.spark, undeclared, _START_CHARS)
+            guessed = dict(openings.selectExpr("uri", _GUESSED_LAYOUT).collect())
+        for file in listed:
+            layout = guessed.get(file.uri, "lines") if file.layout is None else file.layout
+            found[layout].append(files.literal(file.path))
         return found
 
     def _cut(self, paths: list[str], layout: str, separator: str) -> DataFrame:
@@ -87,9 +93,11 @@ class JsonFolders:
         return texts.selectExpr("*", f"url_decode(replace({below_root}, '+', '%2B')) AS file_path")
 
     def _with_layout(self, texts: DataFrame) -> DataFrame:
+        return self._with_declared_layout(texts).withColumn("layout", F.expr(f"coalesce(layout, {_GUESSED_LAYOUT})"))
+
+    def _with_declared_layout(self, named: DataFrame) -> DataFrame:
         path = f"{self.root}/{MANIFEST}"
         if not files.exists(self.spark, path):
-            return self._with_path(texts).withColumn("layout", F.expr(_GUESSED_LAYOUT))
+            return self._with_path(named).withColumn("layout", F.lit(None).cast("string"))
         manifest = self.spark.read.schema("file_path string, layout string").parquet(files.literal(path))
-        declared = self._with_path(texts).join(manifest, "file_path", "left")
-        return declared.withColumn("layout", F.expr(f"coalesce(layout, {_GUESSED_LAYOUT})"))
+        return self._with_path(named).join(manifest, "file_path", "left")

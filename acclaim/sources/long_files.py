@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from acclaim.operators.numbering import totals_before
 from acclaim.operators.skew import lookup
-from acclaim.runtime import checkpoint, stage
+from acclaim.runtime import checkpoint, run_stages, stage
 
 CHUNK_RECORDS = 1_000
 
@@ -30,7 +30,7 @@ def in_chunks(fragments: DataFrame) -> DataFrame:
 
     `piece` and `place` order the fragments of a file. A file whose outline is not that of its layout has no chunks.
     """
-    entries = stage(_entries(fragments))
+    entries = run_stages(fragments, [_entries])
     filled = without_files(entries, entries.where("NOT valid"), "uri").where("filled")
     chunk = F.expr(f"record_no DIV {CHUNK_RECORDS} AS chunk")
     cells = "listagg(cell, ',') WITHIN GROUP (ORDER BY entry)"

@@ -7,6 +7,7 @@ import pytest
 from acclaim.plans import ingest
 from acclaim.sources import json_folders, json_records, long_files
 from acclaim.sources.json_folders import JsonFolders
+from acclaim.sources.openings import read_openings
 from acclaim.sources.versions import read_published
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
@@ -149,6 +150,26 @@ def test_long_files_are_read_in_pieces_with_the_same_records(spark, tmp_path, mo
     assert_same_rows(loaded, pa.Table.from_pylist(expected, loaded.schema))
 
 
+def test_the_layouts_of_long_files_are_guessed_by_the_executors(spark, tmp_path, monkeypatch):
+    long_lines = "x y/train/review_1.json", "lines", '{"asin": "A"}\n' * 20_000
+    lay_out(tmp_path, [*FILES[:3], long_values()[0], long_values()[7], long_lines])
+    expected = JsonFolders(spark, str(tmp_path)).load()[0].toArrow()
+    monkeypatch.setattr(json_folders, "WHOLE_FILE_BYTES", 20)
+    monkeypatch.delattr("acclaim.sources.files.read_bytes")
+    assert_same_rows(JsonFolders(spark, str(tmp_path)).load()[0].toArrow(), expected)
+
+
+def test_openings_are_found_in_files_of_many_pieces_and_in_those_that_would_share_a_task(spark, tmp_path):
+    bodies = ["".join(f'{{"é{row}": {rows}}}\n' for row in range(rows)) for rows in (1, 2, 9, 2000)] + ["[]", ":" * 99]
+    for number, body in enumerate(bodies):
+        (tmp_path / f"{number}.json").write_text(body)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    found = read_openings(session, [str(path) for path in tmp_path.iterdir()], 40).collect()
+    assert sorted(row.body for row in found) == sorted(body[:40] for body in bodies)
+
+
 def test_a_folder_tree_is_loaded_with_guessed_layouts(spark, tmp_path):
     lay_out(tmp_path, [*FILES[:3], *FILES[7:]])
     assert sorted(map(tuple, ingest.folder_report(spark, str(tmp_path)).collect())) == [
