@@ -6,7 +6,8 @@ trial without training rows are not scored.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ class Model(Storable, ABC):
 
     # Whether scoring only adds columns to each row where it is, so that several models can be chained cheaply.
     scores_in_place = True
+    # The fields that map each trial to what it has learned, if these hold all of it.
+    by_trial = ()
 
     def transform(self, rows: DataFrame, *tables) -> DataFrame:
         """Add `prediction`, and class 1's `probability` or a `margin`, scoring each row by its own trial's model."""
@@ -36,6 +39,13 @@ class Model(Storable, ABC):
         """The model for saving, with whatever large parts served only the folds left out."""
         return self
 
+    def of_trials(self, numbers: Mapping[int, int]) -> "Model":
+        """The model of some trials alone, each under the new number that it is mapped to."""
+        if not self.by_trial:
+            raise TypeError(f"{type(self).__name__} keeps its trials together and cannot be split.")
+        parts = {name: {new: getattr(self, name)[old] for old, new in numbers.items()} for name in self.by_trial}
+        return replace(self, **parts)
+
     @abstractmethod
     def _transform(self, rows: DataFrame, *tables) -> DataFrame: ...
 

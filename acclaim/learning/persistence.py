@@ -10,7 +10,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from acclaim.learning.storable import Storable
@@ -52,8 +51,6 @@ def _describe(spark: SparkSession, value, writers: list):
             return {"table": part(value.write.parquet), "schema": value.schema.toDDL()}
         case np.ndarray():
             return {"array": part(spark.createDataFrame(pa.table({"values": [value]})).write.parquet)}
-        case PipelineModel():
-            return {"pipeline": part(value.save)}
         case dict():
             return {"items": [[key, _describe(spark, item, writers)] for key, item in value.items()]}
         case list() | tuple():
@@ -69,8 +66,6 @@ def _restore(spark: SparkSession, description, folder: str):
             return spark.read.schema(schema).parquet(f"{folder}/part-{part}")
         case {"array": part}:
             return spark.read.parquet(f"{folder}/part-{part}").toArrow()["values"][0].values.to_numpy()
-        case {"pipeline": part}:
-            return PipelineModel.load(f"{folder}/part-{part}")
         case {"items": items}:
             return {key: _restore(spark, item, folder) for key, item in items}
         case list():

@@ -1,5 +1,5 @@
-"""The marker for what `persistence` can save. It has a module of its own so that tasks need not import MLlib."""
+"""The marker for what `persistence` can save."""
 
 
 class Storable:
-    """Marks a dataclass of plain values, arrays, DataFrames, MLlib pipelines and other such dataclasses."""
+    """Marks a dataclass of plain values, arrays, DataFrames and other such dataclasses."""

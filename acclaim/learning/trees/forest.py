@@ -22,10 +22,13 @@ from acclaim.runtime import union_all
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """Class 1's mean share in the leaves reached in the trees of `cut`. A single tree also reports its `leaf`."""
+    """Class 1's mean share in the leaves reached in the trees of `cut`. A single tree also reports its `leaf`.
+
+    `sizes` has the number of training rows of each trial.
+    """
 
     growth: Growth
-    trials: tuple[int, ...]
+    sizes: dict[int, int]
     waves: tuple[Wave, ...]
     cut: Cut
 
@@ -36,7 +39,7 @@ class ForestModel(Model):
         """Grow the trees of `rules` on binned rows. No node that holds a giant row is small enough for a subtree."""
         growth = Growth(rules, binning, sparse.ROW_CELLS)
         whole = Cut.first(len(rules.trees), int(rules.max_depths.max()))
-        return cls(growth, tuple(data.layout.sizes), growth.grow(data), whole)
+        return cls(growth, data.layout.sizes, growth.grow(data), whole)
 
     def _transform(self, rows: DataFrame, *features: SparseFeatures) -> DataFrame:
         leaf = ["string(leaf) AS leaf"] if len(self.cut.trees) == 1 else []
@@ -55,10 +58,10 @@ class ForestModel(Model):
             return None if nodes is None else nodes.where(f"key[0] = {MAIN}")
 
         waves = tuple(replace(wave, tops=main(wave.tops), subtrees=main(wave.subtrees)) for wave in self.waves)
-        return replace(self, trials=(MAIN,), waves=waves)
+        return replace(self, sizes={MAIN: self.sizes.get(MAIN, 0)}, waves=waves)
 
     def _score(self, cuts: Sequence[Cut], rows: DataFrame, *features: SparseFeatures) -> DataFrame:
-        known = rows.where(F.col("trial").isin(*self.trials))
+        known = rows.where(F.col("trial").isin(*self.sizes))
         blocks = self.growth.binning.scoring_blocks(known, self._tested, *features)
         return Scoring(self.growth, cuts).score(blocks, self.waves)
 

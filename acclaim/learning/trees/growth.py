@@ -1,6 +1,6 @@
 """Growing all trees of all trials together, in two phases (after Panda et al., 2009).
 
-The *tops* grow level by level. Every block counts histograms for the open nodes, Spark adds them up by node, column
+The *tops* grow level by level. Every task counts histograms for the open nodes, Spark adds them up by node, column
 and bin, and only the best splits come back. No rows move, and shallow trees are finished this way.
 
 Further down, histograms would be as large as the rows they count. So once a node of a deep tree is small enough, its
@@ -30,6 +30,7 @@ from acclaim.learning.trees.nodes import (
     apply_splits,
     best_splits,
     can_split,
+    combine,
     concatenate,
     depth_of,
     in_order,
@@ -52,10 +53,13 @@ GROVE_TREES = 8
 WAVE_NODES = 2**22
 # A wave holds one grove of one trial at least. Should even that outgrow this size, training stops.
 MAX_WAVE_BYTES = 2**31
+# A task adds up the histograms of its blocks before it sends them on, about this many entries at a time.
+HELD_ENTRIES = 2**22
 
 # The columns of a histogram entry and of a proposed split. All are whole numbers, except the gain.
-_ENTRY = ("trial", "grove", "node", "column", "bin", *MEASURES)
-_SPLIT = ("trial", "grove", "node", "column", "threshold", *MEASURES, "gain")
+_PLACE = ("trial", "grove", "node", "column")
+_ENTRY = (*_PLACE, "bin", *MEASURES)
+_SPLIT = (*_PLACE, "threshold", *MEASURES, "gain")
 
 # The nodes of each top, by trial and grove.
 Tops = dict[tuple[int, int], Arrays]
@@ -154,20 +158,23 @@ class Growth(Storable):
         if not growing:
             return {}
         with shared_tops(data.blocks.spark, growing) as shared:
-            entries = _with_giants(data, growing).to_rows(partial(self._count, shared, depth), _declared(_ENTRY))
+            counted = _with_giants(data, growing).map(partial(self._count, shared, depth)).map_partitions(_added_up)
+            entries = counted.to_rows(lambda key, own: _as_batch(_owned(own, *key), _ENTRY), _declared(_ENTRY))
             # The histograms of a grove are dealt to as many lanes as there are blocks that count them.
             lanes = math.ceil(data.layout.shards / min(len(growing), GROVE_TREES))
             dealt = entries.withColumn("lane", F.expr(f"pmod(xxhash64(node, column), {lanes})"))
             dealt = dealt.repartition(data.layout.partitions, "trial", "grove", "lane")
-            summed = dealt.groupBy(dealt.drop(*MEASURES).columns).agg(*[F.sum(name).alias(name) for name in MEASURES])
+            summed = dealt.groupBy(*_PLACE, "bin", "lane").agg(*[F.sum(name).alias(name) for name in MEASURES])
             proposals = summed.groupBy("trial", "grove", "lane").applyInArrow(
                 lambda histogram: self._propose(shared, histogram), _declared(_SPLIT)
             )
             best = F.max_by(F.struct(*_SPLIT), F.struct("gain", -F.col("column"))).alias("best")
             chosen = proposals.groupBy("trial", "grove", "node").agg(best).select("best.*").toArrow()
         splits = as_arrays(chosen.sort_by("node"))
-        own = {key: take(splits, (splits["trial"] == key[0]) & (splits["grove"] == key[1])) for key in growing}
-        return {key: in_order(apply_splits(top, own[key])) for key, top in growing.items()}
+        places = defaultdict(list)
+        for place, key in enumerate(zip(splits["trial"].tolist(), splits["grove"].tolist())):
+            places[key].append(place)
+        return {key: in_order(apply_splits(growing[key], take(splits, own))) for key, own in places.items()}
 
     def _grow_subtrees(self, data: TrainingSet, tops: Tops) -> tuple[DataFrame | None, int]:
         tops = {key: top for key, top in tops.items() if self._roots_subtree(top).any()}
@@ -203,18 +210,17 @@ class Growth(Storable):
             return {}
         return {number: totals(grove) for number, (trial, grove) in enumerate(groves) if trial == key[0]}
 
-    def _count(self, tops: Broadcast, depth: int, key: Key, arrays: Arrays) -> pa.RecordBatch:
-        """A block's histograms, as one row per node, column and bin."""
+    def _count(self, tops: Broadcast, depth: int, key: Key, arrays: Arrays) -> Iterator[Block]:
+        """A block's histogram for each (trial, grove), with an entry per node, column and bin."""
         trial, matrix = key[0], self.read(key, arrays)
-        parts = [dict.fromkeys(_ENTRY, np.zeros(0, np.int64))]
         for grove, top in tops_of(tops, trial):
             is_open = self._is_open(top, depth)
             arrivals = (arrival.where(is_open) for arrival in self._arrivals(matrix, top, grove))
-            parts += [_owned(_histogram(matrix, top, own), trial, grove) for own in arrivals if len(own.rows)]
-        entries = concatenate(parts)
-        if "part" in arrays:
-            entries = take(entries, entries["column"] % arrays["parts"][0] == arrays["part"][0])
-        return _as_batch(entries, _ENTRY)
+            if parts := [_histogram(matrix, top, own) for own in arrivals if len(own.rows)]:
+                entries = concatenate(parts)
+                if "part" in arrays:
+                    entries = take(entries, entries["column"] % arrays["parts"][0] == arrays["part"][0])
+                yield (trial, grove), entries
 
     def _propose(self, tops: Broadcast, entries: pa.Table) -> pa.Table:
         """The best split of each node among the columns of one lane."""
@@ -272,6 +278,20 @@ def _with_giants(data: TrainingSet, tops: Tops) -> Blocks:
     return data.blocks.union(data.giants(local_table(data.blocks.spark, tested, "column bigint")))
 
 
+def _added_up(histograms: Iterator[Block]) -> Iterator[Block]:
+    """A task's histograms, with equal entries of those that have the same key added up."""
+    while True:
+        held, entries = defaultdict(list), 0
+        for key, histogram in histograms:
+            held[key].append(histogram)
+            entries += len(histogram["node"])
+            if entries >= HELD_ENTRIES:
+                break
+        if not held:
+            return
+        yield from ((key, combine(concatenate(own)) if len(own) > 1 else own[0]) for key, own in held.items())
+
+
 def _histogram(matrix: Matrix, top: Arrays, arrival: Arrival) -> Arrays:
     first, last = arrival.at.min(), arrival.at.max()
     entries = matrix.histogram(top["id"][first : last + 1], arrival.rows, arrival.at - first, arrival.values)

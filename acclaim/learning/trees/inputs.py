@@ -19,7 +19,7 @@ from acclaim.learning.trees.rules import ForestRules
 # Dense features are counted on a grid with this many steps per doubling before their quantiles are taken.
 GRID_STEPS = 64
 # Row weights become whole multiples of this share of the largest, so that their sums do not depend on their order.
-WEIGHT_UNITS = 2**20
+WEIGHT_UNITS = 2**24
 
 
 @dataclass(frozen=True)

@@ -68,6 +68,11 @@ def leaves(ids: np.ndarray, measures: Arrays) -> Arrays:
     return {"id": ids, **unsplit, **measures}
 
 
+def positive_share(positives: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Class 1's share in nodes with these measures; one half where a tree's sample has no rows at all."""
+    return np.where(size > 0, positives / np.maximum(size, 1), 0.5)
+
+
 def can_split(nodes: Arrays, rules: ForestRules) -> np.ndarray:
     """Which nodes are leaves that hold both classes and lie above their tree's depth limit."""
     mixed = (nodes["positives"] > 0) & (nodes["positives"] < nodes["size"])

@@ -105,7 +105,7 @@ def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataF
     stumps = [TreeRule(1, sample=tree, columns=(column,)) for tree, column in product(range(trees), range(width))]
     rules = ForestRules(tuple(stumps))
     model = ForestModel.grow(rules, *QuantileBins.learn(trials.train, features))
-    eliminations, cuts = {trial: _Elimination(list(range(width))) for trial in model.trials}, []
+    eliminations, cuts = {trial: _Elimination(list(range(width))) for trial in model.sizes}, []
     for trial, stump_gains in _gains(model, width).items():
         gains, own = stump_gains.sum(axis=1).reshape(trees, width), eliminations[trial]
         random = np.random.RandomState(rules.seed)
@@ -120,7 +120,7 @@ def rank_by_stumps(trials: Trials, features: Sequence[str], trees: int) -> DataF
 
 def _gains(model: ForestModel, width: int) -> dict[int, np.ndarray]:
     """Per trial, the impurity reduction by tree and column of a forest without subtrees."""
-    gains = {trial: np.zeros((len(model.cut.trees), width)) for trial in model.trials}
+    gains = {trial: np.zeros((len(model.cut.trees), width)) for trial in model.sizes}
     for wave in model.waves:
         for (trial, _), nodes in Blocks(wave.tops, 1).collect():
             np.add.at(gains[trial], (tree_of(nodes["id"]), nodes["column"]), nodes["gain"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from acclaim.learning.blocks import Arrays, Block, Blocks, Key, as_lists, as_strings
 from acclaim.learning.storable import Storable
 from acclaim.learning.trees.growth import Arrival, Growth, Wave, shared_tops, tops_of
-from acclaim.learning.trees.nodes import depth_of, node_id, place_of, positions_by_value
+from acclaim.learning.trees.nodes import depth_of, node_id, place_of, positions_by_value, positive_share
 from acclaim.runtime import checkpoint
 
 # Leaf shares are added up as whole multiples of this unit, so that the order of the trees cannot matter.
@@ -127,9 +127,8 @@ class Scoring:
 
 
 def _shares(nodes: Arrays, positions: np.ndarray | int) -> np.ndarray:
-    """Class 1's share in units; one half where a tree's sample has no rows at all."""
-    size = nodes["size"][positions]
-    shares = np.where(size > 0, nodes["positives"][positions] / np.maximum(size, 1), 0.5)
+    """Class 1's share in units."""
+    shares = positive_share(nodes["positives"][positions], nodes["size"][positions])
     return np.rint(shares * SHARE_UNIT).astype(np.int64)
 
 

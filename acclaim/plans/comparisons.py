@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from acclaim.learning.base import Learner
-from acclaim.learning.mllib import entropy_tree, random_forest
 from acclaim.learning.naive_bayes import GaussianNaiveBayes
+from acclaim.learning.trees.shallow import entropy_tree, random_forest
 from acclaim.learning.trials import MAIN, Trials
 from acclaim.learning.voting import Panel, mean_probability
 from acclaim.operators import metrics

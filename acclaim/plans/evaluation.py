@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acclaim.learning.mllib import entropy_tree
 from acclaim.learning.naive_bayes import GaussianNaiveBayes
+from acclaim.learning.trees.shallow import entropy_tree
 from acclaim.learning.trials import Trials
 from acclaim.learning.voting import Panel
 from acclaim.operators import metrics

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from acclaim.learning.boosting import AdaBoost
 from acclaim.learning.kernel_svm import KernelSvm
 from acclaim.learning.logistic import LogisticRegression
-from acclaim.learning.mllib import entropy_tree, random_forest
 from acclaim.learning.naive_bayes import GaussianNaiveBayes
 from acclaim.learning.neighbours.search import NearestNeighbours
 from acclaim.learning.nets.layers import Architecture
@@ -13,6 +12,7 @@ from acclaim.learning.nets.training import NeuralNet
 from acclaim.learning.sparse_linear import SparseLinear
 from acclaim.learning.trees.forest import Forest
 from acclaim.learning.trees.rules import MAX_DEPTH
+from acclaim.learning.trees.shallow import entropy_tree, random_forest
 from acclaim.learning.voting import SoftVote
 from acclaim.operators.features import NUMERIC_FEATURES
 

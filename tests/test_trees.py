@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -10,9 +12,12 @@ from acclaim.learning.trees.matrices import SparseMatrix
 from acclaim.learning.trees.nodes import node_id
 from acclaim.learning.trees.ranking import rank_by_stumps, rank_by_tree
 from acclaim.learning.trees.scoring import Cut
+from acclaim.learning.trees.shallow import ShallowForest, entropy_tree, random_forest
 from acclaim.learning.trials import MAIN, Trials, with_trial
+from acclaim.learning.voting import Panel
 from acclaim.operators.splitting import with_holdout
 from tests import brute_force
+from tests.comparing import assert_same_rows
 from tests.made_up import by_key, examples, names, sparse_features
 
 
@@ -64,6 +69,32 @@ def test_thresholds_come_from_all_rows_and_keep_rare_values(spark):
     np.testing.assert_allclose(np.array(cuts) - 1e9, np.arange(1, 32) * 1000 / 32, atol=10)
 
 
+def test_the_shallow_learners_find_eight_rare_rows_among_400_000(spark):
+    rows = spark.range(400_000).selectExpr("string(id) AS asin", "double(id % 50000 = 7) AS flag", "int(flag) AS label")
+    panel = Panel({"tree": entropy_tree(["flag"], 5), "forest": random_forest(["flag"], 28, 1)})
+    found = panel.fit(rows).transform(rows).where("tree_prediction = 1 OR forest_prediction = 1")
+    assert found.select("label", "tree_prediction", "forest_prediction").collect() == [(1, 1, 1)] * 8
+
+
+@pytest.mark.parametrize("trees", [1, 11])
+def test_flattened_trees_score_like_the_grown_ones_without_python_or_a_shuffle(spark, dense, trees, capsys):
+    x, y = dense
+    forest = Forest.single_tree(4, "entropy", names(x)) if trees == 1 else Forest.random(trees, 2, names(x))
+    unseen = np.vstack([x + 0.5, x * 3, np.full((1, 6), np.nan)])
+    rows, new = examples(spark, x, y), examples(spark, unseen, np.zeros(len(unseen)))
+    flat, grown = ShallowForest(forest).fit(rows).transform(new), forest.fit(rows).transform(new)
+    assert_same_rows(flat.drop(*names(x)).toArrow(), grown.drop(*names(x)).toArrow())
+    flat.explain()
+    assert not re.search(r"Arrow|Python|\bExchange", capsys.readouterr().out)
+
+
+def test_a_task_adds_up_its_histograms_within_a_bound(monkeypatch):
+    one = {name: np.array([0, 1]) for name in ("node", "column", "bin", "size", "positives", "cells")}
+    monkeypatch.setattr(growth, "HELD_ENTRIES", 8)
+    added = growth._added_up(iter([((0, 0), one), ((1, 0), one), *[((0, 0), one)] * 3]))
+    assert [(key, own["size"].tolist()) for key, own in added] == [((0, 0), [0, 3]), ((1, 0), [0, 1]), ((0, 0), [0, 1])]
+
+
 def test_the_subsets_of_sparse_nodes_overlap_only_by_chance():
     width, nodes = 10_000, np.arange(16)
     columns = np.tile(np.arange(width), 16)
