@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
+from itertools import accumulate, groupby
 from typing import Any
 
 import numpy as np
@@ -42,7 +42,10 @@ _ALIGNMENT = 8
 
 @dataclass(frozen=True)
 class Layout:
-    """How examples are cut into blocks. It follows from their number alone, so results repeat on any cluster."""
+    """How examples are cut into blocks. It follows from their number alone, so results repeat on any cluster.
+
+    The largest trial has `shards` blocks.
+    """
 
     sizes: dict[int, int]
     shards: int
@@ -60,12 +63,16 @@ class Layout:
 
     @classmethod
     def for_sizes(cls, sizes: dict[int, int]) -> "Layout":
-        """Blocks of at most about `BLOCK_ROWS` rows, and at least two for each trial."""
-        largest = max(sizes.values(), default=0)
-        shards = max(2, math.ceil(MIN_BLOCKS / max(len(sizes), 1)), math.ceil(largest / BLOCK_ROWS))
+        """The layout for trials of these sizes."""
+        shards = _shards_for(max(sizes.values(), default=0), len(sizes))
         return cls(sizes, shards, partitions_for(sum(sizes.values()) / BLOCK_ROWS))
 
 
+def _shards_for(rows: int, trials: int) -> int:
+    """One of so many trials gets blocks of at most about `BLOCK_ROWS` rows, and at least two."""
+    return max(2, math.ceil(MIN_BLOCKS / max(trials, 1)), math.ceil(rows / BLOCK_ROWS))
+
+
 def partitions_for(tasks: float) -> int:
     """A number of partitions for that many tasks' worth of work: a multiple of `MIN_BLOCKS`."""
     return min(MIN_BLOCKS * max(1, math.ceil(tasks / MIN_BLOCKS)), MAX_PARTITIONS)
@@ -98,14 +105,18 @@ class Blocks:
     ) -> "Blocks":
         """A block with key (trial, shard) per shard: its numeric columns, or what `convert(trial, rows)` gives."""
         ship_package(rows.sparkSession)
-        first, shards = min(layout.sizes, default=0), layout.shards
+        trials = range(min(layout.sizes, default=0), max(layout.sizes, default=0) + 1)
+        shards = [_shards_for(layout.sizes.get(trial, 0), len(layout.sizes)) for trial in trials]
+        starts = [0, *accumulate(shards)]
 
         def pack_shard(shard: pa.Table) -> pa.Table:
             trial, ordered = shard["trial"][0].as_py(), shard.drop_columns(["trial", "_block"]).sort_by("asin")
             arrays = convert(trial, ordered) if convert else as_arrays(ordered.drop_columns("asin"))
-            return pa.Table.from_batches([as_batch((trial, shard["_block"][0].as_py() % shards), arrays)])
+            number = shard["_block"][0].as_py() - starts[trials.index(trial)]
+            return pa.Table.from_batches([as_batch((trial, number), arrays)])
 
-        numbered = rows.selectExpr("*", f"int((trial - {first}) * {shards} + pmod(xxhash64(asin), {shards})) AS _block")
+        start, count = (f"array({', '.join(map(str, own))})[trial - {trials.start}]" for own in (starts, shards))
+        numbered = rows.selectExpr("*", f"int({start} + pmod(xxhash64(asin), {count})) AS _block")
         groups = numbered.repartitionById(layout.partitions, "_block").groupBy("_block")
         return cls(groups.applyInArrow(pack_shard, SCHEMA), layout.partitions)
 
@@ -126,7 +137,11 @@ class Blocks:
 
     def map(self, action: Callable[[Key, Arrays], Iterable[Block]]) -> "Blocks":
         """Replace each block by those that `action(key, arrays)` yields."""
-        return self._map_partitions(lambda blocks: (made for block in blocks for made in action(*block)))
+        return self.map_partitions(lambda blocks: (made for block in blocks for made in action(*block)))
+
+    def map_partitions(self, step: Callable[[Iterator[Block]], Iterable[Block]]) -> "Blocks":
+        """Replace the blocks of each partition by those that `step(blocks)` yields."""
+        return Blocks(self.source, self.partitions, (*self.steps, step))
 
     def regroup(
         self, prefix: int, partitions: int, action: Callable[[Key, Iterator[Block]], Iterable[Block]]
@@ -141,7 +156,7 @@ class Blocks:
                 yield from action(shared, group)
 
         arranged = self.table.repartition(partitions, F.expr(f"slice(key, 1, {prefix})")).sortWithinPartitions("key")
-        return Blocks(arranged, partitions)._map_partitions(per_partition)
+        return Blocks(arranged, partitions).map_partitions(per_partition)
 
     def sum(self, compute: Callable[[Key, Arrays, Any], Vectors], parameters: Any) -> Vectors:
         """Add up, in a fixed order, the numbered vectors that `compute(key, arrays, parameters)` gives for each block.
@@ -154,19 +169,25 @@ class Blocks:
             for key, arrays in blocks:
                 for number, vector in compute(key, arrays, shared.value).items():
                     sums[number] = sums[number] + vector if number in sums else vector
-            yield from (((number, hash(key) % lanes, *key), {"sum": vector}) for number, vector in sums.items())
+            yield from (((number, *key), {"sum": vector}) for number, vector in sums.items())
 
-        def add(lane: Key, parts: Iterator[Block]) -> Iterator[Block]:
-            yield (lane[0], lane[1] // FAN_IN, lane[1]), {"sum": sum(arrays["sum"] for _, arrays in parts)}
-
-        lanes = math.ceil(self.partitions / FAN_IN)
         with shared_value(self.spark, parameters) as shared:
-            partials, remaining = self._map_partitions(per_partition), self.partitions
-            while remaining > FAN_IN:
-                remaining = math.ceil(remaining / FAN_IN)
-                partials = partials.regroup(2, partitions_for(remaining), add)
-            by_number = groupby(partials.collect(), lambda block: block[0][0])
-            return {number: sum(arrays["sum"] for _, arrays in parts) for number, parts in by_number}
+            totals = self.map_partitions(per_partition).merge(lambda parts: {"sum": sum(own["sum"] for own in parts)})
+        return {number: total["sum"] for number, total in totals.items()}
+
+    def merge(self, add: Callable[[Iterator[Arrays]], Arrays]) -> dict[int, Arrays]:
+        """For each first number of the keys, `add` its partial results, one per partition, `FAN_IN` at a time."""
+
+        def add_lane(lane: Key, parts: Iterator[Block]) -> Iterator[Block]:
+            yield (lane[0], lane[1] // FAN_IN, lane[1]), add(arrays for _, arrays in parts)
+
+        lanes, remaining = math.ceil(self.partitions / FAN_IN), self.partitions
+        partials = self.map(lambda key, arrays: [((key[0], hash(key[1:]) % lanes, *key[1:]), arrays)])
+        while remaining > FAN_IN:
+            remaining = math.ceil(remaining / FAN_IN)
+            partials = partials.regroup(2, partitions_for(remaining), add_lane)
+        by_number = groupby(partials.collect(), lambda block: block[0][0])
+        return {number: add(arrays for _, arrays in parts) for number, parts in by_number}
 
     def collect(self) -> list[Block]:
         """All blocks in key order. Only for model parameters and statistics of a bounded size."""
@@ -184,9 +205,6 @@ class Blocks:
 
         return self.source.mapInArrow(run, schema)
 
-    def _map_partitions(self, step: Callable[[Iterator[Block]], Iterable[Block]]) -> "Blocks":
-        return Blocks(self.source, self.partitions, (*self.steps, step))
-
 
 @contextmanager
 def shared_value(spark: SparkSession, value: Any) -> Iterator[Broadcast]:

@@ -1,12 +1,16 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from acclaim.learning import blocks, sparse, sparse_linear
+from acclaim.learning.blocks import Blocks, shared_value
+from acclaim.learning.column_sums import Entries, partial_sums, sum_by_column
 from acclaim.learning.kernel_svm import KernelSvm
 from acclaim.learning.logistic import LogisticRegression
-from acclaim.learning.mllib import entropy_tree
 from acclaim.learning.naive_bayes import GaussianNaiveBayes, MomentRule
 from acclaim.learning.sparse_linear import SparseLinear
+from acclaim.learning.trees.shallow import entropy_tree
 from acclaim.learning.trials import MAIN, with_trial
 from tests import brute_force
 from tests.made_up import by_key, examples, names, sparse_features
@@ -106,6 +110,43 @@ def test_a_step_shuffles_coefficients_but_no_cells(spark, dense, monkeypatch):
     assert "FlatMapCoGroups" in above_cells and "Exchange" not in above_cells
 
 
+def test_a_partition_sends_only_the_columns_that_it_uses_however_wide_the_model(spark):
+    counts = np.kron(np.eye(40), np.ones(25))
+    rows, narrow = with_trial(examples(spark, counts[:, :0], np.arange(40) % 2)), sparse_features(spark, counts)
+    for spacing in (1, 4_000):
+        spaced = narrow.cells.withColumn("column", narrow.cells["column"] * spacing)
+        features = replace(narrow, cells=spaced, width=narrow.width * spacing)
+        step = sparse_linear._Step(SparseLinear.logistic().loss, np.zeros(features.width + 1))
+        with shared_value(spark, step) as shared:
+            cells = sparse_linear._cell_blocks(rows, features)
+            sent = partial_sums(cells, sparse_linear._Step.head_pulls_and_loss, shared, features.width + 2).collect()
+        assert len(sent) > 4 and sum(len(arrays["amounts"]) for _, arrays in sent) == 1000 + 2 * len(sent)
+        assert sum(array.nbytes for _, arrays in sent for array in arrays.values()) < 13 * 1000
+
+
+def test_sparse_vectors_add_up_also_in_stages_and_without_blocks(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(60, 70_000)) * (random.random((60, 70_000)) < np.geomspace(1e-6, 0.1, 60)[:, None])
+    packed = [((0, number), {"at": np.flatnonzero(own), "own": own[own != 0]}) for number, own in enumerate(vectors)]
+    table = Blocks.of_local(spark, packed).table.repartition(20)
+
+    def total(rows):
+        return sum_by_column(Blocks(rows, 20), lambda by, _, own: Entries(own["at"], by * own["own"]), 2, 70_000)
+
+    np.testing.assert_allclose(total(table), 2 * vectors.sum(axis=0), atol=1e-12)
+    assert not total(table.limit(0)).any()
+
+
+def test_each_trial_gets_its_own_sparse_model(spark):
+    random = np.random.default_rng(5)
+    x, y, trial = random.poisson(0.3, (90, 12)).astype(float), random.integers(0, 2, 90), np.arange(90) % 2
+    rows, features = examples(spark, x[:, :0], y, trial=trial.astype("int32")), sparse_features(spark, x)
+    scored = by_key(SparseLinear.logistic().fit(rows, features).transform(rows, features))
+    for own in (trial == 0, trial == 1):
+        exact = brute_force.linear_fit(with_ones(x[own]), y[own], np.append(np.ones(12), 0))
+        np.testing.assert_allclose(scored.probability[own], brute_force.sigmoid(with_ones(x[own]) @ exact), atol=0.01)
+
+
 @pytest.mark.parametrize("hinge", [False, True])
 @pytest.mark.parametrize("vast", [False, True])
 def test_sparse_models_reach_the_exact_minimiser_also_with_a_tail_and_giants(spark, hinge, vast, monkeypatch):
