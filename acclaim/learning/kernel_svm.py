@@ -31,6 +31,8 @@ class KernelSvmModel(Model):
     gammas: dict[int, float]
     weights: dict[int, tuple[float, ...]]
 
+    by_trial = ("gammas", "weights")
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         design = _fourier_design(len(self.features), self.frequencies, self.seed, self.gammas)
         weights = self.weights

@@ -46,6 +46,8 @@ class GaussianNaiveBayesModel(Model):
     features: tuple[str, ...]
     moments: dict[int, tuple[Moments, Moments]]
 
+    by_trial = ("moments",)
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         return self.score_subsets(rows, [self.features]).drop("candidate")
 
@@ -103,6 +105,8 @@ class MomentRuleModel(Model):
     features: tuple[str, ...]
     moments: dict[int, tuple[Moments, Moments]]
 
+    by_trial = ("moments",)
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         parameters = [(trial, *map(_sample_moments, classes)) for trial, classes in self.moments.items()]
         moments = "struct<size: double, means: array<double>, variances: array<double>>"

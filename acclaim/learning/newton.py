@@ -44,11 +44,10 @@ def minimise(
     """Each problem's solution: where a further step promises less than `tolerance` of its objective."""
     descents = [_Descent(problem, tolerance) for problem in problems]
     for _ in range(MAX_PASSES):
-        requests = {
-            index: (descent.problem.trial, descent.problem.columns, descent.proposal)
-            for index, descent in enumerate(descents)
-            if not descent.finished
-        }
+        requests = {}
+        for index, descent in enumerate(descents):
+            if not descent.finished:
+                requests.setdefault(descent.problem.trial, {})[index] = descent.problem.columns, descent.proposal
         if not requests:
             return [descent.proposal for descent in descents]
         for index, derivatives in blocks.sum(partial(_derivatives, design=design, loss=loss), requests).items():
@@ -57,7 +56,7 @@ def minimise(
 
 
 def _derivatives(key: Key, block: Arrays, requests: dict, design: Design, loss: Loss) -> Vectors:
-    own = {index: request for index, (trial, *request) in requests.items() if trial == key[0]}
+    own = requests.get(key[0])
     if not own:
         return {}
     signed, weights, sums = design(key[0], block["features"]) * (2.0 * block["label"] - 1)[:, None], block["weight"], {}

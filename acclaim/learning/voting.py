@@ -1,7 +1,7 @@
 """Several classifiers on the same rows: side by side for comparison, or fused by a soft vote."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ class PanelModel(Model):
 
     members: dict[str, Model]
 
+    def of_trials(self, numbers: Mapping[int, int]) -> "PanelModel":
+        return replace(self, members={name: model.of_trials(numbers) for name, model in self.members.items()})
+
     def _transform(self, rows: DataFrame, *tables) -> DataFrame:
         def outputs(name: str, given: DataFrame, kept: list[str]) -> DataFrame:
             scored = self.members[name].transform(given, *tables)

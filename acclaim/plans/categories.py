@@ -5,27 +5,31 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acclaim.learning.groups import PerGroup
 from acclaim.learning.persistence import save_model
 from acclaim.operators import features
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.features import ENSEMBLE_FEATURES
+from acclaim.operators.skew import lookup
 from acclaim.operators.totals import of_products, product_totals, with_unique_reviewers
 from acclaim.plans import ingest, models
 from acclaim.plans.dataset import Dataset, Source
 from acclaim.plans.predictors import OUTSIDE_TRAINING, Predictor, Recipe
-from acclaim.runtime import checkpoint, in_parallel, local_table, side_by_side, spread, stage, union_all
+from acclaim.runtime import checkpoint, in_parallel, side_by_side, spread, stage
+from acclaim.scratch import scratch_scope
 from acclaim.sources.versions import publish
 
 _KEY = ["category", "split", "asin"]
-_SCORES = """category string, split string, asin string, forest_probability double, tree_probability double,
-             softmax_probability double, probability double, prediction int"""
+_SCORES = ("forest_probability", "tree_probability", "softmax_probability", "probability", "prediction")
 
 
+@scratch_scope()
 def category_ensembles_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Train and save a sentiment ensemble for each category of the raw files, and predict all its test splits.
 
-    Rejected records are quarantined. A category whose training products lack a class is listed in the output
-    `untrained`, and its products get no prediction.
+    All categories share every pass, so the number of Spark jobs does not grow with theirs. Rejected records are
+    quarantined. A category whose training products lack a class is listed in the output `untrained`, and its products
+    get no prediction.
     """
     data = Dataset.of(spark, source)
     folder = data.workspace(output, "category_ensembles")
@@ -39,24 +43,25 @@ def category_ensembles_job(spark: SparkSession, source: Source, output: str | No
     training = "label IS NOT NULL AND review_rows > 0"
     sizes = f"count_if({training}) AS training_count", f"count_if({training} AND label = 1) AS positives"
     categories = checkpoint(inputs.groupBy("category").agg(*map(F.expr, sizes)))
-    trainable, unscored = F.expr("positives BETWEEN 1 AND training_count - 1"), local_table(spark, [], _SCORES)
+    trainable = F.expr("positives BETWEEN 1 AND training_count - 1")
+    publish(categories.where(~trainable), f"{folder}/untrained")
 
-    def train_and_score(category: str) -> DataFrame:
-        own = reviewed.where(F.col("category") == category)
-        model = models.numeric_vote(ENSEMBLE_FEATURES).fit(own.where(training))
-        path = f"{folder}/models/category-{quote(category, safe='')}"
-        save_model(spark, Predictor(model, Recipe(ENSEMBLE_FEATURES)), path)
-        return model.transform(own.where(OUTSIDE_TRAINING)).select(unscored.columns)
+    examples = lookup(reviewed.where(training), categories, ["category"]).where(trainable)
+    model = PerGroup(models.numeric_vote(ENSEMBLE_FEATURES), "category").fit(examples)
 
-    publish(categories.where(~trainable), f"{folder}/untrained")
-    scores = in_parallel(spark, train_and_score, [row.category for row in categories.where(trainable).collect()])
-    listed = inputs.where(OUTSIDE_TRAINING).join(categories, "category").select(*_KEY, "training_count", "review_rows")
-    predictions = listed.join(union_all([unscored, *scores]), _KEY, "left")
+    def save(category: str) -> None:
+        predictor = Predictor(model.of(category), Recipe(ENSEMBLE_FEATURES))
+        save_model(spark, predictor, f"{folder}/models/category-{quote(category, safe='')}")
+
+    in_parallel(spark, save, model.groups)
+    scores = model.transform(reviewed.where(OUTSIDE_TRAINING)).select(*_KEY, *_SCORES)
+    listed = lookup(inputs.where(OUTSIDE_TRAINING), categories, ["category"])
+    predictions = listed.select(*_KEY, "training_count", "review_rows").join(scores, _KEY, "left")
     return publish(predictions, f"{folder}/predictions", "json", partition_by=["category", "split"])
 
 
 def _inputs(data: Dataset, reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product with `label`, `review_rows` and its features, stored so that a category is read on its own.
+    """Every product with `label`, `review_rows` and its features, stored.
 
     The reviews of all categories are scored in one pass, in which each category's splits count as splits of their own.
     """
@@ -68,4 +73,4 @@ def _inputs(data: Dataset, reviews: DataFrame, products: DataFrame) -> DataFrame
     )
     joined = features.with_label(products).join(table, _KEY, "left").fillna(0, ["review_rows", *ENSEMBLE_FEATURES])
     values = [F.col(name).cast("double") for name in ENSEMBLE_FEATURES]
-    return stage(joined.select(*_KEY, "label", "review_rows", *values).orderBy(*_KEY))
+    return stage(joined.select(*_KEY, "label", "review_rows", *values))
