@@ -3,26 +3,22 @@
 Each stored version is tagged with the fingerprint of the tables it was made of, and is reused only while that matches.
 """
 
-from urllib.parse import quote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from acclaim.operators import features
 from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.documents import whole_documents
 from acclaim.operators.totals import ACTIVITY, LENGTHS, of_products, product_totals, with_unique_reviewers
-from acclaim.plans.dataset import WORD_LISTS, Dataset, Source
-from acclaim.runtime import in_parallel
-from acclaim.sources.versions import VersionedFolder, publish, read_published
+from acclaim.plans.dataset import WORD_LISTS, Dataset, Source, in_splits
+from acclaim.scratch import scratch_scope
+from acclaim.sources.versions import PartedOutput, VersionedFolder, publish, read_published
 
 SCORED_REVIEWS = "scored_reviews"
 BASE_FEATURES = "base_features"
 NUMERIC_FEATURES = "numeric_features"
 EXTENDED_FEATURES = "extended_features"
 
-_SCORE_INPUTS = ("reviews", *WORD_LISTS)
-_FEATURE_INPUTS = ("products", *_SCORE_INPUTS)
+_FEATURE_INPUTS = ("products", "reviews", *WORD_LISTS)
 
 
 def scored_reviews_checkpoint(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -30,12 +26,14 @@ def scored_reviews_checkpoint(spark: SparkSession, source: Source, output: str |
     return stored_scores(Dataset.of(spark, source), output).drop("review_words", "summary_words")
 
 
+@scratch_scope()
 def base_feature_table(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build and store the first 16 product features. `read_published` reloads them without touching a review."""
     data = Dataset.of(spark, source)
     return _store_base_features(data, data.fingerprint(*_FEATURE_INPUTS), data.totals(), output)
 
 
+@scratch_scope()
 def extended_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Widen the stored features by seven more and by each product's joined texts, and store the result.
 
@@ -65,22 +63,18 @@ def with_joined_texts(table: DataFrame, scored: DataFrame) -> DataFrame:
 
 
 def stored_scores(data: Dataset, output: str | None) -> DataFrame:
-    """The cleaned and scored reviews as stored. Only splits without a finished, up-to-date version are scored."""
-    spark, tag = data.spark, data.fingerprint(*_SCORE_INPUTS)
-    splits = [row.split for row in data.table("reviews").select("split").distinct().collect()]
-    if not splits:
+    """The cleaned and scored reviews as stored.
+
+    Only splits without a finished, up-to-date version are scored, all in one pass. A split stays up to date for as long
+    as the word lists and the files that hold its own reviews are unchanged.
+    """
+    splits = PartedOutput(data.spark, data.workspace(output, SCORED_REVIEWS), "split")
+    tags = data.split_fingerprints(*WORD_LISTS)
+    if not tags:
         return data.scorer.clean_and_score(data.reviews, BOTH_TEXTS)
-    folders = {
-        split: VersionedFolder(spark, data.workspace(output, f"{SCORED_REVIEWS}/split-{quote(split, safe='')}"))
-        for split in splits
-    }
-    pending = {
-        folder.path: data.scorer.clean_and_score(data.reviews.where(F.col("split") == split), BOTH_TEXTS)
-        for split, folder in folders.items()
-        if not folder.is_at(tag)
-    }
-    in_parallel(spark, lambda path: publish(pending[path], path, tag=tag), pending)
-    return spark.read.parquet(*[folder.current_path() for folder in folders.values()])
+    if pending := {split: tag for split, tag in tags.items() if not splits.part(split).is_at(tag)}:
+        splits.publish(data.scorer.clean_and_score(in_splits(data.reviews, list(pending)), BOTH_TEXTS), pending)
+    return data.spark.read.parquet(*[splits.part(split).current_path() for split in tags], recursiveFileLookup=True)
 
 
 def _store_base_features(data: Dataset, tag: str, totals: DataFrame, output: str | None) -> DataFrame:

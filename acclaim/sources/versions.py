@@ -3,21 +3,27 @@
 An output is a folder of numbered versions, and a version counts once its `_COMMITTED` marker exists. A writer
 that stops half-way thus leaves the earlier version in force, on object stores too, since nothing is renamed.
 Nothing is deleted either: how long superseded versions stay is up to the storage's retention rules.
+
+A version that was written together with those of neighbouring outputs holds no data but a file `_DATA`, which says
+where that lies, relative to the folder of these outputs.
 """
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acclaim.runtime import in_parallel
 from acclaim.sources import files
 
 COMMIT_MARKER = "_COMMITTED"
 
+_POINTER = "_DATA"
 _TAG = r"[\w.-]*"
 _VERSION_NAME = re.compile(rf"v(?P<number>\d{{8}})-(?P<tag>{_TAG})-[0-9a-f]{{8}}")
 
@@ -26,6 +32,7 @@ _VERSION_NAME = re.compile(rf"v(?P<number>\d{{8}})-(?P<tag>{_TAG})-[0-9a-f]{{8}}
 class Version:
     """One committed write. `tag` says what it was made from, such as an input fingerprint or a batch number."""
 
+    name: str
     number: int
     tag: str
     path: str
@@ -43,43 +50,59 @@ class VersionedFolder:
         for name in reversed(files.subfolders(self.spark, self.path)):
             match = _VERSION_NAME.fullmatch(name)
             if match and files.exists(self.spark, f"{self.path}/{name}/{COMMIT_MARKER}"):
-                yield Version(int(match["number"]), match["tag"], f"{self.path}/{name}")
+                yield Version(name, int(match["number"]), match["tag"], f"{self.path}/{name}")
 
     def latest(self) -> Version | None:
         """The newest committed version, if any."""
         return next(self.history(), None)
 
     def current_path(self) -> str:
-        """Where the newest committed version lies. A missing or half-written output is an error."""
+        """Where the data of the newest committed version lies. A missing or half-written output is an error."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"No completely written output under {self.path}")
+        if files.exists(self.spark, pointer := f"{version.path}/{_POINTER}"):
+            return f"{self.path.rstrip('/').rpartition('/')[0]}/{files.read_bytes(self.spark, pointer).decode()}"
         return version.path
 
-    def next_number(self) -> int:
-        """The number that the next version will get."""
-        latest = self.latest()
-        return latest.number + 1 if latest else 0
-
     def is_at(self, tag: str) -> bool:
         """Whether the newest committed version carries this tag."""
         version = self.latest()
         return version is not None and version.tag == tag
 
-    def find(self, tag: str) -> Version | None:
-        """The newest committed version with this tag, if any."""
-        return next((version for version in self.history() if version.tag == tag), None)
-
     @contextmanager
     def next_version(self, tag: str = "run") -> Iterator[str]:
         """Yield a new path to write to, and commit it if the block ends without an error."""
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"A version tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        path = f"{self.path}/v{self.next_number():08d}-{tag}-{uuid.uuid4().hex[:8]}"
+        latest = self.latest()
+        path = f"{self.path}/v{latest.number + 1 if latest else 0:08d}-{tag}-{uuid.uuid4().hex[:8]}"
         yield path
         files.write_bytes(self.spark, f"{path}/{COMMIT_MARKER}", b"")
 
 
+@dataclass(frozen=True)
+class PartedOutput:
+    """An output COLUMN-VALUE under `path` for each of the few values of a string column, each with its own versions."""
+
+    spark: SparkSession
+    path: str
+    column: str
+
+    def part(self, value: str) -> VersionedFolder:
+        """The output of one value, which `read_published` can read on its own."""
+        return VersionedFolder(self.spark, f"{self.path}/{self.column}-{quote(value, safe='')}")
+
+    def publish(self, rows: DataFrame, tags: Mapping[str, str]) -> None:
+        """Write the rows of all values in `tags` in one pass, then commit each under its tag. Each must have rows."""
+        written, values = f"writes/{uuid.uuid4().hex}", list(tags)
+        numbered = rows.withColumn("_part", F.array_position(F.lit(values), rows[self.column]))
+        numbered.write.parquet(f"{self.path}/{written}", partitionBy="_part")
+        for number, value in enumerate(values, 1):
+            with self.part(value).next_version(tags[value]) as version:
+                files.write_bytes(self.spark, f"{version}/{_POINTER}", f"{written}/_part={number}".encode())
+
+
 def publish(
     rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), tag: str = "run"
 ) -> DataFrame:

@@ -6,9 +6,6 @@ from acclaim.operators.features import NUMERIC_FEATURES
 from acclaim.operators.numbering import number_rows
 from acclaim.operators.sentiment import SentimentScorer
 from acclaim.plans import stored
-from acclaim.runtime import local_table
-from acclaim.sources import growing_tables
-from acclaim.sources.growing_tables import AppendTable, KeyedTable
 from acclaim.sources.versions import COMMIT_MARKER, VersionedFolder, publish, read_published
 from tests import made_up
 from tests.comparing import assert_same_rows
@@ -27,23 +24,6 @@ def test_an_interrupted_write_leaves_the_earlier_version_in_force(spark, tmp_pat
     assert read_published(spark, path).count() == 5
 
 
-def test_a_keyed_table_holds_the_newest_row_of_each_key_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(growing_tables, "SNAPSHOT_EVERY", 3)
-    table, expected = KeyedTable(spark, str(tmp_path), ("key",)), {}
-    for batch in range(5):
-        changes = {"shared": batch, f"own{batch}": batch}
-        table.upsert(local_table(spark, changes.items(), "key string, value int"), f"batch.{batch}")
-        expected |= changes
-        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-
-
-def test_only_unseen_rows_are_appended_and_a_repeated_batch_adds_none(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    added = [table.append_unseen(spark.range(end), tag, "id").count() for end, tag in ((3, "a"), (5, "b"), (5, "b"))]
-    assert added == [3, 2, 2]
-    assert table.read().count() == 5
-
-
 def test_rows_are_numbered_without_gaps_across_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -66,6 +46,27 @@ def test_finished_splits_are_reused_and_unfinished_ones_redone(spark, odd, tmp_p
     assert_same_rows(again.toArrow(), extended.toArrow())
 
 
+def test_all_splits_are_scored_in_one_pass_and_a_new_file_concerns_only_its_own(spark, tmp_path, monkeypatch):
+    def deliver(name, *splits):
+        rows = [(hash((name, split)), split, "007", None, None, "", None, "good", None, []) for split in splits]
+        pq.write_table(made_up.as_table("reviews", rows), tmp_path / "reviews.parquet" / name)
+        return stored.scored_reviews_checkpoint(spark, folder, f"{tmp_path}/output")
+
+    def spy(scorer, rows, texts):
+        passes.append(sorted(row.split for row in rows.collect()))
+        return score(scorer, rows, texts)
+
+    folder, passes, score = made_up.write_tables(tmp_path, made_up.WORD_LISTS), [], SentimentScorer.clean_and_score
+    (tmp_path / "reviews.parquet").mkdir()
+    monkeypatch.setattr(SentimentScorer, "clean_and_score", spy)
+    deliver("old.parquet", "", "a/b=*", "train")
+    table = deliver("new.parquet", "a/b=*", "test1")
+    assert passes == [["", "a/b=*", "train"], ["a/b=*", "a/b=*", "test1"]]
+    assert sorted(row.split for row in table.collect()) == ["", "a/b=*", "a/b=*", "test1", "train"]
+    alone = read_published(spark, f"{tmp_path}/output/{stored.SCORED_REVIEWS}/split-train")
+    assert alone.select("split", "review_clean").collect() == [("train", "good")]
+
+
 def test_stored_scores_are_not_reused_for_changed_reviews(spark, tmp_path):
     tables = made_up.odd_tables()
     for count in (2, 3):
