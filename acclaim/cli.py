@@ -16,6 +16,7 @@ from acclaim.plans import (
     incremental,
     ingest,
     live,
+    maintenance,
     products,
     searches,
     stored,
@@ -23,6 +24,7 @@ from acclaim.plans import (
     text_classifiers,
 )
 from acclaim.plans.dataset import Dataset
+from acclaim.scratch import scratch_scope
 from acclaim.session import build_session
 from acclaim.sources.versions import publish
 
@@ -41,6 +43,7 @@ _MODULES = (
     feature_selection,
     incremental,
     live,
+    maintenance,
 )
 
 
@@ -70,8 +73,9 @@ def parser() -> argparse.ArgumentParser:
     return root
 
 
+@scratch_scope()
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run the chosen job, and show or store its result."""
+    """Run the chosen job, show or store its result, and delete its intermediate tables."""
     job, arguments = jobs()[options.job], {"spark": spark, **vars(options)}
     if "tables" in arguments:
         arguments["source"] = Dataset(spark, options.tables, options.json_category, options.stored_features)

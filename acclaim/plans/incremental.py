@@ -56,9 +56,10 @@ def _pending(
     splits: Sequence[str] = (),
 ) -> Iterator[Load]:
     """The loads that the store lacks. Each delivery makes two; reviews without a time count as new."""
-    before = f"unix_review_time < {cutoff:d}"
-    for number, listing in enumerate(deliveries.listings):
+    before, held = f"unix_review_time < {cutoff:d}", set(store.loads())
+    for number, delivery in enumerate(deliveries.listings.batches()):
         for kind, condition in (("first", before), ("update", f"NOT {before} OR unix_review_time IS NULL")):
             name = f"{kind}.{number}" if number else kind
-            if not store.holds(name):
-                yield Load(name, in_splits(data.reviews_in(listing), splits).where(condition), early=kind == "first")
+            if name not in held:
+                reviews = in_splits(data.reviews_in(deliveries.listings.batch(delivery)), splits)
+                yield Load(name, reviews.where(condition), early=kind == "first")

@@ -10,10 +10,10 @@ from acclaim.sources.versions import VersionedFolder
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The `folder` of a store, and the `listings` of the files that each run has added to it, oldest first."""
+    """The `folder` of a store, and the `listings` of its files, with a batch for each run that has added some."""
 
     folder: str
-    listings: list[DataFrame]
+    listings: AppendTable
 
     @classmethod
     def register(cls, root: str, listing: DataFrame) -> "Deliveries":
@@ -29,10 +29,9 @@ class Deliveries:
         newest = stores.latest()
         if newest is None or not given(newest.path).read().exceptAll(listing).isEmpty():
             with stores.next_version() as folder:
-                given(folder).append(listing, "files")
+                given(folder).append(listing, "files.0")
         else:
             folder = newest.path
             if not (added := listing.exceptAll(given(folder).read())).isEmpty():
-                given(folder).append(added, "files")
-        read = spark.read.schema(listing.schema).parquet
-        return cls(folder, [read(version.path) for version in given(folder).history()][::-1])
+                given(folder).append(added, f"files.{len(given(folder).batches())}")
+        return cls(folder, given(folder))

@@ -1,80 +1,216 @@
-"""Parquet tables that are kept up to date batch by batch. Each batch is one version, tagged with its name."""
+"""Parquet tables that are kept up to date batch by batch, and stay quick to read however many batches there were.
 
-from dataclasses import dataclass
+A table is a stack of *segments*, each a committed version of its folder that names the one below it. A batch puts a
+new segment on top. Compacting writes the rows of some upper segments as one, which names what lay below them and so
+takes their place the moment it is committed. Segments know the tags of their batches, so none counts twice.
 
-from pyspark.sql import DataFrame, Window
+A table with a `key` keeps each segment in buckets by a hash of it, as many as the segment's size calls for. Looking
+up a few keys then reads a few buckets, not the table. One writer at a time is assumed, and compacting is writing.
+"""
+
+import json
+import math
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from acclaim.operators.skew import lookup
-from acclaim.runtime import checkpoint
+from acclaim.runtime import checkpoint, stage
+from acclaim.scratch import scratch_scope
+from acclaim.sizes import is_measured, observed, size_of
+from acclaim.sources import files
 from acclaim.sources.versions import VersionedFolder
 
-SNAPSHOT_EVERY = 16
+BUCKET_ROWS = 1 << 20
+MAX_BUCKETS = 1 << 16
+FILE_BYTES = 128 << 20
+# Upper segments are compacted on their own once there are this many, and the lowest no longer outweighs the others.
+# So a table has few segments, and yet a row is rewritten only a logarithmic number of times.
+MERGED_SEGMENTS = 8
+
+_DESCRIPTION = "_segment.json"
+_COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
-class AppendTable(VersionedFolder):
-    """The rows of all committed batches together."""
+class Segment:
+    """The `rows` of some consecutive `batches`, in the folder `name` and in a power of two of `buckets` by `key`."""
 
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        self.current_path()
-        return self.spark.read.parquet(*[version.path for version in self.history()])
+    name: str
+    below: str | None
+    batches: list[str]
+    rows: int
+    schema: str
+    key: list[str]
+    buckets: int
+    kind: str
 
-    def append(self, rows: DataFrame, tag: str) -> None:
-        """Add `rows`. All of them take effect or none."""
-        with self.next_version(tag) as path:
-            rows.write.parquet(path)
 
-    def matching(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows so far whose `key` occurs in `rows`. For a small batch, they are found without a shuffle."""
-        return lookup(self.read(), checkpoint(rows.select(key).distinct()), [key], "left_semi")
+@dataclass(frozen=True)
+class GrowingTable:
+    """What appended and keyed tables have in common. Stored rows carry the number of their batch as `_batch`."""
+
+    spark: SparkSession
+    path: str
+    key: tuple[str, ...] = ()
+
+    def segments(self) -> list[Segment]:
+        """The segments in force, from the bottom up."""
+        top, stack = self._versions.latest(), []
+        name = top and top.name
+        while name:
+            stack.append(Segment(**json.loads(files.read_bytes(self.spark, f"{self.path}/{name}/{_DESCRIPTION}"))))
+            name = stack[-1].below
+        return stack[::-1]
+
+    def batches(self) -> list[str]:
+        """The tags of the batches so far, oldest first."""
+        return _batches(self.segments())
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with `keys`, only those whose key occurs there, from the buckets that can hold them."""
+        segments = self._written()
+        if keys is None:
+            return self._current(self._scan(segments), segments).drop("_batch")
+        stored = StructType.fromDDL(segments[-1].schema)
+        wanted = checkpoint(keys.to(StructType([stored[name] for name in self.key])).distinct())
+        most = max(segment.buckets for segment in segments)
+        hashes = [own for (own,) in wanted.select(self._bucket(most)).distinct().collect()] if most > 1 else None
+        found = lookup(self._scan(segments, hashes), wanted, self.key, "semi").select(stored.names)
+        return self._current(found, segments).drop("_batch")
+
+    def compact(self) -> None:
+        """Rewrite the table as one segment, in as many files as its size calls for. Until then it stays as it is."""
+        segments = self._written()
+        if len(segments) > 1 or not self._versions.is_at(_COMPACTED):
+            self._merge([], segments)
+
+    def superseded(self) -> list[str]:
+        """The committed folders that compacting has replaced. They may be expired once their readers are done."""
+        in_force = {segment.name for segment in self.segments()}
+        return [version.path for version in self._versions.history() if version.name not in in_force]
+
+    def _current(self, rows: DataFrame, segments: list[Segment]) -> DataFrame:
+        """Those of the rows of some segments that no other of them replaces."""
+        return rows
+
+    def _add(self, rows: DataFrame, tag: str) -> None:
+        segments = self.segments()
+        if tag in _batches(segments):
+            return
+        with scratch_scope():
+            if self.key and not is_measured(rows):
+                rows = stage(rows)
+            numbered = rows.withColumn("_batch", F.lit(len(_batches(segments))))
+            segments.append(self._write(numbered, size_of(rows).rows if self.key else 0, [tag], segments, []))
+        for first, lowest in enumerate(segments[: 1 - MERGED_SEGMENTS]):
+            if 2 * lowest.rows <= sum(segment.rows for segment in segments[first:]):
+                self._merge(segments[:first], segments[first:])
+                break
 
-    def append_unseen(self, rows: DataFrame, tag: str, key: str) -> DataFrame:
-        """Add the distinct rows that the table lacks, and return them. For a known tag, return what it added."""
-        if self.find(tag) is None:
-            unseen = rows.distinct()
-            if self.latest():
-                unseen = unseen.join(self.matching(rows, key), rows.columns, "left_anti")
-            self.append(unseen, tag)
-        return self.spark.read.schema(rows.schema).parquet(self.find(tag).path)
+    def _merge(self, kept: list[Segment], merged: list[Segment]) -> None:
+        rows = self._current(self._scan(merged), merged)
+        if not self.key:
+            size = sum(files.total_bytes(self.spark, f"{self.path}/{segment.name}") for segment in merged)
+            rows = rows.coalesce(math.ceil(size / FILE_BYTES))
+        self._write(rows, sum(segment.rows for segment in merged), _batches(merged), kept, merged)
+
+    def _write(
+        self, rows: DataFrame, most_rows: int, batches: list[str], kept: list[Segment], replaced: list[Segment]
+    ) -> Segment:
+        """Commit a segment that lies on those `kept`, in place of those `replaced`."""
+        buckets = min(1 << max(math.ceil(most_rows / BUCKET_ROWS) - 1, 0).bit_length(), MAX_BUCKETS) if self.key else 1
+        stack, kind, schema = [*kept, *replaced], type(self).__name__, rows.schema.toNullable().toDDL()
+        if stack and (stack[-1].kind, stack[-1].key) != (kind, list(self.key)):
+            raise ValueError(f"{self.path} was written as {stack[-1].kind} with the key {stack[-1].key}")
+        with self._versions.next_version(_COMPACTED if replaced else batches[0]) as folder:
+            if self.key:
+                dealt, size = observed(rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket"))
+                dealt.sortWithinPartitions("_bucket", *self.key).write.parquet(folder, partitionBy="_bucket")
+            else:
+                watched, size = observed(rows)
+                watched.write.parquet(folder)
+            name, below = folder.rpartition("/")[2], kept[-1].name if kept else None
+            segment = Segment(name, below, batches, size().rows, schema, list(self.key), buckets, kind)
+            files.write_bytes(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(asdict(segment)).encode())
+            top = self._versions.latest()
+            if (top and top.name) != (stack[-1].name if stack else None):
+                raise RuntimeError(f"Another writer has changed {self.path} meanwhile, so nothing was committed.")
+        return segment
+
+    def _scan(self, segments: list[Segment], hashes: list[int] | None = None) -> DataFrame:
+        """The stored rows of some segments; with `hashes` of keys, only those in the buckets of these keys."""
+        paths = []
+        for segment in segments:
+            folder = f"{self.path}/{segment.name}"
+            if hashes is None or segment.key != list(self.key):
+                paths.append(folder)
+            else:
+                wanted = {f"_bucket={own % segment.buckets}" for own in hashes}
+                paths += [f"{folder}/{name}" for name in files.subfolders(self.spark, folder) if name in wanted]
+        return self.spark.read.schema(segments[-1].schema).parquet(*map(files.literal, paths), recursiveFileLookup=True)
 
+    def _written(self) -> list[Segment]:
+        if segments := self.segments():
+            return segments
+        raise FileNotFoundError(f"No completely written batch under {self.path}")
 
-@dataclass(frozen=True)
-class KeyedTable(VersionedFolder):
-    """One row per key. An upsert writes only the changed rows, and readers take each key's newest row.
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets))
 
-    Every `SNAPSHOT_EVERY`-th version holds the whole table, so a reader never opens more versions than that.
-    """
+    @property
+    def _versions(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
 
-    key: tuple[str, ...]
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys`, only the rows whose key occurs there."""
-        self.current_path()
-        paths = []
-        for version in self.history():
-            paths.append(version.path)
-            if version.number % SNAPSHOT_EVERY == 0:
-                break
-        rows = self.spark.read.parquet(*paths)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), list(self.key), "left_semi")
-        if len(paths) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.drop("_age", "_version")
+class AppendTable(GrowingTable):
+    """The rows of all committed batches together."""
+
+    def append(self, rows: DataFrame, tag: str) -> None:
+        """Add `rows`, all of them or none. A batch whose tag the table holds already is ignored."""
+        self._add(rows, tag)
+
+    def batch(self, tag: str) -> DataFrame:
+        """The rows that one batch has added."""
+        segments = self._written()
+        holding = [segment for segment in segments if tag in segment.batches]
+        return self._scan(holding).where(F.col("_batch") == _batches(segments).index(tag)).drop("_batch")
+
+    def append_unseen(self, rows: DataFrame, tag: str) -> DataFrame:
+        """Add the distinct rows that a table with a key lacks, and return what the batch of this tag has added."""
+        known = self.batches()
+        if tag not in known:
+            with scratch_scope():
+                unseen = rows.distinct()
+                self.append(unseen.join(self.read(rows), rows.columns, "anti") if known else unseen, tag)
+        return self.batch(tag)
+
+
+class KeyedTable(GrowingTable):
+    """One row per key. An upsert writes only the changed rows, and readers take each key's newest row."""
+
+    def upsert(self, rows: DataFrame, tag: str) -> None:
+        """Insert or replace `rows`, which hold each key at most once, all of them or none. A known tag is ignored."""
+        self._add(rows, tag)
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """`rows`, which are read twice, followed by the same columns of the stored rows that share their keys."""
-        return rows.unionByName(self.read(rows).select(rows.columns)) if self.latest() else rows
+        return rows.unionByName(self.read(rows).select(rows.columns)) if self.segments() else rows
 
-    def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Insert or replace `rows`, which hold each key at most once. All of them take effect or none."""
-        number = self.next_number()
-        if number and number % SNAPSHOT_EVERY == 0:
-            both = rows.withColumn("_new", F.lit(True)).unionByName(self.read().withColumn("_new", F.lit(False)))
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_new")))
-            rows = both.withColumn("_age", age).where("_age = 1").drop("_age", "_new")
-        with self.next_version(tag) as path:
-            rows.withColumn("_version", F.lit(number)).write.parquet(path)
+    def _current(self, rows: DataFrame, segments: list[Segment]) -> DataFrame:
+        if len(segments) == 1:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def open_table(spark: SparkSession, path: str) -> GrowingTable:
+    """The table at `path`, of the kind and with the key that it was written with."""
+    top = GrowingTable(spark, path)._written()[-1]
+    return {kind.__name__: kind for kind in (AppendTable, KeyedTable)}[top.kind](spark, path, tuple(top.key))
+
+
+def _batches(segments: list[Segment]) -> list[str]:
+    return [tag for segment in segments for tag in segment.batches]

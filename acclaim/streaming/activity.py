@@ -5,6 +5,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from acclaim.operators.features import ACTIVITY_FEATURES, TIMING, derive
 from acclaim.operators.totals import ACTIVITY, PRODUCT_KEY, contributions, merge_totals, of_products
+from acclaim.runtime import stage
+from acclaim.scratch import scratch_scope
 from acclaim.sources.growing_tables import KeyedTable
 from acclaim.streaming.base import Stream
 
@@ -31,4 +33,9 @@ class ProductActivity(Stream):
             authors.selectExpr(*PRODUCT_KEY, "1 AS unique_reviewers"), allowMissingColumns=True
         )
         changes = derive(merge_totals(parts, _TOTALS), [*ACTIVITY_FEATURES, *TIMING]).writeStream.outputMode("update")
-        return changes.foreachBatch(lambda rows, batch: self._stored.upsert(rows, f"batch.{batch}"))
+        return changes.foreachBatch(self._upsert)
+
+    @scratch_scope()
+    def _upsert(self, changes: DataFrame, batch: int) -> None:
+        """Even a batch that the table holds already is computed, as that brings the stream's state up to date."""
+        self._stored.upsert(stage(changes), f"batch.{batch}")

@@ -1,6 +1,7 @@
 """Stored product features and vocabulary that take further loads of reviews without reading earlier text again.
 
-Sums simply merge. Distinct counts do not, so the pairs seen so far are stored too, and only unseen pairs count.
+Sums simply merge. Distinct counts do not, so the pairs seen so far are stored too, and only unseen pairs count. All
+tables are kept in buckets by key, so a small load reads only the buckets of its own keys.
 Each table commits a load under its name, so an interrupted or repeated load resumes where it stopped.
 """
 
@@ -16,6 +17,8 @@ from acclaim.operators.sentiment import SentimentScorer
 from acclaim.operators.skew import lookup
 from acclaim.operators.totals import ALL_TOTALS, PRODUCT_KEY, merge_totals, of_products, product_totals
 from acclaim.runtime import checkpoint, side_by_side, stage
+from acclaim.scratch import scratch_scope
+from acclaim.sizes import size_of
 from acclaim.sources.files import signature
 from acclaim.sources.growing_tables import AppendTable, KeyedTable
 from acclaim.sources.versions import publish
@@ -44,14 +47,15 @@ class FeatureStore:
     spark: SparkSession
     folder: str
 
-    def holds(self, name: str) -> bool:
-        """Whether the load of that name is in."""
-        return self._totals.find(name) is not None
+    def loads(self) -> list[str]:
+        """The names of the loads that are in."""
+        return self._totals.batches()
 
+    @scratch_scope()
     def apply(self, load: Load, scorer: SentimentScorer) -> None:
         """Upsert the products that a load of new reviews touches, unless a load of that name is in already."""
         name, reviews, totals = load.name, load.reviews, self._totals
-        if self.holds(name):
+        if name in self.loads():
             return
         pairs = reviews.select(*PRODUCT_KEY, "reviewer_id").dropna()
 
@@ -59,12 +63,14 @@ class FeatureStore:
             scored = scorer.score(of_products(reviews), BOTH_TEXTS).withColumn("early", F.lit(load.early))
             return checkpoint(product_totals(scored, _STORED_TOTALS))
 
-        authors = AppendTable(self.spark, f"{self.folder}/authors")
-        added, unseen = side_by_side(self.spark, sum_up, lambda: authors.append_unseen(pairs, name, "asin"))
+        # With the author in the key, the authors of a popular product are spread over all buckets.
+        authors = AppendTable(self.spark, f"{self.folder}/authors", tuple(pairs.columns))
+        added, unseen = side_by_side(self.spark, sum_up, lambda: authors.append_unseen(pairs, name))
         new_authors = unseen.selectExpr(*PRODUCT_KEY, "1L AS unique_reviewers")
         parts = totals.with_stored(added).unionByName(new_authors, allowMissingColumns=True)
         totals.upsert(merge_totals(parts, _STORED_TOTALS), name)
 
+    @scratch_scope()
     def publish_features(self, products: DataFrame) -> DataFrame:
         """Store and return the features, and whether all or any of each product's reviews are early.
 
@@ -85,19 +91,20 @@ class VocabularyStore:
     spark: SparkSession
     folder: str
 
-    def holds(self, name: str) -> bool:
-        """Whether the load of that name is in."""
-        return self._uses.find(name) is not None
+    def loads(self) -> list[str]:
+        """The names of the loads that are in."""
+        return self._uses.batches()
 
+    @scratch_scope()
     def apply(self, load: Load, cleaner: TextCleaner) -> None:
         """Store the pairs of product and term that a load is the `first` to hold, or the first `early` one."""
-        uses, pair = self._uses, ["asin", "term"]
-        if self.holds(load.name):
+        uses, held, pair = self._uses, self.loads(), ["asin", "term"]
+        if load.name in held:
             return
         pairs = tfidf.term_occurrences(load.reviews, cleaner, REVIEW_TEXT).select(pair).distinct()
-        if uses.latest():
+        if held:
             pairs = stage(pairs)
-            known = uses.matching(pairs, "asin").groupBy(pair).agg(F.max("early").alias("was_early"))
+            known = uses.read(pairs).groupBy(pair).agg(F.max("early").alias("was_early"))
             pairs = pairs.join(known, pair, "left")
         else:
             pairs = pairs.withColumn("was_early", F.lit(None).cast("boolean"))
@@ -111,14 +118,14 @@ class VocabularyStore:
         """
         listed = documents.select("asin")
         terms = KeyedTable(self.spark, f"{self.folder}/terms-{signature(listed)}", ("term",))
-        for load in reversed(list(self._uses.history())):
-            if not terms.find(load.tag):
-                pairs = lookup(self.spark.read.parquet(load.path), listed, ["asin"], "left_semi")
+        for name in self.loads()[len(terms.batches()) :]:
+            with scratch_scope():
+                pairs = lookup(self._uses.batch(name), listed, ["asin"], "left_semi")
                 counts = F.count_if("early").alias("previous_count"), F.count_if("first").alias("document_count")
                 added = checkpoint(pairs.groupBy("term").agg(*counts))
-                terms.upsert(terms.with_stored(added).groupBy("term").sum().toDF(*added.columns), load.tag)
-        return terms.read().withColumn("idf", tfidf.smoothed_idf(listed.count(), "document_count"))
+                terms.upsert(terms.with_stored(added).groupBy("term").sum().toDF(*added.columns), name)
+        return terms.read().withColumn("idf", tfidf.smoothed_idf(size_of(listed).rows, "document_count"))
 
     @property
     def _uses(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/uses")
+        return AppendTable(self.spark, f"{self.folder}/uses", ("asin",))

@@ -15,6 +15,7 @@ from acclaim.operators.cleaning import BOTH_TEXTS
 from acclaim.operators.sentiment import SentimentScorer
 from acclaim.operators.totals import ALL_TOTALS, PRODUCT_KEY, merge_totals, of_products, product_totals
 from acclaim.runtime import checkpoint, local_table
+from acclaim.scratch import scratch_scope
 from acclaim.sources.growing_tables import KeyedTable
 from acclaim.streaming.base import Stream
 
@@ -71,9 +72,10 @@ class LivePredictions(Stream):
         classifier = load_model(self.spark, self.model_path)
         return arrivals.where("split != 'train'").writeStream.foreachBatch(partial(self._update, classifier))
 
+    @scratch_scope()
     def _update(self, classifier: TotalsClassifier, reviews: DataFrame, batch: int) -> None:
         table, tag = self._stored, f"batch.{batch}"
-        if table.is_at(tag):
+        if tag in table.batches():
             return
         scored = self.scorer.score(of_products(reviews), BOTH_TEXTS)
         added = product_totals(scored).join(self.products, PRODUCT_KEY, "left_semi")

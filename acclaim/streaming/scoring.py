@@ -26,7 +26,6 @@ class ReviewScoring(Stream):
         return arrivals.select(*_KEPT, *BOTH_TEXTS.values()).writeStream.foreachBatch(self._append)
 
     def _append(self, reviews: DataFrame, batch: int) -> None:
-        table, tag = AppendTable(self.spark, self._table_path), f"batch.{batch}"
-        if not table.is_at(tag):
-            scored = self.scorer.clean_and_score(reviews, BOTH_TEXTS)
-            table.append(scored.select(*_KEPT, "review_clean", "summary_clean", *SCORE_COLUMNS), tag)
+        scored = self.scorer.clean_and_score(reviews, BOTH_TEXTS)
+        rows = scored.select(*_KEPT, "review_clean", "summary_clean", *SCORE_COLUMNS)
+        AppendTable(self.spark, self._table_path).append(rows, f"batch.{batch}")
