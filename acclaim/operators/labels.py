@@ -1,11 +1,16 @@
 """Labels that are released after the fact, to grade predictions and to train on."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.operators.metrics import OUTCOMES, confusion_counts
 from acclaim.operators.totals import PRODUCT_KEY
 
+# The model that always predicts 1.
+BASELINE = "baseline"
+
 _VALID_LABEL = "if(awesomeness IN (0, 1), awesomeness, NULL)"
 
 
@@ -40,3 +45,23 @@ def grade(predictions: DataFrame, released: DataFrame) -> DataFrame:
     return confusion_counts(matched, "split").selectExpr(
         "split", "labelled", "labelled - (tp + fp + fn + tn) AS unscored", *OUTCOMES, "accuracy", "f1"
     )
+
+
+def line_up(products: DataFrame, scores: Mapping[str, DataFrame], released: DataFrame) -> DataFrame:
+    """Every product with its released `label` and each named model's NAME_probability, null where there is none.
+
+    It is `judged` if it has all of these, so that the models can be compared on the same products.
+    """
+    rows = products.select("asin", "split").join(distinct_labels(released), PRODUCT_KEY, "left")
+    columns = [f"{name}_probability" for name in scores]
+    for column, scored in zip(columns, scores.values()):
+        rows = rows.join(scored.selectExpr(*PRODUCT_KEY, f"probability AS {column}"), PRODUCT_KEY, "left")
+    judged = " AND ".join(f"{column} IS NOT NULL" for column in ("label", *columns))
+    return rows.selectExpr("asin", "split", "label", f"{judged} AS judged", *columns)
+
+
+def contest_counts(lined_up: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Confusion counts on the judged products of `line_up`, for each named `model` and for the `BASELINE`."""
+    votes = [f"'{name}', int({name}_probability > 0.5)" for name in names] + [f"'{BASELINE}', 1"]
+    stacked = f"stack({len(votes)}, {', '.join(votes)}) AS (model, prediction)"
+    return confusion_counts(lined_up.where("judged").selectExpr("label", stacked), "model")

@@ -92,6 +92,27 @@ def test_each_category_gets_the_ensemble_that_it_would_get_alone(spark, odd, tmp
     assert [row.category for row in untrained.collect()] == ["One class"]
 
 
+def test_the_ensemble_with_the_better_f1_on_the_released_labels_is_delivered(spark, odd, tmp_path):
+    folder, table = f"{tmp_path}/ensemble_selection", delivery.ensemble_selection_job(spark, odd, str(tmp_path))
+    rows, released = by_key(table), {asin: label for asin, _, label in made_up.odd_tables()["released_labels"]}
+    assert len(rows) == 45 and rows.tfidf_probability.notna().all() and rows.sentiment_probability.isna().sum() == 3
+    np.testing.assert_array_equal(rows.label, np.array([released.get(asin) for asin in rows.asin], float))
+    assert rows.judged.equals(rows.label.notna() & rows.sentiment_probability.notna())
+    judged, f1 = rows[rows.judged].assign(baseline_probability=1), {}
+    for name in ("sentiment", "tfidf", "baseline"):
+        votes = judged[f"{name}_probability"] > 0.5
+        f1[name] = 2 * (votes * judged.label).sum() / (votes.sum() + judged.label.sum())
+        np.testing.assert_allclose(rows[f"{name}_f1"], f1[name])
+    winner = "tfidf" if f1["tfidf"] > f1["sentiment"] else "sentiment"
+    assert set(rows.winner) == {winner}
+    report = read_published(spark, f"{folder}/class_report").where("label = 1").select("model", "f1")
+    assert dict(report.collect()) == pytest.approx(f1)
+    delivered = table.selectExpr("asin", "split", f"{winner}_probability AS probability", "prediction")
+    written = read_published(spark, f"{folder}/predictions", "json").to(delivered.schema)
+    assert_same_rows(written.toArrow(), delivered.toArrow())
+    assert_reloaded_model_agrees(odd, f"{folder}/model", "test3", delivered.where("split = 'test3'"))
+
+
 def test_retraining_uses_each_released_label_once_and_predicts_the_rest(spark, odd):
     tables = made_up.odd_tables()
     labelled = {asin for asin, _, label in tables["products"] + tables["released_labels"] if label in (0, 1)}
