@@ -18,6 +18,9 @@ JOBS = (
     jobs.benchmark_contamination,
     jobs.stored_token_checksums,
     jobs.packed_pieces,
+    jobs.token_counts,
+    jobs.spelling_variants,
+    jobs.whitened_embeddings,
 )
 
 

@@ -1,7 +1,7 @@
 """Each operator applied to a folder of Parquet tables, with the settings used in production.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text), `labels` (doc_id,
-quality) and `pages` (page_id, url, html). Jobs that produce texts or ids report checksums of them.
+quality), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding). Jobs that produce ids report checksums.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +16,23 @@ from acclaim.llm.packing import pack_documents
 from acclaim.llm.quality_classifier import score_quality, train_quality_model
 from acclaim.llm.quality_rules import assess_documents
 from acclaim.llm.repeats import find_repeats
+from acclaim.llm.spelling import count_words, group_variants, word_occurrences
 from acclaim.llm.style_tree import extract_main_text
+from acclaim.llm.token_counts import count_tokens
 from acclaim.llm.token_store import read_tokens, write_tokens
-from acclaim.runtime import fresh_folder
+from acclaim.llm.whitening import fit_whitening, whiten
+from acclaim.scratch import fresh_folder
 from acclaim.sources.tables import table_path
 
 SEQUENCE_TOKENS = 2048
 SEQUENCE_END_ID = 1
 STORE_END_ID = 2
 GOOD_QUALITY = 0.7
+TOKEN_LIMIT = 4096
+WHITENED_COMPONENTS = 32
+# Shorter words are too often one edit from an unrelated word, and a word that occurs once may be anything.
+VARIANT_CHARS = 7
+VARIANT_OCCURRENCES = 2
 
 # The counts of `quality_verdicts`, stated for DuckDB.
 QUALITY_COUNTS_SQL = r"""
@@ -127,6 +135,24 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return find_licenses(read_corpus_table(spark, folder))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, its leading principal components at unit variance; null if it has gaps or is not finite."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return whiten(vectors, fit_whitening(vectors, WHITENED_COMPONENTS)).select("vec_id", "whitened")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its bytes and tokens, whether they exceed the limit, and how many characters fit within it."""
+    counted, over = count_tokens(read_corpus_table(spark, folder), TOKEN_LIMIT), F.col("n_tokens") > TOKEN_LIMIT
+    return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"), "fitting_chars")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per long word of the documents, the far more frequent word that it is a misspelling of, if any."""
+    occurrences = word_occurrences(read_corpus_table(spark, folder), VARIANT_CHARS)
+    return group_variants(count_words(occurrences, VARIANT_CHARS, VARIANT_OCCURRENCES))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document falls into the given fold by a checksum of its id. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

@@ -77,6 +77,27 @@ def phrases(text: bytes, sample: bytes) -> int:
     return count
 
 
+def letter_runs(text: str | None) -> list[str]:
+    return [run.encode().lower().decode() for run in re.findall("[A-Za-z\u00c0-\u00ff]+", text or "")]
+
+
+def spelling_variants(counts: dict[str, int], dominance: int = 10) -> list[tuple]:
+    """Per word, in order: form, root, count, number of neighbours and the form's count."""
+    alphabet, near, forms = ["", *set("".join(counts))], {}, {}
+    for word, n in counts.items():
+        places = range(len(word) + 1)
+        edits = {word[:place] + char + word[place + gone :] for place in places for char in alphabet for gone in (0, 1)}
+        near[word] = [other for other in edits - {word} if other in counts]
+        best = min(near[word], key=lambda other: (-counts[other], other), default=word)
+        forms[word] = best if counts[best] >= dominance * n else None
+
+    def root(word: str) -> str:
+        return word if forms[word] is None else root(forms[word])
+
+    words = sorted(counts)
+    return [(word, forms[word], root(word), counts[word], len(near[word]), counts.get(forms[word])) for word in words]
+
+
 @cache
 def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
