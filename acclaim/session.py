@@ -16,6 +16,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Batches of long texts would otherwise take tens of megabytes on both sides of Arrow.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Training loops come back to the same few hundred plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time it takes to build a plan.

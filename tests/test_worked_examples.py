@@ -1,10 +1,12 @@
 """Aggregates and metrics on a few made-up rows, against values worked out by hand."""
 
-from math import log, sqrt
+from hashlib import md5
+from math import hypot, log, sqrt
 
 import pytest
 
 from acclaim.operators import features, metrics
+from acclaim.plans import classifiers, delivery, ingest, products, text, text_classifiers
 from acclaim.plans.dataset import Dataset
 from acclaim.runtime import local_table
 from tests import made_up
@@ -20,6 +22,28 @@ REVIEWS = [
 # Label and probability: three true positives, a false positive, two false negatives and four true negatives.
 SCORES = [(1, 0.9)] * 3 + [(0, 0.8)] + [(1, 0.5)] * 2 + [(0, 0.1)] * 4
 
+# A shop with two fit examples, one in the hold-out, products without reviews, and a review without a product.
+LIKED, DISLIKED, HELD_OUT = "A", "B", "C"
+SHOP_TEXTS = {
+    ("train", LIKED): ("good songs", "gem"),
+    ("train", DISLIKED): ("bad songs songs", "flaw"),
+    ("train", HELD_OUT): ("good box", ""),
+    ("train", "stray"): ("good", ""),
+    ("test1", "T1"): ("good songs", "gem"),
+    ("test1", "T2"): ("bad songs songs", "flaw"),
+}
+
+
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    labelled = [(LIKED, "train", 1), (DISLIKED, "train", 0), (HELD_OUT, "train", 1), ("U", "train", 0)]
+    tables = {
+        "reviews": [(at, *key, "ann", 0, None, True, *SHOP_TEXTS[key], None) for at, key in enumerate(SHOP_TEXTS)],
+        "products": labelled + [(asin, "test1", None) for asin in ("T1", "T2", "T3")],
+        "released_labels": [("T1", "test1", 1), ("T1", "test1", 1), ("T2", "test1", 1), ("T3", "test1", 0)],
+    }
+    return Dataset(spark, made_up.write_tables(tmp_path_factory.mktemp("shop"), made_up.WORD_LISTS | tables))
+
 
 @pytest.fixture
 def scored(spark):
@@ -83,3 +107,41 @@ def test_probability_metrics_and_the_summary_of_folds(spark, scored):
     assert metrics.probability_metrics(scored).first() == pytest.approx((10, loss, 0.7, 3 / 4, 3 / 5, 6 / 9))
     folds = local_table(spark, [(0.2, 0.5), (0.5, 0.5), (0.8, 0.8)], "f1 double, accuracy double")
     assert metrics.fold_summary(folds).first() == pytest.approx((0.5, sqrt(0.06), 0.6))
+
+
+def test_coverage_label_totals_and_preview_of_the_shop(spark, shop):
+    unmatched = ingest.split_coverage(spark, shop).where("status != 'matched' OR review_rows != 1").drop("split")
+    unreviewed = [("T3", 0, "no_reviews", False), ("U", 0, "no_reviews", True)]
+    assert sorted(unmatched.collect()) == [*unreviewed, ("stray", 1, "no_product", False)]
+    assert ingest.label_totals(spark, shop).collect() == [("test1", 4, 3, 3, 2, 1, 2 / 3)]
+    preview = products.feature_preview(spark, shop).collect()
+    assert [row.asin for row in preview] == [*sorted([LIKED, DISLIKED, HELD_OUT]), "T1"]
+
+
+def test_the_split_and_the_folds_of_the_shop(spark, shop):
+    examples = [(LIKED, 1, "fit"), (DISLIKED, 0, "fit"), (HELD_OUT, 1, "holdout")]
+    drawn = [(asin, label, int(md5(f"1:{asin}".encode()).hexdigest()[:8], 16), own) for asin, label, own in examples]
+    assert sorted(classifiers.holdout_split(spark, shop).collect()) == sorted(drawn)
+    folds = [(HELD_OUT, 1, 0, None), (LIKED, 1, 1, 0), (DISLIKED, 0, 0, 0)]
+    assert sorted(classifiers.stratified_folds(spark, shop).collect()) == sorted(folds)
+
+
+def test_the_term_profile_and_the_mixed_matrix_of_the_shop(spark, shop):
+    once, twice = log(5 / 2) + 1, log(5 / 3) + 1
+    profile = {term: values for term, *values in text.class_term_profile(spark, shop).collect()}
+    assert profile["songs"] == pytest.approx([1, 1, 2 * twice / hypot(once, 2 * twice) / 2, sqrt(0.5) / 2])
+    assert profile["box"] == pytest.approx([0, 1, 0, once / hypot(once, twice) / 2]) and len(profile) == 4
+    # The two fit examples give the columns bad, good and songs, then flaw and gem, and then the numbers.
+    once, cells = log(3 / 2) + 1, text_classifiers.mixed_features(spark, shop).collect()
+    terms = {(row.asin, row.column_index): row.value for row in cells if row.block != "numeric"}
+    expected = {(DISLIKED, 0): once / hypot(once, 2), (DISLIKED, 2): 2 / hypot(once, 2), (DISLIKED, 3): 1}
+    expected |= {(LIKED, 1): once / hypot(once, 1), (LIKED, 2): 1 / hypot(once, 1), (LIKED, 4): 1, (HELD_OUT, 1): 1}
+    assert terms == pytest.approx(expected) and {row.column_index for row in cells} == set(range(5 + 23))
+    lengths = {row.asin: row.value for row in cells if row.name == "mean_review_words"}
+    assert lengths == {LIKED: 0, DISLIKED: 10, HELD_OUT: 0}
+
+
+def test_copies_of_the_examples_get_their_labels_and_are_graded(spark, shop):
+    predictions = delivery.predictions_export(spark, shop).select("asin", "prediction")
+    assert dict(predictions.collect()) == {"T1": 1, "T2": 0, "T3": None}
+    assert delivery.released_label_evaluation(spark, shop).collect() == [("test1", 3, 1, 1, 0, 1, 0, 0.5, 2 / 3)]
