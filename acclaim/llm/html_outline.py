@@ -1,8 +1,10 @@
 """A page as its branches and blocks of text, read as leniently as browsers do."""
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -17,12 +19,18 @@ STRUCTURES = frozenset("ul ol dl table td figure details fieldset".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th caption pre blockquote figcaption address summary".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements, and words in a class, id or role, that declare a part of the page to be no article.
-FURNITURE_TAGS = frozenset("nav aside footer form dialog menu button select svg template canvas audio video".split())
+# Elements that are no article by definition.
+FURNITURE_TAGS = frozenset("nav aside footer dialog menu button select svg template canvas audio video".split())
+# Words in a class, id or role that suggest furniture.
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner footer contentinfo sidebar
     complementary widget related share social newsletter subscribe ad ads advert adverts advertisement sponsor
-    sponsored promo cookie cookies consent notice popup modal comment comments""".split()
+    sponsored promo cookie cookies consent notice popup modal comment comments response responses reply replies""".split()
+)
+# Words that only say where on a page something is, or in what shape.
+LAYOUT_WORDS = frozenset(
+    """site page main primary secondary top bottom left right inline inner outer bar box block area section container
+    wrap wrapper panel list item items links posts articles stories buttons icons slot unit form title post""".split()
 )
 # Names like "has-sidebar" or "tag-cookies" say what is near an element or what it is about, not what it is.
 INDIRECT_NAMES = ("has-", "with-", "no-", "tag-", "category-")
@@ -35,10 +43,11 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# Elements whose tag says nothing about their role.
+ROLELESS = STRUCTURES | {"div", "section", "center"}
 
 _BLOCKS = CONTAINERS | STRUCTURES | TEXT_BLOCKS
-_ROLELESS = STRUCTURES | {"div", "section", "center"}
-_FRAMING = _ROLELESS | {"form", "article"}
+_HEADINGS = {f"h{level}": level for level in range(1, 7)}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
@@ -49,23 +58,84 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 
 
+class Hint(IntEnum):
+    """How clearly its markup says that an element is furniture."""
+
+    NONE = 0
+    SUSPECT = 1
+    DECLARED = 2
+    CERTAIN = 3
+
+
+class Branch(NamedTuple):
+    """So many `elements` of a page that have the same path of labels from the root. `parent` is a place in a list."""
+
+    parent: int
+    label: str
+    hint: int
+    elements: int
+    link_chars: int
+
+    @property
+    def tag(self) -> str:
+        """The tag of the elements."""
+        return self.label.partition(".")[0]
+
+
+class Block(NamedTuple):
+    """A block of text, the place of the branch that it stands in directly, and its level if it is a `heading`."""
+
+    branch: int
+    heading: int
+    text: str
+
+
+class Outline(NamedTuple):
+    """A page's branches, the root and all parents first, and its blocks in page order, without certain furniture."""
+
+    branches: list[Branch]
+    blocks: list[Block]
+
+    def dump(self) -> str:
+        """The outline as JSON."""
+        return json.dumps(self, ensure_ascii=False, separators=(",", ":"))
+
+    @classmethod
+    def load(cls, dumped: str) -> "Outline":
+        """The inverse of `dump`."""
+        branches, blocks = json.loads(dumped)
+        return cls([Branch(*branch) for branch in branches], [Block(*block) for block in blocks])
+
+
+class Page(NamedTuple):
+    """An `outline`, and per branch a hash of the host and its path (`nodes`), and of its children's labels."""
+
+    outline: Outline
+    nodes: list[int]
+    styles: list[int]
+
+
 @dataclass(eq=False, slots=True)
-class Branch:
-    """All elements of a page with the same path of labels from the root. `node` is a hash of the host and that path."""
+class _OpenBranch:
+    """A branch while its page is read. Certain furniture has no `place`."""
 
     node: int
-    furniture: bool = False
+    place: int | None
+    parent: int = -1
+    label: str = ""
+    hint: Hint = Hint.NONE
     in_article: bool = False
-    layout: list[str] = field(default_factory=list)
+    elements: int = 0
     link_chars: int = 0
-    children: dict[str, "Branch"] = field(default_factory=dict)
+    layout: list[str] = field(default_factory=list)
+    children: dict[str, "_OpenBranch"] = field(default_factory=dict)
     unnamed_children: int = 0
 
 
 class _Element(NamedTuple):
     label: str
     named: bool
-    furniture: bool
+    hint: Hint
 
 
 def short_hash(content: bytes, seed: int = 0) -> int:
@@ -73,27 +143,20 @@ def short_hash(content: bytes, seed: int = 0) -> int:
     return xxh3_64_intdigest(content, seed) >> 1
 
 
-def read_page(html: str, host: str) -> list[tuple[Branch, str]]:
-    """The blocks of text in page order, each with the branch that it stands in directly.
-
-    Some sites frame their article in a form, or in an element with a name like "content-sidebar". What encloses the
-    first `<h1>` of an `<article>` is therefore no furniture, if most of the page's text would be lost with it.
-    """
-    parts = _MARKUP.split(html)
-    page = _Reader(host).read(parts)
-    if page.around_headline:
-        framed = _Reader(host, page.around_headline).read(parts)
-        if framed.content_chars() > 2 * page.content_chars():
-            return framed.blocks
-    return page.blocks
+def read_page(html: str, host: str, names: bool = True) -> Page:
+    """Parse a page. Without `names`, classes, ids and roles still tell branches apart, but give no hints."""
+    reader = _Reader(host, names).read(_MARKUP.split(html))
+    branches = [Branch(own.parent, own.label, own.hint, own.elements, own.link_chars) for own in reader.branches]
+    styles = [short_hash(" ".join(own.layout).encode()) for own in reader.branches]
+    return Page(Outline(branches, reader.blocks), [own.node for own in reader.branches], styles)
 
 
 class _Reader:
-    def __init__(self, host: str, frames: frozenset[int] = frozenset()):
-        self.branch = Branch(short_hash(host.encode()))
+    def __init__(self, host: str, names: bool):
+        self.branch = _OpenBranch(short_hash(host.encode()), 0, elements=1)
+        self.branches, self.names = [self.branch], names
         self.stack, self.open_tags = [], Counter()
-        self.blocks, self.pending, self.in_link = [], [], False
-        self.frames, self.around_headline = frames, None
+        self.blocks, self.pending, self.in_link, self.heading = [], [], False, 0
 
     def read(self, parts: list[str]) -> "_Reader":
         self.text(parts[0])
@@ -109,9 +172,6 @@ class _Reader:
         self.end_block()
         return self
 
-    def content_chars(self) -> int:
-        return sum(len(text) for branch, text in self.blocks if not branch.furniture)
-
     def text(self, text: str) -> None:
         self.pending.append(unescape(text))
         if self.in_link:
@@ -125,11 +185,13 @@ class _Reader:
         elif tag == "br":
             self.pending.append(" ")
         elif tag in _BLOCKS:
-            self._start_block(tag, _describe(tag, attributes))
+            self._start_block(tag, self._describe(tag, attributes))
         elif tag not in VOID and tag not in ("html", "body") and not attributes.endswith("/"):
-            element = _describe(tag, attributes)
-            if element.furniture or self.open_tags[tag]:
-                self._push(tag, self._child(tag, element), interrupted=self.pending)
+            if self._describe(tag, attributes).hint >= Hint.DECLARED:
+                self._push(tag, _OpenBranch(0, None), interrupted=self.pending)
+                self.pending = []
+            elif tag == "code" or self.open_tags[tag]:
+                self._push(tag, self.branch)
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -142,8 +204,8 @@ class _Reader:
 
     def end_block(self) -> None:
         if self.pending:
-            if text := " ".join("".join(self.pending).split()):
-                self.blocks.append((self.branch, text))
+            if self.branch.place is not None and (text := " ".join("".join(self.pending).split())):
+                self.blocks.append(Block(self.branch.place, self.heading, text))
             self.pending = []
 
     def _start_block(self, tag: str, element: _Element) -> None:
@@ -154,47 +216,64 @@ class _Reader:
         if not branch.layout or branch.layout[-1] != element.label:
             branch.layout.append(element.label)
         lays_out = not branch.in_article and (element.named or tag in STRUCTURES)
-        self._push(tag, self._child(tag, element) if lays_out or element.furniture or tag in CONTAINERS else branch)
-        if tag == "h1" and self.open_tags["article"] and self.around_headline is None:
-            self.around_headline = frozenset(outer.node for _, outer, _ in self.stack if outer.furniture)
+        self._push(tag, self._child(tag, element) if lays_out or element.hint or tag in CONTAINERS else branch)
 
-    def _child(self, tag: str, element: _Element) -> Branch:
+    def _describe(self, tag: str, attributes: str) -> _Element:
+        """Within source code, names such as "comment" describe the code."""
+        return _describe(tag, attributes, self.names and not (self.open_tags["pre"] or self.open_tags["code"]))
+
+    def _child(self, tag: str, element: _Element) -> _OpenBranch:
         """Siblings with the same label are one branch. Those without a name are told apart by their position."""
-        parent, label = self.branch, element.label
-        if not element.named and not parent.in_article and tag in _ROLELESS:
+        parent, path = self.branch, element.label
+        is_furniture = element.hint == Hint.CERTAIN or parent.place is None
+        if is_furniture and tag != "main":
+            return _OpenBranch(0, None)
+        if not element.named and not parent.in_article and tag in ROLELESS:
             parent.unnamed_children += 1
-            label += f"[{parent.unnamed_children}]"
-        if label not in parent.children:
-            node = short_hash(label.encode(), parent.node)
-            declared = element.furniture and not (node in self.frames and tag in _FRAMING)
-            page_header = tag == "header" and not parent.in_article
-            furniture = tag != "main" and (parent.furniture or declared or page_header)
-            parent.children[label] = Branch(node, furniture, parent.in_article or tag in ("article", "main"))
-        return parent.children[label]
-
-    def _push(self, tag: str, branch: Branch, interrupted: list[str] | None = None) -> None:
-        """Open an element. The text that an inline element has `interrupted` goes on after it."""
-        self.stack.append((tag, self.branch, interrupted))
+            path += f"[{parent.unnamed_children}]"
+        if path not in parent.children:
+            node, in_article = short_hash(path.encode(), parent.node), parent.in_article or tag in ("article", "main")
+            hint = Hint.NONE if tag == "main" else element.hint
+            if tag == "header" and not in_article:
+                hint = max(hint, Hint.SUSPECT if parent.place else Hint.DECLARED)
+            places = len(self.branches), parent.place or 0
+            parent.children[path] = _OpenBranch(node, *places, element.label, hint, in_article)
+            self.branches.append(parent.children[path])
+        parent.children[path].elements += 1
+        return parent.children[path]
+
+    def _push(self, tag: str, branch: _OpenBranch, interrupted: list[str] | None = None) -> None:
+        """Open an element. The text that inline furniture has `interrupted` goes on after it."""
+        self.stack.append((tag, self.branch, self.heading, interrupted))
         self.open_tags[tag] += 1
-        self.branch, self.pending = branch, []
+        self.branch, self.heading = branch, _HEADINGS.get(tag, self.heading)
 
     def _pop(self) -> str:
-        self.end_block()
-        tag, self.branch, interrupted = self.stack.pop()
-        self.open_tags[tag] -= 1
-        if interrupted is None:
-            self.in_link = False
-        else:
+        tag, outer, heading, interrupted = self.stack.pop()
+        if interrupted is not None:
             self.pending = interrupted
+        elif tag in _BLOCKS:
+            self.end_block()
+            self.in_link = False
+        self.open_tags[tag] -= 1
+        self.branch, self.heading = outer, heading
         return tag
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> _Element:
-    """An element's label is its tag and the words of its class, id and role. Numbers differ from page to page."""
+def _describe(tag: str, attributes: str, by_names: bool) -> _Element:
+    """An element's label is its tag and the words of its class, id and role. Numbers differ from page to page.
+
+    The id of a heading is no name, as it is usually made from the heading's text.
+    """
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    words = re.findall("[a-z]+", " ".join(name for name in names if not name.startswith(INDIRECT_NAMES)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    furniture = hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words)
-    return _Element(".".join([tag, *words, *["hidden"] * hidden]), bool(words), furniture)
+    given = " ".join(values.get(name, "") for name in ("class", "role", *["id"] * (tag not in _HEADINGS))).split()
+    names = [re.findall("[a-z]+", name) for name in given if not name.startswith(INDIRECT_NAMES)]
+    telling = [set(words) for words in names if by_names and not FURNITURE_WORDS.isdisjoint(words)]
+    if tag in FURNITURE_TAGS or "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+        hint = Hint.CERTAIN
+    elif tag == "form" or any(words <= FURNITURE_WORDS | LAYOUT_WORDS for words in telling):
+        hint = Hint.DECLARED
+    else:
+        hint = Hint.SUSPECT if telling else Hint.NONE
+    return _Element(".".join([tag, *(word for words in names for word in words)]), any(names), hint)

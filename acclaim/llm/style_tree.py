@@ -3,66 +3,50 @@
 The pages of a host are merged into one tree, in which elements with the same path are one node. A node matters if
 it varies from page to page: in its *presentation*, the sequence of its children, or in its *content*, the blocks of
 text in it. Both are measured by entropy. The tree is a table with a row per node, built by aggregation over all
-pages, so a host of any size is never gathered in one task.
+pages, so a host of any size is never gathered in one task. `main_text` then prunes each page by it.
 """
 
-from collections import defaultdict
-from dataclasses import dataclass
+from collections import Counter, defaultdict
 from functools import partial
-from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.llm.batches import map_slices
 from acclaim.llm.documents import digest, filled
-from acclaim.llm.html_outline import read_page, short_hash
+from acclaim.llm.html_outline import Outline, read_page, short_hash
+from acclaim.llm.main_text import Pruning, main_text
 from acclaim.operators.skew import salted_join
 from acclaim.runtime import stage
 
-# No node is wholly worthless, so a site whose pages are all the same still has a main text.
-_FLOOR = 0.01
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_BRANCHES = """page binary, node long, style long, furniture boolean, in_article boolean, chars long, link_chars long,
-               blocks array<struct<block long, chars long>>"""
-_TEXTS = "page binary, page_id long, url string, texts array<struct<node long, text string>>"
-
-
-@dataclass(frozen=True)
-class Pruning:
-    """How importance is computed and how much of it a branch needs.
-
-    Presentation counts with weight `1 - attenuation ** styles`. On each page, a node's importance falls with its share
-    of link text, and is scaled by what the markup declares: `furniture_weight` for menus, adverts, comments and
-    the like, and `outside_weight` outside any `<article>` or `<main>`. That is all there is to go by on a host with
-    one page, and reader comments vary as much as articles do. With both weights at 1, the tree alone decides.
-
-    The branch with the most important text stays, and so does every other with `share` of its importance.
-    """
-
-    attenuation: float = 0.9
-    furniture_weight: float = 0.0
-    outside_weight: float = 0.5
-    share: float = 0.7
+_BRANCHES = "page binary, place int, node long, style long, blocks array<struct<block long, chars long>>"
+_OUTLINES = "page binary, page_id long, url string, outline string"
 
 
 def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
-    """A row `(page_id, url, text)` per row `(page_id, url, html)`: the blocks of the important branches, one per line.
+    """A row `(page_id, url, text)` per row `(page_id, url, html)`: the blocks of its main subtree, one per line.
 
     Character references are decoded and white space within a block becomes one space. Scripts, styles and comments
     in the markup are never text. Null, empty or textless html gives an empty text; long, deep or broken html is read
-    whole. Pages without a host form one site. Null and repeated ids pass through, repeated rows get equal texts
-    and never lose their article for being repeated, and an empty table gives no rows.
+    whole. Of equally important branches the first is the body. Pages without a host form one site. Null and repeated
+    ids pass through, repeated rows get equal texts and never lose their article for being repeated, and an empty table
+    gives no rows.
     """
-    sited = _sited(pages)
-    branches = stage(map_slices(sited.select("page", "host", "html"), _list_branches, _BRANCHES))
-    important = _important_branches(branches, site_style_tree(branches, pruning.attenuation), pruning)
+    branches = stage(page_branches(pages, pruning.names))
+    shared = site_style_tree(branches, pruning.attenuation).where("pages > 1")
+    placed = salted_join(branches.select("page", "place", "node"), shared.select("node", "importance"), ["node"])
+    by_place = F.map_from_entries(F.collect_set(F.struct("place", F.round("importance", 6)))).alias("importance")
     # Reading the pages again takes less disk than storing their blocks, and no markup is ever shuffled.
-    blocks = map_slices(sited, partial(_list_texts, pruning.furniture_weight > 0), _TEXTS)
-    kept = F.filter("texts", lambda part: F.array_contains("nodes", part["node"]))["text"]
-    judged = salted_join(blocks, important, ["page"], "left", counted=branches)
-    return judged.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
+    outlines = map_slices(_sited(pages), partial(_list_outlines, pruning.names), _OUTLINES)
+    judged = salted_join(outlines, placed.groupBy("page").agg(by_place), ["page"], "left", counted=branches)
+    return map_slices(judged.drop("page"), partial(_prune, pruning), "page_id long, url string, text string")
+
+
+def page_branches(pages: DataFrame, names: bool = True) -> DataFrame:
+    """A row per page and branch with text: its `node` in the site's tree, its `style`, and its hashed `blocks`."""
+    return map_slices(_sited(pages).select("page", "host", "html"), partial(_list_branches, names), _BRANCHES)
 
 
 def site_style_tree(branches: DataFrame, attenuation: float) -> DataFrame:
@@ -90,43 +74,28 @@ def _mean_log_uses(weight: str) -> Column:
     return F.sum(F.col(weight) * F.ln("uses")) / F.sum(weight)
 
 
-def _important_branches(branches: DataFrame, tree: DataFrame, pruning: Pruning) -> DataFrame:
-    """Per `page`, the `nodes` that stay. A node that occurs on one page only has full importance."""
-    shared = tree.where("pages > 1").select("node", "importance")
-    placed = salted_join(branches.drop("blocks", "style"), shared, ["node"], "left")
-    declared = F.when(F.col("furniture"), pruning.furniture_weight).when(F.col("in_article"), 1.0)
-    unlinked = F.greatest(1 - (F.col("link_chars") / F.col("chars")) ** 2, F.lit(_FLOOR))
-    varying = F.greatest(F.round(F.coalesce("importance", F.lit(1.0)), 9), F.lit(_FLOOR))
-    weighed = placed.withColumn("weight", declared.otherwise(pruning.outside_weight) * unlinked * varying)
-    main = F.max(F.struct(F.col("weight") * F.col("chars"), "weight")).over(Window.partitionBy("page"))
-    judged = weighed.where("weight > 0").withColumn("needed", pruning.share * main["weight"])
-    return judged.where("weight >= needed").groupBy("page").agg(F.collect_set("node").alias("nodes"))
-
-
 def _sited(pages: DataFrame) -> DataFrame:
     host, html = F.regexp_extract(F.lower(filled(pages["url"])), _HOST, 1), filled(pages["html"])
     identity = pages["page_id"].cast("long").alias("page_id"), pages["url"].cast("string").alias("url")
     return pages.select(*identity, host.alias("host"), html.alias("html"), digest(*identity, html).alias("page"))
 
 
-def _list_branches(batch: pa.RecordBatch) -> list:
-    """A row per page and branch with text. Blocks that differ only in digits, like dated footers, count as equal."""
+def _list_branches(names: bool, batch: pa.RecordBatch) -> list:
     rows = []
-    for page, host, html in zip(*batch.to_pydict().values()):
-        found = defaultdict(lambda: defaultdict(int))
-        for branch, text in read_page(html, host):
-            found[branch][short_hash(text.encode().translate(None, b"0123456789"))] += len(text)
-        for branch, blocks in found.items():
-            style, sizes = short_hash(" ".join(branch.layout).encode()), (sum(blocks.values()), branch.link_chars)
-            rows.append((page, branch.node, style, branch.furniture, branch.in_article, *sizes, [*blocks.items()]))
-    return [list(column) for column in zip(*rows)] or [[]] * 8
-
-
-def _list_texts(with_furniture: bool, batch: pa.RecordBatch) -> list:
-    """Per page, its stretches of consecutive blocks in one branch."""
-    texts = []
-    for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-        blocks = (block for block in read_page(html, host) if with_furniture or not block[0].furniture)
-        stretches = groupby(blocks, lambda block: block[0].node)
-        texts.append([(node, "\n".join(text for _, text in own)) for node, own in stretches])
-    return [batch["page"], batch["page_id"], batch["url"], texts]
+    for key, host, html in zip(*batch.to_pydict().values()):
+        page, found = read_page(html, host, names), defaultdict(Counter)
+        for block in page.outline.blocks:
+            found[block.branch][short_hash(block.text.encode())] += len(block.text)
+        rows += [(key, place, page.nodes[place], page.styles[place], [*own.items()]) for place, own in found.items()]
+    return [list(column) for column in zip(*rows)] or [[]] * 5
+
+
+def _list_outlines(names: bool, batch: pa.RecordBatch) -> list:
+    pages = zip(batch["html"].to_pylist(), batch["host"].to_pylist())
+    return [batch["page"], batch["page_id"], batch["url"], [read_page(*page, names).outline.dump() for page in pages]]
+
+
+def _prune(pruning: Pruning, batch: pa.RecordBatch) -> list:
+    pages = zip(batch["outline"].to_pylist(), batch["importance"].to_pylist())
+    texts = [main_text(Outline.load(outline), dict(importance or ()), pruning) for outline, importance in pages]
+    return [batch["page_id"], batch["url"], texts]

@@ -1,12 +1,16 @@
+import math
 import re
+from collections import Counter
 from html import unescape
 
+import pytest
+
 from acclaim.llm import jobs
-from acclaim.llm.style_tree import Pruning, extract_main_text
+from acclaim.llm.style_tree import Pruning, extract_main_text, page_branches, site_style_tree
 from tests.llm.corpora import bag, documents, prose
 
 PAGES = "page_id long, url string, html string"
-TREE_ALONE = Pruning(furniture_weight=1, outside_weight=1)
+TREE_ALONE = Pruning(names=False, article_weight=1)
 
 # Pages that are alone on their host, some of them deliberately broken, and their main texts.
 LONE_PAGES = {
@@ -31,6 +35,7 @@ LONE_PAGES = {
     ),
     '<div class="related"><article><h1>Teaser</h1></article></div><div><p>The story itself.</div>': "The story itself.",
     '<div class="masthead"><h1>Site</h1></div><aside><article><h1>Teaser</h1></article></aside>': "",
+    '<div class="a"><h1>One</h1>tie</div><div class="b"><h1>Two</h1>tie</div>': "One\ntie",
     "no markup at all": "no markup at all",
     '</div></p><p>cut off <a href="': "cut off",
     "<p>kept<script>never closed": "kept",
@@ -41,6 +46,32 @@ LONE_PAGES = {
     None: "",
 }
 
+# What twenty pages of a host each hold between their header and footer, and their main text. {0} to {5} vary.
+STORY, TEXT = "<h1>{0}</h1><p>{1}</p><p>{2}</p>", "{0}\n{1}\n{2}"
+HOSTED_PAGES = {
+    f'<div class="content-sidebar-wrap"><div class="x">{STORY}</div><div class="sidebar">{{3}}</div></div>': TEXT,
+    f'<div class="content-sidebar-wrap">{STORY}</div>': TEXT,
+    f"<form><div>{STORY}</div></form>": TEXT,
+    "<form><p>{1}</p><p>{2}</p></form>": "{1}\n{2}",
+    '<article class="post comments-open"><h2>{0}</h2><p>{1}</p><p>{2}</p></article>': TEXT,
+    f'<article>{STORY}<section id="related-work">{{3}}</section><h2 id="social">History</h2>{{4}}</article>': (
+        f"{TEXT}\n{{3}}\nHistory\n{{4}}"
+    ),
+    f'<article>{STORY}<pre><code>x = 1 <span class="token comment"># {{5}}</span></code></pre></article>': (
+        f"{TEXT}\nx = 1 # {{5}}"
+    ),
+    f'<article>{STORY}<div class="a"><h2>Results</h2></div><div class="b">Won {{number}}:0</div></article>': (
+        f"{TEXT}\nResults\nWon {{number}}:0"
+    ),
+    f'<article>{STORY}<div><h2>What you need</h2>{{5}}</div><div class="plea">{{fixed}}</div></article>': (
+        f"{TEXT}\nWhat you need\n{{5}}"
+    ),
+    f'<article>{STORY}<div class="responses"><p>{{3}}</p></div></article>': TEXT,
+    f'<div class="x">{{5}}</div><div class="y">{STORY}</div><div class="z"><div>{{3}}</div><div>{{4}}</div></div>': TEXT,
+    '<div class="x"><div class="y"><h1>{0}</h1></div><div class="z">{1}</div><div class="w">{2}</div></div>': TEXT,
+    '<div class="x"><header><h1>{0}</h1></header><p>{1}</p><p>{2}</p></div>': TEXT,
+}
+
 
 def templated(number, article):
     """A page whose markup does not tell the article from what surrounds it."""
@@ -65,6 +96,32 @@ def test_the_tree_removes_what_a_host_repeats_even_if_a_third_of_its_articles_ar
     assert prose(900, 80) in elsewhere.text
 
 
+def test_stories_stay_whole_whatever_frames_them_and_comments_and_templates_go(spark):
+    def filled(pattern, page):
+        parts = [prose(1000 * page + part, words) for part, words in enumerate((6, 60, 40, 25, 30, 8))]
+        return pattern.format(*parts, number=page, fixed=prose(902, 90))
+
+    around = '<div class="top"><h1>The site</h1>{{fixed}}</div>{}<div class="end">Page {{number}}</div>'
+    cases = [(host, page, *case) for host, case in enumerate(HOSTED_PAGES.items()) for page in range(20)]
+    rows = [(page, f"http://site{host}.example/", filled(around.format(html), page)) for host, page, html, _ in cases]
+    expected = [(*row[:2], filled(text, page)) for row, (_, page, _, text) in zip(rows, cases)]
+    assert bag(extract_main_text(documents(spark, rows, PAGES))) == bag(expected)
+
+
+def test_the_entropies_equal_a_plain_computation(spark):
+    def entropy(counts):
+        return -sum(count / sum(counts) * math.log(count / sum(counts), len(pages)) for count in counts)
+
+    pages = [[("h2", "always"), ("p", f"one of three {page % 3}"), ("pre", prose(page, 4))] for page in range(12)]
+    pages = [blocks[: 3 if page % 4 else 2] for page, blocks in enumerate(pages)]
+    rows = [(0, "http://a.example", "<div>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in own)) for own in pages]
+    (node,) = site_style_tree(page_branches(documents(spark, rows, PAGES)), 0.9).collect()
+    uses = Counter(text for blocks in pages for _, text in blocks)
+    spread = sum(len(text) * entropy([1] * uses[text]) for text in uses.elements()) / len("".join(uses.elements()))
+    assert (node.pages, node.presentation, node.content) == pytest.approx((12, entropy([9, 3]), 1 - spread))
+    assert node.importance == pytest.approx(1 - spread * (1 - entropy([9, 3]) * (1 - 0.9**2)))
+
+
 def test_the_sample_gives_its_articles(spark, sample_tables):
     def article(html):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])
@@ -73,6 +130,8 @@ def test_the_sample_gives_its_articles(spark, sample_tables):
     pages = jobs.read_corpus_table(spark, sample_tables, "pages").collect()
     expected = [(page_id, url, article(html), len(article(html))) for page_id, url, html in pages]
     assert bag(jobs.page_texts(spark, sample_tables)) == bag(expected)
+    without_names = extract_main_text(jobs.read_corpus_table(spark, sample_tables, "pages"), Pruning(names=False))
+    assert bag(without_names) == bag(row[:3] for row in expected)
 
 
 def test_an_empty_table_gives_no_texts(spark):
