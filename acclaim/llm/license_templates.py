@@ -1,5 +1,6 @@
 """The wording by which common licences are named or granted, under their SPDX identifiers."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
@@ -27,38 +28,73 @@ _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obta
     Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions"""
 _ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
     hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""
+_APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+    compliance with the License. You may obtain a copy of the License at"""
+_APACHE_GRANT = """Subject to the terms and conditions of this License, each Contributor hereby grants to You a
+    perpetual, worldwide, non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare
+    Derivative Works of, publicly display, publicly perform, sublicense, and distribute the Work"""
+_MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+    MPL was not distributed with this file, You can obtain one at"""
+_UNLICENSE_GRANT = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either
+    in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+_CC0_DEED = """The person who associated a work with this deed has dedicated the work to the public domain by waiving
+    all of his or her rights to the work worldwide under copyright law"""
+_CC_ACCEPTANCE = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+    conditions of this Creative Commons {name} 4.0 International Public License"""
+
+# The GNU licences with their versions, and the Creative Commons licences with their conditions.
+_GNU = {
+    "GPL": ("General Public License", ("2", "3")),
+    "LGPL": ("Lesser General Public License", ("2.1", "3")),
+    "AGPL": ("Affero General Public License", ("3",)),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _wordings(license: str, *texts: str, tag_family: str | None = None) -> list[Template]:
+    """A licence's SPDX tag and other wordings. Those of up to six words match only if every word does."""
+    tag = Template(license, f"License-Identifier: {license}", tag_family)
+    return [tag, *(Template(license, text) for text in texts)]
+
+
+def _gnu() -> Iterator[Template]:
+    for short, (name, versions) in _GNU.items():
+        for version in versions:
+            license, telling = f"{short}-{float(version)}", f"GNU {name}" if short == "GPL" else name
+            yield from _wordings(license, f"GNU {short} v{version}", f"under the {short}v{version}")
+            yield Template(license, f"{telling}, version {version}", f"{short} by version")
+            yield Template(license, f"{telling} v{version}")
+            yield Template(license, _GPL_NOTICE.format(name=name, version=version), "GNU")
+
+
+def _creative_commons() -> Iterator[Template]:
+    for short, name in _CREATIVE_COMMONS.items():
+        license = f"CC-{short}-4.0"
+        yield from (Template(license, text) for text in (license, f"Commons {name} 4.0", f"licenses/{short}/4.0"))
+        yield Template(license, _CC_ACCEPTANCE.format(name=name), "Creative Commons")
+
 
 TEMPLATES = (
-    Template("MIT", "under the MIT License"),
-    Template("MIT", "SPDX-License-Identifier: MIT"),
-    Template("MIT", _MIT_GRANT),
-    Template("ISC", _ISC_GRANT),
-    Template("Apache-2.0", "Apache License, Version 2.0"),
-    Template("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    Template("Apache-2.0", "apache.org/licenses/LICENSE-2.0"),
+    *_wordings("MIT", "under the MIT License", "The MIT License (MIT)", _MIT_GRANT, tag_family="MIT tag"),
+    *_wordings("MIT-0", "MIT No Attribution", tag_family="MIT tag"),
+    *_wordings("ISC", "under the ISC License", _ISC_GRANT),
+    *_wordings("Apache-2.0", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 license"),
+    *(Template("Apache-2.0", text) for text in ("apache.org/licenses/LICENSE-2.0", _APACHE_NOTICE, _APACHE_GRANT)),
     Template("BSD-2-Clause", "BSD 2-Clause"),
     Template("BSD-3-Clause", "BSD 3-Clause"),
     Template("BSD-2-Clause", _BSD_CONDITIONS, "BSD"),
     Template("BSD-3-Clause", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}", "BSD"),
-    Template("GPL-2.0", "GNU General Public License, version 2"),
-    Template("GPL-3.0", "GNU General Public License, version 3"),
-    Template("GPL-2.0", _GPL_NOTICE.format(name="General Public License", version=2), "GNU"),
-    Template("GPL-3.0", _GPL_NOTICE.format(name="General Public License", version=3), "GNU"),
-    Template("LGPL-2.1", _GPL_NOTICE.format(name="Lesser General Public License", version=2.1), "GNU"),
-    Template("LGPL-3.0", _GPL_NOTICE.format(name="Lesser General Public License", version=3), "GNU"),
-    Template("AGPL-3.0", _GPL_NOTICE.format(name="Affero General Public License", version=3), "GNU"),
-    Template("MPL-2.0", "Mozilla Public License, v. 2.0"),
-    Template("MPL-2.0", "Mozilla Public License Version 2.0"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("CC0-1.0", "CC0 1.0"),
-    Template("CC-BY-4.0", "CC BY 4.0"),
-    Template("CC-BY-4.0", "Creative Commons Attribution 4.0"),
-    Template("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0"),
-    Template("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    Template("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0"),
-    Template("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    Template("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+    *_gnu(),
+    *_wordings("MPL-2.0", *(f"Mozilla Public License {own} 2.0" for own in ("", "v.", "Version")), _MPL_NOTICE),
+    *_wordings("Unlicense", "This is free and unencumbered software released into the public domain", _UNLICENSE_GRANT),
+    *(Template("CC0-1.0", text) for text in ("CC0 1.0", "publicdomain/zero/1.0", _CC0_DEED)),
+    *_creative_commons(),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 )

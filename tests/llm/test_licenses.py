@@ -1,4 +1,5 @@
 import re
+from functools import cache
 
 import pytest
 
@@ -8,6 +9,12 @@ from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 
 
+@cache
+def shingles(text):
+    words = brute_force.terms(text)
+    return set(zip(words, words[1:], words[2:]))
+
+
 def test_every_template_is_found_at_every_offset_without_python(spark, capsys):
     def as_comment(text):
         return " * " + text.upper().replace(" ", "\n * ")
@@ -23,11 +30,35 @@ def test_every_template_is_found_at_every_offset_without_python(spark, capsys):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
-def test_containment_is_exact_and_needs_the_wording_in_one_place(spark):
-    def shingles(text):
-        words = brute_force.terms(text)
-        return set(zip(words, words[1:], words[2:]))
+def test_tags_and_usual_notices_are_named_and_the_longer_match_wins(spark):
+    tags = {"GPL-2.0-only": "GPL-2.0", "GPL-3.0-or-later": "GPL-3.0", "LGPL-2.0": None, "MPL-1.1": None}
+    tags |= {own: own for own in {template.license for template in TEMPLATES}}
+    notices = {f"// SPDX-License-Identifier: {tag}": name for tag, name in tags.items()} | {
+        "Licensed under the Apache 2.0 license": "Apache-2.0",
+        "GNU General Public License v3.0": "GPL-3.0",
+        "GNU Lesser General Public License v2.1": "LGPL-2.1",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "AGPL-3.0",
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": "CC-BY-NC-SA-4.0",
+    }
+    found = find_licenses(documents(spark, enumerate(notices))).select("doc_id", "license")
+    assert bag(found) == bag((number, name) for number, name in enumerate(notices.values()) if name)
+
 
+def test_all_templates_are_scored_as_by_a_plain_scan(spark):
+    wordings, expected = [" ".join(template.text.split()) for template in TEMPLATES], []
+    rows = list(enumerate(edited(text, seed, min(seed, len(text.split()))) for text in wordings for seed in range(4)))
+    for doc_id, text in rows:
+        held, best = shingles(text), {}
+        counts = [(own, len(shingles(own.text) & held), len(shingles(own.text))) for own in TEMPLATES]
+        matches = [(own, found / size, 2 * found - size) for own, found, size in counts if found / size >= 0.8]
+        for own, share, merit in matches:
+            if own.family is None or merit == max(other for rival, _, other in matches if rival.family == own.family):
+                best[own.license] = max(share, best.get(own.license, 0))
+        expected += [(doc_id, *found) for found in best.items()]
+    assert bag(find_licenses(documents(spark, rows))) == bag(expected)
+
+
+def test_containment_is_exact_and_needs_the_wording_in_one_place(spark):
     wording = prose(1, 100)
     rows = [(changes, f"{prose(2, 333)} {edited(wording, changes, changes)} {prose(3, 50)}") for changes in range(14)]
     wanted = shingles(wording)
