@@ -82,6 +82,11 @@ def sliced_function(spark: SparkSession, work: Callable[..., Sequence], schema:
     return F.arrow_udf(run, declared).asNondeterministic()
 
 
+def rows_of(slices: Slices) -> Iterator[tuple[pa.Scalar, ...]]:
+    """The rows one by one, for tables with few and large ones."""
+    return (row for batch in slices for row in zip(*batch.columns))
+
+
 def as_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings end to end, and the bounds between them."""
     strings = strings.cast(pa.large_binary())

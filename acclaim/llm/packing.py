@@ -1,37 +1,37 @@
 """Packing documents into training sequences next to documents on the same subject, found by BM25.
 
 The corpus is indexed in shards of a few megabytes, dealt by a hash of each row, so neither a large source nor a group
-of copies makes a large shard. Every seed searches all shards, so the work grows with the square of the corpus. Which
-document goes where is decided in the calling process, which holds a few numbers per document.
+of copies makes a large shard. Every seed searches all shards, so the work grows with the square of the corpus, while
+the memory of each task and of the application is bounded. `filling` decides which tokens go where.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, owners, ranges
+from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, owners, ranges, rows_of
 from acclaim.llm.documents import id_and_text
-from acclaim.llm.retrieval import CorpusIndex, InvertedIndex, Retrieval, dump_arrays, load_arrays, narrow
+from acclaim.llm.filling import PIECE, SHARDS, Filling, positions_of
+from acclaim.llm.retrieval import POSITION_BITS, Bm25, InvertedIndex, Retrieval, dump_arrays, load_arrays, narrow
 from acclaim.llm.tokenizing import TOKEN, encode_documents, tokenizer_path
-from acclaim.llm.words import HashedWords, TermStatistics
+from acclaim.llm.words import HashedWords
+from acclaim.operators.numbering import totals_before
 from acclaim.operators.skew import with_salt
-from acclaim.runtime import local_table, stage
-
-# Chains of windows grow side by side, so that one pass over the index serves many seeds.
-MOST_CHAINS = 1024
-CHAIN_WINDOWS = 24
-# Neighbours fetched per seed and pass. A seed that runs out of them searches again.
-FETCHED = 512
-
-_PORTION_BITS = 32
-_SHARDS = "shard long, doc_ids array<long>, lengths array<long>, ids binary, index binary"
+from acclaim.runtime import stage
+from acclaim.scratch import scratch_scope
+
+_PORTION_BITS = 16
+# Even an empty document takes this much room in a shard.
+_ROW_BYTES = 64
+# Beside what `filling` needs: a shard's `words` and `whole` windows, and its documents' numbers of tokens and ids.
+_CONTENT = {"words": "long", "whole": "long", "tokens": "array<long>", "ids": "binary"}
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -40,37 +40,38 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the ids of all documents, each followed by `end_id`, into pieces that fill sequences of `window` tokens.
 
-    A seed document opens a window and its best unused neighbours in the whole corpus fill it. The one that overflows
-    is cut, and its rest is the seed of the next window. Many such chains take turns. When no document is left, their
-    unfinished windows are laid end to end, so only the very last sequence is short. A row is a piece: `length`
-    ids from `start` of a document with `doc_tokens` ids, at `offset` in `sequence_id`; `ids` holds them as
-    little-endian uint32. Sequence ids count from 0. They depend on the table's layout only if one row occurs hundreds
-    of times.
+    A long document first fills as many whole windows as it can. Then one unused document after the other, from the
+    fewest distinct terms up, is the seed of a window, which its best unused neighbours in the whole corpus fill. The
+    one that overflows is cut, and its rest stays unused. Only the very last sequence is short.
 
-    A null or empty text is `end_id` alone, and a long text runs through several sequences. Every row is packed,
-    also with a null or repeated id. Equal scores go to the smaller id. An empty table gives no rows.
+    A row is a piece: `length` ids from `start` of a document with `doc_tokens` ids, at `offset` in `sequence_id`; `ids`
+    holds them as little-endian uint32. Sequence ids count from 0. They depend on the table's layout only if one row
+    occurs hundreds of times.
+
+    A null or empty text is `end_id` alone. Every row is packed, also with a null or repeated id. Equal scores are
+    settled by a hash of the rows and then by their ids. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    stored = stage(_index_shards(docs, end_id, tokenizer_path(tokenizer), retrieval))
-    listed = stored.select("shard", "doc_ids", "lengths").toArrow().sort_by("shard")
-    if not len(listed):
-        return local_table(spark, [], _PIECES)
-    by_id = pc.array_sort_indices(pc.list_flatten(listed["doc_ids"]), null_placement="at_start").to_numpy()
-    ranks = np.split(np.argsort(by_id), np.cumsum(pc.list_value_length(listed["doc_ids"]).to_numpy())[:-1])
-    numbers = spark.sparkContext.broadcast(dict(zip(listed["shard"].to_pylist(), ranks)))
-    lengths = pc.list_flatten(listed["lengths"]).to_numpy()[by_id]
-    chains = fill_chains(CorpusIndex(stored, numbers), lengths, window)
-    layout = spark.sparkContext.broadcast(_lay_out(chains, lengths, window))
-
-    def pack(slices: Slices) -> Iterator[list]:
-        for shard, doc_ids, ids in (row for batch in slices for row in zip(*batch.columns)):
-            places, sizes = (own[numbers.value[shard.as_py()]] for own in layout.value)
-            docs_of, starts, cut, places = _cut(places, sizes, window)
-            pieces = from_bytes(next(load_arrays(ids.as_py())).astype(TOKEN), bounds_of(cut))
-            where = places // window, places % window
-            yield [doc_ids.values.take(docs_of), starts, cut, sizes.sum(axis=1)[docs_of], *where, pieces]
-
-    return map_partitions(stored.select("shard", "doc_ids", "ids"), pack, _PIECES)
+    stored = stage(_index_shards(docs, window, end_id, tokenizer_path(tokenizer), retrieval))
+    amounts = "size(doc_ids)", "words", "whole", "aggregate(left, 0L, (total, own) -> total + own)"
+    documents, words, whole, left = stored.selectExpr(*(f"coalesce(sum({own}), 0)" for own in amounts)).first()
+    with scratch_scope() as scope:
+        filling = Filling(window, Bm25(retrieval, documents, words), stage(shared_terms(stored)))
+        placed = scope.keep(filling.place(stored.drop(*_CONTENT), left, whole))
+    stretches = stored.select("shard", "whole", F.shiftright("shard", _PORTION_BITS + 10).alias("stretch"))
+    numbered = totals_before(stretches, {"first": "whole"}, [], "stretch", ["shard"]).select("shard", "first")
+    joined = stored.select("shard", "doc_ids", "tokens", "ids").join(placed, "shard").join(numbered, "shard")
+    return map_partitions(joined.drop("shard"), partial(_cut, window), _PIECES)
+
+
+def shared_terms(shards: DataFrame) -> DataFrame:
+    """Each `term` that several documents hold, with the exact number of its `holders`, from the shards' indexes."""
+
+    def list_terms(slices: Slices) -> Iterator[list]:
+        indexes = (InvertedIndex.load(index.as_py()) for (index,) in rows_of(slices))
+        return ([index.terms, index.holders.astype(np.int64)] for index in indexes)
+
+    terms = map_partitions(shards.select("index"), list_terms, "term long, holders long").groupBy("term")
+    return terms.agg(F.sum("holders").alias("holders")).where("holders > 1").sortWithinPartitions("term")
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -81,32 +82,11 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     return pieces.groupBy("sequence_id").agg(lengths.alias("lengths"), ids.alias("ids"))
 
 
-def fill_chains(index: CorpusIndex, lengths: np.ndarray, window: int) -> list[list[int]]:
-    """Per chain, the order in which documents of these lengths enter its windows."""
-    count = min(max(1, min(len(lengths), lengths.sum() // window) // CHAIN_WINDOWS), MOST_CHAINS)
-    seeds, unused = np.arange(count) * len(lengths) // count, np.ones(len(lengths), bool)
-    chains, filled = [[seed] for seed in seeds.tolist()], lengths[seeds] % window
-    unused[seeds] = False
-    while unused.any():
-        for chain, found in enumerate(index.neighbours(seeds, unused, FETCHED)):
-            for doc in found[unused[found]].tolist():
-                chains[chain].append(doc)
-                unused[doc] = False
-                opens = filled[chain] == 0 or filled[chain] + lengths[doc] > window
-                filled[chain] = (filled[chain] + lengths[doc]) % window
-                if opens:
-                    seeds[chain] = doc
-                    break
-    return chains
-
-
-def _index_shards(docs: DataFrame, end_id: int, tokenizer: str, retrieval: Retrieval) -> DataFrame:
-    """A row per shard, with its documents' token ids and its inverted index."""
-    counted = TermStatistics.count(docs)
-    statistics = docs.sparkSession.sparkContext.broadcast(counted)
-    shards = max(1, math.ceil(_weight(counted.text_bytes, counted.documents) / retrieval.shard_bytes))
-    # Postings give up a hash's low bits for the document. All shards must give up the same, or their terms differ.
-    low_bits = np.uint64((1 << (2 * retrieval.shard_bytes // _weight(0, 1) + 2).bit_length()) - 1)
+def _index_shards(docs: DataFrame, window: int, end_id: int, tokenizer: str, retrieval: Retrieval) -> DataFrame:
+    """A row per shard, with the columns of `SHARDS` and `_CONTENT`."""
+    plain = id_and_text(docs)
+    total = plain.agg(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)).first()[0]
+    shards = math.ceil((total or 1) / retrieval.shard_bytes)
 
     def index(slices: Slices) -> Iterator[list]:
         rows = (row for batch in slices for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -114,52 +94,43 @@ def _index_shards(docs: DataFrame, end_id: int, tokenizer: str, retrieval: Retri
             portions = _portions(members, 2 * retrieval.shard_bytes)
             for key, (doc_ids, texts) in enumerate(portions, shard << _PORTION_BITS):
                 ids, bounds = encode_documents(tokenizer, texts, end_id)
-                words = HashedWords.terms(texts)
-                made = InvertedIndex(HashedWords(words.hashes & ~low_bits, words.bounds), statistics.value, retrieval)
-                yield [[key], [doc_ids.to_pylist()], [np.diff(bounds)], [dump_arrays(narrow(ids))], [made.dump()]]
+                made, (whole, left) = InvertedIndex.of(HashedWords.terms(texts)), np.divmod(np.diff(bounds), window)
+                unplaced = key, doc_ids, np.bincount(made.docs, minlength=len(texts)), left, made.dump(), b""
+                content = int(made.lengths.sum()), whole.sum(), np.diff(bounds), dump_arrays(narrow(ids))
+                yield [[value] for value in (*unplaced, *content)]
 
-    hashed = with_salt(id_and_text(docs).withColumn("hash", F.xxhash64("doc_id", "text")), ["hash"], "salt")
+    hashed = with_salt(plain.withColumn("hash", F.xxhash64("doc_id", "text")), ["hash"], "salt")
     dealt = hashed.select(F.pmod(F.xxhash64("hash", "salt"), F.lit(shards)).alias("shard"), "doc_id", "text")
     # A task per shard makes a file per shard, so no reader or writer holds many of these large rows.
-    evenly = dealt.repartitionById(shards, F.col("shard").cast("int"))
-    return map_partitions(evenly.sortWithinPartitions(*dealt.columns), index, _SHARDS)
-
-
-def _lay_out(chains: list[list[int]], lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Place and size of each document's two parts: that in its chain's full windows, and that in the unfinished one."""
-    places, sizes = np.zeros((2, len(lengths), 2), np.int64)
-    for chain in chains:
-        bounds = bounds_of(lengths[chain])
-        sizes[chain, 0] = np.diff(np.minimum(bounds, bounds[-1] // window * window))
-    sizes[:, 1] = lengths - sizes[:, 0]
-    order = np.concatenate(chains)
-    places[order] = bounds_of(sizes[order].T.ravel())[:-1].reshape(2, -1).T
-    return places, sizes
-
-
-def _cut(places: np.ndarray, sizes: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Document, start, length and place of each piece of some documents, in the order of their ids."""
-    firsts, ends = places.ravel(), (places + sizes).ravel()
-    counts = np.where(ends > firsts, (ends - 1) // window - firsts // window + 1, 0)
-    parts, edges = owners(bounds_of(counts)), ranges(firsts // window, counts) * window
-    cuts = np.maximum(edges, firsts[parts])
-    starts = (sizes.cumsum(axis=1) - sizes).ravel()[parts] + cuts - firsts[parts]
-    return parts // 2, starts, np.minimum(edges + window, ends[parts]) - cuts, cuts
-
-
-def _weight(text_bytes: int, documents: int) -> int:
-    """Even an empty document takes room in a shard."""
-    return text_bytes + 64 * documents
-
-
-def _portions(rows: Iterator[tuple], most_bytes: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    evenly = dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions(*dealt.columns)
+    return map_partitions(evenly, index, ", ".join([SHARDS, *map(" ".join, _CONTENT.items())]))
+
+
+def _cut(window: int, slices: Slices) -> Iterator[list]:
+    """The pieces of each shard: its documents' whole windows, in sequences from `first` on, and those placed."""
+    for doc_ids, sizes, ids, placed, first in rows_of(slices):
+        tokens = sizes.values.to_numpy()
+        counts = tokens // window
+        whole = np.zeros(counts.sum(), PIECE)
+        whole["doc"], whole["length"] = owners(bounds_of(counts)), window
+        whole["left"] = tokens[whole["doc"]] - window * ranges(np.zeros_like(counts), counts)
+        whole["sequence"] = first.as_py() + np.arange(len(whole))
+        pieces = np.append(whole, np.frombuffer(placed.as_py(), PIECE))
+        pieces = pieces[np.lexsort((-pieces["left"], positions_of(pieces)))]
+        docs, cut = positions_of(pieces), bounds_of(pieces["length"])
+        extent = tokens[docs] - pieces["left"], pieces["length"], tokens[docs]
+        content = from_bytes(next(load_arrays(ids.as_py())).astype(TOKEN), cut)
+        yield [doc_ids.values.take(docs), *extent, pieces["sequence"], pieces["offset"], content]
+
+
+def _portions(rows: Iterator[tuple], most_bytes: int) -> Iterator[tuple[list, pa.Array]]:
     """The ids and texts of a shard: one portion, unless giant or repeated rows have overfilled it."""
     doc_ids, texts, held = [], [], 0
     for _, doc_id, text in rows:
-        if held >= most_bytes:
-            yield pa.array(doc_ids, pa.int64()), pa.array(texts, pa.string())
+        if held >= most_bytes or len(texts) == 1 << POSITION_BITS:
+            yield doc_ids, pa.array(texts, pa.string())
             doc_ids, texts, held = [], [], 0
         doc_ids.append(doc_id)
         texts.append(text)
-        held += _weight(len(text), 1)
-    yield pa.array(doc_ids, pa.int64()), pa.array(texts, pa.string())
+        held += len(text) + _ROW_BYTES
+    yield doc_ids, pa.array(texts, pa.string())

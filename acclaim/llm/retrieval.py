@@ -1,28 +1,30 @@
-"""Exact BM25 search over an index that is stored in shards. Every query meets every shard, with all of its terms."""
+"""Exact BM25 search in an index that is stored in shards: what the tasks compute. `packing` runs it on Spark.
+
+A block of queries meets every shard with all of its terms. Shards hold only counts, and the queries bring the idf of
+their terms along, so every score uses the exact statistics of the whole corpus.
+"""
 
 import io
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from acclaim.llm.batches import Slices, as_bytes, bounds_of, from_bytes, map_groups, map_partitions, ranges, run_bounds
-from acclaim.llm.words import HashedWords, TermStatistics
+from acclaim.llm.batches import bounds_of, ranges, run_bounds, sums
+from acclaim.llm.words import HashedWords
 
-# An index this small is searched in this process, which is quicker than starting Spark jobs for it.
-LOCAL_BYTES = 32 << 20
+# A document's number is that of its shard, followed by this many bits for its position there.
+POSITION_BITS = 18
+# The place of a `query` in its block, and the score, number and `left` tokens of a document that it has found.
+HIT = np.dtype([("query", "u2"), ("score", "f4"), ("doc", "i8"), ("left", "u4")])
 
-_NUMBER_MASK = (1 << 32) - 1
-_CELLS = 1 << 21
-_PAIRS = 1 << 17
+_CELLS = 1 << 20
+_PAIRS = 1 << 16
 # A term that links more than this share of all pairs of query and document is cheaper in a matrix product.
-_DENSE_SHARE = 1 / 200
-_LISTS = "seed long, items binary"
+_DENSE_SHARE = 1 / 300
+_DENSE_TERMS = 768
 
 
 @dataclass(frozen=True)
@@ -34,116 +36,170 @@ class Retrieval:
     shard_bytes: int = 4 << 20
 
 
-class Queries:
-    """Sets of terms, listed by term."""
+@dataclass(frozen=True)
+class Bm25:
+    """The scoring formula for a corpus of so many `documents` and `words`."""
+
+    retrieval: Retrieval
+    documents: int
+    words: int
+
+    def gains(self, holders: np.ndarray) -> np.ndarray:
+        """The most that terms found in so many documents can add to a score. It is always positive."""
+        return np.log1p((self.documents - holders + 0.5) / (holders + 0.5)) * (self.retrieval.k1 + 1)
+
+    def damping(self, lengths: np.ndarray) -> np.ndarray:
+        """How often a term must occur in documents of so many words to earn half of its gain."""
+        relative = lengths * (self.documents / max(self.words, 1))
+        return self.retrieval.k1 * (1 - self.retrieval.b + self.retrieval.b * relative)
 
-    def __init__(self, term_sets: list[np.ndarray]):
-        terms = np.concatenate(term_sets)
-        order = np.argsort(terms, kind="stable")
-        self.size, self.bounds = len(term_sets), run_bounds(terms[order])
-        self.terms = terms[order[self.bounds[:-1]]]
-        self.askers = np.repeat(np.arange(self.size, dtype=np.int32), [len(own) for own in term_sets])[order]
+
+class Queries:
+    """A block of `size` queries, listed by term.
+
+    Query `askers[i]` has the term `asked[i]`. Of these terms, the sorted `terms` are held by `holders` documents each;
+    the others occur in no further document, and cannot score.
+    """
+
+    def __init__(
+        self, size: int, askers: np.ndarray, asked: np.ndarray, terms: np.ndarray, holders: np.ndarray, bm25: Bm25
+    ):
+        order = np.argsort(asked)
+        self.size, self.bm25, self.terms, self.askers = size, bm25, terms, askers[order].astype(np.int32)
+        self.starts, ends = (np.searchsorted(asked[order], terms, side) for side in ("left", "right"))
+        self.counts, self.gains = ends - self.starts, bm25.gains(holders)
+        shares = self.counts / size * holders / bm25.documents
+        frequent = np.argsort(-shares, kind="stable")[:_DENSE_TERMS]
+        self.dense, self.slots = frequent[shares[frequent] > _DENSE_SHARE], np.full(len(terms), -1, np.int16)
+        self.slots[self.dense] = np.arange(len(self.dense))
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """A row per `dense` term, with 1 for the queries that have it."""
+        matrix, counts = np.zeros((len(self.dense), self.size), np.float32), self.counts[self.dense]
+        matrix[np.repeat(np.arange(len(counts)), counts), self.askers[ranges(self.starts[self.dense], counts)]] = 1
+        return matrix
 
 
+@dataclass(frozen=True)
 class InvertedIndex:
-    """A shard's documents, listed by term and weighted with the statistics of the whole corpus."""
+    """A shard's sorted `terms`, each with `holders` entries in `docs` and `counts`, and its documents' `lengths`."""
 
-    _ARRAYS = ("terms", "holders", "gains", "docs", "counts", "damping")
+    terms: np.ndarray
+    holders: np.ndarray
+    docs: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
 
-    def __init__(self, words: HashedWords, statistics: TermStatistics, retrieval: Retrieval):
-        terms, docs, counts = words.postings()
+    @classmethod
+    def of(cls, words: HashedWords) -> "InvertedIndex":
+        """Index some texts. A term is the upper bits of a word's hash, as many in every shard."""
+        spare = POSITION_BITS + 1
+        terms, docs, counts = HashedWords(words.hashes >> spare << spare, words.bounds).postings()
         bounds = run_bounds(terms)
-        self.terms, self.holders = terms[bounds[:-1]], narrow(np.diff(bounds))
-        self.docs, self.counts = narrow(docs), narrow(counts)
-        self.gains = statistics.idf(self.terms) * (retrieval.k1 + 1)
-        self.damping = retrieval.k1 * (1 - retrieval.b + retrieval.b * words.lengths / statistics.mean_length)
-
-    def dump(self) -> bytes:
-        """The index as bytes, for `load`."""
-        return dump_arrays(*(getattr(self, name) for name in self._ARRAYS))
+        distinct = (terms[bounds[:-1]] >> spare).view(np.int64)
+        return cls(distinct, *map(narrow, (np.diff(bounds), docs, counts, words.lengths)))
 
     @classmethod
     def load(cls, data: bytes) -> "InvertedIndex":
         """The inverse of `dump`."""
-        index = cls.__new__(cls)
-        vars(index).update(zip(cls._ARRAYS, load_arrays(data), strict=True))
-        return index
-
-    def terms_of(self, docs: np.ndarray) -> list[np.ndarray]:
-        """The distinct terms of each of these documents, which must be in ascending order."""
-        wanted = np.zeros(len(self.damping), bool)
-        wanted[docs] = True
-        postings = np.flatnonzero(wanted.take(self.docs))
-        terms = self.terms[np.searchsorted(bounds_of(self.holders), postings, side="right") - 1]
-        order = np.argsort(self.docs[postings], kind="stable")
-        return np.split(terms[order], np.searchsorted(self.docs[postings[order]], docs[1:]))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every document of the shard for the query made of one of them."""
-        return self.score_all(Queries(self.terms_of(np.array([seed]))), np.arange(len(self.damping)))[0]
-
-    def score_all(self, queries: Queries, docs: np.ndarray) -> np.ndarray:
-        """A row per query with the scores of these documents."""
-        column_of = np.full(len(self.damping), -1)
-        column_of[docs] = np.arange(len(docs))
+        return cls(*load_arrays(data))
+
+    def dump(self) -> bytes:
+        """The index as bytes."""
+        return dump_arrays(*vars(self).values())
+
+    def only(self, wanted: np.ndarray) -> "InvertedIndex":
+        """The index of the documents that are marked in `wanted`. All keep their positions."""
+        kept = wanted.take(self.docs)
+        holders = sums(kept, bounds_of(self.holders)).astype(self.holders.dtype)
+        used, postings = np.flatnonzero(holders), np.flatnonzero(kept)
+        return InvertedIndex(self.terms[used], holders[used], self.docs[postings], self.counts[postings], self.lengths)
+
+    def scores(self, queries: Queries, positions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The documents at some ascending `positions`, a few at a time, each with a row of its scores by query."""
+        rows, terms, weights = self._asked_postings(queries, positions)
+        step = max(1, _CELLS // max(queries.size, len(queries.dense)))
+        for first in range(0, len(positions), step):
+            own, scored = np.arange(*np.searchsorted(rows, [first, first + step])), positions[first : first + step]
+            is_dense = queries.slots[terms[own]] >= 0
+            frequent, rare = own[is_dense], own[~is_dense]
+            by_slot = np.zeros((len(scored), len(queries.dense)), np.float32)
+            by_slot[rows[frequent] - first, queries.slots[terms[frequent]]] = weights[frequent]
+            scores = by_slot @ queries.matrix
+            for start, end in pairwise(run_bounds(np.cumsum(queries.counts[terms[rare]]) // _PAIRS)):
+                some = rare[start:end]
+                times = queries.counts[terms[some]]
+                cells = np.repeat((rows[some] - first) * queries.size, times)
+                cells += queries.askers.take(ranges(queries.starts[terms[some]], times))
+                np.add.at(scores.reshape(-1), cells, np.repeat(weights[some], times))
+            yield scored, scores
+
+    def _asked_postings(self, queries: Queries, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the postings that matter, by document: its place among `positions`, the queries' term and the weight."""
         asked = np.searchsorted(queries.terms, self.terms)
-        shared = np.flatnonzero(asked < len(queries.terms))
-        shared = shared[queries.terms[asked[shared]] == self.terms[shared]]
-        holders, starts = self.holders[shared].astype(np.int64), queries.bounds[asked[shared]]
-        askers = queries.bounds[asked[shared] + 1] - starts
+        shared = np.flatnonzero(np.append(queries.terms, -1)[asked] == self.terms)
+        holders, row_of = self.holders[shared].astype(np.int64), np.full(len(self.lengths), -1)
+        row_of[positions] = np.arange(len(positions))
         postings = ranges(bounds_of(self.holders)[shared], holders)
-        wanted = np.flatnonzero(column_of.take(self.docs[postings]) >= 0)
-        terms, postings = np.repeat(np.arange(len(shared)), holders)[wanted], postings[wanted]
-        held, counts = self.docs[postings].astype(np.int64), self.counts[postings]
-        columns, weights = column_of[held], self.gains[shared][terms] * counts / (counts + self.damping[held])
-
-        dense = askers * np.bincount(terms, minlength=len(shared)) > _DENSE_SHARE * queries.size * len(docs)
-        dense &= np.cumsum(dense) <= 2 * _CELLS // max(queries.size, len(docs))
-        slots, frequent, rare = np.cumsum(dense) - 1, np.flatnonzero(dense[terms]), np.flatnonzero(~dense[terms])
-        left, right = np.zeros((dense.sum(), queries.size)), np.zeros((dense.sum(), len(docs)))
-        left[np.repeat(slots[dense], askers[dense]), queries.askers[ranges(starts[dense], askers[dense])]] = 1
-        right[slots[terms[frequent]], columns[frequent]] = weights[frequent]
-        scores = left.T @ right
-
-        for first, end in pairwise(run_bounds(np.cumsum(askers[terms[rare]]) // _PAIRS)):
-            own = rare[first:end]
-            times = askers[terms[own]]
-            cells = queries.askers[ranges(starts[terms[own]], times)] * len(docs) + np.repeat(columns[own], times)
-            np.add.at(scores.reshape(-1), cells, np.repeat(weights[own], times))
-        return scores
-
-
-Shards = Iterable[tuple[np.ndarray, InvertedIndex]]
-
-
-class CorpusIndex:
-    """All stored rows `(shard, index)`. `numbers` maps a shard to its documents' numbers, which are below 2^32."""
-
-    def __init__(self, stored: DataFrame, numbers: Broadcast):
-        self.context, self.numbers, self.local = stored.sparkSession.sparkContext, numbers, None
-        self.rows = stored.select("shard", "index").coalesce(self.context.defaultParallelism)
-        if self.rows.agg(F.sum(F.length("index"))).first()[0] <= LOCAL_BYTES:
-            self.local = list(_loaded(self.rows.toArrow().to_batches(), numbers.value))
-
-    def neighbours(self, seeds: np.ndarray, unused: np.ndarray, depth: int) -> list[np.ndarray]:
-        """Each seed's `depth` best unused documents, best first. Scores equal as float32 go to the smaller number."""
-        terms = self._ask(_seed_terms, (seeds,))
-        queries = Queries([np.frombuffer(terms[seed], np.uint64) for seed in seeds.tolist()])
-        found = self._ask(_search, (seeds, queries, unused, depth), depth)
-        return [~np.sort(np.frombuffer(found[seed], np.int64))[::-1] & _NUMBER_MASK for seed in seeds.tolist()]
-
-    def _ask(self, work: Callable[..., Iterator[list]], question: tuple, depth: int | None = None) -> dict[int, bytes]:
-        """What `work` finds per seed in all shards. With a `depth`, the tasks' lists of hits are merged."""
-        if self.local is not None:
-            answers = work(self.local, *question)
-        else:
-            sent, numbers = self.context.broadcast(question), self.numbers
-            lists = map_partitions(self.rows, lambda slices: work(_loaded(slices, numbers.value), *sent.value), _LISTS)
-            if depth:
-                lists = map_groups(lists, ["seed"], lambda batch, bounds: _merge(batch, bounds, depth), _LISTS)
-            answers = [lists.toArrow().columns]
-            sent.destroy()
-        return {seed: own for seeds, items in answers for seed, own in zip(seeds.to_pylist(), items.to_pylist())}
+        docs = self.docs[postings]
+        order = np.argsort(docs, kind="stable")
+        order = order[row_of.take(docs[order]) >= 0]
+        docs, counts, terms = docs[order], self.counts[postings[order]], np.repeat(asked[shared], holders)[order]
+        weights = queries.gains[terms] * counts / (counts + queries.bm25.damping(self.lengths).take(docs))
+        return row_of.take(docs), terms, weights.astype(np.float32)
+
+
+class BestHits:
+    """The `depth` best hits so far of each of so many queries. Equal scores go to the smaller document number."""
+
+    def __init__(self, queries: int, depth: int):
+        self._depth, self._parts = depth, [np.zeros(0, HIT)]
+        # The last hit of each full list, which another has to beat.
+        self._least_scores, self._least_docs = np.full(queries, -1, np.float32), np.zeros(queries, np.int64)
+
+    def search(self, queries: Queries, shard: int, index: InvertedIndex, left: np.ndarray) -> None:
+        """Take in those documents of a shard that have tokens `left`."""
+        for positions, scores in index.scores(queries, np.flatnonzero(left)):
+            docs = shard << POSITION_BITS | positions
+            bars = np.where(docs[0] < self._least_docs, np.nextafter(self._least_scores, -1), self._least_scores)
+            cells = np.flatnonzero(scores > bars)
+            rows, hits = cells // queries.size, np.empty(len(cells), HIT)
+            hits["query"], hits["score"] = cells - rows * queries.size, scores.take(cells)
+            hits["doc"], hits["left"] = docs[rows], left[positions][rows]
+            self.add(hits)
+
+    def add(self, hits: np.ndarray) -> None:
+        """Take in some hits."""
+        self._parts.append(hits)
+        if sum(map(len, self._parts)) >= 1.5 * self._depth * len(self._least_docs):
+            self.best()
+
+    def best(self) -> np.ndarray:
+        """The hits that are among the best of their query, in no order."""
+        hits = np.concatenate([part.view(np.uint8) for part in self._parts]).view(HIT)
+        queries = hits["query"].astype(np.int64)
+        keys = queries << 32 | 0x7FFFFFFF - hits["score"].view(np.int32)
+        ordered = np.append(np.sort(keys), np.iinfo(np.int64).max)
+        starts = np.searchsorted(ordered, np.arange(len(self._least_docs) + 1) << 32)
+        last_keys = ordered[np.where(np.diff(starts) >= self._depth, starts[:-1] + self._depth - 1, -1)]
+        room = starts[:-1] + self._depth - np.searchsorted(ordered, last_keys)
+        keys -= last_keys[queries]
+        tied = np.flatnonzero(keys == 0)
+        tied = tied[np.lexsort((hits["doc"][tied], queries[tied]))]
+        spare = room[queries[tied]] - (np.arange(len(tied)) - np.searchsorted(queries[tied], queries[tied]))
+        last = hits[tied[spare == 1]]
+        self._least_scores[last["query"]], self._least_docs[last["query"]] = last["score"], last["doc"]
+        self._parts = [hits.take(np.append(np.flatnonzero(keys < 0), tied[spare > 0]))]
+        return self._parts[0]
+
+    def ranked(self) -> Iterator[np.ndarray]:
+        """For one query after the other, its best hits from the best down."""
+        hits = self.best()
+        hits = hits.take(np.argsort(hits["query"], kind="stable"))
+        for first, end in pairwise(np.searchsorted(hits["query"], np.arange(len(self._least_docs) + 1))):
+            own = hits[first:end]
+            yield own.take(np.lexsort((own["doc"], -own["score"])))
 
 
 def narrow(values: np.ndarray) -> np.ndarray:
@@ -164,39 +220,3 @@ def load_arrays(data: bytes) -> Iterator[np.ndarray]:
     stream = io.BytesIO(data)
     while stream.tell() < len(data):
         yield np.load(stream)
-
-
-def _loaded(slices: Slices, numbers: dict[int, np.ndarray]) -> Shards:
-    for batch in slices:
-        for shard, index in zip(*batch.columns):
-            yield numbers[shard.as_py()], InvertedIndex.load(index.as_py())
-
-
-def _seed_terms(shards: Shards, seeds: np.ndarray) -> Iterator[list]:
-    for numbers, index in shards:
-        if len(docs := np.flatnonzero(np.isin(numbers, seeds))):
-            yield [pa.array(numbers[docs]), pa.array([own.tobytes() for own in index.terms_of(docs)])]
-
-
-def _search(shards: Shards, seeds: np.ndarray, queries: Queries, unused: np.ndarray, depth: int) -> Iterator[list]:
-    """Each seed's best hits. A hit is the bits of a score above the inverted number, so a better hit is larger."""
-    hits, step = np.zeros((len(seeds), 0), np.int64), max(1, _CELLS // len(seeds))
-    for numbers, index in shards:
-        candidates = np.flatnonzero(unused[numbers])
-        for first in range(0, len(candidates), step):
-            docs = candidates[first : first + step]
-            found = index.score_all(queries, docs).astype(np.float32).view(np.int32).astype(np.int64)
-            found <<= 32
-            found |= ~numbers[docs] & _NUMBER_MASK
-            hits = _best(np.hstack([hits, found]), depth)
-    yield [pa.array(seeds), from_bytes(hits.ravel(), np.arange(len(seeds) + 1) * hits.shape[1])]
-
-
-def _merge(batch: pa.RecordBatch, bounds: np.ndarray, depth: int) -> list:
-    data, ends = as_bytes(batch["items"])
-    merged = [_best(data[first:end].view(np.int64), depth).tobytes() for first, end in pairwise(ends[bounds])]
-    return [batch["seed"].take(bounds[:-1]), merged]
-
-
-def _best(hits: np.ndarray, depth: int) -> np.ndarray:
-    return hits if hits.shape[-1] <= depth else np.partition(hits, -depth)[..., -depth:]

@@ -2,69 +2,90 @@
 
 import math
 from collections import Counter
-
-from acclaim.llm import packing
-from acclaim.llm.packing import Retrieval, pack_documents
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from acclaim.llm import filling, retrieval
+from acclaim.llm.packing import pack_documents, shared_terms
+from acclaim.llm.retrieval import HIT, BestHits, Bm25, InvertedIndex, Queries, Retrieval
+from acclaim.llm.words import HashedWords
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose
 
 
-def plain_chains(texts, window, seeds):
-    """Chains take turns to fill a window, each time with the best of all unused texts."""
+def plain_scores(texts):
+    """A row per text as the query, with the BM25 score of every text."""
     counts = [Counter(brute_force.terms(text)) for text in texts]
     holders, mean = Counter(term for own in counts for term in own), sum(map(Counter.total, counts)) / len(counts)
-    lengths = [len(brute_force.token_ids(text, 1)) for text in texts]
 
     def weight(term, own):
         idf = math.log(1 + (len(counts) - holders[term] + 0.5) / (holders[term] + 0.5))
         return idf * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean))
 
-    chains, unused = [[seed] for seed in seeds], [doc for doc in range(len(texts)) if doc not in seeds]
-    while unused:
-        for chain in chains:
-            query = counts[chain[-1]]
-            for doc in sorted(unused, key=lambda other: -sum(weight(term, counts[other]) for term in query)):
-                filled = sum(lengths[own] for own in chain) % window
-                chain.append(doc)
-                unused.remove(doc)
-                if filled == 0 or filled + lengths[doc] > window:
-                    break
-    streams = [[doc for doc in chain for _ in range(lengths[doc])] for chain in chains]
-    full = [own[: len(own) // window * window] for own in streams]
-    return sum(full + [own[len(done) :] for own, done in zip(streams, full)], [])
-
-
-def packed(spark, texts, window, retrieval=Retrieval()):
-    """The document of each token, through all sequences."""
-    pieces = pack_documents(documents(spark, enumerate(texts)), window, 1, retrieval=retrieval).collect()
-    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
-    return [piece.doc_id for piece in pieces for _ in range(piece.length)]
-
+    return np.array([[sum(weight(term, own) for term in query) for own in counts] for query in counts])
 
-def test_seeds_find_their_best_neighbours_in_any_shard(spark):
-    texts = [prose(number, 5 + number, "abc") for number in range(30)] + ["", prose(3, 8, "abc")]
-    assert packed(spark, texts, 256, Retrieval(shard_bytes=1500)) == plain_chains(texts, 256, [0])
 
-
-def test_the_hits_of_several_tasks_are_merged(spark, monkeypatch):
-    monkeypatch.setattr("acclaim.llm.retrieval.LOCAL_BYTES", 0)
-    texts = [prose(number, 5 + number, "abc") for number in range(30)] + ["", prose(3, 8, "abc")]
-    assert packed(spark, texts, 256, Retrieval(shard_bytes=300)) == plain_chains(texts, 256, [0])
+def greedy_sequences(spark, texts, window, settings=Retrieval()):
+    """The documents of each sequence, after checking that each was its seed's best unused neighbour at its turn."""
+    pieces = pack_documents(documents(spark, enumerate(texts)), window, 1, retrieval=settings).collect()
+    pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
+    scores, left = plain_scores(texts), np.array([len(brute_force.token_ids(text, 1)) for text in texts])
+    sequences = [list(own) for _, own in groupby(pieces, lambda piece: piece.sequence_id)]
+    for number, (seed, *neighbours) in enumerate(sequences):
+        assert seed.sequence_id == number
+        assert seed.length + sum(piece.length for piece in neighbours) == min(window, left.sum())
+        left[seed.doc_id] -= seed.length
+        for piece in neighbours:
+            assert scores[seed.doc_id, piece.doc_id] == pytest.approx(scores[seed.doc_id, left > 0].max(), rel=1e-5)
+            assert piece.length == min(left[piece.doc_id], window - piece.offset)
+            left[piece.doc_id] -= piece.length
+    assert not left.any()
+    return [[piece.doc_id for piece in own] for own in sequences]
 
 
-def test_a_seed_that_runs_out_of_neighbours_searches_again(spark, monkeypatch):
-    monkeypatch.setattr(packing, "FETCHED", 2)
-    texts = [prose(number, 5 + number, "abc") for number in range(30)]
-    assert packed(spark, texts, 256, Retrieval(shard_bytes=1500)) == plain_chains(texts, 256, [0])
+def test_seeds_find_their_best_neighbours_in_any_shard_and_lists_are_merged_in_stages(spark, monkeypatch):
+    monkeypatch.setattr(filling, "FAN_IN", 2)
+    texts = [prose(number, 5 + 3 * number, "abc") for number in range(60)] + ["", prose(3, 14, "abc")]
+    assert len(greedy_sequences(spark, texts, 256, Retrieval(shard_bytes=1500))) > 20
 
 
-def test_chains_take_turns_and_their_unfinished_windows_are_joined(spark, monkeypatch):
-    monkeypatch.setattr(packing, "MOST_CHAINS", 3)
-    texts = [prose(number, 10 + number, "abc") for number in range(90)]
-    assert packed(spark, texts, 64, Retrieval(shard_bytes=6000)) == plain_chains(texts, 64, [0, 30, 60])
+def test_a_seed_that_runs_out_of_neighbours_searches_again_with_longer_lists(spark, monkeypatch):
+    for name, value in {"PASS_HITS": 16, "FIRST_DEPTH": 2, "LEAST_DEPTH": 2}.items():
+        monkeypatch.setattr(filling, name, value)
+    texts = [prose(number, 5 + number, "abc") for number in range(14)] + ["a b c"] * 7
+    assert len(greedy_sequences(spark, texts, 96, Retrieval(shard_bytes=1500))) > 2
 
 
 def test_the_lightest_terms_of_a_long_seed_count(spark):
     heavy, light = " ".join(f"heavy{number}" for number in range(70)), "pale faint"
-    texts = [f"{heavy} {heavy} {light}", "nothing shared", light, heavy]
-    assert list(dict.fromkeys(packed(spark, texts, 2048))) == [0, 3, 2, 1]
+    texts = [f"{heavy} {heavy} {light}", *(f"{own} {prose(0, 120)}" for own in ("nothing shared", light, heavy))]
+    assert greedy_sequences(spark, texts, 2048) == [[0, 3, 2, 1]]
+
+
+@pytest.mark.parametrize("dense_terms", [0, 5, 100])
+def test_shards_score_by_the_bm25_formula_with_exact_counts_of_the_whole_corpus(spark, dense_terms, monkeypatch):
+    for name, value in {"_DENSE_TERMS": dense_terms, "_CELLS": 50, "_PAIRS": 20}.items():
+        monkeypatch.setattr(retrieval, name, value)
+    texts = [prose(number, 10 + 3 * number, "abc") for number in range(12)]
+    asking, asked = (InvertedIndex.of(HashedWords.terms(pa.array(own))) for own in (texts[:5], texts[5:]))
+    counted = shared_terms(documents(spark, [(asking.dump(),), (asked.dump(),)], "index binary")).toArrow()
+    terms, holders = (column.to_numpy() for column in counted.sort_by("term").columns)
+    bm25 = Bm25(Retrieval(), 12, sum(len(brute_force.terms(text)) for text in texts))
+    queries = Queries(5, asking.docs, np.repeat(asking.terms, asking.holders), terms, holders, bm25)
+    scores = np.vstack([own for _, own in asked.scores(queries, np.array([0, 2, 3, 6]))])
+    np.testing.assert_allclose(scores.T, plain_scores(texts)[:5, [5, 7, 8, 11]], rtol=1e-5)
+
+
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3))), st.integers(1, 5), st.randoms())
+@settings(deadline=None, database=None)
+def test_the_best_hits_are_those_of_sorting_all_whatever_their_order(found, depth, draw):
+    hits, best = [(query, score, 2**40 + doc, 1) for doc, (query, score) in enumerate(found)], BestHits(4, depth)
+    expected = [sorted((hit for hit in hits if hit[0] == query), key=lambda hit: -hit[1]) for query in range(4)]
+    for hit in draw.sample(hits, len(hits)):
+        best.add(np.array([hit], HIT))
+    assert [own.tolist() for own in best.ranked()] == [own[:depth] for own in expected]
