@@ -2,13 +2,13 @@
 
 Rarity is measured by the frequencies of an n-gram's words in the whole corpus, not by its own count, so an item that
 has leaked a million times is found like one that leaked once. The benchmark is broadcast in blocks of bounded size,
-and each block is joined to all documents in one scan, which shuffles no text.
+and each block takes one scan to count its words and one to find them. Neither shuffles any text.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acclaim.llm.alignment import MATCH, align
-from acclaim.llm.batches import map_slices, owners, ranges, run_bounds
+from acclaim.llm.batches import map_slices, owners, ranges, run_bounds, sums
 from acclaim.llm.documents import filled, id_and_text, row_key, with_keys
-from acclaim.llm.hashing import gram_hashes
-from acclaim.llm.words import HashedWords, TermStatistics
+from acclaim.llm.hashing import MULTIPLIER, gram_hashes
+from acclaim.llm.words import HashedWords, count_terms
 from acclaim.operators.skew import salted_join
 from acclaim.runtime import stage, union_all
 
@@ -27,6 +27,9 @@ from acclaim.runtime import stage, union_all
 BLOCK_BYTES = 16 << 20
 
 _SIEVE_BITS = 23
+# Word counts are smoothed as if there were this many more words, so that a small corpus has rare words too.
+_UNSEEN_WORDS = 1 << 18
+_PAIR_GAPS = (1, 2)
 _LEAKS = "key binary, doc_id long, item_id long, score long, similarity double, start long, stop long"
 
 
@@ -35,13 +38,19 @@ class Matching:
     """What counts as a seed and as a leak. Words are runs of letters and digits, regardless of case.
 
     At every word of an item begins a seed: the shortest n-gram of `shortest_seed` words or more that carries
-    `seed_bits` of information, or else that of `longest_seed` words. A passage is a leak if its alignment earns
-    `similarity` times the score of a verbatim copy, or as much as `enough_words` verbatim words would.
+    `seed_bits` of information, or else that of `longest_seed` words. Evenly spread edits may leave no such n-gram, so
+    two words with at most one between them are half a seed if they carry `pair_bits`.
+
+    A seed that many items share, as in a common question stem, leads to the first `sharing_items` of them, and to
+    those that have no seed of their own. A passage is a leak if its alignment earns `similarity` times the score of a
+    verbatim copy, or as much as `enough_words` verbatim words would.
     """
 
     shortest_seed: int = 3
     longest_seed: int = 8
     seed_bits: float = 30.0
+    pair_bits: float = 20.0
+    sharing_items: int = 8
     similarity: float = 0.5
     enough_words: int = 13
 
@@ -80,26 +89,55 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return with_keys(docs, row_key(docs), _leaks(docs, benchmark, matching).select("key").distinct(), "anti")
 
 
+class _Seeds:
+    """Seeds of one kind at their `places` among the items' words, looked up by their `heads`, once per item."""
+
+    def __init__(self, heads: np.ndarray, seeds: np.ndarray, items: np.ndarray, places: np.ndarray, sharing: int):
+        distinct = np.unique([heads, seeds, items.view(np.uint64)], return_index=True, axis=1)[1]
+        items, bounds = items[distinct], run_bounds(heads[distinct], seeds[distinct])
+        is_own = np.diff(bounds)[owners(bounds)] <= sharing
+        comes_first = np.arange(len(distinct)) - bounds[owners(bounds)] < sharing
+        kept = distinct[comes_first | ~np.isin(items, items[is_own])]
+        self.heads, self.places = heads[kept], places[kept]
+
+    def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Join hashes and heads: for each match, which hash it is, and the place of the seed."""
+        at = np.flatnonzero(self._sieve[grams >> 64 - _SIEVE_BITS])
+        first, end = (np.searchsorted(self.heads, grams[at], side) for side in ("left", "right"))
+        return np.repeat(at, end - first), self.places[ranges(first, end - first)]
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        """Marks the upper bits of the heads, which spares most hashes the search."""
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[self.heads >> 64 - _SIEVE_BITS] = True
+        return sieve
+
+
 class SeedIndex:
-    """The distinct seeds of each of some items, looked up by their first words."""
-
-    def __init__(self, items: pa.Table, statistics: TermStatistics, matching: Matching):
-        words = HashedWords.terms(items["text"].combine_chunks())
-        self.matching, self.item_ids = matching, items["item_id"].to_pylist()
-        self.words, self.bounds = words.hashes, words.bounds
-        places, item = np.arange(len(self.words)), owners(self.bounds)
-        bits = np.append(0, np.cumsum(statistics.surprise(self.words)))
-        lengths = np.searchsorted(bits, bits[:-1] + matching.seed_bits) - places
+    """The seeds of some items, whose `words` occur `counts` times in a corpus of `total` words."""
+
+    def __init__(self, item_ids: list, words: HashedWords, counts: np.ndarray, total: int, matching: Matching):
+        self.matching, self.item_ids, self.words, self.bounds = matching, item_ids, words.hashes, words.bounds
+        everywhere, item = np.arange(len(self.words)), owners(self.bounds)
+        bits, ends = np.log2((total + _UNSEEN_WORDS) / (counts + 1)), self.bounds[1:][item]
+        running = np.append(0, np.cumsum(bits))
+        lengths = np.searchsorted(running, running[:-1] + matching.seed_bits) - everywhere
         # An item of common words only is a seed as a whole.
         lengths = np.minimum(lengths, np.minimum(words.lengths[item], matching.longest_seed))
-        lengths = np.maximum(lengths, matching.shortest_seed)
-        places = places[places + lengths <= self.bounds[1:][item]]
+        self.lengths = lengths = np.maximum(lengths, matching.shortest_seed)
+        places = everywhere[everywhere + lengths <= ends]
         seeds = np.zeros(len(places), np.uint64)
         for length in np.unique(lengths[places]).tolist():
             seeds[lengths[places] == length] = gram_hashes(self.words, length)[places[lengths[places] == length]]
         heads = gram_hashes(self.words, matching.shortest_seed)[places]
-        distinct = np.unique([heads, seeds, item[places].view(np.uint64)], return_index=True, axis=1)[1]
-        self.heads, self.places, self.lengths = heads[distinct], places[distinct], lengths[places[distinct]]
+        self.grams = _Seeds(heads, seeds, item[places], places, matching.sharing_items)
+
+        places = np.tile(everywhere, len(_PAIR_GAPS))
+        partners = places + np.repeat(_PAIR_GAPS, len(everywhere))
+        rare = (partners < ends[places]) & (bits[places] + bits.take(partners, mode="clip") >= matching.pair_bits)
+        places, pairs = places[rare], _pair_hashes(self.words[places[rare]], self.words[partners[rare]])
+        self.pairs = _Seeds(pairs, pairs, item[places], places, matching.sharing_items)
 
     def leaks(self, words: HashedWords) -> list[tuple]:
         """Text, item id, score, similarity, start and stop of the best alignment of each leaking pair."""
@@ -113,50 +151,56 @@ class SeedIndex:
                 best[text, item] = found.score, similarity, shift + found.start, shift + found.stop
         return [(text, self.item_ids[item], *found) for (text, item), found in best.items()]
 
-    @cached_property
-    def _sieve(self) -> np.ndarray:
-        """Marks the upper bits of the seeds' heads, which spares most n-grams the search."""
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[self.heads >> 64 - _SIEVE_BITS] = True
-        return sieve
+    def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Join texts and seeds: where each match begins among their words and among the items', and its halves."""
 
-    def _hits(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join texts and seeds: where each occurrence of a seed begins among their words, and among the items'."""
-        grams = gram_hashes(hashes, self.matching.shortest_seed)
-        at = np.flatnonzero(self._sieve[grams >> 64 - _SIEVE_BITS])
-        first, end = (np.searchsorted(self.heads, grams[at], side) for side in ("left", "right"))
-        at, seeds = np.repeat(at, end - first), ranges(first, end - first)
-        whole = at + self.lengths[seeds] <= bounds[np.searchsorted(bounds, at, "right")]
+        def within_text(at: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+            return at + lengths <= bounds[np.searchsorted(bounds, at, "right")]
+
+        at, places = self.grams.find(gram_hashes(hashes, self.matching.shortest_seed))
+        whole = within_text(at, self.lengths[places])
         for offset in range(self.matching.shortest_seed, self.matching.longest_seed):
-            longer = np.flatnonzero(whole & (self.lengths[seeds] > offset))
-            whole[longer] = hashes[at[longer] + offset] == self.words[self.places[seeds[longer]] + offset]
-        return at[whole], self.places[seeds[whole]]
+            longer = np.flatnonzero(whole & (self.lengths[places] > offset))
+            whole[longer] = hashes[at[longer] + offset] == self.words[places[longer] + offset]
+        yield at[whole], places[whole], np.full(whole.sum(), 2)
+        for gap in _PAIR_GAPS:
+            at, places = self.pairs.find(_pair_hashes(hashes[:-gap], hashes[gap:]))
+            whole = within_text(at, gap + 1)
+            yield at[whole], places[whole], np.full(whole.sum(), 1)
 
     def _passages(self, hashes: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, int]]:
-        """Text, item, start and stop of the stretches around the hits, with room for a copy twice as long."""
-        at, places = self._hits(hashes, bounds)
+        """Text, item, start and stop of the stretches that hold a whole seed, with room for a copy twice as long."""
+        at, places, halves = map(np.concatenate, zip(*self._hits(hashes, bounds)))
         texts, items = np.searchsorted(bounds, at, "right") - 1, np.searchsorted(self.bounds, places, "right") - 1
         reach = 2 * np.diff(self.bounds)[items]
         starts, stops = np.maximum(at - reach, bounds[texts]), np.minimum(at + reach, bounds[texts + 1])
         order = np.lexsort((starts, items))
         texts, items, starts, stops = texts[order], items[order], starts[order], stops[order]
         reached = np.maximum.accumulate(items << 32 | stops)
-        apart = np.cumsum((items << 32 | starts) > np.roll(reached, 1))
-        stretches = pairwise(run_bounds(texts, items, apart))
+        edges = run_bounds(texts, items, np.cumsum((items << 32 | starts) > np.roll(reached, 1)))
+        seeded = np.flatnonzero(sums(halves[order], edges) >= 2)
+        stretches = zip(edges[seeded], edges[seeded + 1])
         return [(texts[first], items[first], starts[first], stops[first:end].max()) for first, end in stretches]
 
 
+def _pair_hashes(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return firsts * np.uint64(MULTIPLIER) + seconds
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The stored rows of `find_leaks`, with the key of each document."""
-    statistics, plain = TermStatistics.count(docs), id_and_text(docs)
+    plain = id_and_text(docs)
     keyed = plain.withColumn("key", row_key(plain))
     items = benchmark.select(benchmark["item_id"].cast("long"), filled(benchmark["text"]).alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0]
     blocks = math.ceil((size or 1) / BLOCK_BYTES)
 
     def scan(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = docs.sparkSession.sparkContext.broadcast(SeedIndex(chosen.toArrow(), statistics, matching))
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        chosen = chosen.sort_by([("item_id", "ascending"), ("text", "ascending")])
+        words = HashedWords.terms(chosen["text"].combine_chunks())
+        seeds = SeedIndex(chosen["item_id"].to_pylist(), words, *count_terms(docs, words.hashes), matching)
+        index = docs.sparkSession.sparkContext.broadcast(seeds)
 
         def search(batch: pa.RecordBatch) -> list:
             texts, *found = list(zip(*index.value.leaks(HashedWords.terms(batch["text"])))) or [()] * 6

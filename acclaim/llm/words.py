@@ -9,13 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acclaim.learning.blocks import shared_value
 from acclaim.llm.batches import Slices, as_bytes, bounds_of, from_bytes, in_slices, map_partitions, owners, run_bounds
 from acclaim.llm.documents import id_and_text
 from acclaim.llm.hashing import string_hashes
 
-COUNTER_BITS = 18
-COUNTERS = 1 << COUNTER_BITS
-
 # Scripts written without spaces get a term per character; other characters outside ASCII must be part of a word.
 _BEYOND_ASCII = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\p{L}\p{M}\p{N}\x00-\x7f]"
 _ASCII_TERMS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
@@ -86,55 +84,26 @@ class HashedWords:
         return distinct & ~text_bits, (distinct & text_bits).view(np.int64), np.diff(bounds)
 
 
-@dataclass(frozen=True)
-class TermStatistics:
-    """How often terms occur in a whole corpus, and in how many documents.
+def count_terms(docs: DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, int]:
+    """Exactly how often each of a bounded number of hashed terms occurs in a whole corpus, and all terms together.
 
-    Terms are hashed to `COUNTERS` counters, so the size is fixed; a rare term may look more frequent than it is.
+    Each task adds up its own documents before the shuffle.
     """
-
-    occurrences: np.ndarray
-    holders: np.ndarray
-    documents: int
-    text_bytes: int
-
-    @classmethod
-    def count(cls, docs: DataFrame) -> "TermStatistics":
-        """Count in one pass. Each task adds up its own documents before the shuffle."""
-        schema = "counter int, occurrences long, holders long"
-        partial = map_partitions(id_and_text(docs).select("text"), _count_terms, schema)
-        table = partial.groupBy("counter").agg(F.sum("occurrences"), F.sum("holders")).toArrow()
-        totals = np.zeros((2, COUNTERS + 1), np.int64)
-        totals[:, table[0].to_numpy()] = table[1].to_numpy(), table[2].to_numpy()
-        text_bytes, documents = totals[:, COUNTERS].tolist()
-        return cls(*totals[:, :COUNTERS], documents, text_bytes)
-
-    @property
-    def mean_length(self) -> float:
-        """Terms per document."""
-        return max(self.occurrences.sum(), 1) / max(self.documents, 1)
-
-    def surprise(self, hashes: np.ndarray) -> np.ndarray:
-        """The bits of information in each term: high for rare terms, with add-one smoothing."""
-        return np.log2((self.occurrences.sum() + COUNTERS) / (self.occurrences[_counters(hashes)] + 1))
-
-    def idf(self, hashes: np.ndarray) -> np.ndarray:
-        """BM25's inverse document frequency of each term, which is always positive."""
-        holders = np.minimum(self.holders[_counters(hashes)], self.documents)
-        return np.log1p((self.documents - holders + 0.5) / (holders + 0.5))
-
-
-def _counters(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> 64 - COUNTER_BITS).view(np.int64)
-
-
-def _count_terms(slices: Slices) -> Iterator[list]:
-    """The counters that a partition touches. One more counter carries its bytes and its number of documents."""
-    totals = np.zeros((2, COUNTERS + 1), np.int64)
-    for batch in slices:
-        terms, _, counts = HashedWords.terms(batch["text"]).postings()
-        np.add.at(totals[0], _counters(terms), counts)
-        np.add.at(totals[1], _counters(terms), 1)
-        totals[:, COUNTERS] += len(as_bytes(batch["text"])[0]), len(batch)
-    touched = np.flatnonzero(totals[1])
-    yield [touched, *totals[:, touched]]
+    wanted, places = np.unique(np.append(hashes, np.uint64(0)), return_inverse=True)
+
+    def count(slices: Slices) -> Iterator[list]:
+        totals = np.zeros(len(shared.value) + 1, np.int64)
+        for batch in slices:
+            terms, counts = np.unique(HashedWords.terms(batch["text"]).hashes, return_counts=True)
+            found = np.searchsorted(shared.value, terms, "right") - 1
+            is_wanted = shared.value[found] == terms
+            totals[found[is_wanted]] += counts[is_wanted]
+            totals[-1] += counts.sum()
+        yield [np.flatnonzero(totals), totals[totals > 0]]
+
+    with shared_value(docs.sparkSession, wanted) as shared:
+        partial = map_partitions(id_and_text(docs).select("text"), count, "place long, count long")
+        table = partial.groupBy("place").agg(F.sum("count")).toArrow()
+    totals = np.zeros(len(wanted) + 1, np.int64)
+    totals[table[0].to_numpy()] = table[1].to_numpy()
+    return totals[places[:-1]], int(totals[-1])

@@ -1,13 +1,16 @@
+from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from acclaim.llm import decontamination
 from acclaim.llm.alignment import align
-from acclaim.llm.decontamination import contamination_report, drop_contaminated, find_leaks
+from acclaim.llm.decontamination import Matching, SeedIndex, contamination_report, drop_contaminated, find_leaks
+from acclaim.llm.words import HashedWords, count_terms
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 
@@ -66,6 +69,39 @@ def test_the_report_has_every_row_and_names_the_closest_item(spark):
     assert {(5, True, 2, 1, 1.0), (8, True, 1, 0, 1.0), (-1, False, 0, None, 0.0)} <= set(map(tuple, report))
 
 
+def leaks_among(texts, items):
+    counts = Counter(term for text in texts for term in brute_force.terms(text))
+    of_items = np.array([counts[term] for item in items for term in brute_force.terms(item)])
+    index = SeedIndex(list(range(len(items))), HashedWords.terms(pa.array(items)), of_items, counts.total(), Matching())
+    return {leak[:2] for leak in index.leaks(HashedWords.terms(pa.array(texts)))}
+
+
+@pytest.mark.parametrize("edit", ["changed", "", "{} added"])
+@pytest.mark.parametrize("period", [2, 3, 4])
+def test_evenly_edited_copies_are_found_like_by_aligning_them(edit, period):
+    items = [prose(number, 12 + 2 * number).split() for number in range(40)]
+    copies = [[edit.format(word) if place % period == 1 else word for place, word in enumerate(own)] for own in items]
+    texts = [f"{prose(100 + number, 200)} {' '.join(own)}" for number, own in enumerate(copies)]
+    terms = [[np.array(brute_force.terms(own)) for own in (" ".join(item), text)] for item, text in zip(items, texts)]
+    passing = {(number, number) for number, own in enumerate(terms) if align(*own).score >= min(len(own[0]), 26)}
+    assert len(passing) >= 15 and leaks_among(texts, [" ".join(own) for own in items]) == passing
+
+
+def test_a_stem_that_a_thousand_items_share_starts_few_alignments(monkeypatch):
+    stem, aligned = prose(1, 10), []
+    items = [f"{stem} " + " ".join(f"own{number}x{place}" for place in range(20)) for number in range(1000)] + [stem]
+    monkeypatch.setattr(decontamination, "align", lambda *pair: aligned.append(pair) or align(*pair))
+    assert leaks_among([f"{stem} {prose(2, 50)}", items[777]], items) == {(0, 1000), (1, 777), (1, 1000)}
+    assert len(aligned) == 2 * (Matching.sharing_items + 1) + 1
+
+
+def test_rarity_comes_from_exact_counts(spark):
+    rows, asked = [(number, prose(number, 500)) for number in range(9)] + [(9, None)], f"{prose(3, 40)} unheard"
+    plain = Counter(term for _, text in rows for term in brute_force.terms(text))
+    counts, total = count_terms(documents(spark, rows), HashedWords.terms(pa.array([asked])).hashes)
+    assert (counts.tolist(), total) == ([plain[term] for term in brute_force.terms(asked)], 4500)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, leaking() + clean())
     kept = drop_contaminated(docs, benchmark(spark))
