@@ -112,7 +112,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how much of it lies in 400 bytes that occur twice, and a checksum of the rest."""
+    """Per document, how much of it lies in 400 bytes that occur twice, and the rest, as checksum and as text."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return find_repeats(read_corpus_table(spark, folder), window=400).select(
         "doc_id",
@@ -120,6 +120,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
