@@ -4,6 +4,7 @@ import argparse
 import inspect
 
 from acclaim.llm import jobs
+from acclaim.scratch import scratch_scope
 from acclaim.session import build_session
 from acclaim.sources.versions import publish
 
@@ -42,7 +43,7 @@ def main() -> None:
     """Run the chosen job in a session of its own, and show or store its result."""
     options = vars(parser().parse_args())
     job, tables, path = (options.pop(name) for name in ("job", "tables", "result"))
-    with build_session() as spark:
+    with build_session() as spark, scratch_scope():
         result = job(spark, tables, **options)
         if path:
             publish(result, path)

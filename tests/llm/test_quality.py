@@ -1,13 +1,16 @@
 import textwrap
+from collections import Counter
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from acclaim.llm import jobs
+from acclaim.llm import jobs, quality_rules
 from acclaim.llm.quality_classifier import score_quality, train_quality_model
-from acclaim.llm.quality_rules import assess_documents, clean_documents
+from acclaim.llm.quality_rules import LineRules, assess_documents, clean_documents
 from acclaim.llm.subwords import SubwordModel, Training, document_features
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
@@ -111,3 +114,45 @@ def test_scores_are_the_softmax_of_averaged_embeddings():
     weights = np.exp(hidden @ model.output + model.bias)
     assert model.probabilities(texts) == pytest.approx(weights[:, 1] / weights.sum(axis=1), abs=1e-6)
     assert model.probabilities(texts[2:3])[0] == model.probabilities(texts)[2]
+
+
+def test_a_training_step_follows_the_numerical_gradient():
+    def trained(rate):
+        return SubwordModel.fit([(rows, shares)], [1], Training(buckets=4, dimensions=3, epochs=1, learning_rate=rate))
+
+    def loss(hidden, bias):
+        logits = hidden @ before.output + bias
+        return np.logaddexp(*logits) - logits[1]
+
+    rows, shares, tiny = np.array([0, 2]), np.array([0.25, 0.75], np.float32), 1e-6
+    before, after = trained(0), trained(0.1)
+    of_hidden = [(loss(tiny * step, 0) - loss(-tiny * step, 0)) / (2 * tiny) for step in np.eye(3)]
+    of_bias = [(loss(np.zeros(3), tiny * step) - loss(np.zeros(3), -tiny * step)) / (2 * tiny) for step in np.eye(2)]
+    assert shares @ after.embeddings[rows] == pytest.approx(-0.1 * np.array(of_hidden), abs=1e-6)
+    assert after.bias == pytest.approx(-0.1 * np.array(of_bias), abs=1e-6) and not after.embeddings[[1, 3]].any()
+
+
+def plain_verdict(text):
+    """The counts and the verdict for a text of short lines, with at least five words required."""
+    words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+    windows = list(zip(words, words[1:], words[2:]))
+    twice = [place for place, window in enumerate(windows) if Counter(windows)[window] > 1]
+    repeats, lost = len({place + offset for place in twice for offset in range(3)}), 0
+    for place, line in enumerate(lines):
+        count, marks = len(line.split()), sum(map(line.count, "#|!"))
+        unpunctuated = not set(line) & set(".!") or marks - 2 > count / 2
+        boilerplate = "click here" in line or (count >= 4 and line in lines[:place])
+        lost += len(line.replace(" ", "")) * (unpunctuated or 5 * line.count("|") >= count or boilerplate)
+    chars, failed = len("".join(words)), len(words) < 5 or 2 * repeats > len(words)
+    counts = len(words), chars, sum(map(text.count, "#|")), len(lines) - len(set(lines)), repeats
+    return *counts, failed, not failed and 100 * lost <= 40 * chars
+
+
+SHORT_LINES = st.lists(st.sampled_from(["a b", "é", "c d e.", "f.", "#!", "|", "click here", ""]), max_size=4)
+
+
+@given(st.lists(st.lists(SHORT_LINES.map(" ".join), max_size=8).map("\n".join), min_size=1, max_size=3))
+@settings(deadline=None, database=None, max_examples=300)
+def test_counts_and_verdicts_equal_those_of_plain_rules(texts):
+    columns = quality_rules._verdicts(pa.array(texts), LineRules(min_words=5))[:7]
+    assert list(zip(*(column.tolist() for column in columns))) == [plain_verdict(text) for text in texts]
