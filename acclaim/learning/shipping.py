@@ -1,9 +1,11 @@
-"""Making this package importable inside tasks, where the learners do their NumPy arithmetic."""
+"""Preparing the Python workers, where the learners do their NumPy arithmetic."""
 
+import gc
 import io
 import threading
 import weakref
 import zipfile
+from functools import cache
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -28,3 +30,12 @@ def ship_package(spark: SparkSession) -> None:
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(files.qualified(spark, path))
         _SUPPLIED.add(context)
+
+
+@cache
+def settle_worker() -> None:
+    """Exempt what a worker has imported from garbage collection. Tasks call this, and the first call counts.
+
+    Spark collects a worker's garbage after every task, and walking all of pandas and Arrow outlasts a short task.
+    """
+    gc.freeze()

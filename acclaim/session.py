@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Training loops come back to the same few hundred plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task reaches its Python worker sooner by a socket file than by TCP. The file's path must be short.
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
