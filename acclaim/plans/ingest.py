@@ -6,9 +6,9 @@ from acclaim.operators import labels
 from acclaim.operators.coverage import folder_coverage, key_coverage
 from acclaim.operators.totals import PRODUCT_KEY
 from acclaim.plans.dataset import Dataset, Source
-from acclaim.runtime import spread
 from acclaim.sources import json_records
 from acclaim.sources.json_folders import JsonFolders
+from acclaim.sources.long_rows import spread_files
 from acclaim.sources.versions import publish
 
 
@@ -52,7 +52,7 @@ def label_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _source_files(data: Dataset) -> DataFrame:
-    return spread(data.table("source_files"), "file_path")
+    return spread_files(data.table("source_files"))
 
 
 def _ingest(data: Dataset, kind: str, output: str | None) -> DataFrame:

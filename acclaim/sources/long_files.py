@@ -21,7 +21,7 @@ _OPENINGS = """if(layout = 'records', array('', '['), array('', '{', '{"":{'))""
 _CLOSING = "if(layout = 'records', ']', '}')"
 _SHAPES = {
     "records": r"(?s)\A\s*+\[()(.*)\]\s*+\z",
-    "columns": rf"(?s)\A\s*+\{{\s*+({_STRING})\s*+:\s*+\{{(.*)\}}\s*+\}}\s*+\z",
+    "columns": rf"(?s)\A\s*+\{{(?:\s*+({_STRING})\s*+:\s*+\{{(.*)\}})?\s*+\}}\s*+\z",
 }
 
 
@@ -29,9 +29,12 @@ def in_chunks(fragments: DataFrame) -> DataFrame:
     """(uri, layout, body, first_line) from stored rows (uri, layout, file_size, piece, place, body).
 
     `piece` and `place` order the fragments of a file. A file whose outline is not that of its layout has no chunks.
+    Any other has at least one, which may be empty.
     """
     entries = run_stages(fragments, [_entries])
-    filled = without_files(entries, entries.where("NOT valid"), "uri").where("filled")
+    outlined = without_files(entries, entries.where("NOT valid"), "uri")
+    filled, blank = outlined.where("filled"), outlined.where("entry = 0 AND NOT filled")
+    empty = blank.selectExpr("uri", "layout", "if(layout = 'records', '[]', '{}') AS body", "0L AS first_line")
     chunk = F.expr(f"record_no DIV {CHUNK_RECORDS} AS chunk")
     cells = "listagg(cell, ',') WITHIN GROUP (ORDER BY entry)"
 
@@ -44,7 +47,7 @@ def in_chunks(fragments: DataFrame) -> DataFrame:
     members = "listagg(name || ':{' || cells || '}', ',') WITHIN GROUP (ORDER BY field)"
     named = lookup(stage(fields), names, ["uri", "field"]).groupBy("uri", "layout", "chunk")
     objects = named.agg(F.expr(f"'{{' || {members} || '}}' AS body"), F.expr("0L AS first_line"))
-    return arrays.unionByName(objects).drop("chunk")
+    return arrays.unionByName(objects).drop("chunk").unionByName(empty)
 
 
 def without_files(rows: DataFrame, faults: DataFrame, file: str) -> DataFrame:
@@ -87,7 +90,7 @@ def _entries(fragments: DataFrame) -> DataFrame:
     )
     row_key = rf"from_json('[' || regexp_extract(cell, r'\A\s*+({_STRING})', 1) || ']', 'array<string>')"
     record_no = f"if(layout = 'records', entry, try_cast(get({row_key}, 0) AS bigint)) AS record_no"
-    # An entry may be blank only where it is all there is in its array or column.
-    alone = "greatest(opened, opened + change) < if(layout = 'records', 1, 2)"
+    # An entry may be blank only where it is all there is in its file or named column.
+    alone = "greatest(opened, opened + change) < if(name = '', 1, 2)"
     valid = f"(shaped AND (opened > 0 OR entry = 0) AND if(filled, record_no IS NOT NULL, {alone})) IS TRUE AS valid"
     return parted.selectExpr("*", record_no, r"cell RLIKE r'\S' AS filled").selectExpr("*", valid)

@@ -5,9 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from acclaim.plans import ingest
-from acclaim.sources import json_folders, json_records, long_files
+from acclaim.sources import json_folders, json_records, long_files, long_rows
 from acclaim.sources.json_folders import JsonFolders
 from acclaim.sources.openings import read_openings
+from acclaim.sources.tables import read_table
 from acclaim.sources.versions import read_published
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows
@@ -150,6 +151,21 @@ def test_long_files_are_read_in_pieces_with_the_same_records(spark, tmp_path, mo
     assert_same_rows(loaded, pa.Table.from_pylist(expected, loaded.schema))
 
 
+def test_long_rows_are_cut_into_short_ones_with_the_same_records_and_faults(spark, tmp_path, monkeypatch):
+    long_lines = "Long/test1/review_1.json", "lines", "\n".join(LINES * 50)
+    others = [("Long/test1/review_2.json", "columns", "{" + " " * 30 + "}"), ("Long/x/y.json", *long_values()[0][1:])]
+    folder = made_up.write_tables(tmp_path, {"source_files": [*FILES, *long_values(), long_lines, *others]})
+    monkeypatch.setattr(long_rows, "WHOLE_ROW_BYTES", 20)
+    monkeypatch.setattr(long_rows, "PIECE_FRAGMENTS", 100)
+    monkeypatch.setattr(long_files, "CHUNK_RECORDS", 16)
+    whole = read_table(spark, folder, "source_files")
+    short = long_rows.spread_files(whole).toArrow()
+    assert max(map(len, short["body"].to_pylist())) < len(long_values()[0][2]) / 10
+    cut = spark.createDataFrame(short)
+    assert_same_rows(json_records.audit(cut).toArrow(), json_records.audit(whole).toArrow())
+    assert_same_rows(json_records.triage(cut, "review").toArrow(), json_records.triage(whole, "review").toArrow())
+
+
 def test_the_layouts_of_long_files_are_guessed_by_the_executors(spark, tmp_path, monkeypatch):
     long_lines = "x y/train/review_1.json", "lines", '{"asin": "A"}\n' * 20_000
     lay_out(tmp_path, [*FILES[:3], long_values()[0], long_values()[7], long_lines])
