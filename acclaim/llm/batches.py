@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from acclaim.learning.shipping import ship_package
+from acclaim.learning.shipping import settle_worker, ship_package
 
 SLICE_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
@@ -34,6 +34,7 @@ def map_partitions(
     fields = to_arrow_schema(declared)
 
     def run(batches: Slices) -> Slices:
+        settle_worker()
         # The worker outlives the task. Arrow shares NumPy's heap, so that what both have freed can be given back.
         pa.set_memory_pool(pa.system_memory_pool())
         for columns in work(in_slices(batches, slice_bytes)):

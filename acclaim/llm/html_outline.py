@@ -25,7 +25,8 @@ FURNITURE_TAGS = frozenset("nav aside footer dialog menu button select svg templ
 FURNITURE_WORDS = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner footer contentinfo sidebar
     complementary widget related share social newsletter subscribe ad ads advert adverts advertisement sponsor
-    sponsored promo cookie cookies consent notice popup modal comment comments response responses reply replies""".split()
+    sponsored promo cookie cookies consent notice popup modal comment comments response responses reply
+    replies""".split()
 )
 # Words that only say where on a page something is, or in what shape.
 LAYOUT_WORDS = frozenset(

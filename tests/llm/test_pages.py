@@ -67,7 +67,9 @@ HOSTED_PAGES = {
         f"{TEXT}\nWhat you need\n{{5}}"
     ),
     f'<article>{STORY}<div class="responses"><p>{{3}}</p></div></article>': TEXT,
-    f'<div class="x">{{5}}</div><div class="y">{STORY}</div><div class="z"><div>{{3}}</div><div>{{4}}</div></div>': TEXT,
+    f'<div class="x">{{5}}</div><div class="y">{STORY}</div><div class="z"><div>{{3}}</div><div>{{4}}</div></div>': (
+        TEXT
+    ),
     '<div class="x"><div class="y"><h1>{0}</h1></div><div class="z">{1}</div><div class="w">{2}</div></div>': TEXT,
     '<div class="x"><header><h1>{0}</h1></header><p>{1}</p><p>{2}</p></div>': TEXT,
 }

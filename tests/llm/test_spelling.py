@@ -16,7 +16,8 @@ def grouped(spark, rows, dominance=10):
 
 
 def test_forms_and_roots_worked_out_by_hand(spark):
-    rows = [("letter", 2000), ("leter", 100), ("leter", 100), ("later", 20), ("latér", 2), ("better", 2000), ("etter", 5)]
+    rows = [("letter", 2000), ("leter", 100), ("leter", 100), ("later", 20), ("latér", 2)]
+    rows += [("better", 2000), ("etter", 5)]
     no_words = [(None, 5), ("lette", None), ("lettr", 0), ("letter$", 9)]
     assert grouped(spark, rows + no_words) == [
         ("better", None, "better", 2000, 2, None),
@@ -41,7 +42,8 @@ def test_crowded_words_of_all_lengths_are_grouped_as_by_trying_every_edit(spark)
 def test_very_long_words_are_compared_whole(spark):
     word = "".join(random.Random(1).choices("ab", k=40_000))
     found = grouped(spark, [(word, 20), (word[:20_000] + word[20_001:], 2), (f"c{word[1:-1]}c", 1)])
-    assert sorted((row.n, row.n_near, row.root == word) for row in found) == [(1, 0, False), (2, 1, True), (20, 1, True)]
+    expected = [(1, 0, False), (2, 1, True), (20, 1, True)]
+    assert sorted((row.n, row.n_near, row.root == word) for row in found) == expected
 
 
 def test_the_words_of_odd_documents_are_grouped(spark, tmp_path):

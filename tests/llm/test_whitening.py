@@ -24,7 +24,8 @@ def assert_decomposed(matrix):
     exact = np.linalg.svd(matrix, compute_uv=False)
     np.testing.assert_allclose(np.sqrt(squares), exact, atol=1e-13 * exact[0])
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(vectors.shape[1]), atol=1e-13)
-    np.testing.assert_allclose(matrix.T @ matrix @ vectors, vectors * squares[: vectors.shape[1]], atol=1e-12 * squares[0])
+    stretched = vectors * squares[: vectors.shape[1]]
+    np.testing.assert_allclose(matrix.T @ matrix @ vectors, stretched, atol=1e-12 * squares[0])
     assert vectors.shape[1] >= (exact > 1e-12 * exact[0]).sum()
 
 
