@@ -4,6 +4,9 @@ All that is known about documents stays in the table of shards: their ids, their
 A pass broadcasts a block of seeds, and every task lists their best hits in its shards. The lists are merged in a tree,
 whose last task fills the windows. The shards are then written anew with their pieces, and without what is used up.
 Blocks, lists and pieces are bounded by the constants below, whatever the size of the corpus.
+
+Shards are dealt by a hash, so each task holds about an equal share of a seed's best hits, and lists little more than
+that. A merged list counts only as far as no task's own has ended, which keeps it exact however the hits are spread.
 """
 
 import math
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from acclaim.learning.blocks import shared_value
 from acclaim.llm.batches import Slices, map_partitions, map_slices, rows_of
-from acclaim.llm.retrieval import HIT, POSITION_BITS, BestHits, Bm25, InvertedIndex, Queries
+from acclaim.llm.retrieval import HIT, SHARD_BITS, BestHits, Bm25, InvertedIndex, Queries, positions_of, shards_of
 from acclaim.runtime import stage
 from acclaim.scratch import release, scratch_scope
 from acclaim.sizes import size_of
@@ -25,8 +28,7 @@ from acclaim.sizes import size_of
 # The hits that a pass lists for all of its seeds together, and the terms of all of them but the last.
 PASS_HITS = 1 << 20
 PASS_TERMS = 1 << 20
-# The hits per seed at first, and at least. Lists grow while seeds compete for the same documents, and shrink otherwise.
-FIRST_DEPTH = 512
+# The fewest hits per seed. Lists grow while seeds compete for the same documents, and shrink otherwise.
 LEAST_DEPTH = 128
 # So many tasks' lists are merged at a time.
 FAN_IN = 16
@@ -36,7 +38,8 @@ SHARDS = "shard long, doc_ids array<long>, sizes array<long>, left array<long>,
 # `length` tokens of a document that had `left` ones, and where they go.
 PIECE = np.dtype([(name, "i8") for name in ("doc", "left", "length", "sequence", "offset")])
 
-_POSITION_MASK = (1 << POSITION_BITS) - 1
+# A task lists this many standard deviations more hits than its expected share.
+_SPARE_DEVIATIONS = 3
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class Filling:
 
     def place(self, shards: DataFrame, tokens: int, first_sequence: int) -> DataFrame:
         """Stage `(shard, pieces)` once all the `tokens` that stored rows of `SHARDS` have left are placed."""
-        given, sequence, depth = shards, first_sequence, FIRST_DEPTH
+        given, sequence, depth = shards, first_sequence, LEAST_DEPTH
         with scratch_scope() as overall:
             while tokens:
                 with scratch_scope() as this_pass:
@@ -70,12 +73,14 @@ class Filling:
         """The pieces of the seeds' windows, in sequences from `first` on, and the number of seeds that must wait."""
         count, window = len(seeds), self.window
         opening = list(zip(seeds["doc"].to_pylist(), seeds["left"].to_pylist()))
+        searched = _per_core(shards.select("shard", "index", "left"))
+        own_depth = _task_depth(depth, searched.rdd.getNumPartitions())
 
         def search(slices: Slices) -> Iterator[list]:
-            found = BestHits(count, depth)
+            found = BestHits(count, own_depth)
             for shard, index, left in rows_of(slices):
                 found.search(queries.value, shard.as_py(), InvertedIndex.load(index.as_py()), left.values.to_numpy())
-            yield [[found.best().tobytes()]]
+            yield [[found.marked().tobytes()]]
 
         def merged(slices: Slices) -> BestHits:
             found = BestHits(count, depth)
@@ -88,7 +93,7 @@ class Filling:
             yield [[pieces.tobytes()], [postponed]]
 
         with shared_value(shards.sparkSession, self._queries(shards, seeds["doc"].to_numpy())) as queries:
-            lists = stage(map_partitions(_per_core(shards.select("shard", "index", "left")), search, "hits binary"))
+            lists = stage(map_partitions(searched, search, "hits binary"))
         while size_of(lists).rows > FAN_IN:
             fewer = lists.coalesce(math.ceil(size_of(lists).rows / FAN_IN))
             lists = stage(map_partitions(fewer, lambda slices: [[[merged(slices).best().tobytes()]]], "hits binary"))
@@ -100,10 +105,10 @@ class Filling:
 
         def list_terms(slices: Slices) -> Iterator[list]:
             for shard, stored in rows_of(slices):
-                if len(own := np.flatnonzero(seeds >> POSITION_BITS == shard.as_py())):
+                if len(own := np.flatnonzero(shards_of(seeds) == shard.as_py())):
                     index = InvertedIndex.load(stored.as_py())
                     query_of = np.full(len(index.lengths), -1, np.int32)
-                    query_of[seeds[own] & _POSITION_MASK] = own
+                    query_of[positions_of(seeds[own])] = own
                     index = index.only(query_of >= 0)
                     yield [query_of[index.docs], np.repeat(index.terms, index.holders)]
 
@@ -146,30 +151,31 @@ def fill_windows(
     return np.array(pieces, PIECE), postponed
 
 
-def positions_of(pieces: np.ndarray) -> np.ndarray:
-    """Where the document of each piece stands in its shard."""
-    return pieces["doc"] & _POSITION_MASK
+def _task_depth(depth: int, tasks: int) -> int:
+    """How many hits, end mark included, each of so many tasks lists for a seed that needs `depth` in all."""
+    share = depth / tasks
+    return min(depth, math.ceil(share + _SPARE_DEVIATIONS * (math.sqrt(share) + 1))) + 1
 
 
 def _next_seeds(shards: DataFrame, most: int) -> pa.Table:
     """`doc` and `left` of the unused documents with the fewest terms, which have the least choice of neighbours."""
     listed = shards.selectExpr("shard", "posexplode(arrays_zip(sizes, doc_ids, left))")
-    unused = listed.selectExpr("col.*", f"shiftleft(shard, {POSITION_BITS}) + pos AS doc").where("left > 0")
+    unused = listed.selectExpr("col.*", f"shiftleft(bigint(pos), {SHARD_BITS}) + shard AS doc").where("left > 0")
     first = unused.orderBy("sizes", "doc_ids", "doc").limit(most).toArrow()
     return first[: np.searchsorted(np.cumsum(first["sizes"].to_numpy()), PASS_TERMS) + 1]
 
 
 def _with_pieces(shards: DataFrame, pieces: np.ndarray) -> DataFrame:
     def update(slices: Slices) -> Iterator[list]:
-        docs = np.ascontiguousarray(placed.value["doc"]) >> POSITION_BITS
+        homes = shards_of(placed.value["doc"])
         for shard, doc_ids, sizes, before, index, earlier in rows_of(slices):
-            own = placed.value[slice(*np.searchsorted(docs, [shard.as_py(), shard.as_py() + 1]))]
+            own = placed.value[slice(*np.searchsorted(homes, [shard.as_py(), shard.as_py() + 1]))]
             left = before.values.to_numpy().copy()
-            np.subtract.at(left, positions_of(own), own["length"])
+            np.subtract.at(left, positions_of(own["doc"]), own["length"])
             unused = InvertedIndex.load(index.as_py()).only(left > 0).dump() if len(own) else index.as_py()
             yield [[shard], [doc_ids], [sizes], [left], [unused], [earlier.as_py() + own.tobytes()]]
 
-    with shared_value(shards.sparkSession, pieces[np.argsort(pieces["doc"], kind="stable")]) as placed:
+    with shared_value(shards.sparkSession, pieces[np.argsort(shards_of(pieces["doc"]), kind="stable")]) as placed:
         return stage(map_partitions(shards, update, SHARDS))
 
 

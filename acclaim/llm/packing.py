@@ -18,8 +18,18 @@ from pyspark.sql import functions as F
 
 from acclaim.llm.batches import Slices, bounds_of, from_bytes, map_partitions, owners, ranges, rows_of
 from acclaim.llm.documents import id_and_text
-from acclaim.llm.filling import PIECE, SHARDS, Filling, positions_of
-from acclaim.llm.retrieval import POSITION_BITS, Bm25, InvertedIndex, Retrieval, dump_arrays, load_arrays, narrow
+from acclaim.llm.filling import PIECE, SHARDS, Filling
+from acclaim.llm.retrieval import (
+    POSITION_BITS,
+    SHARD_BITS,
+    Bm25,
+    InvertedIndex,
+    Retrieval,
+    dump_arrays,
+    load_arrays,
+    narrow,
+    positions_of,
+)
 from acclaim.llm.tokenizing import TOKEN, encode_documents, tokenizer_path
 from acclaim.llm.words import HashedWords
 from acclaim.operators.numbering import totals_before
@@ -111,13 +121,13 @@ def _cut(window: int, slices: Slices) -> Iterator[list]:
     for doc_ids, sizes, ids, placed, first in rows_of(slices):
         tokens = sizes.values.to_numpy()
         counts = tokens // window
-        whole = np.zeros(counts.sum(), PIECE)
-        whole["doc"], whole["length"] = owners(bounds_of(counts)), window
-        whole["left"] = tokens[whole["doc"]] - window * ranges(np.zeros_like(counts), counts)
+        whole, positions = np.zeros(counts.sum(), PIECE), owners(bounds_of(counts))
+        whole["doc"], whole["length"] = positions << SHARD_BITS, window
+        whole["left"] = tokens[positions] - window * ranges(np.zeros_like(counts), counts)
         whole["sequence"] = first.as_py() + np.arange(len(whole))
         pieces = np.append(whole, np.frombuffer(placed.as_py(), PIECE))
-        pieces = pieces[np.lexsort((-pieces["left"], positions_of(pieces)))]
-        docs, cut = positions_of(pieces), bounds_of(pieces["length"])
+        pieces = pieces[np.lexsort((-pieces["left"], positions_of(pieces["doc"])))]
+        docs, cut = positions_of(pieces["doc"]), bounds_of(pieces["length"])
         extent = tokens[docs] - pieces["left"], pieces["length"], tokens[docs]
         content = from_bytes(next(load_arrays(ids.as_py())).astype(TOKEN), cut)
         yield [doc_ids.values.take(docs), *extent, pieces["sequence"], pieces["offset"], content]

@@ -15,9 +15,11 @@ import numpy as np
 from acclaim.llm.batches import bounds_of, ranges, run_bounds, sums
 from acclaim.llm.words import HashedWords
 
-# A document's number is that of its shard, followed by this many bits for its position there.
+# A document's number is its position in its shard, followed by the shard's number. So ties favour no shard.
 POSITION_BITS = 18
+SHARD_BITS = 63 - POSITION_BITS
 # The place of a `query` in its block, and the score, number and `left` tokens of a document that it has found.
+# A hit without tokens is an *end mark*: some task's list stops there, so worse hits than that may be missing.
 HIT = np.dtype([("query", "u2"), ("score", "f4"), ("doc", "i8"), ("left", "u4")])
 
 _CELLS = 1 << 20
@@ -161,7 +163,7 @@ class BestHits:
     def search(self, queries: Queries, shard: int, index: InvertedIndex, left: np.ndarray) -> None:
         """Take in those documents of a shard that have tokens `left`."""
         for positions, scores in index.scores(queries, np.flatnonzero(left)):
-            docs = shard << POSITION_BITS | positions
+            docs = positions << SHARD_BITS | shard
             bars = np.where(docs[0] < self._least_docs, np.nextafter(self._least_scores, -1), self._least_scores)
             cells = np.flatnonzero(scores > bars)
             rows, hits = cells // queries.size, np.empty(len(cells), HIT)
@@ -193,13 +195,31 @@ class BestHits:
         self._parts = [hits.take(np.append(np.flatnonzero(keys < 0), tied[spare > 0]))]
         return self._parts[0]
 
+    def marked(self) -> np.ndarray:
+        """`best`, with the last hit of each full list as its end mark, so that it can be merged into a longer one."""
+        hits = self.best().copy()
+        queries = hits["query"]
+        hits["left"][(hits["doc"] == self._least_docs[queries]) & (hits["score"] == self._least_scores[queries])] = 0
+        return hits
+
     def ranked(self) -> Iterator[np.ndarray]:
-        """For one query after the other, its best hits from the best down."""
+        """For one query after the other, its best hits from the best down, and up to the first end mark."""
         hits = self.best()
         hits = hits.take(np.argsort(hits["query"], kind="stable"))
         for first, end in pairwise(np.searchsorted(hits["query"], np.arange(len(self._least_docs) + 1))):
             own = hits[first:end]
-            yield own.take(np.lexsort((own["doc"], -own["score"])))
+            own = own.take(np.lexsort((own["doc"], -own["score"])))
+            yield own if own["left"].all() else own[: own["left"].argmin()]
+
+
+def shards_of(docs: np.ndarray) -> np.ndarray:
+    """The shard of each document number."""
+    return docs & (1 << SHARD_BITS) - 1
+
+
+def positions_of(docs: np.ndarray) -> np.ndarray:
+    """Where each document stands in its shard."""
+    return docs >> SHARD_BITS
 
 
 def narrow(values: np.ndarray) -> np.ndarray:

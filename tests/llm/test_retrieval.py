@@ -55,12 +55,19 @@ def test_seeds_find_their_best_neighbours_in_any_shard_and_lists_are_merged_in_s
 
 
 def test_a_seed_that_runs_out_of_neighbours_searches_again_with_longer_lists(spark, monkeypatch):
-    for name, value in {"PASS_HITS": 16, "FIRST_DEPTH": 2, "LEAST_DEPTH": 2}.items():
+    for name, value in {"PASS_HITS": 16, "LEAST_DEPTH": 2}.items():
         monkeypatch.setattr(filling, name, value)
     texts = [prose(number, 5 + number, "abc") for number in range(14)] + ["a b c"] * 7
     assert len(greedy_sequences(spark, texts, 96, Retrieval(shard_bytes=1500))) > 2
 
 
+def test_no_neighbour_is_passed_over_when_the_tasks_list_too_few(spark, monkeypatch):
+    for name, value in {"PASS_HITS": 200, "LEAST_DEPTH": 8, "_task_depth": lambda depth, _: depth // 2}.items():
+        monkeypatch.setattr(filling, name, value)
+    texts = [prose(number, 30 + number, "abc") for number in range(24)]
+    assert len(greedy_sequences(spark, texts, 128, Retrieval(shard_bytes=2000))) > 10
+
+
 def test_the_lightest_terms_of_a_long_seed_count(spark):
     heavy, light = " ".join(f"heavy{number}" for number in range(70)), "pale faint"
     texts = [f"{heavy} {heavy} {light}", *(f"{own} {prose(0, 120)}" for own in ("nothing shared", light, heavy))]
@@ -89,3 +96,17 @@ def test_the_best_hits_are_those_of_sorting_all_whatever_their_order(found, dept
     for hit in draw.sample(hits, len(hits)):
         best.add(np.array([hit], HIT))
     assert [own.tolist() for own in best.ranked()] == [own[:depth] for own in expected]
+
+
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3))), st.integers(1, 4), st.integers(1, 8))
+@settings(deadline=None, database=None)
+def test_short_lists_merge_into_a_gapless_start_of_the_whole_ranking(found, own_depth, depth):
+    tasks, merged = [BestHits(1, own_depth) for _ in range(3)], BestHits(1, depth)
+    hits = [(0, score, doc, 1) for doc, (_, score) in enumerate(found)]
+    for (task, _), hit in zip(found, hits):
+        tasks[task].add(np.array([hit], HIT))
+    for task in tasks:
+        merged.add(task.marked())
+    (ranked,) = merged.ranked()
+    assert ranked.tolist() == sorted(hits, key=lambda hit: -hit[1])[: len(ranked)]
+    assert len(ranked) >= min(own_depth - 1, depth, len(hits))
