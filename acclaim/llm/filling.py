@@ -1,6 +1,6 @@
 """Filling windows with the best unused BM25 neighbours of their seeds, a block of seeds per pass over the index.
 
-All that is known about documents stays in the table of shards: their ids, their index and the tokens they have `left`.
+All that is known about documents stays in the table of shards: their index and the tokens they have `left`.
 A pass broadcasts a block of seeds, and every task lists their best hits in its shards. The lists are merged in a tree,
 whose last task fills the windows. The shards are then written anew with their pieces, and without what is used up.
 Blocks, lists and pieces are bounded by the constants below, whatever the size of the corpus.
@@ -23,7 +23,7 @@ from acclaim.llm.batches import Slices, map_partitions, map_slices, rows_of
 from acclaim.llm.retrieval import HIT, SHARD_BITS, BestHits, Bm25, InvertedIndex, Queries, positions_of, shards_of
 from acclaim.runtime import stage
 from acclaim.scratch import release, scratch_scope
-from acclaim.sizes import size_of
+from acclaim.sizes import size_bound, size_of
 
 # The hits that a pass lists for all of its seeds together, and the terms of all of them but the last.
 PASS_HITS = 1 << 20
@@ -33,12 +33,13 @@ LEAST_DEPTH = 128
 # So many tasks' lists are merged at a time.
 FAN_IN = 16
 
-# Per document its id, its number of distinct terms as `sizes` and its unplaced tokens, and the pieces placed so far.
-SHARDS = "shard long, doc_ids array<long>, sizes array<long>, left array<long>, index binary, pieces binary"
+# Per document its number of distinct terms as `sizes` and its unplaced tokens; the positions of the unused documents
+# by size as `queue`; and the pieces placed so far.
+SHARDS = "shard long, sizes array<long>, left array<long>, queue array<long>, index binary, pieces binary"
 # `length` tokens of a document that had `left` ones, and where they go.
 PIECE = np.dtype([(name, "i8") for name in ("doc", "left", "length", "sequence", "offset")])
 
-# A task lists this many standard deviations more hits than its expected share.
+# A task or shard lists this many standard deviations more than its expected share.
 _SPARE_DEVIATIONS = 3
 
 
@@ -74,7 +75,7 @@ class Filling:
         count, window = len(seeds), self.window
         opening = list(zip(seeds["doc"].to_pylist(), seeds["left"].to_pylist()))
         searched = _per_core(shards.select("shard", "index", "left"))
-        own_depth = _task_depth(depth, searched.rdd.getNumPartitions())
+        own_depth = _share(depth, searched.rdd.getNumPartitions())
 
         def search(slices: Slices) -> Iterator[list]:
             found = BestHits(count, own_depth)
@@ -151,29 +152,30 @@ def fill_windows(
     return np.array(pieces, PIECE), postponed
 
 
-def _task_depth(depth: int, tasks: int) -> int:
-    """How many hits, end mark included, each of so many tasks lists for a seed that needs `depth` in all."""
-    share = depth / tasks
-    return min(depth, math.ceil(share + _SPARE_DEVIATIONS * (math.sqrt(share) + 1))) + 1
+def _share(wanted: int, parts: int) -> int:
+    """How many of its best each of so many random parts lists for the `wanted` best of all, with one to spare."""
+    expected = wanted / parts
+    return min(wanted, math.ceil(expected + _SPARE_DEVIATIONS * (math.sqrt(expected) + 1))) + 1
 
 
 def _next_seeds(shards: DataFrame, most: int) -> pa.Table:
-    """`doc` and `left` of the unused documents with the fewest terms, which have the least choice of neighbours."""
-    listed = shards.selectExpr("shard", "posexplode(arrays_zip(sizes, doc_ids, left))")
-    unused = listed.selectExpr("col.*", f"shiftleft(bigint(pos), {SHARD_BITS}) + shard AS doc").where("left > 0")
-    first = unused.orderBy("sizes", "doc_ids", "doc").limit(most).toArrow()
-    return first[: np.searchsorted(np.cumsum(first["sizes"].to_numpy()), PASS_TERMS) + 1]
+    """`doc` and `left` of the queues' heads with the fewest terms, which have the least choice of neighbours."""
+    heads = shards.selectExpr("*", f"explode(slice(queue, 1, {_share(most, size_bound(shards).rows)})) AS pos")
+    number = f"shiftleft(pos, {SHARD_BITS}) + shard AS doc"
+    listed = heads.selectExpr(number, "sizes[pos] AS size", "`left`[pos] AS left")
+    first = listed.orderBy("size", "doc").limit(most).toArrow()
+    return first[: np.searchsorted(np.cumsum(first["size"].to_numpy()), PASS_TERMS) + 1]
 
 
 def _with_pieces(shards: DataFrame, pieces: np.ndarray) -> DataFrame:
     def update(slices: Slices) -> Iterator[list]:
         homes = shards_of(placed.value["doc"])
-        for shard, doc_ids, sizes, before, index, earlier in rows_of(slices):
+        for shard, sizes, before, queued, index, earlier in rows_of(slices):
             own = placed.value[slice(*np.searchsorted(homes, [shard.as_py(), shard.as_py() + 1]))]
-            left = before.values.to_numpy().copy()
+            left, queue = before.values.to_numpy().copy(), queued.values.to_numpy()
             np.subtract.at(left, positions_of(own["doc"]), own["length"])
             unused = InvertedIndex.load(index.as_py()).only(left > 0).dump() if len(own) else index.as_py()
-            yield [[shard], [doc_ids], [sizes], [left], [unused], [earlier.as_py() + own.tobytes()]]
+            yield [[shard], [sizes], [left], [queue[left[queue] > 0]], [unused], [earlier.as_py() + own.tobytes()]]
 
     with shared_value(shards.sparkSession, pieces[np.argsort(shards_of(pieces["doc"]), kind="stable")]) as placed:
         return stage(map_partitions(shards, update, SHARDS))

@@ -36,12 +36,13 @@ from acclaim.operators.numbering import totals_before
 from acclaim.operators.skew import with_salt
 from acclaim.runtime import stage
 from acclaim.scratch import scratch_scope
+from acclaim.sizes import part_of
 
 _PORTION_BITS = 16
 # Even an empty document takes this much room in a shard.
 _ROW_BYTES = 64
-# Beside what `filling` needs: a shard's `words` and `whole` windows, and its documents' numbers of tokens and ids.
-_CONTENT = {"words": "long", "whole": "long", "tokens": "array<long>", "ids": "binary"}
+# Beside what `filling` needs: a shard's `words` and `whole` windows, and its documents with their tokens.
+_CONTENT = {"words": "long", "whole": "long", "doc_ids": "array<long>", "tokens": "array<long>", "ids": "binary"}
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -50,8 +51,8 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the ids of all documents, each followed by `end_id`, into pieces that fill sequences of `window` tokens.
 
-    A long document first fills as many whole windows as it can. Then one unused document after the other, from the
-    fewest distinct terms up, is the seed of a window, which its best unused neighbours in the whole corpus fill. The
+    A long document first fills as many whole windows as it can. Then one unused document after the other, those with
+    few distinct terms first, is the seed of a window, which its best unused neighbours in the whole corpus fill. The
     one that overflows is cut, and its rest stays unused. Only the very last sequence is short.
 
     A row is a piece: `length` ids from `start` of a document with `doc_tokens` ids, at `offset` in `sequence_id`; `ids`
@@ -66,7 +67,7 @@ def pack_documents(
     documents, words, whole, left = stored.selectExpr(*(f"coalesce(sum({own}), 0)" for own in amounts)).first()
     with scratch_scope() as scope:
         filling = Filling(window, Bm25(retrieval, documents, words), stage(shared_terms(stored)))
-        placed = scope.keep(filling.place(stored.drop(*_CONTENT), left, whole))
+        placed = scope.keep(filling.place(part_of(stored, stored.drop(*_CONTENT)), left, whole))
     stretches = stored.select("shard", "whole", F.shiftright("shard", _PORTION_BITS + 10).alias("stretch"))
     numbered = totals_before(stretches, {"first": "whole"}, [], "stretch", ["shard"]).select("shard", "first")
     joined = stored.select("shard", "doc_ids", "tokens", "ids").join(placed, "shard").join(numbered, "shard")
@@ -105,8 +106,10 @@ def _index_shards(docs: DataFrame, window: int, end_id: int, tokenizer: str, ret
             for key, (doc_ids, texts) in enumerate(portions, shard << _PORTION_BITS):
                 ids, bounds = encode_documents(tokenizer, texts, end_id)
                 made, (whole, left) = InvertedIndex.of(HashedWords.terms(texts)), np.divmod(np.diff(bounds), window)
-                unplaced = key, doc_ids, np.bincount(made.docs, minlength=len(texts)), left, made.dump(), b""
-                content = int(made.lengths.sum()), whole.sum(), np.diff(bounds), dump_arrays(narrow(ids))
+                sizes = np.bincount(made.docs, minlength=len(texts))
+                queue = np.argsort(sizes, kind="stable")
+                unplaced = key, sizes, left, queue[left[queue] > 0], made.dump(), b""
+                content = int(made.lengths.sum()), whole.sum(), doc_ids, np.diff(bounds), dump_arrays(narrow(ids))
                 yield [[value] for value in (*unplaced, *content)]
 
     hashed = with_salt(plain.withColumn("hash", F.xxhash64("doc_id", "text")), ["hash"], "salt")

@@ -62,7 +62,7 @@ def test_a_seed_that_runs_out_of_neighbours_searches_again_with_longer_lists(spa
 
 
 def test_no_neighbour_is_passed_over_when_the_tasks_list_too_few(spark, monkeypatch):
-    for name, value in {"PASS_HITS": 200, "LEAST_DEPTH": 8, "_task_depth": lambda depth, _: depth // 2}.items():
+    for name, value in {"PASS_HITS": 200, "LEAST_DEPTH": 8, "_share": lambda wanted, _: wanted // 3 + 1}.items():
         monkeypatch.setattr(filling, name, value)
     texts = [prose(number, 30 + number, "abc") for number in range(24)]
     assert len(greedy_sequences(spark, texts, 128, Retrieval(shard_bytes=2000))) > 10
