@@ -5,17 +5,20 @@ A pass broadcasts a block of seeds, and every task lists their best hits in its
 whose last task fills the windows. The shards are then written anew with their pieces, and without what is used up.
 Blocks, lists and pieces are bounded by the constants below, whatever the size of the corpus.
 
-Shards are dealt by a hash, so each task holds about an equal share of a seed's best hits, and lists little more than
-that. A merged list counts only as far as no task's own has ended, which keeps it exact however the hits are spread.
+Shards are dealt by a hash, so each task holds about an equal share of a seed's best hits and lists only some more.
+Should its list end within the merged one, the search is repeated with longer lists. So the result is exact, and the
+same on any number of cores.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from acclaim.learning.blocks import shared_value
@@ -41,6 +44,8 @@ PIECE = np.dtype([(name, "i8") for name in ("doc", "left", "length", "sequence",
 
 # A task or shard lists this many standard deviations more than its expected share.
 _SPARE_DEVIATIONS = 3
+# A task may have this many times the shards of an average one.
+_UNEVENNESS = 2
 
 
 @dataclass(frozen=True)
@@ -72,34 +77,22 @@ class Filling:
 
     def _fill(self, shards: DataFrame, seeds: pa.Table, depth: int, tokens: int, first: int) -> tuple[np.ndarray, int]:
         """The pieces of the seeds' windows, in sequences from `first` on, and the number of seeds that must wait."""
-        count, window = len(seeds), self.window
+        merge, window = partial(_merged, len(seeds), depth), self.window
         opening = list(zip(seeds["doc"].to_pylist(), seeds["left"].to_pylist()))
-        searched = _per_core(shards.select("shard", "index", "left"))
-        own_depth = _share(depth, searched.rdd.getNumPartitions())
-
-        def search(slices: Slices) -> Iterator[list]:
-            found = BestHits(count, own_depth)
-            for shard, index, left in rows_of(slices):
-                found.search(queries.value, shard.as_py(), InvertedIndex.load(index.as_py()), left.values.to_numpy())
-            yield [[found.marked().tobytes()]]
-
-        def merged(slices: Slices) -> BestHits:
-            found = BestHits(count, depth)
-            for (hits,) in rows_of(slices):
-                found.add(np.frombuffer(hits.as_buffer(), HIT))
-            return found
 
         def fill(slices: Slices) -> Iterator[list]:
-            pieces, postponed = fill_windows(opening, merged(slices).ranked(), window, tokens, first)
-            yield [[pieces.tobytes()], [postponed]]
+            if (found := merge(slices)).is_complete():
+                pieces, postponed = fill_windows(opening, found.ranked(), window, tokens, first)
+                yield [[pieces.tobytes()], [postponed]]
 
+        searched, filled = _per_core(shards.select("shard", "index", "left")), []
+        own_depth = min(_share(_UNEVENNESS * depth, searched.rdd.getNumPartitions()), depth + 1)
         with shared_value(shards.sparkSession, self._queries(shards, seeds["doc"].to_numpy())) as queries:
-            lists = stage(map_partitions(searched, search, "hits binary"))
-        while size_of(lists).rows > FAN_IN:
-            fewer = lists.coalesce(math.ceil(size_of(lists).rows / FAN_IN))
-            lists = stage(map_partitions(fewer, lambda slices: [[[merged(slices).best().tobytes()]]], "hits binary"))
-        ((pieces, postponed),) = map_partitions(lists.coalesce(1), fill, "pieces binary, postponed long").collect()
-        return np.frombuffer(pieces, PIECE), postponed
+            while not filled:
+                lists = _merged_to_few(stage(_search(searched, queries, own_depth)), merge)
+                filled = map_partitions(lists.coalesce(1), fill, "pieces binary, postponed long").collect()
+                own_depth = min(4 * own_depth, depth + 1)
+        return np.frombuffer(filled[0].pieces, PIECE), filled[0].postponed
 
     def _queries(self, shards: DataFrame, seeds: np.ndarray) -> Queries:
         """The seeds' terms from the index, with their document counts from the vocabulary."""
@@ -152,6 +145,32 @@ def fill_windows(
     return np.array(pieces, PIECE), postponed
 
 
+def _search(shards: DataFrame, queries: Broadcast, depth: int) -> DataFrame:
+    """A row per task, with the `depth` best `hits` of every query in its shards."""
+
+    def search(slices: Slices) -> Iterator[list]:
+        found = BestHits(queries.value.size, depth)
+        for shard, index, left in rows_of(slices):
+            found.search(queries.value, shard.as_py(), InvertedIndex.load(index.as_py()), left.values.to_numpy())
+        yield [[found.marked().tobytes()]]
+
+    return map_partitions(shards, search, "hits binary")
+
+
+def _merged(queries: int, depth: int, lists: Slices) -> BestHits:
+    found = BestHits(queries, depth)
+    for (hits,) in rows_of(lists):
+        found.add(np.frombuffer(hits.as_buffer(), HIT))
+    return found
+
+
+def _merged_to_few(lists: DataFrame, merge: Callable[[Slices], BestHits]) -> DataFrame:
+    while size_of(lists).rows > FAN_IN:
+        fewer = lists.coalesce(math.ceil(size_of(lists).rows / FAN_IN))
+        lists = stage(map_partitions(fewer, lambda slices: [[[merge(slices).best().tobytes()]]], "hits binary"))
+    return lists
+
+
 def _share(wanted: int, parts: int) -> int:
     """How many of its best each of so many random parts lists for the `wanted` best of all, with one to spare."""
     expected = wanted / parts

@@ -202,14 +202,17 @@ class BestHits:
         hits["left"][(hits["doc"] == self._least_docs[queries]) & (hits["score"] == self._least_scores[queries])] = 0
         return hits
 
+    def is_complete(self) -> bool:
+        """Whether no end mark is among the best hits, so that none of them can be missing."""
+        return bool(self.best()["left"].all())
+
     def ranked(self) -> Iterator[np.ndarray]:
-        """For one query after the other, its best hits from the best down, and up to the first end mark."""
+        """For one query after the other, its best hits from the best down."""
         hits = self.best()
         hits = hits.take(np.argsort(hits["query"], kind="stable"))
         for first, end in pairwise(np.searchsorted(hits["query"], np.arange(len(self._least_docs) + 1))):
             own = hits[first:end]
-            own = own.take(np.lexsort((own["doc"], -own["score"])))
-            yield own if own["left"].all() else own[: own["left"].argmin()]
+            yield own.take(np.lexsort((own["doc"], -own["score"])))
 
 
 def shards_of(docs: np.ndarray) -> np.ndarray:

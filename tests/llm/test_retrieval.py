@@ -62,8 +62,7 @@ def test_a_seed_that_runs_out_of_neighbours_searches_again_with_longer_lists(spa
 
 
 def test_no_neighbour_is_passed_over_when_the_tasks_list_too_few(spark, monkeypatch):
-    for name, value in {"PASS_HITS": 200, "LEAST_DEPTH": 8, "_share": lambda wanted, _: wanted // 3 + 1}.items():
-        monkeypatch.setattr(filling, name, value)
+    monkeypatch.setattr(filling, "_UNEVENNESS", 0)
     texts = [prose(number, 30 + number, "abc") for number in range(24)]
     assert len(greedy_sequences(spark, texts, 128, Retrieval(shard_bytes=2000))) > 10
 
@@ -100,7 +99,7 @@ def test_the_best_hits_are_those_of_sorting_all_whatever_their_order(found, dept
 
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3))), st.integers(1, 4), st.integers(1, 8))
 @settings(deadline=None, database=None)
-def test_short_lists_merge_into_a_gapless_start_of_the_whole_ranking(found, own_depth, depth):
+def test_short_lists_merge_into_the_best_of_all_or_are_found_incomplete(found, own_depth, depth):
     tasks, merged = [BestHits(1, own_depth) for _ in range(3)], BestHits(1, depth)
     hits = [(0, score, doc, 1) for doc, (_, score) in enumerate(found)]
     for (task, _), hit in zip(found, hits):
@@ -108,5 +107,5 @@ def test_short_lists_merge_into_a_gapless_start_of_the_whole_ranking(found, own_
     for task in tasks:
         merged.add(task.marked())
     (ranked,) = merged.ranked()
-    assert ranked.tolist() == sorted(hits, key=lambda hit: -hit[1])[: len(ranked)]
-    assert len(ranked) >= min(own_depth - 1, depth, len(hits))
+    assert merged.is_complete() == (ranked.tolist() == sorted(hits, key=lambda hit: -hit[1])[:depth])
+    assert merged.is_complete() or own_depth <= depth
