@@ -20,15 +20,15 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Training loops come back to the same few hundred plans; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A task reaches its Python worker sooner by a socket file than by TCP. The file's path must be short.
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.python.unix.domain.socket.dir": "/tmp",
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A task reaches its Python worker sooner by a socket file than by TCP. On a cluster the file's path may be too long.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the choice is left to spark-submit."""
-    builder = SparkSession.builder.appName("acclaim").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("acclaim").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
