@@ -6,6 +6,7 @@ import pytest
 from acclaim.learning import blocks, sparse, sparse_linear
 from acclaim.learning.blocks import Blocks, shared_value
 from acclaim.learning.column_sums import Entries, partial_sums, sum_by_column
+from acclaim.learning.groups import PerGroup
 from acclaim.learning.kernel_svm import KernelSvm
 from acclaim.learning.logistic import LogisticRegression
 from acclaim.learning.naive_bayes import GaussianNaiveBayes, MomentRule
@@ -14,6 +15,7 @@ from acclaim.learning.trees.shallow import entropy_tree
 from acclaim.learning.trials import MAIN, with_trial
 from tests import brute_force
 from tests.made_up import by_key, examples, names, sparse_features
+from tests.running import counting_jobs
 
 
 def with_ones(x):
@@ -147,6 +149,38 @@ def test_each_trial_gets_its_own_sparse_model(spark):
         np.testing.assert_allclose(scored.probability[own], brute_force.sigmoid(with_ones(x[own]) @ exact), atol=0.01)
 
 
+def test_the_sparse_models_of_many_categories_share_their_passes(spark):
+    random = np.random.default_rng(6)
+    x, y, category = random.poisson(0.3, (480, 8)).astype(float), random.integers(0, 2, 480), np.arange(480) % 12
+    rows, features = examples(spark, x[:, :0], y, category=category), sparse_features(spark, x)
+    learner = PerGroup(SparseLinear.logistic(), "category")
+    with counting_jobs(spark) as for_two:
+        learner.fit(rows.where("category < 2"), features)
+    with counting_jobs(spark) as for_twelve:
+        model = learner.fit(rows, features)
+    assert for_twelve() <= for_two() + 5
+    scored = by_key(model.transform(rows, features))
+    for own in (category == number for number in range(12)):
+        exact = brute_force.linear_fit(with_ones(x[own]), y[own], np.append(np.ones(8), 0))
+        np.testing.assert_allclose(scored.probability[own], brute_force.sigmoid(with_ones(x[own]) @ exact), atol=0.02)
+    alone = by_key(model.of(7).transform(rows.where("category = 7").drop("category"), features))
+    np.testing.assert_allclose(alone.probability, scored.probability[category == 7])
+
+
+def test_teams_stay_within_the_broadcast_bound_and_do_not_change_the_models(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "ROW_CELLS", 5)
+    random, widths = np.random.default_rng(7), []
+    x, y, trial = random.poisson(0.3, (60, 6)) / 4, random.integers(0, 2, 60), np.arange(60, dtype="int32") % 3
+    x[:3] = 0.25
+    rows, features = examples(spark, x[:, :0], y, trial=trial), sparse_features(spark, x)
+    together = by_key(SparseLinear.svm().fit(rows, features).transform(rows, features))
+    monkeypatch.setattr(sparse_linear, "HEAD_COLUMNS", 14)
+    monkeypatch.setattr(sparse_linear, "sum_by_column", lambda *own: widths.append(own[-1]) or sum_by_column(*own))
+    in_teams = by_key(SparseLinear.svm().fit(rows, features).transform(rows, features))
+    np.testing.assert_allclose(in_teams.margin, together.margin, atol=1e-8)
+    assert max(widths) == 2 * (6 + 2) and features.giants.count() == 3
+
+
 @pytest.mark.parametrize("hinge", [False, True])
 @pytest.mark.parametrize("vast", [False, True])
 def test_sparse_models_reach_the_exact_minimiser_also_with_a_tail_and_giants(spark, hinge, vast, monkeypatch):
