@@ -6,18 +6,20 @@ takes their place the moment it is committed. Segments know the tags of their ba
 
 A table with a `key` keeps each segment in buckets by a hash of it, as many as the segment's size calls for. Looking
 up a few keys then reads a few buckets, not the table. One writer at a time is assumed, and compacting is writing.
+
+A table without a key can be split into folders by the values of `partition_by`, which filters on them then skip.
 """
 
 import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from acclaim.operators.skew import lookup
-from acclaim.runtime import checkpoint, stage
+from acclaim.runtime import checkpoint, stage, union_all
 from acclaim.scratch import scratch_scope
 from acclaim.sizes import is_measured, observed, size_of
 from acclaim.sources import files
@@ -46,6 +48,7 @@ class Segment:
     key: list[str]
     buckets: int
     kind: str
+    partition_by: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,11 @@ class GrowingTable:
     spark: SparkSession
     path: str
     key: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.key and self.partition_by:
+            raise ValueError("A table is laid out either by its key or by partitions, not by both.")
 
     def segments(self) -> list[Segment]:
         """The segments in force, from the bottom up."""
@@ -112,7 +120,7 @@ class GrowingTable:
 
     def _merge(self, kept: list[Segment], merged: list[Segment]) -> None:
         rows = self._current(self._scan(merged), merged)
-        if not self.key:
+        if not (self.key or self.partition_by):
             size = sum(files.total_bytes(self.spark, f"{self.path}/{segment.name}") for segment in merged)
             rows = rows.coalesce(math.ceil(size / FILE_BYTES))
         self._write(rows, sum(segment.rows for segment in merged), _batches(merged), kept, merged)
@@ -125,15 +133,16 @@ class GrowingTable:
         stack, kind, schema = [*kept, *replaced], type(self).__name__, rows.schema.toNullable().toDDL()
         if stack and (stack[-1].kind, stack[-1].key) != (kind, list(self.key)):
             raise ValueError(f"{self.path} was written as {stack[-1].kind} with the key {stack[-1].key}")
+        partitions = list(self.partition_by)
         with self._versions.next_version(_COMPACTED if replaced else batches[0]) as folder:
             if self.key:
                 dealt, size = observed(rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket"))
                 dealt.sortWithinPartitions("_bucket", *self.key).write.parquet(folder, partitionBy="_bucket")
             else:
-                watched, size = observed(rows)
-                watched.write.parquet(folder)
+                watched, size = observed(rows.hint("rebalance", *partitions) if partitions else rows)
+                watched.write.parquet(folder, partitionBy=partitions)
             name, below = folder.rpartition("/")[2], kept[-1].name if kept else None
-            segment = Segment(name, below, batches, size().rows, schema, list(self.key), buckets, kind)
+            segment = Segment(name, below, batches, size().rows, schema, list(self.key), buckets, kind, partitions)
             files.write_bytes(self.spark, f"{folder}/{_DESCRIPTION}", json.dumps(asdict(segment)).encode())
             top = self._versions.latest()
             if (top and top.name) != (stack[-1].name if stack else None):
@@ -142,15 +151,18 @@ class GrowingTable:
 
     def _scan(self, segments: list[Segment], hashes: list[int] | None = None) -> DataFrame:
         """The stored rows of some segments; with `hashes` of keys, only those in the buckets of these keys."""
-        paths = []
+        paths, partitioned, schema = [], [], segments[-1].schema
         for segment in segments:
             folder = f"{self.path}/{segment.name}"
-            if hashes is None or segment.key != list(self.key):
+            if segment.partition_by:
+                partitioned.append(self.spark.read.schema(schema).parquet(files.literal(folder)))
+            elif hashes is None or segment.key != list(self.key):
                 paths.append(folder)
             else:
                 wanted = {f"_bucket={own % segment.buckets}" for own in hashes}
                 paths += [f"{folder}/{name}" for name in files.subfolders(self.spark, folder) if name in wanted]
-        return self.spark.read.schema(segments[-1].schema).parquet(*map(files.literal, paths), recursiveFileLookup=True)
+        others = self.spark.read.schema(schema).parquet(*map(files.literal, paths), recursiveFileLookup=True)
+        return union_all([others, *partitioned])
 
     def _written(self) -> list[Segment]:
         if segments := self.segments():
@@ -207,9 +219,9 @@ class KeyedTable(GrowingTable):
 
 
 def open_table(spark: SparkSession, path: str) -> GrowingTable:
-    """The table at `path`, of the kind and with the key that it was written with."""
-    top = GrowingTable(spark, path)._written()[-1]
-    return {kind.__name__: kind for kind in (AppendTable, KeyedTable)}[top.kind](spark, path, tuple(top.key))
+    """The table at `path`, of the kind and with the layout that it was written with."""
+    top, kinds = GrowingTable(spark, path)._written()[-1], {kind.__name__: kind for kind in (AppendTable, KeyedTable)}
+    return kinds[top.kind](spark, path, tuple(top.key), tuple(top.partition_by))
 
 
 def _batches(segments: list[Segment]) -> list[str]:

@@ -1,5 +1,7 @@
 """Tables that take many batches: bounded files, replays, interruptions and lookups by bucket."""
 
+from collections import Counter
+
 import pytest
 
 from acclaim.operators.sentiment import SentimentScorer
@@ -7,7 +9,7 @@ from acclaim.plans import maintenance
 from acclaim.plans.dataset import Dataset
 from acclaim.runtime import local_table
 from acclaim.sources import files, growing_tables
-from acclaim.sources.growing_tables import AppendTable, GrowingTable, KeyedTable
+from acclaim.sources.growing_tables import AppendTable, GrowingTable, KeyedTable, open_table
 from acclaim.streaming.loads import FeatureStore, Load, VocabularyStore
 from tests import made_up
 from tests.comparing import assert_same_rows
@@ -136,3 +138,23 @@ def test_reviews_are_batched_by_year_and_scored_only_once(spark, tmp_path, monke
     assert len(table.inputFiles()) == 1
     monkeypatch.delattr(SentimentScorer, "clean_and_score")
     assert_same_rows(maintenance.review_table_compaction(spark, data, f"{tmp_path}/output").toArrow(), table.toArrow())
+
+
+def test_partitions_are_skipped_by_filters_and_outlast_empty_batches_and_compaction(spark, tmp_path):
+    table, schema = AppendTable(spark, f"{tmp_path}/t [1]", partition_by=("part",)), "part string, number int"
+    parts, expected = ["007", "a/b=c", None], []
+    for number in range(10):
+        rows = [(part, number) for part in parts[: number % 4]]
+        table.append(local_table(spark, rows, schema), f"b{number}")
+        expected += rows
+    table.append(local_table(spark, [("replayed", 0)], schema), "b1")
+    assert len(table.segments()) < 8 and Counter(map(tuple, table.read().collect())) == Counter(expected)
+    assert sorted(table.batch("b2").collect()) == [("007", 2), ("a/b=c", 2)]
+    open_table(spark, table.path).compact()
+    assert len(table.read().inputFiles()) == len(parts)
+    # Made-up damage, which only a scan of that partition would meet.
+    for damaged in tmp_path.glob("*/*/part=007/*.parquet"):
+        damaged.write_bytes(b"not Parquet")
+    assert sorted(table.read().where("part IS NULL").collect()) == [(None, 3), (None, 7)]
+    with pytest.raises(ValueError, match="not by both"):
+        AppendTable(spark, table.path, ("number",), ("part",))
