@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from acclaim.runtime import local_table
+from acclaim.scratch import scratch_scope
 from acclaim.sources import json_records
+from acclaim.sources.growing_tables import AppendTable
+from acclaim.sources.long_rows import spread_files
 from acclaim.sources.tables import SCHEMAS
 from acclaim.streaming.base import Stream
 
@@ -12,7 +15,8 @@ from acclaim.streaming.base import Stream
 class FileIngest(Stream):
     """Appends the records of arriving review files to a typed table by category and split, each exactly once.
 
-    Spark's file sink commits the accepted and the quarantined records of a batch together.
+    The accepted and the quarantined records of a batch are committed together, and a batch that is delivered again is
+    skipped. Many tasks share the parsing of a long file. The table compacts itself, so its files stay few.
     """
 
     input_table = "source_files"
@@ -24,11 +28,19 @@ class FileIngest(Stream):
         """The rejected records and unreadable files, with the reason for each."""
         return json_records.quarantined(self._records())
 
+    @property
+    def _stored(self) -> AppendTable:
+        return AppendTable(self.spark, self._table_path, partition_by=json_records.PARTITIONS)
+
     def _records(self) -> DataFrame:
-        schema = json_records.triage(local_table(self.spark, [], SCHEMAS[self.input_table]), "review").schema
-        return self.spark.read.schema(schema).parquet(self._table_path)
+        if self._stored.segments():
+            return self._stored.read()
+        return json_records.triage(local_table(self.spark, [], SCHEMAS[self.input_table]), "review")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        records = json_records.triage(arrivals, "review").hint("rebalance", *json_records.PARTITIONS)
-        writer = records.writeStream.format("parquet").partitionBy(*json_records.PARTITIONS)
-        return writer.option("path", self._table_path)
+        return arrivals.writeStream.foreachBatch(self._append)
+
+    @scratch_scope()
+    def _append(self, arrived: DataFrame, batch: int) -> None:
+        if (tag := f"batch.{batch}") not in self._stored.batches():
+            self._stored.append(json_records.triage(spread_files(arrived), "review"), tag)

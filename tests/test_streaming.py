@@ -1,5 +1,6 @@
 """Streams and loads end in the batch result, however the input is cut and wherever they are stopped."""
 
+import json
 from functools import partial
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from acclaim.plans import incremental, live, models
 from acclaim.plans.dataset import Dataset
 from acclaim.plans.sql import statement
+from acclaim.sources import long_files, long_rows
 from acclaim.sources.growing_tables import KeyedTable
 from acclaim.streaming.ingest import FileIngest
 from tests import brute_force, made_up
@@ -42,6 +44,25 @@ def test_files_are_ingested_exactly_once(spark, sample_tables, tmp_path):
     assert 0 < quarantine.count() == quarantine.where("reason IS NOT NULL").distinct().count()
 
 
+def test_long_files_of_all_layouts_are_ingested_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(long_rows, "WHOLE_ROW_BYTES", 100)
+    monkeypatch.setattr(long_rows, "PIECE_FRAGMENTS", 50)
+    monkeypatch.setattr(long_files, "CHUNK_RECORDS", 16)
+    # Made-up records; the last file is deliberately cut short.
+    records = [{"asin": f"A{number}", "reviewText": "one, two"} for number in range(60)] + [{"asin": ""}]
+    by_field = {name: {row: own.get(name) for row, own in enumerate(records)} for name in records[0]}
+    bodies = ["\n".join(map(json.dumps, records)), json.dumps(by_field), json.dumps(records), json.dumps(records)[:-9]]
+    paths, layouts = [f"c/train/review_{number}.json" for number in range(4)], ["lines", "columns", *["records"] * 2]
+    delivered, inbox = pa.table({"file_path": paths, "layout": layouts, "body": bodies}), tmp_path / "inbox"
+    inbox.mkdir()
+    stream = FileIngest(spark, str(inbox), f"{tmp_path}/output")
+    assert stream.catch_up().isEmpty()
+    pq.write_table(delivered, inbox / "files.parquet")
+    table = stream.catch_up().toArrow()
+    assert_same_rows(table, pa.Table.from_pylist(brute_force.review_rows(delivered.to_pylist()), table.schema))
+    assert (len(table), stream.quarantine().count()) == (180, 4)
+
+
 def test_reviews_are_scored_exactly_once(spark, odd, tmp_path):
     table = in_batches(partial(live.live_review_scores, spark, odd), f"{odd.tables}/reviews.parquet", tmp_path)
     assert_same_rows(table, batch_result(odd, "scored_reviews_checkpoint").select(table.column_names))
