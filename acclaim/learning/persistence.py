@@ -50,7 +50,8 @@ def _describe(spark: SparkSession, value, writers: list):
         case DataFrame():
             return {"table": part(value.write.parquet), "schema": value.schema.toDDL()}
         case np.ndarray():
-            return {"array": part(spark.createDataFrame(pa.table({"values": [value]})).write.parquet)}
+            flat = spark.createDataFrame(pa.table({"values": [value.ravel()]}))
+            return {"array": part(flat.write.parquet), "shape": value.shape}
         case dict():
             return {"items": [[key, _describe(spark, item, writers)] for key, item in value.items()]}
         case list() | tuple():
@@ -65,7 +66,8 @@ def _restore(spark: SparkSession, description, folder: str):
         case {"table": part, "schema": schema}:
             return spark.read.schema(schema).parquet(f"{folder}/part-{part}")
         case {"array": part}:
-            return spark.read.parquet(f"{folder}/part-{part}").toArrow()["values"][0].values.to_numpy()
+            flat = spark.read.parquet(f"{folder}/part-{part}").toArrow()["values"][0].values.to_numpy()
+            return flat.reshape(description.get("shape", -1))
         case {"items": items}:
             return {key: _restore(spark, item, folder) for key, item in items}
         case list():
