@@ -4,6 +4,8 @@ Forming the covariance matrix would square its condition and lose the small vari
 centred vectors, block by block, to the triangular factor R of a QR decomposition, and Spark merges these factors in a
 tree (Demmel et al., 2012). R'R is the scatter matrix of all vectors, so `bidiagonal` finds the directions from R.
 
+Factors of different tables merge as well, so a saved `Scatter` takes in new vectors without reading the old ones.
+
 A vector is *usable* if it is not null, holds only finite numbers and has the model's number of dimensions.
 """
 
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acclaim.learning.storable import Storable
 from acclaim.llm.batches import Slices, map_groups, map_partitions, sliced_function
 from acclaim.llm.bidiagonal import EPSILON, singular_directions
 from acclaim.runtime import stage
@@ -33,7 +36,7 @@ _FACTORS = "group long, factor binary"
 
 
 @dataclass(frozen=True)
-class Whitening:
+class Whitening(Storable):
     """What `count` vectors with this `mean` and total variance, the `trace`, have taught.
 
     `sums` has their sum per dimension, exact for integers and None where it overflows. Column k of `directions` is the
@@ -57,12 +60,46 @@ class Whitening:
         return (vectors - self.mean) @ self.directions / np.sqrt(self.variances)
 
 
+@dataclass(frozen=True)
+class Scatter(Storable):
+    """All that whitening needs to know of `count` vectors: `sums` and `mean` as in `Whitening`, and their `factor` R."""
+
+    count: int
+    sums: tuple
+    mean: np.ndarray
+    factor: np.ndarray
+
+    def merged(self, other: "Scatter") -> "Scatter":
+        """The scatter of the vectors of both, which must have equally many dimensions unless one has no vectors."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"Vectors of {len(self.mean)} and of {len(other.mean)} dimensions cannot be merged.")
+        count, distance = self.count + other.count, other.mean - self.mean
+        sums = tuple(None if None in both else sum(both) for both in zip(self.sums, other.sums))
+        # Each factor is centred on its own mean. One more row adds the scatter of these means about the common one.
+        between = np.sqrt(self.count * other.count / count) * distance
+        factor = np.linalg.qr(np.vstack([self.factor, other.factor, between]), "r")
+        return Scatter(count, sums, self.mean + distance * (other.count / count), factor)
+
+    def whitening(self, components: int) -> Whitening:
+        """Up to so many components. Directions without variance give none, and equal variances get orthogonal ones."""
+        noise = len(self.mean) * EPSILON * np.abs(self.mean).max(initial=0)
+        variances, directions = singular_directions(self.factor / np.sqrt(max(self.count, 1)), components, noise)
+        kept = variances[: directions.shape[1]]
+        return Whitening(self.count, self.sums, self.mean, float(variances.sum()), kept, directions)
+
+
 def fit_whitening(rows: DataFrame, components: int, column: str = "embedding") -> Whitening:
-    """Learn up to so many `components` from all usable vectors in an array column.
+    """Learn up to so many `components` from the vectors that `scatter_of` takes. Equal or no vectors give none."""
+    return scatter_of(rows, column).whitening(components)
+
+
+def scatter_of(rows: DataFrame, column: str = "embedding") -> Scatter:
+    """Reduce all usable vectors in an array column.
 
     The number of dimensions is the most common length above 0 among the finite vectors; of several, the largest.
-    Repeated rows count each time. Directions without variance give no component, so equal vectors or an empty table
-    give none. Equal variances get orthogonal directions. Other columns are not read.
+    Repeated rows count each time, an empty table has no dimensions, and other columns are not read.
     """
     lengths = rows.where(_finite(rows[column])).groupBy(F.size(rows[column]).alias("length")).count()
     dimensions, count = lengths.where("length > 0").orderBy(F.desc("count"), F.desc("length")).first() or (0, 0)
@@ -72,9 +109,7 @@ def fit_whitening(rows: DataFrame, components: int, column: str = "embedding") -
     by_dimension = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.try_sum("col"), F.avg("col"))
     totals = sorted(by_dimension.collect())
     sums, mean = tuple(row[1] for row in totals), np.array([row[2] for row in totals], float)
-    factor = triangular_factor(vectors, dimensions, lambda block: block - mean) / np.sqrt(max(count, 1))
-    variances, directions = singular_directions(factor, components, dimensions * EPSILON * np.abs(mean).max(initial=0))
-    return Whitening(count, sums, mean, float(variances.sum()), variances[: directions.shape[1]], directions)
+    return Scatter(count, sums, mean, triangular_factor(vectors, dimensions, lambda block: block - mean))
 
 
 def whiten(rows: DataFrame, model: Whitening, column: str = "embedding", result: str = "whitened") -> DataFrame:

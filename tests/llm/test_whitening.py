@@ -3,8 +3,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from acclaim.learning.persistence import load_model, save_model
 from acclaim.llm import bidiagonal, whitening
-from acclaim.llm.whitening import fit_whitening, identity_error, whiten
+from acclaim.llm.whitening import fit_whitening, identity_error, scatter_of, whiten
 from tests.llm.corpora import documents
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -81,3 +82,18 @@ def test_no_or_equal_vectors_give_no_components(spark, vectors):
     model = fit_whitening(rows, 2)
     assert whitened(rows, model) == [[] if vector else None for vector in vectors]
     assert len(model.explained) == identity_error(rows, model) == 0
+
+
+def test_a_saved_scatter_takes_in_new_vectors_as_if_all_were_fitted_together(spark, tmp_path):
+    x = np.random.default_rng(1).integers(-64, 64, (90, 5)) * [1, 2, 3, 4, 5] + 1_000_000
+    x[87:] += 500
+    earlier, later, nothing = (scatter_of(table(spark, own.tolist())) for own in (x[:87], x[87:], x[:0]))
+    save_model(spark, nothing.merged(earlier), f"{tmp_path}/scatter")
+    merged = load_model(spark, f"{tmp_path}/scatter").merged(later).merged(nothing)
+    save_model(spark, merged.whitening(4), f"{tmp_path}/model")
+    model, (left, values, _) = load_model(spark, f"{tmp_path}/model"), np.linalg.svd(x - x.mean(axis=0))
+    assert (model.count, model.sums) == (90, tuple(x.sum(axis=0)))
+    np.testing.assert_allclose(model.explained, values[:4] ** 2 / (values**2).sum())
+    np.testing.assert_allclose(np.abs(whitened(table(spark, x.tolist()), model)), abs(left[:, :4]) * 90**0.5, atol=1e-8)
+    with pytest.raises(ValueError, match="cannot be merged"):
+        merged.merged(scatter_of(table(spark, [[1.0, 2.0]])))
