@@ -6,7 +6,8 @@ are a stem plus one character form a range: words that differ by a replacement t
 rotation too, heads that range: the word that lacks the character.
 
 A range holds at most a word per character of the alphabet, and one scan of it tells each word how many neighbours it
-has there and which is the most frequent. No pairs are formed.
+has there and which is the most frequent. No pairs are formed. `find_neighbours` lists the neighbours of chosen words
+from the same ranges.
 """
 
 import math
@@ -66,10 +67,8 @@ def group_variants(vocabulary: DataFrame, dominance: float = 10) -> DataFrame:
     """
     if dominance <= 1:
         raise ValueError("A form must be more frequent than its variants, so dominance must exceed 1.")
-    valid = vocabulary.select("word", "n").where((F.col("n") > 0) & ~F.col("word").contains(TERMINATOR))
-    counted = valid.groupBy("word").agg(F.sum("n").cast("long").alias("n")).withColumn("rarity", -F.col("n"))
     with scratch_scope() as scope:
-        words = number_rows(counted, "rank", ["rarity", "word"]).drop("rarity")
+        words = _ranked(vocabulary)
         near = words.join(_scan_ranges(rotations(words)), "rank")
         best = words.selectExpr("rank AS best", "word AS form", "n AS form_n")
         dominates = F.col("form_n") >= dominance * F.col("n")
@@ -80,6 +79,22 @@ def group_variants(vocabulary: DataFrame, dominance: float = 10) -> DataFrame:
     return rooted.select("word", "form", F.coalesce("root", "start").alias("root"), "n", "n_near", "form_n")
 
 
+def find_neighbours(vocabulary: DataFrame, queries: DataFrame) -> DataFrame:
+    """`(word, neighbour, n)` for each `word` of `queries` and each word of a table `(word, n)` one edit away from it.
+
+    A query need not be in the vocabulary, and is never its own neighbour. It has no row if it is null, holds the
+    terminator or has no neighbour, and repeated queries count once. The vocabulary is read as by `group_variants`.
+    """
+    wanted = queries.select("word").where(~F.col("word").contains(TERMINATOR)).distinct()
+    with scratch_scope() as scope:
+        known, asked = _ranked(vocabulary), number_rows(wanted, "rank", ["word"])
+        probes = rotations(asked).selectExpr("rank AS query", "stem")
+        met = probes.join(rotations(known), "stem").select("query", "rank").distinct()
+        named = met.join(asked.withColumnRenamed("rank", "query"), "query")
+        found = lookup(named, part_of(known, known.withColumnRenamed("word", "neighbour")), ["rank"])
+        return scope.keep(stage(found.where("word != neighbour").select("word", "neighbour", "n")))
+
+
 def rotations(words: DataFrame) -> DataFrame:
     """From rows `(rank, word)`, each rotation as a `stem`, and once more without a last character as its `ending`."""
     terminated = f"substring(word, place + skipped + 1) || '{TERMINATOR}' || left(word, place) AS stem"
@@ -92,6 +107,13 @@ def rotations(words: DataFrame) -> DataFrame:
     return both_ways.selectExpr("rank", terminated, ending).union(of_long_words)
 
 
+def _ranked(vocabulary: DataFrame) -> DataFrame:
+    """`(word, n, rank)` for the distinct valid words, stored. Ranks count from the most frequent one."""
+    valid = vocabulary.select("word", "n").where((F.col("n") > 0) & ~F.col("word").contains(TERMINATOR))
+    counted = valid.groupBy("word").agg(F.sum("n").cast("long").alias("n")).withColumn("rarity", -F.col("n"))
+    return number_rows(counted, "rank", ["rarity", "word"]).drop("rarity")
+
+
 def _scan_ranges(rotated: DataFrame) -> DataFrame:
     """Per `rank`, its number of neighbours and the `best` rank among them and itself."""
     in_range = Window.partitionBy("stem")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from acclaim.llm import jobs, spelling
-from acclaim.llm.spelling import group_variants
+from acclaim.llm.spelling import find_neighbours, group_variants
 from tests.llm import brute_force
 from tests.llm.corpora import documents, many_partitions, odd_rows
 
@@ -59,3 +59,21 @@ def test_an_empty_table_gives_no_rows_and_forms_must_dominate(spark):
     assert grouped(spark, []) == []
     with pytest.raises(ValueError, match="exceed 1"):
         grouped(spark, [], 1)
+
+
+def test_the_neighbours_of_known_and_unknown_words_are_those_of_trying_every_edit(spark):
+    draw, filler = random.Random(2), "ab" * spelling.SPELLED_CHARS
+    cores = ["".join(draw.choices("abé", k=draw.randint(0, 4))) for _ in range(150)]
+    words = sorted({before + core for before in ("", filler[:30], filler) for core in cores})
+    counts, asked = {word: len(word) + 1 for word in words[::2]}, [*words[::3], "zzzz"]
+
+    def edits(word):
+        ways = [(letter, skipped) for letter in ("", *"abé") for skipped in (0, 1)]
+        return {word[:at] + letter + word[at + skipped :] for at in range(len(word) + 1) for letter, skipped in ways}
+
+    vocabulary = documents(spark, counts.items(), "word string, n long")
+    queries = documents(spark, [(word, 0) for word in [*asked, *asked, None, "a$"]], "word string, n long")
+    expected = [(word, other, counts[other]) for word in asked for other in edits(word) - {word} if other in counts]
+    assert sorted(find_neighbours(vocabulary, queries).collect()) == sorted(expected) != []
+    assert find_neighbours(vocabulary.limit(0), queries).isEmpty()
+    assert find_neighbours(vocabulary, queries.limit(0)).isEmpty()
