@@ -1,18 +1,20 @@
-"""The exact number of tokens in every prefix of a text, by dynamic programming over a SentencePiece BPE vocabulary.
+"""The exact number of tokens in every prefix of a text, by dynamic programming over a BPE vocabulary.
 
 A sequence of pieces is the encoding of its text exactly if each two neighbours are the encoding of their own text
 (van Antwerpen and Neubeck, 2024). So of all pieces that end a prefix, just one can follow the last piece of what is
 left before it, and the prefix has one token more than that rest. No text is ever encoded; the tokenizer is only asked
 about pairs of pieces.
 
-No piece spans two characters that stand side by side in none. Texts are cut there into *chunks*, mostly words, whose
-tables are computed once and remembered.
+Texts are cut where no piece can reach across, into *chunks*, mostly words, whose tables are computed once and
+remembered.
 """
 
+import re
 from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import pairwise
+from itertools import accumulate, pairwise, permutations
 from operator import sub
 
 import ahocorasick
@@ -20,8 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from acclaim.llm.batches import as_bytes, bounds_of, from_bytes, owners, ranges
+from acclaim.llm.tokenizing import cuts_at_words
 
 REMEMBERED_CHARS = 1 << 22
 REMEMBERED_PAIRS = 1 << 20
@@ -32,6 +36,10 @@ _SPACE_SYMBOL = "▁"
 _FENCE = "\n"
 # A made-up text on which a model that normalises, strips spaces or lacks byte fallback gives other counts.
 _PROBE = "  Unremarkable   internationalisation, ﬁ Ⅻ 1234\t𒀀\n"
+# The byte-level pattern always cuts between a visible character and a space, whatever follows.
+_SURE_CUT = re.compile(r"(?= )(?<=[\w!-~])")
+# It looks this many characters into a word before it settles where the word begins and what kind it is.
+_UNSETTLED_CHARS = 2
 
 
 @dataclass(frozen=True)
@@ -73,29 +81,78 @@ class PrefixCounts:
         return bounds_of(self.steps)
 
 
+class _Chains:
+    """The dynamic programme over some `pieces`. `encode` is only given the text of one or two of them."""
+
+    def __init__(self, pieces: dict[int, str], encode: Callable[[str], list[int]]):
+        self._pieces, self._encode, self._tried = pieces, encode, []
+        # For each piece, whether it can follow those that it has been tried with. None stands for the start of a chunk.
+        self._follows: dict[int, dict[int | None, bool]] = {own: {} for own in pieces}
+        self._matcher = ahocorasick.Automaton()
+        for own, piece in pieces.items():
+            self._matcher.add_word(piece, (own, len(piece), self._follows[own]))
+        self._matcher.make_automaton()
+
+    def counts(self, symbols: str) -> list[int]:
+        """The tokens of each prefix, from the empty one up to the first symbol without a piece."""
+        if len(self._tried) > REMEMBERED_PAIRS:
+            while self._tried:
+                self._follows[self._tried.pop()].clear()
+        last_pieces, counts = [None], [0]
+        for end, (piece, length, follows) in self._matcher.iter(symbols):
+            if len(counts) == end + 1:
+                before = last_pieces[-length]
+                fits = follows.get(before)
+                if fits is None:
+                    fits = follows[before] = self._stay_apart(before, piece)
+                if fits:
+                    last_pieces.append(piece)
+                    counts.append(counts[-length] + 1)
+        return counts
+
+    def _stay_apart(self, before: int | None, piece: int) -> bool:
+        """Whether the text of two pieces, or of a first one alone, is encoded as these very pieces."""
+        self._tried.append(piece)
+        if before is None:
+            return self._encode(self._pieces[piece]) == [piece]
+        return self._encode(self._pieces[before] + self._pieces[piece]) == [before, piece]
+
+
+class _Tables(dict):
+    """The steps of the chunks met lately. Others are derived from their `counts`."""
+
+    def __init__(self, counts: Callable[[str], list[int]]):
+        self._counts, self._chars = counts, 0
+
+    def __missing__(self, chunk: str) -> bytes:
+        if self._chars > REMEMBERED_CHARS:
+            self.clear()
+            self._chars = 0
+        counts = self._counts(chunk)
+        self[chunk] = steps = array("b", map(sub, counts[1:], counts)).tobytes()
+        self._chars += len(chunk)
+        return steps
+
+
 class PrefixCounter:
     """Counts for a SentencePiece BPE model with byte fallback that leaves texts as they are. Others are refused."""
 
     def __init__(self, path: str):
-        self._tokenizer = model = SentencePieceProcessor(model_file=path)
+        model = SentencePieceProcessor(model_file=path)
         special = model.is_control, model.is_unknown, model.is_byte, model.is_unused
         ordinary = [own for own in range(len(model)) if not any(is_special(own) for is_special in special)]
-        self._pieces = {own: model.id_to_piece(own).replace(_SPACE_SYMBOL, " ") for own in ordinary}
-        # For each piece, whether it can follow those that it has been tried with. None stands for the start of a chunk.
-        self._follows: dict[int, dict[int | None, bool]] = {own: {} for own in ordinary}
-        self._matcher = ahocorasick.Automaton()
-        for own, piece in self._pieces.items():
-            self._matcher.add_word(piece, (own, len(piece), self._follows[own]))
-        self._matcher.make_automaton()
+        pieces = {own: model.id_to_piece(own).replace(_SPACE_SYMBOL, " ") for own in ordinary}
+        fence = len(model.encode(_FENCE))
+        self._chains = _Chains(pieces, lambda text: model.encode(_FENCE + text)[fence:])
+        self._tables = _Tables(self._counts)
 
-        inner = np.array([pair for piece in self._pieces.values() for pair in pairwise(map(ord, piece))], int)
+        inner = np.array([pair for piece in pieces.values() for pair in pairwise(map(ord, piece))], int)
         letters = np.unique(inner)
         self._letter_of = np.zeros(0x110000, np.int32)
         self._letter_of[letters] = np.arange(1, len(letters) + 1)
         self._joined = np.zeros((len(letters) + 1,) * 2, bool)
         self._joined[tuple(self._letter_of[inner.reshape(-1, 2).T])] = True
 
-        self._fence, self._chunks, self._chars, self._pairs = model.encode(_FENCE), {}, 0, 0
         expected = [len(model.encode(_PROBE[:end])) for end in range(1, len(_PROBE) + 1)]
         if self._letter_of[ord(_FENCE)] or np.cumsum(self.count(pa.array([_PROBE])).steps).tolist() != expected:
             raise ValueError(f"{path} is no BPE model with byte fallback and without normalisation.")
@@ -112,7 +169,7 @@ class PrefixCounter:
 
         data = np.frombuffer(f"{spaced} ".encode(), np.uint8)
         chunks = pc.dictionary_encode(from_bytes(data, np.flatnonzero(data & 0xC0 != 0x80)[apart], pa.string()))
-        tables, starts = as_bytes(pa.array(self._tables(chunks.dictionary.to_pylist()), pa.binary()))
+        tables, starts = as_bytes(pa.array([self._tables[own] for own in chunks.dictionary.to_pylist()], pa.binary()))
         which = chunks.indices.to_numpy()
         steps = tables.view(np.int8).take(ranges(starts[which], np.diff(starts)[which]))
 
@@ -121,40 +178,61 @@ class PrefixCounter:
         steps[first_chars] += steps[first_chars - 1]
         return PrefixCounts(np.delete(steps, added_spaces), bounds)
 
-    def _tables(self, chunks: list[str]) -> list[bytes]:
-        if self._chars > REMEMBERED_CHARS:
-            self._chunks, self._chars = {}, 0
-        if self._pairs > REMEMBERED_PAIRS:
-            self._pairs = 0
-            for tried in self._follows.values():
-                tried.clear()
-        return [self._chunks.get(chunk) or self._learn(chunk) for chunk in chunks]
-
-    def _learn(self, chunk: str) -> bytes:
-        """The steps of a chunk. A character without a piece is a chunk of its own, with a token for each byte."""
-        last_pieces, counts = [None], [0]
-        for end, (piece, length, follows) in self._matcher.iter(chunk):
-            if len(counts) == end + 1:
-                before = last_pieces[-length]
-                fits = follows.get(before)
-                if fits is None:
-                    fits = follows[before] = self._stay_apart(before, piece)
-                if fits:
-                    last_pieces.append(piece)
-                    counts.append(counts[-length] + 1)
-        unmatched = [len(char.encode()) for char in chunk[len(counts) - 1 :]]
-        self._chunks[chunk] = steps = array("b", [*map(sub, counts[1:], counts), *unmatched]).tobytes()
-        self._chars += len(chunk)
-        return steps
+    def _counts(self, chunk: str) -> list[int]:
+        """A character without a piece is a chunk of its own, with a token for each byte."""
+        counts = self._chains.counts(chunk)
+        for char in chunk[len(counts) - 1 :]:
+            counts.append(counts[-1] + len(char.encode()))
+        return counts
 
-    def _stay_apart(self, before: int | None, piece: int) -> bool:
-        """Whether the text of two pieces, or of a first one alone, is encoded as these very pieces."""
-        self._pairs += 1
-        pair = [piece] if before is None else [before, piece]
-        return self._tokenizer.encode(_FENCE + "".join(self._pieces[own] for own in pair)) == self._fence + pair
+
+class BytePrefixCounter:
+    """Counts for a lossless byte-level BPE file of the `tokenizers` library. Others are refused.
+
+    As in that library, the string of an added token is one token, once it is complete.
+    """
+
+    def __init__(self, path: str):
+        tokenizer = Tokenizer.from_file(path)
+        model, added = tokenizer.model, [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if not cuts_at_words(tokenizer) or any(inner in outer for inner, outer in permutations(added, 2)):
+            raise ValueError(f"{path} is no byte-level BPE without normalisation and with distinct added tokens.")
+        pieces = {own: piece for piece, own in tokenizer.get_vocab(with_added_tokens=False).items()}
+        self._chains = _Chains(pieces, lambda symbols: [token.id for token in model.tokenize(symbols)])
+        self._tables, self._words = _Tables(self._counts), tokenizer.pre_tokenizer.pre_tokenize_str
+        self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")
+
+    def count(self, texts: pa.Array) -> PrefixCounts:
+        """The counts of some texts, none of them null."""
+        return PrefixCounts.load(pa.array([b"".join(self._stretches(text)) for text in texts.to_pylist()], pa.binary()))
+
+    def _stretches(self, text: str) -> Iterator[bytes]:
+        """The steps up to each added token, whose last character takes back what its others have counted as text."""
+        *parts, rest = self._added.split(text)
+        for before, token in zip(parts[::2], parts[1::2]):
+            steps = self._steps(before + token[:-1])
+            yield steps + array("b", [1 - sum(array("b", steps[len(before) :]))]).tobytes()
+        yield self._steps(rest)
+
+    def _steps(self, text: str) -> bytes:
+        return b"".join([self._tables[chunk] for chunk in _SURE_CUT.split(text)])
+
+    def _counts(self, chunk: str) -> list[int]:
+        """Words count one by one. A prefix that ends early in a word may split otherwise, as "  " and "'r" do."""
+        counts, previous, settled = [0], 0, [0, 0]
+        for symbols, (start, end) in self._words(chunk):
+            by_byte, sizes = self._chains.counts(symbols), (len(char.encode()) for char in chunk[start:end])
+            counts += [settled[-1] + by_byte[size] for size in accumulate(sizes)]
+            if start or chunk[0] == "'":
+                for cut in range(start + 1, min(start + _UNSETTLED_CHARS, end) + 1):
+                    words = self._words(chunk[previous:cut])
+                    counts[cut] = settled[-2] + sum(self._chains.counts(own)[-1] for own, _ in words)
+            previous = start
+            settled.append(settled[-1] + by_byte[-1])
+        return counts
 
 
 @lru_cache(maxsize=1)
-def prefix_counter(path: str) -> PrefixCounter:
-    """This process's counter for a model file."""
-    return PrefixCounter(path)
+def prefix_counter(path: str) -> PrefixCounter | BytePrefixCounter:
+    """This process's counter for a `.json` file of the `tokenizers` library, or else for a SentencePiece model."""
+    return BytePrefixCounter(path) if path.endswith(".json") else PrefixCounter(path)

@@ -29,9 +29,11 @@ def model_path(path: str | None = None) -> str:
 def count_tokens(docs: DataFrame, budget: int, model: str | None = None) -> DataFrame:
     """Per row its `n_bytes`, `n_tokens`, the `fitting_chars` of its longest prefix within `budget`, and all `steps`.
 
-    No begin or end token is counted, and strings like "<s>" are ordinary text. A null or empty text has no tokens,
-    broken UTF-8 is replaced first, and long texts are counted whole. Null and repeated ids and repeated rows pass
-    through, other columns are not read, and an empty table gives no rows.
+    `model` is a SentencePiece BPE model, to which strings like "<s>" are ordinary text, or the `.json` file of a
+    byte-level BPE, which takes its added tokens as one each. No begin or end token is counted.
+
+    A null or empty text has no tokens, broken UTF-8 is replaced first, and long texts are counted whole. Null and
+    repeated ids and repeated rows pass through, other columns are not read, and an empty table gives no rows.
     """
     path = model_path(model)
 

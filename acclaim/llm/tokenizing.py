@@ -61,7 +61,7 @@ def _encoder(path: str) -> Callable[[pa.Array], Encoded]:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _ChunkEncoder(tokenizer).encode if _cuts_at_words(tokenizer) else partial(_encode_each, tokenizer)
+    return _ChunkEncoder(tokenizer).encode if cuts_at_words(tokenizer) else partial(_encode_each, tokenizer)
 
 
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
@@ -70,7 +70,7 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> Encoded:
     return np.fromiter(chain.from_iterable(lists), TOKEN), bounds_of([len(ids) for ids in lists])
 
 
-def _cuts_at_words(tokenizer: Tokenizer) -> bool:
+def cuts_at_words(tokenizer: Tokenizer) -> bool:
     """Whether this is a lossless byte-level BPE in which no token reaches from one word into the next."""
     splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
     added = tokenizer.get_added_tokens_decoder().values()

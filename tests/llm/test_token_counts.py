@@ -7,14 +7,20 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+from tokenizers.normalizers import Lowercase
 
 from acclaim.llm import jobs, prefix_counts
 from acclaim.llm.prefix_counts import PrefixCounter, prefix_counter
 from acclaim.llm.token_counts import count_tokens, longest_prefix, model_path, tokens_in_prefix, truncate_documents
+from acclaim.llm.tokenizing import tokenizer_path
+from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 PARTS = [*" \n\t\r\0.,-=*▁aeZé7音😀ﬁ", "  ", " " * 17, "----", " the", "tion", "ing", " слово", "<s>", "</s>", "<0x0A>"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=30).map("".join) | st.text() | st.text("aeinrst")
+PATTERN_PARTS = ["'", "'re", "'ll", "'s", "r", "\n\n", "\xa0", "\x1c", "\u2003", "2024", "<|endoftext|>", "<|endof"]
+PATTERN_TEXTS = st.lists(st.sampled_from(PARTS + PATTERN_PARTS), max_size=30).map("".join) | st.text("' \nrelv!")
 
 
 @cache
@@ -78,3 +84,26 @@ def test_truncating_keeps_the_longest_prefix_and_all_columns(spark):
     truncated = truncate_documents(docs, 9)
     assert truncated.dtypes == docs.dtypes and bag(truncated.select("doc_id", "text")) == bag(cut)
     assert truncated.where("n_chars != length(text) OR chars != 'extra'").count() == 0
+
+
+def byte_tokens(text):
+    return len(brute_force.token_ids(text, 1)) - 1
+
+
+@given(st.lists(PATTERN_TEXTS | TEXTS, min_size=1, max_size=4))
+@settings(deadline=None, database=None, max_examples=600)
+def test_every_prefix_has_the_count_of_a_byte_level_tokenizer_too(texts):
+    counts = prefix_counter(tokenizer_path()).count(pa.array(texts))
+    found = [np.cumsum(own).tolist() for own in np.split(counts.steps, counts.bounds[1:-1])]
+    assert found == [[byte_tokens(text[:end]) for end in range(1, len(text) + 1)] for text in texts]
+
+
+def test_odd_rows_are_counted_by_a_byte_level_tokenizer_unless_it_normalises(spark, tmp_path):
+    rows = [*odd_rows(), (1, "a" * 50_001 + " " * 9_000 + "-" * 9_001)]
+    counted = count_tokens(documents(spark, rows), 5, tokenizer_path())
+    assert bag(counted.select("doc_id", "n_tokens")) == bag((doc_id, byte_tokens(text)) for doc_id, text in rows)
+    lowering = Tokenizer.from_file(tokenizer_path())
+    lowering.normalizer = Lowercase()
+    lowering.save(f"{tmp_path}/lowering.json")
+    with pytest.raises(ValueError, match="normalisation"):
+        prefix_counter(f"{tmp_path}/lowering.json")
