@@ -22,7 +22,7 @@ from acclaim.llm.batches import Slices, map_partitions
 from acclaim.llm.documents import id_and_text
 from acclaim.operators.numbering import number_rows
 from acclaim.operators.skew import lookup
-from acclaim.runtime import stage
+from acclaim.runtime import spread, stage
 from acclaim.scratch import scratch_scope
 from acclaim.sizes import part_of
 
@@ -47,7 +47,9 @@ def word_occurrences(docs: DataFrame, shortest: int = 1, letters: str = LETTERS)
     """
     runs = F.explode_outer(F.regexp_extract_all("text", F.lit(f"[{letters}]{{{shortest},}}+"), 0))
     found = id_and_text(docs).select("doc_id", runs.alias("word")).where("word IS NOT NULL")
-    return found.withColumn("word", F.translate("word", _UPPER_CASE, _UPPER_CASE.lower()))
+    # `lower` is far quicker than `translate`, but it would change letters outside ASCII too.
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
+    return found.withColumn("word", lowered.otherwise(F.translate("word", _UPPER_CASE, _UPPER_CASE.lower())))
 
 
 def count_words(occurrences: DataFrame, shortest: int, fewest: int) -> DataFrame:
@@ -69,7 +71,7 @@ def group_variants(vocabulary: DataFrame, dominance: float = 10) -> DataFrame:
         raise ValueError("A form must be more frequent than its variants, so dominance must exceed 1.")
     with scratch_scope() as scope:
         words = _ranked(vocabulary)
-        near = words.join(_scan_ranges(rotations(words)), "rank")
+        near = words.join(_scan_ranges(rotations(spread(words, "rank"))), "rank")
         best = words.selectExpr("rank AS best", "word AS form", "n AS form_n")
         dominates = F.col("form_n") >= dominance * F.col("n")
         form = [F.when(dominates, F.col(name)).alias(name) for name in ("form", "form_n")]
