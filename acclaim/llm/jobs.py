@@ -21,6 +21,7 @@ from acclaim.llm.style_tree import extract_main_text
 from acclaim.llm.token_counts import count_tokens
 from acclaim.llm.token_store import read_tokens, write_tokens
 from acclaim.llm.whitening import fit_whitening, whiten
+from acclaim.runtime import spread
 from acclaim.scratch import fresh_folder
 from acclaim.sources.tables import table_path
 
@@ -67,6 +68,11 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, shared out if they are stored in fewer pieces than there are cores."""
+    return spread(read_corpus_table(spark, folder), "doc_id")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, whether it holds a copy of a benchmark item, verbatim or edited."""
     return contamination_report(read_corpus_table(spark, folder), read_corpus_table(spark, folder, "benchmark"))
@@ -144,13 +150,13 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its bytes and tokens, whether they exceed the limit, and how many characters fit within it."""
-    counted, over = count_tokens(read_corpus_table(spark, folder), TOKEN_LIMIT), F.col("n_tokens") > TOKEN_LIMIT
+    counted, over = count_tokens(spread_documents(spark, folder), TOKEN_LIMIT), F.col("n_tokens") > TOKEN_LIMIT
     return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"), "fitting_chars")
 
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Per long word of the documents, the far more frequent word that it is a misspelling of, if any."""
-    occurrences = word_occurrences(read_corpus_table(spark, folder), VARIANT_CHARS)
+    occurrences = word_occurrences(spread_documents(spark, folder), VARIANT_CHARS)
     return group_variants(count_words(occurrences, VARIANT_CHARS, VARIANT_OCCURRENCES))
 
 
