@@ -43,8 +43,9 @@ class SparseFeatures:
     """`cells` holds about `size` rows (asin, column, section, value), with columns below `width` and positive values.
 
     A product's values in the same `section` count as scaled to unit length together; section 0 stays as it is.
-    Where trials have different features, `trial_widths` says how many columns each of them uses, and each has a
-    value column of its own, which is null where it lacks the cell.
+    Where trials have different features, `trial_widths` says how many columns each of them uses. Trials that share
+    products, as folds do, each have a value column of their own, which is null where they lack the cell. Trials that
+    share none have the one column `value`, and each numbers its columns from 0.
     """
 
     cells: DataFrame
@@ -53,6 +54,10 @@ class SparseFeatures:
     trial_widths: Mapping[int, int] = field(default_factory=dict)
     _lock: Lock = field(default_factory=Lock, init=False, repr=False)
 
+    def width_of(self, trial: int) -> int:
+        """What all columns of a trial lie below."""
+        return self.width if self._value_columns else self.trial_widths.get(trial, self.width)
+
     def of_rows(self, rows: DataFrame) -> DataFrame:
         """(trial, asin, column, section, value) for the cells of `rows`, not scaled yet."""
         cases = " ".join(f"WHEN {trial} THEN {name}" for trial, name in self._value_columns.items())
@@ -113,6 +118,8 @@ class SparseFeatures:
 
     @property
     def _value_columns(self) -> dict[int, str]:
+        if "value" in self.cells.columns:
+            return {}
         return {trial: f"value{trial_suffix(trial)}" for trial in self.trial_widths}
 
     @property

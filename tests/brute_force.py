@@ -121,6 +121,13 @@ def naive_bayes(x: np.ndarray, y: np.ndarray, queries: np.ndarray, weights: np.n
     return sigmoid(scores[1] - scores[0])
 
 
+def tfidf(counts: np.ndarray, training: np.ndarray) -> np.ndarray:
+    """Term counts weighted by the smoothed idf of the training rows, at unit length. Unknown terms get 0."""
+    holders = (training > 0).sum(axis=0)
+    weights = counts * (holders > 0) * (np.log((1 + len(training)) / (1 + holders)) + 1)
+    return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1)
+
+
 def linear_fit(x: np.ndarray, y: np.ndarray, penalty: np.ndarray, hinge: bool = False, weights=1.0) -> np.ndarray:
     """The minimiser of summed cross-entropy, or squared hinge loss, plus sum(penalty * w^2) / 2."""
     signed, w = x * (2 * y - 1)[:, None], np.zeros(x.shape[1])

@@ -200,3 +200,30 @@ def test_sparse_models_reach_the_exact_minimiser_also_with_a_tail_and_giants(spa
         np.testing.assert_allclose(scored.margin, exact, atol=0.03)
     else:
         np.testing.assert_allclose(scored.probability, brute_force.sigmoid(exact), atol=0.01)
+
+
+def test_candidates_with_weights_and_giants_share_the_passes_of_the_slowest(spark, monkeypatch):
+    monkeypatch.setattr(sparse, "ROW_CELLS", 5)
+    random, passes = np.random.default_rng(8), []
+    x, y, trial = random.poisson(0.4, (80, 6)) / 4, random.integers(0, 2, 80), np.arange(80, dtype="int32") % 2
+    x[:3], x[3], weight = 0.25, 0, random.choice([0, 0.5, 3], 80)
+    rows, features = examples(spark, x[:, :0], y, trial=trial, weight=weight), sparse_features(spark, x)
+    learners = [SparseLinear.logistic(3), SparseLinear.svm(0.3), SparseLinear.svm(0.3)]
+    monkeypatch.setattr(sparse_linear, "sum_by_column", lambda *own: passes.append(own[-1]) or sum_by_column(*own))
+    fitted = sparse_linear.fit_together(learners, rows, features)
+    scored = by_key(sparse_linear.score_together(fitted, rows, features), "candidate", "asin")
+    assert passes[1] == 6 * (6 + 2) and passes[1:] == sorted(passes[1:], reverse=True)
+    for learner, margins in zip(learners, scored.margin.to_numpy().reshape(3, 80)):
+        penalty, hinge = np.append(np.ones(6), learner.intercept_penalty), bool(learner.intercept_penalty)
+        for own in (trial == 0, trial == 1):
+            exact = brute_force.linear_fit(with_ones(x[own]), y[own], penalty, hinge, learner.cost * weight[own])
+            np.testing.assert_allclose(margins[own], with_ones(x[own]) @ exact, atol=0.03)
+    np.testing.assert_allclose(by_key(fitted[2].transform(rows, features)).margin, scored.margin[160:], atol=1e-9)
+    with pytest.raises(ValueError, match="must be positive"):
+        SparseLinear.svm(0)
+
+
+def test_narrow_trials_form_one_team_however_wide_another_is():
+    widths = [10, 2**30, *[1_000] * 3_000, sparse_linear.HEAD_COLUMNS]
+    problems = [sparse_linear._Problem(trial, width, 0, SparseLinear.svm()) for trial, width in enumerate(widths)]
+    assert [len(team) for team in sparse_linear._teams(problems)] == [3_001, 1, 1]
