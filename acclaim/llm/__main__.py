@@ -20,7 +20,9 @@ JOBS = (
     jobs.stored_token_checksums,
     jobs.packed_pieces,
     jobs.token_counts,
+    jobs.token_budgets,
     jobs.spelling_variants,
+    jobs.respelt_documents,
     jobs.whitened_embeddings,
 )
 

@@ -16,9 +16,9 @@ from acclaim.llm.packing import pack_documents
 from acclaim.llm.quality_classifier import score_quality, train_quality_model
 from acclaim.llm.quality_rules import assess_documents
 from acclaim.llm.repeats import find_repeats
-from acclaim.llm.spelling import count_words, group_variants, word_occurrences
+from acclaim.llm.spelling import count_words, group_variants, respell_documents, word_occurrences
 from acclaim.llm.style_tree import extract_main_text
-from acclaim.llm.token_counts import count_tokens
+from acclaim.llm.token_counts import budget_report, count_tokens
 from acclaim.llm.token_store import read_tokens, write_tokens
 from acclaim.llm.whitening import fit_whitening, whiten
 from acclaim.runtime import spread
@@ -30,6 +30,7 @@ SEQUENCE_END_ID = 1
 STORE_END_ID = 2
 GOOD_QUALITY = 0.7
 TOKEN_LIMIT = 4096
+TOKEN_BUDGETS = (512, 1024, 2048, 4096, 8192, 16384, 32768)
 WHITENED_COMPONENTS = 32
 # Shorter words are too often one edit from an unrelated word, and a word that occurs once may be anything.
 VARIANT_CHARS = 7
@@ -154,12 +155,22 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"), "fitting_chars")
 
 
+def token_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per common context length, how many documents it would cut, and how many tokens and characters it would keep."""
+    return budget_report(count_tokens(spread_documents(spark, folder), TOKEN_LIMIT), TOKEN_BUDGETS)
+
+
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Per long word of the documents, the far more frequent word that it is a misspelling of, if any."""
     occurrences = word_occurrences(spread_documents(spark, folder), VARIANT_CHARS)
     return group_variants(count_words(occurrences, VARIANT_CHARS, VARIANT_OCCURRENCES))
 
 
+def respelt_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents with each misspelling of a long word replaced by the root of its group."""
+    return respell_documents(spread_documents(spark, folder), spelling_variants(spark, folder))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     """Whether a document falls into the given fold by a checksum of its id. A null id falls into none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)

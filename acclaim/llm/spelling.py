@@ -7,19 +7,23 @@ rotation too, heads that range: the word that lacks the character.
 
 A range holds at most a word per character of the alphabet, and one scan of it tells each word how many neighbours it
 has there and which is the most frequent. No pairs are formed. `find_neighbours` lists the neighbours of chosen words
-from the same ranges.
+from the same ranges, and `respell_documents` writes the roots of the groups back into the texts.
 """
 
+import json
 import math
+import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acclaim.llm.batches import Slices, map_partitions
-from acclaim.llm.documents import id_and_text
+from acclaim.llm.batches import Slices, map_partitions, sliced_function
+from acclaim.llm.documents import boxed, filled, id_and_text, row_key, unboxed
 from acclaim.operators.numbering import number_rows
 from acclaim.operators.skew import lookup
 from acclaim.runtime import spread, stage
@@ -33,6 +37,8 @@ TERMINATOR = "$"
 SPELLED_CHARS = 32
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_TO_LOWER = str.maketrans(_UPPER_CASE, _UPPER_CASE.lower())
+_TO_UPPER = str.maketrans(_UPPER_CASE.lower(), _UPPER_CASE)
 # What a word has where its stem ends: nothing, a character, or one that repeats the character before it. Deleting
 # any of a run of equal characters gives the same word, so only the first of them counts for that.
 _NOTHING, _CHARACTER, _REPEAT = range(3)
@@ -45,11 +51,7 @@ def word_occurrences(docs: DataFrame, shortest: int = 1, letters: str = LETTERS)
 
     Null and empty texts have none, long ones are read whole, and repeated rows count each time.
     """
-    runs = F.explode_outer(F.regexp_extract_all("text", F.lit(f"[{letters}]{{{shortest},}}+"), 0))
-    found = id_and_text(docs).select("doc_id", runs.alias("word")).where("word IS NOT NULL")
-    # `lower` is far quicker than `translate`, but it would change letters outside ASCII too.
-    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
-    return found.withColumn("word", lowered.otherwise(F.translate("word", _UPPER_CASE, _UPPER_CASE.lower())))
+    return _as_words(id_and_text(docs), "doc_id", _runs(shortest, letters))
 
 
 def count_words(occurrences: DataFrame, shortest: int, fewest: int) -> DataFrame:
@@ -97,6 +99,28 @@ def find_neighbours(vocabulary: DataFrame, queries: DataFrame) -> DataFrame:
         return scope.keep(stage(found.where("word != neighbour").select("word", "neighbour", "n")))
 
 
+def respell_documents(docs: DataFrame, groups: DataFrame, letters: str = LETTERS) -> DataFrame:
+    """`docs` with all rows and columns, and each `word` of `groups`, as `group_variants` gives them, as its `root`.
+
+    Only whole runs of letters are replaced. A word in capitals, or with a first capital, passes that on to the letters
+    A to Z of its root. `n_chars`, if present, follows the text. The groups may have any size: each document is joined
+    to the roots of just its own words, and only the texts that have any go through Python.
+
+    Null and empty texts stay, long ones are respelt whole, and null or repeated ids and repeated rows pass through.
+    A word with a null root stays, and of several roots it takes the first in code point order. No rows give no rows.
+    """
+    keyed = docs.select(row_key(docs).alias("key"), boxed(docs))
+    texts = keyed.select("key", filled(F.col("row.text")).alias("text"))
+    with scratch_scope() as scope:
+        variants = stage(groups.groupBy("word").agg(F.min("root").alias("root")).where("word != root"))
+        found = lookup(_as_words(texts, "key", F.array_distinct(_runs(1, letters))), variants, ["word"])
+        roots = F.to_json(F.map_from_entries(F.collect_set(F.struct("word", "root")))).alias("roots")
+        changes = scope.keep(stage(found.groupBy("key").agg(roots)))
+    respell = sliced_function(docs.sparkSession, partial(_respelt, re.compile(f"[{letters}]+")), "text string")
+    changed = F.when(F.col("roots").isNotNull(), filled(F.col("row.text")))
+    return unboxed(lookup(keyed, changes, ["key"], "left"), respell(changed, F.col("roots"))["text"])
+
+
 def rotations(words: DataFrame) -> DataFrame:
     """From rows `(rank, word)`, each rotation as a `stem`, and once more without a last character as its `ending`."""
     terminated = f"substring(word, place + skipped + 1) || '{TERMINATOR}' || left(word, place) AS stem"
@@ -109,6 +133,30 @@ def rotations(words: DataFrame) -> DataFrame:
     return both_ways.selectExpr("rank", terminated, ending).union(of_long_words)
 
 
+def _runs(shortest: int, letters: str) -> Column:
+    return F.regexp_extract_all("text", F.lit(f"[{letters}]{{{shortest},}}+"), 0)
+
+
+def _as_words(texts: DataFrame, key: str, runs: Column) -> DataFrame:
+    """A row with the `key` and the `word` for each of some runs, with A to Z in lower case."""
+    found = texts.select(key, F.explode_outer(runs).alias("word")).where("word IS NOT NULL")
+    # `lower` is far quicker than `translate`, but it would change letters outside ASCII too.
+    lowered = F.when(F.octet_length("word") == F.length("word"), F.lower("word"))
+    return found.withColumn("word", lowered.otherwise(F.translate("word", _UPPER_CASE, _UPPER_CASE.lower())))
+
+
+def _respelt(runs: re.Pattern, batch: pa.RecordBatch) -> list:
+    def respell(roots: dict[str, str], run: re.Match) -> str:
+        word = run[0]
+        if (root := roots.get(word.translate(_TO_LOWER))) is None:
+            return word
+        capitals = len(root) if word.isupper() else int(word[0].isupper())
+        return root[:capitals].translate(_TO_UPPER) + root[capitals:]
+
+    rows = zip(*batch.to_pydict().values())
+    return [[roots and runs.sub(partial(respell, json.loads(roots)), text) for text, roots in rows]]
+
+
 def _ranked(vocabulary: DataFrame) -> DataFrame:
     """`(word, n, rank)` for the distinct valid words, stored. Ranks count from the most frequent one."""
     valid = vocabulary.select("word", "n").where((F.col("n") > 0) & ~F.col("word").contains(TERMINATOR))

@@ -5,7 +5,7 @@ encoding that prefix on its own would give. Nothing is shuffled.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from acclaim.llm.prefix_counts import PrefixCounts, prefix_counter
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _COUNTS = "doc_id long, n_bytes long, n_tokens long, fitting_chars long, steps binary"
+_TALLIES = ("documents", "cut_documents", "tokens", "kept_tokens", "chars", "kept_chars")
 
 
 def model_path(path: str | None = None) -> str:
@@ -54,6 +55,27 @@ def longest_prefix(counted: DataFrame, budget: Column) -> Column:
     return _ask(counted, PrefixCounts.longest_within, budget)
 
 
+def budget_report(counted: DataFrame, budgets: Iterable[int]) -> DataFrame:
+    """For rows of `count_tokens`, what `truncate_documents` would do at each distinct `budget`, from one pass.
+
+    Of all `documents`, `tokens` and `chars` it would cut `cut_documents` and leave `kept_tokens` and `kept_chars`. A
+    cut text may end below its budget, as one character can take several tokens. Budgets below 0 count as 0, null
+    `steps` as an empty text and repeated rows each time. An empty table, or no budget, gives no rows.
+    """
+    asked = sorted({max(budget, 0) for budget in budgets})
+
+    def tally(batch: pa.RecordBatch) -> list:
+        counts, rows = PrefixCounts.load(batch["steps"]), np.zeros((len(asked), 1 + len(_TALLIES)), np.int64)
+        for row, budget in zip(rows, asked):
+            kept, cut = counts.longest_within(budget), counts.totals > budget
+            tokens = counts.totals.sum(), counts.tokens_in(kept).sum()
+            row[:] = budget, len(batch), cut.sum(), *tokens, len(counts.steps), kept.sum()
+        return list(rows.T)
+
+    tallies = map_slices(counted.select("steps"), tally, ", ".join(f"{name} long" for name in ("budget", *_TALLIES)))
+    return tallies.groupBy("budget").agg(*[F.sum(name).alias(name) for name in _TALLIES])
+
+
 def truncate_documents(docs: DataFrame, budget: int, model: str | None = None) -> DataFrame:
     """`docs` with all rows and columns, and each text above `budget` tokens cut to its longest prefix within it.
 

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from acclaim import runtime
 from acclaim.llm import jobs, spelling
-from acclaim.llm.spelling import find_neighbours, group_variants
+from acclaim.llm.spelling import find_neighbours, group_variants, respell_documents
 from tests.llm import brute_force
-from tests.llm.corpora import documents, many_partitions, odd_rows
+from tests.llm.corpora import bag, documents, many_partitions, odd_rows
 
 
 def grouped(spark, rows, dominance=10):
@@ -77,3 +79,31 @@ def test_the_neighbours_of_known_and_unknown_words_are_those_of_trying_every_edi
     assert sorted(find_neighbours(vocabulary, queries).collect()) == sorted(expected) != []
     assert find_neighbours(vocabulary.limit(0), queries).isEmpty()
     assert find_neighbours(vocabulary, queries.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_rows", [runtime.BROADCAST_ROWS, 0])
+def test_whole_words_are_respelt_in_their_case_and_all_else_stays(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
+    roots = [("leter", "letter"), ("leter", "litter"), ("cafè", "café"), ("letter", "letter"), ("x", None), (None, "y")]
+    groups = documents(spark, roots, "word string, root string")
+    cases = [
+        (1, "Leter, LETER\nleter2leter leters életer", "Letter, LETTER\nletter2letter leters életer"),
+        (1, "Cafè 😀 x CAFÈ", "Café 😀 x CAFÈ"),
+        *[(None, "leter", "letter")] * 2,
+        (2, "leter " * 100_000, "letter " * 100_000),
+        *[(doc_id, text, text) for doc_id, text in odd_rows()],
+    ]
+    extra = {"n_chars": F.length("text"), **dict.fromkeys(("word", "root", "roots"), F.lit("extra"))}
+    docs = documents(spark, [(doc_id, text) for doc_id, text, _ in cases]).withColumns(extra)
+    expected = documents(spark, [(doc_id, text) for doc_id, _, text in cases]).withColumns(extra)
+    respelt = respell_documents(docs, groups)
+    assert respelt.dtypes == docs.dtypes and bag(respelt) == bag(expected)
+    assert bag(respell_documents(docs, groups.limit(0))) == bag(docs)
+    assert respell_documents(docs.limit(0), groups).isEmpty()
+
+
+def test_a_corpus_is_respelt_by_the_roots_of_its_own_groups(spark, tmp_path):
+    rows = [(1, "lettering " * 200), (2, "letering " * 20), (3, "Leterng, leterng; lettring once")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [rows[0], (2, "lettering " * 20), (3, "Lettering, lettering; lettring once")]
+    assert bag(jobs.respelt_documents(spark, str(tmp_path)).select("doc_id", "text")) == bag(expected)

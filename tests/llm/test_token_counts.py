@@ -12,7 +12,14 @@ from tokenizers.normalizers import Lowercase
 
 from acclaim.llm import jobs, prefix_counts
 from acclaim.llm.prefix_counts import PrefixCounter, prefix_counter
-from acclaim.llm.token_counts import count_tokens, longest_prefix, model_path, tokens_in_prefix, truncate_documents
+from acclaim.llm.token_counts import (
+    budget_report,
+    count_tokens,
+    longest_prefix,
+    model_path,
+    tokens_in_prefix,
+    truncate_documents,
+)
 from acclaim.llm.tokenizing import tokenizer_path
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_rows, prose
@@ -86,6 +93,23 @@ def test_truncating_keeps_the_longest_prefix_and_all_columns(spark):
     assert truncated.where("n_chars != length(text) OR chars != 'extra'").count() == 0
 
 
+def test_the_budget_report_equals_truncating_and_encoding_again(spark, tmp_path):
+    rows = [row for row in odd_rows() if len(row[1] or "") < 1000] + [(1, "😀𒀀" * 9)]
+    texts, counted = [text or "" for _, text in rows], count_tokens(documents(spark, rows), 1)
+
+    def expected(budget):
+        kept = [text[: longest(text, budget)] for text in texts]
+        sizes = [sum(map(measure, own)) for measure in (tokens, len) for own in (texts, kept)]
+        return budget, len(texts), sum(text != own for text, own in zip(texts, kept)), *sizes
+
+    assert bag(budget_report(counted, [7, 100, 7, -1, 5000])) == bag(map(expected, [0, 7, 100, 5000]))
+    assert budget_report(counted.limit(0), [7]).isEmpty() and budget_report(counted, []).isEmpty()
+    documents(spark, odd_rows()).write.parquet(f"{tmp_path}/documents.parquet")
+    totals = [tokens(text) for _, text in odd_rows()]
+    report = jobs.token_budgets(spark, str(tmp_path)).select("budget", "cut_documents", "tokens")
+    assert bag(report) == bag((own, sum(total > own for total in totals), sum(totals)) for own in jobs.TOKEN_BUDGETS)
+
+
 def byte_tokens(text):
     return len(brute_force.token_ids(text, 1)) - 1
 
