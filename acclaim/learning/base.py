@@ -19,6 +19,8 @@ from acclaim.learning.trials import with_trial
 from acclaim.runtime import local_table
 
 ROW_KEY = ["trial", "asin"]
+# Where `asin` has been extended to tell groups apart, this column holds the product's own. Random draws follow it.
+OWN_KEY = "_own_asin"
 
 
 class Model(Storable, ABC):

@@ -17,6 +17,9 @@ from acclaim.operators.skew import lookup
 from acclaim.runtime import checkpoint, stage
 from acclaim.sizes import part_of, size_bound, size_of
 
+# The terms of each text are scaled to unit length on their own.
+SECTION = f"array_position(array{tuple(BOTH_TEXTS)}, text) AS section"
+
 
 @dataclass(frozen=True)
 class TermWeighting(Storable):
@@ -59,7 +62,7 @@ class TermWeighting(Storable):
         cells = lookup(lookup(counts, keys, ["asin"]), self.vocabulary, ["text", "term"]).selectExpr(
             "asin",
             f"term_index + {first_term} AS column",
-            f"array_position(array{tuple(BOTH_TEXTS)}, text) AS section",
+            SECTION,
             *[f"term_count * idf{suffix} AS value{suffix}" for suffix in suffixes],
         )
         if self.numeric:

@@ -1,6 +1,6 @@
 """The learner and the model."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -60,6 +60,17 @@ class ForestModel(Model):
         waves = tuple(replace(wave, tops=main(wave.tops), subtrees=main(wave.subtrees)) for wave in self.waves)
         return replace(self, sizes={MAIN: self.sizes.get(MAIN, 0)}, waves=waves)
 
+    def of_trials(self, numbers: Mapping[int, int]) -> "ForestModel":
+        renamed = f"CASE key[0] {' '.join(f'WHEN {old} THEN {new}L' for old, new in numbers.items())} END"
+        key = f"concat(array({renamed}), slice(key, 2, size(key))) AS key"
+
+        def kept(nodes: DataFrame | None) -> DataFrame | None:
+            return None if nodes is None else nodes.where(F.col("key")[0].isin(*numbers)).selectExpr(key, "arrays")
+
+        waves = tuple(replace(wave, tops=kept(wave.tops), subtrees=kept(wave.subtrees)) for wave in self.waves)
+        growth = replace(self.growth, binning=self.growth.binning.of_trials(numbers))
+        return ForestModel(growth, {new: self.sizes[old] for old, new in numbers.items()}, waves, self.cut)
+
     def _score(self, cuts: Sequence[Cut], rows: DataFrame, *features: SparseFeatures) -> DataFrame:
         known = rows.where(F.col("trial").isin(*self.sizes))
         blocks = self.growth.binning.scoring_blocks(known, self._tested, *features)

@@ -1,7 +1,7 @@
 """From rows to the blocks that trees work on: features are replaced by the numbers of their bins."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acclaim.learning.base import feature_array, with_parameters
+from acclaim.learning.base import OWN_KEY, feature_array, with_parameters
 from acclaim.learning.blocks import Arrays, Blocks, Layout, as_arrays
 from acclaim.learning.sparse import SparseFeatures
 from acclaim.learning.storable import Storable
@@ -46,6 +46,10 @@ class Binning(Storable, ABC):
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame], *sparse: SparseFeatures) -> Blocks:
         """Blocks with each row's `asin`. `tested()` lists each `column` that the trees look at."""
 
+    @abstractmethod
+    def of_trials(self, numbers: Mapping[int, int]) -> "Binning":
+        """The bins of some trials alone, each under the new number that it is mapped to."""
+
 
 @dataclass(frozen=True)
 class QuantileBins(Binning):
@@ -80,6 +84,9 @@ class QuantileBins(Binning):
     def scoring_blocks(self, rows: DataFrame, tested: Callable[[], DataFrame]) -> Blocks:
         return self._blocks(rows.select("trial", "asin", feature_array(self.features).alias("values")), Layout.of(rows))
 
+    def of_trials(self, numbers: Mapping[int, int]) -> "QuantileBins":
+        return QuantileBins(self.features, {new: self.cuts[old] for old, new in numbers.items()})
+
     def _blocks(self, rows: DataFrame, layout: Layout) -> Blocks:
         cuts = self.cuts
 
@@ -92,7 +99,8 @@ class QuantileBins(Binning):
 
 
 def _training_rows(rows: DataFrame, *extras: str) -> DataFrame:
-    columns = "trial", "asin", "tinyint(label) AS label", "xxhash64(asin, 'bootstrap') AS hash", *extras
+    key = OWN_KEY if OWN_KEY in rows.columns else "asin"
+    columns = "trial", "asin", "tinyint(label) AS label", f"xxhash64({key}, 'bootstrap') AS hash", *extras
     if "weight" not in rows.columns:
         return rows.selectExpr(*columns)
     largest = with_parameters(rows, rows.groupBy("trial").agg(F.max("weight")).collect(), "trial int, _largest double")
@@ -154,6 +162,9 @@ class LogarithmicBins(Binning):
             return blocks
         return blocks.union(features.giant_parts(rows, _binned, whole=False)(tested()))
 
+    def of_trials(self, numbers: Mapping[int, int]) -> "LogarithmicBins":
+        return LogarithmicBins({new: self.widths[old] for old, new in numbers.items()})
+
 
 def _binned(arrays: Arrays) -> Arrays:
     """A value's bin is its floating-point exponent and first five mantissa bits."""

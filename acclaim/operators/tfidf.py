@@ -67,6 +67,20 @@ def number_terms(vocabulary: DataFrame) -> DataFrame:
     return number_rows(vocabulary, "term_index", ["text", "term"])
 
 
+def learn_vocabularies(counts: DataFrame, documents: DataFrame, by: str) -> DataFrame:
+    """(by, text, term, term_index, document_count, idf): the vocabulary that each value of `by` would have alone.
+
+    `documents` has a row per document and `counts` has their term counts, both with that column, which is never null.
+    One sort numbers the terms of all groups, so a dominant group is spread over as many tasks as it needs.
+    """
+    terms = counts.groupBy(by, "text", "term").agg(F.expr("count(*) AS document_count"))
+    numbered = number_rows(terms, "_place", [by, "text", "term"])
+    sizes = documents.groupBy(by).agg(F.expr("count(*) AS _documents"))
+    groups = checkpoint(numbered.groupBy(by).agg(F.expr("min(_place) AS _first")).join(sizes, by))
+    index, idf = F.expr("_place - _first AS term_index"), smoothed_idf("_documents", "document_count").alias("idf")
+    return lookup(numbered, groups, [by]).select(by, "text", "term", index, "document_count", idf)
+
+
 def weigh(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Keep the stored counts of known terms and add their `weight`: count times idf, at unit length per document.
 

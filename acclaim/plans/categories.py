@@ -1,26 +1,29 @@
-"""One sentiment ensemble per category, straight from the raw files of all of them."""
+"""One sentiment or text ensemble per category, straight from the raw files of all of them."""
 
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acclaim.learning.groups import PerGroup
+from acclaim.learning.groups import GroupedModel, PerGroup
 from acclaim.learning.persistence import save_model
-from acclaim.operators import features
-from acclaim.operators.cleaning import BOTH_TEXTS
+from acclaim.learning.vocabularies import OwnVocabulary
+from acclaim.operators import features, tfidf
+from acclaim.operators.cleaning import BOTH_TEXTS, REVIEW_TEXT
 from acclaim.operators.features import ENSEMBLE_FEATURES
 from acclaim.operators.skew import lookup
 from acclaim.operators.totals import of_products, product_totals, with_unique_reviewers
 from acclaim.plans import ingest, models
 from acclaim.plans.dataset import Dataset, Source
-from acclaim.plans.predictors import OUTSIDE_TRAINING, Predictor, Recipe
+from acclaim.plans.predictors import OUTSIDE_TRAINING, REVIEW_TERMS, Predictor, Recipe
 from acclaim.runtime import checkpoint, in_parallel, side_by_side, spread, stage
 from acclaim.scratch import scratch_scope
 from acclaim.sources.versions import publish
 
 _KEY = ["category", "split", "asin"]
 _SCORES = ("forest_probability", "tree_probability", "softmax_probability", "probability", "prediction")
+_TEXT_SCORES = ("forest_probability", "tree_probability", "logistic_probability", "probability", "prediction")
+_TRAINABLE = "positives BETWEEN 1 AND training_count - 1"
 
 
 @scratch_scope()
@@ -33,44 +36,89 @@ def category_ensembles_job(spark: SparkSession, source: Source, output: str | No
     """
     data = Dataset.of(spark, source)
     folder = data.workspace(output, "category_ensembles")
-    reviews, products = side_by_side(
-        spark,
-        lambda: ingest.ingest_review_files(spark, data, folder),
-        lambda: ingest.ingest_product_files(spark, data, folder),
+    inputs = _inputs(data, *_ingested(data, folder))
+    reviewed, training = inputs.where("review_rows > 0"), "label IS NOT NULL AND review_rows > 0"
+    categories = _training_sizes(inputs, training, folder)
+    examples = lookup(reviewed.where(training), categories, ["category"]).where(_TRAINABLE)
+    model = PerGroup(models.numeric_vote(ENSEMBLE_FEATURES), "category").fit(examples)
+    _save_each(spark, model, Recipe(ENSEMBLE_FEATURES), folder)
+    scores = model.transform(reviewed.where(OUTSIDE_TRAINING)).select(*_KEY, *_SCORES)
+    listed = lookup(inputs.where(OUTSIDE_TRAINING), categories, ["category"])
+    return _deliver(listed.select(*_KEY, "training_count", "review_rows"), scores, folder)
+
+
+@scratch_scope()
+def category_text_ensembles_job(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Train and save a TF-IDF ensemble for each category of the raw files, and predict all its test splits.
+
+    Each category has its own vocabulary, and a product without reviews counts as an empty text. All categories share
+    the passes of training and scoring; only saving takes jobs for each. Rejected records and categories that lack a
+    class are treated as in `category_ensembles_job`.
+    """
+    data = Dataset.of(spark, source)
+    folder = data.workspace(output, "category_text_ensembles")
+    reviews, products = _ingested(data, folder)
+    counts = tfidf.term_counts(_numbered(reviews), _joined_splits(products), data.cleaner, REVIEW_TEXT)
+    counts, rows = stage(_parted_splits(counts)), features.with_label(products).select(*_KEY, "label")
+    listed = lookup(rows, _training_sizes(rows, "label IS NOT NULL", folder), ["category"])
+    learner, new = PerGroup(OwnVocabulary(models.TEXT_VOTE, tuple(_KEY)), "category"), listed.where(OUTSIDE_TRAINING)
+    model = learner.fit(listed.where(f"NOT {OUTSIDE_TRAINING} AND {_TRAINABLE}"), counts)
+    scores, _ = side_by_side(
+        spark, lambda: model.transform(new, counts), lambda: _save_each(spark, model, REVIEW_TERMS, folder)
     )
-    inputs = _inputs(data, reviews, products)
-    reviewed = inputs.where("review_rows > 0")
-    training = "label IS NOT NULL AND review_rows > 0"
+    return _deliver(new.select(*_KEY, "training_count"), scores.select(*_KEY, *_TEXT_SCORES), folder)
+
+
+def _ingested(data: Dataset, folder: str) -> list[DataFrame]:
+    """The accepted reviews and products of all categories."""
+    return side_by_side(
+        data.spark,
+        lambda: ingest.ingest_review_files(data.spark, data, folder),
+        lambda: ingest.ingest_product_files(data.spark, data, folder),
+    )
+
+
+def _training_sizes(rows: DataFrame, training: str, folder: str) -> DataFrame:
+    """Per category, how many rows meet a condition for training. Those that lack a class are published."""
     sizes = f"count_if({training}) AS training_count", f"count_if({training} AND label = 1) AS positives"
-    categories = checkpoint(inputs.groupBy("category").agg(*map(F.expr, sizes)))
-    trainable = F.expr("positives BETWEEN 1 AND training_count - 1")
-    publish(categories.where(~trainable), f"{folder}/untrained")
+    categories = checkpoint(rows.groupBy("category").agg(*map(F.expr, sizes)))
+    publish(categories.where(f"NOT {_TRAINABLE}"), f"{folder}/untrained")
+    return categories
 
-    examples = lookup(reviewed.where(training), categories, ["category"]).where(trainable)
-    model = PerGroup(models.numeric_vote(ENSEMBLE_FEATURES), "category").fit(examples)
 
+def _save_each(spark: SparkSession, model: GroupedModel, recipe: Recipe, folder: str) -> None:
     def save(category: str) -> None:
-        predictor = Predictor(model.of(category), Recipe(ENSEMBLE_FEATURES))
-        save_model(spark, predictor, f"{folder}/models/category-{quote(category, safe='')}")
+        save_model(spark, Predictor(model.of(category), recipe), f"{folder}/models/category-{quote(category, safe='')}")
 
     in_parallel(spark, save, model.groups)
-    scores = model.transform(reviewed.where(OUTSIDE_TRAINING)).select(*_KEY, *_SCORES)
-    listed = lookup(inputs.where(OUTSIDE_TRAINING), categories, ["category"])
-    predictions = listed.select(*_KEY, "training_count", "review_rows").join(scores, _KEY, "left")
-    return publish(predictions, f"{folder}/predictions", "json", partition_by=["category", "split"])
 
 
-def _inputs(data: Dataset, reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every product with `label`, `review_rows` and its features, stored.
+def _deliver(listed: DataFrame, scores: DataFrame, folder: str) -> DataFrame:
+    return publish(listed.join(scores, _KEY, "left"), f"{folder}/predictions", "json", partition_by=_KEY[:2])
 
-    The reviews of all categories are scored in one pass, in which each category's splits count as splits of their own.
-    """
-    own_split = {"split": F.expr("category || '/' || split"), "review_id": F.monotonically_increasing_id()}
-    numbered = spread(stage(reviews.withColumns(own_split).drop("category", "file_path", "record_no")), "review_id")
+
+def _joined_splits(rows: DataFrame) -> DataFrame:
+    """Let each category's splits count as splits of their own, so that one pass serves all categories."""
+    return rows.withColumn("split", F.expr("category || '/' || split")).drop("category")
+
+
+def _parted_splits(rows: DataFrame) -> DataFrame:
+    """The inverse of `_joined_splits`."""
+    parts = {"category": F.substring_index("split", "/", 1), "split": F.substring_index("split", "/", -1)}
+    return rows.withColumns(parts)
+
+
+def _numbered(reviews: DataFrame) -> DataFrame:
+    """The reviews of all categories as one stored table with a `review_id`, in enough partitions for text work."""
+    numbered = _joined_splits(reviews).withColumn("review_id", F.monotonically_increasing_id())
+    return spread(stage(numbered.drop("file_path", "record_no")), "review_id")
+
+
+def _inputs(data: Dataset, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Every product with `label`, `review_rows` and its features, stored."""
+    numbered = _numbered(reviews)
     totals = with_unique_reviewers(product_totals(data.scorer.score(of_products(numbered), BOTH_TEXTS)), numbered)
-    table = features.derive(totals, [*ENSEMBLE_FEATURES, "review_rows"]).withColumns(
-        {"category": F.substring_index("split", "/", 1), "split": F.substring_index("split", "/", -1)}
-    )
+    table = _parted_splits(features.derive(totals, [*ENSEMBLE_FEATURES, "review_rows"]))
     joined = features.with_label(products).join(table, _KEY, "left").fillna(0, ["review_rows", *ENSEMBLE_FEATURES])
     values = [F.col(name).cast("double") for name in ENSEMBLE_FEATURES]
     return stage(joined.select(*_KEY, "label", "review_rows", *values))

@@ -75,6 +75,12 @@ def tfidf_vocabulary(spark: SparkSession, source: Source) -> DataFrame:
     return tfidf.number_terms(vocabulary).select("term", "term_index", "document_count", "idf")
 
 
+def split_vocabularies(spark: SparkSession, source: Source) -> DataFrame:
+    """Learn the vocabulary of each split's reviews on its own, to show how the wording of new products has drifted."""
+    data = Dataset.of(spark, source)
+    return tfidf.learn_vocabularies(data.term_counts(), data.products, "split").drop("text")
+
+
 def tfidf_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Weight the terms of every product, in any split, by the training vocabulary."""
     data = Dataset.of(spark, source)
