@@ -6,6 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -67,6 +68,16 @@ def test_no_neighbour_is_passed_over_when_the_tasks_list_too_few(spark, monkeypa
     assert len(greedy_sequences(spark, texts, 128, Retrieval(shard_bytes=2000))) > 10
 
 
+def test_a_task_that_rewrites_many_large_shards_stores_each_on_its_own(spark):
+    index = "cast(repeat(sha2(string(id), 256), 20000) AS binary) AS index"
+    state = "array(1L) AS sizes", "array(1L) AS left", "array(0L) AS queue", index, "X'' AS pieces"
+    shards = spark.range(0, 12, 1, 1).selectExpr("id AS shard", *state)
+    (path,) = filling._with_pieces(shards, np.zeros(0, filling.PIECE)).inputFiles()
+    stored = pq.read_metadata(path)
+    assert [stored.row_group(number).num_rows for number in range(stored.num_row_groups)] == [1] * 12
+    assert not any(stored.row_group(0).column(number).is_stats_set for number in range(stored.num_columns))
+
+
 def test_the_lightest_terms_of_a_long_seed_count(spark):
     heavy, light = " ".join(f"heavy{number}" for number in range(70)), "pale faint"
     texts = [f"{heavy} {heavy} {light}", *(f"{own} {prose(0, 120)}" for own in ("nothing shared", light, heavy))]
