@@ -5,7 +5,7 @@ import pytest
 
 from acclaim.learning import blocks, sparse
 from acclaim.learning.persistence import load_model, save_model
-from acclaim.learning.trees import growth
+from acclaim.learning.trees import growth, matrices
 from acclaim.learning.trees.forest import Forest
 from acclaim.learning.trees.inputs import QuantileBins
 from acclaim.learning.trees.matrices import SparseMatrix
@@ -39,6 +39,12 @@ def wide():
     return x, (x[:, 1:40:2].sum(axis=1) - x[:, 2:40:2].sum(axis=1) + random.normal(size=400) > 0.5).astype(int)
 
 
+def sparse_matrix(x, rules):
+    rows, columns = np.nonzero(x)
+    arrays = {"lengths": np.count_nonzero(x, axis=1), "columns": columns, "bins": x[rows, columns].astype(np.int16)}
+    return SparseMatrix(arrays, rules, x.shape[1])
+
+
 def probabilities(learner, rows, *features):
     return by_key(learner.fit(rows, *features).transform(rows, *features)).probability.to_numpy()
 
@@ -106,6 +112,28 @@ def test_the_subsets_of_sparse_nodes_overlap_only_by_chance():
     assert len({*seen[0]["column"], *seen[1]["column"]}) == pytest.approx(width * (1 - 0.99**32), rel=0.08)
 
 
+def test_sparse_rows_reach_their_leaves_without_a_lookup_per_row_and_level(wide, monkeypatch):
+    matrix, random, splits = sparse_matrix(wide[0], Forest.random(1, 30).rules), np.random.default_rng(4), {1}
+    for _ in range(60):
+        splits.add(2 * random.choice(sorted(splits)) + random.integers(2))
+    places = np.array(sorted({1, *(2 * place + side for place in splits for side in (0, 1))}))
+    columns = np.where(np.isin(places, list(splits)), random.integers(0, 30, len(places)), -1)
+    nodes = {"id": node_id(0, places), "column": columns, "threshold": random.integers(1, 3, len(places))}
+    rows = np.arange(0, 400, 2)
+    expected = matrix.walk(nodes, rows, np.zeros(200, int))
+    monkeypatch.delattr(SparseMatrix, "lookup")
+    assert (matrix.descend(nodes, 0, rows) == expected).all() and len(set(expected)) > 3
+
+
+def test_large_nodes_find_the_same_cells_by_column_as_small_ones_by_row(wide, monkeypatch):
+    matrix, rows = sparse_matrix(wide[0], Forest.random(1, 30).rules), np.arange(0, 400, 2)
+    asked = node_id(0, np.arange(8, 16)), rows, np.minimum(rows % 13, 7), {"size": rows % 3 + 1}
+    by_row = matrix.histogram(*asked)
+    for many in (0, 500):
+        monkeypatch.setattr(matrices, "_MANY_CELLS", many)
+        np.testing.assert_equal(matrix.histogram(*asked), by_row)
+
+
 def test_a_row_weight_counts_like_so_many_copies(spark, dense):
     (x, y), copies = dense, np.random.default_rng(3).choice([0, 1, 2, 4], 900)
     weighted = probabilities(Forest.single_tree(7, "gini", names(x)), examples(spark, x, y, weight=copies / 1000))
