@@ -5,6 +5,7 @@ import pytest
 
 from acclaim.learning import blocks, sparse
 from acclaim.learning.persistence import load_model, save_model
+from acclaim.learning.shipping import ship_package
 from acclaim.learning.trees import growth, matrices
 from acclaim.learning.trees.forest import Forest
 from acclaim.learning.trees.inputs import QuantileBins
@@ -13,6 +14,7 @@ from acclaim.learning.trees.nodes import node_id
 from acclaim.learning.trees.ranking import rank_by_stumps, rank_by_tree
 from acclaim.learning.trees.scoring import Cut
 from acclaim.learning.trees.shallow import ShallowForest, entropy_tree, random_forest
+from acclaim.learning.trees.sieves import sieves_of, sifted
 from acclaim.learning.trials import MAIN, Trials, with_trial
 from acclaim.learning.voting import Panel
 from acclaim.operators.splitting import with_holdout
@@ -134,6 +136,18 @@ def test_large_nodes_find_the_same_cells_by_column_as_small_ones_by_row(wide, mo
         np.testing.assert_equal(matrix.histogram(*asked), by_row)
 
 
+def test_a_row_is_sent_to_a_subtree_with_the_columns_that_it_tests_and_few_others(spark):
+    ship_package(spark)
+    nodes = {"id": node_id([0, 0, 0, 1], np.array([5, 10, 11, 5])), "column": np.array([7, 900, -1, 33])}
+    sieve = sieves_of(blocks.Blocks.of_local(spark, [((MAIN, 0, 5), nodes)]))[MAIN, 0]["sieve"]
+    columns = np.tile(np.arange(1000), 2)
+    parcel = {"tree": np.array([0, 0, 1]), "lengths": np.array([1000, 0, 1000]), "columns": columns, "bins": columns}
+    sent = sifted({5: parcel}, sieve)[5]
+    first, empty, last = map(set, np.split(sent["columns"], np.cumsum(sent["lengths"])[:-1]))
+    assert {7, 900} <= first and not empty and 33 in last
+    assert len(sent["columns"]) < 60 and (sent["bins"] == sent["columns"]).all()
+
+
 def test_a_row_weight_counts_like_so_many_copies(spark, dense):
     (x, y), copies = dense, np.random.default_rng(3).choice([0, 1, 2, 4], 900)
     weighted = probabilities(Forest.single_tree(7, "gini", names(x)), examples(spark, x, y, weight=copies / 1000))
