@@ -3,7 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from acclaim.learning import blocks, sparse, sparse_linear
+from acclaim.learning import blocks, sliced, sparse, sparse_linear
 from acclaim.learning.blocks import Blocks, shared_value
 from acclaim.learning.column_sums import Entries, partial_sums, sum_by_column
 from acclaim.learning.groups import PerGroup
@@ -227,3 +227,22 @@ def test_narrow_trials_form_one_team_however_wide_another_is():
     widths = [10, 2**30, *[1_000] * 3_000, sparse_linear.HEAD_COLUMNS]
     problems = [sparse_linear._Problem(trial, width, 0, SparseLinear.svm()) for trial, width in enumerate(widths)]
     assert [len(team) for team in sparse_linear._teams(problems)] == [3_001, 1, 1]
+
+
+def test_wide_models_are_the_same_although_no_gradient_reaches_the_application(spark, monkeypatch):
+    random = np.random.default_rng(9)
+    x, y, trial = random.poisson(0.2, (90, 21)) / 4, random.integers(0, 2, 90), np.arange(90, dtype="int32") % 2 - 1
+    x[:4], x[:, 5] = 0, 0
+    rows = examples(spark, x[:, :0], y, trial=trial, weight=random.choice([0, 0.5, 3], 90))
+    narrow, learners = sparse_features(spark, x), [SparseLinear.logistic(0.3), SparseLinear.svm(0.1)]
+    spaced = narrow.cells.withColumn("column", narrow.cells["column"] * 2001)
+
+    def margins(features):
+        fitted = sparse_linear.fit_together(learners, rows, features)
+        return by_key(sparse_linear.score_together(fitted, rows, features), "candidate", "asin").margin
+
+    expected = margins(narrow)
+    monkeypatch.delattr(sparse_linear, "sum_by_column")
+    monkeypatch.setattr(sparse_linear, "HEAD_COLUMNS", 30_000)
+    monkeypatch.setattr(sliced, "SLICE_COLUMNS", 2**14)
+    np.testing.assert_allclose(margins(replace(narrow, cells=spaced, width=21 * 2001)), expected, atol=1e-8)
