@@ -68,6 +68,21 @@ def test_a_sparse_tree_equals_the_exhaustive_tree_and_names_its_leaves(spark, wi
     np.testing.assert_allclose(scored.probability, scored.groupby("leaf").label.transform("mean"), atol=1e-12)
 
 
+def test_a_sparse_tree_is_the_exhaustive_one_also_when_its_histograms_fill_many_lanes(spark, wide, monkeypatch):
+    monkeypatch.setattr(growth, "LANE_ENTRIES", 300)
+    x, y = wide
+    found = probabilities(Forest.single_tree(4, "gini"), examples(spark, x[:, :0], y), sparse_features(spark, x))
+    np.testing.assert_allclose(found, brute_force.tree_shares(x, y, x, 4, "gini")[:, -1], atol=1e-12)
+
+
+def test_a_histogram_travels_in_a_few_bytes_per_entry(wide):
+    matrix, rows = sparse_matrix(wide[0], Forest.single_tree(4, "gini").rules), np.arange(400)
+    histogram = matrix.histogram(node_id(0, np.arange(8, 16)), rows, rows % 8, {"size": np.ones(400)})
+    sent = blocks.deflate(histogram)
+    np.testing.assert_equal(blocks.inflate(sent), histogram)
+    assert sent["zstd"].nbytes < 4 * len(histogram["node"])
+
+
 def test_thresholds_come_from_all_rows_and_keep_rare_values(spark):
     flag, narrow = "double(id % 5000 = 7) AS flag", "1e9 + id % 1000 AS narrow"
     rows = spark.range(200_000).selectExpr("string(id) AS asin", flag, narrow, "int(flag) AS label")
