@@ -118,6 +118,17 @@ def test_a_task_adds_up_its_histograms_within_a_bound(monkeypatch):
     assert [(key, own["size"].tolist()) for key, own in added] == [((0, 0), [0, 3]), ((1, 0), [0, 1]), ((0, 0), [0, 1])]
 
 
+def test_a_task_grows_large_subtrees_one_after_the_other_with_the_same_nodes(monkeypatch):
+    random, key = np.random.default_rng(5), (MAIN, 0, 4)
+    grower = growth.Growth(Forest.random(8, 12).rules, QuantileBins(tuple("abcd"), {}), 2**22)
+    rows = {"tree": np.arange(400) % 8, "size": np.ones(400), "positives": random.integers(0, 2, 400)}
+    parcels = [((*key, shard), rows | {"bins": random.integers(0, 32, (400, 4), np.uint8)}) for shard in range(3)]
+    together = list(grower._finish(key, iter(parcels)))
+    monkeypatch.setattr(growth, "SUBTREE_CELLS", 600)
+    assert [batch["bins"].size for batch in grower._batches(key, iter(parcels))] == [600] * 8
+    np.testing.assert_equal(list(grower._finish(key, iter(parcels))), together)
+
+
 def test_the_subsets_of_sparse_nodes_overlap_only_by_chance():
     width, nodes = 10_000, np.arange(16)
     columns = np.tile(np.arange(width), 16)
