@@ -8,7 +8,7 @@ from acclaim.learning.persistence import load_model, save_model
 from acclaim.learning.shipping import ship_package
 from acclaim.learning.trees import growth, matrices
 from acclaim.learning.trees.forest import Forest
-from acclaim.learning.trees.inputs import QuantileBins
+from acclaim.learning.trees.inputs import LogarithmicBins, QuantileBins
 from acclaim.learning.trees.matrices import SparseMatrix
 from acclaim.learning.trees.nodes import node_id
 from acclaim.learning.trees.ranking import rank_by_stumps, rank_by_tree
@@ -129,6 +129,16 @@ def test_a_task_grows_large_subtrees_one_after_the_other_with_the_same_nodes(mon
     np.testing.assert_equal(list(grower._finish(key, iter(parcels))), together)
 
 
+def test_a_subtree_over_all_terms_counts_a_strip_of_them_at_a_time_with_the_same_nodes(wide, monkeypatch):
+    (x, y), rules, key = wide, Forest.single_tree(15, "gini").rules, (MAIN, 0, 4)
+    grower, matrix = growth.Growth(rules, LogarithmicBins({MAIN: 200}), 2**22), sparse_matrix(x, rules)
+    parcels = [((*key, 0), matrix.arrays | {"tree": np.zeros(400, int), "size": np.ones(400), "positives": y})]
+    whole = list(grower._finish(key, iter(parcels)))
+    monkeypatch.setattr(growth, "HELD_ENTRIES", 500)
+    assert max(len(strip.arrays["bins"]) for strip in matrix.strips(500)) < len(matrix.arrays["bins"]) / 3
+    np.testing.assert_equal(list(grower._finish(key, iter(parcels))), whole)
+
+
 def test_the_subsets_of_sparse_nodes_overlap_only_by_chance():
     width, nodes = 10_000, np.arange(16)
     columns = np.tile(np.arange(width), 16)
