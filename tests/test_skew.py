@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from acclaim import runtime
-from acclaim.operators import tfidf
-from acclaim.operators.skew import lookup, salted_join
+from acclaim.operators import skew, tfidf
+from acclaim.operators.skew import lookup, salted_join, tiered_lookup
 from tests.comparing import assert_same_rows
 
 SETTINGS = {
@@ -59,6 +59,25 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     assert_same_rows(salted_join(rows, table, ["key"], how).toArrow(), rows.join(table, "key", how).toArrow())
 
 
+def test_a_vocabulary_beyond_a_broadcast_shuffles_only_the_counts_of_rare_terms(spark, monkeypatch):
+    term = "string(if(id % 20 = 0, id, id % 20)) AS term"
+    counts = spark.range(8000).selectExpr("string(id DIV 20) AS asin", "'review' AS text", term, "2L AS term_count")
+    vocabulary, shuffled = runtime.stage(tfidf.learn_vocabulary(counts, counts.select("asin").distinct())), []
+    expected = tfidf.weigh(counts, vocabulary).toArrow()
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 400)
+    monkeypatch.setattr(skew, "salted_join", lambda *own: shuffled.append(own[0].count()) or salted_join(*own))
+    assert_same_rows(tfidf.weigh(counts, vocabulary).toArrow(), expected)
+    assert 0 < sum(shuffled) <= 400
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_tiered_lookup_gives_the_rows_of_a_plain_join(spark, how, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 3)
+    rows = spark.range(9000).selectExpr("id", "CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 2 THEN id END AS key")
+    table = spark.range(900).selectExpr("nullif(id DIV 2 * 2, 8) AS key", "id AS value")
+    assert_same_rows(tiered_lookup(rows, table, ["key"], how).toArrow(), rows.join(table, "key", how).toArrow())
+
+
 def test_few_rows_with_long_strings_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_TEXT_BYTES", 100)
     tables = [spark.range(2).selectExpr(f"repeat('x', {size})") for size in (50, 51)]
