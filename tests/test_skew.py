@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from acclaim import runtime
+from acclaim.learning.sparse_linear import SparseLinear
+from acclaim.learning.text_features import TextPipeline
 from acclaim.operators import skew, tfidf
 from acclaim.operators.skew import lookup, salted_join, tiered_lookup
 from tests.comparing import assert_same_rows
@@ -70,6 +72,20 @@ def test_a_vocabulary_beyond_a_broadcast_shuffles_only_the_counts_of_rare_terms(
     assert 0 < sum(shuffled) <= 400
 
 
+def test_a_text_model_beyond_a_broadcast_scores_alike_and_shuffles_only_rare_terms(spark, monkeypatch):
+    term = "string(if(id % 20 < 2, id, id % 23)) AS term"
+    counts = spark.range(40, 8040).selectExpr("string(id DIV 20) AS asin", "'review' AS text", term, "2L AS term_count")
+    rows, shuffled = spark.range(2, 402).selectExpr("string(id) AS asin", "int(id % 23 < 9) AS label"), []
+    model = TextPipeline(SparseLinear.logistic()).fit(rows, counts)
+    expected = model.transform(rows, counts).toArrow()
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 400)
+    monkeypatch.setattr(skew, "salted_join", lambda *own: shuffled.append(own[0].count()) or salted_join(*own))
+    assert_same_rows(model.transform(rows, counts).toArrow(), expected)
+    assert 0 < max(shuffled) <= 800
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 100)
+    assert_same_rows(model.transform(rows, counts).toArrow(), expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_tiered_lookup_gives_the_rows_of_a_plain_join(spark, how, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 3)
