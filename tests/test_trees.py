@@ -1,12 +1,13 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from acclaim.learning import blocks, sparse
 from acclaim.learning.persistence import load_model, save_model
 from acclaim.learning.shipping import ship_package
-from acclaim.learning.trees import growth, matrices
+from acclaim.learning.trees import growth, matrices, scoring
 from acclaim.learning.trees.forest import Forest
 from acclaim.learning.trees.inputs import LogarithmicBins, QuantileBins
 from acclaim.learning.trees.matrices import SparseMatrix
@@ -184,6 +185,15 @@ def test_a_row_is_sent_to_a_subtree_with_the_columns_that_it_tests_and_few_other
     assert len(sent["columns"]) < 60 and (sent["bins"] == sent["columns"]).all()
 
 
+def test_the_scores_of_many_cuts_are_handed_over_a_few_rows_at_a_time():
+    asins, sums = list(map(str, range(5000))), np.arange(140 * 5000).reshape(140, 5000)
+    block = blocks.as_arrays(pa.table({"asin": asins})) | {"sums": sums, "leaf": np.ones(5000, int)}
+    batches = [batch for _, batch in scoring._in_batches((MAIN, 0), block)]
+    assert max(batch["sums"].size for batch in batches) <= scoring.BATCH_SCORES < sums.size
+    assert [asin for batch in batches for asin in batch["asin"].to_pylist()] == asins
+    assert (np.hstack([batch["sums"] for batch in batches]) == sums).all()
+
+
 def test_a_row_weight_counts_like_so_many_copies(spark, dense):
     (x, y), copies = dense, np.random.default_rng(3).choice([0, 1, 2, 4], 900)
     weighted = probabilities(Forest.single_tree(7, "gini", names(x)), examples(spark, x, y, weight=copies / 1000))
