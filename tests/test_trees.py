@@ -194,6 +194,19 @@ def test_the_scores_of_many_cuts_are_handed_over_a_few_rows_at_a_time():
     assert (np.hstack([batch["sums"] for batch in batches]) == sums).all()
 
 
+def test_tasks_on_blocks_take_their_memory_from_a_heap_that_can_be_given_back(spark):
+    def switch_pool(batches):
+        pa.set_memory_pool(pa.mimalloc_memory_pool())
+        return batches
+
+    def name_pool(key, arrays):
+        return pa.record_batch({"pool": [pa.default_memory_pool().backend_name]})
+
+    ship_package(spark)
+    spark.range(0, 64, 1, 64).mapInArrow(switch_pool, "id long").collect()
+    assert blocks.Blocks.of_local(spark, [((0,), {})]).to_rows(name_pool, "pool string").collect() == [("system",)]
+
+
 def test_a_row_weight_counts_like_so_many_copies(spark, dense):
     (x, y), copies = dense, np.random.default_rng(3).choice([0, 1, 2, 4], 900)
     weighted = probabilities(Forest.single_tree(7, "gini", names(x)), examples(spark, x, y, weight=copies / 1000))
