@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from acclaim.llm import filling, retrieval
+from acclaim.llm import filling, packing, retrieval
 from acclaim.llm.packing import pack_documents, shared_terms
 from acclaim.llm.retrieval import HIT, BestHits, Bm25, InvertedIndex, Queries, Retrieval
 from acclaim.llm.words import HashedWords
@@ -78,6 +78,13 @@ def test_a_task_that_rewrites_many_large_shards_stores_each_on_its_own(spark):
     assert not any(stored.row_group(0).column(number).is_stats_set for number in range(stored.num_columns))
 
 
+def test_the_shards_that_stay_throughout_are_stored_densely(spark, monkeypatch):
+    paths = []
+    monkeypatch.setattr(packing, "shared_terms", lambda own: paths.extend(own.inputFiles()) or shared_terms(own))
+    pack_documents(documents(spark, [(0, prose(0, 30))]), 64, 1)
+    assert [pq.read_metadata(path).row_group(0).column(0).compression for path in paths] == ["ZSTD"]
+
+
 def test_the_lightest_terms_of_a_long_seed_count(spark):
     heavy, light = " ".join(f"heavy{number}" for number in range(70)), "pale faint"
     texts = [f"{heavy} {heavy} {light}", *(f"{own} {prose(0, 120)}" for own in ("nothing shared", light, heavy))]
