@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from acclaim.learning.base import OWN_KEY, Learner, Model, with_parameters
 from acclaim.learning.sparse import SparseFeatures
 from acclaim.learning.storable import Storable
-from acclaim.learning.text_features import SECTION, TermWeighting, TextModel
+from acclaim.learning.term_cells import SECTION
+from acclaim.learning.text_features import TermWeighting, TextModel
 from acclaim.learning.trials import trial_sizes
 from acclaim.operators import tfidf
 from acclaim.operators.skew import lookup
