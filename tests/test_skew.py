@@ -98,3 +98,13 @@ def test_few_rows_with_long_strings_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_TEXT_BYTES", 100)
     tables = [spark.range(2).selectExpr(f"repeat('x', {size})") for size in (50, 51)]
     assert [runtime.fits_broadcast(table) for table in tables] == [True, False]
+
+
+def test_weighing_some_products_shuffles_their_counts_no_more_often_than_weighing_all(counts, monkeypatch):
+    products, joins = counts.select("asin").where("NOT endswith(asin, '7')"), []
+    vocabulary = runtime.stage(tfidf.learn_vocabulary(counts, products.distinct()))
+    expected = tfidf.weigh(counts.join(products, "asin", "semi"), vocabulary).toArrow()
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "salted_join", lambda *own: joins.append(own[2]) or salted_join(*own))
+    assert_same_rows(tfidf.weigh(counts, vocabulary, products).toArrow(), expected)
+    assert joins == [["text", "term"], ["asin", "text"]]
