@@ -40,3 +40,14 @@ def test_shards_may_lack_products_counts_or_known_terms(spark, counts):
     for learned_from, expected in (("asin = '4'", [("3", 39)]), ("false", [])):
         features = TermWeighting.learn(counts, counts.where(learned_from)).features(rows, counts)
         assert list(map(tuple, features.cell_counts(rows).drop("trial").collect())) == expected
+
+
+def test_further_folds_add_to_the_terms_of_a_block_but_not_to_its_cells(spark, counts):
+    products = spark.range(400).selectExpr("string(id) AS asin")
+
+    def packed_bytes(folds):
+        rows = products.selectExpr("asin", f"explode(sequence(-1, {folds - 1})) AS trial")
+        features = TermWeighting.learn_per_trial(counts, rows).features(products, counts)
+        return features._packed.selectExpr("sum(length(arrays))").first()[0]
+
+    assert packed_bytes(4) - packed_bytes(1) < 3 * counts.count()
