@@ -68,6 +68,19 @@ def test_no_neighbour_is_passed_over_when_the_tasks_list_too_few(spark, monkeypa
     assert len(greedy_sequences(spark, texts, 128, Retrieval(shard_bytes=2000))) > 10
 
 
+def test_the_index_is_rewritten_only_when_many_pieces_are_pending_and_the_sequences_stay(spark, monkeypatch):
+    rewrite, rewritten = filling._with_pieces, []
+    monkeypatch.setattr(filling, "_with_pieces", lambda *given: rewritten.append(len(given[1])) or rewrite(*given))
+    for name, value in {"PASS_HITS": 32, "LEAST_DEPTH": 16}.items():
+        monkeypatch.setattr(filling, name, value)
+    texts, settings = [prose(number, 20 + number, "abc") for number in range(16)], Retrieval(shard_bytes=1500)
+    sequences = greedy_sequences(spark, texts, 128, settings)
+    assert len(sequences) > 4 and rewritten == [sum(map(len, sequences))]
+    monkeypatch.setattr(filling, "PENDING_PIECES", 10)
+    assert greedy_sequences(spark, texts, 128, settings) == sequences
+    assert len(rewritten) > 2 and min(rewritten[1:-1]) >= 10
+
+
 def test_a_task_that_rewrites_many_large_shards_stores_each_on_its_own(spark):
     index = "cast(repeat(sha2(string(id), 256), 20000) AS binary) AS index"
     state = "array(1L) AS sizes", "array(1L) AS left", "array(0L) AS queue", index, "X'' AS pieces"
@@ -105,6 +118,18 @@ def test_shards_score_by_the_bm25_formula_with_exact_counts_of_the_whole_corpus(
     np.testing.assert_allclose(scores.T, plain_scores(texts)[:5, [5, 7, 8, 11]], rtol=1e-5)
 
 
+def test_a_search_takes_in_only_the_best_of_its_first_documents_and_all_that_tie_with_them(monkeypatch):
+    texts = [prose(number // 2, 10 + number // 2, "abc") for number in range(40)]
+    index, found, added = InvertedIndex.of(HashedWords.terms(pa.array(texts))), BestHits(40, 3), []
+    bm25, asked = Bm25(Retrieval(), 40, int(index.lengths.sum())), np.repeat(index.terms, index.holders)
+    queries, add = Queries(40, index.docs, asked, index.terms, index.holders, bm25), found.add
+    monkeypatch.setattr(found, "add", lambda hits: added.append(len(hits)) or add(hits))
+    found.search(queries, 0, index, np.ones(40, np.int64))
+    best = np.argsort(-plain_scores(texts), axis=1, kind="stable")[:, :3]
+    assert [retrieval.positions_of(own["doc"]).tolist() for own in found.ranked()] == best.tolist()
+    assert added == [40 * 4]
+
+
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3))), st.integers(1, 5), st.randoms())
 @settings(deadline=None, database=None)
 def test_the_best_hits_are_those_of_sorting_all_whatever_their_order(found, depth, draw):
